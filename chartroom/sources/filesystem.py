@@ -1,0 +1,42 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on whatever file system its path names."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark.sparkContext._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
+        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all. An existing file is never replaced."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self._child(name)} was written by another run")
+
+    def _child(self, name: str):
+        return self._path_class(self._path, name)
