@@ -2,7 +2,7 @@
 
 import struct
 
-_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # JPEG markers that open a frame header, and those that stand alone without a length.
 _JPEG_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
@@ -13,7 +13,7 @@ def read_image_header(content: bytes | None) -> tuple[str, int, int]:
     """The media type, width and height of a PNG, GIF or JPEG image."""
     content = content or b""
     try:
-        if content.startswith(_PNG_SIGNATURE) and content[12:16] == b"IHDR":
+        if content.startswith(PNG_SIGNATURE) and content[12:16] == b"IHDR":
             media_type, size = "image/png", struct.unpack_from(">ii", content, 16)
         elif content.startswith((b"GIF87a", b"GIF89a")):
             media_type, size = "image/gif", struct.unpack_from("<HH", content, 6)

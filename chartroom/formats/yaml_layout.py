@@ -1,0 +1,63 @@
+"""Where the entries of a YAML document lie in its text."""
+
+from collections.abc import Iterator
+
+from chartroom.formats.yaml_text import compose_node
+
+
+def read_layout(text: str) -> list[dict]:
+    """The root and every entry of its block collections, as character offsets into the text.
+
+    ``path`` has keys as text and indexes as numbers. Removing an entry cuts ``entry_start`` to
+    ``entry_end``; its value lies from ``value_start`` to ``value_end``. If that value is a block
+    collection, new children go at ``append_at`` with ``indent`` spaces. The text must end a line.
+    """
+    root = compose_node(text)
+    if root is None or not root.value:
+        start, end = (root.start_mark.index, root.end_mark.index) if root else (len(text), len(text))
+        return [{"path": (), "value_start": start, "value_end": end}]
+    return list(_entries(text, root, (), root.start_mark.index, root.start_mark.index))
+
+
+def _entries(text: str, node, path: tuple, start: int, value_start: int) -> Iterator[dict]:
+    """The entry that holds ``node`` and those nested in it, innermost first."""
+    is_alias = node.start_mark.index < value_start
+    is_block = not is_alias and node.id != "scalar" and not node.flow_style
+    indent, end = None, value_start
+    for index, child in enumerate(node.value if is_block else []):
+        if node.id == "mapping":
+            key, child = child
+            step, begin, after = key.value, key.start_mark.index, text.index(":", key.end_mark.index) + 1
+        else:
+            step, begin = index, _next_dash(text, end)
+            after = begin + 1
+        indent = begin - _line_start(text, begin)
+        for entry in _entries(text, child, (*path, step), begin, after):
+            yield entry
+        end = entry["value_end"]
+    if not is_block:
+        stop = text.index("\n", text.index("*", value_start)) if is_alias else node.end_mark.index
+        end = value_start + len(text[value_start:stop].rstrip())
+
+    line_start, line_end = _line_start(text, start), text.index("\n", end) + 1
+    owns_lines = not text[line_start:start].strip()
+    yield {
+        "path": path,
+        "entry_start": line_start if owns_lines else start,
+        "entry_end": line_end if owns_lines else end,
+        "value_start": value_start,
+        "value_end": end,
+        "append_at": line_end,
+        "indent": indent,
+    }
+
+
+def _line_start(text: str, offset: int) -> int:
+    return text.rfind("\n", 0, offset) + 1
+
+
+def _next_dash(text: str, offset: int) -> int:
+    """The next sequence entry's dash, looking past comments and anchor names."""
+    while not (text[offset] == "-" and text[offset + 1].isspace()):
+        offset = text.index("\n", offset) if text[offset] == "#" else offset + 1
+    return offset

@@ -11,6 +11,8 @@ Python only parses. A document reaches Spark as its nodes in canonical order, pa
     For containers, each child's key or index with its ``json``; null for scalars.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -123,6 +125,17 @@ def differences(old_nodes: Column, new_nodes: Column) -> Column:
     return F.flatten(F.array_compact(F.map_values(paired)))
 
 
+def address_of(path: Sequence[str | int]) -> str:
+    """The address that keys and array indexes lead to."""
+    return "".join(map(_step, path))
+
+
+def _step(step: str | int) -> str:
+    if isinstance(step, int):
+        return f"/{INDEX_MARK}{step}"
+    return "/" + step.replace("~", "~0").replace("/", "~1")
+
+
 def _containers(nodes: Column) -> Column:
     """Each container's children, keyed by what their addresses start with."""
 
@@ -156,16 +169,10 @@ def _flatten(root: dict) -> list[tuple]:
         place = len(nodes)
         nodes.append(None)
         if isinstance(tree, dict):
-            children = [
-                (key, visit(tree[key], f"{address}/{key.replace('~', '~0').replace('/', '~1')}"))
-                for key in sorted_keys(tree)
-            ]
+            children = [(key, visit(tree[key], address + _step(key))) for key in sorted_keys(tree)]
             json = "{" + ",".join([f"{quote(key)}:{child}" for key, child in children]) + "}"
         elif isinstance(tree, list):
-            children = [
-                (str(index), visit(item, f"{address}/{INDEX_MARK}{index}"))
-                for index, item in enumerate(tree)
-            ]
+            children = [(str(index), visit(item, address + _step(index))) for index, item in enumerate(tree)]
             json = "[" + ",".join([child for _, child in children]) + "]"
         else:
             children, json = None, canonical_json(tree)

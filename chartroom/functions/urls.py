@@ -16,6 +16,11 @@ def is_http_url(url: Column | str) -> Column:
     return F.coalesce(trimmed(url).rlike("^https?://[^/]"), F.lit(False))
 
 
+def origin(url: Column) -> Column:
+    """The scheme and authority of a URL."""
+    return F.concat(*_parts(url)[:2])
+
+
 def index_url(repo_url: Column | str) -> Column:
     """Where a repository publishes its index."""
     return F.concat(F.regexp_replace(trimmed(repo_url), r"/\z", ""), F.lit("/index.yaml"))

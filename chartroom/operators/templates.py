@@ -1,0 +1,90 @@
+"""A dry run of packages: their templates filled in with their own default values.
+
+This substitutes references such as ``{{ .Values.image.tag | default "1" | quote }}``. It is not a
+template engine: a template with control flow or other functions is reported, never guessed at.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chartroom.functions.json_objects import json_string, to_json_string
+from chartroom.functions.nodes import dotted_to_pointer, json_by_pointer, yaml_nodes
+from chartroom.functions.text import non_empty, or_empty
+from chartroom.keys import DECLARED_OBJECT
+from chartroom.sources.manifests import lenient_objects, manifest_entries
+from chartroom.sources.packages import member_text, with_members
+
+_MEMBERS = r"(?i)\A[^/]+/(values\.yaml|Chart\.yaml|templates/(.*/)?[^_/][^/]*\.ya?ml)\Z"
+
+_ACTION_OR_TEXT = r"(?s)\{\{.*?\}\}|.+?(?=\{\{|\z)"
+_COMMENT = r"(?s)^\{\{\s*/\*.*\*/\s*\}\}\z"
+_REFERENCE = (
+    r"^\{\{\s*\.(Values|Chart|Release)\.(\w+(?:\.\w+)*)"
+    r'(?:\s*\|\s*default\s+("[^"\\]*"|-?\d+(?:\.\d+)?|true|false))?(\s*\|\s*quote)?\s*\}\}\z'
+)
+
+# The values for which ``default`` steps in.
+_EMPTY_VALUES = ("null", "false", "0", '""', "[]", "{}")
+
+
+def render_default_manifests(packages: DataFrame, release_name: str, namespace: str) -> DataFrame:
+    """The objects that each template of each package would create in a release of this name.
+
+    A package or template that cannot be rendered gives one row with the ``problem``.
+    """
+    chart = F.col("chart_name")
+    first_folder = F.substring_index(F.get("members", 0)["path"], "/", 1)
+    scopes = {
+        scope: json_by_pointer(yaml_nodes(member_text("members", F.concat(chart, F.lit(path)))))
+        for scope, path in (("Values", "/values.yaml"), ("Chart", "/Chart.yaml"))
+    }
+    release = {"/Name": release_name, "/Namespace": namespace}
+    scopes["Release"] = F.map_from_arrays(F.lit(list(release)), F.transform(F.lit(list(release.values())), to_json_string))
+    templates = F.filter("members", lambda member: member["path"].rlike("^[^/]+/templates/"))
+    rendered = (
+        with_members(packages, _MEMBERS)
+        .withColumn("chart_name", first_folder)
+        .withColumns(scopes)
+        .withColumn("problem", F.coalesce("problem", F.when(F.col("Values").isNull(), "invalid default values")))
+        .select("url", chart, "problem", F.inline_outer(F.when(F.col("problem").isNull(), F.transform(templates, _render))))
+    )
+    problem = F.coalesce("problem", F.concat(F.lit("needs a template engine: "), "unsupported"), "entries.error")
+    return (
+        rendered.withColumn("entries", manifest_entries(F.when(F.col("unsupported").isNull(), F.col("text")), with_bodies=True))
+        .withColumns({"problem": problem, "objects": lenient_objects(F.col("entries.value"), F.lit(namespace))})
+        .select("url", chart, "template", "problem", F.posexplode_outer("objects").alias("ordinal", "object"))
+        .where(F.col("ordinal").isNotNull() | F.col("problem").isNotNull())
+        .select("url", chart, "template", "ordinal", *(f"object.{name}" for name in [*DECLARED_OBJECT, "body"]), "problem")
+    )
+
+
+def _render(member: Column) -> Column:
+    """A template as (template, text, unsupported), the last being its first action not understood."""
+    source = F.make_valid_utf8(member["content"].cast("string"))
+    trimmed = F.regexp_replace(F.regexp_replace(source, r"\s*\{\{-\s", "{{ "), r"\s-\}\}\s*", " }}")
+    pieces = F.regexp_extract_all(trimmed, F.lit(_ACTION_OR_TEXT), 0)
+    unsupported = F.filter(pieces, lambda piece: piece.startswith("{{") & ~piece.rlike(f"{_REFERENCE}|{_COMMENT}"))
+    return F.struct(
+        member["path"].alias("template"),
+        F.array_join(F.transform(pieces, _substitute), "").alias("text"),
+        F.get(unsupported, 0).alias("unsupported"),
+    )
+
+
+def _substitute(piece: Column) -> Column:
+    scope, path, default, quoted = (F.regexp_extract(piece, _REFERENCE, group) for group in (1, 2, 3, 4))
+    # Templates spell the fields of Chart.yaml with a capital.
+    chart_field = F.concat(F.lower(F.substring(path, 1, 1)), F.substr(path, F.lit(2)))
+    found = (
+        F.when(scope == "Values", F.try_element_at("Values", dotted_to_pointer(path)))
+        .when(scope == "Chart", F.try_element_at("Chart", dotted_to_pointer(chart_field)))
+        .when(scope == "Release", F.try_element_at("Release", dotted_to_pointer(path)))
+    )
+
+    def printed(json: Column) -> Column:
+        chosen = F.coalesce(F.when(json.isin(*_EMPTY_VALUES), non_empty(default)), json)
+        text = or_empty(F.coalesce(json_string(chosen), F.nullif(chosen, F.lit("null"))))
+        return F.when(quoted != "", to_json_string(text)).otherwise(text)
+
+    value = F.transform(F.array(F.coalesce(found, F.lit("null"))), printed)[0]
+    return F.when(piece.startswith("{{"), value).otherwise(piece)

@@ -1,0 +1,103 @@
+"""Applying form edits to values as text, so that comments, key order and layout survive.
+
+The edits are first made to the data. Every entry of the text is then paired with its old and new
+data, those that differ become splices, and the splices are folded into the text. The result is read
+back; where it does not hold the edited data (an edited anchor, say), plain sorted YAML replaces it.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chartroom.formats.yaml_layout import read_layout
+from chartroom.functions.cells import convert_cells
+from chartroom.functions.json_objects import to_json_string
+from chartroom.functions.nodes import address_of, json_to_yaml, yaml_nodes
+from chartroom.functions.text import is_true, or_empty
+from chartroom.operators.values import patched_json
+from chartroom.scaling.keyed import spread
+
+_LAYOUT = """map<string, struct<
+    entry_start int, entry_end int, value_start int, value_end int, append_at int, indent int
+>>"""
+_PLAIN_KEY = r"^[A-Za-z_][A-Za-z0-9_./-]*\z"
+
+
+def patch_values_text(requests: DataFrame) -> DataFrame:
+    """(op_id, values_yaml, layout_kept) for each request with form edits; null for invalid values."""
+    edited = requests.where(F.col("edits").isNotNull()).select(
+        "op_id", "edits", F.regexp_replace(or_empty("values_yaml"), r"(?<=[^\n])\z", "\n").alias("text")
+    )
+    valid_text = F.when(F.col("wanted").isNotNull(), F.col("text"))
+    layout = convert_cells(_layout, _LAYOUT, valid_text)["value"]
+    splices = _splices(layout, yaml_nodes("text"), yaml_nodes("wanted"))
+    kept = F.col("layout_kept")
+    return (
+        spread(edited)
+        .withColumn("wanted", patched_json("text", "edits"))
+        .withColumn("spliced", _apply(F.col("text"), splices))
+        .withColumn("reread", F.get(yaml_nodes("spliced"), 0)["json"])
+        .withColumn("layout_kept", is_true(F.col("reread") == F.col("wanted")) & F.col("spliced").isNotNull())
+        .withColumn("rewritten", json_to_yaml(F.when(~kept, F.col("wanted"))))
+        .select("op_id", F.when(kept, F.col("spliced")).otherwise(F.col("rewritten")).alias("values_yaml"), kept)
+    )
+
+
+def _splices(layout: Column, old_nodes: Column, new_nodes: Column) -> Column:
+    """(start, turn, end, text) for every entry that changes, in the order of the text."""
+
+    def splice(start: Column, turn: Column | int, end: Column, text: Column | str) -> Column:
+        parts = {"start": start, "turn": turn, "end": end, "text": text}
+        return F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
+
+    def change(address: Column, entry: Column, data: Column) -> Column:
+        old, new = data["old"], data["new"]
+        stays_block = (
+            entry["indent"].isNotNull()
+            & (F.substring(old["json"], 1, 1) == F.substring(new["json"], 1, 1))
+            & (F.size(new["children"]) > 0)
+        )
+        additions = F.transform(
+            F.array_except(F.map_keys(new["children"]), F.map_keys(old["children"])),
+            lambda key: F.concat(
+                F.repeat(F.lit(" "), entry["indent"]), _label(new["json"], key), new["children"][key], F.lit("\n")
+            ),
+        )
+        # Collections that end together are added to from the innermost out.
+        appended = splice(entry["append_at"], -F.length(address), entry["append_at"], F.array_join(additions, ""))
+        replacement = F.concat(F.when(address == "", "").otherwise(" "), new["json"])
+        return (
+            F.when(entry.isNull() | (old["json"] == new["json"]), None)
+            .when(new.isNull(), splice(entry["entry_start"], 1, entry["entry_end"], ""))
+            .when(stays_block, appended)
+            .otherwise(splice(entry["value_start"], 0, entry["value_end"], replacement))
+        )
+
+    data = F.map_zip_with(
+        _by_address(old_nodes), _by_address(new_nodes), lambda _, old, new: F.struct(old.alias("old"), new.alias("new"))
+    )
+    return F.sort_array(F.array_compact(F.map_values(F.map_zip_with(layout, data, change))))
+
+
+def _apply(text: Column, splices: Column) -> Column:
+    """Fold splices into the text. One that starts inside an earlier one has been dealt with."""
+
+    def step(done: Column, splice: Column) -> Column:
+        between = F.substr(text, done["cursor"] + 1, splice["start"] - done["cursor"])
+        advanced = F.struct(F.concat(done["text"], between, splice["text"]).alias("text"), splice["end"].alias("cursor"))
+        return F.when(splice["start"] >= done["cursor"], advanced).otherwise(done)
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("cursor"))
+    return F.aggregate(splices, start, step, lambda done: F.concat(done["text"], F.substr(text, done["cursor"] + 1)))
+
+
+def _label(container_json: Column, key: Column) -> Column:
+    name = F.when(key.rlike(_PLAIN_KEY), key).otherwise(to_json_string(key))
+    return F.when(container_json.startswith("["), "- ").otherwise(F.concat(name, F.lit(": ")))
+
+
+def _by_address(nodes: Column) -> Column:
+    return F.map_from_entries(F.transform(nodes, lambda node: F.struct(node["address"], node)))
+
+
+def _layout(text: str | None) -> list[tuple]:
+    return [(address_of(entry["path"]), entry) for entry in read_layout(text or "")]

@@ -1,0 +1,77 @@
+"""PNG thumbnails of raster icons.
+
+Spark's image data source does the decoding. It only reads files, so each distinct icon is staged
+as one file in the shared folder; callers should pass only icons that have no thumbnail yet.
+"""
+
+import struct
+import zlib
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chartroom.formats.images import PNG_SIGNATURE
+from chartroom.operators.icons import fitted
+from chartroom.scaling.keyed import spread
+from chartroom.scaling.scratch import fresh_folder
+
+# A few bytes can declare a gigantic image. One with more pixels than this is not decoded.
+MAX_PIXELS = 4096 * 4096
+
+_LANCZOS_LOBES = 3
+# By number of channels: the PNG colour type, and the order that turns Spark's BGR(A) into RGB(A).
+_LAYOUTS = {1: (0, [0]), 3: (2, [2, 1, 0]), 4: (6, [2, 1, 0, 3])}
+
+
+def make_thumbnails(icons: DataFrame) -> DataFrame:
+    """From distinct (icon_sha256, content, width, height) to (icon_sha256, width, height, thumbnail).
+
+    An icon that cannot be decoded keeps its row, with nulls.
+    """
+    spark = icons.sparkSession
+    folder = fresh_folder(spark)
+    decodable = icons.where(F.col("width").cast("bigint") * F.col("height") <= MAX_PIXELS)
+    # The text writer copies the bytes and adds a line feed, which decoders never get to.
+    files = spread(decodable.select("icon_sha256", F.col("content").cast("string")))
+    files.write.partitionBy("icon_sha256").text(folder)
+
+    images = spark.read.format("image").load(folder, dropInvalid=True, recursiveFileLookup=True).select("image.*")
+    resample = F.udf(_thumbnail, "binary", useArrow=True)
+    thumbnails = images.select(
+        F.regexp_extract("origin", "icon_sha256=([0-9a-f]+)/[^/]*$", 1).alias("icon_sha256"),
+        fitted("width").alias("width"),
+        fitted("height").alias("height"),
+        resample("data", images["width"], images["height"], fitted("width"), fitted("height")).alias("thumbnail"),
+    )
+    return icons.select("icon_sha256").join(thumbnails, "icon_sha256", "left")
+
+
+def _thumbnail(data: bytes, width: int, height: int, new_width: int, new_height: int) -> bytes:
+    pixels = np.frombuffer(data, np.uint8).reshape(height, width, -1)
+    colour_type, order = _LAYOUTS[pixels.shape[2]]
+    planes = pixels.transpose(2, 0, 1)[order].astype(np.float32)
+    # Colours are weighted by opacity, or transparent pixels would bleed into their neighbours.
+    if len(order) == 4:
+        planes[:3] *= planes[3]
+    planes = _lanczos(height, new_height) @ planes @ _lanczos(width, new_width).T
+    if len(order) == 4:
+        planes[:3] /= np.maximum(planes[3], 1e-3)
+    rows = planes.round().clip(0, 255).astype(np.uint8).transpose(1, 2, 0).reshape(new_height, -1)
+    chunks = {
+        b"IHDR": struct.pack(">IIBBBBB", new_width, new_height, 8, colour_type, 0, 0, 0),
+        b"IDAT": zlib.compress(np.pad(rows, ((0, 0), (1, 0))).tobytes()),
+        b"IEND": b"",
+    }
+    return PNG_SIGNATURE + b"".join(
+        struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+        for kind, body in chunks.items()
+    )
+
+
+def _lanczos(size: int, new_size: int) -> np.ndarray:
+    """The matrix that shrinks one axis."""
+    scale = size / new_size
+    distance = (np.arange(size) + 0.5) / scale - (np.arange(new_size)[:, None] + 0.5)
+    weights = np.sinc(distance) * np.sinc(distance / _LANCZOS_LOBES) * (np.abs(distance) < _LANCZOS_LOBES)
+    return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.charts import latest
 from chartroom.keys import CHART, CHART_VERSION
-from chartroom.operators import ranking
+from chartroom.operators import ranking, templates
 from chartroom.scaling.scratch import materialize
 from chartroom.sources import catalog_documents, cluster_lists, folders, indexes, packages
 from chartroom.sources.tables import read_table
@@ -46,6 +46,14 @@ def unpack_packages(
     return written.drop("content", "problem")
 
 
+def render_default_manifests(
+    spark: SparkSession, input_dir: str, *, release_name: str = "release-name", namespace: str = "default"
+) -> DataFrame:
+    """Dry-run every package with its default values, to learn which objects it would create."""
+    downloaded = packages.downloaded_packages(read_table(spark, input_dir, "downloads"))
+    return templates.render_default_manifests(downloaded, release_name, namespace)
+
+
 def read_cluster_lists(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, export_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartroom.functions.charts import chart_id, latest
 from chartroom.keys import CHART, REPO
 from chartroom.operators import chart_files as files
-from chartroom.operators import icons, sync
+from chartroom.operators import icons, sync, thumbnails
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.indexes import latest_fetches
@@ -94,6 +94,24 @@ def sync_chart_icons(spark: SparkSession, input_dir: str, output_dir: str | None
     )
 
 
+def icon_thumbnails(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resample every chart's raster icon to a PNG that fits the icon box.
+
+    Maintains ``thumbnails`` by the checksum of the source image, so an image that mirrors share, or
+    that an earlier run has seen, is not resampled again.
+    """
+    with Workspace(spark, input_dir, output_dir) as space:
+        charts = space.read("charts")
+        checked = icons.check_icons(charts, space.read("downloads")).where(F.col("outcome") == "image")
+        rasters = materialize(checked.withColumn("icon_sha256", F.sha2("content", 256)))
+        unseen = rasters.dropDuplicates(["icon_sha256"])
+        if space.has("thumbnails"):
+            unseen = unseen.join(space.read("thumbnails"), "icon_sha256", "left_anti")
+        space.upsert("thumbnails", thumbnails.make_thumbnails(unseen), ["icon_sha256"])
+    by_url = lookup(rasters.select("icon", "icon_sha256"), space.read("thumbnails"), ["icon_sha256"])
+    return lookup(charts, by_url, ["icon"], "inner").select(*CHART, "icon_sha256", "width", "height", "thumbnail")
+
+
 def rebuild_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forget the stored catalog and rebuild the registered repositories from their latest indexes.
 

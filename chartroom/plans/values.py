@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.keys import CHART, CHART_VERSION, RELEASE, REVISION
-from chartroom.operators import forms, validation, values
+from chartroom.operators import forms, full_validation, text_edits, validation, values
 from chartroom.operators.releases import current_revisions
 from chartroom.operators.updates import outdated_releases
 from chartroom.scaling.scratch import materialize
@@ -55,6 +55,11 @@ def patch_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return values.patch_values(pending_ops(read_table(spark, input_dir, "release_ops")))
 
 
+def patch_values_text(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Apply the form edits of every pending request to its YAML text, keeping comments and layout."""
+    return text_edits.patch_values_text(pending_ops(read_table(spark, input_dir, "release_ops")))
+
+
 def diff_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what each pending install or upgrade changes in the deployed or default values."""
     return values.diff_values(_requests_with_baseline(spark, input_dir), ["op_id"])
@@ -96,7 +101,15 @@ def validate_values(spark: SparkSession, input_dir: str, output_dir: str | None
             value_violations=validation.violations(findings),
             unchecked_assertions=validation.unchecked_assertions(rules, chart_files),
         )
-    return validation.verdicts(findings, ["op_id"])
+    return validation.verdicts(findings, ["op_id"]).drop("errors")
+
+
+def validate_values_full_schema(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Validate pending requests' values against every JSON Schema keyword, with the errors to show."""
+    release_ops, chart_files = read_tables(spark, input_dir, "release_ops", "chart_files")
+    requests = _requests_with_schema(release_ops, chart_files)
+    keywords = validation.schema_keywords(requests, chart_files)
+    return validation.verdicts(full_validation.check_all_keywords(requests, ["op_id"], keywords), ["op_id"])
 
 
 def form_params(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,0 +1,108 @@
+"""Dry runs of packages, and thumbnails. The broken files are made up for these tests."""
+
+import json
+import zlib
+
+import numpy as np
+
+from chartroom.operators.templates import render_default_manifests
+from chartroom.plans import ingest, sync
+from chartroom.sources.tables import read_table
+from tests import awkward
+from tests.bruteforce import catalog, documents
+from tests.bruteforce.tables import Tables
+from tests.support import assert_same_rows, frame, records, write_tables
+
+DEPLOYMENT = """{{/* one object per document */}}
+kind: Deployment
+metadata:
+  name: {{ .Release.Name }}-{{.Chart.Name}}
+  namespace: {{ .Release.Namespace | quote }}
+spec:
+  replicas: {{ .Values.replicas | default 3 }}
+  tag: {{ .Values.image.tag | default "latest" | quote }}
+  app: {{ .Chart.AppVersion | quote }}
+  joined: a
+    {{- .Values.absent -}}
+    b
+---
+kind: Secret
+"""
+
+
+def pixels_of(thumbnail: bytes) -> np.ndarray:
+    width, height = catalog.image_header(thumbnail)[1]
+    rows = zlib.decompressobj().decompress(thumbnail[thumbnail.index(b"IDAT") + 4 :])
+    return np.frombuffer(rows, np.uint8).reshape(height, -1)[:, 1:].reshape(height, width, -1)
+
+
+def test_references_are_filled_in_and_anything_else_is_reported(spark):
+    web = awkward.package(
+        ("web/Chart.yaml", "name: web\nappVersion: '2.0'"),
+        ("web/values.yaml", "replicas: 0\nimage: {tag: 7}"),
+        ("web/templates/app.yaml", DEPLOYMENT),
+        ("web/templates/extra/maybe.yml", "{{ if .Values.on }}kind: Job{{ end }}"),
+        ("web/templates/broken.yaml", "a: ["),
+        ("web/templates/_helpers.yaml", "kind: Helper"),
+        ("web/charts/db/templates/db.yaml", "kind: Subchart"),
+    )
+    bad_values = awkward.package(("db/values.yaml", "["), ("db/templates/a.yaml", "kind: A"))
+    packages = frame(spark, "url string, content binary", [("web", web), ("db", bad_values), ("cut", web[:50])])
+    rows = records(render_default_manifests(packages, "shop", "prod"))
+
+    objects = {row["kind"]: json.loads(row["body"]) for row in rows if not row["problem"]}
+    assert objects == {
+        "Deployment": {
+            "kind": "Deployment",
+            "metadata": {"name": "shop-web", "namespace": "prod"},
+            "spec": {"replicas": 3, "tag": "7", "app": "2.0", "joined": "ab"},
+        },
+        "Secret": {"kind": "Secret"},
+    }
+    assert sorted(row["problem"].split(":")[0] for row in rows if row["problem"]) == [
+        "corrupt package",
+        "invalid YAML",
+        "invalid default values",
+        "needs a template engine",
+    ]
+
+
+def test_every_sample_package_renders_its_default_service_type(spark, sample_dir):
+    def default_type(members: list) -> str | None:
+        texts = [data for path, data in members if path.lower().split("/")[1:] == ["values.yaml"]]
+        values = documents.load_values(texts[-1].decode() if texts else "")
+        return "problem" if values is documents.INVALID else documents.dig(values, "service", "type")
+
+    expected = {url: default_type(members) if members else "problem" for url, members in catalog.packages(Tables(sample_dir)).items()}
+    rendered = [
+        (row["url"], "problem" if row["problem"] else json.loads(row["body"])["spec"]["type"])
+        for row in records(ingest.render_default_manifests(spark, sample_dir))
+    ]
+    assert_same_rows(rendered, expected.items())
+
+
+def test_every_sample_icon_gets_a_png_of_its_fitted_size(spark, sample_dir):
+    expected = [(*row[:3], ("image/png", row[6:8])) for row in catalog.sync_chart_icons(Tables(sample_dir)) if row[3] == "image"]
+    made = [
+        (row["repo_namespace"], row["repo_name"], row["chart_name"], catalog.image_header(row["thumbnail"]))
+        for row in records(sync.icon_thumbnails(spark, sample_dir))
+    ]
+    assert_same_rows(made, expected)
+
+
+def test_thumbnails_keep_colour_and_opacity_and_are_made_once(spark, tmp_path):
+    tint = bytes([200, 30, 90, 128])
+    images = {"large": awkward.png(400, 100, tint), "small": awkward.png(3, 2, tint), "cut": awkward.png(400, 100)[:40]}
+    input_dir = write_tables(
+        tmp_path / "in",
+        charts=[awkward.chart("a/main", name, awkward.version("1"), icon=name) for name in images],
+        downloads=[(name, 200, None, content) for name, content in images.items()],
+    )
+    output_dir = str(tmp_path / "out")
+    first, second = (records(sync.icon_thumbnails(spark, input_dir, output_dir)) for _ in range(2))
+    made = {row["chart_name"]: row["thumbnail"] for row in first}
+    assert made["cut"] is None
+    for name, shape in (("large", (40, 160, 4)), ("small", (2, 3, 4))):
+        assert np.array_equal(pixels_of(made[name]), np.broadcast_to(list(tint), shape))
+    assert_same_rows(second, first)
+    assert read_table(spark, output_dir, "thumbnails").count() == len(images)
