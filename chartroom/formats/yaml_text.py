@@ -22,6 +22,7 @@ _LITERAL = re.compile(
     r"|0o[0-7]+|0x[0-9a-fA-F]+"
     r"|[-+]?\.(?:inf|Inf|INF)|\.(?:nan|NaN|NAN)"
 )
+_TYPED_STARTS = frozenset(["", *"~nNtTfF+-.0123456789"])
 _TYPED_TAGS = frozenset(f"tag:yaml.org,2002:{name}" for name in ("null", "bool", "int", "float"))
 
 # Strings that neither YAML 1.2 nor 1.1 would take for anything else when left unquoted.
@@ -127,7 +128,7 @@ def _add(members: list, in_mapping: bool, value: Tree) -> None:
 
 def _scalar(event) -> Tree:
     text = event.value
-    if event.tag in _TYPED_TAGS if event.tag else event.implicit[0]:
+    if text[:1] in _TYPED_STARTS and (event.tag in _TYPED_TAGS if event.tag else event.implicit[0]):
         if text in _NULLS:
             return None
         if _LITERAL.fullmatch(text):

@@ -1,5 +1,6 @@
 """The bridge from Spark columns to the per-cell helpers in :mod:`chartroom.formats`."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,10 +29,18 @@ def convert_cells(convert: Callable, result_type: str, *columns: Column | str) -
         except (ValueError, RecursionError) as error:
             return None, str(error)
 
+    def attempt_all(distinct: dict) -> pa.Array:
+        # Parsing allocates so fast that the cycle collector would take a quarter of the time.
+        gc.disable()
+        try:
+            return pa.array([attempt(cells) for cells in distinct], arrow_type)
+        finally:
+            gc.enable()
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for distinct, places in _distinct_chunks(batch):
-                yield pa.array([attempt(cells) for cells in distinct], arrow_type).take(places)
+                yield attempt_all(distinct).take(places)
 
     run.__name__ = convert.__name__.lstrip("_")
     arguments = F.struct(*columns)

@@ -22,6 +22,21 @@ def json_fields(text: Column | str, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def json_object(text: Column | str, schema: str) -> Column:
+    """:func:`json_fields` where :func:`is_json_object` holds, else null; usually from a single parse."""
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    options = {**_STRICT, "columnNameOfCorruptRecord": "flawed"}
+    parsed = F.from_json(wrapped, f"pair array<struct<{schema}>>, flawed string", options)
+    flawless = parsed["flawed"].isNull() & (F.array_size(parsed["pair"]) == 2)
+    return F.when(flawless, F.get(parsed["pair"], 0)).when(is_json_object(text), json_fields(text, schema))
+
+
+def json_number(text: Column) -> Column:
+    """The value of a JSON number; null for JSON of any other type."""
+    # A cast that fails costs an exception, so only numbers are tried.
+    return F.when(F.substring(text, 1, 1).between("-", "9"), text.try_cast("double"))
+
+
 def json_string(text: Column) -> Column:
     """The content of a JSON string literal; null for JSON of any other type."""
     return F.when(text.startswith('"'), F.get_json_object(text, "$"))

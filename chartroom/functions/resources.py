@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartroom.functions.json_objects import is_json_object, json_fields
+from chartroom.functions.json_objects import is_json_object, json_fields, json_object
 from chartroom.functions.text import is_true, non_empty, or_empty
 
 WORKLOAD_KINDS = ("Deployment", "StatefulSet", "DaemonSet")
@@ -55,9 +55,9 @@ def observed_state(event_type: Column, body: Column) -> Column:
     )
 
 
-def workload_status(body: Column | str) -> Column:
-    """The counts in a workload's body, for :func:`replica_counts` and :func:`is_ready`."""
-    return json_fields(body, _WORKLOAD)["status"]
+def workload_fields(body: Column | str) -> Column:
+    """A workload's body, whose ``status`` has the counts; null unless the body is a JSON object."""
+    return json_object(body, _WORKLOAD)
 
 
 def replica_counts(kind: Column, status: Column) -> tuple[Column, Column]:

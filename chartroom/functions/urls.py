@@ -9,6 +9,8 @@ _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
 # Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
 _PARTS = rf"(?s)^({_SCHEME})?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
 _HOST_AND_PATH = rf"(?s)^((?:{_SCHEME}//)?[^/]*)(.*)"
+_FOLDER = rf"^{_SCHEME}//[^?#]*/"
+_PLAIN_PATH = r"^(?!.*/\.)\w[\w.+/-]*\z"
 
 
 def is_http_url(url: Column | str) -> Column:
@@ -28,15 +30,29 @@ def index_url(repo_url: Column | str) -> Column:
 
 def package_url(repo_url: Column, listed_url: Column) -> Column:
     """Where a sync downloads a package from: a relative path is appended to the repository URL."""
-    host, folder = (F.regexp_extract(repo_url, _HOST_AND_PATH, group) for group in (1, 2))
-    path = F.concat(F.rtrim(folder, F.lit("/")), F.lit("/"), listed_url)
-    return F.when(listed_url.rlike(rf"^(/|{_SCHEME})"), listed_url).otherwise(
-        F.concat(host, _without_dot_segments(path))
+    appended = F.concat(F.rtrim(repo_url, F.lit("/")), F.lit("/"), listed_url)
+    host, path = (F.regexp_extract(appended, _HOST_AND_PATH, group) for group in (1, 2))
+    return (
+        F.when(listed_url.rlike(rf"^(/|{_SCHEME})"), listed_url)
+        .when(~appended.contains("/."), appended)
+        .otherwise(F.concat(host, _without_dot_segments(path)))
     )
 
 
 def resolve_url(base: Column, link: Column) -> Column:
-    """A possibly relative link resolved against a base URL (RFC 3986, section 5.2)."""
+    """A possibly relative link resolved against a base URL (RFC 3986, section 5.2).
+
+    Nearly all links are absolute or plain file paths, and those need not be taken apart.
+    """
+    beside_base = F.concat(F.regexp_extract(base, _FOLDER, 0), link)
+    return (
+        F.when(link.rlike(rf"^{_SCHEME}//") & ~link.contains("/."), link)
+        .when(link.rlike(_PLAIN_PATH) & base.rlike(_FOLDER) & ~base.contains("/."), beside_base)
+        .otherwise(_resolved_by_parts(base, link))
+    )
+
+
+def _resolved_by_parts(base: Column, link: Column) -> Column:
     base_scheme, base_authority, base_path, base_query, _ = _parts(base)
     scheme, authority, path, query, fragment = _parts(link)
     has_origin = (scheme != "") | (authority != "")

@@ -15,26 +15,15 @@ _STRICT = (
     rf"(?:-{_PRE_RELEASE_PART}(?:\.{_PRE_RELEASE_PART})*+)?{_BUILD}\z"
 )
 
-_ABOVE_ANY_LENGTH = 2**31 - 1
-
 
 def version_key(version: Column) -> Column:
-    """A struct that orders like the version's precedence; null if the version is unreadable.
+    """A text that sorts like the version's precedence; null if the version is unreadable.
 
     Reading is lenient: a leading 'v' and leading zeros are allowed, and a missing minor or patch
     is 0. Numbers of any size compare correctly, and build metadata is ignored.
     """
-    major, minor, patch, pre_release = (
-        F.regexp_extract(version, _LENIENT, group) for group in (1, 2, 3, 4)
-    )
-    key = F.struct(
-        _number_key(major).alias("major"),
-        _number_key(minor).alias("minor"),
-        _number_key(patch).alias("patch"),
-        (pre_release == "").alias("is_release"),
-        F.transform(F.split(pre_release, r"\."), _identifier_key).alias("pre_release"),
-    )
-    return F.when(version.rlike(_LENIENT), key)
+    parts = F.split(F.regexp_replace(version, _LENIENT, "$1.0$2.0$3.$4"), r"\.")
+    return F.when(version.rlike(_LENIENT), F.array_join(F.transform(parts, _part_key), " "))
 
 
 def is_parsable(version: Column) -> Column:
@@ -52,12 +41,11 @@ def is_strict(version: Column) -> Column:
     return version.isNotNull() & version.rlike(_STRICT)
 
 
-def _number_key(digits: Column) -> Column:
-    """Without leading zeros, numbers order by length and then as text."""
-    significant = F.ltrim(digits, F.lit("0"))
-    return F.struct(F.length(significant).alias("length"), significant.alias("text"))
-
-
-def _identifier_key(identifier: Column) -> Column:
-    word = F.struct(F.lit(_ABOVE_ANY_LENGTH).alias("length"), identifier.alias("text"))
-    return F.when(identifier.rlike(r"^\d+\z"), _number_key(identifier)).otherwise(word)
+def _part_key(part: Column) -> Column:
+    """Numbers sort by length and then by digits, words after them, and "no pre-release" last."""
+    digits = F.ltrim(part, F.lit("0"))
+    return (
+        F.when(part.rlike(r"^\d+\z"), F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits))
+        .when(part == "", "z")
+        .otherwise(F.concat(F.lit("a"), part))
+    )

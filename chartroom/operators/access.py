@@ -1,19 +1,22 @@
 """Who may do what: the permissions that a request needs, and the namespaces open to a subject."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartroom.keys import RELEASE, REVISION
 from chartroom.operators.releases import current_revisions
-from chartroom.scaling.keyed import first_per_key, lookup, spread
+from chartroom.scaling.keyed import first_per_key, lookup
+from chartroom.scaling.parallelism import spread
 from chartroom.sources.logs import DEPLOY_ACTIONS
 from chartroom.sources.manifests import manifest_entries, strict_objects
 
 WILDCARD = "*"
 
-# The verbs that each action needs on every object that it touches.
+# The verbs that matter, in the order in which they are reported, and those that each action needs
+# on every object that it touches.
+VERBS = ("create", "update", "delete", "get")
 ACTION_VERBS = {
     "install": ["create"],
     "upgrade": ["create", "update", "delete"],
@@ -27,7 +30,10 @@ ACTION_VERBS = {
 _TEST_MANIFEST = "apiVersion: v1\nkind: Pod\n"
 
 _OBJECT_TYPE = ["object_namespace", "api_version", "kind"]
-_RULE = ["subject", "rule_group", "rule_resource", "rule_namespace"]
+_PERMISSION = ["subject", "api_version", "resource", "granted_in"]
+
+# Sets of verbs are bit masks, so that merging them is a plain hash aggregation.
+_VERB_BITS = {verb: 1 << place for place, verb in enumerate(VERBS)}
 
 
 def release_resource_types(releases: DataFrame) -> DataFrame:
@@ -78,43 +84,31 @@ def forbidden_actions(
     ``requests`` has ``key``, subject, action, namespace and manifest. A request whose manifest is
     invalid or names a kind that its API version does not serve gives one ``error`` row instead.
 
-    Joining on the subject alone would pair all needs of a busy subject with all its grants. So each
-    need is spelled out as the dozen rules that would cover it, and those are looked up exactly.
+    Joining on the subject alone would pair all needs of a busy subject with all its grants. So the
+    grants are spelled out per served resource, and each need makes two exact lookups: one in its own
+    namespace and one in the wildcard namespace.
     """
-    needs = _needs(requests, key, api_resources)
-    api_version = F.col("api_version")
-    groups = F.when(api_version == "v1", F.array(F.lit(""))).otherwise(
-        F.array(api_version, F.substring_index(api_version, "/", 1))
-    )
-    rules = (
-        needs.withColumn("rule_group", F.explode(_or_wildcard(groups)))
-        .withColumn("rule_resource", F.explode(_or_wildcard(F.array("resource"))))
-        .withColumn("rule_namespace", F.explode(_or_wildcard(F.array("object_namespace"))))
-    )
-    # The all-wildcard rule is kept even if not granted, so that every need reaches the grouping.
-    stands_for_need = F.concat(*_RULE[1:]) == WILDCARD * 3
-    granted = F.flatten(F.collect_list("granted"))
-    missing = F.when(~F.array_contains(granted, WILDCARD), F.array_except("verbs", granted))
-    scope = F.when(F.col("cluster_wide"), "").otherwise(F.col("object_namespace"))
-    error = F.col("error")
+    served = first_per_key(api_resources, ["api_version", "kind"], "ordinal")
+    needs = _needs(requests, key, served)
+    error, missing = F.col("error"), F.col("missing")
+    probes = needs.withColumn("granted_in", F.explode(F.array("object_namespace", F.lit(WILDCARD))))
     lacking = (
-        lookup(rules, _granted_verbs(grants), _RULE)
-        .where(F.col("granted").isNotNull() | stands_for_need)
-        .repartition(*key)
+        lookup(probes, _permissions(grants, served), _PERMISSION)
         .groupBy(*needs.columns)
-        .agg(missing.alias("missing"))
-        .withColumn("error", F.bool_or("error").over(Window.partitionBy(*key)))
-        .where(error | (F.array_size("missing") > 0))
+        .agg(F.col("needed").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("granted")))).alias("missing"))
+        .where(error | (missing != 0))
+        .withColumn("error", F.bool_or(error).over(Window.partitionBy(*key)))
     )
-    return lacking.groupBy(
-        *key,
-        F.when(error, "").otherwise(api_version).alias("api_version"),
-        F.when(error, "").otherwise(F.col("resource")).alias("resource"),
-        F.when(error, "").otherwise(scope).alias("object_namespace"),
-        error,
-    ).agg(
-        F.when(~error, F.bool_or("cluster_wide")).alias("cluster_wide"),
-        F.when(~error, F.array_intersect(F.first("verbs"), F.flatten(F.collect_list("missing")))).alias("verbs"),
+    scope = F.when(F.col("cluster_wide"), "").otherwise(F.col("object_namespace"))
+    place = {"api_version": F.col("api_version"), "resource": F.col("resource"), "object_namespace": scope}
+    verbs = F.array(*(F.when(F.bit_or(missing).bitwiseAND(bit) != 0, verb) for verb, bit in _VERB_BITS.items()))
+    return (
+        lacking.withColumns({name: F.when(error, "").otherwise(value) for name, value in place.items()})
+        .groupBy(*key, *place, error)
+        .agg(
+            F.when(~error, F.bool_or("cluster_wide")).alias("cluster_wide"),
+            F.when(~error, F.array_compact(verbs)).alias("verbs"),
+        )
     )
 
 
@@ -163,26 +157,21 @@ def _strict_objects(manifests: DataFrame) -> DataFrame:
     )
 
 
-def _needs(requests: DataFrame, key: Sequence[str], api_resources: DataFrame) -> DataFrame:
+def _needs(requests: DataFrame, key: Sequence[str], served: DataFrame) -> DataFrame:
     """The resource behind each object of each request. API versions not served are skipped."""
-    served = (
-        first_per_key(api_resources, ["api_version", "kind"], "ordinal")
-        .groupBy("api_version")
-        .agg(F.collect_list(F.struct("kind", F.struct("resource", "namespaced"))).alias("kinds"))
-        .withColumn("kinds", F.map_from_entries("kinds"))
-    )
-    columns = dict.fromkeys([*key, "subject", "action", "namespace", "manifest"])
-    verbs = F.coalesce(
-        *(F.when(F.col("action") == action, F.lit(verbs)) for action, verbs in ACTION_VERBS.items())
+    kinds = served.groupBy("api_version").agg(
+        F.map_from_entries(F.collect_list(F.struct("kind", F.struct("resource", "namespaced")))).alias("kinds")
     )
+    columns = dict.fromkeys([*key, "subject", "namespace", "manifest"])
+    objects = _strict_objects(requests.select(*columns, _verb_mask("action", ACTION_VERBS).alias("needed")))
     found = F.try_element_at("kinds", F.col("kind"))
     return (
-        lookup(_strict_objects(requests.select(*columns)), served, ["api_version"])
+        lookup(objects, kinds, ["api_version"])
         .where(F.col("error") | F.col("kinds").isNotNull())
         .select(
             *key,
             "subject",
-            verbs.alias("verbs"),
+            "needed",
             "api_version",
             found["resource"].alias("resource"),
             "object_namespace",
@@ -192,15 +181,32 @@ def _needs(requests: DataFrame, key: Sequence[str], api_resources: DataFrame) ->
     )
 
 
-def _granted_verbs(grants: DataFrame) -> DataFrame:
-    relevant = sorted({WILDCARD}.union(*ACTION_VERBS.values()))
+def _permissions(grants: DataFrame, served: DataFrame) -> DataFrame:
+    """The verbs ``granted`` to each subject on each served resource, per namespace as written."""
+    api_version, wildcard = F.col("api_version"), F.lit(WILDCARD)
+    groups = F.when(api_version == "v1", F.array(F.lit(""), wildcard)).otherwise(
+        F.array(api_version, F.substring_index(api_version, "/", 1), wildcard)
+    )
+    spellings = (
+        served.select("api_version", "resource")
+        .withColumn("api_group", F.explode(groups))
+        .withColumn("named_resource", F.explode(F.array("resource", wildcard)))
+    )
+    rules = grants.where(F.col("verb").isin(WILDCARD, *VERBS)).select(
+        "subject",
+        "api_group",
+        F.col("resource").alias("named_resource"),
+        F.col("namespace").alias("granted_in"),
+        _verb_mask("verb", {WILDCARD: VERBS} | {verb: [verb] for verb in VERBS}).alias("granted"),
+    )
     return (
-        grants.where(F.col("verb").isin(relevant))
-        .groupBy("subject", "api_group", "resource", "namespace")
-        .agg(F.collect_set("verb"))
-        .toDF(*_RULE, "granted")
+        lookup(rules, spellings, ["api_group", "named_resource"], "inner")
+        .groupBy(*_PERMISSION)
+        .agg(F.bit_or("granted").alias("granted"))
     )
 
 
-def _or_wildcard(choices: Column) -> Column:
-    return F.array_append(choices, WILDCARD)
+def _verb_mask(column: str, meanings: Mapping[str, Sequence[str]]) -> Column:
+    """The set of verbs that the word in a column stands for."""
+    word = F.col(column)
+    return F.coalesce(*(F.when(word == name, sum(map(_VERB_BITS.get, verbs))) for name, verbs in meanings.items()))

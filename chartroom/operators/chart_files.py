@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chartroom.functions.text import or_empty
 from chartroom.functions.urls import package_url
 from chartroom.keys import CHART, CHART_VERSION
-from chartroom.operators.sync import upsert_rows
 from chartroom.scaling.keyed import first_per_key, lookup
 from chartroom.sources.indexes import answered
 from chartroom.sources.packages import member_text, with_members
@@ -71,10 +70,9 @@ def import_files(pending: DataFrame, downloads: DataFrame) -> DataFrame:
     return lookup(pending, files, package_key).withColumn("problem", problem)
 
 
-def upsert_files(chart_files: DataFrame, imports: DataFrame) -> DataFrame:
-    """``chart_files`` after the successful imports. A failed import leaves a stale row in place."""
-    imported = imports.where(F.col("problem").isNull()).select(chart_files.columns)
-    return upsert_rows(chart_files, imported, CHART_VERSION)
+def imported_files(imports: DataFrame) -> DataFrame:
+    """The successful imports as ``chart_files`` rows. A failed import leaves a stale row in place."""
+    return imports.where(F.col("problem").isNull()).select(*CHART_VERSION, "digest", *IMPORTED_FILES)
 
 
 def failed_imports(imports: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.functions.json_objects import json_string
+from chartroom.functions.json_objects import json_number, json_string
 from chartroom.functions.nodes import INDEX_MARK, dotted_to_pointer, json_by_pointer, node_type, yaml_nodes
 from chartroom.functions.text import is_true
-from chartroom.scaling.keyed import lookup, spread
+from chartroom.scaling.keyed import lookup
+from chartroom.scaling.parallelism import spread
+from chartroom.scaling.scratch import materialize
 
 _FORM_KEYWORDS = ("form", "type", "title", "default", "hidden", "render", "sliderMin")
 
@@ -14,7 +16,7 @@ _FORM_KEYWORDS = ("form", "type", "title", "default", "hidden", "render", "slide
 def form_fields(rules: DataFrame) -> DataFrame:
     """The properties marked ``form`` in each schema that are reached through objects only."""
     keyword = F.col("keyword")
-    properties = (
+    properties = materialize(
         rules.where(keyword.isin(*_FORM_KEYWORDS) & (F.col("target") != "") & ~F.col("target").contains(INDEX_MARK))
         .groupBy("schema_id", F.col("target").alias("path"))
         .agg(
@@ -30,7 +32,7 @@ def form_fields(rules: DataFrame) -> DataFrame:
     hidden, switch = F.col("hidden.members"), json_string(F.col("hidden.argument"))
     is_scalar = node_type(hidden["condition"]).isin("string", "number", "boolean")
     is_slider = (param_type == "string") & (F.col("render.argument") == '"slider"')
-    slider_min = F.coalesce(F.nullifzero(F.col("sliderMin.argument").try_cast("double")), F.lit(1.0))
+    slider_min = F.coalesce(F.nullifzero(json_number(F.col("sliderMin.argument"))), F.lit(1.0))
     fields = properties.where("in_form").select(
         "schema_id",
         "path",
@@ -89,5 +91,6 @@ def form_params(requests: DataFrame, fields: DataFrame) -> DataFrame:
 
 def _ancestors(path: Column) -> Column:
     """The pointers of the properties that enclose a property."""
-    prefixes = F.transform(F.split(path, "/"), lambda _, depth: F.call_function("substring_index", path, F.lit("/"), depth))
+    steps = F.split(path, "/")
+    prefixes = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth), "/"))
     return F.array_remove(prefixes, "")

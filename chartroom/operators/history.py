@@ -19,7 +19,7 @@ from chartroom.functions.cells import convert_cells
 from chartroom.functions.text import is_true
 from chartroom.keys import RELEASE, REVISION
 from chartroom.scaling.graphs import follow_chains
-from chartroom.scaling.keyed import lookup
+from chartroom.scaling.keyed import lookup, split_hot_keys
 from chartroom.scaling.ordering import numbered
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.logs import DEPLOY_ACTIONS, finished_ops
@@ -58,12 +58,9 @@ def replay_operations(
     steps = release_ops.select(*RELEASE, "op_id", history_step().alias("step"), "target_revision").where(
         F.col("step").isNotNull()
     )
-    busy = materialize(steps.groupBy(*RELEASE).count().where(F.col("count") > slice_size).drop("count"))
-    if busy.isEmpty():
-        return materialize(_replay_whole(releases, steps))
-    quiet_effects = materialize(_replay_whole(releases, lookup(steps, busy, RELEASE, "left_anti")))
-    busy_steps = lookup(steps, busy, RELEASE, "left_semi")
-    return quiet_effects.unionByName(_replay_in_slices(releases, busy_steps, slice_size))
+    quiet, busy = split_hot_keys(steps, RELEASE, slice_size)
+    effects = materialize(_replay_whole(releases, quiet))
+    return effects if busy is None else effects.unionByName(_replay_in_slices(releases, busy, slice_size))
 
 
 def merged_history(releases: DataFrame, release_ops: DataFrame, effects: DataFrame) -> DataFrame:

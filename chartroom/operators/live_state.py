@@ -11,7 +11,7 @@ from chartroom.functions.resources import (
     port_list,
     replica_counts,
     service_fields,
-    workload_status,
+    workload_fields,
 )
 from chartroom.keys import OBJECT
 from chartroom.scaling.keyed import latest_per_key
@@ -26,10 +26,8 @@ def resource_states(watch_events: DataFrame, *kinds: str) -> DataFrame:
 
     ``state`` is 'live', 'deleted' or 'error', and only live objects have a ``body``.
     """
-    if kinds:
-        watch_events = watch_events.where(F.col("kind").isin(*kinds))
     return (
-        latest_per_key(watch_events, OBJECT, "seq")
+        latest_per_key(_of_kinds(watch_events, *kinds), OBJECT, "seq")
         .withColumn("state", observed_state(F.col("event_type"), F.col("body")))
         .withColumn("body", F.when(F.col("state") == "live", F.col("body")))
         .select(*OBJECT, "seq", "event_time", "state", "body", "error")
@@ -38,17 +36,13 @@ def resource_states(watch_events: DataFrame, *kinds: str) -> DataFrame:
 
 def workload_readiness(watch_events: DataFrame) -> DataFrame:
     """Whether each workload is ``ready`` as of its last event, ``seq``. Also works on a stream."""
-    ready = (F.col("state") == "live") & is_ready(F.col("kind"), F.col("status"))
-    return (
-        resource_states(watch_events, *WORKLOAD_KINDS)
-        .withColumn("status", workload_status("body"))
-        .select(*OBJECT, "seq", ready.alias("ready"))
-    )
+    last_events = latest_per_key(_of_kinds(watch_events, *WORKLOAD_KINDS), OBJECT, "seq")
+    return _with_condition(last_events).select(*OBJECT, "seq", (F.col("condition") == "ready").alias("ready"))
 
 
 def workload_summaries(watch_events: DataFrame) -> DataFrame:
     """Desired, up-to-date and available counts of every live workload."""
-    kind, status = F.col("kind"), F.col("status")
+    kind, status = F.col("kind"), F.col("workload.status")
     desired, available = replica_counts(kind, status)
     counts = {
         "desired": F.zeroifnull(desired),
@@ -57,7 +51,7 @@ def workload_summaries(watch_events: DataFrame) -> DataFrame:
     }
     return (
         _live_objects(watch_events, *WORKLOAD_KINDS)
-        .withColumn("status", workload_status("body"))
+        .withColumn("workload", workload_fields("body"))
         .select(*OBJECT, *(count.try_cast("int").alias(name) for name, count in counts.items()))
     )
 
@@ -85,24 +79,14 @@ def workload_outages(watch_events: DataFrame, slice_bits: int = SLICE_BITS) -> D
 
     The unready events of one outage are those that the same later event puts an end to.
     """
-    condition = (
-        F.when(F.col("state") != "live", F.col("state"))
-        .when(is_ready(F.col("kind"), F.col("status")), "recovered")
-        .otherwise("unready")
-    )
-    events = (
-        watch_events.where(F.col("kind").isin(*WORKLOAD_KINDS) & (F.col("event_type") != "ERROR"))
-        .withColumn("state", observed_state(F.col("event_type"), F.col("body")))
-        .withColumn("status", workload_status("body"))
-        .select(*OBJECT, "seq", "event_time", condition.alias("condition"))
-        .distinct()
-    )
-    ending_event = F.when(
-        F.col("condition").isin("recovered", "deleted"), F.struct("seq", "event_time", "condition")
-    )
+    condition = F.col("condition")
+    workload_events = _of_kinds(watch_events, *WORKLOAD_KINDS)
+    events = _with_condition(workload_events).select(*OBJECT, "seq", "event_time", condition)
+    ending = F.when(condition == "ready", "recovered").when(condition == "deleted", "deleted")
+    ending_event = F.when(ending.isNotNull(), F.struct("seq", "event_time", ending.alias("ending")))
     return (
         with_following(events, OBJECT, F.col("seq"), ending_event, "end", slice_bits)
-        .where(F.col("condition") == "unready")
+        .where(condition == "unready")
         .groupBy(*OBJECT, "end")
         .agg(
             F.min("seq").alias("start_seq"),
@@ -114,7 +98,7 @@ def workload_outages(watch_events: DataFrame, slice_bits: int = SLICE_BITS) -> D
             *OBJECT,
             "started_at",
             "n_events",
-            F.coalesce("end.condition", F.lit("open")).alias("ending"),
+            F.coalesce("end.ending", F.lit("open")).alias("ending"),
             (F.unix_micros("end.event_time") - F.unix_micros("started_at")).alias("duration_us"),
         )
     )
@@ -136,6 +120,22 @@ def recovery_times(outages: DataFrame) -> DataFrame:
     )
 
 
+def _of_kinds(watch_events: DataFrame, *kinds: str) -> DataFrame:
+    return watch_events.where(F.col("kind").isin(*kinds)) if kinds else watch_events
+
+
 def _live_objects(watch_events: DataFrame, *kinds: str) -> DataFrame:
-    latest = latest_per_key(watch_events.where(F.col("kind").isin(*kinds)), OBJECT, "seq")
-    return latest.where(observed_state(F.col("event_type"), F.col("body")) == "live")
+    last_events = latest_per_key(_of_kinds(watch_events, *kinds), OBJECT, "seq")
+    return last_events.where(observed_state(F.col("event_type"), F.col("body")) == "live")
+
+
+def _with_condition(workload_events: DataFrame) -> DataFrame:
+    """Add what each event says of its workload: 'deleted', 'error', 'ready' or 'unready'."""
+    event_type, workload = F.col("event_type"), F.col("workload")
+    condition = (
+        F.when(event_type == "DELETED", "deleted")
+        .when((event_type == "ERROR") | workload.isNull(), "error")
+        .when(is_ready(F.col("kind"), workload["status"]), "ready")
+        .otherwise("unready")
+    )
+    return workload_events.withColumn("workload", workload_fields("body")).withColumn("condition", condition)

@@ -9,8 +9,9 @@ from chartroom.functions.nodes import json_to_yaml
 from chartroom.functions.text import or_empty
 from chartroom.functions.times import parse_instant
 from chartroom.keys import RELEASE, REVISION
-from chartroom.scaling.keyed import latest_per_key, lookup, spread
+from chartroom.scaling.keyed import latest_per_key, lookup
 from chartroom.scaling.ordering import numbered
+from chartroom.scaling.parallelism import spread
 from chartroom.sources.schemas import METADATA_FIELDS
 
 # The words of a status query and the statuses that they select.

@@ -59,14 +59,15 @@ def validate_repos(repos: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
-def judge_repo_requests(repos: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add ``rejection`` to create, delete and resync requests: why each fails, or null.
+def judge_repo_requests(repos: DataFrame, catalog_requests: DataFrame) -> DataFrame:
+    """Each create, delete and resync request once, with its ``rejection``: why it fails, or null.
 
     The requests need not be replayed one by one. Accepted or not, a create leaves the repository
     existing and a delete leaves it absent, so each request only depends on the nearest such one
     before it.
     """
     action = F.col("action")
+    requests = catalog_requests.where(action.isin(*REPO_ACTIONS))
     leaves_existing = F.when(action != "resync_repo", action == "create_repo")
     in_order = with_preceding(
         requests.select("request_id", "action", *REPO, "repo_url", "has_auth_header", "has_custom_ca"),
@@ -200,7 +201,7 @@ def repo_changes(watch_events: DataFrame) -> DataFrame:
 
 
 def with_repo_action(changes: DataFrame) -> DataFrame:
-    """Add the ``action`` that each distinct repository change calls for: 'sync', 'cleanup' or null.
+    """Each repository change once, with the ``action`` that it calls for: 'sync', 'cleanup' or null.
 
     A modification needs a sync only if it changes the URL or the resync counter.
     """

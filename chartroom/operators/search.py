@@ -17,6 +17,7 @@ from chartroom.functions.text import is_blank, is_regex, or_empty
 from chartroom.keys import CHART
 from chartroom.operators.listings import hide_mirrors
 from chartroom.scaling.keyed import lookup
+from chartroom.scaling.parallelism import spread
 from chartroom.scaling.scratch import materialize
 
 SEARCH = ["pattern", "scope"]
@@ -51,8 +52,10 @@ def search_charts(charts: DataFrame, requests: DataFrame, show_duplicates: bool
         latest("version").alias("latest_version"),
         _searchable_texts().alias("texts"),
     )
-    postings = described.select(*CHART, F.explode(_trigrams(F.col("texts"))).alias("trigram"))
-    postings = lookup(postings, searches.select("trigram").distinct(), ["trigram"], "left_semi")
+    # Written out, the sought trigrams have a known size, so Spark can filter by them before any shuffle.
+    sought = materialize(searches.select("trigram").distinct())
+    postings = spread(described).select(*CHART, F.explode(_trigrams(F.col("texts"))).alias("trigram"))
+    postings = postings.join(sought, "trigram", "left_semi")
     postings = postings.withColumn("scope", F.explode(F.array(F.lit(""), _repo_scope())))
     candidates = lookup(postings, searches, ["scope", "trigram"], "inner").select(*CHART, *SEARCH)
 

@@ -28,7 +28,7 @@ def inspect_fetches(fetches: DataFrame, stored_checksums: DataFrame | None = Non
         fetches = fetches.withColumn("stored", F.lit(None).cast("string"))
     else:
         stored = stored_checksums.select(*REPO, F.col("checksum").alias("stored"))
-        fetches = lookup(fetches, stored, REPO)
+        fetches = fetches.join(stored, REPO, "left")
     skipped = F.when(~answered(), "fetch_failed").when(F.col("checksum") == F.col("stored"), "unchanged")
     judged = fetches.withColumns(
         {"skipped": skipped, "content": F.when(skipped.isNull(), F.col("content"))}
@@ -93,6 +93,12 @@ def merge_charts(charts: DataFrame, incoming: DataFrame, synced: DataFrame) -> D
     return without_repos(charts, synced).unionByName(incoming)
 
 
+def pruned_charts(charts: DataFrame, incoming: DataFrame, synced: DataFrame) -> DataFrame:
+    """The keys of the stored charts that :func:`merge_charts` removes without a replacement."""
+    in_synced_repos = lookup(charts.select(*CHART), synced.select(*REPO), REPO, "left_semi")
+    return in_synced_repos.join(incoming, CHART, "left_anti")
+
+
 def sync_states(repos: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every registered or fetched repository with its ``outcome`` and its sync state afterwards."""
     fetched = outcomes.select(

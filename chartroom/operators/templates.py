@@ -1,29 +1,34 @@
 """A dry run of packages: their templates filled in with their own default values.
 
-This substitutes references such as ``{{ .Values.image.tag | default "1" | quote }}``. It is not a
-template engine: a template with control flow or other functions is reported, never guessed at.
+This substitutes references such as ``{{ .Values.image.tag | default "1" | quote }}``, and keeps or
+drops the blocks under ``{{ if .Values.ingress.enabled }}``, which decide what objects there are. It
+is not a template engine: a template with loops or other functions is reported, never guessed at.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.functions.json_objects import json_string, to_json_string
 from chartroom.functions.nodes import dotted_to_pointer, json_by_pointer, yaml_nodes
-from chartroom.functions.text import non_empty, or_empty
-from chartroom.keys import DECLARED_OBJECT
+from chartroom.functions.text import lossy_utf8, non_empty, or_empty
 from chartroom.sources.manifests import lenient_objects, manifest_entries
 from chartroom.sources.packages import member_text, with_members
 
 _MEMBERS = r"(?i)\A[^/]+/(values\.yaml|Chart\.yaml|templates/(.*/)?[^_/][^/]*\.ya?ml)\Z"
 
+_COMMENT = r"(?s)\{\{\s*/\*.*?\*/\s*\}\}"
 _ACTION_OR_TEXT = r"(?s)\{\{.*?\}\}|.+?(?=\{\{|\z)"
-_COMMENT = r"(?s)^\{\{\s*/\*.*\*/\s*\}\}\z"
-_REFERENCE = (
-    r"^\{\{\s*\.(Values|Chart|Release)\.(\w+(?:\.\w+)*)"
-    r'(?:\s*\|\s*default\s+("[^"\\]*"|-?\d+(?:\.\d+)?|true|false))?(\s*\|\s*quote)?\s*\}\}\z'
+_ACTION = (
+    r"^\{\{\s*(if\s+not\s|if\s|else(?=\s*\}\})|end(?=\s*\}\})|)\s*"
+    r"(?:\.(Values|Chart|Release)\.(\w+(?:\.\w+)*))?"
+    r'(?:\s*\|\s*default\s+("[^"\\]*"|-?\d+(?:\.\d+)?|true|false))?'
+    r"(\s*\|\s*quote)?\s*\}\}\z"
 )
+_ACTION_PARTS = ("word", "scope", "path", "default", "quote")
 
-# The values for which ``default`` steps in.
+# The values that ``if`` takes for false, and for which ``default`` steps in.
 _EMPTY_VALUES = ("null", "false", "0", '""', "[]", "{}")
 
 
@@ -32,47 +37,65 @@ def render_default_manifests(packages: DataFrame, release_name: str, namespace:
 
     A package or template that cannot be rendered gives one row with the ``problem``.
     """
-    chart = F.col("chart_name")
-    first_folder = F.substring_index(F.get("members", 0)["path"], "/", 1)
+    source = F.regexp_replace(F.regexp_replace("source", r"\s*\{\{-\s", "{{ "), r"\s-\}\}\s*", " }}")
+    pieces = F.regexp_extract_all(F.regexp_replace(source, _COMMENT, ""), F.lit(_ACTION_OR_TEXT), 0)
+    unsupported = F.get(F.filter("pieces", lambda piece: piece.startswith("{{") & ~piece.rlike(_ACTION)), 0)
+    text = _joined(F.transform(F.transform(F.transform("pieces", _parsed), _with_value), _printed))
+    problem = F.coalesce(
+        "problem",
+        F.concat(F.lit("needs a template engine: "), unsupported),
+        F.when(F.col("template").isNotNull() & F.col("text").isNull(), "'if' and 'end' do not pair up"),
+    )
+    objects = F.when(F.col("problem").isNull(), lenient_objects(F.col("entries.value"), F.lit(namespace)))
+    origin = ["url", "chart_name", "template"]
+    return (
+        _templates(packages, release_name, namespace)
+        .withColumn("pieces", pieces)
+        .withColumn("text", text)
+        .withColumn("problem", problem)
+        .withColumn("entries", manifest_entries("text", with_bodies=True))
+        .withColumn("problem", F.coalesce("problem", "entries.error"))
+        .select(*origin, "problem", F.posexplode_outer(objects).alias("ordinal", "object"))
+        .where(F.col("ordinal").isNotNull() | F.col("problem").isNotNull())
+        .select(*origin, "ordinal", "object.*", "problem")
+    )
+
+
+def _templates(packages: DataFrame, release_name: str, namespace: str) -> DataFrame:
+    """Each template's ``source`` with what it can refer to: Values, Chart and Release, by pointer."""
+
+    def document(file_name: str) -> Column:
+        return json_by_pointer(yaml_nodes(member_text("members", F.concat("chart_name", F.lit(f"/{file_name}")))))
+
+    release = {"/Name": json.dumps(release_name), "/Namespace": json.dumps(namespace)}
     scopes = {
-        scope: json_by_pointer(yaml_nodes(member_text("members", F.concat(chart, F.lit(path)))))
-        for scope, path in (("Values", "/values.yaml"), ("Chart", "/Chart.yaml"))
+        "Values": document("values.yaml"),
+        "Chart": document("Chart.yaml"),
+        "Release": F.map_from_arrays(F.lit(list(release)), F.lit(list(release.values()))),
     }
-    release = {"/Name": release_name, "/Namespace": namespace}
-    scopes["Release"] = F.map_from_arrays(F.lit(list(release)), F.transform(F.lit(list(release.values())), to_json_string))
+    problem = F.coalesce("problem", F.when(F.col("Values").isNull(), "invalid default values"))
     templates = F.filter("members", lambda member: member["path"].rlike("^[^/]+/templates/"))
-    rendered = (
+    return (
         with_members(packages, _MEMBERS)
-        .withColumn("chart_name", first_folder)
+        .withColumn("chart_name", F.substring_index(F.get("members", 0)["path"], "/", 1))
         .withColumns(scopes)
-        .withColumn("problem", F.coalesce("problem", F.when(F.col("Values").isNull(), "invalid default values")))
-        .select("url", chart, "problem", F.inline_outer(F.when(F.col("problem").isNull(), F.transform(templates, _render))))
-    )
-    problem = F.coalesce("problem", F.concat(F.lit("needs a template engine: "), "unsupported"), "entries.error")
-    return (
-        rendered.withColumn("entries", manifest_entries(F.when(F.col("unsupported").isNull(), F.col("text")), with_bodies=True))
-        .withColumns({"problem": problem, "objects": lenient_objects(F.col("entries.value"), F.lit(namespace))})
-        .select("url", chart, "template", "problem", F.posexplode_outer("objects").alias("ordinal", "object"))
-        .where(F.col("ordinal").isNotNull() | F.col("problem").isNotNull())
-        .select("url", chart, "template", "ordinal", *(f"object.{name}" for name in [*DECLARED_OBJECT, "body"]), "problem")
+        .withColumn("problem", problem)
+        .select("url", "chart_name", "problem", *scopes, F.inline_outer(F.when(F.col("problem").isNull(), templates)))
+        .withColumns({"template": F.col("path"), "source": lossy_utf8(F.col("content"))})
     )
 
 
-def _render(member: Column) -> Column:
-    """A template as (template, text, unsupported), the last being its first action not understood."""
-    source = F.make_valid_utf8(member["content"].cast("string"))
-    trimmed = F.regexp_replace(F.regexp_replace(source, r"\s*\{\{-\s", "{{ "), r"\s-\}\}\s*", " }}")
-    pieces = F.regexp_extract_all(trimmed, F.lit(_ACTION_OR_TEXT), 0)
-    unsupported = F.filter(pieces, lambda piece: piece.startswith("{{") & ~piece.rlike(f"{_REFERENCE}|{_COMMENT}"))
-    return F.struct(
-        member["path"].alias("template"),
-        F.array_join(F.transform(pieces, _substitute), "").alias("text"),
-        F.get(unsupported, 0).alias("unsupported"),
-    )
+def _parsed(piece: Column) -> Column:
+    """A piece as its literal ``text``, or as the parts of its ``action``."""
+    is_action = piece.startswith("{{")
+    parts = [F.regexp_extract(piece, _ACTION, group).alias(name) for group, name in enumerate(_ACTION_PARTS, start=1)]
+    return F.struct(F.when(~is_action, piece).alias("text"), F.when(is_action, F.struct(*parts)).alias("action"))
 
 
-def _substitute(piece: Column) -> Column:
-    scope, path, default, quoted = (F.regexp_extract(piece, _REFERENCE, group) for group in (1, 2, 3, 4))
+def _with_value(piece: Column) -> Column:
+    """Add the ``json`` that the piece's reference stands for."""
+    action = piece["action"]
+    scope, path = action["scope"], action["path"]
     # Templates spell the fields of Chart.yaml with a capital.
     chart_field = F.concat(F.lower(F.substring(path, 1, 1)), F.substr(path, F.lit(2)))
     found = (
@@ -80,11 +103,39 @@ def _substitute(piece: Column) -> Column:
         .when(scope == "Chart", F.try_element_at("Chart", dotted_to_pointer(chart_field)))
         .when(scope == "Release", F.try_element_at("Release", dotted_to_pointer(path)))
     )
+    value = F.coalesce(F.when(~found.isin(*_EMPTY_VALUES), found), non_empty(action["default"]), found, F.lit("null"))
+    return piece.withField("json", value)
+
+
+def _printed(piece: Column) -> Column:
+    """What the piece adds to the output: its own text, or its value."""
+    value = piece["json"]
+    plain = or_empty(F.coalesce(json_string(value), F.nullif(value, F.lit("null"))))
+    quoted = F.when(piece["action"]["quote"] != "", to_json_string(plain))
+    return piece.withField("text", F.coalesce(piece["text"], quoted, plain))
+
+
+def _joined(pieces: Column) -> Column:
+    """The text of the pieces whose conditions all hold; null if the blocks are not balanced.
+
+    ``blocks`` has a letter for each open block, innermost first: y if it is shown, else n.
+    """
+
+    def state(text: Column, blocks: Column) -> Column:
+        return F.struct(text.alias("text"), blocks.alias("blocks"))
 
-    def printed(json: Column) -> Column:
-        chosen = F.coalesce(F.when(json.isin(*_EMPTY_VALUES), non_empty(default)), json)
-        text = or_empty(F.coalesce(json_string(chosen), F.nullif(chosen, F.lit("null"))))
-        return F.when(quoted != "", to_json_string(text)).otherwise(text)
+    def step(done: Column, piece: Column) -> Column:
+        word, text, blocks = piece["action"]["word"], done["text"], done["blocks"]
+        holds = piece["json"].isin(*_EMPTY_VALUES) == word.contains("not")
+        outer_blocks = F.substr(non_empty(blocks), F.lit(2))
+        flipped = F.translate(F.substring(blocks, 1, 1), "yn", "ny")
+        return (
+            F.when(word.startswith("if"), state(text, F.concat(F.when(holds, "y").otherwise("n"), blocks)))
+            .when(word == "else", state(text, F.concat(flipped, outer_blocks)))
+            .when(word == "end", state(text, outer_blocks))
+            .when(blocks.contains("n"), done)
+            .otherwise(state(F.concat(text, piece["text"]), blocks))
+        )
 
-    value = F.transform(F.array(F.coalesce(found, F.lit("null"))), printed)[0]
-    return F.when(piece.startswith("{{"), value).otherwise(piece)
+    start = state(F.lit(""), F.lit(""))
+    return F.aggregate(pieces, start, step, lambda done: F.when(done["blocks"] == "", done["text"]))

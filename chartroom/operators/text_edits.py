@@ -14,7 +14,7 @@ from chartroom.functions.json_objects import to_json_string
 from chartroom.functions.nodes import address_of, json_to_yaml, yaml_nodes
 from chartroom.functions.text import is_true, or_empty
 from chartroom.operators.values import patched_json
-from chartroom.scaling.keyed import spread
+from chartroom.scaling.parallelism import spread
 
 _LAYOUT = """map<string, struct<
     entry_start int, entry_end int, value_start int, value_end int, append_at int, indent int

@@ -8,12 +8,12 @@ import struct
 import zlib
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.formats.images import PNG_SIGNATURE
-from chartroom.operators.icons import fitted
-from chartroom.scaling.keyed import spread
+from chartroom.operators.icons import ICON_BOX, fitted
+from chartroom.scaling.parallelism import spread
 from chartroom.scaling.scratch import fresh_folder
 
 # A few bytes can declare a gigantic image. One with more pixels than this is not decoded.
@@ -27,24 +27,42 @@ _LAYOUTS = {1: (0, [0]), 3: (2, [2, 1, 0]), 4: (6, [2, 1, 0, 3])}
 def make_thumbnails(icons: DataFrame) -> DataFrame:
     """From distinct (icon_sha256, content, width, height) to (icon_sha256, width, height, thumbnail).
 
-    An icon that cannot be decoded keeps its row, with nulls.
+    A complete PNG that fits the box is its own thumbnail. An icon that cannot be decoded keeps its
+    row, with nulls.
     """
+    content = F.col("content")
+    fits = F.greatest("width", "height") <= ICON_BOX
+    is_ready = fits & F.startswith(content, F.lit(PNG_SIGNATURE)) & F.endswith(content, F.lit(_chunk(b"IEND", b"")))
+    ready = icons.where(is_ready).select("icon_sha256", "width", "height", content.alias("thumbnail"))
+
+    others = icons.where(~is_ready)
+    made = _resampled(others.where(F.col("width").cast("bigint") * F.col("height") <= MAX_PIXELS))
+    return others.select("icon_sha256").join(made, "icon_sha256", "left").unionByName(ready)
+
+
+def _resampled(icons: DataFrame) -> DataFrame:
+    """The thumbnails of the icons that Spark's image source can read."""
     spark = icons.sparkSession
     folder = fresh_folder(spark)
-    decodable = icons.where(F.col("width").cast("bigint") * F.col("height") <= MAX_PIXELS)
     # The text writer copies the bytes and adds a line feed, which decoders never get to.
-    files = spread(decodable.select("icon_sha256", F.col("content").cast("string")))
-    files.write.partitionBy("icon_sha256").text(folder)
+    spread(icons.select(F.col("content").cast("string"))).write.option("maxRecordsPerFile", 1).text(folder)
+    written_bytes = F.substr("content", F.lit(1), F.col("length").cast("int") - 1)
+    files = spark.read.format("binaryFile").load(folder)
+    sources = files.select(_file_name("path"), F.sha2(written_bytes, 256).alias("icon_sha256"))
 
-    images = spark.read.format("image").load(folder, dropInvalid=True, recursiveFileLookup=True).select("image.*")
+    images = spark.read.format("image").load(folder, dropInvalid=True).select("image.*")
     resample = F.udf(_thumbnail, "binary", useArrow=True)
     thumbnails = images.select(
-        F.regexp_extract("origin", "icon_sha256=([0-9a-f]+)/[^/]*$", 1).alias("icon_sha256"),
+        _file_name("origin"),
         fitted("width").alias("width"),
         fitted("height").alias("height"),
         resample("data", images["width"], images["height"], fitted("width"), fitted("height")).alias("thumbnail"),
     )
-    return icons.select("icon_sha256").join(thumbnails, "icon_sha256", "left")
+    return sources.join(thumbnails, "file_name").drop("file_name")
+
+
+def _file_name(path: str) -> Column:
+    return F.substring_index(path, "/", -1).alias("file_name")
 
 
 def _thumbnail(data: bytes, width: int, height: int, new_width: int, new_height: int) -> bytes:
@@ -58,15 +76,13 @@ def _thumbnail(data: bytes, width: int, height: int, new_width: int, new_height:
     if len(order) == 4:
         planes[:3] /= np.maximum(planes[3], 1e-3)
     rows = planes.round().clip(0, 255).astype(np.uint8).transpose(1, 2, 0).reshape(new_height, -1)
-    chunks = {
-        b"IHDR": struct.pack(">IIBBBBB", new_width, new_height, 8, colour_type, 0, 0, 0),
-        b"IDAT": zlib.compress(np.pad(rows, ((0, 0), (1, 0))).tobytes()),
-        b"IEND": b"",
-    }
-    return PNG_SIGNATURE + b"".join(
-        struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
-        for kind, body in chunks.items()
-    )
+    header = struct.pack(">IIBBBBB", new_width, new_height, 8, colour_type, 0, 0, 0)
+    unfiltered = np.pad(rows, ((0, 0), (1, 0))).tobytes()
+    return PNG_SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", zlib.compress(unfiltered)) + _chunk(b"IEND", b"")
+
+
+def _chunk(kind: bytes, body: bytes) -> bytes:
+    return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
 
 def _lanczos(size: int, new_size: int) -> np.ndarray:

@@ -13,9 +13,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.functions.json_objects import json_number
 from chartroom.functions.nodes import shape, yaml_nodes
 from chartroom.functions.versions import is_stable
-from chartroom.scaling.keyed import lookup, spread
+from chartroom.scaling.keyed import lookup
+from chartroom.scaling.parallelism import spread
 
 # Every request has this feature; its weight is the intercept.
 BASELINE = "baseline"
@@ -26,6 +28,9 @@ MAX_FEATURES = 1 << 16
 
 # The L1 penalty is this many standard errors, so it fades as the history grows.
 _PENALTY = 0.6
+# Each iteration is a pass over the examples, and the ranking of risks settles within about ten.
+_ITERATIONS = 15
+
 _NUMBER_THRESHOLDS = (1, 2, 4, 8, 16)
 _NAME_COLUMNS = ("subject", "namespace", "repo_name", "chart_name")
 
@@ -34,9 +39,10 @@ def upgrade_examples(upgrades: DataFrame) -> DataFrame:
     """(op_id, requested_at, failed, features), using only what is known before an upgrade runs."""
 
     def setting_features(node: Column) -> Column:
-        setting, number = shape(node["address"]), node["json"].try_cast("double")
+        setting, number = shape(node["address"]), json_number(node["json"])
+        exact = F.concat(setting, F.lit("="), node["json"])
         sizes = [F.when(number >= limit, F.concat(setting, F.lit(f">={limit}"))) for limit in _NUMBER_THRESHOLDS]
-        return F.array(F.concat(setting, F.lit("="), node["json"]), *sizes)
+        return F.when(number.isNull(), F.array(exact)).otherwise(F.array(exact, *sizes))
 
     request_features = F.array(
         F.lit(BASELINE),
@@ -45,12 +51,13 @@ def upgrade_examples(upgrades: DataFrame) -> DataFrame:
         F.when(F.col("nodes").isNull(), "invalid values"),
     )
     scalars = F.filter(F.coalesce("nodes", F.array()), lambda node: node["children"].isNull())
-    features = F.array_union(request_features, F.flatten(F.transform(scalars, setting_features)))
-    known = upgrades.select("op_id", "requested_at", "succeeded", *_NAME_COLUMNS, "version", "values_yaml")
+    features = F.array_compact(F.array_union(request_features, F.flatten(F.transform(scalars, setting_features))))
+    failed = (~F.col("succeeded")).alias("failed")
+    known = upgrades.select("op_id", "requested_at", failed, *_NAME_COLUMNS, "version", "values_yaml")
     return (
         spread(known)
         .withColumn("nodes", yaml_nodes("values_yaml"))
-        .select("op_id", "requested_at", (~F.col("succeeded")).alias("failed"), F.array_compact(features).alias("features"))
+        .select("op_id", "requested_at", "failed", features.alias("features"))
     )
 
 
@@ -62,7 +69,7 @@ def fit_weights(examples: DataFrame) -> DataFrame:
     if vocabulary and 0 < n_failed < n_examples:
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
         regression = LogisticRegression(
-            featuresCol="vector", elasticNetParam=1.0, regParam=_PENALTY / math.sqrt(n_examples), tol=1e-4
+            featuresCol="vector", elasticNetParam=1.0, regParam=_PENALTY / math.sqrt(n_examples), maxIter=_ITERATIONS
         )
         model = regression.fit(vectorizer.transform(examples).withColumn("label", F.col("failed").cast("double")))
         weights = {feature: weight for feature, weight in zip(vocabulary, model.coefficients.toArray()) if weight}

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from chartroom.functions.charts import latest
 from chartroom.keys import CHART, CHART_VERSION
 from chartroom.operators import ranking, templates
-from chartroom.scaling.scratch import materialize
+from chartroom.scaling.parallelism import side_by_side
 from chartroom.sources import catalog_documents, cluster_lists, folders, indexes, packages
+from chartroom.sources.schemas import column_names
 from chartroom.sources.tables import read_table
 from chartroom.sources.workspace import Workspace
 
@@ -62,18 +63,21 @@ def read_cluster_lists(
     Publishes ``cluster_objects``, a typed table such as ``cluster_ServiceInstance`` for each known
     kind, and ``unreadable_pages``.
     """
+    summary = ["kind", "namespace", "name", "page_id", "item_pos", "copies", "n_labels", "n_conditions"]
     with Workspace(spark, input_dir, output_dir) as space:
         pages = folders.read_export_folder(spark, export_dir) if export_dir else space.read("cluster_lists")
-        space.write(
-            cluster_objects=cluster_lists.object_inventory(pages),
-            unreadable_pages=cluster_lists.unreadable_pages(pages),
+        space.write_split(
+            cluster_lists.object_inventory(pages),
+            "cluster_objects",
+            "unreadable_pages",
+            F.col("unreadable"),
+            columns=[*summary, "item"],
+            aside_columns=pages.columns,
         )
         inventory = space.read("cluster_objects")
         kinds = cluster_lists.KIND_FIELDS
         space.write(**{f"cluster_{kind}": cluster_lists.typed_objects(inventory, kind) for kind in kinds})
-    return inventory.select(
-        "kind", "namespace", "name", "page_id", "item_pos", "copies", "n_labels", "n_conditions"
-    )
+    return inventory.select(summary)
 
 
 def migrate_catalog_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,8 +87,11 @@ def migrate_catalog_documents(spark: SparkSession, input_dir: str, output_dir: s
     """
     space = Workspace(spark, input_dir, output_dir)
     chart_dir, file_dir = space.export_path("chart_documents"), space.export_path("file_documents")
-    catalog_documents.write_documents(catalog_documents.chart_documents(space.read("charts")), chart_dir)
-    catalog_documents.write_documents(catalog_documents.file_documents(space.read("chart_files")), file_dir)
+    exports = {
+        chart_dir: catalog_documents.chart_documents(space.read("charts")),
+        file_dir: catalog_documents.file_documents(space.read("chart_files")),
+    }
+    side_by_side(spark, catalog_documents.write_documents, exports.values(), exports)
     return load_catalog_documents(spark, input_dir, space.output_dir, chart_dir=chart_dir, file_dir=file_dir)
 
 
@@ -93,19 +100,22 @@ def load_catalog_documents(
 ) -> DataFrame:
     """Load folders of chart and file documents (JSON lines) as the catalog.
 
-    Publishes ``charts``, ``chart_files`` and ``unreadable_documents``.
+    Publishes ``charts`` and ``chart_files``, and the texts of bad documents as ``unreadable_charts``
+    and ``unreadable_chart_files``.
     """
-    parsed_charts = materialize(
-        catalog_documents.parse_chart_documents(catalog_documents.read_documents(spark, chart_dir))
-    )
-    parsed_files = materialize(
-        catalog_documents.parse_file_documents(catalog_documents.read_documents(spark, file_dir))
-    )
-    readable = F.col("unreadable").isNull()
-    charts, files = (parsed.where(readable).drop("unreadable") for parsed in (parsed_charts, parsed_files))
-    texts = parsed_charts.select("unreadable").unionByName(parsed_files.select("unreadable"))
+    parsed = {
+        "charts": catalog_documents.parse_chart_documents(catalog_documents.read_documents(spark, chart_dir)),
+        "chart_files": catalog_documents.parse_file_documents(catalog_documents.read_documents(spark, file_dir)),
+    }
+    unreadable = F.col("unreadable").isNotNull()
     with Workspace(spark, input_dir, output_dir) as space:
-        space.write(charts=charts.drop("chart_id"), chart_files=files, unreadable_documents=texts.where(~readable))
+
+        def load(name: str) -> DataFrame:
+            aside = f"unreadable_{name}"
+            written = space.write_split(parsed[name], name, aside, unreadable, column_names(name), ["unreadable"])
+            return written.where(~unreadable)
+
+        charts, files = side_by_side(spark, load, parsed)
 
     return (
         charts.withColumn("version", latest("version"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from chartroom.keys import RELEASE
 from chartroom.operators import activity, history, releases
-from chartroom.scaling.scratch import materialize
 from chartroom.sources.cluster_lists import cluster_objects
 from chartroom.sources.logs import finished_ops, pending_ops
+from chartroom.sources.schemas import column_names
 from chartroom.sources.tables import read_table, read_tables
 from chartroom.sources.workspace import Workspace
 
@@ -55,10 +55,13 @@ def normalize_releases(spark: SparkSession, input_dir: str, output_dir: str | No
     identity = ["namespace", "record_name", "release_name", "revision"]
     with Workspace(spark, input_dir, output_dir) as space:
         records = cluster_objects(space.read("cluster_lists"), "ReleaseRecord")
-        converted = materialize(releases.normalize_releases(records))
-        space.write(
-            normalized_releases=converted.where(~F.col("error")).drop("record_name", "error"),
-            unconvertible_records=converted.where("error").select(*identity),
+        converted = space.write_split(
+            releases.normalize_releases(records),
+            "normalized_releases",
+            "unconvertible_records",
+            F.col("error"),
+            columns=column_names("releases"),
+            aside_columns=identity,
         )
     texts = ["chart_name", "chart_version", "app_version", "notes", "manifest", "chart_values", "config"]
     return converted.select(*identity, "error", "status", "deleted_at", *texts)

@@ -9,8 +9,6 @@ from chartroom.operators.sync import without_repos
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.cluster_lists import cluster_objects
 from chartroom.sources.folders import read_index_folder
-from chartroom.sources.logs import logged_requests
-from chartroom.sources.tables import read_tables
 from chartroom.sources.workspace import Workspace
 
 # Where the platform's own jobs run, unless a job is told otherwise.
@@ -38,8 +36,7 @@ def apply_repo_requests(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     with Workspace(spark, input_dir, output_dir) as space:
         repos = space.read_input("repos")
-        requests = logged_requests(space.read_input("catalog_requests"), *repositories.REPO_ACTIONS)
-        judged = materialize(repositories.judge_repo_requests(repos, requests))
+        judged = materialize(repositories.judge_repo_requests(repos, space.read_input("catalog_requests")))
         merged = materialize(repositories.merge_repo_requests(repos, judged))
         space.write(
             repos=merged.drop("created"), rejected_repo_requests=judged.where(F.col("rejection").isNotNull())

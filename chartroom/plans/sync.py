@@ -1,14 +1,14 @@
 """Jobs that keep the stored catalog (``repos``, ``charts``, ``chart_files``) in step with its sources.
 
 They start from the tables in the output folder once those exist, so repeating a run with the same
-folders is an incremental sync.
+folders is an incremental sync: it parses, and writes, only what changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.functions.charts import chart_id, latest
-from chartroom.keys import CHART, REPO
+from chartroom.keys import CHART, CHART_VERSION, REPO
 from chartroom.operators import chart_files as files
 from chartroom.operators import icons, sync, thumbnails
 from chartroom.scaling.keyed import lookup
@@ -26,21 +26,14 @@ def sync_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = N
     without the charts behind it, along with ``failed_repos`` and ``failed_packages``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        repos, downloads = space.read("repos"), space.read("downloads")
+        repos = space.read("repos")
         inspected = materialize(sync.inspect_fetches(latest_fetches(space.read("index_fetches")), repos))
-        synced = sync.synced_fetches(inspected)
-
-        incoming = sync.incoming_charts(inspected)
-        with_icons = icons.attach_icons(incoming, icons.check_icons(incoming, downloads))
-        space.write(
-            charts=sync.merge_charts(space.read("charts"), with_icons.select(incoming.columns), synced),
-            failed_repos=sync.failed_fetches(inspected),
-        )
+        _merge_charts(space, inspected)
         _import_files(space)
-        space.write(repos=sync.recorded_repos(sync.sync_states(repos, sync.fetch_outcomes(inspected))))
+        _record_outcomes(space, repos, inspected)
 
     covered = files.with_file_coverage(space.read("charts"), space.read("chart_files"))
-    return lookup(covered, synced.select(*REPO, "outcome"), REPO).select(
+    return lookup(covered, sync.synced_fetches(inspected).select(*REPO, "outcome"), REPO).select(
         *CHART,
         "description",
         F.col("versions.version").alias("versions"),
@@ -123,12 +116,8 @@ def rebuild_catalog(spark: SparkSession, input_dir: str, output_dir: str | None
         repos = space.read("repos").withColumns(never_synced)
         fetches = latest_fetches(space.read("index_fetches")).join(repos, REPO, "left_semi")
         inspected = materialize(sync.inspect_fetches(fetches))
-        space.write(
-            charts=sync.incoming_charts(inspected),
-            chart_files=empty_table(spark, TABLES["chart_files"]),
-            failed_repos=sync.failed_fetches(inspected),
-        )
-        space.write(repos=sync.recorded_repos(sync.sync_states(repos, sync.fetch_outcomes(inspected))))
+        space.write(charts=sync.incoming_charts(inspected), chart_files=empty_table(spark, TABLES["chart_files"]))
+        _record_outcomes(space, repos, inspected)
     return space.read("charts").select(
         *CHART,
         chart_id().alias("chart_id"),
@@ -157,9 +146,29 @@ def pending_chart_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return files.pending_files(*read_tables(spark, input_dir, "charts", "chart_files"))
 
 
+def _merge_charts(space: Workspace, inspected: DataFrame) -> None:
+    stored, incoming, synced = space.read("charts"), sync.incoming_charts(inspected), sync.synced_fetches(inspected)
+    checked_icons = icons.check_icons(incoming, space.read("downloads"))
+    with_icons = icons.attach_icons(incoming, checked_icons).select(incoming.columns)
+    if space.has("charts"):
+        space.upsert("charts", with_icons, CHART, removed=sync.pruned_charts(stored, incoming, synced))
+    else:
+        space.write(charts=sync.merge_charts(stored, with_icons, synced))
+
+
 def _import_files(space: Workspace) -> DataFrame:
     stored = space.read("chart_files")
     pending = materialize(files.pending_files(space.read("charts"), stored))
     imports = materialize(files.import_files(pending, space.read("downloads")))
-    space.write(chart_files=files.upsert_files(stored, imports), failed_packages=files.failed_imports(imports))
+    imported, failed = files.imported_files(imports), files.failed_imports(imports)
+    if space.has("chart_files"):
+        space.upsert("chart_files", imported, CHART_VERSION)
+        space.write(failed_packages=failed)
+    else:
+        space.write(chart_files=sync.upsert_rows(stored, imported, CHART_VERSION), failed_packages=failed)
     return imports
+
+
+def _record_outcomes(space: Workspace, repos: DataFrame, inspected: DataFrame) -> None:
+    states = sync.sync_states(repos, sync.fetch_outcomes(inspected))
+    space.write(repos=sync.recorded_repos(states), failed_repos=sync.failed_fetches(inspected))

@@ -95,11 +95,11 @@ def validate_values(spark: SparkSession, input_dir: str, output_dir: str | None
     with Workspace(spark, input_dir, output_dir) as space:
         chart_files = space.read("chart_files")
         requests = _requests_with_schema(space.read("release_ops"), chart_files)
-        rules = validation.schema_rules(requests, chart_files)
+        rules = materialize(validation.schema_rules(requests, chart_files))
         findings = materialize(validation.check_values(requests, ["op_id"], rules))
         space.write(
             value_violations=validation.violations(findings),
-            unchecked_assertions=validation.unchecked_assertions(rules, chart_files),
+            unchecked_assertions=validation.unchecked_assertions(rules, requests),
         )
     return validation.verdicts(findings, ["op_id"]).drop("errors")
 
@@ -126,4 +126,4 @@ def _requests_with_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _requests_with_schema(release_ops: DataFrame, chart_files: DataFrame) -> DataFrame:
     requests = pending_ops(release_ops, *DEPLOY_ACTIONS).select("op_id", *CHART_VERSION, "values_yaml")
-    return validation.with_schema(requests, chart_files).drop(*CHART_VERSION)
+    return materialize(validation.with_schema(requests, chart_files))

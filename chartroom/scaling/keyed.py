@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.scaling.scratch import materialize
+
 _ROUTE = "_route"
-_FILES_PER_CORE = 4
 
 
 def latest_per_key(frame: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
@@ -30,6 +31,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     ``rows`` over several tasks. It can only split a join whose two sides come straight from
     shuffles and whose partitioning nothing later relies on, which is not so when ``table`` was
     just aggregated by the same key. Joining on a hash of the key as well guarantees that shape.
+    Where the key is unique on both sides, a plain join is cheaper.
+
     The key columns must have the same types on both sides.
     """
     mismatched = [name for name in on if dict(rows.dtypes)[name] != dict(table.dtypes)[name]]
@@ -40,16 +43,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop(_ROUTE)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of the rows before a step that costs far more than reading them.
+def split_hot_keys(frame: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that have at most ``limit`` rows, and the others, or None if there are none.
 
-    Spark sizes tasks by bytes, so an input of a few well-compressed files would be parsed by a few
-    cores. An input with enough files of its own is left as it is and is not shuffled.
+    This is for work that needs a key's rows in order: the first part can give each key to one task,
+    and only the second pays for being cut into slices. Counting reads just the key columns.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if len(frame.inputFiles()) >= cores * _FILES_PER_CORE:
-        return frame
-    return frame.repartition(cores)
+    routed = frame.withColumn(_ROUTE, F.xxhash64(*key))
+    hot_keys = materialize(routed.groupBy(_ROUTE).count().where(F.col("count") > limit).drop("count"))
+    if hot_keys.isEmpty():
+        return frame, None
+    cold, hot = (routed.join(hot_keys, _ROUTE, how).drop(_ROUTE) for how in ("left_anti", "left_semi"))
+    return cold, hot
 
 
 def _one_per_key(frame: DataFrame, key: Sequence[str], order: Sequence, pick: Callable) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chartroom.scaling.keyed import split_hot_keys
 from chartroom.scaling.scratch import materialize
 
-# A log is cut into slices of 2**18 consecutive ids, the most that one key sorts in one task.
+# One task sorts at most 2**18 ids of one key. A key with more is cut into slices of consecutive ids.
 SLICE_BITS = 18
 
 
@@ -39,29 +40,27 @@ def with_preceding(
     name: str,
     slice_bits: int = SLICE_BITS,
 ) -> DataFrame:
-    """Add ``name``: the nearest non-null ``value`` among the key's rows with a lower ``log_id``.
+    """Each row of a log once, with ``name``: the key's nearest non-null ``value`` at a lower ``log_id``.
 
-    A hot key is split into slices of consecutive ids that are scanned in parallel. What each slice
-    inherits is worked out from one summary row per slice and put in front of it as a seed row.
-    ``log_id`` must be a whole number, unique within a key and never null.
+    ``log_id`` must be a whole number and never null, and rows that share it must be copies.
+
+    The slices of a hot key are scanned in parallel. What each inherits is worked out from one
+    summary row per slice, and is put in front of it as a seed row.
     """
-    rows = log.withColumns(
-        {"_id": log_id, "_slice": F.shiftright(log_id, slice_bits), "_value": value}
-    )
-    last_value = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_id")))
+    cold, hot = split_hot_keys(log.withColumn("_id", log_id), key, 1 << slice_bits)
+    scanned = _scan(cold, key, value, name)
+    if hot is None:
+        return scanned
+    sliced = materialize(hot.withColumns({"_slice": F.shiftright("_id", slice_bits), "_value": value}))
+    carried = F.col("_value")
     seeds = (
-        rows.groupBy(*key, "_slice")
-        .agg(last_value.alias("_value"))
-        .withColumn("_value", _nearest_before(Window.partitionBy(*key).orderBy("_slice")))
-        .where(F.col("_value").isNotNull())
-    )
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(F.asc_nulls_first("_id"))
-    return (
-        rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, _nearest_before(in_slice))
-        .where(F.col("_id").isNotNull())
-        .drop("_id", "_slice", "_value")
+        sliced.groupBy(*key, "_slice")
+        .agg(F.max_by(carried, F.when(carried.isNotNull(), F.col("_id"))).alias("_value"))
+        .withColumn("_value", _nearest_before(carried, Window.partitionBy(*key).orderBy("_slice")))
+        .where(carried.isNotNull())
     )
+    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+    return scanned.unionByName(_scan(seeded, [*key, "_slice"], carried, name).drop("_slice", "_value"))
 
 
 def with_following(
@@ -76,6 +75,16 @@ def with_following(
     return with_preceding(log, key, F.bitwise_not(log_id), value, name, slice_bits)
 
 
-def _nearest_before(window: Window) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.last("_value", ignorenulls=True).over(earlier)
+def _scan(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
+    """One sort both finds the preceding value and drops repeats. Seed rows, which have no id, go too."""
+    in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_first("_id"))
+    is_repeat = F.col("_id").eqNullSafe(F.lag("_id").over(in_order))
+    return (
+        rows.withColumns({name: _nearest_before(value, in_order), "_is_repeat": is_repeat})
+        .where(~F.col("_is_repeat"))
+        .drop("_id", "_is_repeat")
+    )
+
+
+def _nearest_before(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))

@@ -4,12 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results are the same without these; they only affect speed and how times are displayed.
+# Results are the same without these; they only affect speed, memory and how times are displayed.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table and its quarantine are written by the same tasks; with a writer for each they need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streams keep one row per key that they have ever seen, which belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartroom.functions.json_objects import is_json_object, json_fields
 from chartroom.functions.text import or_empty
 from chartroom.scaling.keyed import latest_per_key
+from chartroom.scaling.parallelism import spread
 from chartroom.sources.schemas import METADATA, SECRET_REF
 
 _CONDITIONS = """conditions array<struct<
@@ -75,9 +76,9 @@ KIND_FIELDS = {
 
 def cluster_objects(pages: DataFrame, kind: str) -> DataFrame:
     """The newest copy of every object of one kind: namespace, name, metadata and its own fields."""
-    copies = _typed(_items(pages.where(F.col("kind") == kind)), KIND_FIELDS[kind])
-    newest = latest_per_key(copies, ["namespace", "name"], "page_id", "item_pos")
-    return newest.drop("kind", "page_id", "item_pos", "item")
+    items = pages.where(F.col("kind") == kind).select("page_id", F.posexplode(_page_items()).alias("item_pos", "item"))
+    copies = _typed(items, KIND_FIELDS[kind]).where(F.col("name") != "")
+    return latest_per_key(copies, ["namespace", "name"], "page_id", "item_pos").drop("page_id", "item_pos", "item")
 
 
 def namespace_names(pages: DataFrame) -> DataFrame:
@@ -86,19 +87,32 @@ def namespace_names(pages: DataFrame) -> DataFrame:
 
 
 def object_inventory(pages: DataFrame) -> DataFrame:
-    """The newest copy of every object of any kind, as JSON ``item``, with where and how often seen."""
-    copies = _typed(_items(pages), "status struct<conditions array<string>>")
+    """The newest copy of every object of any kind, as JSON ``item``, with where and how often seen.
+
+    A page that is not JSON with an ``items`` array gives one ``unreadable`` row with its ``body``.
+    """
+    unreadable = F.col("unreadable")
+    items = (
+        spread(pages)
+        .withColumn("items", _page_items())
+        .withColumn("unreadable", F.col("items").isNull())
+        .withColumn("body", F.when(unreadable, F.col("body")))
+        .select("kind", "page_id", unreadable, "body", F.posexplode_outer("items").alias("item_pos", "item"))
+    )
     winner = F.struct(
         "page_id",
         "item_pos",
         _size(F.map_keys("metadata.labels")).alias("n_labels"),
         _size(F.col("status.conditions")).alias("n_conditions"),
         "item",
+        "body",
     )
     return (
-        copies.groupBy("kind", "namespace", "name")
+        _typed(items, "status struct<conditions array<string>>")
+        .where(unreadable | (F.col("name") != ""))
+        .groupBy("kind", "namespace", "name", unreadable, F.when(unreadable, F.col("page_id")))
         .agg(F.max(winner).alias("winner"), F.count("*").alias("copies"))
-        .select("kind", "namespace", "name", "copies", "winner.*")
+        .select("kind", "namespace", "name", "copies", "winner.*", unreadable)
     )
 
 
@@ -108,28 +122,15 @@ def typed_objects(inventory: DataFrame, kind: str) -> DataFrame:
     return _typed(items, KIND_FIELDS[kind]).drop("item")
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages that contribute nothing because they are not JSON with an ``items`` array."""
-    return pages.where(_page_items().isNull())
-
-
 def _page_items() -> Column:
     """A page's items as JSON texts, so that one malformed item does not cost the others."""
     return F.when(is_json_object("body"), json_fields("body", "items array<string>")["items"])
 
 
-def _items(pages: DataFrame) -> DataFrame:
-    return pages.select("kind", "page_id", F.posexplode(_page_items()).alias("item_pos", "item"))
-
-
 def _typed(items: DataFrame, fields: str) -> DataFrame:
-    # Going through a generator parses each item once; a projection would be copied into the filter.
+    # Going through a generator parses each item once; a projection would be copied into later filters.
     parsed = F.inline(F.array(json_fields("item", f"{_OBJECT_METADATA}, {fields}")))
-    return (
-        items.select("*", parsed)
-        .select(or_empty("metadata.namespace").alias("namespace"), "metadata.name", "*")
-        .where(F.col("name") != "")
-    )
+    return items.select("*", parsed).select(or_empty("metadata.namespace").alias("namespace"), "metadata.name", "*")
 
 
 def _size(array: Column) -> Column:

@@ -8,7 +8,8 @@ from chartroom.formats.yaml_text import read_mapping
 from chartroom.functions.cells import convert_cells
 from chartroom.functions.times import parse_instant
 from chartroom.keys import REPO
-from chartroom.scaling.keyed import latest_per_key, spread
+from chartroom.scaling.keyed import latest_per_key
+from chartroom.scaling.parallelism import spread
 from chartroom.sources.schemas import METADATA
 
 _INDEX = f"""array<struct<chart_name string, entries array<struct<

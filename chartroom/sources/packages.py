@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartroom.formats.archives import read_members
 from chartroom.functions.cells import convert_cells
 from chartroom.functions.text import lossy_utf8, or_empty
-from chartroom.scaling.keyed import spread
+from chartroom.scaling.parallelism import spread
 
 _MEMBERS = "array<struct<path: string, content: binary>>"
 

@@ -1,5 +1,7 @@
 """The declared schemas of the input tables. Nothing is ever inferred."""
 
+from pyspark.sql.types import StructType
+
 MAINTAINERS = "array<struct<name: string, email: string, url: string>>"
 SECRET_REF = "struct<name: string, key: string>"
 VERSIONS = """array<struct<
@@ -62,3 +64,8 @@ TABLES = {
     """,
     "access_grants": "subject string, verb string, api_group string, resource string, namespace string",
 }
+
+
+def column_names(table: str) -> list[str]:
+    """The columns of one of the :data:`TABLES`, in order."""
+    return StructType.fromDDL(TABLES[table]).names

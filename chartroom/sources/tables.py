@@ -97,6 +97,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A log table as a stream of the Parquet files that arrive in it."""
+    if not Folder(spark, folder).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"there is no {name}.parquet in {folder}")
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

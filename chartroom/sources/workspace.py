@@ -2,13 +2,12 @@
 
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartroom.scaling.parallelism import side_by_side
 from chartroom.scaling.scratch import fresh_folder
 from chartroom.sources.filesystem import Folder
 from chartroom.sources.tables import REMOVED, CommitLog, StoredTable, read_table
@@ -57,22 +56,28 @@ class Workspace:
 
     def write(self, **tables: DataFrame) -> None:
         """Replace tables. They are written side by side, as independent Spark jobs."""
-        write_one = inheritable_thread_target(self.spark)(self._write_one)
-        with ThreadPoolExecutor(len(tables)) as pool:
-            self._staged.update(zip(tables, pool.map(write_one, tables, tables.values())))
-
-    def write_split(self, rows: DataFrame, name: str, aside: str, when: Column) -> DataFrame:
+        self._staged.update(zip(tables, side_by_side(self.spark, self._write_one, tables, tables.values())))
+
+    def write_split(
+        self,
+        rows: DataFrame,
+        name: str,
+        aside: str,
+        when: Column,
+        columns: Sequence[str] = ("*",),
+        aside_columns: Sequence[str] = ("*",),
+    ) -> DataFrame:
         """In one pass, write the rows for which ``when`` holds to ``aside`` and the rest to ``name``.
 
-        Returns all the rows as written.
+        Each of the two tables may be limited to some of the columns. Returns all that was written.
         """
         path = self._new_path(name)
         routed = rows.withColumn("table", F.when(when, aside).otherwise(name))
         routed.write.partitionBy("table").parquet(f"{self.output_dir}/{path}")
-        for table in (name, aside):
-            self._staged[table] = StoredTable(_ddl(rows), f"{path}/table={table}")
+        for table, published in ((name, columns), (aside, aside_columns)):
+            self._staged[table] = StoredTable(_ddl(rows.select(*published)), f"{path}/table={table}")
             Folder(self.spark, f"{self.output_dir}/{path}/table={table}").create()
-        return self.read(name).unionByName(self.read(aside))
+        return self.spark.read.schema(rows.schema).parquet(f"{self.output_dir}/{path}", recursiveFileLookup=True)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None

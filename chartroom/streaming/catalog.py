@@ -73,9 +73,7 @@ def merge_fetches(space: Workspace, fetches: DataFrame) -> None:
     winners = materialize(latest_per_key(usable, REPO, "fetch_id"))
     changed = winners.where(F.col("outcome") == "synced")
     incoming = sync.incoming_charts(lookup(inspected, changed, [*REPO, "fetch_id"], "left_semi"))
-    pruned = None
-    if space.has("charts"):
-        pruned = lookup(space.read("charts"), changed, REPO, "left_semi").join(incoming, CHART, "left_anti")
+    pruned = sync.pruned_charts(space.read("charts"), incoming, changed) if space.has("charts") else None
     space.upsert("charts", incoming, CHART, removed=pruned)
     space.upsert("synced_indexes", winners.select(*REPO, "fetch_id", "fetched_at", "checksum"), REPO)
 

@@ -63,7 +63,7 @@ def sql_result(data_dir: str, job: str) -> list[dict]:
     with duckdb.connect() as database:
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.execute(job_statements()[job]).to_arrow_table().to_pylist()
+        return database.sql(job_statements()[job]).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(actual, expected) -> None:

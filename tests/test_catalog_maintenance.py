@@ -9,7 +9,8 @@ from chartroom.keys import CHART
 from chartroom.operators import sync as sync_operators
 from chartroom.plans import catalog, fetch, ingest, repositories, sync
 from chartroom.sources.cluster_lists import cluster_objects
-from chartroom.sources.tables import read_table, read_tables
+from chartroom.sources.tables import CommitLog, read_table, read_tables
+from chartroom.sources.workspace import Workspace
 from tests import awkward
 from tests.support import assert_same_rows, column, records, write_tables
 
@@ -38,6 +39,17 @@ def test_a_second_sync_changes_nothing(spark, awkward_dir, synced_dir):
     assert_same_rows(snapshot(spark, synced_dir), before)
 
 
+def test_a_sync_onto_published_tables_writes_only_the_changes(spark, awkward_dir, synced_dir, tmp_path):
+    folder = str(tmp_path)
+    with Workspace(spark, awkward_dir, folder) as space:
+        space.write(**{name: space.read(name) for name in CATALOG})
+    before = CommitLog(spark, folder).tables
+    sync.sync_catalog(spark, awkward_dir, folder)
+    after = CommitLog(spark, folder).tables
+    assert all(after[name].base == before[name].base for name in ("charts", "chart_files"))
+    assert_same_rows(snapshot(spark, folder), snapshot(spark, synced_dir))
+
+
 def test_an_interrupted_sync_restarts_to_the_same_result(spark, awkward_dir, synced_dir, tmp_path, monkeypatch):
     def lose_power(*_):
         raise ConnectionError
@@ -125,7 +137,8 @@ def test_unreadable_documents_are_set_aside(spark, tmp_path):
         spark, str(tmp_path), output_dir, chart_dir=f"{tmp_path}/charts.json", file_dir=f"{tmp_path}/files.json"
     )
     assert column(loaded, "latest_readme") == ["hello"]
-    assert sorted(column(read_table(spark, output_dir, "unreadable_documents"), "unreadable")) == sorted(bad)
+    assert sorted(column(read_table(spark, output_dir, "unreadable_charts"), "unreadable")) == sorted(bad)
+    assert read_table(spark, output_dir, "unreadable_chart_files").isEmpty()
 
 
 def test_bad_input_is_quarantined_with_its_reason(spark, awkward_dir, tmp_path):

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from chartroom.functions.errors import status_code
-from chartroom.functions.json_objects import is_json_object, json_string, to_json_string
+from chartroom.functions.json_objects import is_json_object, json_number, json_object, json_string, to_json_string
 from chartroom.functions.times import parse_instant, utc_date
 from chartroom.functions.urls import package_url, resolve_url
 from chartroom.functions.versions import is_parsable, is_strict, version_key
@@ -84,7 +84,15 @@ def test_instants_need_a_zone_and_lose_nanoseconds(spark):
 
 def test_only_whole_json_objects_count(spark):
     others = [None, "", "null", "[{}]", "5", "{", "{}}", "{},{}", "{} x", "{'a':1}", '{"a":NaN}', '{"a":"\n"}']
-    check(spark, is_json_object, {" {} ": True, '{"a":1,"a":[{}]}': True, **dict.fromkeys(others, False)})
+    others += ['{"a":{"b":1}', '{"a":{"b":1},}', '{"a":{"b":1x}}', '{"a":{"b":01}}', '{"a":{"b":1}]', '{"a":{"b":}}']
+    objects = [" {} ", '{"a":1,"a":[{}]}', '{"a":{"b":1}}', '{"a":{"b":"text"}}']
+    cases = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
+    check(spark, is_json_object, cases)
+    check(spark, lambda text: json_object(text, "a struct<b double>").isNotNull(), cases)
+
+
+def test_only_json_numbers_have_a_value(spark):
+    check(spark, json_number, {"-1.5": -1.5, "1e+21": 1e21, **dict.fromkeys(['"5"', "true", "null", "[1]", None])})
 
 
 def test_json_strings_round_trip(spark):

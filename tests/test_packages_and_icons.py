@@ -29,6 +29,17 @@ spec:
 kind: Secret
 """
 
+CONDITIONAL = """{{ if .Values.replicas }}
+kind: Job
+{{ if .Values.image }}never: shown{{ else }}nor: this{{ end }}
+{{ else }}
+kind: Pod
+{{- if not .Values.absent }}
+tagged: {{ if .Values.image.tag }}true{{ else }}false{{ end }}
+{{- end }}
+{{ end }}
+"""
+
 
 def pixels_of(thumbnail: bytes) -> np.ndarray:
     width, height = catalog.image_header(thumbnail)[1]
@@ -41,7 +52,10 @@ def test_references_are_filled_in_and_anything_else_is_reported(spark):
         ("web/Chart.yaml", "name: web\nappVersion: '2.0'"),
         ("web/values.yaml", "replicas: 0\nimage: {tag: 7}"),
         ("web/templates/app.yaml", DEPLOYMENT),
-        ("web/templates/extra/maybe.yml", "{{ if .Values.on }}kind: Job{{ end }}"),
+        ("web/templates/extra/maybe.yml", CONDITIONAL),
+        ("web/templates/loop.yaml", "{{ range .Values.jobs }}kind: Job{{ end }}"),
+        ("web/templates/unclosed.yaml", "{{ if .Values.image }}kind: Job"),
+        ("web/templates/unopened.yaml", "kind: Job{{ end }}{{ if .Values.image }}"),
         ("web/templates/broken.yaml", "a: ["),
         ("web/templates/_helpers.yaml", "kind: Helper"),
         ("web/charts/db/templates/db.yaml", "kind: Subchart"),
@@ -58,8 +72,11 @@ def test_references_are_filled_in_and_anything_else_is_reported(spark):
             "spec": {"replicas": 3, "tag": "7", "app": "2.0", "joined": "ab"},
         },
         "Secret": {"kind": "Secret"},
+        "Pod": {"kind": "Pod", "tagged": True},
     }
     assert sorted(row["problem"].split(":")[0] for row in rows if row["problem"]) == [
+        "'if' and 'end' do not pair up",
+        "'if' and 'end' do not pair up",
         "corrupt package",
         "invalid YAML",
         "invalid default values",

@@ -85,3 +85,8 @@ def test_index_snapshots_can_arrive_as_files(spark, tmp_path):
         (mirror / "a/main" / name).write_text(awkward.SMALL_INDEX.replace("db", chart))
         charts = JOBS["stream_catalog_sync"](spark, str(tmp_path), str(tmp_path / "out"), index_dir=str(mirror))
         assert column(charts, "chart_name") == [chart]
+
+
+def test_a_stream_over_a_missing_log_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="watch_events"):
+        JOBS["stream_resource_state"](spark, str(tmp_path))
