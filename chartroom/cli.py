@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import json
+import logging
 import typing
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from chartroom.jobs import JOBS
 from chartroom.session import build_session
@@ -14,9 +15,11 @@ from chartroom.sources.workspace import Workspace
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. One that publishes no tables of its own has its report published under its name."""
     given = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("chartroom").setLevel(logging.INFO)
     job = JOBS[given.job]
     options = {option.name: getattr(given, option.name) for option in _options(job)}
-    spark = build_session(f"chartroom {given.job}", given.master)
+    spark = build_session(f"chartroom {given.job}", given.master, dict(given.conf))
 
     if "output_dir" in inspect.signature(job).parameters:
         report = job(spark, given.input, given.output, **options)
@@ -26,6 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report = space.read(given.job)
     if given.json:
         report.write.json(given.json)
+    if given.parquet:
+        report.write.parquet(given.parquet)
     if given.show:
         report.show(given.show, truncate=False)
 
@@ -34,24 +39,42 @@ def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each job, with a switch for each of its keyword-only parameters."""
     parser = argparse.ArgumentParser(prog="chartroom", description="Spark jobs for chart catalogs and releases.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    shared = _shared_switches()
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--input", required=True, metavar="FOLDER", help="where the tables to read are")
-        command.add_argument("--output", required=True, metavar="FOLDER", help="where to publish tables")
-        command.add_argument("--json", metavar="FOLDER", help="also write the report to this new folder as JSON lines")
-        command.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the report")
-        command.add_argument("--master", help="the Spark master, if spark-submit does not set one")
+        command = commands.add_parser(name, parents=[shared], help=description.splitlines()[0], description=description)
         for option in _options(job):
             command.add_argument("--" + option.name.replace("_", "-"), **_switch(option))
     return parser
 
 
-def _options(job) -> list[inspect.Parameter]:
+def _shared_switches() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--input", required=True, metavar="FOLDER", help="where the tables to read are")
+    shared.add_argument("--output", required=True, metavar="FOLDER", help="where to publish tables")
+    shared.add_argument("--json", metavar="FOLDER", help="also write the report to this new folder as JSON lines")
+    shared.add_argument("--parquet", metavar="FOLDER", help="also write the report to this new folder as Parquet")
+    shared.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the report")
+    shared.add_argument("--master", help="the Spark master, if spark-submit does not set one")
+    shared.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable"
+    )
+    return shared
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
+def _options(job: Callable) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
 def _switch(option: inspect.Parameter) -> dict:
+    """How argparse is to read a parameter, going by its annotation and default."""
     if option.default is option.empty:
         return {"required": True}
     container, members = typing.get_origin(option.annotation), typing.get_args(option.annotation)

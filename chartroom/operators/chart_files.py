@@ -20,28 +20,28 @@ IMPORTED_FILES = {
 }
 
 
-def pending_files(charts: DataFrame, chart_files: DataFrame) -> DataFrame:
-    """The chart versions without stored files at their current digest, and where to get them."""
+def listed_packages(charts: DataFrame) -> DataFrame:
+    """Each distinct version of each chart with its ``digest``, whether it ``is_latest``, and its ``url``."""
     entries = charts.select(*CHART, "repo_url", F.posexplode("versions").alias("place", "entry")).select(
-        *CHART,
-        "entry.version",
-        "entry.digest",
-        "place",
-        "repo_url",
-        F.get("entry.urls", 0).alias("listed_url"),
+        *CHART, "entry.version", "entry.digest", "place", "repo_url", F.get("entry.urls", 0).alias("listed_url")
+    )
+    return first_per_key(entries.where(F.col("version").isNotNull()), CHART_VERSION, "place").select(
+        *CHART_VERSION,
+        "digest",
+        (F.col("place") == 0).alias("is_latest"),
+        package_url(F.col("repo_url"), F.col("listed_url")).alias("url"),
     )
-    versions = first_per_key(entries.where(F.col("version").isNotNull()), CHART_VERSION, "place")
+
+
+def pending_files(charts: DataFrame, chart_files: DataFrame) -> DataFrame:
+    """The chart versions without stored files at their current digest, and where to get them."""
     stored = chart_files.select(*CHART_VERSION, or_empty("digest").alias("stored_digest"))
+    reason = F.when(F.col("stored_digest").isNull(), "missing").otherwise("stale")
     return (
-        versions.join(stored, CHART_VERSION, "left")
+        listed_packages(charts)
+        .join(stored, CHART_VERSION, "left")
         .where(~or_empty("digest").eqNullSafe(F.col("stored_digest")))
-        .select(
-            *CHART_VERSION,
-            "digest",
-            (F.col("place") == 0).alias("is_latest"),
-            F.when(F.col("stored_digest").isNull(), "missing").otherwise("stale").alias("reason"),
-            package_url(F.col("repo_url"), F.col("listed_url")).alias("url"),
-        )
+        .select(*CHART_VERSION, "digest", "is_latest", reason.alias("reason"), "url")
     )
 
 

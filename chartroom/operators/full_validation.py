@@ -167,6 +167,7 @@ def _selected_children() -> Column:
         F.array_except(keys, "declared"),
         lambda key: ~is_true(F.exists("patterns", lambda pattern: F.rlike(key, pattern))),
     )
+    items = F.when(name == via, keys).when(is_present, F.array(name))
     past_positional = F.filter(keys, lambda _, index: index >= F.col("n_positional"))
     return (
         F.when(via == "properties", F.when(in_object & is_present, F.array(name)))
@@ -174,7 +175,7 @@ def _selected_children() -> Column:
         .when(via == "additionalProperties", F.when(in_object, undeclared))
         .when(via == "propertyNames", F.when(in_object, keys))
         .when(via == "dependencies", F.when(in_object & is_present, itself))
-        .when(via.isin("items", "contains"), F.when(in_array, F.when(name == via, keys).when(is_present, F.array(name))))
+        .when(via.isin("items", "contains"), F.when(in_array, items))
         .when(via == "additionalItems", F.when(in_array, past_positional))
         .otherwise(itself)
     )
@@ -216,7 +217,8 @@ def _failed_gates(visits: DataFrame, failures: DataFrame, key: Sequence[str]) ->
         .when((gate == "contains") & (passed == 0), "must contain a matching item")
     )
     own = F.struct(pointer(F.col("address")).alias("path"), gate.alias("keyword"), message.alias("message"))
-    chosen = F.when(F.size(errors_of("if")) == 0, errors_of("then")).when(F.size(errors_of("if")) > 0, errors_of("else"))
+    condition_holds = F.array_size(errors_of("if")) == 0
+    chosen = F.when(condition_holds, errors_of("then")).when(~condition_holds, errors_of("else"))
     return (
         branches.groupBy(*key, "trail", "address", "location", "gate")
         .agg(F.when(message.isNotNull(), F.array(own)).otherwise(chosen).alias("errors"))

@@ -1,67 +1,13 @@
-"""Revision histories from the log of finished operations.
+"""Revision histories: the stored revisions merged with the effects of the replayed operations."""
 
-Whether an operation fits depends on all before it, but only through a tiny state: the last purge,
-the number of revisions added since, and whether the newest one is deleted. So only that numbering
-is replayed in order, on a few integers per operation, and everything else is joins.
-
-No task replays more than one *slice* of a release. A release with more operations than that has
-its slices replayed in parallel from a guess of the state that each starts in. The slices' results
-are chained into better guesses until none changes. Every pass makes at least one more slice exact,
-and because the first guess is the one in which everything fits, two or three passes are usual.
-"""
-
-import json
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.functions.cells import convert_cells
-from chartroom.functions.text import is_true
 from chartroom.keys import RELEASE, REVISION
-from chartroom.scaling.graphs import follow_chains
-from chartroom.scaling.keyed import lookup, split_hot_keys
-from chartroom.scaling.ordering import numbered
-from chartroom.scaling.scratch import materialize
+from chartroom.operators.replay import ADDING_STEPS
+from chartroom.scaling.keyed import lookup
 from chartroom.sources.logs import DEPLOY_ACTIONS, finished_ops
 
-SLICE_SIZE = 1 << 16
-
-_ADDING_STEPS = ("install", "upgrade", "failed_upgrade", "rollback")
-_REPLAY = """struct<
-    progress struct<purged_by bigint, added bigint, deleted boolean>,
-    effects array<struct<
-        op_id bigint, step string, target_revision bigint,
-        fits boolean, revision bigint, origin_revision bigint, hops int
-    >>
->"""
-
-
-def history_step() -> Column:
-    """How a ``release_ops`` row bears on its release's history; null if it does not."""
-    action, succeeded = F.col("action"), F.col("succeeded")
-    return (
-        F.when(~succeeded & (action == "upgrade"), "failed_upgrade")
-        .when(succeeded & (action == "delete") & F.col("purge"), "purge")
-        .when(succeeded & action.isin("install", "upgrade", "rollback", "delete"), action)
-    )
-
-
-def replay_operations(
-    releases: DataFrame, release_ops: DataFrame, slice_size: int = SLICE_SIZE
-) -> DataFrame:
-    """What each operation did, as a materialized frame with one row per operation.
-
-    ``fits`` tells whether it could be applied, ``revision`` is the one that it added or deleted,
-    and ``survives`` whether no purge came after. A rollback's ``origin_revision`` is the revision
-    whose content it restores, ``hops`` rollbacks away; other added revisions are their own origin.
-    """
-    steps = release_ops.select(*RELEASE, "op_id", history_step().alias("step"), "target_revision").where(
-        F.col("step").isNotNull()
-    )
-    quiet, busy = split_hot_keys(steps, RELEASE, slice_size)
-    effects = materialize(_replay_whole(releases, quiet))
-    return effects if busy is None else effects.unionByName(_replay_in_slices(releases, busy, slice_size))
-
 
 def merged_history(releases: DataFrame, release_ops: DataFrame, effects: DataFrame) -> DataFrame:
     """Every revision that survives the operations, with its final status, chart and config.
@@ -72,7 +18,7 @@ def merged_history(releases: DataFrame, release_ops: DataFrame, effects: DataFra
     purged = effects.where(step == "purge").select(*RELEASE).distinct()
     stored = lookup(releases, purged, RELEASE, "left_anti")
     lasting = effects.where(F.col("fits") & F.col("survives"))
-    added = lasting.where(step.isin(*_ADDING_STEPS)).select(
+    added = lasting.where(step.isin(*ADDING_STEPS)).select(
         *REVISION,
         F.when(step == "failed_upgrade", "FAILED").otherwise("DEPLOYED").alias("status"),
         "origin_revision",
@@ -128,139 +74,3 @@ def release_states(history: DataFrame) -> DataFrame:
         F.count("*").alias("n_revisions"),
         F.max(F.when(F.col("status") == "DEPLOYED", F.col("revision"))).alias("deployed_revision"),
     )
-
-
-def _replay_whole(releases: DataFrame, steps: DataFrame) -> DataFrame:
-    start = _state(F.lit(None), F.lit(0), F.col("stored_deleted"))
-    replayed = _replayed(_slices(releases, steps, RELEASE).withColumn("start", start))
-    return _effects(replayed.withColumn("last_purge", F.col("progress.purged_by")))
-
-
-def _replay_in_slices(releases: DataFrame, steps: DataFrame, slice_size: int) -> DataFrame:
-    ordered, _ = numbered(steps.distinct(), *RELEASE, "op_id")
-    slice_key = [*RELEASE, "slice"]
-    slices = materialize(
-        _slices(releases, ordered.withColumn("slice", F.floor(F.col("position") / slice_size)), slice_key)
-    )
-    starts = _chained_starts(slices.withColumn("progress", _progress_if_all_fit()))
-    while True:
-        replayed = materialize(_replayed(slices.join(starts, slice_key)))
-        starts = _chained_starts(replayed)
-        if starts.exceptAll(replayed.select(starts.columns)).isEmpty():
-            break
-
-    purges = replayed.groupBy(*RELEASE).agg(F.max("progress.purged_by").alias("last_purge"))
-    effects = materialize(_effects(lookup(replayed, purges, RELEASE)))
-    # A slice traces rollbacks only to its own start; chains that go further back are joined up here.
-    is_rollback = F.col("fits") & (F.col("step") == "rollback") & F.col("survives")
-    traced = follow_chains(effects.where(is_rollback), RELEASE, "revision", "origin_revision")
-    return effects.where(~is_rollback).unionByName(traced)
-
-
-def _slices(releases: DataFrame, steps: DataFrame, key: list[str]) -> DataFrame:
-    """One row per ``key``: its distinct ``steps`` in order, and where the stored history ends."""
-    targets = releases.select(
-        *RELEASE, F.col("revision").alias("target_revision"), F.lit(True).alias("target_stored")
-    )
-    stored = releases.groupBy(*RELEASE).agg(
-        F.max("revision").alias("stored_last"),
-        F.max_by(F.col("status") == "DELETED", "revision").alias("stored_deleted"),
-    )
-    step = F.struct("op_id", "step", "target_revision", "target_stored")
-    return (
-        lookup(steps, targets, [*RELEASE, "target_revision"])
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_set(step)).alias("steps"))
-        .join(stored, RELEASE, "left")
-    )
-
-
-def _state(purged_by: Column, added: Column, deleted: Column) -> Column:
-    return F.struct(
-        purged_by.cast("bigint").alias("purged_by"),
-        added.cast("bigint").alias("added"),
-        is_true(deleted).alias("deleted"),
-    )
-
-
-def _progress_if_all_fit() -> Column:
-    purged_by = F.array_max(F.transform("steps", lambda op: F.when(op["step"] == "purge", op["op_id"])))
-    added = F.aggregate(
-        "steps",
-        F.lit(0),
-        lambda count, op: F.when(op["step"] == "purge", 0).otherwise(
-            count + op["step"].isin(*_ADDING_STEPS).cast("int")
-        ),
-    )
-    return _state(purged_by, added, F.lit(False))
-
-
-def _chained_starts(slices: DataFrame) -> DataFrame:
-    """The state that each slice starts in, given the ``progress`` that each one makes."""
-    in_order = Window.partitionBy(*RELEASE).orderBy("slice")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    since_purge = Window.partitionBy(*RELEASE, "purged_by").orderBy("slice")
-    start = _state(
-        F.lag("purged_by").over(in_order),
-        F.lag("added", default=0).over(in_order),
-        F.coalesce(F.last("progress.deleted", ignorenulls=True).over(earlier), "stored_deleted"),
-    )
-    return (
-        slices.withColumn("purged_by", F.max("progress.purged_by").over(in_order))
-        .withColumn("added", F.sum("progress.added").over(since_purge))
-        .select(*RELEASE, "slice", start.alias("start"))
-    )
-
-
-def _replayed(slices: DataFrame) -> DataFrame:
-    work = F.to_json(F.struct("stored_last", "start", "steps"), {"ignoreNullFields": "false"})
-    replay = convert_cells(_replay_slice, _REPLAY, work)["value"]
-    return slices.withColumn("replay", replay).select("*", "replay.*").drop("replay", "steps")
-
-
-def _effects(replayed: DataFrame) -> DataFrame:
-    return (
-        replayed.select(*RELEASE, "last_purge", F.inline("effects"))
-        .withColumn("survives", ~is_true(F.col("op_id") < F.col("last_purge")))
-        .drop("last_purge")
-    )
-
-
-def _replay_slice(work_json: str) -> dict:
-    """Number one slice's revisions. In ``progress``, None means "as the slice found it"."""
-    work = json.loads(work_json)
-    start = work["start"]
-    stored_last = work["stored_last"] if start["purged_by"] is None else None
-    added, deleted = start["added"], start["deleted"]
-    progress = {"purged_by": None, "added": 0, "deleted": None}
-    origins, effects = {}, []
-    for op in work["steps"]:
-        step, target = op["step"], op["target_revision"]
-        exists = stored_last is not None or added > 0
-        last = (stored_last or 0) + added
-        if step == "install":
-            fits = not exists
-        elif step == "rollback":
-            was_added = target is not None and last - added < target <= last
-            fits = was_added or (stored_last is not None and op["target_stored"] is True)
-        else:
-            fits = exists and (step in ("delete", "purge") or not deleted)
-        effect = {**op, "fits": fits}
-        effects.append(effect)
-
-        if step == "purge":
-            stored_last, added, deleted, origins = None, 0, False, {}
-            progress = {"purged_by": op["op_id"], "added": 0, "deleted": False}
-        elif fits and step == "delete":
-            effect["revision"] = last
-            deleted = progress["deleted"] = True
-        elif fits:
-            added += 1
-            progress["added"] += 1
-            if step == "rollback":
-                origin, hops = origins.get(target, (target, 0))
-                origins[last + 1] = origin, hops + 1
-                deleted = progress["deleted"] = False
-            origin, hops = origins.get(last + 1, (last + 1, 0))
-            effect.update(revision=last + 1, origin_revision=origin, hops=hops)
-    return {"progress": progress, "effects": effects}

@@ -9,7 +9,7 @@ from chartroom.operators.lookups import resolve_downloads
 from chartroom.operators.releases import ALL_NAMESPACES, check_release_requests
 from chartroom.operators.updates import outdated_releases
 from chartroom.operators.validation import check_values, schema_rules, verdicts, with_schema
-from chartroom.operators.values import rebase_values
+from chartroom.operators.value_changes import rebase_values
 from chartroom.scaling.scratch import materialize
 
 # The HTTP status that answers each verdict. A package that merely does not exist gets 404.

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.functions.text import is_true, lossy_utf8, non_empty, or_empty
+from chartroom.functions.secrets import entry_details
+from chartroom.functions.text import is_true, non_empty, or_empty
 from chartroom.functions.times import parse_instant
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.ordering import numbered
@@ -21,8 +22,6 @@ STATUS_PATTERNS = {
     "Deprovisioning": "Deprovisioning",
 }
 
-_BASE64_CHARACTERS = r"^[A-Za-z0-9+/]*+={0,2}\z"
-
 
 def list_service_classes(classes: DataFrame, brokers: DataFrame) -> DataFrame:
     """The classes in the order in which people read their names, with their broker's last refresh."""
@@ -145,20 +144,12 @@ def binding_status(bindings: DataFrame) -> DataFrame:
 
 def binding_secret_entries(bindings: DataFrame, secrets: DataFrame, reveal: Sequence[str] = ()) -> DataFrame:
     """One row per key of each binding's secret. Only the keys in ``reveal`` have their value decoded."""
-    encoded = F.col("encoded")
-    decodable = is_true(encoded.rlike(_BASE64_CHARACTERS) & (F.length(encoded) % 4 == 0))
-    decoded = F.when(decodable, F.unbase64(encoded))
+    details = entry_details(F.col("entry_key"), F.col("encoded"), reveal)
     entries = secrets.select(
         "namespace", F.col("name").alias("secret_name"), F.explode("data").alias("entry_key", "encoded")
-    ).withColumns(
-        {
-            "decodable": decodable,
-            "size_bytes": F.octet_length(decoded),
-            "revealed": F.when(F.col("entry_key").isin(list(reveal)), lossy_utf8(decoded)),
-        }
-    )
+    ).withColumns(details)
     return lookup(_binding_references(bindings), entries, ["namespace", "secret_name"], "inner").select(
-        "namespace", "binding_name", "entry_key", "secret_name", "decodable", "size_bytes", "revealed"
+        "namespace", "binding_name", "entry_key", "secret_name", *details
     )
 
 

@@ -14,7 +14,7 @@ from chartroom.functions.json_objects import json_string, to_json_string
 from chartroom.functions.nodes import dotted_to_pointer, json_by_pointer, yaml_nodes
 from chartroom.functions.text import lossy_utf8, non_empty, or_empty
 from chartroom.sources.manifests import lenient_objects, manifest_entries
-from chartroom.sources.packages import member_text, with_members
+from chartroom.sources.packages import member_text, package_folder, with_members
 
 _MEMBERS = r"(?i)\A[^/]+/(values\.yaml|Chart\.yaml|templates/(.*/)?[^_/][^/]*\.ya?ml)\Z"
 
@@ -77,7 +77,7 @@ def _templates(packages: DataFrame, release_name: str, namespace: str) -> DataFr
     templates = F.filter("members", lambda member: member["path"].rlike("^[^/]+/templates/"))
     return (
         with_members(packages, _MEMBERS)
-        .withColumn("chart_name", F.substring_index(F.get("members", 0)["path"], "/", 1))
+        .withColumn("chart_name", package_folder("members"))
         .withColumns(scopes)
         .withColumn("problem", problem)
         .select("url", "chart_name", "problem", *scopes, F.inline_outer(F.when(F.col("problem").isNull(), templates)))

@@ -13,7 +13,7 @@ from chartroom.functions.cells import convert_cells
 from chartroom.functions.json_objects import to_json_string
 from chartroom.functions.nodes import address_of, json_to_yaml, yaml_nodes
 from chartroom.functions.text import is_true, or_empty
-from chartroom.operators.values import patched_json
+from chartroom.operators.value_changes import patched_json
 from chartroom.scaling.parallelism import spread
 
 _LAYOUT = """map<string, struct<
@@ -81,13 +81,18 @@ def _splices(layout: Column, old_nodes: Column, new_nodes: Column) -> Column:
 def _apply(text: Column, splices: Column) -> Column:
     """Fold splices into the text. One that starts inside an earlier one has been dealt with."""
 
+    def progress(written: Column, cursor: Column) -> Column:
+        return F.struct(written.alias("written"), cursor.alias("cursor"))
+
     def step(done: Column, splice: Column) -> Column:
         between = F.substr(text, done["cursor"] + 1, splice["start"] - done["cursor"])
-        advanced = F.struct(F.concat(done["text"], between, splice["text"]).alias("text"), splice["end"].alias("cursor"))
+        advanced = progress(F.concat(done["written"], between, splice["text"]), splice["end"])
         return F.when(splice["start"] >= done["cursor"], advanced).otherwise(done)
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("cursor"))
-    return F.aggregate(splices, start, step, lambda done: F.concat(done["text"], F.substr(text, done["cursor"] + 1)))
+    def finish(done: Column) -> Column:
+        return F.concat(done["written"], F.substr(text, done["cursor"] + 1))
+
+    return F.aggregate(splices, progress(F.lit(""), F.lit(0)), step, finish)
 
 
 def _label(container_json: Column, key: Column) -> Column:

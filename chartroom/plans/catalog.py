@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.charts import chart_id
 from chartroom.keys import CHART_VERSION, RELEASE
-from chartroom.operators import activity, chart_graphs, listings, lookups, search
+from chartroom.operators import activity, chart_graphs, listings, lookups, package_audit, search
+from chartroom.operators.chart_files import listed_packages
 from chartroom.sources.cluster_lists import cluster_objects
 from chartroom.sources.logs import DEPLOY_ACTIONS, logged_requests, pending_ops
 from chartroom.sources.packages import downloaded_packages
@@ -126,6 +127,12 @@ def catalog_report(
     return space.read("catalog_report")
 
 
+def audit_packages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check that the package of every chart version loads, and has the listed name, version and digest."""
+    charts, downloads = read_tables(spark, input_dir, "charts", "downloads")
+    return package_audit.audit_packages(listed_packages(charts), downloaded_packages(downloads))
+
+
 def mirror_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the repositories that mirror each other, directly or through others."""
     return chart_graphs.mirror_groups(read_table(spark, input_dir, "charts"))

@@ -38,4 +38,4 @@ def fetch_downloads(
 
 
 def _authorized_repos(space: Workspace) -> DataFrame:
-    return remote.with_authorization(space.read("repos"), cluster_objects(space.read("cluster_lists"), "Secret"))
+    return remote.with_credentials(space.read("repos"), cluster_objects(space.read("cluster_lists"), "Secret"))

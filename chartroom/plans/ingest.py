@@ -1,4 +1,4 @@
-"""Jobs that turn raw downloads and exports into typed tables."""
+"""Jobs that turn raw downloads and exports into typed tables, and tables back into exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +80,11 @@ def read_cluster_lists(
     return inventory.select(summary)
 
 
+def export_table(spark: SparkSession, input_dir: str, *, table: str) -> DataFrame:
+    """Give the current rows of any table of the input folder, to show them or hand them to another tool."""
+    return read_table(spark, input_dir, table)
+
+
 def migrate_catalog_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the catalog as JSON documents, load those back, and report what arrived.
 

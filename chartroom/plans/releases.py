@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.keys import RELEASE
-from chartroom.operators import activity, history, releases
+from chartroom.operators import activity, history, releases, replay
 from chartroom.sources.cluster_lists import cluster_objects
 from chartroom.sources.logs import finished_ops, pending_ops
 from chartroom.sources.schemas import column_names
@@ -75,7 +75,7 @@ def apply_release_ops(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     with Workspace(spark, input_dir, output_dir) as space:
         stored, release_ops = space.read_input("releases"), space.read_input("release_ops")
-        effects = history.replay_operations(stored, release_ops)
+        effects = replay.replay_operations(stored, release_ops)
         space.write(
             release_history=history.merged_history(stored, release_ops, effects),
             misfit_ops=history.misfit_operations(effects),
@@ -86,7 +86,7 @@ def apply_release_ops(spark: SparkSession, input_dir: str, output_dir: str | Non
 def rollback_origins(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace every rollback, through rollbacks to rollbacks, to the revision that it really restored."""
     stored, release_ops = read_tables(spark, input_dir, "releases", "release_ops")
-    effects = history.replay_operations(stored, release_ops)
+    effects = replay.replay_operations(stored, release_ops)
     return history.rollback_origins(history.merged_history(stored, release_ops, effects))
 
 

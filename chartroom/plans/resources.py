@@ -1,5 +1,7 @@
 """Jobs on what releases own in the cluster, and how it is doing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def attach_live_state(spark: SparkSession, input_dir: str) -> DataFrame:
     return resources.attach_live_state(*read_tables(spark, input_dir, "releases", "watch_events"))
 
 
+def release_secrets(spark: SparkSession, input_dir: str, *, reveal: Sequence[str] = ()) -> DataFrame:
+    """List the keys of each release's live secrets, decoding only the values named in ``reveal``."""
+    return resources.release_secrets(*read_tables(spark, input_dir, "releases", "watch_events"), reveal)
+
+
+def resource_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the objects that are declared but missing, that no release owns, or that several claim."""
+    return resources.resource_drift(*read_tables(spark, input_dir, "releases", "watch_events"))
+
+
 def workload_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the desired, up-to-date and available counts of every live workload."""
     return live_state.workload_summaries(read_table(spark, input_dir, "watch_events"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.keys import CHART, CHART_VERSION, RELEASE, REVISION
-from chartroom.operators import forms, full_validation, text_edits, validation, values
+from chartroom.operators import forms, full_validation, text_edits, validation, value_changes, values
 from chartroom.operators.releases import current_revisions
 from chartroom.operators.updates import outdated_releases
 from chartroom.scaling.scratch import materialize
@@ -52,7 +52,7 @@ def get_values(
 
 def patch_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apply the form edits of every pending request to its values."""
-    return values.patch_values(pending_ops(read_table(spark, input_dir, "release_ops")))
+    return value_changes.patch_values(pending_ops(read_table(spark, input_dir, "release_ops")))
 
 
 def patch_values_text(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -62,28 +62,32 @@ def patch_values_text(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def diff_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what each pending install or upgrade changes in the deployed or default values."""
-    return values.diff_values(_requests_with_baseline(spark, input_dir), ["op_id"])
+    return value_changes.diff_values(_requests_with_baseline(spark, input_dir), ["op_id"])
 
 
 def diff_values_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the lines that each pending install or upgrade keeps, removes and adds."""
-    return values.diff_lines(_requests_with_baseline(spark, input_dir))
+    return value_changes.diff_lines(_requests_with_baseline(spark, input_dir))
 
 
 def rebase_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Carry each outdated release's customisations over to the defaults of its new chart version."""
-    releases, charts, chart_files = read_tables(spark, input_dir, "releases", "charts", "chart_files")
-    outdated = outdated_releases(releases, charts).select(
-        *RELEASE, *CHART, "chart_version", "latest_version", "config"
-    )
-    return values.rebase_values(outdated, chart_files).select(
+    rebased = value_changes.rebase_values(*_outdated_and_files(spark, input_dir))
+    return rebased.select(
         *RELEASE, F.col("latest_version").alias("target_version"), "outcome", "n_changes", "values_json"
     )
 
 
+def rebase_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the customisations of outdated releases that would override a changed default."""
+    conflicts = value_changes.rebase_conflicts(*_outdated_and_files(spark, input_dir))
+    sides = ["old_default_json", "new_default_json", "user_json"]
+    return conflicts.select(*RELEASE, F.col("latest_version").alias("target_version"), "path", *sides)
+
+
 def customised_settings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count, per chart, which settings its deployed releases change from the defaults."""
-    return values.customised_settings(read_table(spark, input_dir, "releases"))
+    return value_changes.customised_settings(read_table(spark, input_dir, "releases"))
 
 
 def validate_values(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,9 +123,15 @@ def form_params(spark: SparkSession, input_dir: str) -> DataFrame:
     return forms.form_params(requests, forms.form_fields(validation.schema_rules(requests, chart_files)))
 
 
+def _outdated_and_files(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    releases, charts, chart_files = read_tables(spark, input_dir, "releases", "charts", "chart_files")
+    outdated = outdated_releases(releases, charts)
+    return outdated.select(*RELEASE, *CHART, "chart_version", "latest_version", "config"), chart_files
+
+
 def _requests_with_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     release_ops, releases, chart_files = read_tables(spark, input_dir, "release_ops", "releases", "chart_files")
-    return values.with_baseline(pending_ops(release_ops, *DEPLOY_ACTIONS), releases, chart_files)
+    return value_changes.with_baseline(pending_ops(release_ops, *DEPLOY_ACTIONS), releases, chart_files)
 
 
 def _requests_with_schema(release_ops: DataFrame, chart_files: DataFrame) -> DataFrame:

@@ -58,6 +58,11 @@ def package_members(packages: DataFrame) -> DataFrame:
     )
 
 
+def package_folder(members: Column | str) -> Column:
+    """The folder that a package keeps its chart in, which is that of its first member."""
+    return F.substring_index(F.get(members, 0)["path"], "/", 1)
+
+
 def member_text(members: Column | str, path: Column) -> Column:
     """The text of the last member with this path in any letter case; '' if there is none."""
     matches = F.filter(members, lambda member: F.lower(member["path"]) == F.lower(path))

@@ -4,6 +4,7 @@ Downloads are not repeatable, so write the result before using it more than once
 """
 
 import http.client
+import ssl
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -18,48 +19,54 @@ from chartroom.functions.urls import index_url, is_http_url, origin
 from chartroom.keys import REPO
 from chartroom.scaling.keyed import lookup
 
-# Takes a URL and an Authorization header or None; gives (HTTP status, content type, content).
-Fetcher = Callable[[str, str | None], tuple[int | None, str | None, bytes | None]]
+# HTTP status, content type and content; all None if the server did not answer.
+Answer = tuple[int | None, str | None, bytes | None]
+# Takes a URL, an Authorization header or None, and further certificates to trust (PEM) or None.
+Fetcher = Callable[[str, str | None, str | None], Answer]
 
 TIMEOUT_SECONDS = 10
 CONNECTIONS_PER_TASK = 10
 
+# A repository's credentials, and the columns of ``repos`` that say where they are kept.
+_CREDENTIALS = {"authorization": "auth_header_ref", "certificates": "custom_ca_ref"}
+
 _NO_ANSWER = (None, None, None)
 _ANSWER = pa.struct([("http_status", pa.int32()), ("content_type", pa.string()), ("content", pa.binary())])
 
 
-def http_get(url: str, authorization: str | None) -> tuple[int | None, str | None, bytes | None]:
+def http_get(url: str, authorization: str | None, certificates: str | None) -> Answer:
     """The default fetcher. The Authorization header does not follow redirects."""
     try:
         request = urllib.request.Request(url, headers={"User-Agent": "chartroom"})
         if authorization:
             request.add_unredirected_header("Authorization", authorization)
-        with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as response:
+        trust = ssl.create_default_context()
+        if certificates:
+            trust.load_verify_locations(cadata=certificates)
+        with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS, context=trust) as response:
             return response.status, response.headers.get("Content-Type"), response.read()
     except urllib.error.HTTPError as refusal:
         return refusal.code, None, None
-    except (OSError, ValueError, http.client.HTTPException):
+    except (OSError, ValueError, TypeError, http.client.HTTPException):
         return _NO_ANSWER
 
 
-def with_authorization(repos: DataFrame, secrets: DataFrame) -> DataFrame:
-    """Add the ``authorization`` header that each repository's secret reference points at, or null."""
-    headers = secrets.select(
-        F.col("namespace").alias("repo_namespace"), "name", F.explode("data").alias("key", "encoded")
-    ).select(
-        "repo_namespace",
-        F.struct("name", "key").alias("auth_header_ref"),
-        F.try_to_binary("encoded", F.lit("base64")).cast("string").alias("authorization"),
+def with_credentials(repos: DataFrame, secrets: DataFrame) -> DataFrame:
+    """Add the ``authorization`` header and ``certificates`` that each repository refers to, or nulls."""
+    entries = secrets.select("namespace", "name", F.explode("data").alias("key", "encoded")).select(
+        "namespace", F.struct("name", "key"), F.try_to_binary("encoded", F.lit("base64")).cast("string")
     )
-    return lookup(repos, headers, ["repo_namespace", "auth_header_ref"])
+    for credential, reference in _CREDENTIALS.items():
+        repos = lookup(repos, entries.toDF("repo_namespace", reference, credential), ["repo_namespace", reference])
+    return repos
 
 
 def fetch_indexes(repos: DataFrame, fetcher: Fetcher = http_get) -> DataFrame:
-    """Download the index of each repository of :func:`with_authorization`, as ``index_fetches`` rows.
+    """Download the index of each repository of :func:`with_credentials`, as ``index_fetches`` rows.
 
     The time of the run, in microseconds, serves as ``fetch_id``: it orders each repository's fetches.
     """
-    requests = repos.select(*REPO, F.col("url").alias("repo_url"), index_url("url").alias("url"), "authorization")
+    requests = repos.select(*REPO, F.col("url").alias("repo_url"), index_url("url").alias("url"), *_CREDENTIALS)
     return _download(requests, fetcher).select(
         F.unix_micros(F.current_timestamp()).alias("fetch_id"),
         F.current_timestamp().alias("fetched_at"),
@@ -73,17 +80,17 @@ def fetch_indexes(repos: DataFrame, fetcher: Fetcher = http_get) -> DataFrame:
 def fetch_downloads(wanted: DataFrame, repos: DataFrame, fetcher: Fetcher = http_get) -> DataFrame:
     """Download each ``url`` that some repository wants, once, as ``downloads`` rows.
 
-    An index may point anywhere, so a repository's header is sent only to its own scheme and host.
+    An index may point anywhere, so a repository's credentials are used only for its own scheme and host.
     """
-    owners = repos.select(*REPO, origin(trimmed("url")).alias("own_origin"), "authorization")
-    header = F.when(origin(F.col("url")) == F.col("own_origin"), F.col("authorization"))
-    requests = lookup(wanted, owners, REPO).groupBy("url").agg(F.max(header).alias("authorization"))
-    return _download(requests, fetcher).where(F.col("http_status").isNotNull())
+    owners = repos.select(*REPO, origin(trimmed("url")).alias("own_origin"), *_CREDENTIALS)
+    own_credentials = F.when(origin(F.col("url")) == F.col("own_origin"), F.struct(*_CREDENTIALS))
+    requests = lookup(wanted, owners, REPO).groupBy("url").agg(F.max(own_credentials).alias("credentials"))
+    return _download(requests.select("url", "credentials.*"), fetcher).where(F.col("http_status").isNotNull())
 
 
 def _download(requests: DataFrame, fetcher: Fetcher) -> DataFrame:
-    def answer(request: dict) -> tuple:
-        return fetcher(request["url"], request["authorization"]) if request["url"] else _NO_ANSWER
+    def answer(request: dict) -> Answer:
+        return fetcher(*request.values()) if request["url"] else _NO_ANSWER
 
     def download(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with ThreadPoolExecutor(CONNECTIONS_PER_TASK) as pool:
@@ -96,9 +103,9 @@ def _download(requests: DataFrame, fetcher: Fetcher) -> DataFrame:
     # URLs are small and their answers large, so the task count must not follow the input's size.
     return (
         requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "url")
-        .withColumn("answer", run(F.struct(_web_only(F.col("url")).alias("url"), "authorization")))
+        .withColumn("answer", run(F.struct(_web_only(F.col("url")).alias("url"), *_CREDENTIALS)))
         .select("*", "answer.*")
-        .drop("answer", "authorization")
+        .drop("answer", *_CREDENTIALS)
     )
 
 

@@ -1,5 +1,6 @@
 """Where a job reads its tables and publishes its results."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import replace
@@ -12,6 +13,8 @@ from chartroom.scaling.scratch import fresh_folder
 from chartroom.sources.filesystem import Folder
 from chartroom.sources.tables import REMOVED, CommitLog, StoredTable, read_table
 
+logger = logging.getLogger(__name__)
+
 # How many change sets may pile up on a table before an upsert folds them into it.
 MAX_CHANGE_SETS = 16
 
@@ -39,6 +42,7 @@ class Workspace:
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None and self._staged:
             self._log.commit(self._staged)
+            logger.info("published %s in %s", ", ".join(self._staged), self.output_dir)
         self._staged = {}
 
     def has(self, name: str) -> bool:

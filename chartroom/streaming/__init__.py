@@ -1,6 +1,6 @@
 """Jobs that keep a table current from a log that is still being written.
 
 They are called like the batch jobs, and by default stop once they have caught up. Calling one again
-with the same ``output_dir`` resumes it. Rows may arrive twice and arbitrarily late, so there are no
-watermarks: each log's id decides the order, and the result equals that of the batch job.
+with the same ``output_dir`` resumes it. Rows may arrive twice and arbitrarily late, so there is no
+watermark by default: each log's id decides the order, and the result equals that of the batch job.
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartroom.keys import OBJECT, RELEASE
+from chartroom.keys import DECLARED_OBJECT, OBJECT, RELEASE
 from chartroom.operators import live_state, resources
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.tables import stream_table
@@ -54,11 +54,21 @@ def merge_readiness(space: Workspace, changed: DataFrame) -> None:
     """
     if space.has("declared_workloads"):
         changed = materialize(changed, space.spark)
-        declared = space.read("declared_workloads")
-        touched = resources.with_observations(declared, changed, "left_semi")
-        declared = declared.join(touched.select(*RELEASE).distinct(), RELEASE, "left_semi")
+        space.upsert("workload_readiness", changed, OBJECT)
+        declared, readiness = _affected_by(changed, space.read("declared_workloads"), space.read("workload_readiness"))
     else:
-        space.write(declared_workloads=resources.declared_workloads(space.read_input("releases")))
-        declared = space.read("declared_workloads")
-    space.upsert("workload_readiness", changed, OBJECT)
-    space.upsert("live_health", resources.release_health(declared, space.read("workload_readiness")), RELEASE)
+        workloads = resources.declared_workloads(space.read_input("releases"))
+        space.write(declared_workloads=workloads, workload_readiness=changed)
+        declared, readiness = space.read("declared_workloads"), space.read("workload_readiness")
+    space.upsert("live_health", resources.release_health(declared, readiness), RELEASE)
+
+
+def _affected_by(changed: DataFrame, declared: DataFrame, readiness: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables, cut down to the releases that own a changed workload.
+
+    Each filter is written out first, so Spark knows its size and a small batch shuffles neither table.
+    """
+    owners = materialize(resources.with_observations(declared, changed, "left_semi").select(*RELEASE).distinct())
+    declared = materialize(declared.join(owners, RELEASE, "left_semi"))
+    owned = declared.select(*DECLARED_OBJECT).distinct().toDF(*OBJECT)
+    return declared, readiness.join(owned, OBJECT, "left_semi")

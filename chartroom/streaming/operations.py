@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartroom.keys import RELEASE
-from chartroom.operators import activity, history
+from chartroom.keys import RELEASE, REVISION
+from chartroom.operators import activity, history, replay
 from chartroom.scaling.keyed import lookup
+from chartroom.scaling.parallelism import side_by_side
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.tables import stream_table
 from chartroom.sources.workspace import Workspace
@@ -27,7 +28,7 @@ def stream_release_state(
     Maintains ``release_states``, and ``op_journal`` with the operations seen so far.
     """
     release_ops = stream_table(spark, input_dir, "release_ops", files_per_batch)
-    steps = release_ops.where(history.history_step().isNotNull()).select(_JOURNAL_COLUMNS)
+    steps = release_ops.where(replay.history_step().isNotNull()).select(_JOURNAL_COLUMNS)
     return maintain("release_states", steps, merge_operations, input_dir, output_dir, interval).read("release_states")
 
 
@@ -38,13 +39,21 @@ def stream_failure_counts(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
-    """Count failed operations per day, action and status code in ``failure_counts`` as they arrive."""
+    """Count failed operations per day, action and status code in ``failure_counts`` as they arrive.
+
+    To spot repeats, the stream remembers every failure. If the log promises a ``max_delay`` such as
+    '30 days', it forgets older ones, and ignores any that break the promise.
+    """
 
     def merge(space: Workspace, totals: DataFrame) -> None:
         space.upsert("failure_counts", totals, ["day", "action", "code"])
 
-    counts = activity.failure_counts(stream_table(spark, input_dir, "release_ops", files_per_batch))
+    release_ops = stream_table(spark, input_dir, "release_ops", files_per_batch)
+    if max_delay:
+        release_ops = release_ops.withWatermark("requested_at", max_delay)
+    counts = activity.failure_counts(release_ops)
     return maintain("failure_counts", counts, merge, input_dir, output_dir, interval).read("failure_counts")
 
 
@@ -54,16 +63,21 @@ def merge_operations(space: Workspace, operations: DataFrame) -> None:
     An operation that arrives late renumbers all revisions after it, so the state cannot simply be
     advanced. Replaying from a journal keyed by ``op_id`` also makes repeats harmless.
     """
-    releases = space.read_input("releases")
+    releases = space.read_input("releases").select(*REVISION, "status", "chart_name", "chart_version")
     if not space.has("release_states"):
         space.write(release_states=history.release_states(releases))
     arrived = materialize(operations.distinct(), space.spark)
     space.upsert("op_journal", arrived, ["op_id"])
 
     touched = arrived.select(*RELEASE).distinct()
-    stored = lookup(releases, touched, RELEASE, "left_semi")
-    journal = lookup(space.read("op_journal"), touched, RELEASE, "left_semi")
-    journal = journal.withColumn("values_yaml", F.lit(None).cast("string"))
-    merged = history.merged_history(stored, journal, history.replay_operations(stored, journal))
+    stored, journal = side_by_side(
+        space.spark,
+        lambda table: materialize(lookup(table, touched, RELEASE, "left_semi")),
+        [releases, space.read("op_journal")],
+    )
+    # No state depends on the values, so they are neither journaled nor read.
+    no_values = F.lit(None).cast("string")
+    stored, journal = stored.withColumn("config", no_values), journal.withColumn("values_yaml", no_values)
+    merged = history.merged_history(stored, journal, replay.replay_operations(stored, journal))
     states = materialize(history.release_states(merged))
     space.upsert("release_states", states, RELEASE, removed=touched.join(states, RELEASE, "left_anti"))

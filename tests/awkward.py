@@ -74,7 +74,9 @@ def chart(path: str, name: str, *versions: dict, **fields) -> dict:
 
 
 def files(path: str, name: str, text: str, digest=None, readme="", values="", schema="") -> dict:
-    return repo(path, chart_name=name, version=text, digest=digest, readme=readme, values_yaml=values, schema_json=schema)
+    return repo(
+        path, chart_name=name, version=text, digest=digest, readme=readme, values_yaml=values, schema_json=schema
+    )
 
 
 def revision(path: str, number: int, status: str = "DEPLOYED", **fields) -> dict:
@@ -157,7 +159,10 @@ SCHEMA = json.dumps(
             "odd": {"pattern": "(unclosed", "form": "yes"},
             "anything": True,
             "pair": {"items": [{"type": "string"}, {"type": "number"}]},
-            "extraEnv": {"type": "array", "items": {"required": ["name"], "properties": {"name": {"pattern": "^[A-Z]+$"}}}},
+            "extraEnv": {
+                "type": "array",
+                "items": {"required": ["name"], "properties": {"name": {"pattern": "^[A-Z]+$"}}},
+            },
             "loose": {"type": ["object"], "properties": {"unreached": {"form": True, "type": "boolean"}}},
             "ingress": {
                 "type": "object",
@@ -195,7 +200,8 @@ VALUES = [
     "replicaCount: 2.0\nimage: {tag: old}\nlist: [a, z]\nshape: {x: 2}\nname: 🙂é\nodd: x\nresources: {}\n",
     "replicaCount: 010\nlist: [a, b, c, d, 4, 5, 6, 7, 8, 9, 10, 11]\nname: ~\npair: [1, 2, 3]\n\n\nlast: line",
     "on: yes\nday: 2024-03-01\n1.10: 1.10\nnull: Null\na: 1\na: 0x1F\nbig: 1e21\nsmall: -1.5e-7\nzero: -0.0\n",
-    '"": {"": []}\n"~#0": [[], {}, [[~]]]\n"a\\u001f\\"\\\\u001F": "\\u001f\\u2028\\x7f\\\\"\n"\\U0001F642": 1\n"\\uFF5E": 2\n',
+    '"": {"": []}\n"~#0": [[], {}, [[~]]]\n'
+    '"a\\u001f\\"\\\\u001F": "\\u001f\\u2028\\x7f\\\\"\n"\\U0001F642": 1\n"\\uFF5E": 2\n',
     "base: &b {port: 80, hosts: [a]}\ncopy: *b\n<<: *b\ntext: |\n  ---\n  two lines\nservice: 5\nauth: {user: ''}\n",
     "ingress: {enabled: true, tls: {size: 2.5Gi, cap: 1.2.3}}\nproperties: {type: {a: []}}\nreplicaCount: 0\n",
     "ingress: {enabled: false, tls: {size: 0Gi}}\nproperties: {type: true}\nextraEnv: [{name: OK}, {name: no}, {}]\n",
@@ -384,14 +390,26 @@ TABLES = {
             {"action": "search", "pattern": "web", "repo_name": "main"},
             *(
                 repo(path, action="list", page=number, page_size=size, show_duplicates=mirrors)
-                for path, mirrors in [(None, None), ("a/", True), ("a/main", False), ("a/down", True), ("no/such", None)]
+                for path, mirrors in [
+                    (None, None),
+                    ("a/", True),
+                    ("a/main", False),
+                    ("a/down", True),
+                    ("no/such", None),
+                ]
                 for number, size in [(None, None), (0, 2), (2, 2), (2**31 - 1, 4), (2, -1), (1, 2**31 - 1)]
             ),
             {"action": "list", "repo_name": "main"},
             *(
                 repo(path, action=action, chart_name=name, version=text, subject=text)
                 for action in ("chart", "readme", "values", "schema", "icon")
-                for path, name in [("a/main", "web"), ("b/main", "web"), ("a/main", "WEB"), (None, None), ("a/down", "gif")]
+                for path, name in [
+                    ("a/main", "web"),
+                    ("b/main", "web"),
+                    ("a/main", "WEB"),
+                    (None, None),
+                    ("a/down", "gif"),
+                ]
                 for text in (None, "", "1.0.0", "2.0.0", "9")
             ),
             *(
@@ -426,7 +444,11 @@ TABLES = {
         revision("a/rc", 1, chart_name="db", chart_version="1.0.0-rc.1", app_version=""),
         revision("a/bare", 1, chart_name="bare"),
         revision("a/copy", 1, chart_name="copy", chart_version="0.0.1"),
-        *(revision(f"a/m{n}", number, manifest=MANIFESTS[n - number]) for n in range(len(MANIFESTS)) for number in (1, 2)),
+        *(
+            revision(f"a/m{n}", number, manifest=MANIFESTS[n - number])
+            for n in range(len(MANIFESTS))
+            for number in (1, 2)
+        ),
         *(revision(f"v/v{n}", 1, config=text, chart_values=VALUES[n - 1]) for n, text in enumerate(VALUES)),
     ],
     "release_ops": as_log(
@@ -434,7 +456,11 @@ TABLES = {
         "requested_at",
         [
             *(operation("upgrade", f"v/v{n + 1}", values_yaml=text) for n, text in enumerate(VALUES)),
-            *(operation("install", "a/new", values_yaml=VALUES[n], edits=edits) for n in (0, 5, 13, 16) for edits in EDITS),
+            *(
+                operation("install", "a/new", values_yaml=VALUES[n], edits=edits)
+                for n in (0, 5, 13, 16)
+                for edits in EDITS
+            ),
             *(
                 operation("install", "a/new", values_yaml="a: 1", version=text)
                 for text in (None, "", "1.0.0", "1.1", "1.9.0", "1.10", "3.0.0-rc.10", "3.0.0-rc.2", "nightly")
@@ -451,7 +477,9 @@ TABLES = {
             ),
             operation("get", "/rootless"),
             *(
-                operation(action, path, succeeded, target_revision=target, version=f"{place}", purge=place == 11 or None)
+                operation(
+                    action, path, succeeded, target_revision=target, version=f"{place}", purge=place == 11 or None
+                )
                 for path in ("a/shop", "a/gone", "a/holes", "a/fresh", "/rootless")
                 for place, (action, succeeded, target) in enumerate(
                     [
@@ -493,6 +521,8 @@ TABLES = {
             event("DaemonSet", "a/agent", {"status": {"currentNumberScheduled": 3, "numberReady": 2}}),
             event("DaemonSet", "b/agent", {}, "DELETED"),
             event("Secret", "a/login", " {} "),
+            event("Secret", "b/login", {"type": "Opaque", "data": {"user": "em/Dqw==", "cut": "eA=", "none": None}}),
+            event("Secret", "a/s", {"data": {"user": "eA=="}}, "DELETED"),
             event("Service", "a/waiting", {"spec": {"type": "LoadBalancer"}, "status": {"loadBalancer": {}}}),
             event("Service", "b/waiting", {}),
             event(
@@ -502,18 +532,30 @@ TABLES = {
                     "spec": {
                         "type": "LoadBalancer",
                         "clusterIP": "10.0.0.1",
-                        "ports": [{"port": 80, "nodePort": 0}, {"port": 443, "protocol": ""}, {"port": 53, "nodePort": 3}],
+                        "ports": [
+                            {"port": 80, "nodePort": 0},
+                            {"port": 443, "protocol": ""},
+                            {"port": 53, "nodePort": 3},
+                        ],
                     },
                     "status": {"loadBalancer": {"ingress": [{"hostname": ""}, {"hostname": "lb", "ip": "192.0.2.1"}]}},
                 },
             ),
-            event("Service", "b/web", {"spec": {"type": "LoadBalancer"}, "status": {"loadBalancer": {"ingress": [{"ip": "x"}]}}}),
+            event(
+                "Service",
+                "b/web",
+                {"spec": {"type": "LoadBalancer"}, "status": {"loadBalancer": {"ingress": [{"ip": "x"}]}}},
+            ),
             event(
                 "Ingress",
                 "a/web",
                 {
                     "spec": {
-                        "rules": [{"host": "shop", "http": {"paths": [{"path": "/a"}, {}]}}, {"http": {"paths": []}}, {"host": "Shop"}],
+                        "rules": [
+                            {"host": "shop", "http": {"paths": [{"path": "/a"}, {}]}},
+                            {"http": {"paths": []}},
+                            {"host": "Shop"},
+                        ],
                         "tls": [{}, {"hosts": [None, "shop"]}],
                     }
                 },
@@ -534,7 +576,10 @@ TABLES = {
     ),
     "cluster_lists": [
         page("Namespace", item("a"), None, 5, {"metadata": {}}, item("b"), item("a", metadata={"labels": {"x": None}})),
-        *(page("Namespace", body=text) for text in (None, "{}", '{"items": {}}', '{"items": [{"metadata": {"name": "cut"}},')),
+        *(
+            page("Namespace", body=text)
+            for text in (None, "{}", '{"items": {}}', '{"items": [{"metadata": {"name": "cut"}},')
+        ),
         page("Namespace", body='{"items": [{"metadata": {"name": "trailing"}}]} x'),
         page("Namespace", item("idle")),
         page("Gadget", item("a/unknown-kind", status={"conditions": [{}, None]})),
@@ -545,9 +590,15 @@ TABLES = {
             *(
                 item(
                     f"edge-system/apprepo-{namespace}-sync-{name}",
-                    metadata={"ownerReferences": [{}, {"kind": "AppRepository", "name": name, "controller": controller}]},
+                    metadata={
+                        "ownerReferences": [{}, {"kind": "AppRepository", "name": name, "controller": controller}]
+                    },
                 )
-                for namespace, name, controller in [("edge-system", "own", True), ("edge-system", "taken", None), ("a", "same", True)]
+                for namespace, name, controller in [
+                    ("edge-system", "own", True),
+                    ("edge-system", "taken", None),
+                    ("a", "same", True),
+                ]
             ),
             item("edge-system/apprepo-x-sync-orphan", metadata={"labels": {"repo-name": "orphan"}}),
             item("edge-system/backup"),
@@ -570,14 +621,19 @@ TABLES = {
         ),
         page(
             "ClusterServicePlan",
-            item("sql", spec={"clusterServiceClassRef": {"name": "sql"}, "externalMetadata": {"bullets": []}, "free": True}),
+            item(
+                "sql",
+                spec={"clusterServiceClassRef": {"name": "sql"}, "externalMetadata": {"bullets": []}, "free": True},
+            ),
             item("plain", spec={"clusterServiceClassRef": {"name": "mail"}, "externalName": "plain", "free": None}),
             item("lost", spec={"clusterServiceClassRef": {"name": "nowhere"}, "externalName": "lost"}),
         ),
         page("ServiceInstance", instance("a/db", "mail", "superseded by a later page")),
         page(
             "ServiceInstance",
-            instance("a/db", "sql", "Success", parameters={"a": {"b": [None, ""]}, "z": [{}, 0], "f": False, "~/": " "}),
+            instance(
+                "a/db", "sql", "Success", parameters={"a": {"b": [None, ""]}, "z": [{}, 0], "f": False, "~/": " "}
+            ),
             instance("a/Main.CACHE", "mail", "Error provisioning", parameters={"～": 1.50, "🙂": {"x": "y", "e": ""}}),
             instance("b/db", "lost", "Deprovisioning", parameters=None),
             instance("z/alone", None, "ProvisionCallFailed", parameters={"": "", "é": []}),
@@ -587,13 +643,30 @@ TABLES = {
         page(
             "ServiceBinding",
             *(
-                item(path, spec={"instanceRef": {"name": "db"}, "secretName": secret}, status={"conditions": _CONDITIONS[n:]})
-                for n, (path, secret) in enumerate([("a/one", "login"), ("a/two", "hollow"), ("a/three", None), ("b/one", "login")])
+                item(
+                    path,
+                    spec={"instanceRef": {"name": "db"}, "secretName": secret},
+                    status={"conditions": _CONDITIONS[n:]},
+                )
+                for n, (path, secret) in enumerate(
+                    [("a/one", "login"), ("a/two", "hollow"), ("a/three", None), ("b/one", "login")]
+                )
             ),
         ),
         page(
             "Secret",
-            item("a/login", data={"port": "", "host": "Y2Fm6Q==", "HOST": "eA==", "a": "eA=", "b": None, "c": "eA==\n", "d": "===="}),
+            item(
+                "a/login",
+                data={
+                    "port": "",
+                    "host": "Y2Fm6Q==",
+                    "HOST": "eA==",
+                    "a": "eA=",
+                    "b": None,
+                    "c": "eA==\n",
+                    "d": "====",
+                },
+            ),
             item("a/hollow"),
         ),
         page(

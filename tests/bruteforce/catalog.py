@@ -12,7 +12,7 @@ from functools import cache
 from types import SimpleNamespace
 from urllib.parse import urljoin, urlsplit
 
-from tests.bruteforce.documents import INVALID, PlainText, dig, load_all
+from tests.bruteforce.documents import INVALID, PlainText, dig, load_all, load_values
 from tests.bruteforce.tables import chart_of, grouped, repo_of
 
 _IDS = r"[0-9A-Za-z-]+(?:\.[0-9A-Za-z-]+)*"
@@ -162,18 +162,43 @@ def catalog_changes(tables):
                 yield *repo, name, version, change, old.get(version), new.get(version), chart_change
 
 
+def listed_versions(charts):
+    """(chart, entry, package URL) for the first entry of each version text."""
+    for chart in charts:
+        for entry in {entry["version"]: entry for entry in reversed(chart.versions)}.values():
+            url = (entry["urls"] or [None])[0]
+            if url is not None and not url.startswith("/") and not urlsplit(url).scheme:
+                base = urlsplit(chart.repo_url)
+                url = f"{base.scheme}://{base.netloc}" + posixpath.normpath(f"{base.path.rstrip('/')}/{url}")
+            if entry["version"] is not None:
+                yield chart, entry, url
+
+
 def pending_chart_files(tables, charts=None):
     files = tables.files()
-    for chart in tables.charts if charts is None else charts:
-        for entry in {entry["version"]: entry for entry in reversed(chart.versions)}.values():
-            stored = files.get((*chart_of(chart), entry["version"]))
-            if entry["version"] is not None and not (stored and (stored.digest or "") == (entry["digest"] or "")):
-                url = (entry["urls"] or [None])[0]
-                if url is not None and not url.startswith("/") and not urlsplit(url).scheme:
-                    base = urlsplit(chart.repo_url)
-                    url = f"{base.scheme}://{base.netloc}" + posixpath.normpath(f"{base.path.rstrip('/')}/{url}")
-                is_latest, reason = entry is chart.versions[0], "stale" if stored else "missing"
-                yield *chart_of(chart), entry["version"], entry["digest"], is_latest, reason, url
+    for chart, entry, url in listed_versions(tables.charts if charts is None else charts):
+        stored = files.get((*chart_of(chart), entry["version"]))
+        if not (stored and (stored.digest or "") == (entry["digest"] or "")):
+            is_latest, reason = entry is chart.versions[0], "stale" if stored else "missing"
+            yield *chart_of(chart), entry["version"], entry["digest"], is_latest, reason, url
+
+
+def package_verdicts(tables):
+    opened, contents = packages(tables), {download.url: download.content for download in tables.downloads}
+    for chart, entry, url in listed_versions(tables.charts):
+        texts = {path.lower().partition("/")[2]: data.decode(errors="replace") for path, data in opened.get(url) or []}
+        described = load_all(texts.get("chart.yaml", ""), typed=False)
+        declared = [dig(described, "0", name) for name in ("name", "version", "apiVersion")]
+        if url not in opened:
+            verdict = "not_downloaded"
+        elif not all(declared[:2]) or load_values(texts.get("values.yaml")) is INVALID:
+            verdict = "unloadable"
+        elif declared[:2] != [chart.chart_name, entry["version"]]:
+            verdict = "wrong_chart"
+        else:
+            verdict = "ok" if entry["digest"] in (None, "", sha256(contents[url])) else "wrong_digest"
+        digest = sha256(contents[url]) if url in opened else None
+        yield *chart_of(chart), entry["version"], entry is chart.versions[0], verdict, url, digest, *declared
 
 
 def sync_chart_files(tables, charts=None):

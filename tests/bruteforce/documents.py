@@ -1,5 +1,6 @@
 """YAML 1.2 and canonical JSON by another route than the library's."""
 
+import base64
 import json
 import math
 import re
@@ -40,6 +41,11 @@ def load_json(text: str | None):
     return value if _has_json_form(value) else INVALID
 
 
+def from_base64(text: str | None) -> bytes | None:
+    padded = r"([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
+    return base64.b64decode(text) if text is not None and re.fullmatch(padded, text) else None
+
+
 def canonical(value) -> str:
     if isinstance(value, dict):
         keys = sorted(value, key=lambda key: key.encode("utf-16-be"))

@@ -5,7 +5,7 @@ from functools import cache
 from types import SimpleNamespace
 
 from tests.bruteforce.catalog import precedence
-from tests.bruteforce.documents import INVALID, canonical, dig, load_all, load_json
+from tests.bruteforce.documents import INVALID, canonical, dig, from_base64, load_all, load_json
 from tests.bruteforce.tables import grouped, release_of
 
 _READY_COUNTS = {
@@ -126,6 +126,33 @@ def attach_live_state(tables):
             yield *release, seen.ordinal, *seen.identity, seen.state, seen.event.seq, seen.event.error, body
 
 
+def release_secrets(tables):
+    for release, objects in observations(tables).items():
+        live = {seen.identity: seen.body for seen in objects if seen.identity[1] == "Secret" and seen.state == "live"}
+        for (_, _, namespace, name), body in live.items():
+            for key, text in dig(body, "data", default={}).items():
+                data = from_base64(text)
+                size = None if data is None else len(data)
+                yield *release, namespace, name, body.get("type"), key, data is not None, size, None
+
+
+def resource_drift(tables):
+    owners = grouped(
+        (identity, "/".join(release))
+        for release, row in tables.current().items()
+        if row.status != "DELETED" and row.deleted_at is None
+        for identity, _ in objects_of(row.manifest, row.namespace) or []
+    )
+    last_seen = tables.result_of("stream_resource_state")
+    states = {(row.api_version, row.kind, row.namespace, row.name): row.state for row in last_seen}
+    kinds = {identity[1] for identity in owners} & {identity[1] for identity in states}
+    for identity in {*owners, *states}:
+        claims, exists = set(owners[identity]), states.get(identity) in ("live", "error")
+        if identity[1] in kinds and len(claims) != int(exists):
+            drift = "missing" if not exists else "contested" if claims else "unowned"
+            yield *identity, drift, min(claims, default=None), states.get(identity)
+
+
 def stream_release_health(tables):
     for release, row in tables.current().items():
         workloads = [seen for seen in observations(tables)[release] if seen.event.kind in _READY_COUNTS]

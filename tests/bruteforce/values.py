@@ -1,9 +1,9 @@
 """Configuration values, their validation, and the checks built on them."""
 
-import base64
 import copy
 import re
 from collections import Counter
+from functools import reduce
 
 from tests.bruteforce import catalog, releases
 from tests.bruteforce.documents import (
@@ -13,6 +13,7 @@ from tests.bruteforce.documents import (
     canonical,
     children,
     dig,
+    from_base64,
     load_json,
     load_values,
     type_name,
@@ -145,12 +146,18 @@ def diff_values_text(tables):
         yield op.op_id, baseline, kept, len(old) - kept, len(new) - kept
 
 
+def rebase_conflicts(tables):
+    for update, new, (before, own, after) in _three_ways(tables):
+        if new and INVALID not in (before, own, after):
+            for path, old_value, user_value in changes(before, own):
+                new_value = reduce(lambda node, step: children(node).get(str(step), MISSING), path, after)
+                sides = [None if side is MISSING else canonical(side) for side in (old_value, new_value, user_value)]
+                if len(set(sides)) == 3:
+                    yield *release_of(update), update.latest_version, as_pointer(path), *sides
+
+
 def rebase_values(tables):
-    revisions, files = tables.revisions(), tables.files()
-    for update in _outdated(tables):
-        old, new = (files.get((*chart_of(update), held)) for held in (update.chart_version, update.latest_version))
-        config = revisions[(*release_of(update), update.revision)].config
-        before, own, merged = map(load_values, (old and old.values_yaml, config, new and new.values_yaml))
+    for update, new, (before, own, merged) in _three_ways(tables):
         if not new or INVALID in (before, own, merged):
             yield *release_of(update), update.latest_version, "invalid" if new else "no_defaults", None, None
             continue
@@ -277,8 +284,7 @@ def binding_secret_entries(tables):
     for (namespace, name), binding in exported(tables, "ServiceBinding").items():
         secret_name = dig(binding, "spec", "secretName")
         for key, text in dig(secrets.get((namespace, secret_name)), "data", default={}).items():
-            padded = r"([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
-            data = base64.b64decode(text) if text is not None and re.fullmatch(padded, text) else None
+            data = from_base64(text)
             if data is None:
                 yield namespace, name, key, secret_name, False, None, None
             else:
@@ -290,6 +296,15 @@ def _outdated(tables) -> list:
     return [row for row in tables.result_of("release_updates") if row.state in ("app_update", "chart_update")]
 
 
+def _three_ways(tables):
+    """Per outdated release: its update, the target's files, and old defaults, config and new defaults."""
+    revisions, files = tables.revisions(), tables.files()
+    for update in _outdated(tables):
+        old, new = (files.get((*chart_of(update), held)) for held in (update.chart_version, update.latest_version))
+        config = revisions[(*release_of(update), update.revision)].config
+        yield update, new, map(load_values, (old and old.values_yaml, config, new and new.values_yaml))
+
+
 def _baselines(tables):
     current, files = tables.current(), tables.files()
     for op in tables.pending("install", "upgrade"):

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,3 +39,16 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def in_background(spark, request):
+    """Starts ``work(job)`` for each job that a selected test of the module names, and gives the futures.
+
+    Small jobs mostly wait for planning, so running a few at once shortens the suite a lot.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {job: pool.submit(work, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)

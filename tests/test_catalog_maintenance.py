@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from chartroom.keys import CHART
 from chartroom.operators import sync as sync_operators
-from chartroom.plans import catalog, fetch, ingest, repositories, sync
+from chartroom.plans import catalog, ingest, repositories, sync
 from chartroom.sources.cluster_lists import cluster_objects
 from chartroom.sources.tables import CommitLog, read_table, read_tables
 from chartroom.sources.workspace import Workspace
 from tests import awkward
-from tests.support import assert_same_rows, column, records, write_tables
+from tests.support import assert_same_rows, column, records
 
 CATALOG = ("repos", "charts", "chart_files")
 
 
 def snapshot(spark, folder) -> list:
-    return [(name, row) for name, table in zip(CATALOG, read_tables(spark, str(folder), *CATALOG)) for row in records(table)]
+    return [
+        (name, row) for name, table in zip(CATALOG, read_tables(spark, str(folder), *CATALOG)) for row in records(table)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,9 @@ def test_a_rebuild_equals_the_incremental_sync_and_resets_the_rest(spark, sample
     incremental = read_table(spark, folder, "charts").drop(*icon_columns)
     sync.rebuild_catalog(spark, sample_dir, folder)
     repos, rebuilt, chart_files = read_tables(spark, folder, *CATALOG)
-    assert_same_rows(*(charts.join(replaced, CHART, "left_semi") for charts in (rebuilt.drop(*icon_columns), incremental)))
+    assert_same_rows(
+        *(charts.join(replaced, CHART, "left_semi") for charts in (rebuilt.drop(*icon_columns), incremental))
+    )
     assert chart_files.isEmpty()
     assert_same_rows(repos.where("checksum IS NOT NULL").select(CHART[:2]), rebuilt.select(CHART[:2]).distinct())
 
@@ -172,38 +176,14 @@ def test_folders_of_files_stand_in_for_tables(spark, awkward_dir, tmp_path):
         (tmp_path / path).write_bytes(content)
     folder = str(tmp_path)
     validated = repositories.validate_repos(spark, awkward_dir, index_dir=folder)
-    assert_same_rows(validated.where("verdict = 'ok'").select("repo_namespace", "repo_name", "size_bytes"), [("a", "main", 11)])
+    assert_same_rows(
+        validated.where("verdict = 'ok'").select("repo_namespace", "repo_name", "size_bytes"), [("a", "main", 11)]
+    )
     assert column(ingest.unpack_packages(spark, awkward_dir, package_dir=folder), "path") == ["web/values.yaml"]
     objects = ingest.read_cluster_lists(spark, awkward_dir, export_dir=folder)
     assert_same_rows(objects.select("kind", "name", "copies", "n_labels"), [("Namespace", "a", 2, 1)])
 
 
-def test_fetch_then_sync_sends_credentials_to_their_own_host_only(spark, tmp_path):
-    # The secret is made up for the test: it is "Bearer made-up" in base64.
-    secret = awkward.item("a/login", data={"header": "QmVhcmVyIG1hZGUtdXA="})
-    input_dir = write_tables(
-        tmp_path / "in",
-        repos=[awkward.repo("a/main", url="https://own.example/", auth_header_ref={"name": "login", "key": "header"})],
-        cluster_lists=[awkward.page("Secret", secret)],
-        charts=[],
-        chart_files=[],
-    )
-    index = """entries: {web: [
-        {version: 2.0.0, urls: [web.tgz], icon: "https://own.example.evil.test/logo"},
-        {version: 1.0.0, urls: ["file:///etc/hostname"]}
-    ]}"""
-    web = {
-        ("https://own.example/index.yaml", "Bearer made-up"): index.encode(),
-        ("https://own.example/web.tgz", "Bearer made-up"): awkward.package(("web/README.md", "hello")),
-        ("https://own.example.evil.test/logo", None): awkward.png(1, 1),
-    }
-    output_dir = str(tmp_path / "out")
-    for job in (fetch.fetch_indexes, fetch.fetch_downloads):
-        job(spark, input_dir, output_dir, lambda url, authorization: (200, None, web[url, authorization]))
-    synced = sync.sync_catalog(spark, input_dir, output_dir)
-    assert_same_rows(synced.select("versions", "has_icon", "versions_with_files"), [(["2.0.0", "1.0.0"], True, 1)])
-
-
 def test_listing_options(spark, awkward_dir):
     def listed(**options) -> list:
         return column(catalog.list_charts(spark, awkward_dir, **options).orderBy("position"), "chart_id")
@@ -215,8 +195,13 @@ def test_listing_options(spark, awkward_dir):
 
 
 def test_mirrors_can_be_shown(spark, awkward_dir):
-    for job, asked in ((catalog.search_charts, "pattern = '^web$' AND scope = ''"), (catalog.find_charts, "app_version = '1'")):
-        assert [job(spark, awkward_dir, show_duplicates=shown).where(asked).count() for shown in (False, True)] == [2, 3]
+    for job, asked in (
+        (catalog.search_charts, "pattern = '^web$' AND scope = ''"),
+        (catalog.find_charts, "app_version = '1'"),
+    ):
+        assert [
+            job(spark, awkward_dir, show_duplicates=shown).where(asked).count() for shown in (False, True)
+        ] == [2, 3]
 
 
 def test_assets_can_come_with_their_content(spark, awkward_dir):

@@ -34,7 +34,17 @@ def test_a_report_is_published_exported_and_shown(spark, awkward_dir, run, tmp_p
 
 def test_one_job_reads_what_another_published(spark, run):
     catalog_dir = run("rebuild_catalog")
-    run("list_charts", "--repo-name", "main", "--page", "2", "--page-size", "1", "--show-duplicates", input_dir=catalog_dir)
+    run(
+        "list_charts",
+        "--repo-name",
+        "main",
+        "--page",
+        "2",
+        "--page-size",
+        "1",
+        "--show-duplicates",
+        input_dir=catalog_dir,
+    )
     assert column(read_table(spark, catalog_dir, "chart_listing"), "latest_version") == ["3.0.0-rc.10"]
 
 
@@ -43,3 +53,17 @@ def test_list_and_mapping_options(spark, run):
     assert sorted(column(read_table(spark, output_dir, "list_releases"), "status")) == ["FAILED", "PENDING_ROLLBACK"]
     run("get_values", "--settings", '{"/image/tag": "null"}')
     assert set(column(read_table(spark, output_dir, "get_values"), "value_json")) == {'"old"', "null"}
+
+
+def test_a_published_table_can_be_exported_as_plain_parquet(spark, run, tmp_path, caplog):
+    output_dir = run("parse_indexes")
+    assert f"published index_entries, invalid_indexes in {output_dir}" in caplog.text
+    run("export_table", "--table", "invalid_indexes", "--parquet", str(tmp_path / "plain"), input_dir=output_dir)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "plain")), read_table(spark, output_dir, "invalid_indexes"))
+
+
+def test_settings_are_key_value_pairs():
+    command = ["dedup_charts", "--input", "in", "--output", "out", "--conf", "a=b=c"]
+    assert cli.build_parser().parse_args(command).conf == [("a", "b=c")]
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([*command, "--conf", "bare"])

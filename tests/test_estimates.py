@@ -27,7 +27,9 @@ def test_audiences_are_close(spark, request, folder):
         if row.chart_name is not None and row.action in ("chart", "readme", "values", "schema", "icon", "find")
     )
     rows = records(catalog.approx_chart_audience(spark, data_dir))
-    assert {row["chart_name"]: row["n_requests"] for row in rows} == {name: len(found) for name, found in subjects.items()}
+    assert {
+        row["chart_name"]: row["n_requests"] for row in rows
+    } == {name: len(found) for name, found in subjects.items()}
     for row in rows:
         assert row["approx_subjects"] == pytest.approx(len(set(subjects[row["chart_name"]]) - {None}), rel=0.03)
 

@@ -64,7 +64,9 @@ def test_numbers_keep_their_spelling():
     assert read_mapping("version: 1.10") == read_mapping('{"version": 1.10}') == {"version": "1.10"}
 
 
-@pytest.mark.parametrize("text", ["a: [", "- a", "text", "a: 1\n---\nb: 2", "a: *nowhere", "a: &x [*x]", "[a]: 1", "a: .nan"])
+@pytest.mark.parametrize(
+    "text", ["a: [", "- a", "text", "a: 1\n---\nb: 2", "a: *nowhere", "a: &x [*x]", "[a]: 1", "a: .nan"]
+)
 def test_texts_that_are_not_values(text):
     with pytest.raises(ValueError):
         canonical_json(read_mapping(text))

@@ -129,7 +129,26 @@ def test_patterns_are_reduced_to_trigrams(spark):
 
 
 def test_no_match_is_lost_to_the_trigram_filter(spark):
-    pieces = ["a", "b", "ab", "aba", "bb", "|", "?", "*", "+", "{0,2}", ".", "[ab]", "[^|]", "(a|bab)", r"\.", r"\|", "(", ")"]
+    pieces = [
+        "a",
+        "b",
+        "ab",
+        "aba",
+        "bb",
+        "|",
+        "?",
+        "*",
+        "+",
+        "{0,2}",
+        ".",
+        "[ab]",
+        "[^|]",
+        "(a|bab)",
+        r"\.",
+        r"\|",
+        "(",
+        ")",
+    ]
     chance = random.Random(1)
     patterns = list({"".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(3000)})
     texts = ["".join(chance.choices("aab.|b", k=chance.randint(0, 8))) for _ in range(200)]

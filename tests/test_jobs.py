@@ -13,15 +13,20 @@ BRUTE_FORCE = {
 }
 
 
+@pytest.fixture(scope="module")
+def reports(spark, data_dir, in_background):
+    return in_background(lambda job: JOBS[job](spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("job", job_statements())
-def test_job_agrees_with_sql(spark, data_dir, job):
-    result, expected = JOBS[job](spark, data_dir), sql_result(data_dir, job)
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+def test_job_agrees_with_sql(reports, data_dir, job):
+    report, expected = reports[job].result(), sql_result(data_dir, job)
+    assert report.column_names == list(expected[0])
+    assert_same_rows(report.to_pylist(), expected)
 
 
 @pytest.mark.parametrize("job", BRUTE_FORCE)
-def test_job_agrees_with_brute_force(spark, data_dir, job):
+def test_job_agrees_with_brute_force(reports, data_dir, job):
     expected = list(BRUTE_FORCE[job](Tables(data_dir)))
     assert expected
-    assert_same_rows(JOBS[job](spark, data_dir), expected)
+    assert_same_rows(reports[job].result().to_pylist(), expected)

@@ -1,4 +1,4 @@
-"""Dry runs of packages, and thumbnails. The broken files are made up for these tests."""
+"""Dry runs and audits of packages, and thumbnails. The broken files are made up for these tests."""
 
 import json
 import zlib
@@ -7,6 +7,7 @@ import numpy as np
 
 from chartroom.operators.templates import render_default_manifests
 from chartroom.plans import ingest, sync
+from chartroom.plans.catalog import audit_packages
 from chartroom.sources.tables import read_table
 from tests import awkward
 from tests.bruteforce import catalog, documents
@@ -90,7 +91,10 @@ def test_every_sample_package_renders_its_default_service_type(spark, sample_dir
         values = documents.load_values(texts[-1].decode() if texts else "")
         return "problem" if values is documents.INVALID else documents.dig(values, "service", "type")
 
-    expected = {url: default_type(members) if members else "problem" for url, members in catalog.packages(Tables(sample_dir)).items()}
+    expected = {
+        url: default_type(members) if members else "problem"
+        for url, members in catalog.packages(Tables(sample_dir)).items()
+    }
     rendered = [
         (row["url"], "problem" if row["problem"] else json.loads(row["body"])["spec"]["type"])
         for row in records(ingest.render_default_manifests(spark, sample_dir))
@@ -98,8 +102,33 @@ def test_every_sample_package_renders_its_default_service_type(spark, sample_dir
     assert_same_rows(rendered, expected.items())
 
 
+def test_audit_agrees_with_brute_force_and_explains_unloadable_packages(spark, data_dir):
+    rows = records(audit_packages(spark, data_dir))
+    assert all(bool(row.pop("problem")) == (row["verdict"] == "unloadable") for row in rows)
+    assert_same_rows(rows, catalog.package_verdicts(Tables(data_dir)))
+
+
+def test_a_package_must_be_the_listed_one(spark, tmp_path):
+    content = awkward.package(("web/Chart.yaml", "name: web\nversion: 1.10"))
+    listings = {
+        "a/right": (awkward.version("1.10", catalog.sha256(content), url="web.tgz"), "ok"),
+        "a/silent": (awkward.version("1.10", "", url="web.tgz"), "ok"),
+        "a/tampered": (awkward.version("1.10", "other", url="web.tgz"), "wrong_digest"),
+        "a/mislabelled": (awkward.version("1.1", catalog.sha256(content), url="web.tgz"), "wrong_chart"),
+    }
+    input_dir = write_tables(
+        tmp_path,
+        charts=[awkward.chart(path, "web", version) for path, (version, _) in listings.items()],
+        downloads=[(awkward.REPO_URL + "web.tgz", 200, None, content)],
+    )
+    verdicts = {f"a/{row['repo_name']}": row["verdict"] for row in records(audit_packages(spark, input_dir))}
+    assert verdicts == {path: verdict for path, (_, verdict) in listings.items()}
+
+
 def test_every_sample_icon_gets_a_png_of_its_fitted_size(spark, sample_dir):
-    expected = [(*row[:3], ("image/png", row[6:8])) for row in catalog.sync_chart_icons(Tables(sample_dir)) if row[3] == "image"]
+    expected = [
+        (*row[:3], ("image/png", row[6:8])) for row in catalog.sync_chart_icons(Tables(sample_dir)) if row[3] == "image"
+    ]
     made = [
         (row["repo_namespace"], row["repo_name"], row["chart_name"], catalog.image_header(row["thumbnail"]))
         for row in records(sync.icon_thumbnails(spark, sample_dir))

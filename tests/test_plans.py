@@ -2,6 +2,8 @@
 
 import inspect
 import re
+from collections import defaultdict
+from concurrent.futures import wait
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -32,21 +34,36 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
 
 
-@pytest.mark.parametrize("job", SELF_SUFFICIENT_JOBS)
-def test_empty_tables_work_and_no_step_pairs_or_gathers_all_rows(spark, empty_dir, monkeypatch, job):
-    plans = []
+@pytest.fixture(scope="module")
+def empty_runs(spark, empty_dir, in_background):
+    """Per job run on empty tables: the plans of all that it wrote or returned, and its number of rows."""
+    plans, context = defaultdict(list), spark.sparkContext
 
     def write_and_record(writer, path, write=DataFrameWriter.parquet):
-        plans.append(plan_of(writer._df))
+        plans[context.getLocalProperty("tested_job")].append(plan_of(writer._df))
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
-    report = JOBS[job](spark, empty_dir)
-    for plan in [*plans, plan_of(report)]:
+    def run(job: str) -> tuple[list[str], int]:
+        context.setLocalProperty("tested_job", job)
+        report = JOBS[job](spark, empty_dir)
+        assert None not in plans
+        return [*plans[job], plan_of(report)], report.count()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_and_record)
+        runs = in_background(run)
+        wait(runs.values())
+    return runs
+
+
+@pytest.mark.parametrize("job", SELF_SUFFICIENT_JOBS)
+def test_empty_tables_work_and_no_step_pairs_or_gathers_all_rows(empty_runs, job):
+    plans, n_rows = empty_runs[job].result()
+    for plan in plans:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
         # Only the partial results of an aggregate may be sent to a single task.
         assert not re.search(r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\], functions=\[partial_)", plan)
-    assert report.isEmpty()
+    assert n_rows == 0
 
 
 @pytest.mark.parametrize("job", PYTHON_FREE_JOBS)
