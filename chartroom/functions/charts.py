@@ -21,6 +21,24 @@ def latest(field: str) -> Column:
     return F.get(F.col(f"versions.{field}"), 0)
 
 
+def distinct_entries(entries: str, *fields: str) -> Column:
+    """The first entry of each version in an array column, as (version, place, *fields); no null versions.
+
+    This stays within the row, so it needs no shuffle, and only the named fields are read from disk.
+    """
+
+    def placed(entry: Column, place: Column) -> Column:
+        details = (entry[name].alias(name) for name in fields)
+        return F.struct(entry["version"].alias("version"), place.alias("place"), *details)
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, rank: ~entry["version"].eqNullSafe(F.get(ordered, rank - 1)["version"]))
+
+    wanted = F.arrays_zip(*(f"{entries}.{name}" for name in ("version", *fields)))
+    # As the one element of an array, the sorted entries are computed once and not for each comparison.
+    return F.flatten(F.transform(F.array(F.sort_array(F.transform(wanted, placed))), firsts))
+
+
 def mirror_key() -> Column:
     """What a chart has in common with its up-to-date mirrors: the digest of its latest version."""
     return or_empty(latest("digest"))

@@ -5,10 +5,11 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.functions.charts import distinct_entries
 from chartroom.functions.text import or_empty
 from chartroom.functions.urls import package_url
 from chartroom.keys import CHART, CHART_VERSION
-from chartroom.scaling.keyed import first_per_key, lookup
+from chartroom.scaling.keyed import lookup
 from chartroom.sources.indexes import answered
 from chartroom.sources.packages import member_text, with_members
 
@@ -22,14 +23,12 @@ IMPORTED_FILES = {
 
 def listed_packages(charts: DataFrame) -> DataFrame:
     """Each distinct version of each chart with its ``digest``, whether it ``is_latest``, and its ``url``."""
-    entries = charts.select(*CHART, "repo_url", F.posexplode("versions").alias("place", "entry")).select(
-        *CHART, "entry.version", "entry.digest", "place", "repo_url", F.get("entry.urls", 0).alias("listed_url")
-    )
-    return first_per_key(entries.where(F.col("version").isNotNull()), CHART_VERSION, "place").select(
+    entries = distinct_entries("versions", "digest", "urls")
+    return charts.select(*CHART, "repo_url", F.inline(entries)).select(
         *CHART_VERSION,
         "digest",
         (F.col("place") == 0).alias("is_latest"),
-        package_url(F.col("repo_url"), F.col("listed_url")).alias("url"),
+        package_url(F.col("repo_url"), F.get("urls", 0)).alias("url"),
     )
 
 

@@ -10,40 +10,13 @@ from chartroom.scaling.keyed import lookup
 from chartroom.scaling.parallelism import spread
 from chartroom.scaling.scratch import materialize
 
-_FORM_KEYWORDS = ("form", "type", "title", "default", "hidden", "render", "sliderMin")
+_FORM_KEYWORDS = ["form", "type", "title", "default", "hidden", "render", "sliderMin"]
 
 
 def form_fields(rules: DataFrame) -> DataFrame:
     """The properties marked ``form`` in each schema that are reached through objects only."""
-    keyword = F.col("keyword")
-    properties = materialize(
-        rules.where(keyword.isin(*_FORM_KEYWORDS) & (F.col("target") != "") & ~F.col("target").contains(INDEX_MARK))
-        .groupBy("schema_id", F.col("target").alias("path"))
-        .agg(
-            *(
-                F.first(F.when(keyword == name, F.struct("argument", "members")), ignorenulls=True).alias(name)
-                for name in _FORM_KEYWORDS
-            )
-        )
-        .withColumn("in_form", is_true(F.col("form.argument") == "true"))
-    )
-
-    param_type = json_string(F.coalesce(F.col("type.members")["0"], "type.argument"))
-    hidden, switch = F.col("hidden.members"), json_string(F.col("hidden.argument"))
-    is_scalar = node_type(hidden["condition"]).isin("string", "number", "boolean")
-    is_slider = (param_type == "string") & (F.col("render.argument") == '"slider"')
-    slider_min = F.coalesce(F.nullifzero(json_number(F.col("sliderMin.argument"))), F.lit(1.0))
-    fields = properties.where("in_form").select(
-        "schema_id",
-        "path",
-        param_type.alias("param_type"),
-        json_string(F.col("title.argument")).alias("title"),
-        F.col("default.argument").alias("default"),
-        dotted_to_pointer(F.coalesce(switch, json_string(hidden["value"]))).alias("hidden_by"),
-        F.when(switch.isNotNull(), "true").when(is_scalar, hidden["condition"]).alias("hidden_at"),
-        F.when(is_slider, slider_min).alias("slider_min"),
-    )
-
+    properties = materialize(_properties(rules))
+    fields = _described(properties.where("in_form"))
     sections = properties.where(F.col("type.argument") == '"object"').select(
         "schema_id", F.col("path").alias("ancestor"), "in_form"
     )
@@ -89,6 +62,37 @@ def form_params(requests: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
+def _properties(rules: DataFrame) -> DataFrame:
+    """One row per property outside arrays, with a column for each keyword that shapes a form."""
+    target = F.col("target")
+    return (
+        rules.where(F.col("keyword").isin(_FORM_KEYWORDS) & (target != "") & ~target.contains(INDEX_MARK))
+        .groupBy("schema_id", target.alias("path"))
+        .pivot("keyword", _FORM_KEYWORDS)
+        .agg(F.first(F.struct("argument", "members"), ignorenulls=True))
+        .withColumn("in_form", is_true(F.col("form.argument") == "true"))
+    )
+
+
+def _described(properties: DataFrame) -> DataFrame:
+    """How to show each property. It is hidden while the values hold ``hidden_at`` at ``hidden_by``."""
+    param_type = json_string(F.coalesce(F.col("type.members")["0"], "type.argument"))
+    hidden, switch = F.col("hidden.members"), json_string(F.col("hidden.argument"))
+    is_scalar = node_type(hidden["condition"]).isin("string", "number", "boolean")
+    is_slider = (param_type == "string") & (F.col("render.argument") == '"slider"')
+    slider_min = F.coalesce(F.nullifzero(json_number(F.col("sliderMin.argument"))), F.lit(1.0))
+    return properties.select(
+        "schema_id",
+        "path",
+        param_type.alias("param_type"),
+        json_string(F.col("title.argument")).alias("title"),
+        F.col("default.argument").alias("default"),
+        dotted_to_pointer(F.coalesce(switch, json_string(hidden["value"]))).alias("hidden_by"),
+        F.when(switch.isNotNull(), "true").when(is_scalar, hidden["condition"]).alias("hidden_at"),
+        F.when(is_slider, slider_min).alias("slider_min"),
+    )
+
+
 def _ancestors(path: Column) -> Column:
     """The pointers of the properties that enclose a property."""
     steps = F.split(path, "/")

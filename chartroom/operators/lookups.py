@@ -7,15 +7,16 @@ that can be asked, and requests join that with :func:`~chartroom.scaling.keyed.l
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.functions.charts import chart_id, latest, mirror_key
+from chartroom.functions.charts import chart_id, distinct_entries, latest, mirror_key
 from chartroom.functions.text import is_blank, non_empty, or_empty, trimmed
 from chartroom.functions.urls import index_url, resolve_url
-from chartroom.functions.versions import is_stable, version_key
+from chartroom.functions.versions import is_stable
 from chartroom.keys import CHART, CHART_VERSION, REPO
 from chartroom.operators.listings import hide_mirrors
-from chartroom.scaling.keyed import first_per_key, latest_per_key, lookup
+from chartroom.operators.ranking import newest_first
+from chartroom.scaling.keyed import lookup
 from chartroom.scaling.scratch import materialize
-from chartroom.sources.indexes import latest_listings
+from chartroom.sources.indexes import answered, latest_fetches, with_listings
 
 # Request actions and the columns of ``chart_files`` that answer them.
 FILE_ACTIONS = {"readme": "readme", "values": "values_yaml", "schema": "schema_json"}
@@ -27,28 +28,22 @@ HELD_VERSION = ["chart_name", "version", "app_version"]
 
 def get_charts(charts: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's chart at the version that it names, or at the latest if it names none."""
-    entries = charts.select(*CHART, F.posexplode("versions").alias("place", "entry")).withColumn(
-        "asked", F.explode(_answers_to(F.col("entry.version"), is_default=F.col("place") == 0))
-    )
-    offers = first_per_key(entries, [*CHART, "asked"], "place")
+    details = ["app_version", "digest", "created"]
     headers = charts.select(*CHART, "description", chart_id().alias("chart_id"))
+    offers = charts.select(*CHART, F.inline(distinct_entries("versions", *details))).withColumn(
+        "asked", F.explode(_answers_to(F.col("version"), is_default=F.col("place") == 0))
+    )
 
     asked = requests.select("request_id", *CHART, or_empty("version").alias("asked"))
-    found = F.col("entry").isNotNull()
-    outcome = (
-        F.when(found, "found")
-        .when(F.col("chart_id").isNull(), "chart_not_found")
-        .otherwise("version_not_found")
-    )
+    found = F.col("version").isNotNull()
+    outcome = F.when(found, "found").when(F.col("chart_id").isNull(), "chart_not_found").otherwise("version_not_found")
     return lookup(lookup(asked, headers, CHART), offers, [*CHART, "asked"]).select(
         "request_id",
         outcome.alias("outcome"),
         F.when(found, F.col("chart_id")).alias("chart_id"),
         F.when(found, F.col("description")).alias("description"),
-        "entry.version",
-        "entry.app_version",
-        "entry.digest",
-        "entry.created",
+        "version",
+        *details,
     )
 
 
@@ -123,45 +118,44 @@ def resolve_downloads(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     version means the newest stable one. Only the indexes of repositories asked for are parsed.
     """
     wanted_repos = requests.select(*REPO).distinct()
-    indexes = latest_listings(lookup(fetches, wanted_repos, REPO, "left_semi"))
-    entries = materialize(
-        indexes.where(F.col("problem").isNull())
-        .select(*REPO, "repo_url", F.inline_outer("listings"))
-        .select(*CHART, "repo_url", F.inline_outer("entries"))
-        .select(*CHART_VERSION, "repo_url", "entry_pos", F.get("urls", 0).alias("listed_url"))
-    )
-    readable = entries.select(*REPO, "repo_url").distinct()
-    offers = latest_per_key(
-        entries.select(
-            *CHART,
-            F.col("version").alias("resolved_version"),
-            "entry_pos",
-            "listed_url",
-            F.explode(_answers_to(F.col("version"), is_stable(F.col("version")))).alias("asked"),
-        ).withColumn("precedence", F.when(F.col("asked") == "", version_key(F.col("resolved_version")))),
-        [*CHART, "asked"],
-        "precedence",
-        -F.col("entry_pos"),
-    )
-    located = lookup(
-        requests.withColumn("asked", or_empty("version")),
-        readable.select(*REPO, index_url("repo_url").alias("index_url")),
-        REPO,
-    )
+    indexes = with_listings(latest_fetches(fetches).where(answered()).join(wanted_repos, REPO, "left_semi"))
+    offers = materialize(_package_offers(indexes.where(F.col("problem").isNull())))
+    index_urls = offers.select(*REPO, "index_url").distinct()
+
+    located = lookup(requests.withColumn("asked", or_empty("version")), index_urls, REPO)
     error = (
         F.when(is_blank("repo_name"), "no_repository")
         .when(F.col("index_url").isNull(), "no_index")
         .when(F.col("resolved_version").isNull(), "not_found")
         .when(F.col("listed_url").isNull(), "no_urls")
     )
-    return lookup(located, offers, [*CHART, "asked"]).select(
+    return lookup(located, offers.drop("index_url"), [*CHART, "asked"]).select(
         *requests.columns,
         "resolved_version",
-        F.when(error.isNull(), resolve_url(F.col("index_url"), trimmed("listed_url"))).alias("url"),
+        F.when(error.isNull(), resolve_url(F.col("index_url"), F.col("listed_url"))).alias("url"),
         error.alias("error"),
     )
 
 
+def _package_offers(indexes: DataFrame) -> DataFrame:
+    """The entry that answers each ``asked`` version of each chart, and at least one row per index."""
+    stable = F.filter(newest_first(F.col("entries"))["version"], is_stable)
+    version = F.col("version")
+    return (
+        indexes.withColumn("index_url", index_url("repo_url"))
+        .select(*REPO, "index_url", F.inline_outer("listings"))
+        .withColumn("default_version", F.get(stable, 0))
+        .select(*CHART, "index_url", "default_version", F.inline_outer(distinct_entries("entries", "urls")))
+        .select(
+            *CHART,
+            "index_url",
+            F.explode_outer(_answers_to(version, is_default=version == F.col("default_version"))).alias("asked"),
+            version.alias("resolved_version"),
+            trimmed(F.get("urls", 0)).alias("listed_url"),
+        )
+    )
+
+
 def _answers_to(version: Column, is_default: Column) -> Column:
     """The version texts that an entry is an answer to; '' stands for "no version named"."""
     return F.array_compact(F.array(non_empty(version), F.when(is_default, "")))

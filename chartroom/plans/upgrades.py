@@ -27,10 +27,12 @@ def release_updates(spark: SparkSession, input_dir: str, *, pick: str = "lowest"
 
 def upgrade_plan(spark: SparkSession, input_dir: str, *, deployer: str = DEFAULT_DEPLOYER) -> DataFrame:
     """Plan the upgrade of every outdated release: its values, their validity, package and permissions."""
-    candidates = preflight.upgrade_candidates(
-        *read_tables(spark, input_dir, "releases", "charts", "chart_files"), deployer
+    releases, charts, chart_files, fetches, api_resources, grants = read_tables(
+        spark, input_dir, "releases", "charts", *_CHECK_TABLES
     )
-    checked = preflight.with_checks(candidates, RELEASE, *read_tables(spark, input_dir, *_CHECK_TABLES))
+    candidates = preflight.upgrade_candidates(releases, charts, chart_files, deployer)
+    own_grants = grants.where(F.col("subject") == deployer)
+    checked = preflight.with_checks(candidates, RELEASE, chart_files, fetches, api_resources, own_grants)
     return preflight.upgrade_verdicts(checked)
 
 

@@ -27,7 +27,7 @@ def first_per_key(frame: DataFrame, key: Sequence[str], *order: Column | str) ->
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which any one key may hold a large share of ``rows``.
 
-    Spark broadcasts ``table`` if it measures small, and otherwise splits oversized partitions of
+    Spark broadcasts ``table`` if it is small enough, and otherwise splits oversized partitions of
     ``rows`` over several tasks. It can only split a join whose two sides come straight from
     shuffles and whose partitioning nothing later relies on, which is not so when ``table`` was
     just aggregated by the same key. Joining on a hash of the key as well guarantees that shape.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.functions.json_objects import is_json_object, json_fields
+from chartroom.functions.json_objects import json_fields, json_object
 from chartroom.functions.text import or_empty
 from chartroom.scaling.keyed import latest_per_key
 from chartroom.scaling.parallelism import spread
@@ -76,7 +76,11 @@ KIND_FIELDS = {
 
 def cluster_objects(pages: DataFrame, kind: str) -> DataFrame:
     """The newest copy of every object of one kind: namespace, name, metadata and its own fields."""
-    items = pages.where(F.col("kind") == kind).select("page_id", F.posexplode(_page_items()).alias("item_pos", "item"))
+    items = (
+        pages.where(F.col("kind") == kind)
+        .withColumn("items", _page_items())
+        .select("page_id", F.posexplode_outer("items").alias("item_pos", "item"))
+    )
     copies = _typed(items, KIND_FIELDS[kind]).where(F.col("name") != "")
     return latest_per_key(copies, ["namespace", "name"], "page_id", "item_pos").drop("page_id", "item_pos", "item")
 
@@ -124,7 +128,7 @@ def typed_objects(inventory: DataFrame, kind: str) -> DataFrame:
 
 def _page_items() -> Column:
     """A page's items as JSON texts, so that one malformed item does not cost the others."""
-    return F.when(is_json_object("body"), json_fields("body", "items array<string>")["items"])
+    return json_object("body", "items array<string>")["items"]
 
 
 def _typed(items: DataFrame, fields: str) -> DataFrame:
