@@ -7,32 +7,28 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from chartroom.jobs import JOBS
+from chartroom.scaling.scratch import temporary_scratch
 from chartroom.session import build_session
 from chartroom.sources.workspace import Workspace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. One that publishes no tables of its own has its report published under its name."""
+    """Run one job, export or show its report if asked to, and clear away its scratch."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chartroom").setLevel(logging.INFO)
-    job = JOBS[given.job]
-    options = {option.name: getattr(given, option.name) for option in _options(job)}
     spark = build_session(f"chartroom {given.job}", given.master, dict(given.conf))
-
-    if "output_dir" in inspect.signature(job).parameters:
-        report = job(spark, given.input, given.output, **options)
-    else:
-        with Workspace(spark, given.input, given.output) as space:
-            space.write(**{given.job: job(spark, given.input, **options)})
-        report = space.read(given.job)
-    if given.json:
-        report.write.json(given.json)
-    if given.parquet:
-        report.write.parquet(given.parquet)
-    if given.show:
-        report.show(given.show, truncate=False)
+    with temporary_scratch(spark):
+        report = _run(spark, given)
+        if given.json:
+            report.write.json(given.json)
+        if given.parquet:
+            report.write.parquet(given.parquet)
+        if given.show:
+            report.show(given.show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -48,6 +44,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """A job that publishes no tables of its own has its report published under its name."""
+    job = JOBS[given.job]
+    options = {option.name: getattr(given, option.name) for option in _options(job)}
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, given.input, given.output, **options)
+    with Workspace(spark, given.input, given.output) as space:
+        space.write(**{given.job: job(spark, given.input, **options)})
+    return space.read(given.job)
+
+
 def _shared_switches() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, metavar="FOLDER", help="where the tables to read are")

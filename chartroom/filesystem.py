@@ -17,6 +17,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from chartroom.keys import RELEASE, REVISION
 from chartroom.operators.releases import current_revisions
 from chartroom.scaling.keyed import first_per_key, lookup
-from chartroom.scaling.parallelism import spread
 from chartroom.sources.logs import DEPLOY_ACTIONS
-from chartroom.sources.manifests import manifest_entries, strict_objects
+from chartroom.sources.manifests import PARSED_MANIFEST, strict_objects, with_parsed_manifest
 
 WILDCARD = "*"
 
@@ -38,12 +37,11 @@ _VERB_BITS = {verb: 1 << place for place, verb in enumerate(VERBS)}
 
 def release_resource_types(releases: DataFrame) -> DataFrame:
     """The distinct object types of each current manifest, read strictly, in order of appearance."""
-    current = current_revisions(releases).select(*RELEASE, "manifest")
     # One manifest bounds each group, so one shuffle serves both the count and the numbering.
     position = F.row_number().over(Window.partitionBy(*RELEASE).orderBy("first_ordinal"))
     error = F.col("error")
     return (
-        _strict_objects(current)
+        _strict_objects(current_revisions(releases), RELEASE)
         .repartition(*RELEASE)
         .groupBy(*RELEASE, *_OBJECT_TYPE, "error")
         .agg(F.min("ordinal").alias("first_ordinal"), F.count("*").alias("n_objects"))
@@ -143,13 +141,11 @@ def allowed_namespaces(grants: DataFrame, namespaces: DataFrame) -> DataFrame:
     )
 
 
-def _strict_objects(manifests: DataFrame) -> DataFrame:
-    """Replace ``manifest`` by one row per object's type, or by one ``error`` row."""
-    carried = [name for name in manifests.columns if name != "manifest"]
+def _strict_objects(manifests: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The ``carried`` columns with the type of each object of the manifest, or with one ``error`` row."""
     return (
-        spread(manifests)
-        .withColumn("entries", manifest_entries("manifest"))
-        .withColumn("objects", strict_objects(F.col("entries.value"), F.col("namespace")))
+        with_parsed_manifest(manifests, carried)
+        .withColumn("objects", strict_objects(F.col(PARSED_MANIFEST)["value"], F.col("namespace")))
         .withColumn("error", F.col("objects").isNull())
         .select(*carried, "error", F.posexplode_outer("objects").alias("ordinal", "object"))
         .where(F.col("error") | F.col("ordinal").isNotNull())
@@ -162,8 +158,8 @@ def _needs(requests: DataFrame, key: Sequence[str], served: DataFrame) -> DataFr
     kinds = served.groupBy("api_version").agg(
         F.map_from_entries(F.collect_list(F.struct("kind", F.struct("resource", "namespaced")))).alias("kinds")
     )
-    columns = dict.fromkeys([*key, "subject", "namespace", "manifest"])
-    objects = _strict_objects(requests.select(*columns, _verb_mask("action", ACTION_VERBS).alias("needed")))
+    carried = list(dict.fromkeys([*key, "subject", "namespace", "needed"]))
+    objects = _strict_objects(requests.withColumn("needed", _verb_mask("action", ACTION_VERBS)), carried)
     found = F.try_element_at("kinds", F.col("kind"))
     return (
         lookup(objects, kinds, ["api_version"])

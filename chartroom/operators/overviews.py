@@ -25,7 +25,7 @@ from chartroom.operators.updates import OUTDATED_STATES, with_update_state
 def release_overview(releases: DataFrame, watch_events: DataFrame, charts: DataFrame) -> DataFrame:
     """Each release's application view, from one parse of its manifest and one join to the cluster."""
     release_columns = [*HEALTH_COLUMNS, "chart_name", "chart_version", "app_version"]
-    declared = declared_objects(current_revisions(releases).select(*release_columns, "manifest"))
+    declared = declared_objects(current_revisions(releases), release_columns)
     observed = workload_readiness(watch_events).unionByName(object_urls(watch_events), allowMissingColumns=True)
 
     kind = F.col("kind")

@@ -11,6 +11,9 @@ are chained into better guesses until none changes. Every pass makes at least on
 and because the first guess is the one in which everything fits, two or three passes are usual.
 """
 
+from collections.abc import Iterable
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from chartroom.keys import RELEASE
 from chartroom.scaling.graphs import follow_chains
 from chartroom.scaling.keyed import lookup, split_hot_keys
 from chartroom.scaling.ordering import numbered
+from chartroom.scaling.parallelism import spread
 from chartroom.scaling.scratch import materialize
 
 SLICE_SIZE = 1 << 16
@@ -77,7 +81,7 @@ def _replay_in_slices(releases: DataFrame, steps: DataFrame, slice_size: int) ->
     )
     starts = _chained_starts(slices.withColumn("progress", _progress_if_all_fit()))
     while True:
-        replayed = materialize(_replayed(slices.join(starts, slice_key)))
+        replayed = materialize(_replayed(spread(slices.join(starts, slice_key))))
         starts = _chained_starts(replayed)
         if starts.exceptAll(replayed.select(starts.columns)).isEmpty():
             break
@@ -148,14 +152,16 @@ def _chained_starts(slices: DataFrame) -> DataFrame:
 
 def _replayed(slices: DataFrame) -> DataFrame:
     """Replace each slice's ``steps`` by their ``effects`` and the ``progress`` that they make."""
-
-    def replay(work: pa.Array) -> pa.Array:
-        return pa.array([_replay_slice(**one) for one in work.to_pylist()], arrow_type)
-
     spark_type = DataType.fromDDL(_REPLAY)
     arrow_type = to_arrow_type(spark_type)
+
+    def replay(stored_lasts: pa.Array, starts: pa.Array, steps: pa.Array) -> pa.Array:
+        all_steps = zip(*(field.to_pylist() for field in steps.flatten().flatten()))
+        per_slice = (islice(all_steps, length) for length in steps.value_lengths().to_pylist())
+        return pa.array(list(map(_replay_slice, stored_lasts.to_pylist(), starts.to_pylist(), per_slice)), arrow_type)
+
     # The flag stops the optimizer from copying the call into every filter on its result.
-    result = F.arrow_udf(replay, spark_type).asNondeterministic()(F.struct("stored_last", "start", "steps"))
+    result = F.arrow_udf(replay, spark_type).asNondeterministic()("stored_last", "start", "steps")
     return slices.withColumn("replay", result).select("*", "replay.*").drop("replay", "steps")
 
 
@@ -167,30 +173,29 @@ def _effects(replayed: DataFrame) -> DataFrame:
     )
 
 
-def _replay_slice(stored_last: int | None, start: dict, steps: list[dict]) -> dict:
+def _replay_slice(stored_last: int | None, start: dict, steps: Iterable[tuple]) -> dict:
     """Number one slice's revisions. In ``progress``, None means "as the slice found it"."""
     if start["purged_by"] is not None:
         stored_last = None
     added, deleted = start["added"], start["deleted"]
     progress = {"purged_by": None, "added": 0, "deleted": None}
     origins, effects = {}, []
-    for op in steps:
-        step, target = op["step"], op["target_revision"]
+    for op_id, step, target, target_stored in steps:
         exists = stored_last is not None or added > 0
         last = (stored_last or 0) + added
         if step == "install":
             fits = not exists
         elif step == "rollback":
             was_added = target is not None and last - added < target <= last
-            fits = was_added or (stored_last is not None and op["target_stored"] is True)
+            fits = was_added or (stored_last is not None and target_stored is True)
         else:
             fits = exists and (step in ("delete", "purge") or not deleted)
-        effect = {**op, "fits": fits}
+        effect = {"op_id": op_id, "step": step, "target_revision": target, "fits": fits}
         effects.append(effect)
 
         if step == "purge":
             stored_last, added, deleted, origins = None, 0, False, {}
-            progress = {"purged_by": op["op_id"], "added": 0, "deleted": False}
+            progress = {"purged_by": op_id, "added": 0, "deleted": False}
         elif fits and step == "delete":
             effect["revision"] = last
             deleted = progress["deleted"] = True

@@ -19,6 +19,9 @@ from chartroom.scaling.scratch import fresh_folder
 # A few bytes can declare a gigantic image. One with more pixels than this is not decoded.
 MAX_PIXELS = 4096 * 4096
 
+# With the second commit algorithm each task moves its own files into place, which is safe for scratch.
+_FILE_PER_ROW = {"maxRecordsPerFile": 1, "mapreduce.fileoutputcommitter.algorithm.version": 2}
+
 _LANCZOS_LOBES = 3
 # By number of channels: the PNG colour type, and the order that turns Spark's BGR(A) into RGB(A).
 _LAYOUTS = {1: (0, [0]), 3: (2, [2, 1, 0]), 4: (6, [2, 1, 0, 3])}
@@ -45,7 +48,7 @@ def _resampled(icons: DataFrame) -> DataFrame:
     spark = icons.sparkSession
     folder = fresh_folder(spark)
     # The text writer copies the bytes and adds a line feed, which decoders never get to.
-    spread(icons.select(F.col("content").cast("string"))).write.option("maxRecordsPerFile", 1).text(folder)
+    spread(icons.select(F.col("content").cast("string"))).write.options(**_FILE_PER_ROW).text(folder)
     written_bytes = F.substr("content", F.lit(1), F.col("length").cast("int") - 1)
     files = spark.read.format("binaryFile").load(folder)
     sources = files.select(_file_name("path"), F.sha2(written_bytes, 256).alias("icon_sha256"))

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartroom.keys import REVISION
 from chartroom.operators import live_state, overviews, resources, services, updates
 from chartroom.sources.cluster_lists import cluster_objects, namespace_names
+from chartroom.sources.manifests import PARSED_MANIFEST, lenient_objects, with_parsed_manifest
+from chartroom.sources.schemas import column_names
 from chartroom.sources.tables import read_table, read_tables
 from chartroom.sources.workspace import Workspace
 
@@ -22,6 +25,19 @@ def manifest_objects(spark: SparkSession, input_dir: str, output_dir: str | None
     return written.drop("body", "problem")
 
 
+def store_parsed_manifests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse every manifest once, so that the jobs on health, links and resources need not do it again.
+
+    Publishes a copy of the input's ``releases`` with one more column, which those jobs use when they
+    find it. Reports each revision's number of objects, or why its manifest is invalid.
+    """
+    parsed = F.col(PARSED_MANIFEST)
+    with Workspace(spark, input_dir, output_dir) as space:
+        space.write(releases=with_parsed_manifest(space.read_input("releases"), column_names("releases")))
+    n_objects = F.array_size(lenient_objects(parsed["value"], F.col("namespace")))
+    return space.read("releases").select(*REVISION, n_objects.alias("n_objects"), parsed["error"].alias("problem"))
+
+
 def attach_live_state(spark: SparkSession, input_dir: str) -> DataFrame:
     """Join the objects that each release declares to what was last observed of them."""
     return resources.attach_live_state(*read_tables(spark, input_dir, "releases", "watch_events"))

@@ -2,28 +2,34 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # From this much input per core on, Spark's own splitting gives every core its share.
 AMPLE_BYTES_PER_CORE = 16 << 20
+# Less input than this is not worth starting a task for.
+LEAST_BYTES_PER_TASK = 32 << 10
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores, before a step that costs far more than reading it.
+    """Deal a small input out to the cores, before a step that costs far more than reading it.
 
     Spark sizes tasks by bytes, so a few well-compressed megabytes would be parsed by one core.
     A frame that comes from ample input is left as it is: large data is never shuffled for this.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if _input_bytes(frame) >= cores * AMPLE_BYTES_PER_CORE else frame.repartition(cores)
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, _input_bytes(frame)
+    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
+    return frame if tasks < 2 or size >= cores * AMPLE_BYTES_PER_CORE else frame.repartition(tasks)
 
 
 def side_by_side(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
     """Like ``map``, for an action that runs Spark jobs, with all the calls under way at once."""
     with ThreadPoolExecutor() as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), *each) for each in zip(*arguments)]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *each) for each in zip(*arguments)
+        ]
         return [call.result() for call in calls]
 
 

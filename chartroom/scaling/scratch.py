@@ -3,11 +3,19 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartroom.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made so far in the innermost temporary_scratch block, if there is one.
+_made_folders: ContextVar[list[str]] = ContextVar("made_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -23,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/chartroom-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/chartroom-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    _made_folders.get([]).append(folder)
+    return folder
 
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -36,3 +46,19 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     path = fresh_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that :func:`fresh_folder` made in it, and no others.
+
+    A job's report may still read them, so write or consume it inside the block.
+    """
+    made: list[str] = []
+    token = _made_folders.set(made)
+    try:
+        yield
+    finally:
+        _made_folders.reset(token)
+        for folder in made:
+            Folder(spark, folder).remove()

@@ -4,15 +4,19 @@ A manifest is parsed once into *entries*, its documents and the items nested in
 those leniently and skip what is not an object; permission checks read them strictly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.formats.json_text import Tree, canonical_json, scalar_text
 from chartroom.formats.yaml_text import read_documents
 from chartroom.functions.cells import convert_cells
 from chartroom.functions.text import non_empty
+from chartroom.scaling.parallelism import spread
+
+# The column in which a table may keep the result of parsing its ``manifest``.
+PARSED_MANIFEST = "parsed_manifest"
 
 _ENTRIES = """array<struct<
     depth int, is_list boolean, api_version string, kind string, namespace string, name string,
@@ -33,6 +37,14 @@ def manifest_entries(manifest: Column | str, with_bodies: bool = False) -> Colum
     return convert_cells(read_manifest, _ENTRIES, manifest)
 
 
+def with_parsed_manifest(rows: DataFrame, carried: Sequence[str], with_bodies: bool = False) -> DataFrame:
+    """The ``carried`` columns and :func:`manifest_entries`, which are not parsed again if the rows have them."""
+    if PARSED_MANIFEST in rows.columns and not with_bodies:
+        return rows.select(*carried, PARSED_MANIFEST)
+    parsed = manifest_entries("_text", with_bodies).alias(PARSED_MANIFEST)
+    return spread(rows.select(*carried, F.col("manifest").alias("_text"))).select(*carried, parsed)
+
+
 def lenient_objects(entries: Column, default_namespace: Column) -> Column:
     """Every entry that has a kind, with lists opened at any depth."""
     kept = F.filter(entries, lambda entry: (entry["kind"] != "") & ~entry["is_list"])

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartroom.filesystem import Folder
 from chartroom.scaling.keyed import latest_per_key
-from chartroom.sources.filesystem import Folder
 from chartroom.sources.schemas import TABLES
 
 # Marks the rows of a change set that delete their key.

@@ -8,9 +8,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartroom.filesystem import Folder
 from chartroom.scaling.parallelism import side_by_side
 from chartroom.scaling.scratch import fresh_folder
-from chartroom.sources.filesystem import Folder
 from chartroom.sources.tables import REMOVED, CommitLog, StoredTable, read_table
 
 logger = logging.getLogger(__name__)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from chartroom.scaling.scratch import fresh_folder
+from chartroom.scaling.scratch import fresh_folder, temporary_scratch
 from chartroom.sources.tables import empty_table
 from chartroom.sources.workspace import Workspace
 
@@ -26,7 +26,7 @@ def maintain(
     output_dir = output_dir or fresh_folder(spark)
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-        with Workspace(spark, input_dir, output_dir) as space:
+        with temporary_scratch(spark), Workspace(spark, input_dir, output_dir) as space:
             merge(space, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

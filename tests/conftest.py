@@ -13,6 +13,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
