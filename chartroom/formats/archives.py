@@ -26,7 +26,7 @@ def read_members(content: bytes | None) -> list[tuple[str, bytes]]:
             if any(plain.read(tarfile.BLOCKSIZE)):
                 raise tarfile.ReadError("damaged member header")
             return members
-    except (OSError, EOFError, zlib.error, tarfile.TarError) as error:
+    except (OSError, EOFError, OverflowError, zlib.error, tarfile.TarError) as error:
         raise ValueError(f"corrupt package: {error}") from error
 
 
@@ -40,7 +40,13 @@ def _gunzip(content: bytes) -> io.BytesIO:
 
 
 def _regular_files(archive: tarfile.TarFile) -> list[tarfile.TarInfo]:
-    files = [member for member in archive if member.isfile()]
+    files = []
+    for member in archive:
+        # A negative size leads back to an earlier header, and would never let the loop end.
+        if member.size < 0:
+            raise tarfile.ReadError("negative member size")
+        if member.isfile():
+            files.append(member)
     _check_size(sum(member.size for member in files))
     return files
 

@@ -1,9 +1,12 @@
 """Where the entries of a YAML document lie in its text."""
 
+import re
 from collections.abc import Iterator
 
 from chartroom.formats.yaml_text import compose_node
 
+_COMMENT_OR_DASH = re.compile(r"#.*|-\s")
+
 
 def read_layout(text: str) -> list[dict]:
     """The root and every entry of its block collections, as character offsets into the text.
@@ -58,6 +61,7 @@ def _line_start(text: str, offset: int) -> int:
 
 def _next_dash(text: str, offset: int) -> int:
     """The next sequence entry's dash, looking past comments and anchor names."""
-    while not (text[offset] == "-" and text[offset + 1].isspace()):
-        offset = text.index("\n", offset) if text[offset] == "#" else offset + 1
-    return offset
+    for found in _COMMENT_OR_DASH.finditer(text, offset):
+        if found[0].startswith("-"):
+            return found.start()
+    raise ValueError("the layout of a sequence is not understood")

@@ -15,6 +15,7 @@ from chartroom.sources.packages import downloaded_packages
 from chartroom.sources.tables import read_table, read_tables
 from chartroom.sources.workspace import Workspace
 
+# Applied when no texts are given. They show that case is ignored, '.' is a dot and '' keeps all.
 DEFAULT_NAME_FILTERS = ("CACHE", "main/F", "a.e", "Ba", "")
 
 

@@ -13,6 +13,7 @@ from chartroom.sources.schemas import column_names
 from chartroom.sources.tables import read_table, read_tables
 from chartroom.sources.workspace import Workspace
 
+# Answered when no queries are given: one of each form that a status query can take.
 DEFAULT_STATUS_QUERIES = ("", "all", "deleted,none,Deployed", "pending,deleting", "superseded")
 
 

@@ -10,6 +10,7 @@ from chartroom.sources.logs import DEPLOY_ACTIONS, logged_ops, pending_ops
 from chartroom.sources.tables import read_table, read_tables
 from chartroom.sources.workspace import Workspace
 
+# Who would apply planned upgrades, and where the risk model's history ends, unless a job is told otherwise.
 DEFAULT_DEPLOYER = "system:serviceaccount:edge-system:deployer"
 DEFAULT_TRAINING_END = "2024-03-22T00:00:00Z"
 
