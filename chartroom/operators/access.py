@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartroom.keys import RELEASE, REVISION
 from chartroom.operators.releases import current_revisions
 from chartroom.scaling.keyed import first_per_key, lookup
+from chartroom.scaling.parallelism import rebalance
 from chartroom.sources.logs import DEPLOY_ACTIONS
 from chartroom.sources.manifests import PARSED_MANIFEST, strict_objects, with_parsed_manifest
 
@@ -71,7 +72,7 @@ def with_affected_manifest(requests: DataFrame, releases: DataFrame) -> DataFram
         "revision", F.when(action == "rollback", F.col("target_revision")).otherwise(F.col("revision"))
     )
     stored = lookup(addressed, releases.select(*REVISION, "manifest"), REVISION, "inner")
-    return self_contained.select(columns).unionByName(stored.select(columns))
+    return self_contained.select(columns).unionByName(rebalance(stored.select(columns)))
 
 
 def forbidden_actions(

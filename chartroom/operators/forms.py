@@ -7,7 +7,7 @@ from chartroom.functions.json_objects import json_number, json_string
 from chartroom.functions.nodes import INDEX_MARK, dotted_to_pointer, json_by_pointer, node_type, yaml_nodes
 from chartroom.functions.text import is_true
 from chartroom.scaling.keyed import lookup
-from chartroom.scaling.parallelism import spread
+from chartroom.scaling.parallelism import rebalance, spread
 from chartroom.scaling.scratch import materialize
 
 _FORM_KEYWORDS = ["form", "type", "title", "default", "hidden", "render", "sliderMin"]
@@ -45,7 +45,7 @@ def form_params(requests: DataFrame, fields: DataFrame) -> DataFrame:
 
     amount = F.nullifzero(F.regexp_replace("value_json", "[^0-9.]", "").try_cast("double"))
     return (
-        spread(lookup(with_values, forms, ["schema_id"], "inner"))
+        spread(rebalance(lookup(with_values, forms, ["schema_id"], "inner")))
         .withColumn("values", json_by_pointer(yaml_nodes("values_yaml")))
         .where(F.col("values").isNotNull())
         .select("op_id", F.inline(F.transform("form", filled)))

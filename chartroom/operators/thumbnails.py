@@ -6,19 +6,23 @@ as one file in the shared folder; callers should pass only icons that have no th
 
 import struct
 import zlib
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartroom.filesystem import Folder
 from chartroom.formats.images import PNG_SIGNATURE
 from chartroom.operators.icons import ICON_BOX, fitted
 from chartroom.scaling.parallelism import spread
-from chartroom.scaling.scratch import fresh_folder
+from chartroom.scaling.scratch import fresh_folder, materialize
 
 # A few bytes can declare a gigantic image. One with more pixels than this is not decoded.
 MAX_PIXELS = 4096 * 4096
 
+# Reading a folder lists it in the application's memory, so staged files are shared out over folders.
+FILES_PER_FOLDER = 100_000
 # With the second commit algorithm each task moves its own files into place, which is safe for scratch.
 _FILE_PER_ROW = {"maxRecordsPerFile": 1, "mapreduce.fileoutputcommitter.algorithm.version": 2}
 
@@ -44,14 +48,22 @@ def make_thumbnails(icons: DataFrame) -> DataFrame:
 
 
 def _resampled(icons: DataFrame) -> DataFrame:
-    """The thumbnails of the icons that Spark's image source can read."""
-    spark = icons.sparkSession
-    folder = fresh_folder(spark)
+    """The thumbnails of the icons that can be decoded, made from one folder of staged files at a time."""
+    spark, folder = icons.sparkSession, fresh_folder(icons.sparkSession)
+    n_folders = icons.count() // FILES_PER_FOLDER + 1
+    part = F.pmod(F.hash("icon_sha256"), F.lit(n_folders)).alias("part")
     # The text writer copies the bytes and adds a line feed, which decoders never get to.
-    spread(icons.select(F.col("content").cast("string"))).write.options(**_FILE_PER_ROW).text(folder)
-    written_bytes = F.substr("content", F.lit(1), F.col("length").cast("int") - 1)
+    files = spread(icons.select(part, F.col("content").cast("string")))
+    files.write.options(**_FILE_PER_ROW).partitionBy("part").text(folder)
+    parts = [materialize(_resample_files(spark, f"{folder}/part={number}")) for number in range(n_folders)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _resample_files(spark: SparkSession, folder: str) -> DataFrame:
+    Folder(spark, folder).create()
+    staged_bytes = F.substr("content", F.lit(1), F.col("length").cast("int") - 1)
     files = spark.read.format("binaryFile").load(folder)
-    sources = files.select(_file_name("path"), F.sha2(written_bytes, 256).alias("icon_sha256"))
+    sources = files.select(_file_name("path"), F.sha2(staged_bytes, 256).alias("icon_sha256"))
 
     images = spark.read.format("image").load(folder, dropInvalid=True).select("image.*")
     resample = F.udf(_thumbnail, "binary", useArrow=True)

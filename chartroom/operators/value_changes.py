@@ -15,7 +15,7 @@ from chartroom.functions.text import non_empty, or_empty
 from chartroom.keys import CHART, CHART_VERSION, RELEASE
 from chartroom.operators.releases import current_revisions
 from chartroom.scaling.keyed import lookup
-from chartroom.scaling.parallelism import spread
+from chartroom.scaling.parallelism import rebalance, spread
 from chartroom.scaling.scratch import materialize
 
 
@@ -43,12 +43,13 @@ def with_baseline(requests: DataFrame, releases: DataFrame, chart_files: DataFra
         *RELEASE, F.lit("upgrade").alias("action"), non_empty("config").alias("deployed")
     )
     defaults = chart_files.select(*CHART_VERSION, F.col("values_yaml").alias("defaults"))
-    return lookup(lookup(requests, deployed, [*RELEASE, "action"]), defaults, CHART_VERSION).select(
+    pairs = lookup(lookup(requests, deployed, [*RELEASE, "action"]), defaults, CHART_VERSION).select(
         "op_id",
         F.when(F.col("deployed").isNotNull(), "deployed").otherwise("defaults").alias("baseline"),
         or_empty(F.coalesce("deployed", "defaults")).alias("old_text"),
         or_empty("values_yaml").alias("new_text"),
     )
+    return rebalance(pairs)
 
 
 def diff_values(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -161,7 +162,7 @@ def _with_defaults(outdated: DataFrame, chart_files: DataFrame) -> DataFrame:
     for version, defaults in (("chart_version", "old_defaults"), ("latest_version", "new_defaults")):
         files = chart_files.select(*CHART, F.col("version").alias(version), F.col("values_yaml").alias(defaults))
         outdated = lookup(outdated, files, [*CHART, version])
-    return outdated
+    return rebalance(outdated)
 
 
 def _as_edits(changes: Column) -> Column:

@@ -1,8 +1,9 @@
 """The batch jobs: operators wired to the tables of a data folder.
 
 Every job is called as ``job(spark, input_dir)`` and returns its report as a DataFrame. Jobs that
-maintain tables also take ``output_dir``, and have published those tables when they return.
-Further options are keyword-only, and are the job's switches on the command line.
+maintain tables also take ``output_dir``, and have published those tables when they return. For the
+others, the command line publishes the report under the job's name. Further options are keyword-only,
+and are the job's switches on the command line.
 
 ``sql/`` states what many of the jobs compute in DuckDB's dialect; the tests compare the two.
 """

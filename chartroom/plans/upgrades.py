@@ -21,13 +21,17 @@ def release_updates(spark: SparkSession, input_dir: str, *, pick: str = "lowest"
     """Find which deployed releases are out of date, and which repository has the update.
 
     Where several repositories hold a release's chart, ``pick`` takes the one with the 'lowest' or
-    the 'highest' latest version.
+    the 'highest' latest version. The command line publishes the report as ``release_updates``.
     """
     return updates.release_updates(*read_tables(spark, input_dir, "releases", "charts"), pick)
 
 
 def upgrade_plan(spark: SparkSession, input_dir: str, *, deployer: str = DEFAULT_DEPLOYER) -> DataFrame:
-    """Plan the upgrade of every outdated release: its values, their validity, package and permissions."""
+    """Plan the upgrade of every outdated release: its values, their validity, package and permissions.
+
+    The permissions are those of ``deployer``. The command line publishes the report as
+    ``upgrade_plan``; nothing is applied to a cluster.
+    """
     releases, charts, chart_files, fetches, api_resources, grants = read_tables(
         spark, input_dir, "releases", "charts", *_CHECK_TABLES
     )

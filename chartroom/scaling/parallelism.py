@@ -1,4 +1,4 @@
-"""Keeping all cores busy when an input, or one of several jobs, is too small to do so by itself."""
+"""Keeping all cores busy where Spark's sizing of tasks by bytes would not."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +24,16 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if tasks < 2 or size >= cores * AMPLE_BYTES_PER_CORE else frame.repartition(tasks)
 
 
+def rebalance(joined: DataFrame) -> DataFrame:
+    """Even out the rows of a join before their documents are parsed.
+
+    Spark splits a hot key's partition only from hundreds of megabytes on. That suits the join, but
+    is far too much for one task to parse. Small inputs are left to :func:`spread`.
+    """
+    cores = joined.sparkSession.sparkContext.defaultParallelism
+    return joined.hint("rebalance") if _input_bytes(joined) >= cores * AMPLE_BYTES_PER_CORE else joined
+
+
 def side_by_side(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
     """Like ``map``, for an action that runs Spark jobs, with all the calls under way at once."""
     with ThreadPoolExecutor() as pool:

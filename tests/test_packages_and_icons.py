@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 
+from chartroom.operators import thumbnails
 from chartroom.operators.templates import render_default_manifests
 from chartroom.plans import ingest, sync
 from chartroom.plans.catalog import audit_packages
@@ -125,7 +126,8 @@ def test_a_package_must_be_the_listed_one(spark, tmp_path):
     assert verdicts == {path: verdict for path, (_, verdict) in listings.items()}
 
 
-def test_every_sample_icon_gets_a_png_of_its_fitted_size(spark, sample_dir):
+def test_every_sample_icon_gets_a_png_of_its_fitted_size(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(thumbnails, "FILES_PER_FOLDER", 10)
     expected = [
         (*row[:3], ("image/png", row[6:8])) for row in catalog.sync_chart_icons(Tables(sample_dir)) if row[3] == "image"
     ]
