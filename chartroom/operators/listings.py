@@ -195,21 +195,15 @@ def _listing(whole_catalog: Column, with_mirrors: Column) -> Column:
 
 def _numbered_listings(charts: DataFrame, listings: DataFrame) -> DataFrame:
     """The charts of the given listings, numbered through all of them, one listing after another."""
-    memberships = F.array(
-        *(
-            _listing(F.lit(whole_catalog), F.lit(with_mirrors))
-            for whole_catalog in (True, False)
-            for with_mirrors in (True, False)
-        )
-    )
-    members = charts.withColumn("latest_digest", mirror_key()).select(
-        *CHART, "latest_digest", F.explode(memberships).alias("listing")
-    )
-    # Where mirrors are shown, a chart is grouped with nothing but itself.
-    own_group = F.when(F.col("listing.with_mirrors"), F.struct(*CHART))
-    asked = lookup(members, listings, ["listing"], "left_semi").withColumn("own_group", own_group)
-    shown = hide_mirrors(asked, within=["listing", "own_group"]).select("listing", *CHART)
-    return numbered(shown, "listing", *LISTING_ORDER)[0]
+
+    def members(with_mirrors: bool) -> DataFrame:
+        own_listings = F.array(*(_listing(F.lit(whole), F.lit(with_mirrors)) for whole in (True, False)))
+        rows = digested.select(*CHART, "latest_digest", F.explode(own_listings).alias("listing"))
+        return lookup(rows, listings, ["listing"], "left_semi")
+
+    digested = charts.withColumn("latest_digest", mirror_key())
+    shown = members(with_mirrors=True).unionByName(hide_mirrors(members(with_mirrors=False), within=["listing"]))
+    return numbered(shown.select("listing", *CHART), "listing", *LISTING_ORDER)[0]
 
 
 def _effective_page_size(page_size: Column, total: Column) -> Column:

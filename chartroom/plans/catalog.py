@@ -35,7 +35,7 @@ def list_charts(
     Publishes all pages, or only ``page``, as ``chart_listing``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        charts = space.read("charts")
+        charts = space.read_input("charts")
         if repo_namespace:
             charts = charts.where(F.col("repo_namespace") == repo_namespace)
         if repo_name:
@@ -124,7 +124,7 @@ def catalog_report(
     Publishes it as ``catalog_report``. Maintainers in ``github_repos`` link to their GitHub account.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        space.write(catalog_report=listings.catalog_report(space.read("charts"), github_repos))
+        space.write(catalog_report=listings.catalog_report(space.read_input("charts"), github_repos))
     return space.read("catalog_report")
 
 

@@ -19,7 +19,7 @@ def parse_indexes(spark: SparkSession, input_dir: str, output_dir: str | None =
     Publishes ``index_entries``, and ``invalid_indexes`` with the reason for each.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        entries = indexes.index_entries(indexes.latest_listings(space.read("index_fetches")))
+        entries = indexes.index_entries(indexes.latest_listings(space.read_input("index_fetches")))
         written = space.write_split(entries, "index_entries", "invalid_indexes", F.col("error"))
     details = ["version", "app_version", "digest", "description", "urls", "keywords", "created", "deprecated"]
     return written.select(*CHART, "entry_pos", *details, "error")
@@ -41,7 +41,7 @@ def unpack_packages(
     Publishes ``package_members`` with the files' contents, and ``corrupt_packages``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        downloads = folders.read_package_folder(spark, package_dir) if package_dir else space.read("downloads")
+        downloads = folders.read_package_folder(spark, package_dir) if package_dir else space.read_input("downloads")
         members = packages.package_members(packages.downloaded_packages(downloads))
         written = space.write_split(members, "package_members", "corrupt_packages", F.col("error"))
     return written.drop("content", "problem")
@@ -65,7 +65,7 @@ def read_cluster_lists(
     """
     summary = ["kind", "namespace", "name", "page_id", "item_pos", "copies", "n_labels", "n_conditions"]
     with Workspace(spark, input_dir, output_dir) as space:
-        pages = folders.read_export_folder(spark, export_dir) if export_dir else space.read("cluster_lists")
+        pages = folders.read_export_folder(spark, export_dir) if export_dir else space.read_input("cluster_lists")
         space.write_split(
             cluster_lists.object_inventory(pages),
             "cluster_objects",
@@ -93,8 +93,8 @@ def migrate_catalog_documents(spark: SparkSession, input_dir: str, output_dir: s
     space = Workspace(spark, input_dir, output_dir)
     chart_dir, file_dir = space.export_path("chart_documents"), space.export_path("file_documents")
     exports = {
-        chart_dir: catalog_documents.chart_documents(space.read("charts")),
-        file_dir: catalog_documents.file_documents(space.read("chart_files")),
+        chart_dir: catalog_documents.chart_documents(space.read_input("charts")),
+        file_dir: catalog_documents.file_documents(space.read_input("chart_files")),
     }
     side_by_side(spark, catalog_documents.write_documents, exports.values(), exports)
     return load_catalog_documents(spark, input_dir, space.output_dir, chart_dir=chart_dir, file_dir=file_dir)

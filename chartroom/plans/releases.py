@@ -55,7 +55,7 @@ def normalize_releases(spark: SparkSession, input_dir: str, output_dir: str | No
     """
     identity = ["namespace", "record_name", "release_name", "revision"]
     with Workspace(spark, input_dir, output_dir) as space:
-        records = cluster_objects(space.read("cluster_lists"), "ReleaseRecord")
+        records = cluster_objects(space.read_input("cluster_lists"), "ReleaseRecord")
         converted = space.write_split(
             releases.normalize_releases(records),
             "normalized_releases",

@@ -23,8 +23,8 @@ def validate_repos(
     Publishes the report as ``repo_validation``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        fetches = read_index_folder(spark, index_dir) if index_dir else space.read("index_fetches")
-        space.write(repo_validation=repositories.validate_repos(space.read("repos"), fetches))
+        fetches = read_index_folder(spark, index_dir) if index_dir else space.read_input("index_fetches")
+        space.write(repo_validation=repositories.validate_repos(space.read_input("repos"), fetches))
     return space.read("repo_validation")
 
 
@@ -57,10 +57,10 @@ def delete_repos(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Delete the repositories that a logged request names, with all their charts and files.
 
     Publishes ``repos``, ``charts`` and ``chart_files`` in one commit, so no reader finds a chart
-    whose repository is gone.
+    whose repository is gone. Like a sync, it starts from those in the output folder once they exist.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        requests = space.read("catalog_requests")
+        requests = space.read_input("catalog_requests")
         doomed = materialize(requests.where(F.col("action") == "delete_repo").select(*REPO).distinct())
         before = {name: space.read(name) for name in ("repos", "charts", "chart_files")}
         space.write(**{name: without_repos(table, doomed) for name, table in before.items()})
@@ -79,7 +79,7 @@ def reconcile_sync_jobs(
     Publishes the list as ``sync_job_actions``; nothing is applied to a cluster.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        cron_jobs = cluster_objects(space.read("cluster_lists"), "CronJob")
-        actions = repositories.reconcile_sync_jobs(space.read("repos"), cron_jobs, system_namespace)
+        cron_jobs = cluster_objects(space.read_input("cluster_lists"), "CronJob")
+        actions = repositories.reconcile_sync_jobs(space.read_input("repos"), cron_jobs, system_namespace)
         space.write(sync_job_actions=actions)
     return space.read("sync_job_actions")

@@ -20,7 +20,7 @@ def manifest_objects(spark: SparkSession, input_dir: str, output_dir: str | None
     Publishes ``manifest_objects`` with each object's body as JSON, and ``invalid_manifests``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        objects = resources.manifest_objects(space.read("releases"))
+        objects = resources.manifest_objects(space.read_input("releases"))
         written = space.write_split(objects, "manifest_objects", "invalid_manifests", F.col("error"))
     return written.drop("body", "problem")
 
@@ -96,7 +96,7 @@ def release_overview(spark: SparkSession, input_dir: str, output_dir: str | None
     Publishes it as ``release_overview``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        inputs = map(space.read, ("releases", "watch_events", "charts"))
+        inputs = map(space.read_input, ("releases", "watch_events", "charts"))
         space.write(release_overview=overviews.release_overview(*inputs))
     return space.read("release_overview")
 

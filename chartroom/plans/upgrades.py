@@ -47,9 +47,9 @@ def admit_release_requests(spark: SparkSession, input_dir: str, output_dir: str
     Publishes ``accepted_requests``, and ``refused_requests`` with the reason for each.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        requests = pending_ops(space.read("release_ops"), *DEPLOY_ACTIONS)
-        candidates = preflight.admission_candidates(requests, space.read("releases"))
-        checked = preflight.with_checks(candidates, ["op_id"], *map(space.read, _CHECK_TABLES))
+        requests = pending_ops(space.read_input("release_ops"), *DEPLOY_ACTIONS)
+        candidates = preflight.admission_candidates(requests, space.read_input("releases"))
+        checked = preflight.with_checks(candidates, ["op_id"], *map(space.read_input, _CHECK_TABLES))
         refused = F.col("verdict") != "accepted"
         answers = space.write_split(
             preflight.admission_answers(checked), "accepted_requests", "refused_requests", refused
@@ -70,7 +70,7 @@ def upgrade_failure_risk(
     as ``upgrade_risk_quality``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        examples = materialize(upgrade_risk.upgrade_examples(logged_ops(space.read("release_ops"), "upgrade")))
+        examples = materialize(upgrade_risk.upgrade_examples(logged_ops(space.read_input("release_ops"), "upgrade")))
         finished = F.col("failed").isNotNull()
         trains = finished & (F.col("requested_at") < F.lit(training_end).cast("timestamp"))
         space.write(upgrade_risk_model=upgrade_risk.fit_weights(examples.where(trains)))

@@ -32,7 +32,7 @@ DEFAULT_SETTINGS = MappingProxyType(
 def flatten_values(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the configuration of every revision into one row per node, published as ``value_nodes``."""
     with Workspace(spark, input_dir, output_dir) as space:
-        space.write(value_nodes=values.flatten_values(space.read("releases"), REVISION, "config"))
+        space.write(value_nodes=values.flatten_values(space.read_input("releases"), REVISION, "config"))
     return space.read("value_nodes").drop("address", "ordinal")
 
 
@@ -97,8 +97,8 @@ def validate_values(spark: SparkSession, input_dir: str, output_dir: str | None
     of those schemas that only :func:`validate_values_full_schema` looks at.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        chart_files = space.read("chart_files")
-        requests = _requests_with_schema(space.read("release_ops"), chart_files)
+        chart_files = space.read_input("chart_files")
+        requests = _requests_with_schema(space.read_input("release_ops"), chart_files)
         rules = materialize(validation.schema_rules(requests, chart_files))
         findings = materialize(validation.check_values(requests, ["op_id"], rules))
         space.write(

@@ -51,7 +51,8 @@ def with_preceding(
     scanned = _scan(cold, key, value, name)
     if hot is None:
         return scanned
-    sliced = materialize(hot.withColumns({"_slice": F.shiftright("_id", slice_bits), "_value": value}))
+    # No slice could split the copies of one row, so those are merged first.
+    sliced = materialize(hot.distinct().withColumns({"_slice": F.shiftright("_id", slice_bits), "_value": value}))
     carried = F.col("_value")
     seeds = (
         sliced.groupBy(*key, "_slice")

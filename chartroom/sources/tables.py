@@ -73,18 +73,29 @@ class CommitLog:
         return bisect_left(range(bound), True, key=is_missing)
 
 
+class Snapshot:
+    """The tables of a data folder as of one commit, whatever is published there meanwhile."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._published = CommitLog(spark, folder).tables
+
+    def read(self, name: str) -> DataFrame:
+        if name in self._published:
+            return self._published[name].load(self._spark, self._folder)
+        if name not in TABLES:
+            raise KeyError(f"no table {name!r} has been published in {self._folder}")
+        return self._spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The current version of a table in a data folder."""
-    return read_tables(spark, folder, name)[0]
+    return Snapshot(spark, folder).read(name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables of a data folder, all as of the same commit."""
-    published = CommitLog(spark, folder).tables
-    return [
-        published[name].load(spark, folder) if name in published else _read_plain(spark, folder, name)
-        for name in names
-    ]
+    return list(map(Snapshot(spark, folder).read, names))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -106,11 +117,5 @@ def stream_table(
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def _read_plain(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    if name not in TABLES:
-        raise KeyError(f"no table {name!r} has been published in {folder}")
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
-
-
 def _commit_name(number: int) -> str:
     return f"{number:010d}.json"

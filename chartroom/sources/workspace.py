@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartroom.filesystem import Folder
 from chartroom.scaling.parallelism import side_by_side
 from chartroom.scaling.scratch import fresh_folder
-from chartroom.sources.tables import REMOVED, CommitLog, StoredTable, read_table
+from chartroom.sources.tables import REMOVED, CommitLog, Snapshot, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -31,8 +31,8 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
-        self.input_dir = input_dir
         self.output_dir = output_dir or fresh_folder(spark)
+        self._input = Snapshot(spark, input_dir)
         self._log = CommitLog(spark, self.output_dir)
         self._staged: dict[str, StoredTable] = {}
 
@@ -56,7 +56,7 @@ class Workspace:
 
     def read_input(self, name: str) -> DataFrame:
         """A table as the input folder has it, whatever earlier runs wrote."""
-        return read_table(self.spark, self.input_dir, name)
+        return self._input.read(name)
 
     def write(self, **tables: DataFrame) -> None:
         """Replace tables. They are written side by side, as independent Spark jobs."""

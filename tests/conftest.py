@@ -49,7 +49,7 @@ def in_background(spark, request):
     Small jobs mostly wait for planning, so running a few at once shortens the suite a lot.
     """
     tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
-    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests if "job" in test.callspec.params)
     pool = ThreadPoolExecutor(4)
     yield lambda work: {job: pool.submit(work, job) for job in jobs}
     pool.shutdown(cancel_futures=True)

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from concurrent.futures import wait
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from chartroom.jobs import JOBS
 from chartroom.sources.tables import CommitLog
+from chartroom.sources.workspace import Workspace
 from tests import awkward
 from tests.bruteforce import catalog, releases
 from tests.bruteforce.tables import Tables
@@ -37,28 +39,44 @@ def deliver(folder: Path, log: str, rows) -> None:
     pq.write_table(rows, arrivals / f"part-{len(list(arrivals.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize(("job", "log"), STREAMED_LOGS.items())
-def test_shuffled_batches_and_a_crash_after_a_commit(spark, data_dir, tmp_path, monkeypatch, job, log):
-    shutil.copy(f"{data_dir}/releases.parquet", tmp_path)
-    rows = pq.read_table(f"{data_dir}/{log}.parquet")
-    order = random.Random(5).sample(range(len(rows)), len(rows))
-    parts = [rows.take(order[number::3]) for number in range(3)]
-
-    def run():
-        return JOBS[job](spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
-
-    def commit_then_crash(commit_log, tables, commit=CommitLog.commit):
-        commit(commit_log, tables)
-        raise ConnectionError
-
-    deliver(tmp_path, log, parts[0])
-    run()
-    deliver(tmp_path, log, parts[1])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(CommitLog, "commit", commit_then_crash)
-        run()
-    deliver(tmp_path, log, parts[2])
-    assert_same_rows(run(), expected_rows(data_dir, job))
+@pytest.fixture(scope="module")
+def rough_runs(spark, data_dir, tmp_path_factory, in_background):
+    """Each stream's result after three shuffled batches, the second of which crashed right after its commit."""
+    doomed_folders, base = set(), tmp_path_factory.mktemp("streams")
+
+    def commit_then_crash(space, *error, commit=Workspace.__exit__):
+        commit(space, *error)
+        if space.output_dir in doomed_folders:
+            raise ConnectionError
+
+    def run_roughly(job: str):
+        folder, log = base / job, STREAMED_LOGS[job]
+        folder.mkdir()
+        shutil.copy(f"{data_dir}/releases.parquet", folder)
+        rows = pq.read_table(f"{data_dir}/{log}.parquet")
+        order = random.Random(5).sample(range(len(rows)), len(rows))
+
+        def deliver_and_run(part: int):
+            deliver(folder, log, rows.take(order[part::3]))
+            return JOBS[job](spark, str(folder), str(folder / "out"), files_per_batch=1)
+
+        deliver_and_run(0)
+        doomed_folders.add(str(folder / "out"))
+        with pytest.raises(StreamingQueryException, match="ConnectionError"):
+            deliver_and_run(1)
+        doomed_folders.remove(str(folder / "out"))
+        return deliver_and_run(2)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Workspace, "__exit__", commit_then_crash)
+        runs = in_background(run_roughly)
+        wait(runs.values())
+    return runs
+
+
+@pytest.mark.parametrize("job", STREAMED_LOGS)
+def test_shuffled_batches_and_a_crash_after_a_commit(rough_runs, data_dir, job):
+    assert_same_rows(rough_runs[job].result(), expected_rows(data_dir, job))
 
 
 @pytest.mark.parametrize(("job", "log"), STREAMED_LOGS.items())
