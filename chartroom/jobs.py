@@ -1,4 +1,4 @@
-"""Every job by name."""
+"""Every job by name. A job is a public function of the modules below that takes (spark, input_dir)."""
 
 import inspect
 from collections.abc import Callable
@@ -22,10 +22,8 @@ from chartroom.streaming import catalog as catalog_streams
 from chartroom.streaming import cluster as cluster_streams
 from chartroom.streaming import operations as operation_streams
 
-_MODULES = (
-    *(fetch, ingest, sync, repositories, catalog, releases, upgrades, resources, access, values, services),
-    *(catalog_streams, cluster_streams, operation_streams),
-)
+_BATCH_MODULES = (fetch, ingest, sync, repositories, catalog, releases, upgrades, resources, access, values, services)
+_STREAM_MODULES = (catalog_streams, cluster_streams, operation_streams)
 
 
 def _is_job(name: str, member: object) -> bool:
@@ -35,5 +33,8 @@ def _is_job(name: str, member: object) -> bool:
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member for module in _MODULES for name, member in vars(module).items() if _is_job(name, member)
+    name: member
+    for module in _BATCH_MODULES + _STREAM_MODULES
+    for name, member in vars(module).items()
+    if _is_job(name, member)
 }

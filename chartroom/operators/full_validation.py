@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from chartroom.functions.assertions import violation_message, violation_path
 from chartroom.functions.json_objects import json_string, to_json_string
 from chartroom.functions.nodes import INDEX_MARK, escape_key, pointer
-from chartroom.functions.text import is_regex, is_true
+from chartroom.functions.text import is_blank, is_regex, is_true
 from chartroom.operators.validation import document_nodes, is_schema_root
 from chartroom.scaling.keyed import lookup
+from chartroom.scaling.parallelism import side_by_side
 from chartroom.scaling.scratch import materialize
 
 # Keywords whose argument is one subschema, and those with several; ``items`` can be either.
@@ -36,35 +37,45 @@ def check_all_keywords(documents: DataFrame, key: Sequence[str], keywords: DataF
 
     References within a schema are followed. One that leads elsewhere is reported as a violation.
     """
-    keywords = materialize(_with_siblings(keywords))
-    links = materialize(_links(keywords))
-    nodes = materialize(document_nodes(documents, key))
+    parsed = [_with_siblings(keywords), document_nodes(documents, key)]
+    keywords, nodes = side_by_side(documents.sparkSession, materialize, parsed)
 
     readable = keywords.where(is_schema_root()).select("schema_id", "location").distinct()
-    roots = lookup(nodes.where(F.coalesce("address", F.lit("")) == ""), readable, ["schema_id"])
-    unchecked = F.when(F.col("skipped"), "skipped").when(F.concat("address", "location").isNull(), "unreadable")
-    levels = [
-        roots.where(unchecked.isNull()).select(
-            *key,
-            *("schema_id", "address", "json", "children", "location"),
-            F.array().cast(_TRAIL).alias("trail"),
-            F.array("location").alias("seen"),
-            F.lit(None).cast("string").alias("dead_end"),
-        )
-    ]
-    while not levels[-1].isEmpty():
-        levels.append(materialize(_descend(levels[-1], key, links, nodes)))
-    visits = reduce(DataFrame.unionByName, levels)
-
-    failures = _failures(visits, key, keywords)
-    deepest = visits.agg(F.max(F.size("trail"))).first()[0] or 0
-    settled = failures.where(F.size("trail") == deepest)
+    roots = lookup(nodes.where(is_blank("address")), readable, ["schema_id"])
+    unreadable = F.col("address").isNull() | F.col("location").isNull()
+    unchecked = F.when(F.col("skipped"), "skipped").when(unreadable, "unreadable")
+
+    visits = _all_visits(roots.where(unchecked.isNull()), key, materialize(_links(keywords)), nodes)
+    violations = _through_gates(visits, _failures(visits, key, keywords), key)
+    return roots.select(*key, unchecked.alias("unchecked")).unionByName(violations, allowMissingColumns=True)
+
+
+def _all_visits(roots: DataFrame, key: Sequence[str], links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Go down from the roots, level by level.
+
+    ``seen`` lists the subschemas passed since the visit last moved to another node. ``dead_end`` is
+    the keyword that led it to a subschema that no value can satisfy.
+    """
+    start = {
+        "trail": F.array().cast(_TRAIL),
+        "seen": F.array("location"),
+        "dead_end": F.lit(None).cast("string"),
+    }
+    levels = [roots.select(*key, "schema_id", "address", "json", "children", "location").withColumns(start)]
+    while not (deeper := materialize(_descend(levels[-1], key, links, nodes))).isEmpty():
+        levels.append(deeper)
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _through_gates(visits: DataFrame, failures: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Go back up from the innermost gates, and give the failures that count against a whole document."""
+    gates_open = F.size("trail")
+    deepest = visits.agg(F.max(gates_open)).first()[0] or 0
+    settled = failures.where(gates_open == deepest)
     for depth in range(deepest, 0, -1):
-        gates = _failed_gates(visits.where(F.size("trail") == depth), settled, key)
-        settled = materialize(failures.where(F.size("trail") == depth - 1).unionByName(gates))
-    return roots.select(*key, unchecked.alias("unchecked")).unionByName(
-        settled.drop("trail"), allowMissingColumns=True
-    )
+        failed_gates = _failed_gates(visits.where(gates_open == depth), settled, key)
+        settled = materialize(failures.where(gates_open == depth - 1).unionByName(failed_gates))
+    return settled.drop("trail")
 
 
 def _with_siblings(keywords: DataFrame) -> DataFrame:
@@ -134,7 +145,7 @@ def _descend(visits: DataFrame, key: Sequence[str], links: DataFrame, nodes: Dat
     moves = (
         lookup(visits.drop("dead_end"), links, ["schema_id", "location"], "inner")
         .withColumn("child", F.explode(_selected_children()))
-        # References can go round in a circle without ever reaching a deeper node.
+        # References can form a circle without ever reaching a deeper node.
         .where(~(stays & is_true(F.array_contains("seen", F.col("target")))))
         .withColumns(
             {

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from chartroom import cli
@@ -67,3 +70,8 @@ def test_settings_are_key_value_pairs():
     assert cli.build_parser().parse_args(command).conf == [("a", "b=c")]
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args([*command, "--conf", "bare"])
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE) == list(JOBS)
