@@ -4,14 +4,9 @@ import pytest
 
 from chartroom.jobs import JOBS
 from chartroom.plans.statements import job_statements
-from tests.bruteforce import catalog, releases, values
-from tests.bruteforce.tables import Tables
+from tests.expected import BRUTE_FORCE, expected_rows
 from tests.support import assert_same_rows, sql_result
 
-BRUTE_FORCE = {
-    name: function for module in (catalog, releases, values) for name, function in vars(module).items() if name in JOBS
-}
-
 
 @pytest.fixture(scope="module")
 def reports(spark, data_dir, in_background):
@@ -27,6 +22,6 @@ def test_job_agrees_with_sql(reports, data_dir, job):
 
 @pytest.mark.parametrize("job", BRUTE_FORCE)
 def test_job_agrees_with_brute_force(reports, data_dir, job):
-    expected = list(BRUTE_FORCE[job](Tables(data_dir)))
+    expected = expected_rows(data_dir, job)
     assert expected
     assert_same_rows(reports[job].result().to_pylist(), expected)

@@ -14,9 +14,9 @@ from chartroom.jobs import JOBS
 from chartroom.sources.tables import CommitLog
 from chartroom.sources.workspace import Workspace
 from tests import awkward
-from tests.bruteforce import catalog, releases
 from tests.bruteforce.tables import Tables
-from tests.support import arrow_table, assert_same_rows, column, sql_result
+from tests.expected import expected_rows
+from tests.support import arrow_table, assert_same_rows, column
 
 STREAMED_LOGS = {
     "stream_catalog_sync": "index_fetches",
@@ -28,11 +28,6 @@ STREAMED_LOGS = {
 }
 
 
-def expected_rows(data_dir: str, job: str):
-    brute_force = getattr(catalog, job, None) or getattr(releases, job, None)
-    return brute_force(Tables(data_dir)) if brute_force else sql_result(data_dir, job)
-
-
 def deliver(folder: Path, log: str, rows) -> None:
     arrivals = folder / f"{log}.parquet"
     arrivals.mkdir(exist_ok=True)
