@@ -4,6 +4,8 @@ from collections import defaultdict
 
 from chartroom.formats.json_text import Tree, canonical_json, read_json
 
+LINES_PER_BLOCK = 1 << 14
+
 
 def apply_edit(root: dict, op: str | None, path: list | None, value_json: str | None) -> None:
     """Make one 'set' or 'delete' in place. An edit that makes no sense changes nothing."""
@@ -39,15 +41,24 @@ def apply_edit(root: dict, op: str | None, path: list | None, value_json: str |
 
 
 def common_line_count(old_lines: list[str], new_lines: list[str]) -> int:
-    """The length of a longest common subsequence, by the bit-parallel method of Hyyrö (2004)."""
-    places = defaultdict(int)
-    for place, line in enumerate(old_lines):
-        places[line] |= 1 << place
-    unmatched = every_place = (1 << len(old_lines)) - 1
-    for line in new_lines:
-        matched = unmatched & places.get(line, 0)
-        unmatched = ((unmatched + matched) | (unmatched - matched)) & every_place
-    return len(old_lines) - unmatched.bit_count()
+    """The length of a longest common subsequence, by the bit-parallel method of Hyyrö (2004).
+
+    The old lines are taken a block at a time, which bounds the memory. All that one block passes to
+    the next is the carry of each new line's addition.
+    """
+    common, carries = 0, [0] * len(new_lines)
+    for start in range(0, len(old_lines), LINES_PER_BLOCK):
+        block = old_lines[start : start + LINES_PER_BLOCK]
+        places = defaultdict(int)
+        for place, line in enumerate(block):
+            places[line] |= 1 << place
+        unmatched = every_place = (1 << len(block)) - 1
+        for number, line in enumerate(new_lines):
+            matched = unmatched & places.get(line, 0)
+            total = unmatched + matched + carries[number]
+            unmatched, carries[number] = (total | (unmatched - matched)) & every_place, total >> len(block)
+        common += len(block) - unmatched.bit_count()
+    return common
 
 
 def _slot(parent: Tree, step: str) -> str | int | None:

@@ -95,6 +95,16 @@ def json_by_pointer(nodes: Column) -> Column:
     )
 
 
+def with_json_at(items: Column, document: Column, name: str) -> Column:
+    """Give each struct of an array the JSON at its ``path`` in a :func:`json_by_pointer`, as field ``name``.
+
+    The paths must be distinct. They are paired by hash, since each lookup in a map would scan it.
+    """
+    by_path = F.map_from_entries(F.transform(items, lambda item: F.struct(item["path"], item)))
+    paired = F.map_zip_with(by_path, document, lambda _, item, json: item.withField(name, json))
+    return F.array_compact(F.map_values(paired))
+
+
 def differences(old_nodes: Column, new_nodes: Column) -> Column:
     """The highest nodes at which two documents differ; null if either document is.
 

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.functions.json_objects import json_number, json_string
-from chartroom.functions.nodes import INDEX_MARK, dotted_to_pointer, json_by_pointer, node_type, yaml_nodes
+from chartroom.functions.nodes import (
+    INDEX_MARK,
+    dotted_to_pointer,
+    json_by_pointer,
+    node_type,
+    with_json_at,
+    yaml_nodes,
+)
 from chartroom.functions.text import is_true
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.parallelism import rebalance, spread
@@ -39,7 +46,7 @@ def form_params(requests: DataFrame, fields: DataFrame) -> DataFrame:
     with_values = requests.where(F.col("values_yaml") != "").select("op_id", "schema_id", "values_yaml")
 
     def filled(field: Column) -> Column:
-        current = F.nullif(F.try_element_at("values", field["path"]), F.lit("null"))
+        current = F.nullif(field["current"], F.lit("null"))
         hidden = is_true(F.try_element_at("values", field["hidden_by"]) == field["hidden_at"])
         return field.withField("value_json", F.coalesce(current, field["default"])).withField("hidden", hidden)
 
@@ -48,7 +55,7 @@ def form_params(requests: DataFrame, fields: DataFrame) -> DataFrame:
         spread(rebalance(lookup(with_values, forms, ["schema_id"], "inner")))
         .withColumn("values", json_by_pointer(yaml_nodes("values_yaml")))
         .where(F.col("values").isNotNull())
-        .select("op_id", F.inline(F.transform("form", filled)))
+        .select("op_id", F.inline(F.transform(with_json_at(F.col("form"), F.col("values"), "current"), filled)))
         .select(
             "op_id",
             "path",

@@ -28,6 +28,7 @@ from chartroom.scaling.scratch import materialize
 _ONE_SUBSCHEMA = "items additionalItems additionalProperties contains propertyNames not if then else".split()
 _MANY_SUBSCHEMAS = "properties patternProperties dependencies allOf anyOf oneOf".split()
 
+_CHILDREN = "map<string, string>"
 _TRAIL = "array<struct<address string, location string, gate string, branch string>>"
 _ERROR = ["path", "keyword", "message"]
 
@@ -79,13 +80,15 @@ def _through_gates(visits: DataFrame, failures: DataFrame, key: Sequence[str]) -
 
 
 def _with_siblings(keywords: DataFrame) -> DataFrame:
-    """Add what some keywords need to know of the others in their subschema."""
-    keyword, argument = F.col("keyword"), F.col("argument")
+    """Add what ``additionalProperties`` and ``additionalItems`` need to know of the keywords beside them."""
+    keyword, argument, names = F.col("keyword"), F.col("argument"), F.map_keys("members")
 
     def sibling(condition: Column, value: Column) -> Column:
         return F.max(F.when(condition, value)).over(Window.partitionBy("schema_id", "location"))
 
-    names = F.map_keys("members")
+    def names_beside_additional(wanted: str) -> Column:
+        return F.when(keyword == "additionalProperties", F.coalesce(sibling(keyword == wanted, names), F.array()))
+
     is_reference = (keyword == "$ref") & argument.startswith('"')
     # {"dependencies": {"a": ["b"]}} means the same as {"dependencies": {"a": {"required": ["b"]}}}.
     is_dependency = F.col("location").rlike(r"/dependencies/[^/]*\z") & keyword.startswith(INDEX_MARK)
@@ -95,8 +98,8 @@ def _with_siblings(keywords: DataFrame) -> DataFrame:
             "keyword": F.when(is_dependency, "required").otherwise(keyword),
             # Beside a reference, all other keywords are ignored.
             "usable": F.col("usable") & (is_reference | sibling(is_reference, argument).isNull()),
-            "declared": F.coalesce(sibling(keyword == "properties", names), F.array()),
-            "patterns": F.filter(sibling(keyword == "patternProperties", names), lambda name: is_regex(name)),
+            "declared": names_beside_additional("properties"),
+            "patterns": F.filter(names_beside_additional("patternProperties"), is_regex),
             "n_positional": sibling((keyword == "items") & argument.startswith("["), F.size(names)),
         }
     )
@@ -112,9 +115,10 @@ def _links(keywords: DataFrame) -> DataFrame:
     )
     listed = (
         sources.where(has_many)
+        .withColumn("target", _child_address(address, argument, F.lit("")))
         .select("*", F.explode("members").alias("name", "subschema"))
-        .where((via != "patternProperties") | F.array_contains("patterns", F.col("name")))
-        .withColumn("target", _child_address(address, argument, F.col("name")))
+        .where((via != "patternProperties") | is_regex("name"))
+        .withColumn("target", F.concat("target", escape_key(F.col("name"))))
     )
     destinations = keywords.select(
         "schema_id",
@@ -133,6 +137,7 @@ def _links(keywords: DataFrame) -> DataFrame:
         .unionByName(referenced)
         .withColumn("dead_end", F.when(is_dead_end, via))
         .select("schema_id", "location", via, "name", "target", "dead_end", "declared", "patterns", "n_positional")
+        .withColumn("probe", F.when(via == "properties", _property_probe(F.col("name"))).otherwise(""))
     )
 
 
@@ -143,7 +148,7 @@ def _descend(visits: DataFrame, key: Sequence[str], links: DataFrame, nodes: Dat
     gate = F.when(via.isin("if", "then", "else"), "if").when(via.isin("anyOf", "oneOf", "not", "contains"), via)
     branch = F.struct("address", "location", gate.alias("gate"), F.coalesce(child, "name").alias("branch"))
     moves = (
-        lookup(visits.drop("dead_end"), links, ["schema_id", "location"], "inner")
+        lookup(_probes(visits.drop("dead_end")), links, ["schema_id", "location", "probe"], "inner")
         .withColumn("child", F.explode(_selected_children()))
         # References can form a circle without ever reaching a deeper node.
         .where(~(stays & is_true(F.array_contains("seen", F.col("target")))))
@@ -168,6 +173,25 @@ def _descend(visits: DataFrame, key: Sequence[str], links: DataFrame, nodes: Dat
     )
 
 
+def _probes(visits: DataFrame) -> DataFrame:
+    """Each visit whole, for the links that look at its node, and without content once per key of an object.
+
+    So a key finds its own entry in ``properties``, and no object is paired with all of them.
+    """
+
+    def probe(text: Column, json: Column, children: Column) -> Column:
+        return F.struct(text.alias("probe"), json.alias("json"), children.alias("children"))
+
+    keys = F.coalesce(F.when(F.col("json").startswith("{"), F.map_keys("children")), F.array())
+    per_key = F.transform(keys, lambda name: probe(_property_probe(name), F.lit("{}"), F.lit(None).cast(_CHILDREN)))
+    whole = probe(F.lit(""), F.col("json"), F.col("children"))
+    return visits.select(*visits.drop("json", "children").columns, F.inline(F.concat(F.array(whole), per_key)))
+
+
+def _property_probe(name: Column) -> Column:
+    return F.concat(F.lit("/"), name)
+
+
 def _selected_children() -> Column:
     """The keys of the children that a link applies to; [null] for the node itself."""
     via, name, keys = F.col("via"), F.col("name"), F.map_keys("children")
@@ -181,7 +205,7 @@ def _selected_children() -> Column:
     items = F.when(name == via, keys).when(is_present, F.array(name))
     past_positional = F.filter(keys, lambda _, index: index >= F.col("n_positional"))
     return (
-        F.when(via == "properties", F.when(in_object & is_present, F.array(name)))
+        F.when(via == "properties", F.array(name))
         .when(via == "patternProperties", F.when(in_object, F.filter(keys, lambda key: F.rlike(key, name))))
         .when(via == "additionalProperties", F.when(in_object, undeclared))
         .when(via == "propertyNames", F.when(in_object, keys))

@@ -140,10 +140,8 @@ def catalog_changes(charts: DataFrame, inspected: DataFrame) -> DataFrame:
         .when(F.col("live").isNotNull(), "deprecated")
         .otherwise("gone")
     )
-    entries = sides.select(
-        *CHART,
-        chart_change.alias("chart_change"),
-        F.inline(F.flatten(F.array_compact(F.array("old", "new")))),
+    entries = sides.withColumn("chart_change", chart_change).select(
+        *CHART, "chart_change", F.inline(F.flatten(F.array_compact(F.array("old", "new"))))
     )
     versions = entries.groupBy(*CHART_VERSION, "chart_change").agg(
         F.min_by("digest", F.when(~F.col("is_new"), F.col("place"))).alias("old_digest"),

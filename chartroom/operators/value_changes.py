@@ -10,7 +10,7 @@ from chartroom.formats.edits import apply_edit, common_line_count
 from chartroom.formats.json_text import canonical_json
 from chartroom.formats.yaml_text import read_mapping
 from chartroom.functions.cells import convert_cells
-from chartroom.functions.nodes import differences, json_by_pointer, pointer, steps, yaml_nodes
+from chartroom.functions.nodes import differences, json_by_pointer, pointer, steps, with_json_at, yaml_nodes
 from chartroom.functions.text import non_empty, or_empty
 from chartroom.keys import CHART, CHART_VERSION, RELEASE
 from chartroom.operators.releases import current_revisions
@@ -110,23 +110,17 @@ def rebase_conflicts(outdated: DataFrame, chart_files: DataFrame) -> DataFrame:
     :func:`rebase_values` lets the user win these, so they are what to look at before upgrading.
     A null JSON means that the setting is absent. Releases that cannot be rebased give no rows.
     """
-
-    def with_new_default(change: Column) -> Column:
-        return F.struct(
-            pointer(change["address"]).alias("path"),
-            change["old_json"].alias("old_default_json"),
-            F.try_element_at("new_by_pointer", pointer(change["address"])).alias("new_default_json"),
-            change["new_json"].alias("user_json"),
-        )
-
-    own_changes = differences(yaml_nodes("old_defaults"), yaml_nodes("config"))
-    new_default = F.col("new_default_json")
+    own_changes = F.transform(
+        differences(yaml_nodes("old_defaults"), yaml_nodes("config")),
+        lambda change: change.withField("path", pointer(change["address"])),
+    )
+    three_ways = with_json_at(own_changes, json_by_pointer(yaml_nodes("new_defaults")), "new_default_json")
+    old_default, new_default, own = F.col("old_json"), F.col("new_default_json"), F.col("new_json")
     return (
         spread(_with_defaults(outdated, chart_files).where(F.col("new_defaults").isNotNull()))
-        .withColumns({"own_changes": own_changes, "new_by_pointer": json_by_pointer(yaml_nodes("new_defaults"))})
-        .where(F.col("new_by_pointer").isNotNull())
-        .select(*outdated.columns, F.inline(F.transform("own_changes", with_new_default)))
-        .where(~new_default.eqNullSafe(F.col("old_default_json")) & ~new_default.eqNullSafe(F.col("user_json")))
+        .select(*outdated.columns, F.inline(three_ways))
+        .where(~new_default.eqNullSafe(old_default) & ~new_default.eqNullSafe(own))
+        .select(*outdated.columns, "path", old_default.alias("old_default_json"), new_default, own.alias("user_json"))
     )
 
 

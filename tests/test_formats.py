@@ -4,6 +4,7 @@ import gzip
 import json
 import struct
 import tarfile
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -107,7 +108,9 @@ def test_edits_agree_with_a_recursive_definition(tree, changes):
 
 @given(st.lists(few_keys, max_size=80), st.lists(few_keys, max_size=80))
 def test_common_lines_agree_with_dynamic_programming(old, new):
-    assert common_line_count(old, new) == values.longest_common(old, new)
+    for block_size in (1, 3, 100):
+        with patch("chartroom.formats.edits.LINES_PER_BLOCK", block_size):
+            assert common_line_count(old, new) == values.longest_common(old, new)
 
 
 @pytest.mark.parametrize("length", [100, 600, 1100])
