@@ -81,6 +81,11 @@ def write_yaml(tree: Tree) -> str:
     return yaml.emit(events, Dumper=dumper, allow_unicode=True, width=2**30)
 
 
+def json_as_yaml(text: str | None) -> str:
+    """:func:`write_yaml` of a JSON text."""
+    return write_yaml(read_json(text or ""))
+
+
 def _fastest(name: str) -> type:
     if yaml is None:
         raise ImportError("PyYAML must be installed on the executors to read or write YAML")

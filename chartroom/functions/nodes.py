@@ -17,26 +17,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chartroom.formats.json_text import Tree, canonical_json, quote, read_json, sorted_keys
-from chartroom.formats.yaml_text import read_mapping, write_yaml
+from chartroom.formats.yaml_text import json_as_yaml, read_mapping
 from chartroom.functions.cells import convert_cells
 
 INDEX_MARK = "~#"
-_NODES = "array<struct<address: string, json: string, children: map<string, string>>>"
+NODES = "array<struct<address: string, json: string, children: map<string, string>>>"
 
 
 def yaml_nodes(text: Column | str) -> Column:
     """The nodes of a YAML mapping; null if the text is anything else or has no JSON form."""
-    return convert_cells(_yaml_nodes, _NODES, text)["value"]
+    return convert_cells(read_nodes, NODES, text)["value"]
 
 
 def json_nodes(text: Column | str) -> Column:
     """The nodes of a JSON object; null if the text is anything else."""
-    return convert_cells(_json_nodes, _NODES, text)["value"]
+    return convert_cells(_json_nodes, NODES, text)["value"]
 
 
 def json_to_yaml(text: Column | str) -> Column:
     """A JSON text as YAML with sorted keys; null if it is null or unreadable."""
-    return convert_cells(_json_to_yaml, "string", text)["value"]
+    return convert_cells(json_as_yaml, "string", text)["value"]
 
 
 def node_type(json: Column) -> Column:
@@ -135,6 +135,11 @@ def differences(old_nodes: Column, new_nodes: Column) -> Column:
     return F.flatten(F.array_compact(F.map_values(paired)))
 
 
+def read_nodes(text: str | None) -> list[tuple]:
+    """What :func:`yaml_nodes` does to one cell, for helpers that return more than the nodes."""
+    return _flatten(read_mapping(text))
+
+
 def address_of(path: Sequence[str | int]) -> str:
     """The address that keys and array indexes lead to."""
     return "".join(map(_step, path))
@@ -157,10 +162,6 @@ def _containers(nodes: Column) -> Column:
     return F.map_from_entries(F.transform(containers, entry))
 
 
-def _yaml_nodes(text: str | None) -> list[tuple]:
-    return _flatten(read_mapping(text))
-
-
 def _json_nodes(text: str | None) -> list[tuple]:
     tree = read_json(text or "")
     if not isinstance(tree, dict):
@@ -168,10 +169,6 @@ def _json_nodes(text: str | None) -> list[tuple]:
     return _flatten(tree)
 
 
-def _json_to_yaml(text: str | None) -> str:
-    return write_yaml(read_json(text or ""))
-
-
 def _flatten(root: dict) -> list[tuple]:
     nodes = []
 

@@ -5,40 +5,41 @@ data, those that differ become splices, and the splices are folded into the text
 back; where it does not hold the edited data (an edited anchor, say), plain sorted YAML replaces it.
 """
 
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.formats.json_text import canonical_json
 from chartroom.formats.yaml_layout import read_layout
+from chartroom.formats.yaml_text import json_as_yaml, read_mapping
 from chartroom.functions.cells import convert_cells
 from chartroom.functions.json_objects import to_json_string
-from chartroom.functions.nodes import address_of, json_to_yaml, yaml_nodes
-from chartroom.functions.text import is_true, or_empty
+from chartroom.functions.nodes import NODES, address_of, read_nodes
+from chartroom.functions.text import or_empty
 from chartroom.operators.value_changes import patched_json
 from chartroom.scaling.parallelism import spread
 
 _LAYOUT = """map<string, struct<
     entry_start int, entry_end int, value_start int, value_end int, append_at int, indent int
 >>"""
+_PARSED = f"struct<layout {_LAYOUT}, old_nodes {NODES}, new_nodes {NODES}>"
 _PLAIN_KEY = r"^[A-Za-z_][A-Za-z0-9_./-]*\z"
 
 
 def patch_values_text(requests: DataFrame) -> DataFrame:
     """(op_id, values_yaml, layout_kept) for each request with form edits; null for invalid values."""
-    edited = requests.where(F.col("edits").isNotNull()).select(
-        "op_id", "edits", F.regexp_replace(or_empty("values_yaml"), r"(?<=[^\n])\z", "\n").alias("text")
-    )
-    valid_text = F.when(F.col("wanted").isNotNull(), F.col("text"))
-    layout = convert_cells(_layout, _LAYOUT, valid_text)["value"]
-    splices = _splices(layout, yaml_nodes("text"), yaml_nodes("wanted"))
-    kept = F.col("layout_kept")
+    whole_lines = F.regexp_replace(or_empty("values_yaml"), r"(?<=[^\n])\z", "\n")
+    edited = requests.where(F.col("edits").isNotNull()).select("op_id", "edits", whole_lines.alias("text"))
+    splices = _splices(F.col("parsed.layout"), F.col("parsed.old_nodes"), F.col("parsed.new_nodes"))
+    layout_kept = F.col("spliced").isNotNull() & F.col("plain").isNull()
     return (
         spread(edited)
         .withColumn("wanted", patched_json("text", "edits"))
+        .withColumn("parsed", convert_cells(_read_both, _PARSED, "text", "wanted")["value"])
         .withColumn("spliced", _apply(F.col("text"), splices))
-        .withColumn("reread", F.get(yaml_nodes("spliced"), 0)["json"])
-        .withColumn("layout_kept", is_true(F.col("reread") == F.col("wanted")) & F.col("spliced").isNotNull())
-        .withColumn("rewritten", json_to_yaml(F.when(~kept, F.col("wanted"))))
-        .select("op_id", F.when(kept, F.col("spliced")).otherwise(F.col("rewritten")).alias("values_yaml"), kept)
+        .withColumn("plain", convert_cells(_plain_if_needed, "string", "spliced", "wanted")["value"])
+        .select("op_id", F.coalesce("plain", "spliced").alias("values_yaml"), layout_kept.alias("layout_kept"))
     )
 
 
@@ -104,5 +105,13 @@ def _by_address(nodes: Column) -> Column:
     return F.map_from_entries(F.transform(nodes, lambda node: F.struct(node["address"], node)))
 
 
-def _layout(text: str | None) -> list[tuple]:
-    return [(address_of(entry["path"]), entry) for entry in read_layout(text or "")]
+def _read_both(text: str, wanted: str | None) -> tuple:
+    old_nodes = read_nodes(text)
+    return [(address_of(entry["path"]), entry) for entry in read_layout(text)], old_nodes, read_nodes(wanted)
+
+
+def _plain_if_needed(spliced: str | None, wanted: str | None) -> str | None:
+    with suppress(ValueError):
+        if spliced is not None and canonical_json(read_mapping(spliced)) == wanted:
+            return None
+    return json_as_yaml(wanted)
