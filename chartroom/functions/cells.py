@@ -19,6 +19,9 @@ def convert_cells(convert: Callable, result_type: str, *columns: Column | str) -
     A cell that ``convert`` rejects with a ``ValueError`` gets a null value and the reason, so one
     bad document never fails a job. Equal cells within a batch are converted once, which makes a
     text that a third of all rows share nearly free.
+
+    Spark 4.1 cannot plan a Python call whose argument has one lambda nested in another. Put such an
+    argument in a column of its own that is also used elsewhere, so that it is not inlined.
     """
     spark_type = DataType.fromDDL(f"struct<value: {result_type}, error: string>")
     arrow_type = to_arrow_type(spark_type)

@@ -8,7 +8,7 @@ rest with joins.
 No task replays more than one *slice* of a release. A release with more operations than that has
 its slices replayed in parallel from a guess of the state that each starts in. The slices' results
 are chained into better guesses until none changes. Every pass makes at least one more slice exact,
-and because the first guess is the one in which everything fits, two or three passes are usual.
+and because the first guess is the one in which everything fits, a handful of passes is usual.
 """
 
 from collections.abc import Iterable
