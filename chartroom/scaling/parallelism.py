@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 AMPLE_BYTES_PER_CORE = 16 << 20
 # Less input than this is not worth starting a task for.
 LEAST_BYTES_PER_TASK = 32 << 10
+_MOST_PARTITIONS = 2**31 - 1
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -24,6 +25,12 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame if tasks < 2 or size >= cores * AMPLE_BYTES_PER_CORE else frame.repartition(tasks)
 
 
+def lengthen_tasks(frame: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Merge input splits, without a shuffle, for a step that gets faster the longer one task runs."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(min(max(cores, _input_bytes(frame) // bytes_per_task), _MOST_PARTITIONS))
+
+
 def rebalance(joined: DataFrame) -> DataFrame:
     """Even out the rows of a join before their documents are parsed.
 

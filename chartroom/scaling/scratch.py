@@ -3,15 +3,17 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartroom.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The scratch folders made so far in the innermost temporary_scratch block, if there is one.
 _made_folders: ContextVar[list[str]] = ContextVar("made_folders")
@@ -43,9 +45,24 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     ``spark`` is the session to read it with, if not the frame's own.
     """
     spark = spark or frame.sparkSession
-    path = fresh_folder(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, fresh_folder(spark), spark)
+
+
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step from a frame to a frame, so that its result is all that it leaves on disk.
+
+    The result is materialized. Shuffle files go as soon as the table that they fed is written, and
+    the step's own intermediate tables go when it ends.
+    """
+
+    @wraps(step)
+    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
+        spark = frame.sparkSession
+        path = fresh_folder(spark)
+        with temporary_scratch(spark), _prompt_shuffle_cleanup(spark):
+            return _write_and_read(step(frame, *arguments, **options), path, spark)
+
+    return run
 
 
 @contextmanager
@@ -62,3 +79,20 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         _made_folders.reset(token)
         for folder in made:
             Folder(spark, folder).remove()
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """By default Spark keeps shuffle files until a garbage collection happens to find them unused."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _write_and_read(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
