@@ -10,6 +10,7 @@ _EPSILON = 1e-9
 # The linear program counts as solved once it is provably within this share of its optimum, or half a bin.
 _GAP = 2e-4
 _PRICING_ROUNDS = 400
+_SMOOTHING = 0.9
 
 
 def plan_bins(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -40,20 +41,22 @@ def plan_bins(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[tup
 def solve_relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and their fractional numbers of bins, by the revised simplex method.
 
-    The basis starts with one pattern per size. A knapsack under the dual prices proposes a pool of
-    better patterns, and these enter one by one until the pool has none left.
+    It starts from a greedy solution. A knapsack under the dual prices proposes a pool of better patterns,
+    and these enter one by one until the pool has none left. The prices are first smoothed towards the
+    sizes (Wentges, 1997), which favours patterns without waste and saves most of the rounds.
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1.0 / (capacity // sizes))
     # Unequal demands keep the simplex method from stalling on ties.
     wanted = demands + np.random.default_rng(0).uniform(1e-6, 1e-5, len(sizes))
-    amounts, bound = inverse @ wanted, sizes @ demands / capacity
-    for _ in range(_PRICING_ROUNDS if len(sizes) else 0):
-        prices = inverse.sum(axis=0)
-        pool = _best_patterns(sizes, prices, capacity)
-        bound = max(bound, amounts.sum() / max((pool @ prices).max(), 1.0))
+    basis, amounts = _greedy_basis(sizes, wanted, capacity)
+    inverse, bound = np.linalg.inv(basis.T), sizes @ demands / capacity
+    for _ in range(_PRICING_ROUNDS):
         if amounts.sum() - bound <= max(0.5, _GAP * bound):
             break
+        prices = inverse.sum(axis=0)
+        pool = _best_patterns(sizes, _SMOOTHING * sizes / capacity + (1 - _SMOOTHING) * prices, capacity)
+        if (pool @ prices).max() <= 1 + _EPSILON:
+            pool = _best_patterns(sizes, prices, capacity)
+            bound = max(bound, amounts.sum() / max((pool @ prices).max(), 1.0))
         for _ in range(len(sizes)):
             worth = pool @ prices
             entering = pool[worth.argmax()]
@@ -72,6 +75,19 @@ def solve_relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> t
     return basis, amounts
 
 
+def _greedy_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fill a bin largest item first, and repeat it until one of its sizes runs out. So each size ends one pattern."""
+    left, basis, amounts = wanted.copy(), np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
+    for place in range(len(sizes)):
+        pattern = basis[place] = _topped_up(basis[place], sizes, np.ceil(left).astype(np.int64), capacity)
+        used = np.flatnonzero(pattern)
+        scarcest = used[np.argmin(left[used] / pattern[used])]
+        amounts[place] = left[scarcest] / pattern[scarcest]
+        left[used] = np.maximum(left[used] - amounts[place] * pattern[used], _EPSILON)
+        left[scarcest] = 0
+    return basis, amounts
+
+
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the dearest pattern that holds it, from one unbounded-knapsack table."""
     worth, last_item = np.zeros(capacity + 1), np.full(capacity + 1, -1)
