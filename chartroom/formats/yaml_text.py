@@ -59,15 +59,6 @@ def read_mapping(text: str | None) -> dict:
     return documents[0]
 
 
-def compose_node(text: str):
-    """PyYAML's node graph, which knows positions, of a text that :func:`read_mapping` accepts."""
-    loader = _fastest("BaseLoader")
-    try:
-        return yaml.compose(text, loader)
-    except yaml.YAMLError as error:
-        raise ValueError("JSON that the YAML parser refuses") from error
-
-
 def write_yaml(tree: Tree) -> str:
     """Block-style YAML with keys sorted at every level."""
     dumper = _fastest("SafeDumper")

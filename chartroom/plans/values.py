@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.keys import CHART, CHART_VERSION, RELEASE, REVISION
-from chartroom.operators import forms, full_validation, text_edits, validation, value_changes, values
+from chartroom.operators import forms, full_validation, validation, value_changes, values
 from chartroom.operators.releases import current_revisions
 from chartroom.operators.updates import outdated_releases
 from chartroom.scaling.scratch import materialize
@@ -55,11 +55,6 @@ def patch_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return value_changes.patch_values(pending_ops(read_table(spark, input_dir, "release_ops")))
 
 
-def patch_values_text(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Apply the form edits of every pending request to its YAML text, keeping comments and layout."""
-    return text_edits.patch_values_text(pending_ops(read_table(spark, input_dir, "release_ops")))
-
-
 def diff_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what each pending install or upgrade changes in the deployed or default values."""
     return value_changes.diff_values(_requests_with_baseline(spark, input_dir), ["op_id"])

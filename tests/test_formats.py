@@ -14,7 +14,6 @@ from chartroom.formats import archives
 from chartroom.formats.edits import apply_edit, common_line_count
 from chartroom.formats.images import read_image_header
 from chartroom.formats.json_text import canonical_json, read_json
-from chartroom.formats.yaml_layout import read_layout
 from chartroom.formats.yaml_text import read_documents, read_mapping, write_yaml
 from tests.awkward import package, png
 from tests.bruteforce import documents, values
@@ -130,11 +129,6 @@ def test_a_header_with_an_absurd_size_is_corrupt(size, kind):
         archives.read_members(gzip.compress(plain + bytes(1024)))
 
 
-def test_an_unusual_layout_is_refused_like_any_bad_cell():
-    with pytest.raises(ValueError):
-        read_layout("list:\n- ? key\n- last: 1\n")
-
-
 def test_a_package_too_large_for_a_cell_is_reported(monkeypatch):
     monkeypatch.setattr(archives, "MAX_UNPACKED_BYTES", 100_000)
     with pytest.raises(ValueError, match="unpacks to more"):

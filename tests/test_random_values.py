@@ -124,14 +124,6 @@ def test_node_rows_give_their_document_back(reports, random_dir, job):
     assert_same_rows(rendered, configs)
 
 
-@pytest.mark.parametrize("job", ["patch_values_text"])
-def test_edited_texts_hold_the_edited_data(reports, random_dir, job):
-    rows = reports[job].result()
-    read_back = [(row["op_id"], as_json(row["values_yaml"])) for row in rows]
-    assert_same_rows(read_back, values.patch_values(Tables(random_dir)))
-    assert sum(row["layout_kept"] for row in rows) > 0.9 * N_CASES
-
-
 @pytest.mark.parametrize("job", ["validate_values_full_schema"])
 def test_full_validation_agrees_with_recursion(reports, random_dir, job):
     tables = Tables(random_dir)
