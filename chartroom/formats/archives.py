@@ -1,56 +1,65 @@
-"""Gzip-compressed tar archives, read in memory. Nothing is ever extracted to disk."""
+"""Gzip-compressed tar archives, read as a stream. Nothing is unpacked whole, or extracted to disk."""
 
 import gzip
 import io
 import tarfile
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-# A Spark cell holds less than 2 GiB. Larger packages are reported, never cut short.
-MAX_UNPACKED_BYTES = 1 << 30
-_READ_BYTES = 1 << 16
+CHUNK_BYTES = 1 << 22
 
 
-def read_members(content: bytes | None) -> list[tuple[str, bytes]]:
-    """The (path, bytes) of every regular file, in archive order, if the archive is complete."""
+def stream_members(content: bytes | None) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """The path of every regular file in archive order, with its bytes in chunks, to be read at once or not at all.
+
+    Raises ``ValueError`` on reaching damage, so a package is known to be whole only when the iteration ends.
+    """
     if not content:
         raise ValueError("empty package")
-    try:
-        plain = _gunzip(content)
-        with tarfile.open(fileobj=plain, mode="r:", encoding="utf-8", errors="replace") as archive:
-            members = [
-                (member.name, archive.extractfile(member).read())
-                for member in _regular_files(archive)
-            ]
-            # tarfile takes a damaged header for the end of the archive; a true end is blank.
-            plain.seek(archive.offset)
-            if any(plain.read(tarfile.BLOCKSIZE)):
-                raise tarfile.ReadError("damaged member header")
-            return members
-    except (OSError, EOFError, OverflowError, zlib.error, tarfile.TarError) as error:
-        raise ValueError(f"corrupt package: {error}") from error
+    plain = _Unzipped(content)
+    with _damage_as_value_error(), tarfile.open(fileobj=plain, mode="r:", encoding="utf-8", errors="replace") as archive:
+        while member := archive.next():
+            archive.members.clear()
+            # A negative size leads back to an earlier header, and would never let the loop end.
+            if member.size < 0:
+                raise tarfile.ReadError("negative member size")
+            if member.isfile():
+                yield member.name, _chunks(archive, member)
+        # tarfile takes a damaged header for the end of the archive; a true end is blank.
+        if any(plain.last_read):
+            raise tarfile.ReadError("damaged member header")
+        while plain.read(CHUNK_BYTES):
+            pass
+
 
+class _Unzipped:
+    """The inside of a gzip file. Reading never sets aside more memory than there are bytes, whatever a header claims."""
 
-def _gunzip(content: bytes) -> io.BytesIO:
-    plain = io.BytesIO()
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
-        while plain.write(stream.read(_READ_BYTES)):
-            _check_size(plain.tell())
-    plain.seek(0)
-    return plain
+    def __init__(self, content: bytes):
+        self._stream = gzip.GzipFile(fileobj=io.BytesIO(content))
+        self.seek, self.tell, self.seekable = self._stream.seek, self._stream.tell, self._stream.seekable
+        self.last_read = b""
 
+    def read(self, size: int) -> bytes:
+        pieces = []
+        while size > 0 and (piece := self._stream.read(min(size, 1 << 16))):
+            pieces.append(piece)
+            size -= len(piece)
+        self.last_read = b"".join(pieces)
+        return self.last_read
 
-def _regular_files(archive: tarfile.TarFile) -> list[tarfile.TarInfo]:
-    files = []
-    for member in archive:
-        # A negative size leads back to an earlier header, and would never let the loop end.
-        if member.size < 0:
-            raise tarfile.ReadError("negative member size")
-        if member.isfile():
-            files.append(member)
-    _check_size(sum(member.size for member in files))
-    return files
 
+def _chunks(archive: tarfile.TarFile, member: tarfile.TarInfo) -> Iterator[bytes]:
+    with _damage_as_value_error():
+        file = archive.extractfile(member)
+        while chunk := file.read(min(member.size, CHUNK_BYTES)):
+            yield chunk
 
-def _check_size(size: int) -> None:
-    if size > MAX_UNPACKED_BYTES:
-        raise ValueError(f"package unpacks to more than {MAX_UNPACKED_BYTES} bytes")
+
+@contextmanager
+def _damage_as_value_error() -> Iterator[None]:
+    try:
+        yield
+    except (OSError, EOFError, OverflowError, ValueError, zlib.error, tarfile.TarError) as error:
+        raise ValueError(f"corrupt package: {error}") from error

@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 
-from chartroom.formats.json_text import Tree, canonical_json, read_json
+from chartroom.formats.json_text import canonical_json, read_json
+from chartroom.formats.trees import Tree
 
 LINES_PER_BLOCK = 1 << 14
 

@@ -5,42 +5,48 @@ Equal data has equal canonical text, so Spark can compare, join and group values
 
 import json
 import math
+import re
 from decimal import Decimal
 from json.encoder import encode_basestring as quote
 
+from chartroom.formats.trees import Literal, Tree, children, distinct_containers, walk
 
-class Literal(str):
-    """A number or boolean as it was spelled, so that ``1.10`` can still be read as text."""
-
-
-Tree = dict | list | str | bool | None
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"|[][{}]', re.DOTALL)
 
 
 def read_json(text: str) -> Tree:
     """The tree of one JSON text, with numbers as :class:`Literal`."""
-    tree = json.loads(text, parse_int=Literal, parse_float=Literal, parse_constant=_refuse)
+    try:
+        tree = _loads(text)
+    except RecursionError:
+        tree = _loads_inside_out(text)
     if "\\ud" in text or "\\uD" in text:
         # An escaped lone surrogate is not Unicode text; encoding it raises a ValueError.
-        json.dumps(tree, ensure_ascii=False).encode()
+        canonical_json(tree, quote_non_finite=True).encode()
     return tree
 
 
 def canonical_json(tree: Tree, quote_non_finite: bool = False) -> str:
     """The canonical text of a tree. Infinity and NaN have none, unless quoted as strings."""
-    kind = type(tree)
-    if kind is str:
-        return quote(tree)
-    if kind is dict:
-        members = [
-            f"{quote(key)}:{canonical_json(tree[key], quote_non_finite)}"
-            for key in sorted_keys(tree)
-        ]
-        return "{" + ",".join(members) + "}"
-    if kind is list:
-        return "[" + ",".join([canonical_json(item, quote_non_finite) for item in tree]) + "]"
-    if tree is None:
+    pieces, comma = [], ""
+    for step, node, ends in walk(tree):
+        brackets = "{}" if type(node) is dict else "[]" if type(node) is list else None
+        if brackets and ends:
+            pieces.append(brackets[1])
+        else:
+            text = brackets[0] if brackets else scalar_json(node, quote_non_finite)
+            pieces.append(f"{comma}{quote(step)}:{text}" if isinstance(step, str) else comma + text)
+        comma = "," if ends else ""
+    return "".join(pieces)
+
+
+def scalar_json(value: str | bool | None, quote_non_finite: bool = False) -> str:
+    """:func:`canonical_json` of a tree that is no container."""
+    if type(value) is str:
+        return quote(value)
+    if value is None:
         return "null"
-    spelling = str(tree).lower()
+    spelling = str(value).lower()
     if spelling in ("true", "false"):
         return spelling
     try:
@@ -48,14 +54,15 @@ def canonical_json(tree: Tree, quote_non_finite: bool = False) -> str:
     except (ValueError, OverflowError):
         if quote_non_finite:
             return quote(spelling.lstrip("+"))
-        raise ValueError(f"{tree} has no JSON form") from None
+        raise ValueError(f"{value} has no JSON form") from None
 
 
-def sorted_keys(mapping: dict) -> list[str]:
-    """Keys in canonical order, which is that of their UTF-16 code units."""
-    if "".join(mapping).isascii():
-        return sorted(mapping)
-    return sorted(mapping, key=lambda key: key.encode("utf-16-be"))
+def check_json_form(tree: dict | list) -> None:
+    """Raise what :func:`canonical_json` would, without writing any text or expanding an alias."""
+    for container in distinct_containers(tree):
+        for node in children(container):
+            if type(node) is Literal:
+                scalar_json(node)
 
 
 def scalar_text(value: Tree) -> str | None:
@@ -65,6 +72,34 @@ def scalar_text(value: Tree) -> str | None:
     return str(value).lower() if isinstance(value, bool) else None
 
 
+def _loads(text: str, **options) -> Tree:
+    return json.loads(text, parse_int=Literal, parse_float=Literal, parse_constant=_refuse, **options)
+
+
+def _loads_inside_out(text: str) -> Tree:
+    """For a text too deep for the standard parser: give it one container at a time, with ``[]`` for those inside."""
+
+    def close(pieces: list[str], inner: list[Tree]) -> Tree:
+        parsed, waiting = _loads("".join(pieces), object_pairs_hook=tuple), iter(inner)
+        if isinstance(parsed, tuple):
+            return {key: next(waiting) if value == [] else value for key, value in parsed}
+        return [next(waiting) if value == [] else value for value in parsed]
+
+    levels, done = [(["["], [])], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in "[{":
+            levels[-1][0].append(text[done : token.start()] + "[]")
+            levels.append(([], []))
+            done = token.start()
+        elif token[0] in "]}" and len(levels) > 1:
+            pieces, inner = levels.pop()
+            levels[-1][1].append(close([*pieces, text[done : token.end()]], inner))
+            done = token.end()
+    if len(levels) > 1 or len(roots := close([*levels[0][0], text[done:], "]"], levels[0][1])) != 1:
+        raise ValueError("not one whole JSON value")
+    return roots[0]
+
+
 def _number(value: float) -> str:
     if not math.isfinite(value):
         raise ValueError("not finite")

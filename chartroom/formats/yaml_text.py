@@ -6,8 +6,10 @@ PyYAML's own loaders follow YAML 1.1, where ``yes`` is true, ``010`` is eight an
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 
-from chartroom.formats.json_text import Literal, Tree, canonical_json, read_json, sorted_keys
+from chartroom.formats.json_text import read_json, scalar_json
+from chartroom.formats.trees import CELL_BYTES, Literal, Tree, expanded_bytes, walk
 
 try:
     import yaml
@@ -28,13 +30,18 @@ _TYPED_TAGS = frozenset(f"tag:yaml.org,2002:{name}" for name in ("null", "bool",
 # Strings that neither YAML 1.2 nor 1.1 would take for anything else when left unquoted.
 _PLAIN_STRING = re.compile(r"(?!(?:null|true|false|yes|no|on|off|y|n)$)[a-z/]", re.IGNORECASE)
 
-# A text that aliases blow up beyond this is an attack on the reader, not configuration.
-_ALIAS_ALLOWANCE_CHARS = 1_000_000
-_ALIAS_GROWTH_FACTOR = 100
+# What YAML 1.2 allows but the scanner takes otherwise: three former line breaks, and most characters in an anchor.
+_FORMER_BREAK = re.compile("[\x85\u2028\u2029]")
+_ANCHOR = re.compile(r"(?<![^\s\[{,])([&*])([^\s\[\]{},\"'\\:]+)")
+_UNUSUAL_IN_ANCHOR = re.compile(r"[^\w\x00-\x1f\x7f-\x9f-]", re.ASCII)
 
 
-def read_documents(text: str) -> list[Tree]:
-    """Every document of a YAML stream. Keys are text, and the last repeated key wins."""
+def read_documents(text: str, any_size: bool = False) -> list[Tree]:
+    """Every document of a YAML stream. Keys are text, and the last repeated key wins.
+
+    A caller that streams the nodes out can ask for ``any_size``. For the others, a text is an error if
+    its aliases expand it beyond the 2 GiB that the cell with their result could hold.
+    """
     if text.lstrip().startswith("{"):
         # JSON is YAML, but the YAML parser is slower and refuses escaped surrogate pairs.
         try:
@@ -42,16 +49,20 @@ def read_documents(text: str) -> list[Tree]:
         except ValueError:
             pass
     loader = _fastest("BaseLoader")
-    allowance = _ALIAS_ALLOWANCE_CHARS + _ALIAS_GROWTH_FACTOR * len(text)
+    has_anchors = "&" in text
+    needs_shield = has_anchors or (not text.isascii() and _FORMER_BREAK.search(text))
     try:
-        return _compose(iter(loader(text).get_event, None), allowance)
+        documents = _compose(_shielded_events(loader, text) if needs_shield else iter(loader(text).get_event, None))
     except yaml.YAMLError as error:
         raise ValueError("invalid YAML: " + " ".join(str(error).split())) from error
+    if has_anchors and not any_size and expanded_bytes(documents) > CELL_BYTES:
+        raise ValueError("aliases expand the document beyond what one cell can hold")
+    return documents
 
 
-def read_mapping(text: str | None) -> dict:
+def read_mapping(text: str | None, any_size: bool = False) -> dict:
     """The single mapping that a text holds; a text without content is the empty mapping."""
-    documents = read_documents(text or "")
+    documents = read_documents(text or "", any_size)
     if documents in ([], [None]):
         return {}
     if len(documents) > 1 or not isinstance(documents[0], dict):
@@ -83,34 +94,44 @@ def _fastest(name: str) -> type:
     return getattr(yaml, "C" + name, None) or getattr(yaml, name)
 
 
-def _compose(events: Iterator, allowance: int) -> list[Tree]:
-    members, in_mapping, enclosing = [], False, []
-    anchors, aliased_chars = {}, 0
+def _shielded_events(loader: type, text: str) -> Iterator:
+    """Scan with the characters that YAML 1.1 would trip over spelled as letters, and restore them in the scalars."""
+    mark = "Z" + sha256(text.encode()).hexdigest()[:12]
+
+    def spell(character: re.Match) -> str:
+        return f"{mark}{ord(character[0]):06x}"
+
+    shielded = _FORMER_BREAK.sub(spell, text)
+    shielded = _ANCHOR.sub(lambda anchor: anchor[1] + _UNUSUAL_IN_ANCHOR.sub(spell, anchor[2]), shielded)
+    for event in iter(loader(shielded).get_event, None):
+        if type(event) is yaml.ScalarEvent and mark in event.value:
+            first, *others = event.value.split(mark)
+            event.value = first + "".join(chr(int(piece[:6], 16)) + piece[6:] for piece in others)
+        yield event
+
+
+def _compose(events: Iterator) -> list[Tree]:
+    members, in_mapping, enclosing, anchors = [], False, [], {}
     for event in events:
         kind = type(event)
         if kind is yaml.ScalarEvent:
             is_key = in_mapping and not len(members) % 2
             members.append(event.value if is_key else _scalar(event))
             if event.anchor:
-                anchors[event.anchor] = _scalar(event), len(event.value)
+                anchors[event.anchor] = _scalar(event)
         elif kind is yaml.MappingStartEvent or kind is yaml.SequenceStartEvent:
-            enclosing.append((members, in_mapping, event, aliased_chars))
+            enclosing.append((members, in_mapping, event.anchor))
             members, in_mapping = [], kind is yaml.MappingStartEvent
         elif kind is yaml.MappingEndEvent or kind is yaml.SequenceEndEvent:
             value = dict(zip(members[::2], members[1::2])) if in_mapping else members
-            members, in_mapping, start, aliased_before = enclosing.pop()
+            members, in_mapping, anchor = enclosing.pop()
             _add(members, in_mapping, value)
-            if start.anchor:
-                chars = event.end_mark.index - start.start_mark.index
-                anchors[start.anchor] = value, chars + aliased_chars - aliased_before
+            if anchor:
+                anchors[anchor] = value
         elif kind is yaml.AliasEvent:
             if event.anchor not in anchors:
                 raise ValueError(f"alias *{event.anchor} is undefined or refers to itself")
-            value, chars = anchors[event.anchor]
-            _add(members, in_mapping, value)
-            aliased_chars += chars
-            if aliased_chars > allowance:
-                raise ValueError("aliases expand the document out of all proportion")
+            _add(members, in_mapping, anchors[event.anchor])
         elif kind is yaml.DocumentStartEvent:
             anchors = {}
     return members
@@ -133,19 +154,20 @@ def _scalar(event) -> Tree:
 
 
 def _events(tree: Tree) -> Iterator:
-    if isinstance(tree, dict):
-        yield yaml.MappingStartEvent(None, None, True)
-        for key in sorted_keys(tree):
-            yield from _events(str(key))
-            yield from _events(tree[key])
-        yield yaml.MappingEndEvent()
-    elif isinstance(tree, list):
-        yield yaml.SequenceStartEvent(None, None, True)
-        for item in tree:
-            yield from _events(item)
-        yield yaml.SequenceEndEvent()
-    elif type(tree) is str:
-        style = None if _PLAIN_STRING.match(tree) and tree.isprintable() else '"'
-        yield yaml.ScalarEvent(None, None, (True, True), tree, style=style)
-    else:
-        yield yaml.ScalarEvent(None, None, (True, False), canonical_json(tree))
+    for step, node, ends in walk(tree):
+        is_container = isinstance(node, dict | list)
+        if isinstance(step, str) and not (is_container and ends):
+            yield _scalar_event(str(step))
+        if not is_container:
+            yield _scalar_event(node)
+        elif isinstance(node, dict):
+            yield yaml.MappingEndEvent() if ends else yaml.MappingStartEvent(None, None, True)
+        else:
+            yield yaml.SequenceEndEvent() if ends else yaml.SequenceStartEvent(None, None, True)
+
+
+def _scalar_event(value: str | bool | None):
+    if type(value) is not str:
+        return yaml.ScalarEvent(None, None, (True, False), scalar_json(value))
+    style = None if _PLAIN_STRING.match(value) and value.isprintable() else '"'
+    return yaml.ScalarEvent(None, None, (True, True), value, style=style)

@@ -1,16 +1,18 @@
 """The bridge from Spark columns to the per-cell helpers in :mod:`chartroom.formats`."""
 
 import gc
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 # Parsed cells are many times larger than their text, so results leave in small batches.
 _INPUT_BYTES_PER_BATCH = 1 << 20
+_OUTPUT_BYTES_PER_BATCH = 4 << 20
+_BYTES_PER_ROW = 256
 
 
 def convert_cells(convert: Callable, result_type: str, *columns: Column | str) -> Column:
@@ -29,7 +31,7 @@ def convert_cells(convert: Callable, result_type: str, *columns: Column | str) -
     def attempt(cells: tuple) -> tuple:
         try:
             return convert(*cells), None
-        except (ValueError, RecursionError) as error:
+        except ValueError as error:
             return None, str(error)
 
     def attempt_all(distinct: dict) -> pa.Array:
@@ -51,6 +53,37 @@ def convert_cells(convert: Callable, result_type: str, *columns: Column | str) -
     return F.arrow_udf(run, spark_type).asNondeterministic()(arguments)
 
 
+def expand_cells(
+    rows: DataFrame, key: Sequence[str], column: str, expand: Callable[..., Iterable[tuple]], result_columns: str
+) -> DataFrame:
+    """The ``key`` of each row with every tuple that ``expand`` yields for its cell in ``column``.
+
+    The tuples leave in small batches as they are made, so one cell may give far more than a cell can hold.
+    """
+    fields = StructType.fromDDL(result_columns)
+    arrow_type = to_arrow_type(fields)
+
+    def as_batch(keys: pa.RecordBatch, owners: list[int], results: list[tuple]) -> pa.RecordBatch:
+        columns = [*keys.take(pa.array(owners, pa.int32())).columns, *pa.array(results, arrow_type).flatten()]
+        return pa.record_batch(columns, [*key, *fields.names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, owners, results, size = batch.select(key), [], [], 0
+            for owner, cell in enumerate(batch[column]):
+                for result in expand(cell.as_py()):
+                    owners.append(owner)
+                    results.append(result)
+                    size += _BYTES_PER_ROW + sum(len(value) for value in result if isinstance(value, (str, bytes)))
+                    if size >= _OUTPUT_BYTES_PER_BATCH:
+                        yield as_batch(keys, owners, results)
+                        owners, results, size = [], [], 0
+            yield as_batch(keys, owners, results)
+
+    run.__name__ = expand.__name__.lstrip("_")
+    return rows.select(*key, column).mapInArrow(run, StructType([*rows.select(*key).schema.toNullable(), *fields]))
+
+
 def _distinct_chunks(batch: pa.StructArray) -> Iterator[tuple[dict, list[int]]]:
     """Cut a batch into chunks: the distinct rows of each, and which of them every row is."""
     distinct, places, size = {}, [], 0

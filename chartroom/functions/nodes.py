@@ -11,12 +11,14 @@ Python only parses. A document reaches Spark as its nodes in canonical order, pa
     For containers, each child's key or index with its ``json``; null for scalars.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartroom.formats.json_text import Tree, canonical_json, quote, read_json, sorted_keys
+from chartroom.formats.json_text import canonical_json, check_json_form, quote, read_json, scalar_json
+from chartroom.formats.trees import CELL_BYTES, Step, Tree, sorted_keys, walk
 from chartroom.formats.yaml_text import json_as_yaml, read_mapping
 from chartroom.functions.cells import convert_cells
 
@@ -26,7 +28,7 @@ NODES = "array<struct<address: string, json: string, children: map<string, strin
 
 def yaml_nodes(text: Column | str) -> Column:
     """The nodes of a YAML mapping; null if the text is anything else or has no JSON form."""
-    return convert_cells(read_nodes, NODES, text)["value"]
+    return convert_cells(_yaml_nodes, NODES, text)["value"]
 
 
 def json_nodes(text: Column | str) -> Column:
@@ -34,6 +36,29 @@ def json_nodes(text: Column | str) -> Column:
     return convert_cells(_json_nodes, NODES, text)["value"]
 
 
+def json_members(text: Column | str) -> Column:
+    """The (key, json) of each member of a JSON object, in canonical order and form; null for any other text."""
+
+    def read_members(cell: str | None) -> list[tuple[str, str]]:
+        tree = _read_object(cell)
+        return [(key, canonical_json(tree[key])) for key in sorted_keys(tree)]
+
+    return convert_cells(read_members, "array<struct<key: string, json: string>>", text)["value"]
+
+
+def json_at(text: Column | str, pointers: Sequence[str]) -> Column:
+    """The canonical JSON at each pointer of a YAML mapping, null where it has nothing or null; null if it is invalid."""
+    paths = [[step.replace("~1", "/").replace("~0", "~") for step in each.split("/")] for each in pointers]
+
+    def read_settings(cell: str | None) -> list[str | None]:
+        root = read_mapping(cell)
+        check_json_form(root)
+        nodes = (reduce(_child, path, {"": root}) for path in paths)
+        return [None if node is None else canonical_json(node) for node in nodes]
+
+    return convert_cells(read_settings, "array<string>", text)["value"]
+
+
 def json_to_yaml(text: Column | str) -> Column:
     """A JSON text as YAML with sorted keys; null if it is null or unreadable."""
     return convert_cells(json_as_yaml, "string", text)["value"]
@@ -135,20 +160,41 @@ def differences(old_nodes: Column, new_nodes: Column) -> Column:
     return F.flatten(F.array_compact(F.map_values(paired)))
 
 
-def read_nodes(text: str | None) -> list[tuple]:
-    """What :func:`yaml_nodes` does to one cell, for helpers that return more than the nodes."""
-    return _flatten(read_mapping(text))
+def stream_nodes(text: str | None) -> Iterator[tuple]:
+    """(ordinal, address, json, n_children) of each node of a YAML mapping, or one row of nulls if it is invalid.
+
+    A container's ``json`` is just its opening bracket. Aliases are expanded on the way, so the memory needed
+    does not grow with the number of rows.
+    """
+    try:
+        root = read_mapping(text, any_size=True)
+        check_json_form(root)
+    except ValueError:
+        yield None, None, None, None
+        return
+    parent, ordinal = "", 0
+    for step, node, ends in walk(root):
+        if not isinstance(node, (dict, list)):
+            yield ordinal, parent + _step(step), scalar_json(node), None
+        elif ends:
+            parent = parent.rpartition("/")[0]
+            continue
+        else:
+            parent += _step(step)
+            yield ordinal, parent, "{" if isinstance(node, dict) else "[", len(node)
+        ordinal += 1
 
 
-def address_of(path: Sequence[str | int]) -> str:
-    """The address that keys and array indexes lead to."""
-    return "".join(map(_step, path))
+def _step(step: Step) -> str:
+    if isinstance(step, str):
+        return "/" + step.replace("~", "~0").replace("/", "~1")
+    return "" if step is None else f"/{INDEX_MARK}{step}"
 
 
-def _step(step: str | int) -> str:
-    if isinstance(step, int):
-        return f"/{INDEX_MARK}{step}"
-    return "/" + step.replace("~", "~0").replace("/", "~1")
+def _child(node: Tree, step: str) -> Tree:
+    if isinstance(node, list):
+        node = {str(index): item for index, item in enumerate(node)}
+    return node.get(step) if isinstance(node, dict) else None
 
 
 def _containers(nodes: Column) -> Column:
@@ -162,29 +208,43 @@ def _containers(nodes: Column) -> Column:
     return F.map_from_entries(F.transform(containers, entry))
 
 
+def _yaml_nodes(text: str | None) -> list[tuple]:
+    return _flatten(read_mapping(text))
+
+
 def _json_nodes(text: str | None) -> list[tuple]:
+    return _flatten(_read_object(text))
+
+
+def _read_object(text: str | None) -> dict:
     tree = read_json(text or "")
     if not isinstance(tree, dict):
         raise ValueError("not a JSON object")
-    return _flatten(tree)
+    return tree
 
 
 def _flatten(root: dict) -> list[tuple]:
-    nodes = []
-
-    def visit(tree: Tree, address: str) -> str:
-        place = len(nodes)
-        nodes.append(None)
-        if isinstance(tree, dict):
-            children = [(key, visit(tree[key], address + _step(key))) for key in sorted_keys(tree)]
-            json = "{" + ",".join([f"{quote(key)}:{child}" for key, child in children]) + "}"
-        elif isinstance(tree, list):
-            children = [(str(index), visit(item, address + _step(index))) for index, item in enumerate(tree)]
-            json = "[" + ",".join([child for _, child in children]) + "]"
+    nodes, enclosing, size = [], [], 0
+    parent, siblings = "", []
+    for step, node, ends in walk(root):
+        if not ends:
+            enclosing.append((len(nodes), parent, siblings))
+            nodes.append(None)
+            parent, siblings = parent + _step(step), []
+            continue
+        if isinstance(node, (dict, list)):
+            if isinstance(node, dict):
+                json = "{" + ",".join([f"{quote(key)}:{child}" for key, child in siblings]) + "}"
+            else:
+                json = "[" + ",".join([child for _, child in siblings]) + "]"
+            size += 2 * len(json) + len(parent) * len(siblings)
+            if size > CELL_BYTES:
+                raise ValueError("the nodes are more than one cell can hold")
+            finished = parent, json, siblings
+            place, parent, siblings = enclosing.pop()
+            nodes[place] = finished
         else:
-            children, json = None, canonical_json(tree)
-        nodes[place] = (address, json, children)
-        return json
-
-    visit(root, "")
+            json = scalar_json(node)
+            nodes.append((parent + _step(step), json, None))
+        siblings.append((str(step), json))
     return nodes

@@ -1,15 +1,17 @@
 """Predicting which upgrades will fail, with a sparse logistic regression.
 
-A request is described by text features. The model is a plain table of (feature, weight), so it can
-be read, stored like any other table, and applied with a join.
+A request is described by text features, all of which are hashed into buckets, so no vocabulary is kept
+and no rare chart or subject is left out. The model is a plain table of (bucket, weight), so it can be stored
+like any other table, and applied with a join.
 """
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,13 @@ from chartroom.functions.versions import is_stable
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.parallelism import spread
 
-# Every request has this feature; its weight is the intercept.
-BASELINE = "baseline"
+N_BUCKETS = 1 << 18
+# Every request is in this further bucket; its weight is the intercept.
+BASELINE = -1
 
-# The model weighs the commonest features that occur often enough to say something.
-MIN_OCCURRENCES = 10
-MAX_FEATURES = 1 << 16
-
-# The L1 penalty is this many standard errors, so it fades as the history grows.
-_PENALTY = 0.6
+# The L1 penalty fades with the square root of the history. It is the same for every bucket, so a rare
+# feature gets a weight only once it has evidence.
+_PENALTY = 0.1
 # Each iteration is a pass over the examples, and the ranking of risks settles within about ten.
 _ITERATIONS = 15
 
@@ -45,7 +45,6 @@ def upgrade_examples(upgrades: DataFrame) -> DataFrame:
         return F.when(number.isNull(), F.array(exact)).otherwise(F.array(exact, *sizes))
 
     request_features = F.array(
-        F.lit(BASELINE),
         *(F.concat(F.lit(f"{name}="), name) for name in _NAME_COLUMNS),
         F.when((F.col("version") != "") & ~is_stable(F.col("version")), "unstable version"),
         F.when(F.col("nodes").isNull(), "invalid values"),
@@ -57,32 +56,36 @@ def upgrade_examples(upgrades: DataFrame) -> DataFrame:
     return (
         spread(known)
         .withColumn("nodes", yaml_nodes("values_yaml"))
-        .select("op_id", "requested_at", "failed", features.alias("features"))
+        .select("op_id", "requested_at", "failed", F.transform(features, lambda text: F.xxhash64(text)).alias("features"))
     )
 
 
 def fit_weights(examples: DataFrame) -> DataFrame:
-    """Learn (feature, weight) from labelled examples. Too little history gives just the base rate."""
+    """Learn (bucket, weight) from labelled examples. A history with one outcome only gives just the base rate."""
     n_examples, n_failed = examples.agg(F.count("*"), F.count_if("failed")).first()
-    weights = {BASELINE: math.log((n_failed + 1) / (n_examples - n_failed + 1))}
-    vocabulary = _vocabulary(examples)
-    if vocabulary and 0 < n_failed < n_examples:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
+    intercept, weights = math.log((n_failed + 1) / (n_examples - n_failed + 1)), np.zeros(0)
+    if 0 < n_failed < n_examples:
+        vectors = HashingTF(numFeatures=N_BUCKETS, inputCol="features", outputCol="vector").transform(examples)
         regression = LogisticRegression(
-            featuresCol="vector", elasticNetParam=1.0, regParam=_PENALTY / math.sqrt(n_examples), maxIter=_ITERATIONS
+            featuresCol="vector",
+            elasticNetParam=1.0,
+            regParam=_PENALTY / math.sqrt(n_examples),
+            standardization=False,
+            maxIter=_ITERATIONS,
         )
-        model = regression.fit(vectorizer.transform(examples).withColumn("label", F.col("failed").cast("double")))
-        weights = {feature: weight for feature, weight in zip(vocabulary, model.coefficients.toArray()) if weight}
-        weights[BASELINE] = model.intercept
-    table = pa.table({"feature": list(weights), "weight": list(weights.values())})
-    return examples.sparkSession.createDataFrame(table)
+        model = regression.fit(vectors.withColumn("label", F.col("failed").cast("double")))
+        intercept, weights = model.intercept, model.coefficients.toArray()
+    used = np.flatnonzero(weights)
+    table = {"bucket": np.append(used, BASELINE).astype(np.int32), "weight": np.append(weights[used], intercept)}
+    return examples.sparkSession.createDataFrame(pa.table(table))
 
 
 def score(examples: DataFrame, weights: DataFrame) -> DataFrame:
     """(op_id, failed, risk): each example's predicted chance of failure. Unseen features weigh 0."""
-    features = examples.select("op_id", "failed", F.explode("features").alias("feature"))
+    # For whole numbers, HashingTF and the SQL function compute the same hash.
+    buckets = F.array_append(F.transform("features", lambda feature: F.pmod(F.hash(feature), N_BUCKETS)), BASELINE)
     return (
-        lookup(features, weights, ["feature"], "inner")
+        lookup(examples.select("op_id", "failed", F.explode(buckets).alias("bucket")), weights, ["bucket"], "inner")
         .groupBy("op_id", "failed")
         .agg((1 / (1 + F.exp(-F.sum("weight")))).alias("risk"))
     )
@@ -99,15 +102,3 @@ def model_quality(scored: DataFrame) -> DataFrame:
         F.avg("risk").alias("mean_risk"),
         F.lit(area).cast("double").alias("area_under_roc"),
     )
-
-
-def _vocabulary(examples: DataFrame) -> list[str]:
-    commonest = (
-        examples.select(F.explode("features").alias("feature"))
-        .groupBy("feature")
-        .count()
-        .where((F.col("count") >= MIN_OCCURRENCES) & (F.col("feature") != BASELINE))
-        .orderBy(F.desc("count"), "feature")
-        .limit(MAX_FEATURES)
-    )
-    return [row.feature for row in commonest.collect()]

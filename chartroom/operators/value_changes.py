@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.formats.edits import apply_edit, common_line_count
-from chartroom.formats.json_text import canonical_json
+from chartroom.formats.json_text import canonical_json, check_json_form, read_json
 from chartroom.formats.yaml_text import read_mapping
 from chartroom.functions.cells import convert_cells
 from chartroom.functions.nodes import differences, json_by_pointer, pointer, steps, with_json_at, yaml_nodes
@@ -92,7 +92,7 @@ def rebase_values(outdated: DataFrame, chart_files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        spread(_with_defaults(outdated, chart_files))
+        _by_defaults(_with_defaults(outdated, chart_files))
         .withColumn("edits", _as_edits(differences(yaml_nodes("old_defaults"), yaml_nodes("config"))))
         .withColumn("merged", patched_json("new_defaults", "edits"))
         .select(
@@ -117,7 +117,7 @@ def rebase_conflicts(outdated: DataFrame, chart_files: DataFrame) -> DataFrame:
     three_ways = with_json_at(own_changes, json_by_pointer(yaml_nodes("new_defaults")), "new_default_json")
     old_default, new_default, own = F.col("old_json"), F.col("new_default_json"), F.col("new_json")
     return (
-        spread(_with_defaults(outdated, chart_files).where(F.col("new_defaults").isNotNull()))
+        _by_defaults(_with_defaults(outdated, chart_files).where(F.col("new_defaults").isNotNull()))
         .select(*outdated.columns, F.inline(three_ways))
         .where(~new_default.eqNullSafe(old_default) & ~new_default.eqNullSafe(own))
         .select(*outdated.columns, "path", old_default.alias("old_default_json"), new_default, own.alias("user_json"))
@@ -159,6 +159,11 @@ def _with_defaults(outdated: DataFrame, chart_files: DataFrame) -> DataFrame:
     return rebalance(outdated)
 
 
+def _by_defaults(rows: DataFrame) -> DataFrame:
+    """Put each task's releases of one chart version side by side, where equal defaults are parsed only once."""
+    return spread(rows).sortWithinPartitions(F.xxhash64("old_defaults", "new_defaults"))
+
+
 def _as_edits(changes: Column) -> Column:
     """Differences as edits: removals from the back, so that indexes stay valid, then the rest."""
 
@@ -182,8 +187,10 @@ def _as_edits(changes: Column) -> Column:
 
 def _patch(text: str | None, edits_json: str | None) -> str:
     document = read_mapping(text)
-    # Checks that the document has a JSON form, and unshares aliased subtrees before editing them.
-    document = read_mapping(canonical_json(document))
+    check_json_form(document)
+    if "&" in (text or ""):
+        # An alias is the same object as its anchor, and an edit must change only one of them.
+        document = read_json(canonical_json(document))
     for edit in filter(None, json.loads(edits_json or "[]")):
         apply_edit(document, edit.get("op"), edit.get("path"), edit.get("value_json"))
     return canonical_json(document)

@@ -38,13 +38,13 @@ def unpack_packages(
 ) -> DataFrame:
     """Unpack every downloaded package, or those in ``package_dir``, into a table of their files.
 
-    Publishes ``package_members`` with the files' contents, and ``corrupt_packages``.
+    Publishes ``package_members`` with the files' contents in chunks, and ``corrupt_packages``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
         downloads = folders.read_package_folder(spark, package_dir) if package_dir else space.read_input("downloads")
         members = packages.package_members(packages.downloaded_packages(downloads))
         written = space.write_split(members, "package_members", "corrupt_packages", F.col("error"))
-    return written.drop("content", "problem")
+    return written.where(F.col("chunk") == 0).drop("chunk", "content", "problem")
 
 
 def read_cluster_lists(

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.formats.json_text import Literal, Tree, scalar_text
+from chartroom.formats.json_text import scalar_text
+from chartroom.formats.trees import Literal, Tree
 from chartroom.formats.yaml_text import read_mapping
 from chartroom.functions.cells import convert_cells
 from chartroom.functions.times import parse_instant

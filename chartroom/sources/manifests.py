@@ -9,7 +9,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.formats.json_text import Tree, canonical_json, scalar_text
+from chartroom.formats.json_text import canonical_json, scalar_text
+from chartroom.formats.trees import Tree
 from chartroom.formats.yaml_text import read_documents
 from chartroom.functions.cells import convert_cells
 from chartroom.functions.text import non_empty
@@ -32,7 +33,7 @@ def manifest_entries(manifest: Column | str, with_bodies: bool = False) -> Colum
 
     def read_manifest(text: str | None) -> list[tuple]:
         documents = [document for document in read_documents(text or "") if document is not None]
-        return list(_entries(documents, 0, with_bodies))
+        return list(_entries(documents, with_bodies))
 
     return convert_cells(read_manifest, _ENTRIES, manifest)
 
@@ -73,8 +74,10 @@ def _as_objects(entries: Column, default_namespace: Column) -> Column:
     )
 
 
-def _entries(documents: list[Tree], depth: int, with_bodies: bool) -> Iterator[tuple]:
-    for document in documents:
+def _entries(documents: list[Tree], with_bodies: bool) -> Iterator[tuple]:
+    pending = [(0, document) for document in reversed(documents)]
+    while pending:
+        depth, document = pending.pop()
         fields = _mapping(document)
         metadata = _mapping(fields.get("metadata"))
         kind = _text(fields, "kind")
@@ -83,7 +86,7 @@ def _entries(documents: list[Tree], depth: int, with_bodies: bool) -> Iterator[t
         identity = _text(metadata, "namespace"), _text(metadata, "name")
         yield depth, is_list, _text(fields, "apiVersion"), kind, *identity, body
         if is_list:
-            yield from _entries(fields["items"], depth + 1, with_bodies)
+            pending += [(depth + 1, item) for item in reversed(fields["items"])]
 
 
 def _mapping(tree: Tree) -> dict:

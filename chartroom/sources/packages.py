@@ -1,16 +1,22 @@
 """Chart packages: from downloaded archives to their files."""
 
 import re
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.formats.archives import read_members
-from chartroom.functions.cells import convert_cells
+from chartroom.formats.archives import CHUNK_BYTES, stream_members
+from chartroom.functions.cells import convert_cells, expand_cells
 from chartroom.functions.text import lossy_utf8, or_empty
 from chartroom.scaling.parallelism import spread
 
 _MEMBERS = "array<struct<path: string, content: binary>>"
+_MEMBER_ROW = """
+    ordinal int, path string, size_bytes bigint, sha256 string, error boolean, chunk int, content binary, problem string
+"""
 
 
 def downloaded_packages(downloads: DataFrame) -> DataFrame:
@@ -22,13 +28,13 @@ def downloaded_packages(downloads: DataFrame) -> DataFrame:
 def with_members(packages: DataFrame, path_pattern: str = "") -> DataFrame:
     """Replace ``content`` by ``members``, the (path, content) of the archive's regular files.
 
-    Only files whose path contains the regular expression ``path_pattern`` leave Python. A corrupt
-    package has null ``members`` and says why in ``problem``.
+    Only files whose path contains the regular expression ``path_pattern`` are held, so the others
+    may be of any size. A corrupt package has null ``members`` and says why in ``problem``.
     """
     wanted = re.compile(path_pattern)
 
     def unpack(content: bytes | None) -> list[tuple[str, bytes]]:
-        return [(path, data) for path, data in read_members(content) if wanted.search(path)]
+        return [(path, b"".join(chunks)) for path, chunks in stream_members(content) if wanted.search(path)]
 
     return (
         spread(packages)
@@ -39,23 +45,11 @@ def with_members(packages: DataFrame, path_pattern: str = "") -> DataFrame:
 
 
 def package_members(packages: DataFrame) -> DataFrame:
-    """One row per file of each package, and one ``error`` row per corrupt package."""
-    error = F.col("problem").isNotNull()
-    return (
-        with_members(packages)
-        .select("url", "problem", F.posexplode_outer("members").alias("ordinal", "member"))
-        .where(error | F.col("ordinal").isNotNull())
-        .select(
-            "url",
-            F.coalesce("ordinal", F.lit(-1)).alias("ordinal"),
-            "member.path",
-            F.octet_length("member.content").cast("bigint").alias("size_bytes"),
-            F.sha2("member.content", 256).alias("sha256"),
-            error.alias("error"),
-            "member.content",
-            "problem",
-        )
-    )
+    """The files of each package, and one ``error`` row per corrupt package.
+
+    A file's ``content`` comes in rows of at most 4 MiB, numbered by ``chunk`` from 0, so it may be of any size.
+    """
+    return expand_cells(spread(packages), ["url"], "content", _member_rows, _MEMBER_ROW)
 
 
 def package_folder(members: Column | str) -> Column:
@@ -67,3 +61,31 @@ def member_text(members: Column | str, path: Column) -> Column:
     """The text of the last member with this path in any letter case; '' if there is none."""
     matches = F.filter(members, lambda member: F.lower(member["path"]) == F.lower(path))
     return or_empty(lossy_utf8(F.try_element_at(matches, F.lit(-1))["content"]))
+
+
+def _member_rows(content: bytes | None) -> Iterator[tuple]:
+    """No row may leave before the package has proved whole, so one too large to hold meanwhile is read twice."""
+    try:
+        files, held = _describe_members(content)
+    except ValueError as error:
+        yield -1, None, None, None, True, 0, None, str(error)
+        return
+    contents = held if held is not None else (chunks for _, chunks in stream_members(content))
+    for ordinal, (file, chunks) in enumerate(zip(files, map(iter, contents))):
+        for number, chunk in enumerate(chain([next(chunks, b"")], chunks)):
+            yield ordinal, *file, False, number, chunk, None
+
+
+def _describe_members(content: bytes | None) -> tuple[list[tuple[str, int, str]], list[Iterable[bytes]] | None]:
+    """The path, size and SHA-256 of each file, and their chunks if all together fit into one."""
+    files, held, total = [], [], 0
+    for path, chunks in stream_members(content):
+        digest, before = sha256(), total
+        held.append([])
+        for chunk in chunks:
+            digest.update(chunk)
+            total += len(chunk)
+            if total <= CHUNK_BYTES:
+                held[-1].append(chunk)
+        files.append((path, total - before, digest.hexdigest()))
+    return files, held if total <= CHUNK_BYTES else None

@@ -39,21 +39,16 @@ def stream_failure_counts(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Count failed operations per day, action and status code in ``failure_counts`` as they arrive.
 
-    To spot repeats, the stream remembers every failure. If the log promises a ``max_delay`` such as
-    '30 days', it forgets older ones, and ignores any that break the promise.
+    A failure counts once, however late or often it arrives, so the stream remembers the id of each.
     """
 
     def merge(space: Workspace, totals: DataFrame) -> None:
         space.upsert("failure_counts", totals, ["day", "action", "code"])
 
-    release_ops = stream_table(spark, input_dir, "release_ops", files_per_batch)
-    if max_delay:
-        release_ops = release_ops.withWatermark("requested_at", max_delay)
-    counts = activity.failure_counts(release_ops)
+    counts = activity.failure_counts(stream_table(spark, input_dir, "release_ops", files_per_batch))
     return maintain("failure_counts", counts, merge, input_dir, output_dir, interval).read("failure_counts")
 
 

@@ -30,6 +30,13 @@ def package(*members: tuple[str, str | bytes | None]) -> bytes:
     return gzip.compress(plain.getvalue(), mtime=0)
 
 
+def padded_package(mebibytes: int, *members: tuple[str, str]) -> bytes:
+    """A package that starts with a file of that many zeros. Gzip streams may be joined, so it is never held unpacked."""
+    padding = tarfile.TarInfo("web/padding")
+    padding.size = mebibytes << 20
+    return gzip.compress(padding.tobuf()) + gzip.compress(bytes(1 << 20)) * mebibytes + package(*members)
+
+
 def png(width: int, height: int, pixel: bytes = b"\x20\x60\xc0\xff") -> bytes:
     """An image of one RGBA colour."""
 

@@ -4,18 +4,21 @@ import gzip
 import json
 import struct
 import tarfile
+import tracemalloc
+from itertools import islice
 from unittest.mock import patch
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chartroom.formats import archives
+from chartroom.formats.archives import stream_members
 from chartroom.formats.edits import apply_edit, common_line_count
 from chartroom.formats.images import read_image_header
-from chartroom.formats.json_text import canonical_json, read_json
+from chartroom.formats.json_text import _loads_inside_out, canonical_json, read_json
 from chartroom.formats.yaml_text import read_documents, read_mapping, write_yaml
-from tests.awkward import package, png
+from chartroom.functions.nodes import stream_nodes
+from tests.awkward import package, padded_package, png
 from tests.bruteforce import documents, values
 
 scalars = st.none() | st.booleans() | st.text() | st.floats(allow_nan=False, allow_infinity=False)
@@ -79,10 +82,56 @@ def test_anchors_end_with_their_document():
         read_documents("a: &x 1\n---\nb: *x")
 
 
-def test_exponential_aliases_are_refused():
+def peak_memory(action) -> int:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_exponential_aliases_stream_in_bounded_memory_but_fit_no_cell():
     levels = [f"l{n}: &l{n} [{', '.join([f'*l{n - 1}'] * 9)}]" for n in range(1, 12)]
-    with pytest.raises(ValueError, match="aliases"):
-        read_mapping("\n".join(["l0: &l0 [x]", *levels]))
+    text = "\n".join(["l0: &l0 [x]", *levels])
+
+    def stream_many_rows():
+        assert sum(row[1] is not None for row in islice(stream_nodes(text), 50_000)) == 50_000
+
+    assert peak_memory(stream_many_rows) < 200_000
+    with pytest.raises(ValueError, match="one cell"):
+        read_mapping(text)
+
+
+@pytest.mark.parametrize("depth", [1_100, 30_000])
+def test_no_document_is_too_deep(depth):
+    text = '{"a":[' * depth + '1,"]"' + "]}" * depth
+    assert canonical_json(read_mapping(text)) == text
+    with pytest.raises(ValueError):
+        read_json(text[:-1])
+
+
+def test_deep_yaml_is_written_and_read():
+    text = '{"a":' * 1_100 + "1" + "}" * 1_100
+    assert canonical_json(read_mapping(write_yaml(read_json(text)))) == text
+
+
+@given(trees)
+def test_parsing_inside_out_gives_the_same_tree(tree):
+    assert _loads_inside_out(json.dumps(tree)) == read_json(json.dumps(tree))
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('a: "x\x85y"', {"a": "x\x85y"}),
+        ("a\u2029: x\u2028y # note\u2028more", {"a\u2029": "x\u2028y"}),
+        ("a: &x.y/é one\nb: [*x.y/é]", {"a": "one", "b": ["one"]}),
+        ("a: ls *.txt && cat &a.b\nb: ' *.\x85'", {"a": "ls *.txt && cat &a.b", "b": " *.\x85"}),
+    ],
+)
+def test_characters_that_only_yaml_1_1_treats_specially(text, expected):
+    assert read_mapping(text) == expected
 
 
 @given(trees)
@@ -116,7 +165,7 @@ def test_common_lines_agree_with_dynamic_programming(old, new):
 def test_a_cut_tar_in_a_whole_gzip_is_corrupt(length):
     plain = gzip.decompress(package(("a", "x" * 200), ("b", "y")))
     with pytest.raises(ValueError, match="corrupt"):
-        archives.read_members(gzip.compress(plain[:length]))
+        list(stream_members(gzip.compress(plain[:length])))
 
 
 @pytest.mark.parametrize("size", [2**80, -512])
@@ -125,14 +174,17 @@ def test_a_header_with_an_absurd_size_is_corrupt(size, kind):
     member = tarfile.TarInfo("a")
     member.size, member.type = size, kind
     plain = tarfile.TarInfo("first").tobuf() + member.tobuf(tarfile.GNU_FORMAT)
-    with pytest.raises(ValueError, match="corrupt|unpacks to more"):
-        archives.read_members(gzip.compress(plain + bytes(1024)))
+    with pytest.raises(ValueError, match="corrupt"):
+        list(stream_members(gzip.compress(plain + bytes(1024))))
+
+
+def test_a_large_member_is_read_in_bounded_memory():
+    content = padded_package(128, ("web/README.md", "hello"))
 
+    def read_everything():
+        assert [sum(map(len, chunks)) for _, chunks in stream_members(content)] == [128 << 20, 5]
 
-def test_a_package_too_large_for_a_cell_is_reported(monkeypatch):
-    monkeypatch.setattr(archives, "MAX_UNPACKED_BYTES", 100_000)
-    with pytest.raises(ValueError, match="unpacks to more"):
-        archives.read_members(package(("zeros", bytes(200_000))))
+    assert peak_memory(read_everything) < 32 << 20
 
 
 def test_a_jpeg_preview_does_not_pass_for_the_image():

@@ -1,13 +1,15 @@
-"""Single documents with thousands of entries are processed whole."""
+"""Single documents that are wide, deep or huge are processed whole."""
 
 import json
+from hashlib import sha256
 
 import pytest
 
 from chartroom.jobs import JOBS
+from chartroom.sources.tables import read_table
 from tests import awkward
 from tests.expected import expected_rows
-from tests.support import assert_same_rows, records, write_tables
+from tests.support import assert_same_rows, column, records, write_tables
 
 N_ENTRIES = 4000
 
@@ -59,3 +61,43 @@ def test_job_agrees_with_brute_force(reports, large_dir, job):
     expected = expected_rows(large_dir, job)
     assert len(expected) >= N_ENTRIES / 2
     assert_same_rows(reports[job].result(), expected)
+
+
+def test_many_aliases_and_deep_nesting_are_flattened_and_compared(spark, tmp_path):
+    block = "x" * 20_000
+    configs = {"aliased": f"a: &block {block}\nb: [{', '.join(['*block'] * 200)}]", "deep": "a: " + "[" * 1100 + "]" * 1100}
+    releases = [awkward.revision(f"a/{name}", 1, config=text) for name, text in configs.items()]
+    upgrades = [
+        awkward.operation("upgrade", f"a/{name}", op_id=len(name), values_yaml=text + "\nc: 1")
+        for name, text in configs.items()
+    ]
+    folder = write_tables(tmp_path, releases=releases, release_ops=upgrades, chart_files=[])
+    nodes = JOBS["flatten_values"](spark, folder).select("release_name", "path", "value_json", "n_children")
+    expected = [
+        *(("aliased", "", None, 2), ("aliased", "/b", None, 200), ("deep", "", None, 1)),
+        *(("aliased", path, f'"{block}"', None) for path in ["/a", *(f"/b/{index}" for index in range(200))]),
+        *(("deep", "/a" + "/0" * depth, None, int(depth < 1099)) for depth in range(1100)),
+    ]
+    assert_same_rows(nodes, expected)
+    assert_same_rows(JOBS["diff_values"](spark, folder), [(op_id, "/c", "add", None, "1") for op_id in (4, 7)])
+
+
+def test_a_package_of_over_a_gibibyte_gives_its_readme(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        charts=[awkward.chart("a/main", "web", awkward.version("1.0.0", url="web.tgz"))],
+        downloads=[(awkward.REPO_URL + "web.tgz", 200, None, awkward.padded_package(1100, ("web/README.md", "hello")))],
+        chart_files=[],
+    )
+    assert column(JOBS["sync_chart_files"](spark, folder), "readme") == ["hello"]
+
+
+def test_a_large_member_is_listed_once_and_stored_in_chunks(spark, tmp_path):
+    folder = write_tables(tmp_path, downloads=[("web.tgz", 200, None, awkward.padded_package(9, ("web/empty", "")))])
+    expected = [
+        ("web.tgz", 0, "web/padding", 9 << 20, sha256(bytes(9 << 20)).hexdigest(), False),
+        ("web.tgz", 1, "web/empty", 0, sha256().hexdigest(), False),
+    ]
+    assert_same_rows(JOBS["unpack_packages"](spark, folder, folder), expected)
+    chunks = read_table(spark, folder, "package_members").selectExpr("ordinal", "chunk", "length(content)")
+    assert_same_rows(chunks, [(0, 0, 4 << 20), (0, 1, 4 << 20), (0, 2, 1 << 20), (1, 0, 0)])

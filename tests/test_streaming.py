@@ -106,10 +106,9 @@ def test_a_stream_over_a_missing_log_fails(spark, tmp_path):
         JOBS["stream_resource_state"](spark, str(tmp_path))
 
 
-@pytest.mark.parametrize(("max_delay", "n_days"), [(None, 3), ("2 days", 2)])
-def test_very_late_failures_count_unless_a_delay_is_promised(spark, tmp_path, max_delay, n_days):
+def test_failures_count_however_late(spark, tmp_path):
     for op_id, day in enumerate([10, 11, 0]):
         failure = awkward.operation("install", "a/new", False, op_id=op_id, requested_at=awkward.START + timedelta(day))
         deliver(tmp_path, "release_ops", arrow_table("release_ops", [failure]))
-        counts = JOBS["stream_failure_counts"](spark, str(tmp_path), str(tmp_path / "out"), max_delay=max_delay)
-    assert column(counts, "n_failures") == [1] * n_days
+        counts = JOBS["stream_failure_counts"](spark, str(tmp_path), str(tmp_path / "out"))
+    assert column(counts, "n_failures") == [1, 1, 1]
