@@ -47,45 +47,55 @@ def solve_relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> t
     """
     # Unequal demands keep the simplex method from stalling on ties.
     wanted = demands + np.random.default_rng(0).uniform(1e-6, 1e-5, len(sizes))
-    basis, amounts = _greedy_basis(sizes, wanted, capacity)
-    inverse, bound = np.linalg.inv(basis.T), sizes @ demands / capacity
+    basis, bound = _greedy_basis(sizes, wanted, capacity), sizes @ demands / capacity
     for _ in range(_PRICING_ROUNDS):
-        if amounts.sum() - bound <= max(0.5, _GAP * bound):
+        if basis.amounts.sum() - bound <= max(0.5, _GAP * bound):
             break
-        prices = inverse.sum(axis=0)
-        pool = _best_patterns(sizes, _SMOOTHING * sizes / capacity + (1 - _SMOOTHING) * prices, capacity)
-        if (pool @ prices).max() <= 1 + _EPSILON:
-            pool = _best_patterns(sizes, prices, capacity)
-            bound = max(bound, amounts.sum() / max((pool @ prices).max(), 1.0))
+        pool = _best_patterns(sizes, _SMOOTHING * sizes / capacity + (1 - _SMOOTHING) * basis.prices, capacity)
+        if basis.worth(pool).max() <= 1 + _EPSILON:
+            pool = _best_patterns(sizes, basis.prices, capacity)
+            bound = max(bound, basis.amounts.sum() / max(basis.worth(pool).max(), 1.0))
         for _ in range(len(sizes)):
-            worth = pool @ prices
-            entering = pool[worth.argmax()]
+            worth = basis.worth(pool)
             if worth.max() <= 1 + _EPSILON:
                 break
-            used = np.flatnonzero(entering)
-            direction = inverse[:, used] @ entering[used]
-            blocking = np.flatnonzero(direction > 1e-7)
-            leaving = blocking[np.argmin(amounts[blocking] / direction[blocking])]
-            pivot_row, step = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > 1e-12)
-            inverse[moved] -= np.outer(direction[moved], pivot_row)
-            amounts = np.maximum(amounts - step * direction, 0.0)
-            prices = prices - (worth.max() - 1) * pivot_row
-            basis[leaving], inverse[leaving], amounts[leaving] = entering, pivot_row, step
-    return basis, amounts
-
-
-def _greedy_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fill a bin largest item first, and repeat it until one of its sizes runs out. So each size ends one pattern."""
-    left, basis, amounts = wanted.copy(), np.zeros((len(sizes), len(sizes)), np.int64), np.zeros(len(sizes))
-    for place in range(len(sizes)):
-        pattern = basis[place] = _topped_up(basis[place], sizes, np.ceil(left).astype(np.int64), capacity)
+            basis.enter(pool[worth.argmax()])
+    return basis.patterns, basis.amounts
+
+
+class _Basis:
+    """One pattern per size, the ``amounts`` of them that meet the demand, and the dual price of each size."""
+
+    def __init__(self, wanted: np.ndarray):
+        self.patterns, self._inverse = np.eye(len(wanted), dtype=np.int64), np.eye(len(wanted))
+        self.amounts, self.prices = wanted, np.ones(len(wanted))
+
+    def worth(self, pool: np.ndarray) -> np.ndarray:
+        """A pattern that is worth more than the one bin that it costs improves the solution."""
+        return np.einsum("ij,j->i", pool, self.prices)
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """Use a pattern as much as possible, and tell the place of the one that it drives out."""
         used = np.flatnonzero(pattern)
-        scarcest = used[np.argmin(left[used] / pattern[used])]
-        amounts[place] = left[scarcest] / pattern[scarcest]
-        left[used] = np.maximum(left[used] - amounts[place] * pattern[used], _EPSILON)
-        left[scarcest] = 0
-    return basis, amounts
+        direction = np.einsum("ij,j->i", self._inverse[:, used], pattern[used])
+        blocking = np.flatnonzero(direction > 1e-7)
+        leaving = blocking[np.argmin(self.amounts[blocking] / direction[blocking])]
+        pivot_row, step = self._inverse[leaving] / direction[leaving], self.amounts[leaving] / direction[leaving]
+        moved = np.flatnonzero(np.abs(direction) > 1e-12)
+        self._inverse[moved] -= np.outer(direction[moved], pivot_row)
+        self.amounts = np.maximum(self.amounts - step * direction, 0.0)
+        self.prices = self.prices - (direction.sum() - 1) * pivot_row
+        self.patterns[leaving], self._inverse[leaving], self.amounts[leaving] = pattern, pivot_row, step
+        return leaving
+
+
+def _greedy_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> _Basis:
+    """From one bin per item: fill a bin largest item first, and repeat it until one of its sizes runs out."""
+    basis, is_single = _Basis(wanted), np.ones(len(sizes), bool)
+    for _ in sizes:
+        left = np.maximum(np.ceil(basis.amounts), 1).astype(np.int64) * is_single
+        is_single[basis.enter(_topped_up(np.zeros_like(left), sizes, left, capacity))] = False
+    return basis
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
