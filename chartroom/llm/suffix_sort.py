@@ -51,19 +51,21 @@ class SuffixSorter:
 
         Suffixes that are equal to the full depth are in one piece, in no particular order.
         """
-        return self._sort(self._positions, self._sections, self._compare_by_cover)
+        return self._sort(self._positions, self._sections, _HEAD_BYTES, self._compare_by_cover)
 
     def _rank_sample(self, starts: np.ndarray, counts: np.ndarray, sections: np.ndarray) -> None:
         positions = ranges(starts, counts).astype(np.int32)
         sampled, rank = _IN_COVER[positions % PERIOD], 0
-        for piece, differs in self._sort(positions[sampled], np.repeat(sections, counts)[sampled], self._compare_bytes):
+        sample = positions[sampled], np.repeat(sections, counts)[sampled]
+        head_bytes = min(_HEAD_BYTES, self._sample_strings.itemsize)
+        for piece, differs in self._sort(*sample, head_bytes, self._compare_bytes):
             self._ranks[piece] = rank + np.cumsum(differs)
             rank = self._ranks[piece[-1]]
 
     def _sort(
-        self, positions: np.ndarray, sections: np.ndarray, compare: Comparison
+        self, positions: np.ndarray, sections: np.ndarray, head_bytes: int, compare: Comparison
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        keys = self._octets[positions] >> 8 * (8 - _HEAD_BYTES)
+        keys = self._octets[positions] >> 8 * (8 - head_bytes)
         keys |= sections.astype(np.uint64) << 8 * _HEAD_BYTES
         stride = SUFFIXES_PER_BUCKET // 64
         splitters = np.sort(keys[::61])[stride::stride]
