@@ -20,8 +20,8 @@ from chartroom.llm.texts import CHUNK_BYTES, Texts, is_white_space, map_texts
 BUCKET_BITS = 17
 DIMENSIONS = 16
 SUBWORD_BYTES = (2, 3, 4)
-# A sampled text stands in training as this many of its subwords, drawn evenly from start to end.
-SUBWORDS_PER_EXAMPLE = 1024
+# A long sampled text stands in training as this many passages, spread evenly from its start to its end.
+PASSAGES_PER_EXAMPLE, SUBWORDS_PER_PASSAGE = 8, 128
 
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 1500, 32, 0.5
@@ -51,7 +51,8 @@ class SubwordClassifier:
     def _classify(self, column: pa.Array) -> pa.Array:
         texts, in_word = _read(column, self.letters_only)
         totals, counts = np.zeros((len(column), len(self.labels))), np.zeros(len(column))
-        for buckets, offsets in _subwords(texts, in_word):
+        for buckets, places in _subwords(texts, in_word):
+            offsets = np.searchsorted(places, texts.offsets)
             totals += self._sum_logits(buckets, offsets)
             counts += np.diff(offsets)
         posteriors = _softmax(totals * self.sharpness / (counts + self.half_length)[:, None])
@@ -103,8 +104,9 @@ class _Examples:
     classes: np.ndarray
 
     def excerpts(self, rows: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
-        """``size`` random subwords of each of the rows."""
-        return self.buckets[random.integers(self.offsets[rows, None], self.offsets[rows + 1, None], (len(rows), size))]
+        """``size`` consecutive subwords from a random place in each of the rows, like those of a short text."""
+        firsts, lengths = self.offsets[rows, None], self.offsets[rows + 1, None] - self.offsets[rows, None]
+        return self.buckets[firsts + (random.integers(lengths) + np.arange(size)) % lengths]
 
 
 def _descend(examples: _Examples, members: list[np.ndarray], random: np.random.Generator) -> np.ndarray:
@@ -140,21 +142,19 @@ def _calibrate(
         sharpness, half_length = temperature
         return -np.log(_softmax(totals * sharpness / (counts + half_length))[truth] + 1e-3).mean()
 
-    sharpness, half_length = min(((2 ** (a / 2), 2.0**b) for a in range(-4, 9) for b in range(8)), key=loss)
+    sharpness, half_length = min(((2 ** (a / 2), 2.0**b) for a in range(-4, 9) for b in range(10)), key=loss)
     return replace(model, sharpness=sharpness, half_length=half_length)
 
 
 def _examples(column: pa.Array, letters_only: bool) -> pa.Array:
-    drawn, owners = [], []
-    for buckets, offsets in _subwords(*_read(column, letters_only)):
-        available = np.diff(offsets)
-        counts = np.minimum(available, SUBWORDS_PER_EXAMPLE // len(SUBWORD_BYTES))
-        owner = np.repeat(np.arange(len(column)), counts)
-        drawn.append(buckets[offsets[owner] + ranges(0, counts) * available[owner] // counts[owner]])
-        owners.append(owner)
-    owner = np.concatenate(owners)
-    by_text = np.concatenate(drawn)[np.argsort(owner, kind="stable")].astype(np.int32)
-    return list_array(offsets_of(np.bincount(owner, minlength=len(column))), by_text)
+    texts, in_word = _read(column, letters_only)
+    buckets, places = map(np.concatenate, zip(*_subwords(texts, in_word)))
+    in_order = np.argsort(places, kind="stable")
+    offsets = np.searchsorted(places[in_order], texts.offsets)
+    counts = np.minimum(np.diff(offsets), PASSAGES_PER_EXAMPLE * SUBWORDS_PER_PASSAGE)
+    gaps = np.repeat((np.diff(offsets) - counts) // (PASSAGES_PER_EXAMPLE - 1), counts)
+    drawn = ranges(offsets[:-1], counts) + ranges(0, counts) // SUBWORDS_PER_PASSAGE * gaps
+    return list_array(offsets_of(counts), buckets[in_order[drawn]].astype(np.int32))
 
 
 def _read(column: pa.Array, letters_only: bool) -> tuple[Texts, np.ndarray]:
@@ -165,7 +165,7 @@ def _read(column: pa.Array, letters_only: bool) -> tuple[Texts, np.ndarray]:
 
 
 def _subwords(texts: Texts, in_word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each subword size: the buckets of all subwords, and where those of each text start.
+    """For each subword size: the buckets of all subwords, and their places in the bytes.
 
     A subword is a run of bytes of a word that is padded with one zero byte on either side.
     """
@@ -178,7 +178,7 @@ def _subwords(texts: Texts, in_word: np.ndarray) -> Iterator[tuple[np.ndarray, n
             within &= inside[inner : inner + size]
         places = np.flatnonzero(within)
         grams = (quads.take(places) & np.uint32((1 << 8 * width) - 1)) ^ np.uint32(width << 28)
-        yield (grams * _HASH_MULTIPLIER) >> (32 - BUCKET_BITS), np.searchsorted(places, texts.offsets)
+        yield (grams * _HASH_MULTIPLIER) >> (32 - BUCKET_BITS), places
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
