@@ -15,10 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartroom.functions.assertions import violation_message, violation_path
+from chartroom.functions.assertions import FORMATS, violation_path, with_violation_message
 from chartroom.functions.json_objects import json_string, to_json_string
 from chartroom.functions.nodes import INDEX_MARK, escape_key, pointer
-from chartroom.functions.text import is_blank, is_regex, is_true
+from chartroom.functions.patterns import from_ecma, may_overflow, with_matching_texts
+from chartroom.functions.text import is_blank, is_true, or_empty
 from chartroom.operators.validation import document_nodes, is_schema_root
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.parallelism import side_by_side
@@ -36,7 +37,7 @@ _ERROR = ["path", "keyword", "message"]
 def check_all_keywords(documents: DataFrame, key: Sequence[str], keywords: DataFrame) -> DataFrame:
     """Like :func:`~chartroom.operators.validation.check_values`, given all ``schema_keywords``.
 
-    References within a schema are followed. One that leads elsewhere is reported as a violation.
+    References within a schema are followed, by pointer or ``$id``. One that leads elsewhere is a violation.
     """
     parsed = [_with_siblings(keywords), document_nodes(documents, key)]
     keywords, nodes = side_by_side(documents.sparkSession, materialize, parsed)
@@ -46,12 +47,22 @@ def check_all_keywords(documents: DataFrame, key: Sequence[str], keywords: DataF
     unreadable = F.col("address").isNull() | F.col("location").isNull()
     unchecked = F.when(F.col("skipped"), "skipped").when(unreadable, "unreadable")
 
-    visits = _all_visits(roots.where(unchecked.isNull()), key, materialize(_links(keywords)), nodes)
-    violations = _through_gates(visits, _failures(visits, key, keywords), key)
+    can_overflow = may_overflow(keywords, "regex")
+    visits = _all_visits(roots.where(unchecked.isNull()), key, materialize(_links(keywords)), nodes, can_overflow)
+    violations = _through_gates(visits, _failures(visits, key, keywords, can_overflow), key)
     return roots.select(*key, unchecked.alias("unchecked")).unionByName(violations, allowMissingColumns=True)
 
 
-def _all_visits(roots: DataFrame, key: Sequence[str], links: DataFrame, nodes: DataFrame) -> DataFrame:
+def unchecked_formats(keywords: DataFrame) -> DataFrame:
+    """Per schema that has any, the values of ``format`` that are not asserted."""
+    name = json_string(F.col("argument"))
+    unknown = keywords.where((F.col("keyword") == "format") & ~name.isin(list(FORMATS)))
+    return unknown.groupBy("schema_id").agg(F.sort_array(F.collect_set(name)).alias("unchecked_formats"))
+
+
+def _all_visits(
+    roots: DataFrame, key: Sequence[str], links: DataFrame, nodes: DataFrame, can_overflow: bool
+) -> DataFrame:
     """Go down from the roots, level by level.
 
     ``seen`` lists the subschemas passed since the visit last moved to another node. ``dead_end`` is
@@ -63,7 +74,7 @@ def _all_visits(roots: DataFrame, key: Sequence[str], links: DataFrame, nodes: D
         "dead_end": F.lit(None).cast("string"),
     }
     levels = [roots.select(*key, "schema_id", "address", "json", "children", "location").withColumns(start)]
-    while not (deeper := materialize(_descend(levels[-1], key, links, nodes))).isEmpty():
+    while not (deeper := materialize(_descend(levels[-1], key, links, nodes, can_overflow))).isEmpty():
         levels.append(deeper)
     return reduce(DataFrame.unionByName, levels)
 
@@ -99,7 +110,7 @@ def _with_siblings(keywords: DataFrame) -> DataFrame:
             # Beside a reference, all other keywords are ignored.
             "usable": F.col("usable") & (is_reference | sibling(is_reference, argument).isNull()),
             "declared": names_beside_additional("properties"),
-            "patterns": F.filter(names_beside_additional("patternProperties"), is_regex),
+            "patterns": F.array_compact(F.transform(names_beside_additional("patternProperties"), from_ecma)),
             "n_positional": sibling((keyword == "items") & argument.startswith("["), F.size(names)),
         }
     )
@@ -117,7 +128,7 @@ def _links(keywords: DataFrame) -> DataFrame:
         sources.where(has_many)
         .withColumn("target", _child_address(address, argument, F.lit("")))
         .select("*", F.explode("members").alias("name", "subschema"))
-        .where((via != "patternProperties") | is_regex("name"))
+        .withColumn("patterns", F.when(via == "patternProperties", F.array_compact(F.array(from_ecma(F.col("name"))))))
         .withColumn("target", F.concat("target", escape_key(F.col("name"))))
     )
     destinations = keywords.select(
@@ -126,11 +137,8 @@ def _links(keywords: DataFrame) -> DataFrame:
         argument.alias("subschema"),
         address.alias("target"),
     )
-    referenced = (
-        sources.where((via == "$ref") & argument.startswith('"'))
-        .withColumn("name", F.try_url_decode(F.replace(json_string(argument), F.lit("+"), F.lit("%2B"))))
-        .join(destinations, ["schema_id", "name"], "left")
-    )
+    references = _with_pointer(sources.where((via == "$ref") & argument.startswith('"')), keywords)
+    referenced = references.join(destinations, ["schema_id", "name"], "left")
     is_dead_end = F.col("target").isNull() | (F.col("subschema") == "false")
     return (
         single.unionByName(listed)
@@ -141,14 +149,49 @@ def _links(keywords: DataFrame) -> DataFrame:
     )
 
 
-def _descend(visits: DataFrame, key: Sequence[str], links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _with_pointer(references: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Add each reference's ``name``: '#' and the pointer, from the root of its schema, of what it refers to.
+
+    A reference is an ``$id`` of the schema, a pointer, or both. Relative ones are relative to the root's ``$id``.
+    """
+    text = F.regexp_replace(json_string(F.col("argument")), r"#\z", "")
+    ids = keywords.where((F.col("keyword") == "$id") & text.isNotNull())
+    bases = ids.where(F.col("location") == "").select("schema_id", text.alias("base"))
+    base = or_empty("base")
+    absolute = F.concat(
+        F.when(text.rlike(r"^(#|\z)"), base)
+        .when(text.startswith("/"), F.regexp_extract(base, "^[^/]*//[^/]*", 0))
+        .when(text.rlike("^[^/]*:"), "")
+        .otherwise(F.regexp_replace(base, r"[^/]*\z", "")),
+        text,
+    )
+    named = (
+        ids.join(bases, "schema_id", "left")
+        .groupBy("schema_id", absolute.alias("uri"))
+        .agg(F.min(pointer(F.col("location"))).alias("start"))
+    )
+    start = F.when(F.col("uri") == base, "").otherwise(F.col("start"))
+    rest = F.try_url_decode(F.replace(F.regexp_extract(text, "(?s)#(/.*)", 1), F.lit("+"), F.lit("%2B")))
+    return (
+        references.join(bases, "schema_id", "left")
+        .withColumn("uri", F.regexp_replace(absolute, "(?s)#/.*", ""))
+        .join(named, ["schema_id", "uri"], "left")
+        .withColumn("name", F.concat(F.lit("#"), start, rest))
+        .drop("base", "uri", "start")
+    )
+
+
+def _descend(
+    visits: DataFrame, key: Sequence[str], links: DataFrame, nodes: DataFrame, can_overflow: bool
+) -> DataFrame:
     """The visits that these ones lead to."""
     via, child = F.col("via"), F.col("child")
     stays = child.isNull()
     gate = F.when(via.isin("if", "then", "else"), "if").when(via.isin("anyOf", "oneOf", "not", "contains"), via)
     branch = F.struct("address", "location", gate.alias("gate"), F.coalesce(child, "name").alias("branch"))
+    linked = lookup(_probes(visits.drop("dead_end")), links, ["schema_id", "location", "probe"], "inner")
     moves = (
-        lookup(_probes(visits.drop("dead_end")), links, ["schema_id", "location", "probe"], "inner")
+        with_matching_texts(linked, "matching_keys", F.map_keys("children"), F.col("patterns"), can_overflow)
         .withColumn("child", F.explode(_selected_children()))
         # References can form a circle without ever reaching a deeper node.
         .where(~(stays & is_true(F.array_contains("seen", F.col("target")))))
@@ -198,15 +241,12 @@ def _selected_children() -> Column:
     in_object, in_array = F.col("json").startswith("{"), F.col("json").startswith("[")
     itself = F.array(F.lit(None).cast("string"))
     is_present = F.array_contains(keys, name)
-    undeclared = F.filter(
-        F.array_except(keys, "declared"),
-        lambda key: ~is_true(F.exists("patterns", lambda pattern: F.rlike(key, pattern))),
-    )
+    undeclared = F.array_except(keys, F.concat("declared", "matching_keys"))
     items = F.when(name == via, keys).when(is_present, F.array(name))
     past_positional = F.filter(keys, lambda _, index: index >= F.col("n_positional"))
     return (
         F.when(via == "properties", F.array(name))
-        .when(via == "patternProperties", F.when(in_object, F.filter(keys, lambda key: F.rlike(key, name))))
+        .when(via == "patternProperties", F.when(in_object, F.col("matching_keys")))
         .when(via == "additionalProperties", F.when(in_object, undeclared))
         .when(via == "propertyNames", F.when(in_object, keys))
         .when(via == "dependencies", F.when(in_object & is_present, itself))
@@ -216,11 +256,12 @@ def _selected_children() -> Column:
     )
 
 
-def _failures(visits: DataFrame, key: Sequence[str], keywords: DataFrame) -> DataFrame:
+def _failures(visits: DataFrame, key: Sequence[str], keywords: DataFrame, can_overflow: bool) -> DataFrame:
     """The assertions that visits break, whatever gates they are under."""
-    assertions = keywords.where("usable").select("schema_id", "location", "keyword", "argument", "members")
-    broken = lookup(visits, assertions, ["schema_id", "location"], "inner").select(
-        *key, "trail", violation_path().alias("path"), "keyword", violation_message().alias("message")
+    assertions = keywords.where("usable").select("schema_id", "location", "keyword", "argument", "members", "regex")
+    pairs = lookup(visits, assertions, ["schema_id", "location"], "inner")
+    broken = with_violation_message(pairs, can_overflow).select(
+        *key, "trail", violation_path().alias("path"), "keyword", "message"
     )
     refusal = F.when(F.col("location").isNull(), "refers to an unavailable schema").otherwise("is not allowed")
     refused = visits.where(F.col("dead_end").isNotNull()).select(

@@ -1,10 +1,10 @@
 """Searching the catalog with many regular expressions at once.
 
-Trying every pattern on every chart would be a cross join. Instead each pattern is reduced to
-three-character pieces of which every match must contain one. An equi-join on those trigrams finds
+Trying every pattern on every chart would be a cross join. Instead each pattern is reduced to the
+rarest three-character pieces of which every match must contain one. An equi-join on those trigrams finds
 the candidates, and only they are tested with the pattern itself (after R. Cox, "Regular Expression
 Matching with a Trigram Index"). A pattern that promises no trigram has to be tested on its whole
-scope; it joins on the empty trigram, which every chart has.
+scope. It goes to the charts, a block at a time, so that only its matches are shuffled.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.functions.charts import latest, mirror_key
-from chartroom.functions.text import is_blank, is_regex, or_empty
+from chartroom.functions.patterns import from_perl, may_overflow, with_matching_texts
+from chartroom.functions.text import is_blank, or_empty
 from chartroom.keys import CHART
 from chartroom.operators.listings import hide_mirrors
 from chartroom.scaling.keyed import lookup
@@ -44,7 +45,9 @@ def search_charts(charts: DataFrame, requests: DataFrame, show_duplicates: bool
     searches = materialize(
         requests.select(or_empty("pattern").alias("pattern"), scope.alias("scope"))
         .distinct()
-        .select(*SEARCH, F.explode(required_trigrams(F.col("pattern"))).alias("trigram"))
+        .withColumn("regex", from_perl(F.col("pattern")))
+        .where(F.col("regex").isNotNull())
+        .withColumn("trigrams", required_trigrams(F.col("regex")))
     )
     described = charts.select(
         *CHART,
@@ -52,29 +55,21 @@ def search_charts(charts: DataFrame, requests: DataFrame, show_duplicates: bool
         latest("version").alias("latest_version"),
         _searchable_texts().alias("texts"),
     )
-    # Written out, the sought trigrams have a known size, so Spark can filter by them before any shuffle.
-    sought = materialize(searches.select("trigram").distinct())
-    postings = spread(described).select(*CHART, F.explode(_trigrams(F.col("texts"))).alias("trigram"))
-    postings = postings.join(sought, "trigram", "left_semi")
-    postings = postings.withColumn("scope", F.explode(F.array(F.lit(""), _repo_scope())))
-    candidates = lookup(postings, searches, ["scope", "trigram"], "inner").select(*CHART, *SEARCH)
-
-    # (?d) makes "." and "$" treat only a line feed as the end of a line, as Perl does.
-    perl_style = F.concat(F.lit("(?d)"), "pattern")
-    matches = (
-        lookup(candidates, described, CHART, "inner")
-        .where(F.exists("texts", lambda text: F.rlike(text, perl_style)))
-        .drop("texts")
+    is_indexable = F.col("trigrams").isNotNull()
+    pairs = _pairs_by_trigram(described, searches.where(is_indexable)).unionByName(
+        _pairs_by_scope(described, searches.where(~is_indexable).drop("trigrams"))
     )
+    tested = with_matching_texts(pairs, "found", F.col("texts"), F.array("regex"), may_overflow(searches, "regex"))
+    matches = tested.where(F.size("found") > 0).drop("texts", "regex", "found")
     shown = matches.distinct() if show_duplicates else hide_mirrors(matches, within=SEARCH)
     return shown.select(*SEARCH, *CHART, "latest_version")
 
 
 def required_trigrams(pattern: Column) -> Column:
-    """Trigrams of which any text that the pattern matches contains one; null for an invalid pattern.
+    """For each top-level alternative of a valid pattern, the trigrams that every text that it matches contains.
 
-    Each top-level alternative contributes the middle of its longest run of plain characters. The
-    answer is [''] if one has no run of three, or if the pattern uses syntax not understood here.
+    They come from its runs of plain characters. The answer is null if an alternative has no run of three,
+    or if the pattern uses syntax not understood here.
     """
 
     def outline(token: Column) -> Column:
@@ -84,23 +79,10 @@ def required_trigrams(pattern: Column) -> Column:
             .otherwise(_GAP)
         )
 
-    def trigram(alternative: Column) -> Column:
-        runs = F.transform(
-            F.split(alternative, _GAP),
-            lambda run: F.struct(
-                F.length(run).alias("length"),
-                F.substr(run, F.floor(F.length(run) / 2), F.lit(3)).alias("middle"),
-            ),
-        )
-        return F.array_max(F.filter(runs, lambda run: run["length"] >= 3))["middle"]
-
     tokens = F.regexp_extract_all(pattern, F.lit(_TOKEN), 0)
     understood = F.array_join(tokens, "") == pattern
-    trigrams = F.transform(F.split(F.array_join(F.transform(tokens, outline), ""), _OR), trigram)
-    indexable = understood & F.forall(trigrams, lambda found: found.isNotNull())
-    return F.when(
-        is_regex(pattern), F.when(indexable, F.array_distinct(trigrams)).otherwise(F.array(F.lit("")))
-    )
+    trigrams = F.transform(F.split(F.array_join(F.transform(tokens, outline), ""), _OR), _trigrams)
+    return F.when(understood & F.forall(trigrams, lambda found: F.size(found) > 0), trigrams)
 
 
 def filter_by_name(entries: DataFrame, texts: Sequence[str], column: str = "name") -> DataFrame:
@@ -110,6 +92,33 @@ def filter_by_name(entries: DataFrame, texts: Sequence[str], column: str = "name
     return entries.select(F.explode(contained).alias("filter_text"), "*")
 
 
+def _pairs_by_trigram(described: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each search with the charts in its scope that hold the rarest trigram of one of its alternatives."""
+    options = searches.select(*SEARCH, "regex", F.posexplode("trigrams").alias("alternative", "trigram"))
+    options = options.withColumn("trigram", F.explode("trigram"))
+    postings = spread(described).select(*CHART, F.explode(_trigrams(F.array_join("texts", _GAP))).alias("trigram"))
+    postings = materialize(postings.join(options.select("trigram").distinct(), "trigram", "left_semi"))
+    rarest = (
+        lookup(options, postings.groupBy("trigram").count(), ["trigram"])
+        .groupBy(*SEARCH, "regex", "alternative")
+        .agg(F.min_by("trigram", F.struct(F.zeroifnull("count"), "trigram")).alias("trigram"))
+    )
+    candidates = lookup(_in_each_scope(postings), rarest, ["scope", "trigram"], "inner")
+    return lookup(candidates.select(*CHART, *SEARCH, "regex"), described, CHART, "inner")
+
+
+def _pairs_by_scope(described: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each search with every chart in its scope. The whole catalog is one scope, so it is salted into blocks."""
+    n_blocks = F.when(F.col("scope") == "", 4 * described.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    blocks = _in_each_scope(spread(described)).withColumn("block", F.pmod(F.hash(*CHART), n_blocks))
+    everywhere = searches.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    return blocks.join(everywhere, ["scope", "block"]).drop("block")
+
+
+def _in_each_scope(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("scope", F.explode(F.array(F.lit(""), _repo_scope())))
+
+
 def _repo_scope() -> Column:
     return F.concat(or_empty("repo_namespace"), F.lit("/"), "repo_name")
 
@@ -121,6 +130,6 @@ def _searchable_texts() -> Column:
     return F.array_compact(F.flatten(F.array_compact(fields)))
 
 
-def _trigrams(texts: Column) -> Column:
-    overlapping = F.regexp_extract_all(F.array_join(texts, _GAP), F.lit("(?d)(?=(...))."), 1)
-    return F.array_append(F.array_distinct(overlapping), "")
+def _trigrams(text: Column) -> Column:
+    """The distinct runs of three characters within the lines of a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?d)(?=(...))."), 1))

@@ -10,6 +10,7 @@ from chartroom.keys import CHART, CHART_VERSION, RELEASE, REVISION
 from chartroom.operators import forms, full_validation, validation, value_changes, values
 from chartroom.operators.releases import current_revisions
 from chartroom.operators.updates import outdated_releases
+from chartroom.scaling.keyed import lookup
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.logs import DEPLOY_ACTIONS, pending_ops
 from chartroom.sources.tables import read_table, read_tables
@@ -104,11 +105,17 @@ def validate_values(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def validate_values_full_schema(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Validate pending requests' values against every JSON Schema keyword, with the errors to show."""
+    """Validate pending requests' values against every JSON Schema keyword, with the errors to show.
+
+    ``unchecked_formats`` names the values of ``format`` in a request's schema that are not asserted.
+    """
     release_ops, chart_files = read_tables(spark, input_dir, "release_ops", "chart_files")
     requests = _requests_with_schema(release_ops, chart_files)
-    keywords = validation.schema_keywords(requests, chart_files)
-    return validation.verdicts(full_validation.check_all_keywords(requests, ["op_id"], keywords), ["op_id"])
+    keywords = materialize(validation.schema_keywords(requests, chart_files))
+    verdicts = validation.verdicts(full_validation.check_all_keywords(requests, ["op_id"], keywords), ["op_id"])
+    formats = lookup(requests, full_validation.unchecked_formats(keywords), ["schema_id"])
+    unchecked = F.coalesce("unchecked_formats", F.array()).alias("unchecked_formats")
+    return verdicts.join(formats.select("op_id", unchecked), "op_id")
 
 
 def form_params(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -116,13 +116,13 @@ def test_status_codes(spark):
 
 def test_patterns_are_reduced_to_trigrams(spark):
     cases = {
-        "cache": ["ach"],
-        "^prox(y|ies)$": ["rox"],
-        "cache|queue": ["ach", "ueu"],
-        r"[0-9]{2} nodes\.?": ["ode"],
-        "ab|cache": [""],
-        "(?i)cache": [""],
-        "": [""],
+        "cache": [["cac", "ach", "che"]],
+        "^prox(y|ies)$": [["pro", "rox"]],
+        "web|queue": [["web"], ["que", "ueu", "eue"]],
+        r"[0-9]{2} node\.?": [[" no", "nod", "ode"]],
+        "ab|cache": None,
+        "(?i)cache": None,
+        "": None,
         "(unclosed": None,
     }
     check(spark, required_trigrams, cases)
@@ -158,6 +158,7 @@ def test_no_match_is_lost_to_the_trigram_filter(spark):
             matched = list(filter(re.compile(pattern).search, texts))
         except re.error:
             continue
-        assert all(any(trigram in text for trigram in trigrams) for text in matched), pattern
-        indexed += trigrams != [""]
+        for text in matched if trigrams else []:
+            assert any(all(trigram in text for trigram in alternative) for alternative in trigrams), pattern
+        indexed += trigrams is not None
     assert indexed > 200
