@@ -16,7 +16,7 @@ from chartroom.operators.listings import hide_mirrors
 from chartroom.operators.ranking import newest_first
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.scratch import materialize
-from chartroom.sources.indexes import answered, latest_fetches, with_listings
+from chartroom.sources.indexes import latest_listings
 
 # Request actions and the columns of ``chart_files`` that answer them.
 FILE_ACTIONS = {"readme": "readme", "values": "values_yaml", "schema": "schema_json"}
@@ -117,8 +117,7 @@ def resolve_downloads(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     The repository's latest index decides, not the catalog, so deprecated charts resolve too. No
     version means the newest stable one. Only the indexes of repositories asked for are parsed.
     """
-    wanted_repos = requests.select(*REPO).distinct()
-    indexes = with_listings(latest_fetches(fetches).where(answered()).join(wanted_repos, REPO, "left_semi"))
+    indexes = latest_listings(fetches, requests.select(*REPO).distinct())
     offers = materialize(_package_offers(indexes.where(F.col("problem").isNull())))
     index_urls = offers.select(*REPO, "index_url").distinct()
 

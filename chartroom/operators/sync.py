@@ -9,7 +9,7 @@ from chartroom.functions.text import is_true, or_empty, trimmed
 from chartroom.keys import CHART, CHART_VERSION, REPO
 from chartroom.operators.ranking import chart_records
 from chartroom.scaling.keyed import lookup
-from chartroom.sources.indexes import answered, with_listings
+from chartroom.sources.indexes import answered, latest_fetches, with_content, with_listings
 from chartroom.sources.schemas import METADATA_FIELDS
 
 FAILED_OUTCOMES = ("fetch_failed", "invalid_index", "no_charts")
@@ -24,28 +24,19 @@ def inspect_fetches(fetches: DataFrame, stored_checksums: DataFrame | None = Non
     ``outcome``: 'fetch_failed', 'unchanged', 'invalid_index', 'no_charts' or 'synced'. Materialize
     it, then take :func:`fetch_outcomes` and :func:`incoming_charts` from it.
     """
-    if stored_checksums is None:
-        fetches = fetches.withColumn("stored", F.lit(None).cast("string"))
-    else:
-        stored = stored_checksums.select(*REPO, F.col("checksum").alias("stored"))
-        fetches = fetches.join(stored, REPO, "left")
-    skipped = F.when(~answered(), "fetch_failed").when(F.col("checksum") == F.col("stored"), "unchanged")
-    judged = fetches.withColumns(
-        {"skipped": skipped, "content": F.when(skipped.isNull(), F.col("content"))}
-    )
-    outcome = (
-        F.when(F.col("skipped").isNotNull(), F.col("skipped"))
-        .when(F.col("problem").isNotNull(), "invalid_index")
-        .when(F.array_contains("records.live", True), "synced")
-        .otherwise("no_charts")
-    )
-    return (
-        with_listings(judged)
-        .withColumn("records", chart_records(F.col("listings")))
-        .withColumns({"outcome": outcome, "repo_url": trimmed("repo_url")})
-        .select(*_FETCH_COLUMNS, F.posexplode_outer("records").alias("chart_pos", "record"))
-        .select(*_FETCH_COLUMNS, F.coalesce("chart_pos", F.lit(0)).alias("chart_pos"), "record.*")
-    )
+    judged = _with_skipped(fetches, stored_checksums)
+    return _inspect(judged.withColumn("content", F.when(F.col("skipped").isNull(), F.col("content"))))
+
+
+def inspect_latest(
+    log: DataFrame, stored_checksums: DataFrame | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """:func:`inspect_fetches` of the newest fetch in the log of each repository, or ``only`` of some.
+
+    They are picked and compared on narrow columns. Only the indexes that changed are moved.
+    """
+    latest = latest_fetches(log) if only is None else latest_fetches(log).join(only, REPO, "left_semi")
+    return _inspect(with_content(_with_skipped(latest, stored_checksums), log, F.col("skipped").isNull()))
 
 
 def fetch_outcomes(inspected: DataFrame) -> DataFrame:
@@ -157,6 +148,31 @@ def catalog_changes(charts: DataFrame, inspected: DataFrame) -> DataFrame:
     )
 
 
+def _with_skipped(fetches: DataFrame, stored_checksums: DataFrame | None) -> DataFrame:
+    """Add ``skipped``: why a fetch need not be parsed, or null if it must be."""
+    skipped = F.when(~answered(), "fetch_failed")
+    if stored_checksums is None:
+        return fetches.withColumn("skipped", skipped)
+    compared = fetches.join(stored_checksums.select(*REPO, F.col("checksum").alias("stored")), REPO, "left")
+    return compared.withColumn("skipped", skipped.when(F.col("checksum") == F.col("stored"), "unchanged"))
+
+
+def _inspect(judged: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(F.col("skipped").isNotNull(), F.col("skipped"))
+        .when(F.col("problem").isNotNull(), "invalid_index")
+        .when(F.array_contains("records.live", True), "synced")
+        .otherwise("no_charts")
+    )
+    return (
+        with_listings(judged)
+        .withColumn("records", chart_records(F.col("listings")))
+        .withColumns({"outcome": outcome, "repo_url": trimmed("repo_url")})
+        .select(*_FETCH_COLUMNS, F.posexplode_outer("records").alias("chart_pos", "record"))
+        .select(*_FETCH_COLUMNS, F.coalesce("chart_pos", F.lit(0)).alias("chart_pos"), "record.*")
+    )
+
+
 def _tagged_versions(is_new: bool) -> Column:
     return F.transform(
         F.arrays_zip("versions.version", "versions.digest"),

@@ -3,38 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartroom.filesystem import Folder
 from chartroom.keys import REPO
 from chartroom.operators import sync
 from chartroom.operators.chart_files import pending_files
+from chartroom.plans.sync import merged_repos
 from chartroom.scaling.scratch import materialize
 from chartroom.sources import remote
 from chartroom.sources.cluster_lists import cluster_objects
-from chartroom.sources.indexes import latest_fetches
+from chartroom.sources.indexes import answered
 from chartroom.sources.workspace import Workspace
 
 
 def fetch_indexes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, fetcher: remote.Fetcher = remote.http_get
 ) -> DataFrame:
-    """Download every registered repository's index, and publish the answers as ``index_fetches``."""
-    with Workspace(spark, input_dir, output_dir) as space:
-        space.write(index_fetches=remote.fetch_indexes(_authorized_repos(space), fetcher))
-    return space.read("index_fetches").drop("content")
+    """Download every registered repository's index, and add the answers to the log ``index_fetches``.
+
+    A repository whose credentials cannot be found is not asked anonymously. It is logged without an answer.
+    """
+    space = Workspace(spark, input_dir, output_dir)
+    answers = materialize(remote.fetch_indexes(_authorized_repos(space), fetcher))
+    space.append("index_fetches", answers)
+    return answers.drop("content")
 
 
 def fetch_downloads(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, fetcher: remote.Fetcher = remote.http_get
 ) -> DataFrame:
-    """Download the icons and packages that the next sync will ask for, and publish them as ``downloads``."""
+    """Download the icons and packages that the next sync will ask for, and add them to ``downloads``.
+
+    Earlier downloads stay, and a failure never replaces one that succeeded.
+    """
     with Workspace(spark, input_dir, output_dir) as space:
-        fetches = latest_fetches(space.read("index_fetches"))
-        inspected = materialize(sync.inspect_fetches(fetches, space.read("repos")))
+        inspected = materialize(sync.inspect_latest(space.read("index_fetches"), merged_repos(space)))
         incoming = sync.incoming_charts(inspected)
         charts = sync.merge_charts(space.read("charts"), incoming, sync.synced_fetches(inspected))
         packages = pending_files(charts, space.read("chart_files")).select(*REPO, "url")
         wanted = packages.unionByName(incoming.select(*REPO, F.col("icon").alias("url")))
-        space.write(downloads=remote.fetch_downloads(wanted, _authorized_repos(space), fetcher))
-    return space.read("downloads").drop("content")
+        answers = materialize(remote.fetch_downloads(wanted, _authorized_repos(space), fetcher))
+        has_earlier = space.knows("downloads") or Folder(spark, input_dir).has("downloads.parquet")
+        earlier = space.read("downloads") if has_earlier else answers.limit(0)
+        failures = answers.where(~answered()).join(earlier.where(answered()), "url", "left_anti")
+        news = answers.where(answered()).unionByName(failures)
+        space.upsert("downloads", news if space.has("downloads") else sync.upsert_rows(earlier, news, ["url"]), ["url"])
+    return answers.drop("content")
 
 
 def _authorized_repos(space: Workspace) -> DataFrame:

@@ -13,7 +13,6 @@ from chartroom.operators import chart_files as files
 from chartroom.operators import icons, sync
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.scratch import materialize
-from chartroom.sources.indexes import latest_fetches
 from chartroom.sources.schemas import TABLES
 from chartroom.sources.tables import empty_table, read_tables
 from chartroom.sources.workspace import Workspace
@@ -26,8 +25,8 @@ def sync_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = N
     without the charts behind it, along with ``failed_repos`` and ``failed_packages``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        repos = space.read("repos")
-        inspected = materialize(sync.inspect_fetches(latest_fetches(space.read("index_fetches")), repos))
+        repos = merged_repos(space)
+        inspected = materialize(sync.inspect_latest(space.read("index_fetches"), repos))
         _merge_charts(space, inspected)
         _import_files(space)
         _record_outcomes(space, repos, inspected)
@@ -47,14 +46,17 @@ def sync_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = N
 def sync_repo_state(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide which repositories have changed, and publish ``repos`` with their new checksum and time.
 
-    This is the bookkeeping step of :func:`sync_catalog` alone. It merges no charts, so give it an
-    output folder of its own.
+    This is the bookkeeping step of :func:`sync_catalog` alone. It merges no charts, so it lists the changed
+    repositories in ``unmerged_repos``, and the next :func:`sync_catalog` there does not take them for unchanged.
     """
     with Workspace(spark, input_dir, output_dir) as space:
         repos = space.read("repos")
-        inspected = sync.inspect_fetches(latest_fetches(space.read("index_fetches")), repos)
+        inspected = sync.inspect_latest(space.read("index_fetches"), repos)
         states = materialize(sync.sync_states(repos, sync.fetch_outcomes(inspected)))
-        space.write(repos=sync.recorded_repos(states))
+        unmerged = states.where(F.col("outcome") == "synced").select(*REPO)
+        if space.knows("unmerged_repos"):
+            unmerged = unmerged.union(space.read("unmerged_repos")).distinct()
+        space.write(repos=sync.recorded_repos(states), unmerged_repos=unmerged)
     return states.select(*REPO, "outcome", "checksum", "last_update", "is_new")
 
 
@@ -96,8 +98,7 @@ def rebuild_catalog(spark: SparkSession, input_dir: str, output_dir: str | None
     with Workspace(spark, input_dir, output_dir) as space:
         never_synced = {"checksum": F.lit(None).cast("string"), "last_update": F.lit(None).cast("timestamp")}
         repos = space.read("repos").withColumns(never_synced)
-        fetches = latest_fetches(space.read("index_fetches")).join(repos, REPO, "left_semi")
-        inspected = materialize(sync.inspect_fetches(fetches))
+        inspected = materialize(sync.inspect_latest(space.read("index_fetches"), only=repos))
         space.write(charts=sync.incoming_charts(inspected), chart_files=empty_table(spark, TABLES["chart_files"]))
         _record_outcomes(space, repos, inspected)
     return space.read("charts").select(
@@ -119,8 +120,9 @@ def rebuild_catalog(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def catalog_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Preview a sync: the chart versions that it would add, remove or republish."""
-    fetches, repos, charts = read_tables(spark, input_dir, "index_fetches", "repos", "charts")
-    return sync.catalog_changes(charts, materialize(sync.inspect_fetches(latest_fetches(fetches), repos)))
+    space = Workspace(spark, input_dir)
+    inspected = materialize(sync.inspect_latest(space.read("index_fetches"), merged_repos(space)))
+    return sync.catalog_changes(space.read("charts"), inspected)
 
 
 def pending_chart_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -128,6 +130,15 @@ def pending_chart_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return files.pending_files(*read_tables(spark, input_dir, "charts", "chart_files"))
 
 
+def merged_repos(space: Workspace) -> DataFrame:
+    """The repositories, with a checksum only where the charts of that index have been merged."""
+    repos = space.read("repos")
+    if not space.knows("unmerged_repos"):
+        return repos
+    flagged = repos.join(space.read("unmerged_repos").withColumn("unmerged", F.lit(True)), REPO, "left")
+    return flagged.withColumn("checksum", F.when(F.col("unmerged").isNull(), F.col("checksum"))).select(repos.columns)
+
+
 def _merge_charts(space: Workspace, inspected: DataFrame) -> None:
     stored, incoming, synced = space.read("charts"), sync.incoming_charts(inspected), sync.synced_fetches(inspected)
     checked_icons = icons.check_icons(incoming, space.read("downloads"))
@@ -154,3 +165,5 @@ def _import_files(space: Workspace) -> DataFrame:
 def _record_outcomes(space: Workspace, repos: DataFrame, inspected: DataFrame) -> None:
     states = sync.sync_states(repos, sync.fetch_outcomes(inspected))
     space.write(repos=sync.recorded_repos(states), failed_repos=sync.failed_fetches(inspected))
+    if space.knows("unmerged_repos"):
+        space.write(unmerged_repos=repos.select(*REPO).limit(0))

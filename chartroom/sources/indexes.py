@@ -11,6 +11,7 @@ from chartroom.functions.times import parse_instant
 from chartroom.keys import REPO
 from chartroom.scaling.keyed import latest_per_key
 from chartroom.scaling.parallelism import spread
+from chartroom.scaling.scratch import materialize
 from chartroom.sources.schemas import METADATA
 
 _INDEX = f"""array<struct<chart_name string, entries array<struct<
@@ -30,8 +31,24 @@ def answered() -> Column:
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
-    """Each repository's newest fetch, good or bad, with its ``checksum``."""
-    return latest_per_key(fetches, REPO, "fetch_id").withColumn("checksum", index_checksum())
+    """Each repository's newest fetch, good or bad, with its ``checksum`` in place of its content.
+
+    Hashing at the scan keeps the indexes themselves out of the sort and the shuffle.
+    """
+    return latest_per_key(fetches.withColumn("checksum", index_checksum()).drop("content"), REPO, "fetch_id")
+
+
+def with_content(chosen: DataFrame, fetches: DataFrame, wanted: Column) -> DataFrame:
+    """Give the rows of :func:`latest_fetches` their ``content`` back where it is ``wanted``, and null elsewhere.
+
+    Once stored, the choice has a known size, so Spark can take it to the log instead of shuffling the log.
+    The part of the log before the first wanted fetch is skipped at the scan.
+    """
+    chosen = materialize(chosen)
+    first_wanted = chosen.where(wanted).agg(F.min("fetch_id")).first()[0]
+    contents = fetches.where(F.col("fetch_id") >= F.lit(first_wanted)).select(*REPO, "fetch_id", "content")
+    filled = contents.join(chosen.where(wanted), [*REPO, "fetch_id"]).distinct()
+    return chosen.where(~wanted).unionByName(filled, allowMissingColumns=True)
 
 
 def with_listings(fetches: DataFrame) -> DataFrame:
@@ -55,10 +72,12 @@ def with_listings(fetches: DataFrame) -> DataFrame:
     )
 
 
-def latest_listings(fetches: DataFrame) -> DataFrame:
-    """(repository, repo_url, listings, problem) for repositories whose newest fetch succeeded."""
-    latest = latest_fetches(fetches).where(answered())
-    return with_listings(latest.select(*REPO, "repo_url", "content"))
+def latest_listings(fetches: DataFrame, repos: DataFrame | None = None) -> DataFrame:
+    """(repository, repo_url, listings, problem) for those of ``repos``, or all, whose newest fetch succeeded."""
+    latest = latest_fetches(fetches).where(answered()).select(*REPO, "fetch_id", "repo_url")
+    if repos is not None:
+        latest = latest.join(repos, REPO, "left_semi")
+    return with_listings(with_content(latest, fetches, F.lit(True)).drop("fetch_id"))
 
 
 def index_entries(indexes: DataFrame) -> DataFrame:

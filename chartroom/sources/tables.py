@@ -80,8 +80,12 @@ class Snapshot:
         self._spark, self._folder = spark, folder
         self._published = CommitLog(spark, folder).tables
 
+    def has(self, name: str) -> bool:
+        """Whether a job published the table here."""
+        return name in self._published
+
     def read(self, name: str) -> DataFrame:
-        if name in self._published:
+        if self.has(name):
             return self._published[name].load(self._spark, self._folder)
         if name not in TABLES:
             raise KeyError(f"no table {name!r} has been published in {self._folder}")

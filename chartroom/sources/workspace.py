@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartroom.filesystem import Folder
 from chartroom.scaling.parallelism import side_by_side
 from chartroom.scaling.scratch import fresh_folder
-from chartroom.sources.tables import REMOVED, CommitLog, Snapshot, StoredTable
+from chartroom.sources.tables import REMOVED, CommitLog, Snapshot, StoredTable, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -49,10 +49,16 @@ class Workspace:
         """Whether this run or an earlier one wrote the table to the output folder."""
         return self._stored(name) is not None
 
+    def knows(self, name: str) -> bool:
+        """Whether the table was published in the output folder or the input folder."""
+        return self.has(name) or self._input.has(name)
+
     def read(self, name: str) -> DataFrame:
         """The newest version of a table: from the output folder if written there, else the input's."""
-        stored = self._stored(name)
-        return stored.load(self.spark, self.output_dir) if stored else self.read_input(name)
+        if stored := self._stored(name):
+            return stored.load(self.spark, self.output_dir)
+        is_logged_here = Folder(self.spark, self.output_dir).has(f"{name}.parquet")
+        return read_table(self.spark, self.output_dir, name) if is_logged_here else self.read_input(name)
 
     def read_input(self, name: str) -> DataFrame:
         """A table as the input folder has it, whatever earlier runs wrote."""
@@ -104,6 +110,10 @@ class Workspace:
         if len(change_sets) > MAX_CHANGE_SETS:
             self._staged[name] = self._write_one(name, self.read(name))
 
+    def append(self, log: str, rows: DataFrame) -> None:
+        """Add rows to a log: a plain Parquet folder, which streams can follow. It is no part of the commit."""
+        rows.write.mode("append").parquet(f"{self.output_dir}/{log}.parquet")
+
     def export_path(self, name: str) -> str:
         """An unused folder in the output folder, for a result that is not a Parquet table."""
         return f"{self.output_dir}/{self._new_path(name)}"
