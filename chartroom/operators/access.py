@@ -75,6 +75,11 @@ def with_affected_manifest(requests: DataFrame, releases: DataFrame) -> DataFram
     return self_contained.select(columns).unionByName(rebalance(stored.select(columns)))
 
 
+def grants_of(requests: DataFrame, grants: DataFrame) -> DataFrame:
+    """The grants of the subjects that make the requests, so that nobody else's wildcards are spelled out."""
+    return lookup(grants, requests.select("subject").distinct(), ["subject"], "left_semi")
+
+
 def forbidden_actions(
     requests: DataFrame, key: Sequence[str], api_resources: DataFrame, grants: DataFrame
 ) -> DataFrame:
@@ -93,6 +98,8 @@ def forbidden_actions(
     probes = needs.withColumn("granted_in", F.explode(F.array("object_namespace", F.lit(WILDCARD))))
     lacking = (
         lookup(probes, _permissions(grants, served), _PERMISSION)
+        # One manifest bounds each request, so one shuffle serves all the groupings that follow.
+        .repartition(*key)
         .groupBy(*needs.columns)
         .agg(F.col("needed").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("granted")))).alias("missing"))
         .where(error | (missing != 0))
@@ -126,27 +133,29 @@ def allowed_namespaces(grants: DataFrame, namespaces: DataFrame) -> DataFrame:
     """The namespaces in which each subject may work, judged by the right to read secrets.
 
     A subject allowed everywhere gets a row for every namespace. To spread that output over the
-    cluster, namespaces are hashed into buckets and the subject joins each bucket.
+    cluster, namespaces are hashed into buckets and the subject joins each bucket. The number of
+    tasks is set, because Spark would size them by their small input.
     """
     everywhere, somewhere = secret_readers(grants)
-    n_buckets = grants.sparkSession.sparkContext.defaultParallelism
-    in_all = lookup(
-        namespaces.withColumn("bucket", F.pmod(F.hash("namespace"), F.lit(n_buckets))),
-        everywhere.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))),
-        ["bucket"],
-        "inner",
-    )
+    n_tasks = grants.sparkSession.sparkContext.defaultParallelism
+    n_buckets = 8 * n_tasks
+    bucketed = namespaces.withColumn("bucket", F.pmod(F.xxhash64("namespace"), F.lit(n_buckets)).cast("int"))
+    in_each = everywhere.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
+    in_all = bucketed.repartition(n_tasks, "bucket").join(in_each.repartition(n_tasks, "bucket"), "bucket")
     in_some = lookup(somewhere, namespaces, ["namespace"], "left_semi")
     return in_all.select("subject", "namespace", F.lit(True).alias("everywhere")).unionByName(
         in_some.select("subject", "namespace", F.lit(False).alias("everywhere"))
     )
 
 
-def _strict_objects(manifests: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _strict_objects(manifests: DataFrame, carried: Sequence[str], once_per_type: bool = False) -> DataFrame:
     """The ``carried`` columns with the type of each object of the manifest, or with one ``error`` row."""
+    objects = strict_objects(F.col(PARSED_MANIFEST)["value"], F.col("namespace"))
+    if once_per_type:
+        objects = F.array_distinct(F.transform(objects, lambda found: found.dropFields("name", "body")))
     return (
         with_parsed_manifest(manifests, carried)
-        .withColumn("objects", strict_objects(F.col(PARSED_MANIFEST)["value"], F.col("namespace")))
+        .withColumn("objects", objects)
         .withColumn("error", F.col("objects").isNull())
         .select(*carried, "error", F.posexplode_outer("objects").alias("ordinal", "object"))
         .where(F.col("error") | F.col("ordinal").isNotNull())
@@ -155,12 +164,13 @@ def _strict_objects(manifests: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 
 def _needs(requests: DataFrame, key: Sequence[str], served: DataFrame) -> DataFrame:
-    """The resource behind each object of each request. API versions not served are skipped."""
+    """The resource behind each type of object of each request. API versions not served are skipped."""
     kinds = served.groupBy("api_version").agg(
         F.map_from_entries(F.collect_list(F.struct("kind", F.struct("resource", "namespaced")))).alias("kinds")
     )
     carried = list(dict.fromkeys([*key, "subject", "namespace", "needed"]))
-    objects = _strict_objects(requests.withColumn("needed", _verb_mask("action", ACTION_VERBS)), carried)
+    with_verbs = requests.withColumn("needed", _verb_mask("action", ACTION_VERBS))
+    objects = _strict_objects(with_verbs, carried, once_per_type=True)
     found = F.try_element_at("kinds", F.col("kind"))
     return (
         lookup(objects, kinds, ["api_version"])

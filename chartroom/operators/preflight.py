@@ -1,15 +1,18 @@
 """All the checks that precede an install or upgrade, run together. Nothing is applied anywhere."""
 
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.keys import CHART, CHART_VERSION, RELEASE, REPO, REVISION
-from chartroom.operators.access import forbidden_actions
+from chartroom.operators.access import forbidden_actions, grants_of
 from chartroom.operators.lookups import resolve_downloads
 from chartroom.operators.releases import ALL_NAMESPACES, check_release_requests
 from chartroom.operators.updates import outdated_releases
 from chartroom.operators.validation import check_values, schema_rules, verdicts, with_schema
 from chartroom.operators.value_changes import rebase_values
+from chartroom.scaling.parallelism import side_by_side
 from chartroom.scaling.scratch import materialize
 
 # The HTTP status that answers each verdict. A package that merely does not exist gets 404.
@@ -40,19 +43,14 @@ def with_checks(
     manifest. Added are values_verdict and violations; package_url and package_error; and
     bad_manifest and denied, the missing permissions as texts.
     """
-    deployments = materialize(with_schema(deployments, chart_files))
-    findings = check_values(deployments, key, schema_rules(deployments, chart_files))
-    values = verdicts(findings, key).withColumnRenamed("verdict", "values_verdict")
-    packages = resolve_downloads(deployments.select(*key, *CHART_VERSION), fetches).select(
-        *key, F.col("url").alias("package_url"), F.col("error").alias("package_error")
-    )
-    place = F.when(~F.col("cluster_wide"), F.concat(F.lit("in "), "object_namespace"))
-    denial = F.concat_ws(" ", F.array_join("verbs", ","), F.concat_ws("/", "api_version", "resource"), place)
-    permissions = (
-        forbidden_actions(deployments, key, api_resources, grants)
-        .groupBy(*key)
-        .agg(F.bool_or("error").alias("bad_manifest"), F.sort_array(F.collect_list(denial)).alias("denied"))
-    )
+    # Once they are stored, each check reads only its own columns, and the three can run side by side.
+    deployments = materialize(deployments)
+    checks = [
+        lambda: _checked_values(deployments, key, chart_files),
+        lambda: _checked_packages(deployments, key, fetches),
+        lambda: materialize(_checked_permissions(deployments, key, api_resources, grants)),
+    ]
+    values, packages, permissions = side_by_side(deployments.sparkSession, call, checks)
     return (
         deployments.join(values, key, "left")
         .join(packages, key, "left")
@@ -146,3 +144,26 @@ def upgrade_verdicts(checked: DataFrame) -> DataFrame:
         "package_url",
         F.array_size("denied").cast("bigint").alias("missing_permissions"),
     ).withColumn("verdict", verdict)
+
+
+def _checked_values(deployments: DataFrame, key: list[str], chart_files: DataFrame) -> DataFrame:
+    documents = materialize(with_schema(deployments.select(*key, *CHART_VERSION, "values_yaml"), chart_files))
+    findings = check_values(documents, key, materialize(schema_rules(documents, chart_files)))
+    return verdicts(findings, key).withColumnRenamed("verdict", "values_verdict")
+
+
+def _checked_packages(deployments: DataFrame, key: list[str], fetches: DataFrame) -> DataFrame:
+    resolved = resolve_downloads(deployments.select(*key, *CHART_VERSION), fetches)
+    return resolved.select(*key, F.col("url").alias("package_url"), F.col("error").alias("package_error"))
+
+
+def _checked_permissions(
+    deployments: DataFrame, key: list[str], api_resources: DataFrame, grants: DataFrame
+) -> DataFrame:
+    place = F.when(~F.col("cluster_wide"), F.concat(F.lit("in "), "object_namespace"))
+    denial = F.concat_ws(" ", F.array_join("verbs", ","), F.concat_ws("/", "api_version", "resource"), place)
+    return (
+        forbidden_actions(deployments, key, api_resources, grants_of(deployments, grants))
+        .groupBy(*key)
+        .agg(F.bool_or("error").alias("bad_manifest"), F.sort_array(F.collect_list(denial)).alias("denied"))
+    )

@@ -20,7 +20,8 @@ def forbidden_actions(spark: SparkSession, input_dir: str) -> DataFrame:
         spark, input_dir, "release_ops", "releases", "api_resources", "access_grants"
     )
     requests = access.with_affected_manifest(pending_ops(release_ops), releases)
-    return access.forbidden_actions(requests, ["op_id"], api_resources, grants).select(
+    own_grants = access.grants_of(release_ops.where(F.col("succeeded").isNull()), grants)
+    return access.forbidden_actions(requests, ["op_id"], api_resources, own_grants).select(
         "op_id",
         "api_version",
         "resource",

@@ -35,10 +35,9 @@ def rebalance(joined: DataFrame) -> DataFrame:
     """Even out the rows of a join before their documents are parsed.
 
     Spark splits a hot key's partition only from hundreds of megabytes on. That suits the join, but
-    is far too much for one task to parse. Small inputs are left to :func:`spread`.
+    is far too much for one task to parse.
     """
-    cores = joined.sparkSession.sparkContext.defaultParallelism
-    return joined.hint("rebalance") if _input_bytes(joined) >= cores * AMPLE_BYTES_PER_CORE else joined
+    return joined.hint("rebalance")
 
 
 def side_by_side(spark: SparkSession, action: Callable, *arguments: Iterable) -> list:
