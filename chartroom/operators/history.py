@@ -8,6 +8,10 @@ from chartroom.operators.replay import ADDING_STEPS
 from chartroom.scaling.keyed import lookup
 from chartroom.sources.logs import DEPLOY_ACTIONS, finished_ops
 
+# What the tail of a history keeps of a revision, and of how many of the newest.
+TAIL_FIELDS = ["revision", "status", "chart_name", "chart_version"]
+TAIL_REVISIONS = 32
+
 
 def merged_history(releases: DataFrame, release_ops: DataFrame, effects: DataFrame) -> DataFrame:
     """Every revision that survives the operations, with its final status, chart and config.
@@ -74,3 +78,32 @@ def release_states(history: DataFrame) -> DataFrame:
         F.count("*").alias("n_revisions"),
         F.max(F.when(F.col("status") == "DEPLOYED", F.col("revision"))).alias("deployed_revision"),
     )
+
+
+def history_tails(history: DataFrame) -> DataFrame:
+    """Per release, the bounded part of its history that stands for the whole when operations are added.
+
+    ``revisions`` are those above the ``horizon``, and the highest deployed one at or below it, which becomes
+    the deployed revision if the later ones are deleted. ``n_hidden`` counts the others.
+    """
+    horizons = history.groupBy(*RELEASE).agg((F.max("revision") - TAIL_REVISIONS).alias("horizon"))
+    entry, is_recent = F.struct(*TAIL_FIELDS), F.col("revision") > F.col("horizon")
+    older_deployed = F.max(F.when(~is_recent & (F.col("status") == "DEPLOYED"), entry))
+    kept = F.array_compact(F.array_append(F.collect_list(F.when(is_recent, entry)), older_deployed))
+    return (
+        lookup(history, horizons, RELEASE)
+        .groupBy(*RELEASE, "horizon")
+        .agg(kept.alias("revisions"), (F.count("*") - F.size(kept)).alias("n_hidden"))
+    )
+
+
+def tail_states(tails: DataFrame) -> DataFrame:
+    """:func:`release_states` from :func:`history_tails`."""
+    newest = F.array_max("revisions")
+    deployed = F.filter("revisions", lambda entry: entry["status"] == "DEPLOYED")
+    return tails.select(
+        *RELEASE,
+        *(newest[name].alias(name) for name in TAIL_FIELDS),
+        (F.size("revisions") + F.col("n_hidden")).alias("n_revisions"),
+        F.array_max(deployed["revision"]).alias("deployed_revision"),
+    )

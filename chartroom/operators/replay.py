@@ -79,13 +79,7 @@ def _replay_in_slices(releases: DataFrame, steps: DataFrame, slice_size: int) ->
     slices = materialize(
         _slices(releases, ordered.withColumn("slice", F.floor(F.col("position") / slice_size)), slice_key)
     )
-    starts = _chained_starts(slices.withColumn("progress", _progress_if_all_fit()))
-    while True:
-        replayed = materialize(_replayed(spread(slices.join(starts, slice_key))))
-        starts = _chained_starts(replayed)
-        if starts.exceptAll(replayed.select(starts.columns)).isEmpty():
-            break
-
+    replayed = materialize(_replayed(spread(slices.join(_settled_starts(slices, slice_key), slice_key))))
     purges = replayed.groupBy(*RELEASE).agg(F.max("progress.purged_by").alias("last_purge"))
     effects = materialize(_effects(lookup(replayed, purges, RELEASE)))
     # A slice traces rollbacks only to its own start; chains that go further back are joined up here.
@@ -94,6 +88,22 @@ def _replay_in_slices(releases: DataFrame, steps: DataFrame, slice_size: int) ->
     return effects.where(~is_rollback).unionByName(traced)
 
 
+def _settled_starts(slices: DataFrame, slice_key: list[str]) -> DataFrame:
+    """The true start of each slice. A pass replays only those whose start changed, and keeps one small row each."""
+
+    def outcomes_of(starts: DataFrame) -> DataFrame:
+        replayed = _replayed(spread(slices.join(starts, slice_key)))
+        return replayed.select(*slice_key, "stored_deleted", "start", "progress")
+
+    outcomes = materialize(outcomes_of(_chained_starts(slices.withColumn("progress", _progress_if_all_fit()))))
+    while True:
+        assumed = outcomes.select(*slice_key, "start")
+        changed = materialize(_chained_starts(outcomes).exceptAll(assumed))
+        if changed.isEmpty():
+            return assumed
+        outcomes = materialize(outcomes.join(changed, slice_key, "left_anti").unionByName(outcomes_of(changed)))
+
+
 def _slices(releases: DataFrame, steps: DataFrame, key: list[str]) -> DataFrame:
     """One row per ``key``: its distinct ``steps`` in order, and where the stored history ends."""
     targets = releases.select(

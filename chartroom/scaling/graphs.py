@@ -31,23 +31,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """From directed (source, target) edges to every reachable pair with its ``depth``.
 
-    Once all pairs up to depth d are known, the pairs at exactly d extended by any known pair give
-    all pairs up to 2d. So the number of passes grows with the logarithm of the longest path.
+    Breadth first from all sources at once: a pair is extended only in the pass after it was found, and only
+    by direct edges. So the work is the number of pairs times the out-degree, also on a dense graph.
     """
     pair = ["source", "target"]
-    known = materialize(edges.select(*pair).distinct().withColumn("depth", F.lit(1)))
-    frontier, reach = known, 1
+    known = frontier = materialize(edges.select(*pair).distinct().withColumn("depth", F.lit(1)))
+    onward = known.select(F.col("source").alias("via"), "target")
     while not frontier.isEmpty():
-        heads = frontier.select("source", F.col("target").alias("via"))
-        tails = known.withColumnRenamed("source", "via")
-        found = materialize(
-            lookup(heads, tails, ["via"], "inner")
+        frontier = materialize(
+            lookup(frontier.withColumnRenamed("target", "via"), onward, ["via"], "inner")
             .groupBy(*pair)
-            .agg((F.min("depth") + reach).alias("depth"))
+            .agg((F.min("depth") + 1).alias("depth"))
             .join(known, pair, "left_anti")
         )
-        known, reach = known.unionByName(found), reach * 2
-        frontier = found.where(F.col("depth") == reach)
+        known = known.unionByName(frontier)
     return known
 
 

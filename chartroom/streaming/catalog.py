@@ -12,6 +12,7 @@ from chartroom.sources.folders import stream_index_folder
 from chartroom.sources.indexes import answered, index_checksum
 from chartroom.sources.tables import stream_table
 from chartroom.sources.workspace import Workspace
+from chartroom.streaming.journal import journal_and_recall
 from chartroom.streaming.runner import maintain
 
 
@@ -54,7 +55,7 @@ def stream_repo_actions(
 ) -> DataFrame:
     """Turn the stream of repository changes into sync and cleanup orders.
 
-    Maintains ``repo_orders``, and ``repo_changes`` with the events that they were judged from.
+    Maintains ``repo_orders``, and ``repo_heads`` with each repository's newest event.
     """
     changes = repositories.repo_changes(stream_table(spark, input_dir, "watch_events", files_per_batch))
     return maintain("repo_orders", changes, merge_repo_changes, input_dir, output_dir, interval).read("repo_orders")
@@ -81,13 +82,16 @@ def merge_fetches(space: Workspace, fetches: DataFrame) -> None:
 def merge_repo_changes(space: Workspace, changes: DataFrame) -> None:
     """Judge new repository events, and again those that they arrived too late to precede.
 
-    A late event can call for an order that was not given, or void one that was. The events are kept
-    in a table rather than in streaming state, because one repository may have any number of them.
+    A late event can call for an order that was not given, or void one that was. Only then are a
+    repository's earlier events read from the journal; one that comes in order needs just the newest.
     """
     arrived = materialize(changes.distinct(), space.spark)
-    space.upsert("repo_changes", arrived, ["seq"])
     earliest = arrived.groupBy(*REPO).agg(F.min("seq").alias("earliest"))
-    known = lookup(space.read("repo_changes"), earliest, REPO, "inner")
+    heads = (space.read("repo_heads") if space.has("repo_heads") else arrived.limit(0)).join(earliest, REPO)
+    is_late = F.col("earliest") <= F.col("seq")
+    events = journal_and_recall(space, "repo_changes", arrived, REPO, recalled=heads.where(is_late))
+    known = materialize(lookup(events, earliest, REPO, "inner").unionByName(heads.where(~is_late)))
+    space.upsert("repo_heads", latest_per_key(known.drop("earliest"), REPO, "seq"), REPO)
     affected = F.col("seq") >= F.col("earliest")
     predecessors = latest_per_key(known.where(~affected), REPO, "seq")
     action = F.col("action")

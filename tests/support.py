@@ -37,6 +37,13 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, log: str, rows: pa.Table) -> None:
+    """Let one more file arrive in a log."""
+    arrivals = folder / f"{log}.parquet"
+    arrivals.mkdir(exist_ok=True)
+    pq.write_table(rows, arrivals / f"part-{len(list(arrivals.iterdir()))}.parquet")
+
+
 def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -4,7 +4,6 @@ import random
 import shutil
 from concurrent.futures import wait
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +15,7 @@ from chartroom.sources.workspace import Workspace
 from tests import awkward
 from tests.bruteforce.tables import Tables
 from tests.expected import expected_rows
-from tests.support import arrow_table, assert_same_rows, column
+from tests.support import arrow_table, assert_same_rows, column, deliver
 
 STREAMED_LOGS = {
     "stream_catalog_sync": "index_fetches",
@@ -28,12 +27,6 @@ STREAMED_LOGS = {
 }
 
 
-def deliver(folder: Path, log: str, rows) -> None:
-    arrivals = folder / f"{log}.parquet"
-    arrivals.mkdir(exist_ok=True)
-    pq.write_table(rows, arrivals / f"part-{len(list(arrivals.iterdir()))}.parquet")
-
-
 @pytest.fixture(scope="module")
 def rough_runs(spark, data_dir, tmp_path_factory, in_background):
     """Each stream's result after three shuffled batches, the second of which crashed right after its commit."""
