@@ -15,14 +15,14 @@ from chartroom.session import build_session
 from chartroom.sources.workspace import Workspace
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, export or show its report if asked to, and clear away its scratch."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chartroom").setLevel(logging.INFO)
     spark = build_session(f"chartroom {given.job}", given.master, dict(given.conf))
     with temporary_scratch(spark):
-        report = _run(spark, given)
+        report = _run(spark, jobs[given.job], given)
         if given.json:
             report.write.json(given.json)
         if given.parquet:
@@ -31,12 +31,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
             report.show(given.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A subcommand for each job, with a switch for each of its keyword-only parameters."""
     parser = argparse.ArgumentParser(prog="chartroom", description="Spark jobs for chart catalogs and releases.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     shared = _shared_switches()
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[shared], help=description.splitlines()[0], description=description)
         for option in _options(job):
@@ -44,9 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, job: Callable, given: argparse.Namespace) -> DataFrame:
     """A job that publishes no tables of its own has its report published under its name."""
-    job = JOBS[given.job]
     options = {option.name: getattr(given, option.name) for option in _options(job)}
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, given.input, given.output, **options)

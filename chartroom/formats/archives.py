@@ -18,7 +18,8 @@ def stream_members(content: bytes | None) -> Iterator[tuple[str, Iterator[bytes]
     if not content:
         raise ValueError("empty package")
     plain = _Unzipped(content)
-    with _damage_as_value_error(), tarfile.open(fileobj=plain, mode="r:", encoding="utf-8", errors="replace") as archive:
+    with _damage_as_value_error():
+        archive = tarfile.open(fileobj=plain, mode="r:", encoding="utf-8", errors="replace")
         while member := archive.next():
             archive.members.clear()
             # A negative size leads back to an earlier header, and would never let the loop end.
@@ -34,7 +35,7 @@ def stream_members(content: bytes | None) -> Iterator[tuple[str, Iterator[bytes]
 
 
 class _Unzipped:
-    """The inside of a gzip file. Reading never sets aside more memory than there are bytes, whatever a header claims."""
+    """The inside of a gzip file. A read takes no more memory than there are bytes, whatever a header claims."""
 
     def __init__(self, content: bytes):
         self._stream = gzip.GzipFile(fileobj=io.BytesIO(content))

@@ -7,14 +7,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: Column | str) -> Column:
-    """Whether the text is exactly one well-formed JSON object. Never null.
-
-    ``from_json`` alone accepts trailing rubbish and salvages what it can of broken texts. Inside
-    an array, and with no field asked for, it has to scan the whole text and cannot salvage.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    shape = F.from_json(wrapped, "array<struct<>>", _STRICT)
-    return shape.eqNullSafe(F.array(F.struct(), F.lit(None)))
+    """Whether the text is exactly one well-formed JSON object. Never null."""
+    return _sealed(text, "_any string").isNotNull()
 
 
 def json_fields(text: Column | str, schema: str) -> Column:
@@ -24,11 +18,7 @@ def json_fields(text: Column | str, schema: str) -> Column:
 
 def json_object(text: Column | str, schema: str) -> Column:
     """:func:`json_fields` where :func:`is_json_object` holds, else null; usually from a single parse."""
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    options = {**_STRICT, "columnNameOfCorruptRecord": "flawed"}
-    parsed = F.from_json(wrapped, f"pair array<struct<{schema}>>, flawed string", options)
-    flawless = parsed["flawed"].isNull() & (F.array_size(parsed["pair"]) == 2)
-    return F.when(flawless, F.get(parsed["pair"], 0)).when(is_json_object(text), json_fields(text, schema))
+    return F.coalesce(_sealed(text, schema), F.when(is_json_object(text), json_fields(text, schema)))
 
 
 def json_number(text: Column) -> Column:
@@ -53,3 +43,23 @@ def to_json_string(text: Column) -> Column:
     )
     needs_escapes = text.rlike(r'["\\\x00-\x1f]')
     return F.when(needs_escapes, F.array_join(lowered, "")).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
+
+
+def _sealed(text: Column | str, schema: str) -> Column:
+    """The declared fields if the text is one JSON object and all of them have their type, else null.
+
+    ``from_json`` alone accepts trailing rubbish and salvages what it can of broken texts. So the text is put
+    in an array between two seals with its hash. No text can hold its own hash, so none can break out of the array.
+    """
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"items":[{"_seal":'), seal, F.lit("},"), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    options = {**_STRICT, "columnNameOfCorruptRecord": "flawed"}
+    parsed = F.from_json(wrapped, f"items array<struct<{schema}, _seal string>>, flawed string", options)
+
+    def opened(wrapper: Column) -> Column:
+        before, content, after = (F.get(wrapper["items"], place) for place in range(3))
+        is_intact = wrapper["flawed"].isNull() & (before["_seal"] == seal) & (after["_seal"] == seal)
+        return F.when(is_intact, content.dropFields("_seal"))
+
+    # As the argument of a lambda, the wrapper is parsed once for all its fields.
+    return F.get(F.transform(F.array(parsed), opened), 0)

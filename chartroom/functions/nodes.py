@@ -47,7 +47,7 @@ def json_members(text: Column | str) -> Column:
 
 
 def json_at(text: Column | str, pointers: Sequence[str]) -> Column:
-    """The canonical JSON at each pointer of a YAML mapping, null where it has nothing or null; null if it is invalid."""
+    """The canonical JSON at each pointer of a YAML mapping, or null for nothing or null; null if it is invalid."""
     paths = [[step.replace("~1", "/").replace("~0", "~") for step in each.split("/")] for each in pointers]
 
     def read_settings(cell: str | None) -> list[str | None]:

@@ -10,6 +10,15 @@ from chartroom.functions.text import is_true, lossy_utf8
 _BASE64_CHARACTERS = r"^[A-Za-z0-9+/]*+={0,2}\z"
 
 
+def distinct_entries(data: Column | str) -> Column:
+    """The (key, value) entries of a map read from JSON. Of a key given twice, which such a map keeps, the last wins."""
+    entries, keys = F.map_entries(data), F.map_keys(data)
+    last_ones = F.filter(
+        entries, lambda entry, place: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - place
+    )
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
+
+
 def entry_details(key: Column, encoded: Column, reveal: Sequence[str]) -> dict[str, Column]:
     """Whether a base64 value is ``decodable``, its ``size_bytes``, and if its key is in ``reveal``, its text."""
     decodable = is_true(encoded.rlike(_BASE64_CHARACTERS) & (F.length(encoded) % 4 == 0))

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,9 +33,10 @@ def _is_job(name: str, member: object) -> bool:
     return list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _BATCH_MODULES + _STREAM_MODULES
-    for name, member in vars(module).items()
-    if _is_job(name, member)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that some modules define, by name."""
+    members = ((module, *member) for module in modules for member in vars(module).items())
+    return {name: job for module, name, job in members if _is_job(name, job) and job.__module__ == module.__name__}
+
+
+JOBS = jobs_in(*_BATCH_MODULES, *_STREAM_MODULES)

@@ -70,7 +70,7 @@ def list_releases(
     return listing if limit is None else listing.where(F.col("position") <= limit)
 
 
-def get_releases(releases: DataFrame, requests: DataFrame) -> DataFrame:
+def get_releases(releases: DataFrame, requests: DataFrame, with_notes: bool = False) -> DataFrame:
     """The revision that each request asks for; with namespace '', in every namespace that has it.
 
     Each revision is listed under every address that reaches it, so the wildcard namespace and
@@ -99,6 +99,7 @@ def get_releases(releases: DataFrame, requests: DataFrame) -> DataFrame:
         "chart_name",
         "chart_version",
         "manifest",
+        *(["notes"] if with_notes else []),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.functions.json_objects import is_json_object, json_fields
+from chartroom.functions.secrets import distinct_entries
 from chartroom.functions.text import is_blank, or_empty
 from chartroom.functions.urls import index_url, is_http_url
 from chartroom.keys import REPO
@@ -26,6 +27,35 @@ NAMESPACE_LABEL = "repo-namespace"
 NAME_LABEL = "repo-name"
 
 
+def check_credentials(repos: DataFrame, secrets: DataFrame) -> DataFrame:
+    """One row per ``credential`` that a repository refers to, with the ``outcome`` 'ok', 'no_secret' or 'no_key'.
+
+    A reference names a Secret in the repository's own namespace, and a key in it. A key with a null value
+    is missing. No value leaves the scan.
+    """
+    references = F.array(
+        *(
+            F.struct(F.lit(credential).alias("credential"), F.col(f"{credential}_ref").alias("reference"))
+            for credential in ("auth_header", "custom_ca")
+        )
+    )
+    wanted = (
+        repos.select(*REPO, F.inline(references))
+        .where(F.col("reference").isNotNull())
+        .select(*REPO, "credential", "reference.*")
+        .withColumnsRenamed({"name": "secret_name", "key": "secret_key"})
+    )
+    filled = F.filter(distinct_entries("data"), lambda entry: entry["value"].isNotNull())
+    held = secrets.select("namespace", "name", F.coalesce(filled["key"], F.array()))
+    outcome = (
+        F.when(F.col("keys").isNull(), "no_secret")
+        .when(F.array_contains("keys", F.col("secret_key")), "ok")
+        .otherwise("no_key")
+    )
+    secret = ["repo_namespace", "secret_name"]
+    return lookup(wanted, held.toDF(*secret, "keys"), secret).select(*wanted.columns, outcome.alias("outcome"))
+
+
 def validate_repos(repos: DataFrame, fetches: DataFrame) -> DataFrame:
     """Whether each repository has a usable URL and an index that answers."""
     # Hashing on the map side keeps the indexes themselves out of the shuffle.

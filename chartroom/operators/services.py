@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.functions.secrets import entry_details
+from chartroom.functions.secrets import distinct_entries, entry_details
 from chartroom.functions.text import is_true, non_empty, or_empty
 from chartroom.functions.times import parse_instant
 from chartroom.scaling.keyed import lookup
@@ -23,6 +23,18 @@ STATUS_PATTERNS = {
 }
 
 
+def list_service_brokers(brokers: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every broker with its URL, how often a refresh was asked for, its last one, and how many classes it offers."""
+    offered = classes.groupBy(F.col("spec.clusterServiceBrokerName").alias("name")).count()
+    return brokers.join(offered, "name", "left").select(
+        F.col("name").alias("broker_name"),
+        "spec.url",
+        F.zeroifnull("spec.relistRequests").alias("relist_requests"),
+        parse_instant(F.col("status.lastCatalogRetrievalTime")).alias("refreshed_at"),
+        F.zeroifnull("count").alias("n_classes"),
+    )
+
+
 def list_service_classes(classes: DataFrame, brokers: DataFrame) -> DataFrame:
     """The classes in the order in which people read their names, with their broker's last refresh."""
     shown = classes.select(
@@ -146,7 +158,9 @@ def binding_secret_entries(bindings: DataFrame, secrets: DataFrame, reveal: Sequ
     """One row per key of each binding's secret. Only the keys in ``reveal`` have their value decoded."""
     details = entry_details(F.col("entry_key"), F.col("encoded"), reveal)
     entries = secrets.select(
-        "namespace", F.col("name").alias("secret_name"), F.explode("data").alias("entry_key", "encoded")
+        "namespace",
+        F.col("name").alias("secret_name"),
+        F.inline(distinct_entries("data")).alias("entry_key", "encoded"),
     ).withColumns(details)
     return lookup(_binding_references(bindings), entries, ["namespace", "secret_name"], "inner").select(
         "namespace", "binding_name", "entry_key", "secret_name", *details

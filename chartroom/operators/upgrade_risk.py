@@ -56,7 +56,8 @@ def upgrade_examples(upgrades: DataFrame) -> DataFrame:
     return (
         spread(known)
         .withColumn("nodes", yaml_nodes("values_yaml"))
-        .select("op_id", "requested_at", "failed", F.transform(features, lambda text: F.xxhash64(text)).alias("features"))
+        .withColumn("features", F.transform(features, lambda text: F.xxhash64(text)))
+        .select("op_id", "requested_at", "failed", "features")
     )
 
 

@@ -29,10 +29,10 @@ def list_releases(
     return releases.list_releases(read_table(spark, input_dir, "releases"), status_queries, namespace, limit)
 
 
-def get_releases(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Answer every pending request for a release with its latest or a given revision."""
+def get_releases(spark: SparkSession, input_dir: str, *, with_notes: bool = False) -> DataFrame:
+    """Answer every pending request for a release with its latest or a given revision, and if asked its notes."""
     stored, release_ops = read_tables(spark, input_dir, "releases", "release_ops")
-    return releases.get_releases(stored, pending_ops(release_ops, "get"))
+    return releases.get_releases(stored, pending_ops(release_ops, "get"), with_notes)
 
 
 def check_release_requests(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from chartroom.operators.sync import without_repos
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.cluster_lists import cluster_objects
 from chartroom.sources.folders import read_index_folder
+from chartroom.sources.tables import read_tables
 from chartroom.sources.workspace import Workspace
 
 # Where the platform's own jobs run, unless a job is told otherwise.
@@ -28,6 +29,12 @@ def validate_repos(
     return space.read("repo_validation")
 
 
+def check_repo_credentials(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check that the secret and key behind each repository's credentials exist, without showing a value."""
+    repos, pages = read_tables(spark, input_dir, "repos", "cluster_lists")
+    return repositories.check_credentials(repos, cluster_objects(pages, "Secret"))
+
+
 def apply_repo_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the logged create, delete and resync requests to the register of repositories.
 

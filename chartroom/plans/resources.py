@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartroom.functions.text import or_empty
 from chartroom.keys import REVISION
 from chartroom.operators import live_state, overviews, resources, services, updates
+from chartroom.scaling.keyed import lookup
 from chartroom.sources.cluster_lists import cluster_objects, namespace_names
 from chartroom.sources.manifests import PARSED_MANIFEST, lenient_objects, with_parsed_manifest
 from chartroom.sources.schemas import column_names
@@ -26,14 +28,21 @@ def manifest_objects(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def store_parsed_manifests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse every manifest once, so that the jobs on health, links and resources need not do it again.
+    """Parse each distinct manifest once ever, so that the jobs on health, links and resources need not.
 
-    Publishes a copy of the input's ``releases`` with one more column, which those jobs use when they
-    find it. Reports each revision's number of objects, or why its manifest is invalid.
+    Maintains ``manifest_parses`` by the checksum of the text, so revisions that share a manifest, and later
+    runs, parse nothing again. Publishes the input's ``releases`` with their parse as one more column, which
+    those jobs use when they find it. Reports each revision's number of objects, or why its manifest is invalid.
     """
     parsed = F.col(PARSED_MANIFEST)
     with Workspace(spark, input_dir, output_dir) as space:
-        space.write(releases=with_parsed_manifest(space.read_input("releases"), column_names("releases")))
+        releases = space.read_input("releases").select(*column_names("releases"))
+        releases = releases.withColumn("checksum", F.sha2(or_empty("manifest"), 256))
+        unseen = releases.select("checksum", or_empty("manifest").alias("manifest"))
+        if space.has("manifest_parses"):
+            unseen = lookup(unseen, space.read("manifest_parses"), ["checksum"], "left_anti")
+        space.upsert("manifest_parses", with_parsed_manifest(unseen.distinct(), ["checksum"]), ["checksum"])
+        space.write(releases=lookup(releases, space.read("manifest_parses"), ["checksum"]).drop("checksum"))
     n_objects = F.array_size(lenient_objects(parsed["value"], F.col("namespace")))
     return space.read("releases").select(*REVISION, n_objects.alias("n_objects"), parsed["error"].alias("problem"))
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.functions.secrets import distinct_entries
 from chartroom.functions.text import trimmed
 from chartroom.functions.urls import index_url, is_http_url, origin
 from chartroom.keys import REPO
@@ -52,13 +53,17 @@ def http_get(url: str, authorization: str | None, certificates: str | None) -> A
 
 
 def with_credentials(repos: DataFrame, secrets: DataFrame) -> DataFrame:
-    """Add the ``authorization`` header and ``certificates`` that each repository refers to, or nulls."""
-    entries = secrets.select("namespace", "name", F.explode("data").alias("key", "encoded")).select(
+    """Add the ``authorization`` header and ``certificates`` that each repository refers to, or nulls.
+
+    ``is_locked_out`` tells that it refers to one that cannot be found.
+    """
+    entries = secrets.select("namespace", "name", F.inline(distinct_entries("data")).alias("key", "encoded")).select(
         "namespace", F.struct("name", "key"), F.try_to_binary("encoded", F.lit("base64")).cast("string")
     )
     for credential, reference in _CREDENTIALS.items():
         repos = lookup(repos, entries.toDF("repo_namespace", reference, credential), ["repo_namespace", reference])
-    return repos
+    dangling = (F.isnotnull(reference) & F.isnull(credential) for credential, reference in _CREDENTIALS.items())
+    return repos.withColumn("is_locked_out", F.greatest(*dangling))
 
 
 def fetch_indexes(repos: DataFrame, fetcher: Fetcher = http_get) -> DataFrame:
@@ -66,7 +71,8 @@ def fetch_indexes(repos: DataFrame, fetcher: Fetcher = http_get) -> DataFrame:
 
     The time of the run, in microseconds, serves as ``fetch_id``: it orders each repository's fetches.
     """
-    requests = repos.select(*REPO, F.col("url").alias("repo_url"), index_url("url").alias("url"), *_CREDENTIALS)
+    url = F.when(~F.col("is_locked_out"), index_url("url"))
+    requests = repos.select(*REPO, F.col("url").alias("repo_url"), url.alias("url"), *_CREDENTIALS)
     return _download(requests, fetcher).select(
         F.unix_micros(F.current_timestamp()).alias("fetch_id"),
         F.current_timestamp().alias("fetched_at"),

@@ -31,7 +31,7 @@ def package(*members: tuple[str, str | bytes | None]) -> bytes:
 
 
 def padded_package(mebibytes: int, *members: tuple[str, str]) -> bytes:
-    """A package that starts with a file of that many zeros. Gzip streams may be joined, so it is never held unpacked."""
+    """A package that starts with a file of that many zeros, made of joined gzip streams to save memory."""
     padding = tarfile.TarInfo("web/padding")
     padding.size = mebibytes << 20
     return gzip.compress(padding.tobuf()) + gzip.compress(bytes(1 << 20)) * mebibytes + package(*members)

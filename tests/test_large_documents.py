@@ -65,7 +65,10 @@ def test_job_agrees_with_brute_force(reports, large_dir, job):
 
 def test_many_aliases_and_deep_nesting_are_flattened_and_compared(spark, tmp_path):
     block = "x" * 20_000
-    configs = {"aliased": f"a: &block {block}\nb: [{', '.join(['*block'] * 200)}]", "deep": "a: " + "[" * 1100 + "]" * 1100}
+    configs = {
+        "aliased": f"a: &block {block}\nb: [{', '.join(['*block'] * 200)}]",
+        "deep": "a: " + "[" * 1100 + "]" * 1100,
+    }
     releases = [awkward.revision(f"a/{name}", 1, config=text) for name, text in configs.items()]
     upgrades = [
         awkward.operation("upgrade", f"a/{name}", op_id=len(name), values_yaml=text + "\nc: 1")
