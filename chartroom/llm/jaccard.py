@@ -210,7 +210,8 @@ def _pairs_across_components(postings: DataFrame, roots: DataFrame, similarity:
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block"),
         F.struct("doc_id", "size", "remain", "root").alias("other"),
     )
-    met = open_postings.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")).join(outsiders, ["token", "block"])
+    blocks = open_postings.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    met = blocks.join(outsiders, ["token", "block"])
     once = (F.col("root") == F.col("main_root")) | (F.col("root") < F.col("other.root"))
     return _plausible_pairs(met.where(once), similarity)
 
@@ -228,7 +229,8 @@ def _verify(pairs: DataFrame, profiles: DataFrame, similarity: _Similarity) -> D
 
     def with_both(candidates: DataFrame, column: str) -> DataFrame:
         values = profiles.select("doc_id", column)
-        return candidates.join(values.toDF("node", "mine"), "node").join(values.toDF("neighbour", "theirs"), "neighbour")
+        mine, theirs = values.toDF("node", "mine"), values.toDF("neighbour", "theirs")
+        return candidates.join(mine, "node").join(theirs, "neighbour")
 
     in_every_order = F.array_min(F.zip_with("mine", "theirs", F.arrays_overlap))
     survivors = materialize(with_both(pairs, "prefixes").where(in_every_order).select("node", "neighbour"))

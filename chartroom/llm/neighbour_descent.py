@@ -208,8 +208,9 @@ def _true_degrees(points: DataFrame, settings: _Settings) -> dict[int, int]:
 
 def _audit(links: DataFrame, truth: dict[int, int]) -> tuple[float, float]:
     """The recall on the sample, and the share of all links that the last pass found."""
-    degrees = F.map_from_arrays(*(F.from_json(F.lit(str(list(side))), "array<long>") for side in (truth, truth.values())))
-    found, new_share = links.agg(F.sum(1 / F.try_element_at(degrees, "node")), F.avg(F.col("is_new").cast("int"))).first()
+    nodes, degrees = (F.from_json(F.lit(str(list(side))), "array<long>") for side in (truth, truth.values()))
+    share_of_own = 1 / F.try_element_at(F.map_from_arrays(nodes, degrees), "node")
+    found, new_share = links.agg(F.sum(share_of_own), F.avg(F.col("is_new").cast("int"))).first()
     return round((found or 0.0) / len(truth), 9) if truth else 1.0, new_share or 0.0
 
 
@@ -219,7 +220,8 @@ def _join_leaves(batches: Iterator[pa.RecordBatch], settings: _Settings) -> Iter
         bounds, edges = group_bounds(rows["tree"].to_numpy()), []
         for tree in map(np.arange, bounds[:-1], bounds[1:]):
             for leaf in np.array_split(tree, math.ceil(len(tree) / LEAF_ROWS)):
-                nodes, cosines, size = all_nodes[leaf], units[leaf] @ units[leaf].T, min(settings.list_size, len(leaf) - 1)
+                nodes, cosines = all_nodes[leaf], units[leaf] @ units[leaf].T
+                size = min(settings.list_size, len(leaf) - 1)
                 place = np.where(cosines >= settings.threshold, np.argsort(np.argsort(nodes)) - 2 * LEAF_ROWS, -cosines)
                 np.fill_diagonal(place, np.inf)
                 own, other = np.repeat(np.arange(len(leaf)), size), np.argpartition(place, size)[:, :size].ravel()

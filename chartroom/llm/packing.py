@@ -27,7 +27,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 4096, length_classes: int
     key, grain = unused_name("piece"), max(1, capacity // length_classes)
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
     size = F.least(F.ceil(F.col("length") / grain), F.lit(capacity // grain))
-    sized = stored.select(key, "doc_id", "start", "length", F.when(F.col("length").between(1, capacity), size).alias("size"))
+    fits = F.col("length").between(1, capacity)
+    sized = stored.select(key, "doc_id", "start", "length", F.when(fits, size).alias("size"))
     histogram = dict(sized.groupBy("size").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartroom.llm.chat import format_conversations
 from chartroom.llm.jaccard import similar_documents
 from chartroom.llm.language import identify_languages, train_language_model
 from chartroom.llm.mixing import draw_copies
@@ -25,6 +26,11 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def chat_samples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Format every conversation for fine-tuning, with the spans of the assistant's texts as its loss mask."""
+    return format_conversations(read_corpus_table(spark, input_dir, "conversations"))
+
+
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document its number of five-word shingles and its group of near copies."""
     return similar_documents(read_documents(spark, input_dir))
@@ -73,7 +79,11 @@ def toxic_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     held_out = _in_fold(0, of=5)
     tagger = train_tagger(spans_from_labels(read_labelled_documents(spark, input_dir).where(~held_out)))
     return score_toxicity(read_documents(spark, input_dir), tagger).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans"
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_spans",
     )
 
 

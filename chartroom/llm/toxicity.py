@@ -27,7 +27,9 @@ _SPANS_TYPE = "array<struct<start: long, end: long, score: double>>"
 _IN_TOKEN = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # A word must make the labels this many times likelier, as a natural logarithm, to count as their cause.
 _LEAST_EVIDENCE = 8.0
-_MOST_CANDIDATES = 4096
+# It must also be this many times commoner in toxic texts, and have less than this share of them in common
+# with any one stronger word.
+_LEAST_LIFT, _RIDING_SHARE = 8, 0.8
 
 
 def score_toxicity(docs: DataFrame, tagger: Chain) -> DataFrame:
@@ -56,32 +58,36 @@ def train_tagger(tagged: DataFrame, *, sample_windows: int = 16_000) -> Chain:
     It learns from at most ``sample_windows`` runs of 32 tokens, half of them with a toxic token if there
     are enough. Null spans are no spans. Without any token to learn from, it tags nothing.
     """
-    given = tagged.select("text", *(F.col("toxic_spans")[edge].cast("array<long>").alias(edge) for edge in ("start", "end")))
+    edges = (F.col("toxic_spans")[edge].cast("array<long>").alias(edge) for edge in ("start", "end"))
+    given = tagged.select("text", *edges)
     windows = materialize(given.mapInArrow(_cut_windows, "draw long, features binary, tags binary, is_toxic boolean"))
-    halves = [windows.where(F.col("is_toxic") == side).orderBy("draw").limit(sample_windows // 2) for side in (True, False)]
-    sample = halves[0].union(halves[1]).toArrow()
+    toxic, clean = (
+        windows.where(F.col("is_toxic") == side).orderBy("draw").limit(sample_windows // 2) for side in (True, False)
+    )
+    sample = toxic.union(clean).toArrow()
     features, tags = (sample[name].to_pylist() for name in ("features", "tags"))
     all_tags = np.frombuffer(b"".join(tags), np.int8)
     all_features = np.frombuffer(b"".join(features), np.int32).reshape(len(all_tags), _Tokens.N_FEATURES).T
     return fit_chain(all_features, all_tags, np.array([len(each) for each in tags], np.int64), 1 << FEATURE_BITS)
 
 
-def spans_from_labels(labelled: DataFrame, *, sample_rows: int = 4000) -> DataFrame:
+def spans_from_labels(labelled: DataFrame, *, sample_rows: int = 4000, max_words: int = 4096) -> DataFrame:
     """From (text, toxic) rows to the (text, toxic_spans) of at most ``sample_rows`` of them.
 
     A word is blamed if toxic texts have it far more often than chance allows, unless stronger words
-    already account for those texts. It is tagged in the toxic texts only. Rows with a null are left out,
-    and repeated rows count once.
+    already account for those texts; the ``max_words`` strongest are weighed. A blamed word is tagged in
+    the toxic texts only. Rows with a null are left out, and repeated rows count once.
     """
     rows = labelled.select("text", (F.col("toxic").cast("int") != 0).alias("label"))
     sample = spread(materialize(balanced_sample(rows, sample_rows)))
-    blamed = _explain_away(_suspect_words(sample))
+    blamed = _explain_away(_suspect_words(sample, max_words))
 
     def tag(column: pa.Array) -> pa.Array:
         tokens = _Tokens(column)
         return tokens.spans(np.isin(tokens.hashes.view(np.int64), blamed).astype(float))
 
-    return sample.select("text", map_texts(tag, _SPANS_TYPE, F.when(F.col("label"), F.col("text"))).alias("toxic_spans"))
+    spans = map_texts(tag, _SPANS_TYPE, F.when(F.col("label"), F.col("text")))
+    return sample.select("text", spans.alias("toxic_spans"))
 
 
 class _Tokens:
@@ -125,7 +131,9 @@ class _Tokens:
         """Whether each token overlaps one of the spans of its text."""
         owners = np.repeat(np.arange(len(starts)), starts.value_lengths().fill_null(0).to_numpy())
         origins, limits = (self._characters(self._texts.offsets[owners + side]) for side in (0, 1))
-        starts, ends = (np.clip(origins + edge.flatten().fill_null(0).to_numpy(), origins, limits) for edge in (starts, ends))
+        starts, ends = (
+            np.clip(origins + edge.flatten().fill_null(0).to_numpy(), origins, limits) for edge in (starts, ends)
+        )
         first = np.searchsorted(self._characters(self._ends), starts, "right")
         counts = np.searchsorted(self._characters(self._starts), ends) - first
         tags = np.zeros(len(self.owners), np.int8)
@@ -162,7 +170,7 @@ def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _suspect_words(sample: DataFrame) -> pa.Table:
+def _suspect_words(sample: DataFrame, max_words: int) -> pa.Table:
     """The words that are most tied to toxic texts, strongest first, with those texts and a count of the others."""
     toxic_share = sample.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
     holders, n_clean, n_toxic = F.col("holders"), F.col("n_clean"), F.size("holders")
@@ -176,11 +184,15 @@ def _suspect_words(sample: DataFrame) -> pa.Table:
         .select("holder", "label", words.alias("word"))
         .repartition("word")
         .groupBy("word")
-        .agg(F.collect_list(F.when(F.col("label"), F.col("holder"))).alias("holders"), F.count_if(~F.col("label")).alias("n_clean"))
+        .agg(
+            F.collect_list(F.when(F.col("label"), F.col("holder"))).alias("holders"),
+            F.count_if(~F.col("label")).alias("n_clean"),
+        )
         .withColumn("evidence", log_ratio(n_toxic, toxic_share) + log_ratio(n_clean, 1 - toxic_share))
-        .where((F.col("evidence") >= _LEAST_EVIDENCE) & (n_toxic * (1 - toxic_share) > 8 * n_clean * toxic_share))
+        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .where(n_toxic * (1 - toxic_share) > _LEAST_LIFT * n_clean * toxic_share)
         .orderBy(F.desc("evidence"), "word")
-        .limit(_MOST_CANDIDATES)
+        .limit(max_words)
         .select("word", holders, n_clean)
         .toArrow()
     )
@@ -190,10 +202,11 @@ def _explain_away(suspects: pa.Table) -> np.ndarray:
     """Clear the words that only ride along with a stronger one, or that accuse more texts than they explain."""
     blamed: dict[int, set[int]] = {}
     explained: set[int] = set()
-    for word, listed, n_clean in zip(suspects["word"].to_pylist(), suspects["holders"], suspects["n_clean"].to_pylist()):
+    for word, listed, n_clean in zip(*suspects.columns):
         holders = set(listed.values.to_pylist())
-        if len(holders - explained) >= n_clean and all(len(holders - other) > len(holders) / 5 for other in blamed.values()):
-            blamed[word] = holders
+        rides_along = any(len(holders & other) >= _RIDING_SHARE * len(holders) for other in blamed.values())
+        if len(holders - explained) >= n_clean.as_py() and not rides_along:
+            blamed[word.as_py()] = holders
             explained |= holders
     return np.array(list(blamed), np.int64)
 
