@@ -76,7 +76,8 @@ def _apply(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """The id and text, with all else in one column, where no column that an operator adds can replace it."""
-    return docs.select("doc_id", "text", F.struct(*(_quoted(name) for name in docs.columns if name != "text")).alias("rest"))
+    rest = F.struct(*(_quoted(name) for name in docs.columns if name != "text"))
+    return docs.select("doc_id", "text", rest.alias("rest"))
 
 
 def _unboxed(boxed: DataFrame, docs: DataFrame) -> DataFrame:
