@@ -9,7 +9,7 @@ import numpy as np
 _EPSILON = 1e-9
 # The linear program counts as solved once it is provably within this share of its optimum, or half a bin.
 _GAP = 2e-4
-_PRICING_ROUNDS = 400
+_MOST_POOLS = 400
 _SMOOTHING = 0.9
 
 
@@ -43,12 +43,12 @@ def solve_relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> t
 
     It starts from a greedy solution. A knapsack under the dual prices proposes a pool of better patterns,
     and these enter one by one until the pool has none left. The prices are first smoothed towards the
-    sizes (Wentges, 1997), which favours patterns without waste and saves most of the rounds.
+    sizes (Wentges, 1997), which favours patterns without waste and saves most of the pivots.
     """
     # Unequal demands keep the simplex method from stalling on ties.
     wanted = demands + np.random.default_rng(0).uniform(1e-6, 1e-5, len(sizes))
     basis, bound = _greedy_basis(sizes, wanted, capacity), sizes @ demands / capacity
-    for _ in range(_PRICING_ROUNDS):
+    for _ in range(_MOST_POOLS):
         if basis.amounts.sum() - bound <= max(0.5, _GAP * bound):
             break
         pool = _best_patterns(sizes, _SMOOTHING * sizes / capacity + (1 - _SMOOTHING) * basis.prices, capacity)

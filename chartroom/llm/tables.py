@@ -14,7 +14,8 @@ def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFra
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The documents, dealt out to all cores if they are too few files and bytes for Spark to do so."""
     docs = read_corpus_table(spark, input_dir, "documents")
-    return spread(docs) if len(docs.inputFiles()) < spark.sparkContext.defaultParallelism else docs
+    dealt = spread(docs)
+    return docs if dealt is docs or len(docs.inputFiles()) >= spark.sparkContext.defaultParallelism else dealt
 
 
 def read_labelled_documents(spark: SparkSession, input_dir: str) -> DataFrame:
