@@ -8,7 +8,7 @@ as long as it is the same for all sets. So a pair must pass that test under ever
 2. The rarest-first order of the remaining shingles proposes pairs, so boilerplate proposes few.
 3. Two further hash orders filter those pairs by their prefixes, before any whole set is moved.
 
-Only connectivity is wanted, so pairs that are already connected are never formed: a group of near
+Where only groups are wanted, pairs that are already connected are never formed, so a group of near
 copies costs about one comparison per member.
 """
 
@@ -43,10 +43,20 @@ def similar_documents(docs: DataFrame, *, shingle_words: int = 5, threshold: flo
 
     Rows without ``doc_id`` are left out, and rows that share one count once. Other columns are ignored.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
     texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
-    return _components(texts, _Similarity(shingle_words, Fraction(threshold).limit_denominator(10_000)))
+    return _components(texts, _Similarity.of(shingle_words, threshold))
+
+
+def similar_pairs(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75) -> tuple[DataFrame, DataFrame]:
+    """Every link behind :func:`similar_documents`, which treats odd rows alike, without expanding exact copies.
+
+    Gives the links as (doc_id, other_id, jaccard), with the smaller id first, and the membership as (doc_id,
+    original). Only originals are linked: of the documents with one set of shingles, that with the least id.
+    """
+    texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
+    similarity = _Similarity.of(shingle_words, threshold)
+    members = _screen(texts, similarity)
+    return _all_links(texts, members, similarity), members.select("doc_id", "original")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -64,6 +74,12 @@ class _Similarity:
     shingle_words: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, shingle_words: int, threshold: float) -> "_Similarity":
+        if not 0 < threshold <= 1 or shingle_words < 1:
+            raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
+        return cls(shingle_words, Fraction(threshold).limit_denominator(10_000))
+
     def least_overlap(self, size: int) -> int:
         """How many tokens a set must share with any partner, which is also the least size of one."""
         return -(-size * self.threshold.numerator // self.threshold.denominator)
@@ -121,11 +137,20 @@ def _components(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     roots = connected_components(_verify(_pairs_with_centres(postings, similarity), profiles, similarity))
     bridges = _verify(_pairs_across_components(postings, roots, similarity), profiles, similarity)
     if not bridges.isEmpty():
-        roots = connected_components(bridges.union(roots))
+        roots = connected_components(bridges.drop("jaccard").union(roots))
     grouped = lookup(members, roots.withColumnRenamed("node", "original"), ["original"])
     return grouped.select("doc_id", "n_shingles", F.coalesce("root", "original").alias("component_id"))
 
 
+@materialized
+def _all_links(texts: DataFrame, members: DataFrame, similarity: _Similarity) -> DataFrame:
+    profiles = _profiles(texts, members.where("may_link").select("doc_id"), similarity)
+    unconnected = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).limit(0)
+    pairs = _pairs_across_components(_rare_prefixes(profiles, similarity), unconnected, similarity)
+    ordered = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF(*pairs.columns).distinct()
+    return _verify(ordered, profiles, similarity).toDF("doc_id", "other_id", "jaccard")
+
+
 @materialized
 def _screen(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """Per document: the ``original`` with the same set, and whether it is one that ``may_link`` to other sets."""
@@ -234,8 +259,14 @@ def _verify(pairs: DataFrame, profiles: DataFrame, similarity: _Similarity) -> D
 
     in_every_order = F.array_min(F.zip_with("mine", "theirs", F.arrays_overlap))
     survivors = materialize(with_both(pairs, "prefixes").where(in_every_order).select("node", "neighbour"))
-    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("mine", "theirs"), "mine", "theirs"))
-    return with_both(survivors, "shingles").where(similarity.is_enough(*sizes)).select("node", "neighbour")
+    overlap, size, other_size = F.col("overlap"), F.size("mine").cast("long"), F.size("theirs").cast("long")
+    return (
+        with_both(survivors, "shingles")
+        # Going through a generator intersects once; a projection would be copied into the filter.
+        .withColumn("overlap", F.explode(F.array(F.size(F.array_intersect("mine", "theirs")).cast("long"))))
+        .where(similarity.is_enough(overlap, size, other_size))
+        .select("node", "neighbour", (overlap / (size + other_size - overlap)).alias("jaccard"))
+    )
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:

@@ -13,12 +13,16 @@ from tests.llm.support import DOCS, least_reachable, made_up_words, sql_rows
 from tests.support import assert_same_rows, frame
 
 
-def all_pairs(texts: list[str | None], width: int, threshold: Fraction) -> list[tuple]:
+def shingle_sets(texts: list[str | None], width: int) -> dict[int, set]:
     def shingles(text: str | None) -> set:
         words = (text or "").encode().lower().split()
         return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
-    sets = dict(enumerate(map(shingles, texts)))
+    return dict(enumerate(map(shingles, texts)))
+
+
+def all_pairs(texts: list[str | None], width: int, threshold: Fraction) -> list[tuple]:
+    sets = shingle_sets(texts, width)
     links = [(a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if x and len(x & y) >= threshold * len(x | y)]
     return [(doc_id, len(sets[doc_id]), root) for doc_id, root in least_reachable(sets, links).items()]
 
@@ -51,6 +55,17 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, width, threshold):
     assert_same_rows(found, expected)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = drifting_copies(random.Random(9))
+    sets = shingle_sets(texts, 5)
+    originals = {n: list(sets.values()).index(shingles) if shingles else n for n, shingles in sets.items()}
+    distinct = sorted(n for n in set(originals.values()) if sets[n])
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(distinct, 2)]
+    links, membership = jaccard.similar_pairs(frame(spark, DOCS, list(enumerate(texts))))
+    assert_same_rows(links, [pair for pair in scored if pair[2] >= 0.75])
+    assert_same_rows(membership, originals.items())
+
+
 def test_the_sample_agrees_with_sql(spark, sample_dir):
     assert_same_rows(near_duplicate_groups(spark, sample_dir), sql_rows(sample_dir, NEAR_DUPLICATE_GROUPS_SQL))
 
