@@ -174,7 +174,8 @@ def _refine(graph: DataFrame, points: DataFrame, settings: _Settings) -> DataFra
         .sortWithinPartitions("meeting")
         .mapInArrow(_join_neighbourhoods, _EDGES)
     )
-    return _ranked_lists(graph.drop("rank").unionByName(proposed.withColumn("is_new", F.lit(True))), settings)
+    known = graph.drop("rank").withColumn("is_new", F.lit(False))
+    return _ranked_lists(known.unionByName(proposed.withColumn("is_new", F.lit(True))), settings)
 
 
 def _ranked_lists(edges: DataFrame, settings: _Settings) -> DataFrame:

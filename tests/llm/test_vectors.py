@@ -74,10 +74,11 @@ def test_descent_finds_the_links_of_pairs_loose_groups_and_a_saturated_one(spark
     assert np.mean([row["component_id"] == roots[row["vec_id"]] for row in rows]) >= 0.98
 
 
-def test_descent_with_odd_rows(spark):
+def test_descent_with_odd_rows_settles(spark, caplog):
     along = [1.0, 0.0]
     usable = [(1, along), (1, along), (2, [1e30, 1e28]), (3, along), (4, [*along, 0.0]), (None, along)]
     unusable = list(enumerate(UNUSABLE_VECTORS * 2, 10))
     vectors = frame(spark, VECTORS, usable + unusable).selectExpr("*", "1 AS node", "2 AS kept")
     expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *((n, 0, n, True) for n in [4, *dict(unusable)])]
     assert_same_rows(neighbour_descent.near_duplicate_vectors(vectors).drop("audited_recall"), expected)
+    assert "not settled" not in caplog.text
