@@ -79,15 +79,30 @@ def train_classifier(
     ``letters_only`` hides case, ASCII digits and ASCII punctuation from the model. Every fifth example
     of a label is kept from the descent and calibrates the temperature. Rows without label or words
     teach nothing; if there are no others, the classifier has no labels.
+
+    The task that gathers the sample also fits it, so only the model leaves the cluster.
     """
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if examples := list(filter(len, batches)):
+            model = _fit(pa.concat_batches(examples), letters_only, seed)
+            values = list(model.labels), model.bucket_logits.tobytes(), [model.sharpness, model.half_length]
+            yield pa.record_batch([pa.array([value]) for value in values], ["labels", "logits", "temperature"])
+
     example = map_texts(lambda column: _examples(column, letters_only), "array<int>", F.make_valid_utf8("text"))
     sample = balanced_sample(labelled.withColumn("label", F.col("label").cast("string")), sample_rows)
-    table = sample.select("label", example.alias("buckets")).where(F.size("buckets") > 0).toArrow()
-    labels, classes = np.unique(table["label"].to_numpy(), return_inverse=True)
-    if not len(labels):
+    gathered = sample.select("label", example.alias("buckets")).where(F.size("buckets") > 0).coalesce(1)
+    fitted = gathered.mapInArrow(fit_sample, "labels array<string>, logits binary, temperature array<double>").collect()
+    if not fitted:
         return SubwordClassifier((), letters_only, np.zeros((1 << BUCKET_BITS, 0), np.float32))
+    labels, logits, temperature = fitted[0]
+    bucket_logits = np.frombuffer(logits, np.float32).reshape(1 << BUCKET_BITS, len(labels))
+    return SubwordClassifier(tuple(labels), letters_only, bucket_logits, *temperature)
+
 
-    lists = table["buckets"].combine_chunks()
+def _fit(sample: pa.RecordBatch, letters_only: bool, seed: int) -> SubwordClassifier:
+    labels, classes = np.unique(sample["label"].to_numpy(zero_copy_only=False), return_inverse=True)
+    lists = sample["buckets"]
     examples = _Examples(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()), classes)
     members = [np.flatnonzero(classes == number) for number in range(len(labels))]
     aside = np.concatenate([rows[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE] for rows in members])
