@@ -1,9 +1,11 @@
 """Removal of repeated passages, found by hashing sliding spans of sentences."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ from chartroom.scaling.scratch import materialize, materialized
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_CLOSER = np.isin(np.arange(256), list(b"\"')]"))
 
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _SPANS_TYPE = "array<struct<hash: long, start: int, end: int, is_echo: boolean>>"
 
 
 def remove_repeated_sentences(
-    docs: DataFrame, *, span_sentences: int = 3, min_words: int = 20, ample_words: int = 30
+    docs: DataFrame, *, span_sentences: int = 3, min_words: int = 20, ample_words: int = 30, passage_words: int = 50
 ) -> DataFrame:
     """Remove from ``text`` every sentence under a span that has occurred before, and add ``removed_spans``.
 
@@ -30,68 +33,113 @@ def remove_repeated_sentences(
     too if they already have ``ample_words`` words. A sentence ends at a line feed, or at ``.``, ``!`` or
     ``?`` before white space. Spans are compared by a 64-bit hash of their words, whatever the spacing.
 
+    A passage that was pasted into the middle of a sentence, or that runs on without stops, may hold no
+    whole span. So wherever ``passage_words`` consecutive words hold none, four fifths of them form a
+    clipped span, which begins or ends inside a sentence and takes only its own words with it. No passage
+    of that length therefore survives its repetition intact.
+
     "Before" is a smaller ``doc_id``, or an earlier place in the same text. A sentence goes with the white
     space that follows it, and ``removed_spans`` lists the byte ranges of the original text that went.
 
     Every document stays, even if nothing is left of it; null and empty texts stay as they are. Rows without
     ``doc_id`` are left out, and rows that share one count once. Other columns pass through.
     """
-    if min(span_sentences, min_words, ample_words) < 1:
-        raise ValueError("span_sentences, min_words and ample_words must be positive")
+    if min(span_sentences, min_words, ample_words, passage_words) < 1:
+        raise ValueError("span_sentences, min_words, ample_words and passage_words must be positive")
     docs = one_row_per_id(docs, "doc_id")
-    repeats = _repeated_ranges(docs.select("doc_id", "text"), _SpanRule(span_sentences, min_words, ample_words))
+    rule = _SpanRule(span_sentences, min_words, ample_words, passage_words)
+    repeats = _repeated_ranges(docs.select("doc_id", "text"), rule)
     return cut_ranges(docs, repeats, "text").withColumn("text", F.col("text").cast("string"))
 
 
+class _Spans(NamedTuple):
+    """For each span: the number of its first word, that of the word after it, and its hash."""
+
+    first: np.ndarray
+    after: np.ndarray
+    hashes: np.ndarray
+
+    def merged(self, other: "_Spans") -> "_Spans":
+        """The spans of both, in the order of their first words."""
+        both = _Spans(*map(np.concatenate, zip(self, other)))
+        order = np.argsort(both.first, kind="stable")
+        return _Spans(*(values[order] for values in both))
+
+
 @dataclass(frozen=True)
 class _SpanRule:
     span_sentences: int
     min_words: int
     ample_words: int
+    passage_words: int
 
     def spans(self, column: pa.Array) -> pa.Array:
         """The spans of each text. One that is an echo repeats an earlier span of the same text."""
         texts = Texts(column)
         words = texts.words()
-        bounds = _sentence_bounds(texts, words)
-        text_bounds = np.searchsorted(bounds, words.offsets)
-        first, after, owner = self._extents(bounds, text_bounds)
-        sentences = _hash_sequences(hash_ranges(texts.data, words.starts, words.ends), bounds[:-1], bounds[1:])
-        hashes = _hash_sequences(sentences, first, after)
+        word_hashes = hash_ranges(texts.data, words.starts, words.ends)
+        whole = self._whole_spans(word_hashes, words.offsets, _sentence_bounds(texts, words))
+        first, after, hashes = whole.merged(self._clipped_spans(word_hashes, words.offsets, whole))
+        owner = np.searchsorted(words.offsets, first, "right") - 1
 
         by_hash, is_echo = np.argsort(hashes, kind="stable"), np.empty(len(hashes), bool)
         is_echo[by_hash] = ~(changes(hashes[by_hash]) | changes(owner[by_hash]))
-        byte_bounds, origin = np.append(words.starts, len(texts.data))[bounds], texts.offsets[owner]
+        places, origin = np.append(words.starts, len(texts.data)), texts.offsets[owner]
         spans = struct_array(
             hash=hashes.view(np.int64),
-            start=(byte_bounds[first] - origin).astype(np.int32),
-            end=(np.minimum(byte_bounds[after], texts.offsets[owner + 1] - 1) - origin).astype(np.int32),
+            start=(places[first] - origin).astype(np.int32),
+            end=(np.minimum(places[after], texts.offsets[owner + 1] - 1) - origin).astype(np.int32),
             is_echo=is_echo,
         )
         return list_array(np.searchsorted(owner, np.arange(len(column) + 1)), spans)
 
-    def _extents(self, bounds: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each span, in order: its first sentence, the sentence after it, and its text."""
-        owners = np.repeat(np.arange(len(text_bounds) - 1), np.diff(text_bounds))
-        by_count = np.arange(len(owners)) + self.span_sentences
+    def _whole_spans(self, word_hashes: np.ndarray, text_offsets: np.ndarray, bounds: np.ndarray) -> _Spans:
+        text_bounds = np.searchsorted(bounds, text_offsets)
+        limit = np.repeat(text_bounds[1:], np.diff(text_bounds))
+        by_count = np.arange(len(limit)) + self.span_sentences
         usual = np.maximum(by_count, np.searchsorted(bounds, bounds[:-1] + self.min_words))
         short = np.searchsorted(bounds, bounds[:-1] + self.ample_words)
-        limit = text_bounds[owners + 1]
         first, kind = np.nonzero(np.column_stack([usual <= limit, (short <= limit) & (short < usual)]))
-        return first, np.where(kind, short[first], usual[first]), owners[first]
+        after = np.where(kind, short[first], usual[first])
+        sentences = _hash_sequences(word_hashes, bounds[:-1], bounds[1:])
+        return _Spans(bounds[first], bounds[after], _hash_sequences(sentences, first, after))
+
+    def _clipped_spans(self, word_hashes: np.ndarray, text_offsets: np.ndarray, whole: _Spans) -> _Spans:
+        """One span for each passage without a whole one, chosen by its words alone so that its copies agree.
+
+        A whole span counts only if it touches neither end of the passage, where a copy may have no sentence
+        bound. The least hash is chosen, as in winnowing, so overlapping passages mostly share their span.
+        """
+        slack, n_words = self.passage_words // 5, len(word_hashes)
+        earliest_end = np.full(n_words + 1, n_words)
+        np.minimum.at(earliest_end, whole.first, whole.after)
+        earliest_end = np.minimum.accumulate(earliest_end[::-1])[::-1]
+        passages = ranges(text_offsets[:-1], np.maximum(np.diff(text_offsets) - self.passage_words + 1, 0))
+        bare = passages[earliest_end[passages + 1] >= passages + self.passage_words]
+        if not len(bare):
+            return _Spans(bare, bare, word_hashes[:0])
+        hashes = _hash_windows(word_hashes, self.passage_words - slack)
+        first = bare + sliding_window_view(hashes, slack + 1)[bare].argmin(axis=1)
+        first = first[changes(first)]
+        return _Spans(first, first + self.passage_words - slack, hashes[first])
 
 
 @materialized
 def _repeated_ranges(texts: DataFrame, rule: _SpanRule) -> DataFrame:
-    """The first holder of a span comes from an aggregation, and the join back to a common span can be split."""
+    """The first holder of a span comes from an aggregation, and the join back to a common span can be split.
+
+    Echoes are known to be repeats and skip both, so a text adds at most one row to any join key.
+    """
     spans = materialize(texts.select("doc_id", F.inline(map_texts(rule.spans, _SPANS_TYPE, "text"))))
-    repeated = materialize(
-        spans.groupBy("hash")
+    echoes, others = spans.where("is_echo"), spans.where(~F.col("is_echo"))
+    shared = materialize(
+        others.groupBy("hash")
         .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
         .drop("count")
     )
-    return gather_ranges(spans.join(repeated, "hash").where(F.col("is_echo") | (F.col("doc_id") > F.col("first_doc"))))
+    borrowed = others.join(shared, "hash").where(F.col("doc_id") > F.col("first_doc")).drop("first_doc")
+    return gather_ranges(borrowed.unionByName(echoes))
 
 
 def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:
@@ -107,3 +155,10 @@ def _hash_sequences(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     sizes = ends - starts
     terms = mix(hashes[ranges(starts, sizes)] + ranges(1, sizes).astype(np.uint64) * GOLDEN)
     return np.add.reduceat(terms, offsets_of(sizes)[:-1])
+
+
+def _hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of every ``width`` consecutive hashes, from running sums, whatever the width."""
+    sums = np.cumsum(hashes * np.cumprod(np.full(len(hashes), GOLDEN)))
+    windows = sums[width - 1 :] - np.append(np.uint64(0), sums[:-width])
+    return mix(windows * np.cumprod(np.full(len(windows), _GOLDEN_INVERSE)))

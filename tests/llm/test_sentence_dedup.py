@@ -65,3 +65,32 @@ def test_a_passage_stays_only_where_it_came_first_and_odd_rows_have_their_result
     docs = frame(spark, DOCS, rows).selectExpr("*", "1 AS hash", "2 AS ranges", "3 AS removed_spans")
     cut = remove_repeated_sentences(docs).drop("removed_spans")
     assert_same_rows(cut, [(doc_id, kept, 1, 2) for doc_id, _, kept in cases])
+
+
+def test_a_passage_is_cut_wherever_it_was_pasted_and_its_host_keeps_every_word(spark):
+    chance = random.Random(3)
+
+    def words(stem: str, count: int, stop_share: float) -> list[str]:
+        return [f"{stem}-{n}" + "." * (chance.random() < stop_share) for n in range(count)]
+
+    rows, pasted = [], {}
+    for doc_id in range(0, 600, 2):
+        stop_share = chance.choice([0, 0.02, 0.05, 0.1, 0.3])
+        passage = words(f"shared{doc_id}", chance.choice([50, 51, 60, 200]), stop_share)
+        for holder in (doc_id, doc_id + 1):
+            host, place = words(f"own{holder}", 80, stop_share), chance.choice([0, 7, 40, 80])
+            rows.append((holder, " ".join(host[:place] + passage + host[place:])))
+        pasted[doc_id + 1] = passage, host
+    kept = dict(remove_repeated_sentences(frame(spark, DOCS, rows)).select("doc_id", "text").collect())
+
+    assert all(kept[doc_id] == text for doc_id, text in rows if doc_id not in pasted)
+    for doc_id, (passage, host) in pasted.items():
+        left = kept[doc_id].split()
+        assert [word for word in left if word.startswith("own")] == host
+        assert not any(set(passage[start : start + 50]) <= set(left) for start in range(len(passage) - 49))
+
+
+def test_one_word_said_over_and_over_keeps_only_what_no_repeated_span_covers(spark):
+    docs = frame(spark, DOCS, [(1, "la " * 200_000), (2, "la " * 50), (3, "di " * 29)])
+    cut = remove_repeated_sentences(docs).select("doc_id", "text")
+    assert_same_rows(cut, [(1, "la " + "la " * 10), (2, "la " * 10), (3, "di " * 29)])
