@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.functions.json_objects import is_json_object, json_fields
-from chartroom.functions.secrets import distinct_entries
 from chartroom.functions.text import is_blank, or_empty
 from chartroom.functions.urls import index_url, is_http_url
 from chartroom.keys import REPO
 from chartroom.operators.sync import without_repos
 from chartroom.scaling.keyed import latest_per_key, lookup
 from chartroom.scaling.ordering import with_preceding
+from chartroom.scaling.scratch import materialize
 from chartroom.sources.indexes import index_checksum
 
 REPO_ACTIONS = ("create_repo", "delete_repo", "resync_repo")
@@ -27,11 +27,12 @@ NAMESPACE_LABEL = "repo-namespace"
 NAME_LABEL = "repo-name"
 
 
-def check_credentials(repos: DataFrame, secrets: DataFrame) -> DataFrame:
+def check_credentials(repos: DataFrame, secrets: DataFrame, system_namespace: str) -> DataFrame:
     """One row per ``credential`` that a repository refers to, with the ``outcome`` 'ok', 'no_secret' or 'no_key'.
 
-    A reference names a Secret in the repository's own namespace, and a key in it. A key with a null value
-    is missing. No value leaves the scan.
+    A reference names a Secret in the repository's own namespace, and a key in it. Sync jobs run in
+    ``system_namespace``, where a repository from elsewhere needs a copy of that Secret; ``sync_outcome`` judges
+    the one that its job reads. Only keys count, so no value can show in the result.
     """
     references = F.array(
         *(
@@ -45,15 +46,21 @@ def check_credentials(repos: DataFrame, secrets: DataFrame) -> DataFrame:
         .select(*REPO, "credential", "reference.*")
         .withColumnsRenamed({"name": "secret_name", "key": "secret_key"})
     )
-    filled = F.filter(distinct_entries("data"), lambda entry: entry["value"].isNotNull())
-    held = secrets.select("namespace", "name", F.coalesce(filled["key"], F.array()))
+    held = materialize(secrets.select("namespace", "name", F.coalesce(F.map_keys("data"), F.array()).alias("keys")))
     outcome = (
         F.when(F.col("keys").isNull(), "no_secret")
         .when(F.array_contains("keys", F.col("secret_key")), "ok")
         .otherwise("no_key")
     )
-    secret = ["repo_namespace", "secret_name"]
-    return lookup(wanted, held.toDF(*secret, "keys"), secret).select(*wanted.columns, outcome.alias("outcome"))
+
+    def judged(rows: DataFrame, namespace: Column, name: str, verdict: str) -> DataFrame:
+        addressed = rows.withColumns({"namespace": namespace, "name": F.col(name)})
+        return lookup(addressed, held, ["namespace", "name"]).select(*rows.columns, outcome.alias(verdict))
+
+    copy_name = F.concat("repo_namespace", F.lit(f"-{NAME_PREFIX}"), "repo_name")
+    read_by_job = F.when(F.col("repo_namespace") == system_namespace, F.col("secret_name")).otherwise(copy_name)
+    own = judged(wanted, F.col("repo_namespace"), "secret_name", "outcome").withColumn("sync_secret_name", read_by_job)
+    return judged(own, F.lit(system_namespace), "sync_secret_name", "sync_outcome")
 
 
 def validate_repos(repos: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -23,15 +23,32 @@ STATUS_PATTERNS = {
 }
 
 
-def list_service_brokers(brokers: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every broker with its URL, how often a refresh was asked for, its last one, and how many classes it offers."""
-    offered = classes.groupBy(F.col("spec.clusterServiceBrokerName").alias("name")).count()
-    return brokers.join(offered, "name", "left").select(
+def list_service_brokers(
+    brokers: DataFrame, classes: DataFrame, plans: DataFrame, instances: DataFrame, bindings: DataFrame
+) -> DataFrame:
+    """Every broker with its URL, how often a refresh was asked for, its last one, and how much depends on it.
+
+    Counts are added up level by level, so every join is one to one, however popular a class is. An object
+    whose reference leads nowhere counts for no broker.
+    """
+    counts = ["n_plans", "n_instances", "n_bindings"]
+    totals = [F.sum(count).alias(count) for count in counts]
+    instance = ["namespace", "instance_name"]
+    bound = _binding_references(bindings).groupBy(*instance).agg(F.count("*").alias("n_bindings"))
+    used = _instance_references(instances).join(bound, instance, "left").withColumn("n_instances", F.lit(1))
+    offered = plans.select(F.col("spec.clusterServiceClassRef.name").alias("class_name"), F.lit(1).alias("n_plans"))
+    per_class = used.unionByName(offered, allowMissingColumns=True).groupBy("class_name").agg(*totals)
+    per_broker = (
+        classes.join(per_class, F.col("name") == F.col("class_name"), "left")
+        .groupBy(F.col("spec.clusterServiceBrokerName").alias("name"))
+        .agg(F.count("*").alias("n_classes"), *totals)
+    )
+    return brokers.join(per_broker, "name", "left").select(
         F.col("name").alias("broker_name"),
         "spec.url",
         F.zeroifnull("spec.relistRequests").alias("relist_requests"),
         parse_instant(F.col("status.lastCatalogRetrievalTime")).alias("refreshed_at"),
-        F.zeroifnull("count").alias("n_classes"),
+        *(F.zeroifnull(count).alias(count) for count in ["n_classes", *counts]),
     )
 
 

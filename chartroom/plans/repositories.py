@@ -29,10 +29,12 @@ def validate_repos(
     return space.read("repo_validation")
 
 
-def check_repo_credentials(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check that the secret and key behind each repository's credentials exist, without showing a value."""
+def check_repo_credentials(
+    spark: SparkSession, input_dir: str, *, system_namespace: str = SYSTEM_NAMESPACE
+) -> DataFrame:
+    """Check that the secret and key behind each repository's credentials exist, also for its sync job."""
     repos, pages = read_tables(spark, input_dir, "repos", "cluster_lists")
-    return repositories.check_credentials(repos, cluster_objects(pages, "Secret"))
+    return repositories.check_credentials(repos, cluster_objects(pages, "Secret"), system_namespace)
 
 
 def apply_repo_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
