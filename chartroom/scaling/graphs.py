@@ -28,15 +28,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
+def merge_components(roots: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The result of :func:`connected_components` after more (node, neighbour) edges, between roots or lone nodes.
+
+    Only those edges are iterated over. The members of a component then follow their root in one join.
+    """
+    merged = connected_components(bridges)
+    moved = lookup(roots, merged.toDF("root", "new_root"), ["root"])
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
+
+
+def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """From directed (source, target) edges to every reachable pair with its ``depth``.
 
-    Breadth first from all sources at once: a pair is extended only in the pass after it was found, and only
-    by direct edges. So the work is the number of pairs times the out-degree, also on a dense graph.
+    Breadth first from all nodes at once, or from each ``source`` of ``sources``: a pair is extended only in the
+    pass after it was found, and only by direct edges. So the work is the number of pairs times the out-degree,
+    also on a dense graph.
     """
     pair = ["source", "target"]
-    known = frontier = materialize(edges.select(*pair).distinct().withColumn("depth", F.lit(1)))
-    onward = known.select(F.col("source").alias("via"), "target")
+    direct = materialize(edges.select(*pair).distinct().withColumn("depth", F.lit(1)))
+    known = frontier = direct if sources is None else materialize(lookup(direct, sources, ["source"], "left_semi"))
+    onward = direct.select(F.col("source").alias("via"), "target")
     while not frontier.isEmpty():
         frontier = materialize(
             lookup(frontier.withColumnRenamed("target", "via"), onward, ["via"], "inner")
@@ -69,11 +81,7 @@ def follow_chains(links: DataFrame, scope: Sequence[str], start: str, end: str)
 def _large_star(links: DataFrame) -> DataFrame:
     """Re-attach every node to the least neighbour of the node that it points at."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
-    return (
-        lookup(links, least, ["root"])
-        .select("node", F.coalesce("least", "root").alias("root"))
-        .distinct()
-    )
+    return lookup(links, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
