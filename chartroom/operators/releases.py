@@ -36,6 +36,11 @@ def current_revisions(releases: DataFrame) -> DataFrame:
     return latest_per_key(releases, RELEASE, "revision")
 
 
+def deployed_revisions(releases: DataFrame) -> DataFrame:
+    """The highest revision of each release among those with the status DEPLOYED."""
+    return current_revisions(releases.where(F.col("status") == "DEPLOYED"))
+
+
 def selected_statuses(query: str) -> list[str]:
     """The statuses that a query selects: '' the active ones, 'all' nearly all, else a comma list."""
     if not query:

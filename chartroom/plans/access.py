@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartroom.operators import access
+from chartroom.operators import access, request_access
+from chartroom.operators.repositories import REPO_ACTIONS
+from chartroom.plans.repositories import SYSTEM_NAMESPACE
 from chartroom.sources.cluster_lists import namespace_names
-from chartroom.sources.logs import pending_ops
+from chartroom.sources.logs import logged_requests, pending_ops
 from chartroom.sources.tables import read_table, read_tables
 
 
@@ -36,3 +38,17 @@ def allowed_namespaces(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the namespaces that each subject may work in, judged by the right to read secrets."""
     grants, pages = read_tables(spark, input_dir, "access_grants", "cluster_lists")
     return access.allowed_namespaces(grants, namespace_names(pages))
+
+
+def authorize_repo_requests(
+    spark: SparkSession, input_dir: str, *, system_namespace: str = SYSTEM_NAMESPACE
+) -> DataFrame:
+    """Check every request to create, delete or resync a repository, and list the permissions that it lacks."""
+    requests, repos, grants = read_tables(spark, input_dir, "catalog_requests", "repos", "access_grants")
+    changes = logged_requests(requests, *REPO_ACTIONS)
+    return request_access.authorize_repo_requests(changes, repos, grants, system_namespace)
+
+
+def service_permissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Review which service requests each subject may make in each of its namespaces, and what it lacks."""
+    return request_access.service_permissions(read_table(spark, input_dir, "access_grants"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.text import or_empty
 from chartroom.keys import REVISION
-from chartroom.operators import live_state, overviews, resources, services, updates
+from chartroom.operators import container_images, live_state, overviews, resources, services, updates
+from chartroom.operators.releases import deployed_revisions
 from chartroom.scaling.keyed import lookup
 from chartroom.sources.cluster_lists import cluster_objects, namespace_names
 from chartroom.sources.manifests import PARSED_MANIFEST, lenient_objects, with_parsed_manifest
@@ -47,6 +48,20 @@ def store_parsed_manifests(spark: SparkSession, input_dir: str, output_dir: str
     return space.read("releases").select(*REVISION, n_objects.alias("n_objects"), parsed["error"].alias("problem"))
 
 
+def image_inventory(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the container images of deployed releases, with the workloads, releases and namespaces on each.
+
+    Publishes ``image_inventory``, ``image_uses`` with the release and object behind every use, and
+    ``uninventoried_releases``: those whose manifest is invalid.
+    """
+    with Workspace(spark, input_dir, output_dir) as space:
+        uses = container_images.image_uses(deployed_revisions(space.read_input("releases")))
+        columns = uses.drop("problem").columns, [*REVISION, "problem"]
+        space.write_split(uses, "image_uses", "uninventoried_releases", F.col("problem").isNotNull(), *columns)
+        space.write(image_inventory=container_images.image_inventory(space.read("image_uses")))
+    return space.read("image_inventory")
+
+
 def attach_live_state(spark: SparkSession, input_dir: str) -> DataFrame:
     """Join the objects that each release declares to what was last observed of them."""
     return resources.attach_live_state(*read_tables(spark, input_dir, "releases", "watch_events"))

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.keys import RELEASE
-from chartroom.operators import preflight, updates, upgrade_risk
+from chartroom.operators import chart_graphs, preflight, ranking, support, updates, upgrade_risk
+from chartroom.operators.releases import deployed_revisions
 from chartroom.scaling.scratch import materialize
+from chartroom.sources.indexes import last_valid_listings
 from chartroom.sources.logs import DEPLOY_ACTIONS, logged_ops, pending_ops
+from chartroom.sources.packages import downloaded_packages
 from chartroom.sources.tables import read_table, read_tables
 from chartroom.sources.workspace import Workspace
 
@@ -26,6 +29,20 @@ def release_updates(spark: SparkSession, input_dir: str, *, pick: str = "lowest"
     return updates.release_updates(*read_tables(spark, input_dir, "releases", "charts"), pick)
 
 
+def unsupported_releases(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the deployed releases whose chart version is gone or deprecated, or that pull in a deprecated chart.
+
+    Each repository is judged by its last valid index, so a failed fetch withdraws nothing. Corrupt packages
+    are passed over. Publishes the report as ``unsupported_releases``.
+    """
+    with Workspace(spark, input_dir, output_dir) as space:
+        entries = ranking.rank_versions(last_valid_listings(space.read_input("index_fetches")))
+        dependencies = chart_graphs.direct_dependencies(downloaded_packages(space.read_input("downloads")))
+        deployed = deployed_revisions(space.read_input("releases"))
+        space.write(unsupported_releases=support.unsupported_releases(deployed, entries, dependencies))
+    return space.read("unsupported_releases")
+
+
 def upgrade_plan(spark: SparkSession, input_dir: str, *, deployer: str = DEFAULT_DEPLOYER) -> DataFrame:
     """Plan the upgrade of every outdated release: its values, their validity, package and permissions.
 

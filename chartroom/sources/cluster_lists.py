@@ -46,7 +46,8 @@ KIND_FIELDS = {
     "ClusterServicePlan": f"""
         spec struct<
             clusterServiceClassRef {_REFERENCE}, externalName string, description string,
-            free boolean, externalMetadata struct<displayName string, bullets array<string>>
+            free boolean, externalMetadata struct<displayName string, bullets array<string>>,
+            instanceCreateParameterSchema string, serviceBindingCreateParameterSchema string
         >
     """,
     "ServiceInstance": f"""

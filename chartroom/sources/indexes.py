@@ -9,7 +9,7 @@ from chartroom.formats.yaml_text import read_mapping
 from chartroom.functions.cells import convert_cells
 from chartroom.functions.times import parse_instant
 from chartroom.keys import REPO
-from chartroom.scaling.keyed import latest_per_key
+from chartroom.scaling.keyed import latest_per_key, lookup
 from chartroom.scaling.parallelism import spread
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.schemas import METADATA
@@ -80,6 +80,20 @@ def latest_listings(fetches: DataFrame, repos: DataFrame | None = None) -> DataF
     return with_listings(with_content(latest, fetches, F.lit(True)).drop("fetch_id"))
 
 
+def last_valid_listings(fetches: DataFrame) -> DataFrame:
+    """Like :func:`latest_listings`, from each repository's newest fetch that succeeded and holds a valid index.
+
+    Earlier indexes are parsed only where the newest answer is invalid, and then once per distinct content.
+    """
+    answers = fetches.where(answered())
+    newest, is_valid = materialize(latest_listings(answers)), F.col("problem").isNull()
+    summaries = answers.select(*REPO, "fetch_id", "repo_url", index_checksum().alias("checksum"))
+    history = lookup(summaries, newest.where(~is_valid).select(*REPO), REPO, "left_semi")
+    editions = with_content(latest_per_key(history, [*REPO, "checksum"], "fetch_id"), answers, F.lit(True))
+    fallbacks = latest_per_key(with_listings(editions).where(is_valid), REPO, "fetch_id")
+    return newest.where(is_valid).unionByName(fallbacks.select(newest.columns))
+
+
 def index_entries(indexes: DataFrame) -> DataFrame:
     """One row per entry of each parsed index, and one ``error`` row per invalid index."""
     error = F.col("problem").isNotNull()

@@ -234,7 +234,7 @@ WEB_MANIFEST = "\n\n" + "".join(
         declare("Service", "waiting"),
         declare("ClusterRole", "reader", "  namespace: other\n"),
         declare("ClusterRole", "writer", "  namespace: ''\n"),
-        "---\n{apiVersion: unserved/v9, kind: Widget}\n",
+        "---\n{apiVersion: unserved/v9, kind: Widget, spec: {template: {spec: {containers: [{image: widget}]}}}}\n",
     ]
 )
 NESTED_MANIFEST = """

@@ -302,6 +302,22 @@ def dependency_closure(tables):
             yield from ((chart, needed, depth) for needed in frontier)
 
 
+def unsupported_releases(tables):
+    read = [(repo_of(fetch), read_index(fetch.content)) for fetch in tables.index_fetches if fetch.http_status == 200]
+    indexes = {repo: index for repo, index in read if index is not None}
+    listings = grouped(listing for index in indexes.values() for listing in index.items())
+    retired = {name for name, each in listings.items() if all(entries[0].deprecated for entries in each)}
+    closure = grouped((chart, needed) for chart, needed, _ in dependency_closure(tables) if needed != chart)
+    for release, row in tables.deployed().items():
+        listed = listings[row.chart_name]
+        holders = [entries for entries in listed if row.chart_version in [entry.version for entry in entries]]
+        is_live = not all(entries[0].deprecated for entries in holders)
+        support = "published" if is_live else "deprecated" if holders else "withdrawn" if listed else "unlisted"
+        needs = sorted(retired.intersection(closure[row.chart_name]))
+        if needs or not is_live:
+            yield *release, row.revision, row.chart_name, row.chart_version, len(holders), support, needs
+
+
 def mirror_groups(tables):
     held = {(repo_of(chart), entry["digest"]) for chart in tables.charts for entry in chart.versions}
     holders = grouped((digest, repo) for repo, digest in held if digest)

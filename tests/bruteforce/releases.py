@@ -103,6 +103,22 @@ def manifest_objects(tables):
             yield *release_of(row), row.revision, ordinal, api_version, kind, namespace, name, category, path, False
 
 
+def image_inventory(tables):
+    paths, uses = {"Pod": [], "CronJob": ["jobTemplate", "spec", "template", "spec"]}, set()
+    for release, row in tables.deployed().items():
+        for identity, found in dict(objects_of(row.manifest, row.namespace) or []).items():
+            pod = dig(found, "spec", *paths.get(identity[1], ["template", "spec"]))
+            for containers in (dig(pod, "containers"), dig(pod, "initContainers")):
+                for container in containers if isinstance(containers, list) else []:
+                    if (image := dig(container, "image")) and isinstance(image, str):
+                        uses.add((image, (release, row.namespace, row.chart_name, identity)))
+    for image, users in grouped(uses).items():
+        rest, at, digest = image.partition("@")
+        name, tag = rest.rsplit(":", 1) if ":" in rest.split("/")[-1] else (rest, None)
+        releases, namespaces, charts, _ = map(set, zip(*users))
+        yield image, name, tag, digest if at else None, len(users), len(releases), len(namespaces), sorted(charts)
+
+
 @cache
 def observations(tables) -> dict:
     """Per release, its observed objects in manifest order."""

@@ -40,6 +40,10 @@ class Tables:
     def current(self) -> dict:
         return {release_of(row): row for row in sorted(self.releases, key=lambda row: row.revision)}
 
+    def deployed(self) -> dict:
+        in_order = sorted(self.releases, key=lambda row: row.revision)
+        return {release_of(row): row for row in in_order if row.status == "DEPLOYED"}
+
     def files(self) -> dict:
         return {(*chart_of(row), row.version): row for row in self.chart_files}
 

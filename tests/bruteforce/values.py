@@ -279,6 +279,22 @@ def drop_empty_parameters(tables):
             yield kind, *key, canonical(kept), sorted(set(parameters) - set(kept))
 
 
+def validate_service_parameters(tables, default_schema=lambda kind, is_free: {}):
+    plans, instances = exported(tables, "ClusterServicePlan"), exported(tables, "ServiceInstance")
+    for kind, prefix in (("ServiceInstance", "instance"), ("ServiceBinding", "serviceBinding")):
+        for (namespace, name), item in exported(tables, kind).items():
+            instance_name = name if kind == "ServiceInstance" else dig(item, "spec", "instanceRef", "name")
+            plan_name = dig(instances.get((namespace, instance_name)), "spec", "clusterServicePlanRef", "name")
+            if (plan := plans.get(("", plan_name))) is None:
+                yield kind, namespace, name, None, "no_plan", []
+                continue
+            schema = dig(plan, "spec", f"{prefix}CreateParameterSchema")
+            if not isinstance(schema, dict):
+                schema = default_schema(kind, dig(plan, "spec", "free") is True)
+            found = sorted(set(violations(dig(item, "spec", "parameters", default={}), schema)))
+            yield kind, namespace, name, plan_name, "invalid" if found else "valid", found
+
+
 def binding_secret_entries(tables):
     secrets = exported(tables, "Secret")
     for (namespace, name), binding in exported(tables, "ServiceBinding").items():
