@@ -6,7 +6,7 @@ as long as it is the same for all sets. So a pair must pass that test under ever
 
 1. A hash order, which needs no statistics, rules out the documents that can have no partner at all.
 2. The rarest-first order of the remaining shingles proposes pairs, so boilerplate proposes few.
-3. Two further hash orders filter those pairs by their prefixes, before any whole set is moved.
+3. Two further hash orders filter those pairs by their prefixes, before any set travels with a pair.
 
 Where only groups are wanted, pairs that are already connected are never formed, so a group of near
 copies costs about one comparison per member.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from chartroom.llm.arrays import GOLDEN, changes, list_array, mix, offsets_of, ranges, struct_array
 from chartroom.llm.rows import one_row_per_id, with_fields
 from chartroom.llm.texts import Texts, hash_ranges, map_texts
-from chartroom.scaling.graphs import connected_components
+from chartroom.scaling.graphs import connected_components, merge_components
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.scratch import materialize, materialized
 
@@ -62,7 +62,7 @@ def similar_pairs(docs: DataFrame, *, shingle_words: int = 5, threshold: float =
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep the row with the least id of each group of :func:`similar_documents`, with all its columns."""
     docs = one_row_per_id(docs, "doc_id")
-    groups = similar_documents(docs, shingle_words=shingle_words, threshold=threshold)
+    groups = _components(docs.select("doc_id", "text"), _Similarity.of(shingle_words, threshold))
     copies = groups.where(F.col("doc_id") != F.col("component_id"))
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
@@ -136,8 +136,7 @@ def _components(texts: DataFrame, similarity: _Similarity) -> DataFrame:
     postings = _rare_prefixes(profiles, similarity)
     roots = connected_components(_verify(_pairs_with_centres(postings, similarity), profiles, similarity))
     bridges = _verify(_pairs_across_components(postings, roots, similarity), profiles, similarity)
-    if not bridges.isEmpty():
-        roots = connected_components(bridges.drop("jaccard").union(roots))
+    roots = merge_components(roots, bridges.select("root", "other_root").toDF("node", "neighbour"))
     grouped = lookup(members, roots.withColumnRenamed("node", "original"), ["original"])
     return grouped.select("doc_id", "n_shingles", F.coalesce("root", "original").alias("component_id"))
 
@@ -147,7 +146,8 @@ def _all_links(texts: DataFrame, members: DataFrame, similarity: _Similarity) ->
     profiles = _profiles(texts, members.where("may_link").select("doc_id"), similarity)
     unconnected = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).limit(0)
     pairs = _pairs_across_components(_rare_prefixes(profiles, similarity), unconnected, similarity)
-    ordered = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF(*pairs.columns).distinct()
+    ends = ["node", "neighbour"]
+    ordered = pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
     return _verify(ordered, profiles, similarity).toDF("doc_id", "other_id", "jaccard")
 
 
@@ -209,7 +209,9 @@ def _pairs_with_centres(postings: DataFrame, similarity: _Similarity) -> DataFra
         postings.groupBy("token")
         .agg(F.min(F.struct(F.col("size") - F.col("remain"), "doc_id", "size", "remain")).alias("other"))
     )
-    return _plausible_pairs(lookup(postings, centres, ["token"], "inner"), similarity)
+    pairs = _plausible_pairs(lookup(postings, centres, ["token"], "inner"), similarity)
+    # One prefix bounds the pairs of a node, so one shuffle serves both this and the first join of the verification.
+    return pairs.repartition("node").distinct()
 
 
 def _pairs_across_components(postings: DataFrame, roots: DataFrame, similarity: _Similarity) -> DataFrame:
@@ -238,34 +240,32 @@ def _pairs_across_components(postings: DataFrame, roots: DataFrame, similarity:
     blocks = open_postings.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
     met = blocks.join(outsiders, ["token", "block"])
     once = (F.col("root") == F.col("main_root")) | (F.col("root") < F.col("other.root"))
-    return _plausible_pairs(met.where(once), similarity)
+    return _plausible_pairs(met.where(once), similarity, "root", F.col("other.root").alias("other_root")).distinct()
 
 
-def _plausible_pairs(met: DataFrame, similarity: _Similarity) -> DataFrame:
+def _plausible_pairs(met: DataFrame, similarity: _Similarity, *carried: Column | str) -> DataFrame:
     """A pair can share no more tokens than remain in either set at the first one that they share."""
     mine, theirs = F.col("doc_id"), F.col("other.doc_id")
     may_suffice = similarity.is_enough(F.least("remain", "other.remain"), F.col("size"), F.col("other.size"))
-    return met.where((mine != theirs) & may_suffice).select(mine.alias("node"), theirs.alias("neighbour")).distinct()
+    return met.where((mine != theirs) & may_suffice).select(mine.alias("node"), theirs.alias("neighbour"), *carried)
 
 
-@materialized
 def _verify(pairs: DataFrame, profiles: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The pairs that share a prefix token under every filter order, and then prove similar enough."""
-
-    def with_both(candidates: DataFrame, column: str) -> DataFrame:
-        values = profiles.select("doc_id", column)
-        mine, theirs = values.toDF("node", "mine"), values.toDF("neighbour", "theirs")
-        return candidates.join(mine, "node").join(theirs, "neighbour")
-
-    in_every_order = F.array_min(F.zip_with("mine", "theirs", F.arrays_overlap))
-    survivors = materialize(with_both(pairs, "prefixes").where(in_every_order).select("node", "neighbour"))
+    """The pairs that share a prefix token under every filter order and prove similar enough, with their ``jaccard``."""
+    my_prefixes = profiles.select("doc_id", "prefixes").toDF("node", "my_prefixes")
+    my_sets = profiles.select("doc_id", "shingles").toDF("node", "mine")
+    others = profiles.select("doc_id", "prefixes", "shingles").toDF("neighbour", "their_prefixes", "theirs")
+    in_every_order = F.array_min(F.zip_with("my_prefixes", "their_prefixes", F.arrays_overlap))
     overlap, size, other_size = F.col("overlap"), F.size("mine").cast("long"), F.size("theirs").cast("long")
     return (
-        with_both(survivors, "shingles")
+        pairs.join(my_prefixes, "node")
+        .join(others, "neighbour")
+        .where(in_every_order)
+        .join(my_sets, "node")
         # Going through a generator intersects once; a projection would be copied into the filter.
         .withColumn("overlap", F.explode(F.array(F.size(F.array_intersect("mine", "theirs")).cast("long"))))
         .where(similarity.is_enough(overlap, size, other_size))
-        .select("node", "neighbour", (overlap / (size + other_size - overlap)).alias("jaccard"))
+        .select(*pairs.columns, (overlap / (size + other_size - overlap)).alias("jaccard"))
     )
 
 
