@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartroom.llm.arrays import GOLDEN, changes, list_array, mix, offsets_of, ranges, struct_array
+from chartroom.llm.membership import with_ids, without_ids
 from chartroom.llm.rows import one_row_per_id, with_fields
 from chartroom.llm.texts import Texts, hash_ranges, map_texts
 from chartroom.scaling.graphs import connected_components, merge_components
@@ -63,8 +64,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
     """Keep the row with the least id of each group of :func:`similar_documents`, with all its columns."""
     docs = one_row_per_id(docs, "doc_id")
     groups = _components(docs.select("doc_id", "text"), _Similarity.of(shingle_words, threshold))
-    copies = groups.where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 @dataclass(frozen=True)
@@ -186,7 +186,7 @@ def _screen(texts: DataFrame, similarity: _Similarity) -> DataFrame:
 def _profiles(texts: DataFrame, chosen: DataFrame, similarity: _Similarity) -> DataFrame:
     profile_type = "struct<size: long, shingles: array<long>, prefixes: array<array<int>>>"
     profile = map_texts(similarity.profile, profile_type, "text")
-    return with_fields(texts.join(chosen, "doc_id", "left_semi"), profile).drop("text")
+    return with_fields(with_ids(texts, chosen), profile).drop("text")
 
 
 @materialized
