@@ -56,6 +56,12 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps a Python worker for later tasks, at the size it grew to."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive items into slices whose sizes add up to at most ``limit``, or that hold one item."""
     offsets, start = offsets_of(sizes), 0

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.llm.arrays import list_array, offsets_of, ranges, struct_array, values_at_every_byte
+from chartroom.llm.arrays import list_array, offsets_of, ranges, release_memory, struct_array, values_at_every_byte
 from chartroom.llm.rows import balanced_sample
 from chartroom.llm.texts import CHUNK_BYTES, Texts, is_white_space, map_texts
 
@@ -88,6 +88,8 @@ def train_classifier(
             model = _fit(pa.concat_batches(examples), letters_only, seed)
             values = list(model.labels), model.bucket_logits.tobytes(), [model.sharpness, model.half_length]
             yield pa.record_batch([pa.array([value]) for value in values], ["labels", "logits", "temperature"])
+        del examples
+        release_memory()
 
     example = map_texts(lambda column: _examples(column, letters_only), "array<int>", F.make_valid_utf8("text"))
     sample = balanced_sample(labelled.withColumn("label", F.col("label").cast("string")), sample_rows)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartroom.llm.arrays import GOLDEN, mix, offsets_of, ranges, slices_by_size, values_at_every_byte
+from chartroom.llm.arrays import GOLDEN, mix, offsets_of, ranges, release_memory, slices_by_size, values_at_every_byte
 
 # The arrays that are derived from this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 17
@@ -77,6 +77,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: C
         for batch in batches:
             for chunk in text_chunks(batch):
                 yield compute(batch[chunk])
+        release_memory()
 
     # The flag stops the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(over_texts, result_type).asNondeterministic()(text)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from chartroom.llm.arrays import list_array, offsets_of, ranges
+from chartroom.llm.arrays import list_array, offsets_of, ranges, release_memory
 from chartroom.llm.texts import text_chunks
 from chartroom.scaling.parallelism import lengthen_tasks
 
@@ -48,6 +48,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_le
             encoder = encoder or _Encoder(definition)
             for rows in map(batch.__getitem__, text_chunks(batch["text"], _BYTES_PER_CHUNK)):
                 yield _cut(rows["doc_id"], *encoder.encode(rows["text"]), end_id, max_length)
+        del encoder
+        release_memory()
 
     texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE_COLUMNS)]).toNullable()
