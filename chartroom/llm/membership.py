@@ -5,50 +5,43 @@ hashed ids settles most rows at the scan, and only the others go through the exa
 fixed greatest size; as it fills up, more rows take the join, and the result is the same.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.llm.rows import unused_name
+
 BITS_PER_ID = 32
-# 32 MiB, which still settles half of the other rows at 180 million ids.
-MAX_BITS = 1 << 28
+# Two million rows of 64 bits, which still settle half of the other rows at 90 million ids.
+MAX_BITS = 1 << 27
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is in ``ids``, which is read three times. A null id matches nothing."""
-    listed = _typed_like(ids, docs)
-    return docs.where(_may_be_in(listed)).join(listed, docs["doc_id"] == listed["id"], "left_semi")
+    """The rows whose ``doc_id`` is in ``ids``, which is read several times. A null id matches nothing."""
+    return _part(docs, ids)[0]
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that :func:`with_ids` leaves out."""
-    listed = _typed_like(ids, docs)
-    is_suspect = _may_be_in(listed)
-    cleared = docs.where(is_suspect).join(listed, docs["doc_id"] == listed["id"], "left_anti")
-    return docs.where(~is_suspect).union(cleared)
-
+    return _part(docs, ids)[1]
 
-def _typed_like(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """Equal numbers of different types hash differently."""
-    return ids.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("id"))
 
-
-def _may_be_in(listed: DataFrame) -> Column:
+def _part(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    key, word, bits = map(unused_name, ("id", "word", "bits"))
+    # Equal numbers of different types hash differently.
+    listed = ids.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias(key))
     n_words = min(listed.count() * BITS_PER_ID // 64 + 1, MAX_BITS // 64)
 
-    def slot(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(64 * n_words))
-
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot("id") % 64).cast("int"))
-    filled = listed.groupBy(F.shiftright(slot("id"), 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    words = np.zeros(n_words, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    bitmap = listed.sparkSession.sparkContext.broadcast(words)
+    def word_of(column: str) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(column), 6), F.lit(n_words))
 
-    def is_set(column: pa.Array) -> pa.Array:
-        slots = column.to_numpy()
-        return pa.array((bitmap.value[slots >> 6] >> (slots & 63)) & 1 == 1)
+    def bit_of(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(64)).cast("int")
 
-    # The flag stops the optimizer from copying the test to the other side of the join.
-    return F.arrow_udf(is_set, "boolean").asNondeterministic()(slot("doc_id"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit_of(key))
+    bitmap = listed.groupBy(word_of(key).alias(word)).agg(F.bit_or(mask).alias(bits))
+    marked = docs.join(F.broadcast(bitmap), word_of("doc_id") == F.col(word), "left")
+    is_suspect = F.getbit(F.zeroifnull(bits), bit_of("doc_id")) == 1
+    # The optimizer would move a semi or anti join in front of the bitmap's test.
+    checked = marked.where(is_suspect).join(listed.distinct(), F.col("doc_id") == F.col(key), "left")
+    others = marked.where(~is_suspect).union(checked.where(F.col(key).isNull()).drop(key))
+    return checked.where(F.col(key).isNotNull()).drop(key, word, bits), others.drop(word, bits)

@@ -3,7 +3,7 @@
 import pytest
 
 from chartroom.llm import membership
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, plan_of, settings
 
 
 @pytest.mark.parametrize(("n_ids", "max_bits"), [(0, 1 << 20), (300, 1 << 20), (300, 64)])
@@ -15,3 +15,10 @@ def test_rows_are_parted_exactly(spark, monkeypatch, n_ids, max_bits):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(membership.with_ids(docs, ids), [row for row in rows if row[1] in wanted])
         assert_same_rows(membership.without_ids(docs, ids), [row for row in rows if row[1] not in wanted])
+
+
+@pytest.mark.parametrize("choose", [membership.with_ids, membership.without_ids])
+def test_the_bitmap_is_tested_in_the_jvm_before_the_exact_join(spark, choose):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(choose(spark.range(100).toDF("doc_id"), spark.range(9).toDF("doc_id")))
+    assert "Python" not in plan and plan.index("SortMergeJoin") < plan.rindex("BroadcastHashJoin")
