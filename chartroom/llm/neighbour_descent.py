@@ -8,6 +8,10 @@ keeps the best that it saw. A list that is saturated with links is enlarged to t
 Links rank alike and then by id. The members of a large group therefore soon share their first hub, and
 meet there once instead of at every hub.
 
+A pass reads only the head of an enlarged list, because a join at each of its links would be cubic in the size
+of a group. The whole lists are joined when the passes stall: those that share a link are merged into one
+neighbourhood, in which every pair is compared.
+
 A graph has (node, neighbour, cosine, rank, is_new) rows, where ``is_new`` marks what the last step found.
 """
 
@@ -63,8 +67,9 @@ def near_duplicate_vectors(
     Gives ``vec_id``, ``n_links``, ``component_id`` (the least id of the group), ``kept`` (whether it is that
     one) and ``audited_recall``. Every link is checked in double precision, so none is false, but some can be
     missed. The audit compares ``audit_rows`` vectors with all others and averages the share of their links
-    that was found. The descent ends when a pass adds few links and that share reaches ``target_recall``;
-    while it stalls below it, fresh trees are added. If ``max_passes`` runs out first, a warning is logged.
+    that was found. When a pass adds few links, the groups around vectors with ``list_size`` links or more are
+    compared in full, whatever their size. The descent ends if the share then reaches ``target_recall``, and
+    otherwise goes on with fresh trees. If ``max_passes`` runs out first, all pairs are compared, with a warning.
 
     Exact copies take part once, and count as linked. Vectors that are null or zero, or hold null or
     non-finite components, link with nothing, nor do vectors of different length. Rows without a
@@ -103,16 +108,25 @@ def _descend(points: DataFrame, settings: _Settings) -> tuple[DataFrame, float]:
     """The refined graph of distinct (node, embedding) rows, and its audited recall."""
     n_trees, truth = _count_trees(points.count(), settings.threshold), _true_degrees(points, settings)
     graph = materialize(_ranked_lists(_plant(points, range(n_trees), settings), settings))
+    is_link = F.col("cosine") >= settings.threshold
     for number in range(1, settings.max_passes + 1):
         graph = _refine(graph, points, settings)
-        recall, new_share = _audit(graph.where(F.col("cosine") >= settings.threshold), truth)
-        if new_share <= 1 - settings.target_recall:
-            if recall >= settings.target_recall:
-                return graph, recall
+        recall, new_share = _audit(graph.where(is_link), truth)
+        has_passes_left = number < settings.max_passes
+        if has_passes_left and new_share > 1 - settings.target_recall:
+            continue
+        if not _saturated(graph, settings).isEmpty():
+            graph = _join_enlarged_lists(graph, points, settings)
+            recall, _ = _audit(graph.where(is_link), truth)
+        if recall >= settings.target_recall:
+            return graph, recall
+        if has_passes_left:
             fresh = _plant(points, range(number * n_trees, (number + 1) * n_trees), settings)
             graph = materialize(_ranked_lists(graph.drop("rank").unionByName(fresh), settings))
-    logger.warning("the neighbour graph has not settled; its audited recall is %.3f", recall)
-    return graph, recall
+    logger.warning("the neighbour graph has not settled at an audited recall of %.3f; comparing all pairs", recall)
+    everyone = points.select(F.size("embedding").alias("hub"), "node")
+    graph = materialize(_ranked_lists(_all_links(everyone, points, settings), settings))
+    return graph, _audit(graph, truth)[0]
 
 
 def _count_trees(n_points: int, threshold: float) -> int:
@@ -163,19 +177,46 @@ def _refine(graph: DataFrame, points: DataFrame, settings: _Settings) -> DataFra
     standing = lists.groupBy("node").agg(
         F.min_by("neighbour", "rank").alias("first_hub"), F.least(worst, F.lit(settings.threshold)).alias("floor")
     )
+    proposed = _meet(lookup(members, active_hubs, ["hub"], "inner").join(points.join(standing, "node"), "node"))
+    known = graph.drop("rank").withColumn("is_new", F.lit(False))
+    return _ranked_lists(known.unionByName(proposed), settings)
+
+
+def _saturated(graph: DataFrame, settings: _Settings) -> DataFrame:
+    return graph.where((F.col("rank") == settings.list_size) & (F.col("cosine") >= settings.threshold)).select("node")
+
+
+@materialized
+def _join_enlarged_lists(graph: DataFrame, points: DataFrame, settings: _Settings) -> DataFrame:
+    """Add every link among the vectors that saturated lists connect, and those that list one of them."""
+    links = graph.where(F.col("cosine") >= settings.threshold).select("node", "neighbour")
+    groups = connected_components(links.join(_saturated(graph, settings), "node", "left_semi")).select("root", "node")
+    groups = groups.union(groups.select("root", "root")).distinct()
+    lists = graph.where(F.col("rank") <= settings.list_size)
+    around = lookup(lists, groups.withColumnRenamed("node", "neighbour"), ["neighbour"], "inner")
+    members = materialize(groups.union(around.select("root", "node")).distinct().withColumnRenamed("root", "hub"))
+    return _ranked_lists(graph.drop("rank").unionByName(_all_links(members, points, settings)), settings)
+
+
+def _all_links(members: DataFrame, points: DataFrame, settings: _Settings) -> DataFrame:
+    """Every link between two (hub, node) rows of the same hub."""
+    hubs = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
+    standing = {"first_hub": F.col("hub"), "floor": F.lit(settings.threshold), "is_new": F.lit(True)}
+    return _meet(lookup(members, hubs, ["hub"], "inner").join(points, "node").withColumns(standing))
+
+
+def _meet(members: DataFrame) -> DataFrame:
+    """The edges that the members of each hub propose, when every two of its ``n_blocks`` blocks meet."""
     blocks = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other_block")
-    proposed = (
-        lookup(members, active_hubs, ["hub"], "inner")
-        .join(points.join(standing, "node"), "node")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    return (
+        members.withColumn("other_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
         .withColumn("meeting", F.xxhash64("hub", F.least(*blocks), F.greatest(*blocks)))
         .select("meeting", "hub", "node", "embedding", "first_hub", "floor", "is_new")
         .repartition("meeting")
         .sortWithinPartitions("meeting")
         .mapInArrow(_join_neighbourhoods, _EDGES)
+        .withColumn("is_new", F.lit(True))
     )
-    known = graph.drop("rank").withColumn("is_new", F.lit(False))
-    return _ranked_lists(known.unionByName(proposed.withColumn("is_new", F.lit(True))), settings)
 
 
 def _ranked_lists(edges: DataFrame, settings: _Settings) -> DataFrame:
@@ -216,7 +257,10 @@ def _audit(links: DataFrame, truth: dict[int, int]) -> tuple[float, float]:
 
 
 def _join_leaves(batches: Iterator[pa.RecordBatch], settings: _Settings) -> Iterator[pa.RecordBatch]:
-    """The best neighbours of each member of each leaf."""
+    """The best neighbours of each member of each leaf, and all its links to members with another first hub.
+
+    Members with the same first hub are connected through it, so they meet when the enlarged lists are joined.
+    """
     for rows, all_nodes, units in _by_length(batches):
         bounds, edges = group_bounds(rows["tree"].to_numpy()), []
         for tree in map(np.arange, bounds[:-1], bounds[1:]):
@@ -224,8 +268,11 @@ def _join_leaves(batches: Iterator[pa.RecordBatch], settings: _Settings) -> Iter
                 nodes, cosines = all_nodes[leaf], units[leaf] @ units[leaf].T
                 size = min(settings.list_size, len(leaf) - 1)
                 place = np.where(cosines >= settings.threshold, np.argsort(np.argsort(nodes)) - 2 * LEAF_ROWS, -cosines)
+                first_hubs = place.argmin(axis=1)
+                is_wanted = (cosines >= settings.threshold) & (first_hubs[:, None] != first_hubs)
                 np.fill_diagonal(place, np.inf)
-                own, other = np.repeat(np.arange(len(leaf)), size), np.argpartition(place, size)[:, :size].ravel()
+                np.put_along_axis(is_wanted, np.argpartition(place, size)[:, :size], True, axis=1)
+                own, other = np.nonzero(is_wanted)
                 edges.append((nodes[own], nodes[other], cosines[own, other]))
         yield _edge_batch(edges)
 

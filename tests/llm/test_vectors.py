@@ -82,3 +82,36 @@ def test_descent_with_odd_rows_settles(spark, caplog):
     expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *((n, 0, n, True) for n in [4, *dict(unusable)])]
     assert_same_rows(neighbour_descent.near_duplicate_vectors(vectors).drop("audited_recall"), expected)
     assert "not settled" not in caplog.text
+
+
+def assert_every_link_is_found(spark, vectors: np.ndarray, **options):
+    vectors = vectors.astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_link = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
+    degrees, roots = is_link.sum(axis=1), least_reachable(range(len(units)), np.argwhere(np.triu(is_link)).tolist())
+
+    embeddings = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    rows = records(neighbour_descent.near_duplicate_vectors(embeddings, **options).orderBy("vec_id"))
+    n_links = np.array([row["n_links"] for row in rows])
+    recall = np.mean(n_links[degrees > 0] / degrees[degrees > 0])
+    assert (n_links == degrees).all(), f"{n_links.sum() // 2} of {degrees.sum() // 2} links, recall {recall:.4f}"
+    assert all(row["component_id"] == roots[row["vec_id"]] and row["audited_recall"] == 1 for row in rows)
+
+
+def test_a_loose_group_of_thousands_gets_every_link(spark, caplog):
+    assert_every_link_is_found(spark, 1 + 0.26 * np.random.default_rng(4).normal(size=(3000, 64)))
+    assert "all pairs" not in caplog.text
+
+
+def test_all_pairs_are_compared_if_the_passes_run_out_below_the_target(spark, monkeypatch, caplog):
+    monkeypatch.setattr(neighbour_descent, "SEED_MISSES", 0.9)
+    assert_every_link_is_found(spark, 1 + 0.36 * np.random.default_rng(5).normal(size=(1500, 64)), max_passes=1)
+    assert "all pairs" in caplog.text
+
+
+def test_a_leaf_keeps_the_only_link_between_two_saturated_groups():
+    angles = np.array([0.0] * 8 + [0.7] * 8 + [0.2, 0.5])
+    embeddings = np.column_stack([np.cos(angles), np.sin(angles)]).tolist()
+    leaf = pa.record_batch({"tree": [0] * 18, "node": range(18), "embedding": embeddings})
+    (edges,) = neighbour_descent._join_leaves([leaf], neighbour_descent._Settings(0.95, 6, 0.99, 512, 12))
+    assert {(16, 17), (17, 16)} <= set(zip(edges["node"].to_pylist(), edges["neighbour"].to_pylist()))
