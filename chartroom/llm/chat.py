@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from chartroom.llm.chat_templates import Template, read_tagged, render_incrementally, tagged_template, unescape
+from chartroom.llm.chat_templates import (
+    Template,
+    read_tagged,
+    render_incrementally,
+    render_part,
+    tagged_template,
+    unescape,
+)
 from chartroom.scaling.keyed import lookup, split_hot_keys
 from chartroom.scaling.ordering import numbered
+from chartroom.scaling.scratch import materialize
 
 _SAMPLE_TYPE = """struct<
     formatted: string,
@@ -38,7 +46,9 @@ def format_conversations(
     that hold the texts of ``loss_roles``, and whether the template ``rewrites_history``. Spans count code points.
 
     A conversation of more than ``max_turns`` turns ``is_split`` into samples of that many, numbered by
-    ``part``. They are formatted in parallel, each as a conversation of its own, and no turn is lost.
+    ``part``. They are formatted in parallel, each after the turn before it, and concatenate to the unsplit
+    output. If a part shows that the template rewrites history or looks further back, the conversation is
+    formatted whole instead, as one sample.
 
     Every row is a turn, repeated ones too. They go by ``turn``, nulls last, and then by role and text.
     A null role or text is empty, and rows without ``conv_id`` are one conversation. Other columns are ignored.
@@ -52,15 +62,27 @@ def format_conversations(
 
     def samples(rows: DataFrame, is_split: bool) -> DataFrame:
         formatter = F.arrow_udf(_formatter(template, set(loss_roles)), _SAMPLE_TYPE)
+        sample = formatter(F.struct("turns", "part", "is_split"))
         return (
             rows.groupBy("conv_id", "part")
             .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-            .select("conv_id", "part", F.lit(is_split).alias("is_split"), formatter("turns").alias("sample"))
+            .withColumn("is_split", F.lit(is_split))
+            .select("conv_id", "part", "is_split", sample.alias("sample"))
             .select("conv_id", "part", "is_split", "sample.*")
         )
 
-    whole = samples(short.withColumn("part", F.lit(0).cast("long")), False)
-    return whole if long is None else whole.union(samples(_with_parts(long, max_turns), True))
+    def whole(rows: DataFrame) -> DataFrame:
+        return samples(rows.withColumn("part", F.lit(0).cast("long")), False)
+
+    if long is None:
+        return whole(short)
+    parts = materialize(samples(_with_parts(long, max_turns), True))
+    indivisible = parts.where(F.col("formatted").isNull()).select(F.col("conv_id").alias("indivisible_id"))
+    if indivisible.isEmpty():
+        return whole(short).union(parts)
+    is_indivisible = F.col("conv_id").eqNullSafe(F.col("indivisible_id"))
+    unsplit = short.unionByName(long.join(indivisible, is_indivisible, "left_semi"))
+    return whole(unsplit).union(parts.join(indivisible, is_indivisible, "left_anti"))
 
 
 def digest_conversations(samples: DataFrame) -> DataFrame:
@@ -89,25 +111,32 @@ def digest_conversations(samples: DataFrame) -> DataFrame:
 
 
 def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Number the turns by range partitions. Copies of one row are interchangeable, so any order among them will do."""
+    """Number the turns by range partitions. Copies of one row are interchangeable, so any order among them will do.
+
+    The last turn of a part also goes to the next one, as its context.
+    """
     placed, _ = numbered(turns, "conv_id", "turn")
     keyed = placed.withColumn("conversation", F.struct("conv_id"))
-    openings = keyed.groupBy("conversation").agg(F.min("position").alias("opening"))
-    part = F.floor((F.col("position") - F.col("opening")) / max_turns)
-    return lookup(keyed, openings, ["conversation"]).select("conv_id", "turn", part.alias("part"))
+    extents = keyed.groupBy("conversation").agg(F.min("position").alias("opening"), F.max("position").alias("closing"))
+    own_and_next = F.col("position"), F.least(F.col("position") + 1, "closing")
+    parts = F.sequence(*(F.floor((position - F.col("opening")) / max_turns) for position in own_and_next))
+    return lookup(keyed, extents, ["conversation"]).select("conv_id", "turn", F.explode(parts).alias("part"))
 
 
 def _formatter(template: Template, loss_roles: set[str]):
     arrow_type = to_arrow_type(DataType.fromDDL(_SAMPLE_TYPE))
 
-    def sample(turns: list[dict]) -> tuple:
-        rendering = render_incrementally(template, [(turn["role"], turn["text"]) for turn in turns])
+    def sample(turns: list[dict], part: int, is_split: bool) -> tuple | None:
+        pairs = [(turn["role"], turn["text"]) for turn in turns]
+        rendering = render_part(template, pairs, part > 0) if is_split else render_incrementally(template, pairs)
+        if rendering is None:
+            return None
         return *rendering, [(span.text_start, span.text_end) for span in rendering.turns if span.role in loss_roles]
 
     def format_turns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for chunk in _chunks(batch):
-                yield pa.array([sample(turns) for turns in chunk.to_pylist()], arrow_type)
+                yield pa.array([sample(**row) for row in chunk.to_pylist()], arrow_type)
 
     return format_turns
 

@@ -68,6 +68,27 @@ def render_incrementally(template: Template, turns: Sequence[Turn]) -> Rendering
     return Rendering(previous, spans, False)
 
 
+def render_part(template: Template, turns: Sequence[Turn], has_context: bool) -> Rendering | None:
+    """What consecutive turns add to their conversation. If it ``has_context``, the first is the turn before them.
+
+    Gives None if the part shows that the template needs the whole conversation: it rewrites history, refuses
+    an excerpt, or renders a turn differently when it sees only the one before.
+    """
+    try:
+        formatted, spans, rewrites_history = render_incrementally(template, turns)
+        if rewrites_history or any(
+            template([before, turn]) != template([before]) + formatted[span.start : span.end]
+            for before, turn, span in zip(turns, turns[1:], spans[1:])
+        ):
+            return None
+    except Exception:
+        # A template may refuse with any error. One that is not due to the cut recurs on the whole conversation.
+        return None
+    skipped, own = (spans[0].end, spans[1:]) if has_context else (0, spans)
+    shifted = [TurnSpan(role, *(place - skipped for place in places)) for role, *places in own]
+    return Rendering(formatted[skipped:], shifted, False)
+
+
 def _locate_in_final_output(template: Template, turns: Sequence[Turn]) -> Rendering:
     output, spans, reach = template(turns), [], 0
     for place, (role, _) in enumerate(turns):

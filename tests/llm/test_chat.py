@@ -17,7 +17,8 @@ hostile_texts = st.lists(st.sampled_from(["</s>", "<s>", "[INST]", "[/INST]", "&
 def digest(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
     learned = "".join(text for role, text in turns if role == "assistant")
-    return conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
+    whole_digest, learned_digest = (sha256(text.encode()).hexdigest() for text in (whole, learned))
+    return conv_id, len(turns), whole_digest, len(learned), learned_digest, len(tagged_template(turns))
 
 
 @given(st.lists(st.tuples(hostile_texts, hostile_texts), min_size=1, max_size=5))
@@ -66,9 +67,43 @@ def test_odd_rows_and_split_conversations_lose_no_turn(spark, max_turns):
         digest(conv_id, [(role or "", text or "") for _, role, text in turns])
         for conv_id, turns in conversations.items()
     ]
-    assert_same_rows(digest_conversations(samples).drop("formatted_chars"), expected)
+    assert_same_rows(digest_conversations(samples), expected)
     assert samples.selectExpr("max(size(turns))").first()[0] == min(max_turns, 20)
 
 
+def merging_roles(turns):
+    roles_before = [None, *(role for role, _ in turns)]
+    return "".join(f"\n{role}:" * (role != before) + f" {text}" for before, (role, text) in zip(roles_before, turns))
+
+
+def dropping_reasoning(turns):
+    return "".join(text.rpartition("</think>")[2] + "\n" for _, text in turns[:-1]) + turns[-1][1] + "\n"
+
+
+def numbering_turns(turns):
+    return "".join(f"{number}. {text}\n" for number, (_, text) in enumerate(turns))
+
+
+def opened_by_the_user(turns):
+    if turns[0][0] != "user":
+        raise ValueError("the user must speak first")
+    return tagged_template(turns)
+
+
+@pytest.mark.parametrize(
+    ("template", "n_samples"),
+    [(merging_roles, 2), (dropping_reasoning, 1), (numbering_turns, 1), (opened_by_the_user, 1)],
+)
+def test_parts_concatenate_to_the_unsplit_output(spark, template, n_samples):
+    turns = [("user", "a"), ("user", "b"), ("assistant", "hm</think>c"), ("assistant", "d"), ("user", "e")]
+    given = frame(spark, TURNS, [(None, number, *turn) for number, turn in enumerate(turns)])
+    parts = sorted(records(format_conversations(given, template, max_turns=3)), key=lambda part: part["part"])
+    formatted, spans, rewrites_history = render_incrementally(template, turns)
+    assert "".join(part["formatted"] for part in parts) == formatted
+    assert [part["rewrites_history"] for part in parts] == [rewrites_history] * n_samples
+    learned = [part["formatted"][span["start"] : span["end"]] for part in parts for span in part["loss_spans"]]
+    assert learned == [formatted[span.text_start : span.text_end] for span in spans if span.role == "assistant"]
+
+
 def test_no_turns_give_no_samples(spark):
     assert records(digest_conversations(format_conversations(frame(spark, TURNS, [])))) == []
