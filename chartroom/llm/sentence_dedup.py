@@ -1,5 +1,6 @@
 """Removal of repeated passages, found by hashing sliding spans of sentences."""
 
+import unicodedata
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,13 +13,36 @@ from pyspark.sql import functions as F
 from chartroom.llm.arrays import GOLDEN, changes, list_array, mix, offsets_of, ranges, struct_array
 from chartroom.llm.removal import cut_ranges, gather_ranges
 from chartroom.llm.rows import one_row_per_id
-from chartroom.llm.texts import Texts, Words, hash_ranges, map_texts
+from chartroom.llm.texts import Texts, Words, hash_ranges, is_white_space, map_texts
 from chartroom.scaling.scratch import materialize, materialized
 
 # The marks that end a sentence, and the closing marks that may follow them.
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_CLOSER = np.isin(np.arange(256), list(b"\"')]"))
 
+# The code points, from and before, of the scripts that are written without spaces, with their punctuation.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x1950, 0x1AB0),  # Tai scripts
+        (0x1B00, 0x1B80),  # Balinese
+        (0x2E80, 0x3130),  # Han radicals, punctuation, kana, Bopomofo
+        (0x3190, 0xA4D0),  # Han, Yi
+        (0xA980, 0xAA00),  # Javanese
+        (0xF900, 0xFB00),  # Han compatibility forms
+        (0xFF00, 0xFFA0),  # full-width forms, half-width kana
+        (0x20000, 0x40000),  # rare Han
+    ]
+)
+# The stops that need no space after them, and all that stays with the character before it.
+_WIDE_STOPS = list(map(ord, "。．！？｡។။།"))
+_TRAILERS = [
+    *_WIDE_STOPS,
+    *map(ord, ".!?\"')]”’」』）］】〕〉》，、；：\u3000"),
+    *(point for point in range(0x10000) if unicodedata.category(chr(point)).startswith("M")),
+]
+
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _SPANS_TYPE = "array<struct<hash: long, start: int, end: int, is_echo: boolean>>"
 
@@ -33,6 +57,9 @@ def remove_repeated_sentences(
     too if they already have ``ample_words`` words. A sentence ends at a line feed, or at ``.``, ``!`` or
     ``?`` before white space. Spans are compared by a 64-bit hash of their words, whatever the spacing.
 
+    In scripts without spaces, such as Chinese, Japanese and Thai, each character counts as a word, and
+    full-width stops end a sentence whatever follows them.
+
     A passage that was pasted into the middle of a sentence, or that runs on without stops, may hold no
     whole span. So wherever ``passage_words`` consecutive words hold none, four fifths of them form a
     clipped span, which begins or ends inside a sentence and takes only its own words with it. No passage
@@ -76,9 +103,9 @@ class _SpanRule:
     def spans(self, column: pa.Array) -> pa.Array:
         """The spans of each text. One that is an echo repeats an earlier span of the same text."""
         texts = Texts(column)
-        words = texts.words()
+        words, wide_stops = _words_and_wide_stops(texts)
         word_hashes = hash_ranges(texts.data, words.starts, words.ends)
-        whole = self._whole_spans(word_hashes, words.offsets, _sentence_bounds(texts, words))
+        whole = self._whole_spans(word_hashes, words.offsets, _sentence_bounds(texts, words, wide_stops))
         first, after, hashes = whole.merged(self._clipped_spans(word_hashes, words.offsets, whole))
         owner = np.searchsorted(words.offsets, first, "right") - 1
 
@@ -142,11 +169,39 @@ def _repeated_ranges(texts: DataFrame, rule: _SpanRule) -> DataFrame:
     return gather_ranges(borrowed.unionByName(echoes))
 
 
-def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:
+def _words_and_wide_stops(texts: Texts) -> tuple[Words, np.ndarray]:
+    """The words, parted also around each character of a script without spaces, and where its stops lie."""
+    data, words = texts.data, texts.words()
+    leads = np.flatnonzero(data >= 0xE0)
+    points, sizes = _characters_at(data, leads)
+    is_unspaced = np.searchsorted(_UNSPACED, points, "right") % 2 == 1
+    if not is_unspaced.any():
+        return words, leads[:0]
+    cuts = np.column_stack([leads, leads + sizes])[is_unspaced].ravel()
+    cuts = cuts[changes(cuts) & ~is_white_space(data[cuts - 1]) & ~is_white_space(data[cuts])]
+    cuts = cuts[~np.isin(_characters_at(data, cuts)[0], _TRAILERS)]
+    starts, ends = (np.sort(np.append(side, cuts), kind="stable") for side in (words.starts, words.ends))
+    return Words(starts, ends, np.searchsorted(starts, texts.offsets)), leads[np.isin(points, _WIDE_STOPS)]
+
+
+def _characters_at(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code point that starts at each place, or -1 if it is cut short, and its number of bytes."""
+    lead = data[places].astype(np.int32)
+    sizes = np.searchsorted([0, 0xC0, 0xE0, 0xF0], lead, "right")
+    points, is_broken = lead & (0xFF >> sizes), np.zeros(len(places), bool)
+    for skip in (1, 2, 3):
+        byte, belongs = data.take(places + skip, mode="clip"), skip < sizes
+        points = np.where(belongs, points << 6 | byte & 0x3F, points)
+        is_broken |= belongs & (byte >> 6 != 2)
+    return np.where(is_broken, -1, points), sizes
+
+
+def _sentence_bounds(texts: Texts, words: Words, wide_stops: np.ndarray) -> np.ndarray:
     """The number of the first word of each sentence, and the number of words."""
     last, before_last = texts.data[words.ends - 1], texts.data[words.ends - 2]
     is_bound = np.append(True, _IS_STOP[last] | (_IS_CLOSER[last] & _IS_STOP[before_last]))
     is_bound[np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n")))] = True
+    is_bound[np.searchsorted(words.starts, wide_stops, "right")] = True
     return np.flatnonzero(is_bound)
 
 

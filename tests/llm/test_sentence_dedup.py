@@ -94,3 +94,26 @@ def test_one_word_said_over_and_over_keeps_only_what_no_repeated_span_covers(spa
     docs = frame(spark, DOCS, [(1, "la " * 200_000), (2, "la " * 50), (3, "di " * 29)])
     cut = remove_repeated_sentences(docs).select("doc_id", "text")
     assert_same_rows(cut, [(1, "la " + "la " * 10), (2, "la " * 10), (3, "di " * 29)])
+
+
+def test_repeats_are_cut_from_scripts_without_spaces(spark):
+    chance = random.Random(4)
+
+    def letters(first: str, count: int) -> str:
+        return "".join(chr(ord(first) + chance.randrange(40)) for _ in range(count))
+
+    passage = f"{letters('一', 8)}。{letters('あ', 8)}GPU！「{letters('𠀀', 8)}？」"
+    before, after, run_on = f"{letters('一', 9)}。", f"{letters('あ', 9)}。", letters("ก", 300)
+    cases = [
+        (passage, passage),
+        (passage, ""),
+        (before + passage + after, before + after),
+        *[("好。不。好。", "好。不。好。")] * 2,
+        (run_on, run_on),
+        (run_on, ""),
+    ]
+    left, right = letters("一", 30), letters("あ", 30)
+    docs = frame(spark, DOCS, list(enumerate([*(text for text, _ in cases), left + run_on + right])))
+    *kept, host = (row["text"] for row in remove_repeated_sentences(docs).orderBy("doc_id").collect())
+    assert kept == [text for _, text in cases]
+    assert re.fullmatch(f"{left}[{run_on}]{{0,20}}{right}", host)
