@@ -36,8 +36,7 @@ def with_domains(docs: DataFrame, classifier: SubwordClassifier) -> DataFrame:
 
 def domain_tokens(classified: DataFrame) -> dict[str, float]:
     """The expected number of tokens of each domain in the output of :func:`with_domains`."""
-    shares = classified.select("n_tokens", F.explode("posteriors").alias("domain", "share"))
-    return dict(shares.groupBy("domain").agg(F.sum(F.col("n_tokens") * F.col("share"))).collect())
+    return {domain: tokens for domain, (tokens, _) in _supply(classified).items()}
 
 
 def fit_rates(
@@ -45,38 +44,44 @@ def fit_rates(
     weights: Mapping[str, float],
     *,
     token_budget: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
     max_passes: int = 50,
 ) -> DataFrame:
     """Add each document's sampling ``rate``, such that the expected tokens of the domains follow ``weights``.
 
-    The rates lie between 0 and ``max_rate``. They minimise the squared misses of all targets, each divided
-    by the tokens that its domain has, and are found by accelerated projected gradient descent from equal
-    rates. Targets that cannot be met are approached as closely as possible, with a warning. A domain without
-    a weight has the target 0, and ``token_budget`` defaults to all the tokens there are.
+    The rates are not negative, and as high as a rare domain needs unless ``max_rate`` is given. They minimise
+    the squared misses of all targets, each divided by the tokens that its domain has, and are found by
+    accelerated projected gradient descent from equal rates. Targets that cannot be met are approached as closely
+    as possible, with a warning. A domain without a weight has the target 0, and ``token_budget`` defaults to all
+    the tokens there are.
+
+    A domain of which every document holds less than its weight, and less than an even share, is absent: no
+    rates give it that weight. Its miss is reported too, but no document is repeated for its traces.
 
     Each step is one pass over two columns that sends back one number per domain. It stops once the
     totals move by less than ``tolerance`` of the budget. Every row counts, repeated ones too; one without
     tokens gets the rate 0. With no weights at all, every other row gets the same rate.
     """
-    supply = domain_tokens(classified)
+    supply = _supply(classified)
     if min(weights.values(), default=0) < 0 or (weights and not sum(weights.values())):
         raise ValueError("weights must not be negative, nor all zero")
     if supply and weights.keys() - supply.keys():
         raise ValueError(f"the classifier does not know the domains {sorted(weights.keys() - supply.keys())}")
     domains = sorted(supply)
-    available = np.array([supply[domain] for domain in domains])
+    available, peaks = np.reshape([supply[domain] for domain in domains], (-1, 2)).T
     budget = available.sum() if token_budget is None else token_budget
     descent = _Descent(min(budget / available.sum(), max_rate) if available.any() else 1.0, max_rate)
     shares = F.array(*(F.col("posteriors")[domain] for domain in domains)).cast("array<double>")
 
     if weights and available.any():
         targets = budget * np.array([weights.get(domain, 0.0) for domain in domains]) / sum(weights.values())
+        is_present = peaks * budget >= (1 - tolerance) * np.minimum(targets, budget / len(domains))
+        scales = is_present / np.maximum(available, 1.0)
         narrow = lengthen_tasks(classified.select(shares.alias("shares"), "n_tokens"), _STORED_BYTES_PER_TASK)
         totals = ahead = descent.start * available
         for _ in range(max_passes):
-            descent = replace(descent, steps=(*descent.steps, (ahead - targets) / np.maximum(available, 1.0)))
+            descent = replace(descent, steps=(*descent.steps, (ahead - targets) * scales))
             before, (totals, ahead) = totals, descent.expected_tokens(narrow, len(domains))
             if min(np.abs(totals - targets).max(), np.abs(totals - before).max()) <= tolerance * budget:
                 break
@@ -137,6 +142,14 @@ class _Descent:
         return rates, ahead
 
 
+def _supply(classified: DataFrame) -> dict[str, tuple[float, float]]:
+    """The expected tokens of each domain, and its highest share in a document that has tokens."""
+    shares = classified.select("n_tokens", F.explode("posteriors").alias("domain", "share"))
+    highest = F.max(F.when(F.col("n_tokens") > 0, F.col("share")).otherwise(0.0))
+    rows = shares.groupBy("domain").agg(F.sum(F.col("n_tokens") * F.col("share")), highest).collect()
+    return {domain: (tokens, peak) for domain, tokens, peak in rows}
+
+
 def _matrix(column: pa.ListArray) -> np.ndarray:
     values = column.flatten().to_numpy()
     return values.reshape(len(column), len(values) // max(len(column), 1))

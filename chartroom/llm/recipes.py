@@ -18,7 +18,7 @@ def balance_domains(docs: DataFrame, input_dir: str) -> DataFrame:
     """Rate documents so that low-quality text makes up 5% of the tokens, and the languages share the rest evenly.
 
     The domains are learned from the labelled documents of ``input_dir``: one for those of low quality, and
-    one for the others of each language. The corpus keeps its size, and no document is used over four times.
+    one for the others of each language. The corpus keeps its size, so the rarer a domain, the more it repeats.
     """
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
     labelled = read_labelled_documents(docs.sparkSession, input_dir).select("text", domain.alias("label"))

@@ -33,6 +33,22 @@ def test_soft_memberships_meet_their_targets(spark):
     assert_same_rows(resample(rated).select("doc_id"), [(row["doc_id"],) for row in rows for _ in range(row["copies"])])
 
 
+@pytest.mark.parametrize("rare_tokens", [1000, 20])
+def test_a_rare_domain_gets_its_weight(spark, caplog, rare_tokens):
+    sizes = {"a": 50_000, "b": 30_000, "c": 20_000 - rare_tokens, "d": rare_tokens}
+    rows = [(n, sizes[own], {name: 0.997 if name == own else 0.001 for name in sizes}) for n, own in enumerate(sizes)]
+    rated = fit_rates(frame(spark, CLASSIFIED, rows), dict.fromkeys(sizes, 1))
+    assert expected_tokens(records(rated)) == pytest.approx(dict.fromkeys(sizes, 25_000), rel=0.01)
+    assert "closest mixture" not in caplog.text
+
+
+def test_no_document_is_repeated_for_the_traces_of_an_absent_domain(spark, caplog):
+    rows = [(1, 9900, {"a": 1.0, "b": 0.0}), (2, 100, {"a": 0.99, "b": 0.01})]
+    rated = fit_rates(frame(spark, CLASSIFIED, rows), {"a": 3, "b": 1})
+    assert column(rated, "rate") == pytest.approx([0.75, 0.75], abs=0.01)
+    assert "closest mixture" in caplog.text
+
+
 def test_a_target_out_of_reach_is_approached_and_reported(spark, caplog):
     sizes = {"a": 900, "b": 10, "c": 90}
     rows = [(n, sizes[own], {name: float(name == own) for name in sizes}) for n, own in enumerate(sizes)]
