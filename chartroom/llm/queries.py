@@ -9,6 +9,8 @@ from chartroom.llm.language import identify_languages, train_language_model
 from chartroom.llm.mixing import draw_copies
 from chartroom.llm.neighbour_descent import near_duplicate_vectors
 from chartroom.llm.packing import pack_pieces
+from chartroom.llm.periodic_runs import collapse_runs
+from chartroom.llm.quality import fit_references, judge_quality
 from chartroom.llm.recipes import SEQUENCE_LENGTH, balance_domains, training_pieces
 from chartroom.llm.removal import removed_bytes
 from chartroom.llm.search import nearest_neighbours
@@ -16,6 +18,7 @@ from chartroom.llm.sentence_dedup import remove_repeated_sentences
 from chartroom.llm.suffix_dedup import remove_repeated_bytes
 from chartroom.llm.tables import read_corpus_table, read_documents, read_labelled_documents
 from chartroom.llm.toxicity import score_toxicity, spans_from_labels, train_tagger
+from chartroom.llm.whitening import fit_whitening, whiten
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -94,6 +97,36 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     return pack_pieces(summed, capacity=SEQUENCE_LENGTH)
 
 
+def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Judge every document by its counts, and by how far its characters and words diverge from its language."""
+    docs = read_documents(spark, input_dir)
+    return judge_quality(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str, *, components: int = 4) -> DataFrame:
+    """Give every usable embedding a row for each of its first whitened ``components``, numbered from 1.
+
+    ``deviation`` is null where it is more than a long can hold.
+    """
+    embeddings = read_corpus_table(spark, input_dir, "embeddings").select("vec_id", "embedding")
+    whitening = fit_whitening(embeddings, components=components)
+    coordinates = F.posexplode("whitened").alias("place", "whitened")
+    return whiten(embeddings, whitening).select("vec_id", "deviation", coordinates).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.centre.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(whitening.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
+def document_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the periodic runs of words in every document, and give its text with each run cut to one period."""
+    return collapse_runs(read_documents(spark, input_dir).select("doc_id", "text")).drop("text")
+
+
 def _in_fold(fold: int, *, of: int) -> Column:
     """Whether the CRC-32 of a document's id, written as text, leaves this remainder."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -1,4 +1,4 @@
-"""Two of the queries as SQL for DuckDB, which is a second opinion on what they compute."""
+"""Some of the queries as SQL for DuckDB, which is a second opinion on what they compute."""
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE words AS (
@@ -52,3 +52,33 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 20
 """
+
+# The part of the quality rules that needs no reference.
+BASE_QUALITY_COUNTS_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+),
+windows AS (
+    SELECT place, i, word || ' ' || lead(word) OVER in_text || ' ' || lead(word, 2) OVER in_text AS words
+    FROM (SELECT place, unnest(range(len(w))) AS i, unnest(w) AS word FROM texts)
+    WINDOW in_text AS (PARTITION BY place ORDER BY i)
+    QUALIFY words IS NOT NULL
+),
+repeated AS (
+    SELECT place, count(DISTINCT i + step) AS n_repeated
+    FROM (SELECT place, i FROM windows QUALIFY count(*) OVER (PARTITION BY place, words) > 1), range(3) steps(step)
+    GROUP BY place
+),
+lines AS (
+    SELECT place, count(*) - count(DISTINCT line) AS n_duplicates
+    FROM (SELECT place, unnest(string_split(body, chr(10))) AS line FROM texts)
+    WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    GROUP BY place
+)
+SELECT doc_id, len(w) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, coalesce(n_duplicates, 0) AS n_dup_lines,
+       coalesce(n_repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN repeated USING (place) LEFT JOIN lines USING (place)
+"""
