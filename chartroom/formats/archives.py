@@ -6,12 +6,21 @@ import tarfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 CHUNK_BYTES = 1 << 22
 
 
-def stream_members(content: bytes | None) -> Iterator[tuple[str, Iterator[bytes]]]:
-    """The path of every regular file in archive order, with its bytes in chunks, to be read at once or not at all.
+class Member(NamedTuple):
+    """A regular file. Its ``size`` is known from the header; its ``chunks`` must be read at once or not at all."""
+
+    path: str
+    size: int
+    chunks: Iterator[bytes]
+
+
+def stream_members(content: bytes | None) -> Iterator[Member]:
+    """Every regular file in archive order.
 
     Raises ``ValueError`` on reaching damage, so a package is known to be whole only when the iteration ends.
     """
@@ -26,7 +35,7 @@ def stream_members(content: bytes | None) -> Iterator[tuple[str, Iterator[bytes]
             if member.size < 0:
                 raise tarfile.ReadError("negative member size")
             if member.isfile():
-                yield member.name, _chunks(archive, member)
+                yield Member(member.name, member.size, _chunks(archive, member))
         # tarfile takes a damaged header for the end of the archive; a true end is blank.
         if any(plain.last_read):
             raise tarfile.ReadError("damaged member header")

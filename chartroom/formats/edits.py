@@ -1,44 +1,46 @@
 """The two computations on a document that are sequential by nature: editing it and diffing lines."""
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from chartroom.formats.json_text import canonical_json, read_json
-from chartroom.formats.trees import Tree
+from chartroom.formats.trees import Tree, Verbatim
 
 LINES_PER_BLOCK = 1 << 14
 
 
-def apply_edit(root: dict, op: str | None, path: list | None, value_json: str | None) -> None:
-    """Make one 'set' or 'delete' in place. An edit that makes no sense changes nothing."""
-    if op not in ("set", "delete") or not path or None in path:
-        return
-    if op == "set":
+class Edit(NamedTuple):
+    """A 'set' or a 'delete' at a path of at least one step."""
+
+    op: str
+    path: list[str]
+    value: Tree
+
+
+def sensible_edits(requested: Iterable[dict | None]) -> Iterator[Edit]:
+    """Read records of op, path and value_json, and pass over those that make no sense."""
+    for record in filter(None, requested):
+        op, path = record.get("op"), record.get("path")
         try:
-            value = read_json(value_json or "")
+            value = read_json(record.get("value_json") or "") if op == "set" else None
             canonical_json(value)
         except ValueError:
-            return
+            continue
+        if op in ("set", "delete") and path and None not in path:
+            yield Edit(op, path, value)
 
-    parent = root
-    for depth, step in enumerate(path, start=1):
-        slot = _slot(parent, step)
-        if slot is None:
-            return
-        present = slot in parent if isinstance(parent, dict) else slot < len(parent)
-        if not present or parent[slot] is None or depth == len(path):
-            break
-        parent = parent[slot]
 
-    if op == "delete":
-        if present and depth == len(path):
-            del parent[slot]
-        return
-    for key in reversed(path[depth:]):
-        value = {key: value}
-    if isinstance(parent, list) and not present:
-        parent.append(value)
-    else:
-        parent[slot] = value
+def edited(document: dict, edits: Iterable[Edit]) -> dict:
+    """A document after some edits, each of which sees the result of the one before.
+
+    A container is copied when an edit first passes through it. So the given document stays as it is, and so do the
+    other aliases of what is edited, without any of them being expanded.
+    """
+    root, copies = dict(document), {}
+    for edit in edits:
+        _apply(root, copies, *edit)
+    return root
 
 
 def common_line_count(old_lines: list[str], new_lines: list[str]) -> int:
@@ -62,6 +64,33 @@ def common_line_count(old_lines: list[str], new_lines: list[str]) -> int:
     return common
 
 
+def _apply(root: dict, copies: dict[int, Tree], op: str, path: list[str], value: Tree) -> None:
+    parent = root
+    for depth, step in enumerate(path, start=1):
+        slot = _slot(parent, step)
+        if slot is None:
+            return
+        present = slot in parent if isinstance(parent, dict) else slot < len(parent)
+        if not present or parent[slot] is None or depth == len(path):
+            break
+        child = read_json(parent[slot]) if type(parent[slot]) is Verbatim else parent[slot]
+        if isinstance(child, dict | list) and id(child) not in copies:
+            child = parent[slot] = child.copy()
+            copies[id(child)] = child
+        parent = child
+
+    if op == "delete":
+        if present and depth == len(path):
+            del parent[slot]
+        return
+    for key in reversed(path[depth:]):
+        value = {key: value}
+    if isinstance(parent, list) and not present:
+        parent.append(value)
+    else:
+        parent[slot] = value
+
+
 def _slot(parent: Tree, step: str) -> str | int | None:
     if isinstance(parent, dict):
         return step

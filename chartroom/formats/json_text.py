@@ -7,9 +7,13 @@ import json
 import math
 import re
 from decimal import Decimal
+from hashlib import sha256
 from json.encoder import encode_basestring as quote
 
-from chartroom.formats.trees import Literal, Tree, children, distinct_containers, walk
+from chartroom.formats.trees import Literal, Tree, Verbatim, children, distinct_containers, sorted_keys, walk
+
+# No JSON text ends in this.
+HASH_MARK = "#"
 
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"|[][{}]', re.DOTALL)
 
@@ -27,25 +31,61 @@ def read_json(text: str) -> Tree:
 
 
 def canonical_json(tree: Tree, quote_non_finite: bool = False) -> str:
-    """The canonical text of a tree. Infinity and NaN have none, unless quoted as strings."""
-    pieces, comma = [], ""
-    for step, node, ends in walk(tree):
+    """The canonical text of a tree. Infinity and NaN have none, unless quoted as strings.
+
+    A container is written once, and its text is reused for every alias. So the cost follows the size of the result.
+    """
+    pieces, comma, openings, written = [], "", [], {}
+    for step, node, ends in walk(tree, written):
         brackets = "{}" if type(node) is dict else "[]" if type(node) is list else None
-        if brackets and ends:
+        label = f"{comma}{quote(step)}:" if isinstance(step, str) else comma
+        if not brackets:
+            pieces.append(label + scalar_json(node, quote_non_finite))
+        elif not ends:
+            pieces += label, brackets[0]
+            openings.append(len(pieces) - 1)
+        elif (known := written.get(id(node))) is None:
             pieces.append(brackets[1])
+            written[id(node)] = slice(openings.pop(), len(pieces))
         else:
-            text = brackets[0] if brackets else scalar_json(node, quote_non_finite)
-            pieces.append(f"{comma}{quote(step)}:{text}" if isinstance(step, str) else comma + text)
+            written[id(node)] = "".join(pieces[known]) if type(known) is slice else known
+            pieces += label, written[id(node)]
         comma = "," if ends else ""
     return "".join(pieces)
 
 
+def summarise(root: dict, limit: int) -> dict[int, str]:
+    """A short text for each node of a tree, by its ``id``, which is equal for equal subtrees and for no others.
+
+    That is its canonical JSON, up to ``limit`` characters. For a longer one it is the first character, a hash over
+    the summaries of its children, and :data:`HASH_MARK`. No alias is expanded.
+    """
+
+    def shortened(text: str, holds_hash: bool = False) -> str:
+        return text[0] + sha256(text.encode()).hexdigest() + HASH_MARK if holds_hash or len(text) > limit else text
+
+    summaries = {}
+    for container in distinct_containers(root):
+        keys = sorted_keys(container) if type(container) is dict else None
+        parts, holds_hash = [], False
+        for node in container if keys is None else map(container.get, keys):
+            if (summary := summaries.get(id(node))) is None:
+                summary = summaries[id(node)] = shortened(scalar_json(node))
+            parts.append(summary)
+            holds_hash |= summary[-1] == HASH_MARK
+        members = ",".join(parts if keys is None else [f"{quote(key)}:{part}" for key, part in zip(keys, parts)])
+        summaries[id(container)] = shortened(f"[{members}]" if keys is None else f"{{{members}}}", holds_hash)
+    return summaries
+
+
 def scalar_json(value: str | bool | None, quote_non_finite: bool = False) -> str:
     """:func:`canonical_json` of a tree that is no container."""
     if type(value) is str:
         return quote(value)
     if value is None:
         return "null"
+    if type(value) is Verbatim:
+        return value
     spelling = str(value).lower()
     if spelling in ("true", "false"):
         return spelling

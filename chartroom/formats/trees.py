@@ -3,13 +3,17 @@
 An alias is the same object as its anchor. A tree thus takes as much memory as its text, however far it expands.
 """
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 
 class Literal(str):
     """A number or boolean as it was spelled, so that ``1.10`` can still be read as text."""
 
 
+class Verbatim(str):
+    """A subtree that is already canonical JSON, and is only passed on."""
+
+
 Tree = dict | list | str | bool | None
 Step = str | int | None
 
@@ -18,13 +22,16 @@ CELL_BYTES = 2**31 - 1
 _NODE_BYTES = 128
 
 
-def walk(tree: Tree) -> Iterator[tuple[Step, Tree, bool]]:
-    """(key or index, node, whether it ends here) in canonical order. A container comes again after its children."""
+def walk(tree: Tree, closed: Container[int] = ()) -> Iterator[tuple[Step, Tree, bool]]:
+    """(key or index, node, whether it ends here) in canonical order. A container comes again after its children.
+
+    One whose ``id`` is in ``closed`` by the time it is reached is not entered, and comes once, like a scalar.
+    """
     open_containers = [(None, None, iter([(None, tree)]))]
     while True:
         for step, node in open_containers[-1][2]:
             kind = type(node)
-            if kind is dict or kind is list:
+            if (kind is dict or kind is list) and id(node) not in closed:
                 yield step, node, False
                 open_containers.append((step, node, enumerate(node) if kind is list else _sorted_members(node)))
                 break
@@ -63,6 +70,16 @@ def expanded_bytes(tree: dict | list) -> int:
     return sizes[id(tree)]
 
 
+def nested_bytes(tree: dict | list) -> int:
+    """About how large a tree is if every container has its own text and that of its children, to any depth."""
+    total = depth = 0
+    for step, node, ends in walk(tree):
+        total += 2 * depth * (len(str(step)) + (len(node) if isinstance(node, str) else 0) + 2)
+        if isinstance(node, dict | list):
+            depth += -1 if ends else 1
+    return total
+
+
 def sorted_keys(mapping: dict) -> list[str]:
     """Keys in canonical order, which is that of their UTF-16 code units."""
     if "".join(mapping).isascii():

@@ -4,12 +4,13 @@ PyYAML's own loaders follow YAML 1.1, where ``yes`` is true, ``010`` is eight an
 ``1.10`` loses its zero. Only its event parser and emitter are used here.
 """
 
+import json
 import re
 from collections.abc import Iterator
 from hashlib import sha256
 
-from chartroom.formats.json_text import read_json, scalar_json
-from chartroom.formats.trees import CELL_BYTES, Literal, Tree, expanded_bytes, walk
+from chartroom.formats.json_text import canonical_json, read_json
+from chartroom.formats.trees import CELL_BYTES, Literal, Tree, expanded_bytes
 
 try:
     import yaml
@@ -29,6 +30,7 @@ _TYPED_TAGS = frozenset(f"tag:yaml.org,2002:{name}" for name in ("null", "bool",
 
 # Strings that neither YAML 1.2 nor 1.1 would take for anything else when left unquoted.
 _PLAIN_STRING = re.compile(r"(?!(?:null|true|false|yes|no|on|off|y|n)$)[a-z/]", re.IGNORECASE)
+_JSON_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[][{}]|[^][{},:"]+')
 
 # What YAML 1.2 allows but the scanner takes otherwise: three former line breaks, and most characters in an anchor.
 _FORMER_BREAK = re.compile("[\x85\u2028\u2029]")
@@ -70,22 +72,14 @@ def read_mapping(text: str | None, any_size: bool = False) -> dict:
     return documents[0]
 
 
-def write_yaml(tree: Tree) -> str:
-    """Block-style YAML with keys sorted at every level."""
-    dumper = _fastest("SafeDumper")
-    events = [
-        yaml.StreamStartEvent(),
-        yaml.DocumentStartEvent(),
-        *_events(tree),
-        yaml.DocumentEndEvent(),
-        yaml.StreamEndEvent(),
-    ]
-    return yaml.emit(events, Dumper=dumper, allow_unicode=True, width=2**30)
+def canonical_as_yaml(text: str | None) -> str | None:
+    """Canonical JSON as block-style YAML. It goes token by token, so no tree is built."""
+    return text and yaml.emit(_events(text), Dumper=_fastest("SafeDumper"), allow_unicode=True, width=2**30)
 
 
 def json_as_yaml(text: str | None) -> str:
-    """:func:`write_yaml` of a JSON text."""
-    return write_yaml(read_json(text or ""))
+    """Any JSON text as block-style YAML with keys sorted at every level."""
+    return canonical_as_yaml(canonical_json(read_json(text or "")))
 
 
 def _fastest(name: str) -> type:
@@ -153,21 +147,22 @@ def _scalar(event) -> Tree:
     return text
 
 
-def _events(tree: Tree) -> Iterator:
-    for step, node, ends in walk(tree):
-        is_container = isinstance(node, dict | list)
-        if isinstance(step, str) and not (is_container and ends):
-            yield _scalar_event(str(step))
-        if not is_container:
-            yield _scalar_event(node)
-        elif isinstance(node, dict):
-            yield yaml.MappingEndEvent() if ends else yaml.MappingStartEvent(None, None, True)
-        else:
-            yield yaml.SequenceEndEvent() if ends else yaml.SequenceStartEvent(None, None, True)
+def _events(text: str) -> Iterator:
+    brackets = {
+        "{": yaml.MappingStartEvent(None, None, True),
+        "}": yaml.MappingEndEvent(),
+        "[": yaml.SequenceStartEvent(None, None, True),
+        "]": yaml.SequenceEndEvent(),
+    }
+    yield from (yaml.StreamStartEvent(), yaml.DocumentStartEvent())
+    for token in _JSON_TOKEN.finditer(text):
+        yield brackets.get(token[0]) or _scalar_event(token[0])
+    yield from (yaml.DocumentEndEvent(), yaml.StreamEndEvent())
 
 
-def _scalar_event(value: str | bool | None):
-    if type(value) is not str:
-        return yaml.ScalarEvent(None, None, (True, False), scalar_json(value))
+def _scalar_event(token: str):
+    if not token.startswith('"'):
+        return yaml.ScalarEvent(None, None, (True, False), token)
+    value = json.loads(token) if "\\" in token else token[1:-1]
     style = None if _PLAIN_STRING.match(value) and value.isprintable() else '"'
     return yaml.ScalarEvent(None, None, (True, True), value, style=style)

@@ -2,6 +2,7 @@
 
 import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.types import DataType, StructType
 _INPUT_BYTES_PER_BATCH = 1 << 20
 _OUTPUT_BYTES_PER_BATCH = 4 << 20
 _BYTES_PER_ROW = 256
+_ROWS_PER_CHUNK = 512
 
 
 def convert_cells(convert: Callable, result_type: str, *columns: Column | str) -> Column:
@@ -54,34 +56,92 @@ def convert_cells(convert: Callable, result_type: str, *columns: Column | str) -
 
 
 def expand_cells(
-    rows: DataFrame, key: Sequence[str], column: str, expand: Callable[..., Iterable[tuple]], result_columns: str
+    rows: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    expand: Callable[..., Iterable[tuple]],
+    result_columns: str,
 ) -> DataFrame:
-    """The ``key`` of each row with every tuple that ``expand`` yields for its cell in ``column``.
+    """The ``key`` of each row with every tuple that ``expand`` yields for its cells in ``columns``.
 
     The tuples leave in small batches as they are made, so one cell may give far more than a cell can hold.
     """
     fields = StructType.fromDDL(result_columns)
     arrow_type = to_arrow_type(fields)
 
-    def as_batch(keys: pa.RecordBatch, owners: list[int], results: list[tuple]) -> pa.RecordBatch:
-        columns = [*keys.take(pa.array(owners, pa.int32())).columns, *pa.array(results, arrow_type).flatten()]
-        return pa.record_batch(columns, [*key, *fields.names])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, owners, results, size = batch.select(key), [], [], 0
-            for owner, cell in enumerate(batch[column]):
-                for result in expand(cell.as_py()):
-                    owners.append(owner)
-                    results.append(result)
-                    size += _BYTES_PER_ROW + sum(len(value) for value in result if isinstance(value, (str, bytes)))
-                    if size >= _OUTPUT_BYTES_PER_BATCH:
-                        yield as_batch(keys, owners, results)
-                        owners, results, size = [], [], 0
-            yield as_batch(keys, owners, results)
+            cells = ([cell.as_py() for cell in row] for row in zip(*batch.select(columns).columns))
+            for owners, results in _output_chunks((owner, expand(*row)) for owner, row in enumerate(cells)):
+                keys = batch.select(key).take(pa.array(owners, pa.int32()))
+                yield pa.record_batch([*keys.columns, *pa.array(results, arrow_type).flatten()], [*key, *fields.names])
+
+    run.__name__ = expand.__name__.lstrip("_")
+    return rows.select(*key, *columns).mapInArrow(run, StructType([*rows.select(*key).schema.toNullable(), *fields]))
+
+
+def expand_groups(
+    heads: DataFrame,
+    members: DataFrame,
+    key: Sequence[str],
+    expand: Callable[..., Iterable[tuple]],
+    result_columns: str,
+    order: Sequence[Column] = (),
+) -> DataFrame:
+    """Like :func:`expand_cells`, for a document that has any number of rows to be worked into it.
+
+    Each key has one row in ``heads``. ``expand`` gets its other cells, and then an iterator over the key's
+    ``members`` as dicts. Spark sorts those by ``order``, where they are the struct ``member``, and they are streamed.
+    """
+    fields, key_fields = StructType.fromDDL(result_columns), heads.select(*key).schema.toNullable()
+    arrow_types = to_arrow_type(key_fields), to_arrow_type(fields)
+
+    def expand_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterable[tuple]]]:
+        chunks = (batch.slice(at, _ROWS_PER_CHUNK) for batch in batches for at in range(0, len(batch), _ROWS_PER_CHUNK))
+        for owner, rows in groupby((row for chunk in chunks for row in chunk.to_pylist()), lambda row: row["key"]):
+            yield owner, expand(*next(rows)["head"].values(), (row["member"] for row in rows))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _output_chunks(expand_each(batches)):
+            keys, results = map(pa.array, chunk, arrow_types)
+            yield pa.record_batch([*keys.flatten(), *results.flatten()], [*key, *fields.names])
+
+    def boxed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct(*key).alias("key"), F.struct(*rows.drop(*key).columns).alias(name))
 
     run.__name__ = expand.__name__.lstrip("_")
-    return rows.select(*key, column).mapInArrow(run, StructType([*rows.select(*key).schema.toNullable(), *fields]))
+    return (
+        boxed(heads, "head")
+        .unionByName(boxed(members, "member"), allowMissingColumns=True)
+        .repartition("key")
+        .sortWithinPartitions("key", F.isnull("head"), *order)
+        .mapInArrow(run, StructType([*key_fields, *fields]))
+    )
+
+
+def _output_chunks(expansions: Iterable[tuple[object, Iterable[tuple]]]) -> Iterator[tuple[list, list[tuple]]]:
+    """From (owner, its results) to lists of the results, a few megabytes at a time, with the owner of each."""
+    owners, results, size = [], [], 0
+    for owner, expansion in expansions:
+        for result in expansion:
+            owners.append(owner)
+            results.append(result)
+            size += _BYTES_PER_ROW + _text_size(result)
+            if size >= _OUTPUT_BYTES_PER_BATCH:
+                yield owners, results
+                owners, results, size = [], [], 0
+    if results:
+        yield owners, results
+
+
+def _text_size(values: Iterable) -> int:
+    size = 0
+    for value in values:
+        if type(value) is str or type(value) is bytes:
+            size += len(value)
+        elif type(value) is list:
+            size += sum(map(_text_size, value))
+    return size
 
 
 def _distinct_chunks(batch: pa.StructArray) -> Iterator[tuple[dict, list[int]]]:

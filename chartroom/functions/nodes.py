@@ -1,62 +1,73 @@
-"""YAML and JSON documents as arrays of nodes, and the expressions that work on them.
+"""YAML and JSON documents as rows of nodes, and the expressions that work on them.
 
-Python only parses. A document reaches Spark as its nodes in canonical order, parents first:
+Python only parses. A document reaches Spark as its nodes, described by some of these columns:
 
 ``address``
     The node's RFC 6901 pointer, with array indexes marked: ``/hosts/~#0``. The mark cannot occur
     in an escaped key, so an address also tells which ancestors are arrays.
 ``json``
     The node and everything under it as canonical JSON.
+``summary``
+    The same if it is short, and otherwise its first character and a hash of the subtree.
 ``children``
-    For containers, each child's key or index with its ``json``; null for scalars.
+    For containers, a map from each child's key or index to its text; null for scalars.
+
+A few hundred bytes of YAML can hold millions of nodes through aliases. So the nodes of values are streamed, and no row
+holds a large subtree. Only a schema, which is JSON and has no aliases, comes as one array.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+import re
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartroom.formats.json_text import canonical_json, check_json_form, quote, read_json, scalar_json
-from chartroom.formats.trees import CELL_BYTES, Step, Tree, sorted_keys, walk
+from chartroom.formats.dialects import ECMASCRIPT
+from chartroom.formats.json_text import HASH_MARK, canonical_json, check_json_form, read_json, scalar_json, summarise
+from chartroom.formats.matching import Pattern, read_pattern
+from chartroom.formats.trees import CELL_BYTES, Step, Tree, nested_bytes, sorted_keys, walk
 from chartroom.formats.yaml_text import json_as_yaml, read_mapping
 from chartroom.functions.cells import convert_cells
+from chartroom.functions.patterns import PATTERN
 
 INDEX_MARK = "~#"
-NODES = "array<struct<address: string, json: string, children: map<string, string>>>"
-
+# The longest JSON that is its own summary.
+SUMMARY_CHARS = 1024
 
-def yaml_nodes(text: Column | str) -> Column:
-    """The nodes of a YAML mapping; null if the text is anything else or has no JSON form."""
-    return convert_cells(_yaml_nodes, NODES, text)["value"]
 
+def schema_nodes(text: Column | str) -> Column:
+    """The (address, json, children, patterns) of each node of a JSON object; null if the text is anything else.
 
-def json_nodes(text: Column | str) -> Column:
-    """The nodes of a JSON object; null if the text is anything else."""
-    return convert_cells(_json_nodes, NODES, text)["value"]
+    ``patterns`` has the one of a ``pattern``, and those of the keys of ``patternProperties``; null where invalid.
+    """
+    node = f"struct<address: string, json: string, children: map<string, string>, patterns: array<{PATTERN}>>"
+    return convert_cells(_read_schema, f"array<{node}>", text)["value"]
 
 
 def json_members(text: Column | str) -> Column:
     """The (key, json) of each member of a JSON object, in canonical order and form; null for any other text."""
 
     def read_members(cell: str | None) -> list[tuple[str, str]]:
-        tree = _read_object(cell)
+        tree = read_object(cell)
         return [(key, canonical_json(tree[key])) for key in sorted_keys(tree)]
 
     return convert_cells(read_members, "array<struct<key: string, json: string>>", text)["value"]
 
 
-def json_at(text: Column | str, pointers: Sequence[str]) -> Column:
-    """The canonical JSON at each pointer of a YAML mapping, or null for nothing or null; null if it is invalid."""
-    paths = [[step.replace("~1", "/").replace("~0", "~") for step in each.split("/")] for each in pointers]
+def json_at(text: Column | str, pointers: Column) -> Column:
+    """The canonical JSON at each of an array of pointers into a YAML mapping, or null for nothing or null.
 
-    def read_settings(cell: str | None) -> list[str | None]:
-        root = read_mapping(cell)
-        check_json_form(root)
-        nodes = (reduce(_child, path, {"": root}) for path in paths)
-        return [None if node is None else canonical_json(node) for node in nodes]
+    The whole is null if the document is invalid. Only the nodes that are asked for are written out.
+    """
 
-    return convert_cells(read_settings, "array<string>", text)["value"]
+    def read_settings(cell: str | None, pointers_json: str) -> list[str | None]:
+        root = read_values(cell)
+        found = (None if each is None else json_under(root, each) for each in json.loads(pointers_json))
+        return [None if each == "null" else each for each in found]
+
+    return convert_cells(read_settings, "array<string>", text, F.to_json(pointers))["value"]
 
 
 def json_to_yaml(text: Column | str) -> Column:
@@ -64,9 +75,9 @@ def json_to_yaml(text: Column | str) -> Column:
     return convert_cells(json_as_yaml, "string", text)["value"]
 
 
-def node_type(json: Column) -> Column:
-    """The JSON type of a canonical text: object, array, string, boolean, null or number."""
-    first = F.substring(json, 1, 1)
+def node_type(text: Column) -> Column:
+    """The JSON type of a canonical text or a summary: object, array, string, boolean, null or number."""
+    first = F.substring(text, 1, 1)
     return (
         F.when(first == "{", "object")
         .when(first == "[", "array")
@@ -113,51 +124,59 @@ def steps(address: Column) -> Column:
     return F.transform(F.regexp_extract_all(address, F.lit("/([^/]*)"), 1), step)
 
 
-def json_by_pointer(nodes: Column) -> Column:
-    """A document as a map from each node's pointer to its canonical JSON."""
-    return F.map_from_entries(
-        F.transform(nodes, lambda node: F.struct(pointer(node["address"]), node["json"]))
-    )
-
+def read_values(text: str | None) -> dict:
+    """The tree of a YAML mapping that has a JSON form. Raises ``ValueError`` for any other text."""
+    root = read_mapping(text)
+    check_json_form(root)
+    return root
 
-def with_json_at(items: Column, document: Column, name: str) -> Column:
-    """Give each struct of an array the JSON at its ``path`` in a :func:`json_by_pointer`, as field ``name``.
-
-    The paths must be distinct. They are paired by hash, since each lookup in a map would scan it.
-    """
-    by_path = F.map_from_entries(F.transform(items, lambda item: F.struct(item["path"], item)))
-    paired = F.map_zip_with(by_path, document, lambda _, item, json: item.withField(name, json))
-    return F.array_compact(F.map_values(paired))
 
+def read_object(text: str | None) -> dict:
+    """The tree of a JSON object. Raises ``ValueError`` for any other text."""
+    tree = read_json(text or "")
+    if not isinstance(tree, dict):
+        raise ValueError("not a JSON object")
+    return tree
 
-def differences(old_nodes: Column, new_nodes: Column) -> Column:
-    """The highest nodes at which two documents differ; null if either document is.
 
-    Gives ``array<struct<address, op, old_json, new_json>>`` with op 'add', 'remove' or 'replace'.
-    Containers that both documents have are paired by hash, then their children, so the work is
-    linear in the size of the documents and needs no shuffle.
-    """
+def json_under(root: dict, path: str) -> str | None:
+    """The canonical JSON at a pointer, or None if nothing is there."""
+    try:
+        return canonical_json(reduce(_child, path.split("/"), {"": root}))
+    except LookupError:
+        return None
+
+
+def stream_subtrees(root: dict, limit: int) -> Iterator[tuple]:
+    """(address, json, children) of each node. Where a container or a child exceeds ``limit``, its hash stands in."""
+    summaries, pending = summarise(root, limit), [("", root)]
+    while pending:
+        address, node = pending.pop()
+        if type(node) is dict or type(node) is list:
+            members = _members(node)
+            yield address, summaries[id(node)], [(str(step), summaries[id(child)]) for step, child in members]
+            pending += [(address + _step(step), child) for step, child in reversed(members)]
+        else:
+            summary = summaries[id(node)]
+            yield address, scalar_json(node) if summary[-1] == HASH_MARK else summary, None
 
-    def changed_children(prefix: Column, old_children: Column, new_children: Column) -> Column:
-        def change(key: Column, old: Column, new: Column) -> Column:
-            openers = F.concat(F.substring(old, 1, 1), F.substring(new, 1, 1))
-            op = (
-                F.when(old.isNull(), "add")
-                .when(new.isNull(), "remove")
-                .when((old != new) & ~openers.isin("{{", "[["), "replace")
-            )
-            found = F.struct(
-                F.concat(prefix, escape_key(key)).alias("address"),
-                op.alias("op"),
-                old.alias("old_json"),
-                new.alias("new_json"),
-            )
-            return F.when(op.isNotNull(), found)
 
-        return F.array_compact(F.map_values(F.map_zip_with(old_children, new_children, change)))
+def stream_summaries(root: dict, folds: bool) -> Iterator[tuple]:
+    """(parent's address, address, summary, is_folded) of each node. The root has no parent.
 
-    paired = F.map_zip_with(_containers(old_nodes), _containers(new_nodes), changed_children)
-    return F.flatten(F.array_compact(F.map_values(paired)))
+    With ``folds``, a long container is entered only once. At its other aliases it ``is_folded``, and has no children.
+    """
+    summaries, entered, pending = summarise(root, SUMMARY_CHARS), set(), [("", root)]
+    yield None, "", summaries[id(root)], False
+    while pending:
+        parent, container = pending.pop()
+        for step, node in _members(container):
+            address, summary, is_folded = parent + _step(step), summaries[id(node)], id(node) in entered
+            yield parent, address, summary, is_folded
+            if summary[0] in "{[" and not is_folded:
+                pending.append((address, node))
+                if folds and summary[-1] == HASH_MARK:
+                    entered.add(id(node))
 
 
 def stream_nodes(text: str | None) -> Iterator[tuple]:
@@ -191,60 +210,34 @@ def _step(step: Step) -> str:
     return "" if step is None else f"/{INDEX_MARK}{step}"
 
 
-def _child(node: Tree, step: str) -> Tree:
-    if isinstance(node, list):
-        node = {str(index): item for index, item in enumerate(node)}
-    return node.get(step) if isinstance(node, dict) else None
+def _members(container: dict | list) -> list[tuple[Step, Tree]]:
+    return list(container.items() if type(container) is dict else enumerate(container))
 
 
-def _containers(nodes: Column) -> Column:
-    """Each container's children, keyed by what their addresses start with."""
-
-    def entry(node: Column) -> Column:
-        separator = F.when(node["json"].startswith("["), "/" + INDEX_MARK).otherwise("/")
-        return F.struct(F.concat(node["address"], separator), node["children"])
-
-    containers = F.filter(nodes, lambda node: node["children"].isNotNull())
-    return F.map_from_entries(F.transform(containers, entry))
-
-
-def _yaml_nodes(text: str | None) -> list[tuple]:
-    return _flatten(read_mapping(text))
-
-
-def _json_nodes(text: str | None) -> list[tuple]:
-    return _flatten(_read_object(text))
-
-
-def _read_object(text: str | None) -> dict:
-    tree = read_json(text or "")
-    if not isinstance(tree, dict):
-        raise ValueError("not a JSON object")
-    return tree
-
-
-def _flatten(root: dict) -> list[tuple]:
-    nodes, enclosing, size = [], [], 0
-    parent, siblings = "", []
-    for step, node, ends in walk(root):
-        if not ends:
-            enclosing.append((len(nodes), parent, siblings))
-            nodes.append(None)
-            parent, siblings = parent + _step(step), []
-            continue
-        if isinstance(node, (dict, list)):
-            if isinstance(node, dict):
-                json = "{" + ",".join([f"{quote(key)}:{child}" for key, child in siblings]) + "}"
-            else:
-                json = "[" + ",".join([child for _, child in siblings]) + "]"
-            size += 2 * len(json) + len(parent) * len(siblings)
-            if size > CELL_BYTES:
-                raise ValueError("the nodes are more than one cell can hold")
-            finished = parent, json, siblings
-            place, parent, siblings = enclosing.pop()
-            nodes[place] = finished
-        else:
-            json = scalar_json(node)
-            nodes.append((parent + _step(step), json, None))
-        siblings.append((str(step), json))
-    return nodes
+def _child(node: Tree, step: str) -> Tree:
+    if isinstance(node, dict):
+        return node[step.replace("~1", "/").replace("~0", "~")]
+    if isinstance(node, list) and re.fullmatch("0|[1-9][0-9]{0,18}", step):
+        return node[int(step)]
+    raise LookupError(step)
+
+
+def _read_schema(text: str | None) -> list[tuple]:
+    root = read_object(text)
+    if nested_bytes(root) > CELL_BYTES:
+        raise ValueError("the nodes are more than one cell can hold")
+    return [(*node, _patterns_of(*node)) for node in stream_subtrees(root, CELL_BYTES)]
+
+
+def _patterns_of(address: str, text: str, children: list | None) -> list[Pattern | None] | None:
+    def attempt(source: str) -> Pattern | None:
+        try:
+            return read_pattern(source, ECMASCRIPT)
+        except ValueError:
+            return None
+
+    if address.endswith("/pattern") and text.startswith('"'):
+        return [attempt(json.loads(text))]
+    if address.endswith("/patternProperties") and text.startswith("{"):
+        return [attempt(key) for key, _ in children]
+    return None

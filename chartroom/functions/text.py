@@ -39,8 +39,3 @@ def trimmed(text: Column | str) -> Column:
 def lossy_utf8(data: Column) -> Column:
     """Bytes read as UTF-8, with U+FFFD in place of invalid sequences."""
     return F.make_valid_utf8(data.cast("string"))
-
-
-def is_regex(pattern: Column | str) -> Column:
-    """Whether ``rlike`` would accept the pattern; an invalid one would otherwise fail the job."""
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()

@@ -1,7 +1,5 @@
 """Importing each chart version's README, default values and schema from its package."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from chartroom.functions.urls import package_url
 from chartroom.keys import CHART, CHART_VERSION
 from chartroom.scaling.keyed import lookup
 from chartroom.sources.indexes import answered
-from chartroom.sources.packages import member_text, with_members
+from chartroom.sources.packages import ROW_FILE_BYTES, member_texts
 
 # The columns of ``chart_files`` and the files, under the chart's folder, that fill them.
 IMPORTED_FILES = {
@@ -44,23 +42,17 @@ def pending_files(charts: DataFrame, chart_files: DataFrame) -> DataFrame:
     )
 
 
-def import_files(pending: DataFrame, downloads: DataFrame) -> DataFrame:
+def import_files(pending: DataFrame, downloads: DataFrame, max_bytes: int = ROW_FILE_BYTES) -> DataFrame:
     """Every pending version with the files of its package, or the ``problem`` that prevented it.
 
     Only packages that a pending version points at are opened, and mirrors share one opening.
+    The three files become one row, so together they may have ``max_bytes``.
     """
     package_key = ["url", "chart_name"]
     wanted = pending.select(*package_key).distinct()
     packages = lookup(wanted, downloads.where(answered()).select("url", "content"), ["url"], "inner")
-    file_names = "|".join(map(re.escape, IMPORTED_FILES.values()))
-    files = with_members(packages, rf"(?i)/({file_names})\Z").select(
-        *package_key,
-        "problem",
-        *(
-            member_text("members", F.concat("chart_name", F.lit(f"/{file_name}"))).alias(column)
-            for column, file_name in IMPORTED_FILES.items()
-        ),
-    )
+    paths = {column: F.concat("chart_name", F.lit(f"/{file_name}")) for column, file_name in IMPORTED_FILES.items()}
+    files = member_texts(packages, package_key, paths, max_bytes)
     problem = (
         F.when(F.col("url").isNull(), "no package URL")
         .when(F.col("readme").isNull(), "download failed")
@@ -75,7 +67,7 @@ def imported_files(imports: DataFrame) -> DataFrame:
 
 
 def failed_imports(imports: DataFrame) -> DataFrame:
-    """The pending versions whose package was missing or corrupt. The next sync tries them again."""
+    """The pending versions whose package was missing, corrupt or too large. The next sync tries them again."""
     return imports.where(F.col("problem").isNotNull()).select(*CHART_VERSION, "url", "problem")
 
 

@@ -4,14 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.functions.json_objects import json_number, json_string
-from chartroom.functions.nodes import (
-    INDEX_MARK,
-    dotted_to_pointer,
-    json_by_pointer,
-    node_type,
-    with_json_at,
-    yaml_nodes,
-)
+from chartroom.functions.nodes import INDEX_MARK, dotted_to_pointer, json_at, node_type
 from chartroom.functions.text import is_true
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.parallelism import rebalance, spread
@@ -41,21 +34,24 @@ def form_fields(rules: DataFrame) -> DataFrame:
 
 
 def form_params(requests: DataFrame, fields: DataFrame) -> DataFrame:
-    """Each request's form fields with their current value, whether they are hidden, and slider."""
+    """Each request's form fields with their current value, whether they are hidden, and slider.
+
+    Of a request's values, only the nodes that its form shows or is switched by are written out.
+    """
     forms = fields.groupBy("schema_id").agg(F.collect_list(F.struct(fields.drop("schema_id").columns)).alias("form"))
     with_values = requests.where(F.col("values_yaml") != "").select("op_id", "schema_id", "values_yaml")
 
-    def filled(field: Column) -> Column:
-        current = F.nullif(field["current"], F.lit("null"))
-        hidden = is_true(F.try_element_at("values", field["hidden_by"]) == field["hidden_at"])
+    def filled(field: Column, place: Column) -> Column:
+        current, switch = F.get("values", place), F.get("values", F.size("form") + place)
+        hidden = is_true(switch == field["hidden_at"])
         return field.withField("value_json", F.coalesce(current, field["default"])).withField("hidden", hidden)
 
     amount = F.nullifzero(F.regexp_replace("value_json", "[^0-9.]", "").try_cast("double"))
     return (
         spread(rebalance(lookup(with_values, forms, ["schema_id"], "inner")))
-        .withColumn("values", json_by_pointer(yaml_nodes("values_yaml")))
+        .withColumn("values", json_at("values_yaml", F.concat("form.path", "form.hidden_by")))
         .where(F.col("values").isNotNull())
-        .select("op_id", F.inline(F.transform(with_json_at(F.col("form"), F.col("values"), "current"), filled)))
+        .select("op_id", F.inline(F.transform("form", filled)))
         .select(
             "op_id",
             "path",

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from chartroom.functions.assertions import FORMATS, violation_path, with_violation_message
 from chartroom.functions.json_objects import json_string, to_json_string
 from chartroom.functions.nodes import INDEX_MARK, escape_key, pointer
-from chartroom.functions.patterns import from_ecma, may_overflow, with_matching_texts
+from chartroom.functions.patterns import with_matches
 from chartroom.functions.text import is_blank, is_true, or_empty
-from chartroom.operators.validation import document_nodes, is_schema_root
+from chartroom.operators.validation import demands_of, document_nodes, is_schema_root, values_to_check
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.parallelism import side_by_side
 from chartroom.scaling.scratch import materialize
@@ -38,8 +38,10 @@ def check_all_keywords(documents: DataFrame, key: Sequence[str], keywords: DataF
     """Like :func:`~chartroom.operators.validation.check_values`, given all ``schema_keywords``.
 
     References within a schema are followed, by pointer or ``$id``. One that leads elsewhere is a violation.
+    So is a pattern that runs out of time, under whatever gates: a ``not`` cannot turn it into a pass.
     """
-    parsed = [_with_siblings(keywords), document_nodes(documents, key)]
+    demands = demands_of(keywords)
+    parsed = [_with_siblings(keywords), document_nodes(values_to_check(documents, key), key, demands)]
     keywords, nodes = side_by_side(documents.sparkSession, materialize, parsed)
 
     readable = keywords.where(is_schema_root()).select("schema_id", "location").distinct()
@@ -47,9 +49,9 @@ def check_all_keywords(documents: DataFrame, key: Sequence[str], keywords: DataF
     unreadable = F.col("address").isNull() | F.col("location").isNull()
     unchecked = F.when(F.col("skipped"), "skipped").when(unreadable, "unreadable")
 
-    can_overflow = may_overflow(keywords, "regex")
-    visits = _all_visits(roots.where(unchecked.isNull()), key, materialize(_links(keywords)), nodes, can_overflow)
-    violations = _through_gates(visits, _failures(visits, key, keywords, can_overflow), key)
+    may_be_open = demands.has_costly_pattern
+    visits = _all_visits(roots.where(unchecked.isNull()), key, materialize(_links(keywords)), nodes, may_be_open)
+    violations = _through_gates(visits, _failures(visits, key, keywords, may_be_open), key)
     return roots.select(*key, unchecked.alias("unchecked")).unionByName(violations, allowMissingColumns=True)
 
 
@@ -61,12 +63,12 @@ def unchecked_formats(keywords: DataFrame) -> DataFrame:
 
 
 def _all_visits(
-    roots: DataFrame, key: Sequence[str], links: DataFrame, nodes: DataFrame, can_overflow: bool
+    roots: DataFrame, key: Sequence[str], links: DataFrame, nodes: DataFrame, may_be_open: bool
 ) -> DataFrame:
     """Go down from the roots, level by level.
 
     ``seen`` lists the subschemas passed since the visit last moved to another node. ``dead_end`` is
-    the keyword that led it to a subschema that no value can satisfy.
+    the keyword that led it to a subschema that no value can satisfy, or 'pattern' if its key ran out of time.
     """
     start = {
         "trail": F.array().cast(_TRAIL),
@@ -74,7 +76,7 @@ def _all_visits(
         "dead_end": F.lit(None).cast("string"),
     }
     levels = [roots.select(*key, "schema_id", "address", "json", "children", "location").withColumns(start)]
-    while not (deeper := materialize(_descend(levels[-1], key, links, nodes, can_overflow))).isEmpty():
+    while not (deeper := materialize(_descend(levels[-1], key, links, nodes, may_be_open))).isEmpty():
         levels.append(deeper)
     return reduce(DataFrame.unionByName, levels)
 
@@ -97,8 +99,8 @@ def _with_siblings(keywords: DataFrame) -> DataFrame:
     def sibling(condition: Column, value: Column) -> Column:
         return F.max(F.when(condition, value)).over(Window.partitionBy("schema_id", "location"))
 
-    def names_beside_additional(wanted: str) -> Column:
-        return F.when(keyword == "additionalProperties", F.coalesce(sibling(keyword == wanted, names), F.array()))
+    def beside_additional(wanted: str, array: Column) -> Column:
+        return F.when(keyword == "additionalProperties", F.coalesce(sibling(keyword == wanted, array), F.array()))
 
     is_reference = (keyword == "$ref") & argument.startswith('"')
     # {"dependencies": {"a": ["b"]}} means the same as {"dependencies": {"a": {"required": ["b"]}}}.
@@ -109,8 +111,8 @@ def _with_siblings(keywords: DataFrame) -> DataFrame:
             "keyword": F.when(is_dependency, "required").otherwise(keyword),
             # Beside a reference, all other keywords are ignored.
             "usable": F.col("usable") & (is_reference | sibling(is_reference, argument).isNull()),
-            "declared": names_beside_additional("properties"),
-            "patterns": F.array_compact(F.transform(names_beside_additional("patternProperties"), from_ecma)),
+            "declared": beside_additional("properties", names),
+            "patterns": F.coalesce(beside_additional("patternProperties", F.array_compact("patterns")), "patterns"),
             "n_positional": sibling((keyword == "items") & argument.startswith("["), F.size(names)),
         }
     )
@@ -127,9 +129,10 @@ def _links(keywords: DataFrame) -> DataFrame:
     listed = (
         sources.where(has_many)
         .withColumn("target", _child_address(address, argument, F.lit("")))
-        .select("*", F.explode("members").alias("name", "subschema"))
-        .withColumn("patterns", F.when(via == "patternProperties", F.array_compact(F.array(from_ecma(F.col("name"))))))
+        .select("*", F.posexplode("members").alias("place", "name", "subschema"))
+        .withColumn("patterns", F.array_compact(F.slice("patterns", F.col("place") + 1, 1)))
         .withColumn("target", F.concat("target", escape_key(F.col("name"))))
+        .drop("place")
     )
     destinations = keywords.select(
         "schema_id",
@@ -182,7 +185,7 @@ def _with_pointer(references: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def _descend(
-    visits: DataFrame, key: Sequence[str], links: DataFrame, nodes: DataFrame, can_overflow: bool
+    visits: DataFrame, key: Sequence[str], links: DataFrame, nodes: DataFrame, may_be_open: bool
 ) -> DataFrame:
     """The visits that these ones lead to."""
     via, child = F.col("via"), F.col("child")
@@ -190,8 +193,14 @@ def _descend(
     gate = F.when(via.isin("if", "then", "else"), "if").when(via.isin("anyOf", "oneOf", "not", "contains"), via)
     branch = F.struct("address", "location", gate.alias("gate"), F.coalesce(child, "name").alias("branch"))
     linked = lookup(_probes(visits.drop("dead_end")), links, ["schema_id", "location", "probe"], "inner")
+    keys = F.map_keys("children")
+    by_verdict = {
+        "matching_keys": F.filter(keys, lambda _, place: ~F.get("found", place).eqNullSafe(False)),
+        "undecided_keys": F.filter(keys, lambda _, place: F.isnotnull("found") & F.get("found", place).isNull()),
+    }
     moves = (
-        with_matching_texts(linked, "matching_keys", F.map_keys("children"), F.col("patterns"), can_overflow)
+        with_matches(linked, "found", keys, F.col("patterns"), may_be_open)
+        .withColumns(by_verdict)
         .withColumn("child", F.explode(_selected_children()))
         # References can form a circle without ever reaching a deeper node.
         .where(~(stays & is_true(F.array_contains("seen", F.col("target")))))
@@ -201,6 +210,7 @@ def _descend(
                 "json": F.when(stays, F.col("json")).when(via == "propertyNames", to_json_string(child)),
                 "children": F.when(stays, F.col("children")),
                 "location": F.col("target"),
+                "dead_end": F.when(F.array_contains("undecided_keys", child), "pattern").otherwise(F.col("dead_end")),
                 "trail": F.when(gate.isNull(), F.col("trail")).otherwise(F.array_append("trail", branch)),
                 "seen": F.array_append(F.when(stays, F.col("seen")).otherwise(F.array()), F.col("target")),
             }
@@ -256,16 +266,25 @@ def _selected_children() -> Column:
     )
 
 
-def _failures(visits: DataFrame, key: Sequence[str], keywords: DataFrame, can_overflow: bool) -> DataFrame:
-    """The assertions that visits break, whatever gates they are under."""
-    assertions = keywords.where("usable").select("schema_id", "location", "keyword", "argument", "members", "regex")
+def _failures(visits: DataFrame, key: Sequence[str], keywords: DataFrame, may_be_open: bool) -> DataFrame:
+    """The assertions that visits break, whatever gates they are under. An undecided one is under none."""
+
+    def trail_unless(is_undecided: Column) -> Column:
+        return F.when(is_undecided, F.array()).otherwise(F.col("trail")).alias("trail")
+
+    assertions = keywords.where("usable").select("schema_id", "location", "keyword", "argument", "members", "patterns")
     pairs = lookup(visits, assertions, ["schema_id", "location"], "inner")
-    broken = with_violation_message(pairs, can_overflow).select(
-        *key, "trail", violation_path().alias("path"), "keyword", "message"
+    broken = with_violation_message(pairs, may_be_open).select(
+        *key, trail_unless(F.col("is_undecided")), violation_path().alias("path"), "keyword", "message"
+    )
+    is_undecided = F.col("dead_end") == "pattern"
+    refusal = (
+        F.when(is_undecided, "has a name that could not be checked in time")
+        .when(F.col("location").isNull(), "refers to an unavailable schema")
+        .otherwise("is not allowed")
     )
-    refusal = F.when(F.col("location").isNull(), "refers to an unavailable schema").otherwise("is not allowed")
     refused = visits.where(F.col("dead_end").isNotNull()).select(
-        *key, "trail", pointer(F.col("address")), "dead_end", refusal
+        *key, trail_unless(is_undecided), pointer(F.col("address")), "dead_end", refusal
     )
     return materialize(broken.where(F.col("message").isNotNull()).union(refused))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartroom.formats.json_text import scalar_text
 from chartroom.formats.yaml_text import read_mapping
 from chartroom.functions.cells import convert_cells
-from chartroom.functions.nodes import yaml_nodes
+from chartroom.functions.nodes import json_at
 from chartroom.functions.text import is_blank, non_empty
 from chartroom.keys import CHART_VERSION
 from chartroom.scaling.keyed import lookup
@@ -53,7 +53,7 @@ def _loaded(packages: DataFrame) -> DataFrame:
     identity = convert_cells(_read_identity, _IDENTITY, chart_file)["value"]
     return (
         with_members(digested, _DEFINING_FILES)
-        .withColumns({"identity": identity, "defaults": yaml_nodes(values_file)})
+        .withColumns({"identity": identity, "defaults": json_at(values_file, F.array().cast("array<string>"))})
         .select("url", "package_digest", "identity.*", problem.alias("problem"))
     )
 

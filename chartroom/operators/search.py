@@ -5,15 +5,21 @@ rarest three-character pieces of which every match must contain one. An equi-joi
 the candidates, and only they are tested with the pattern itself (after R. Cox, "Regular Expression
 Matching with a Trigram Index"). A pattern that promises no trigram has to be tested on its whole
 scope. It goes to the charts, a block at a time, so that only its matches are shuffled.
+
+Patterns that are proved cheap for every text of the catalog are tested in the JVM. The others get tasks of their own,
+where each runs against a clock, so that a hostile one holds up nothing but itself.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.formats.dialects import PERL
+from chartroom.formats.matching import ANY_LENGTH
 from chartroom.functions.charts import latest, mirror_key
-from chartroom.functions.patterns import from_perl, may_overflow, with_matching_texts
+from chartroom.functions.patterns import as_pattern, with_matches
 from chartroom.functions.text import is_blank, or_empty
 from chartroom.keys import CHART
 from chartroom.operators.listings import hide_mirrors
@@ -35,34 +41,48 @@ _LITERAL_TOKEN = r"(?s)^(?:\\[^A-Za-z0-9]|[^\\.^$|])\z"
 _GAP, _OR = "\n", "\r"
 
 
-def search_charts(charts: DataFrame, requests: DataFrame, show_duplicates: bool = False) -> DataFrame:
+class Searches(NamedTuple):
+    """The ``answers`` to some searches, and those that ``failed``: (pattern, scope, outcome, problem)."""
+
+    answers: DataFrame
+    failed: DataFrame
+
+
+def search_charts(charts: DataFrame, requests: DataFrame, show_duplicates: bool = False) -> Searches:
     """The charts that each distinct (pattern, scope) of the requests finds.
 
-    Patterns are case-sensitive and unanchored. They are tried on the chart's name, description and
-    repository name, and on each keyword, source and maintainer name. Invalid ones find nothing.
+    Patterns are Perl-style, case-sensitive and unanchored. They are tried on the chart's name, description and
+    repository name, and on each keyword, source and maintainer name. An 'invalid' one finds nothing.
+
+    A search is 'abandoned' if its pattern could not be decided in time for some chart. What it found so far would
+    mislead, and so would no row, so its answer is a single row without a chart.
     """
-    scope = F.when(is_blank("repo_name"), "").otherwise(_repo_scope())
-    searches = materialize(
-        requests.select(or_empty("pattern").alias("pattern"), scope.alias("scope"))
-        .distinct()
-        .withColumn("regex", from_perl(F.col("pattern")))
-        .where(F.col("regex").isNotNull())
-        .withColumn("trigrams", required_trigrams(F.col("regex")))
-    )
+    searches = materialize(_read_searches(requests))
+    invalid = searches.where(F.col("problem").isNotNull()).select(*SEARCH, F.lit("invalid").alias("outcome"), "problem")
     described = charts.select(
         *CHART,
         mirror_key().alias("latest_digest"),
         latest("version").alias("latest_version"),
         _searchable_texts().alias("texts"),
     )
-    is_indexable = F.col("trigrams").isNotNull()
-    pairs = _pairs_by_trigram(described, searches.where(is_indexable)).unionByName(
-        _pairs_by_scope(described, searches.where(~is_indexable).drop("trigrams"))
-    )
-    tested = with_matching_texts(pairs, "found", F.col("texts"), F.array("regex"), may_overflow(searches, "regex"))
-    matches = tested.where(F.size("found") > 0).drop("texts", "regex", "found")
-    shown = matches.distinct() if show_duplicates else hide_mirrors(matches, within=SEARCH)
-    return shown.select(*SEARCH, *CHART, "latest_version")
+    postings, safe_length = _postings(described, searches), F.col("regex.safe_length")
+
+    def shown(tested: DataFrame) -> DataFrame:
+        matches = tested.where("is_match").drop("is_match")
+        kept = matches.distinct() if show_duplicates else hide_mirrors(matches, within=SEARCH)
+        return kept.select(*SEARCH, *CHART, "latest_version")
+
+    longest_text, least_safe_length = _extreme_lengths(described, searches)
+    cheap = _tested(_pairs(described, postings, searches.where(safe_length >= longest_text)), may_be_open=False)
+    if least_safe_length >= longest_text:
+        return Searches(shown(cheap), invalid)
+
+    costly = materialize(_tested(_pairs(described, postings, searches.where(safe_length < longest_text)), True))
+    chart = F.concat_ws("/", *CHART)
+    problem = F.concat(F.lit("ran out of time on the chart "), F.min(chart)).alias("problem")
+    abandoned = costly.where(F.isnull("is_match")).groupBy(*SEARCH).agg(F.lit("abandoned").alias("outcome"), problem)
+    answers = shown(cheap.unionByName(lookup(costly, abandoned, SEARCH, "left_anti")))
+    return Searches(answers.unionByName(abandoned.select(*SEARCH), allowMissingColumns=True), invalid.union(abandoned))
 
 
 def required_trigrams(pattern: Column) -> Column:
@@ -92,14 +112,49 @@ def filter_by_name(entries: DataFrame, texts: Sequence[str], column: str = "name
     return entries.select(F.explode(contained).alias("filter_text"), "*")
 
 
-def _pairs_by_trigram(described: DataFrame, searches: DataFrame) -> DataFrame:
+def _read_searches(requests: DataFrame) -> DataFrame:
+    """Each distinct search with its ``regex`` and the ``trigrams`` of that, or the ``problem`` with its pattern."""
+    scope = F.when(is_blank("repo_name"), "").otherwise(_repo_scope())
+    return (
+        requests.select(or_empty("pattern").alias("pattern"), scope.alias("scope"))
+        .distinct()
+        .withColumn("reading", as_pattern("pattern", PERL))
+        .select(*SEARCH, F.col("reading.value").alias("regex"), F.col("reading.error").alias("problem"))
+        .withColumn("trigrams", required_trigrams(F.col("regex.regex")))
+    )
+
+
+def _extreme_lengths(described: DataFrame, searches: DataFrame) -> tuple[int, int]:
+    """The length of the longest text, and the least safe length of any pattern."""
+    texts = described.select(F.array_max(F.transform("texts", F.length)).alias("length"))
+    both = texts.unionByName(searches.select("regex.safe_length"), allowMissingColumns=True)
+    return both.agg(F.zeroifnull(F.max("length")), F.coalesce(F.min("safe_length"), F.lit(ANY_LENGTH))).first()
+
+
+def _tested(pairs: DataFrame, may_be_open: bool) -> DataFrame:
+    """The pairs that match, and with a null ``is_match`` those that ran out of time."""
+    tested = with_matches(pairs, "found", F.col("texts"), F.array("regex"), may_be_open, gives_up=True)
+    is_match = F.exists("found", lambda found: found).alias("is_match")
+    return tested.select(*SEARCH, *CHART, "latest_digest", "latest_version", is_match).where("is_match IS NOT FALSE")
+
+
+def _pairs(described: DataFrame, postings: DataFrame, searches: DataFrame) -> DataFrame:
+    unindexed = searches.where(F.col("trigrams").isNull()).select(*SEARCH, "regex")
+    return _pairs_by_trigram(described, postings, searches).unionByName(_pairs_by_scope(described, unindexed))
+
+
+def _postings(described: DataFrame, searches: DataFrame) -> DataFrame:
+    """The charts that hold each trigram that any search asks for."""
+    postings = spread(described).select(*CHART, F.explode(_trigrams(F.array_join("texts", _GAP))).alias("trigram"))
+    wanted = searches.select(F.explode(F.flatten("trigrams")).alias("trigram")).distinct()
+    return materialize(postings.join(wanted, "trigram", "left_semi"))
+
+
+def _pairs_by_trigram(described: DataFrame, postings: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search with the charts in its scope that hold the rarest trigram of one of its alternatives."""
     options = searches.select(*SEARCH, "regex", F.posexplode("trigrams").alias("alternative", "trigram"))
-    options = options.withColumn("trigram", F.explode("trigram"))
-    postings = spread(described).select(*CHART, F.explode(_trigrams(F.array_join("texts", _GAP))).alias("trigram"))
-    postings = materialize(postings.join(options.select("trigram").distinct(), "trigram", "left_semi"))
     rarest = (
-        lookup(options, postings.groupBy("trigram").count(), ["trigram"])
+        lookup(options.withColumn("trigram", F.explode("trigram")), postings.groupBy("trigram").count(), ["trigram"])
         .groupBy(*SEARCH, "regex", "alternative")
         .agg(F.min_by("trigram", F.struct(F.zeroifnull("count"), "trigram")).alias("trigram"))
     )

@@ -6,17 +6,20 @@ like any other table, and applied with a join.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.formats.yaml_text import read_mapping
+from chartroom.functions.cells import expand_cells
 from chartroom.functions.json_objects import json_number
-from chartroom.functions.nodes import shape, yaml_nodes
+from chartroom.functions.nodes import SUMMARY_CHARS, shape, stream_subtrees
 from chartroom.functions.versions import is_stable
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.parallelism import spread
@@ -38,26 +41,33 @@ _NAME_COLUMNS = ("subject", "namespace", "repo_name", "chart_name")
 def upgrade_examples(upgrades: DataFrame) -> DataFrame:
     """(op_id, requested_at, failed, features), using only what is known before an upgrade runs."""
 
-    def setting_features(node: Column) -> Column:
-        setting, number = shape(node["address"]), json_number(node["json"])
-        exact = F.concat(setting, F.lit("="), node["json"])
-        sizes = [F.when(number >= limit, F.concat(setting, F.lit(f">={limit}"))) for limit in _NUMBER_THRESHOLDS]
-        return F.when(number.isNull(), F.array(exact)).otherwise(F.array(exact, *sizes))
-
+    def stream_settings(text: str | None) -> Iterator[tuple]:
+        """The scalars, and then one row for the request itself, whose address is null if the values are invalid."""
+        try:
+            yield from (node[:2] for node in stream_subtrees(read_mapping(text), SUMMARY_CHARS) if node[2] is None)
+            yield "", None
+        except ValueError:
+            yield None, None
+
+    setting, number = shape(F.col("address")), json_number(F.col("json"))
+    setting_features = F.array(
+        F.concat(setting, F.lit("="), "json"),
+        *(F.when(number >= limit, F.concat(setting, F.lit(f">={limit}"))) for limit in _NUMBER_THRESHOLDS),
+    )
     request_features = F.array(
         *(F.concat(F.lit(f"{name}="), name) for name in _NAME_COLUMNS),
         F.when((F.col("version") != "") & ~is_stable(F.col("version")), "unstable version"),
-        F.when(F.col("nodes").isNull(), "invalid values"),
+        F.when(F.col("address").isNull(), "invalid values"),
     )
-    scalars = F.filter(F.coalesce("nodes", F.array()), lambda node: node["children"].isNull())
-    features = F.array_compact(F.array_union(request_features, F.flatten(F.transform(scalars, setting_features))))
-    failed = (~F.col("succeeded")).alias("failed")
-    known = upgrades.select("op_id", "requested_at", failed, *_NAME_COLUMNS, "version", "values_yaml")
+    features = F.array_compact(F.when(F.col("json").isNull(), request_features).otherwise(setting_features))
+    example = ["op_id", "requested_at", "failed"]
+    carried = [*example, *_NAME_COLUMNS, "version"]
+    known = spread(upgrades.withColumn("failed", ~F.col("succeeded")).select(*carried, "values_yaml"))
     return (
-        spread(known)
-        .withColumn("nodes", yaml_nodes("values_yaml"))
-        .withColumn("features", F.transform(features, lambda text: F.xxhash64(text)))
-        .select("op_id", "requested_at", "failed", "features")
+        expand_cells(known, carried, ["values_yaml"], stream_settings, "address string, json string")
+        .select(*example, F.explode(features).alias("feature"))
+        .groupBy(*example)
+        .agg(F.collect_set(F.xxhash64("feature")).alias("features"))
     )
 
 

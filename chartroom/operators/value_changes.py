@@ -1,23 +1,28 @@
 """Changes to configuration values: making them, finding them, and carrying them over to an upgrade."""
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.formats.edits import apply_edit, common_line_count
-from chartroom.formats.json_text import canonical_json, check_json_form, read_json
-from chartroom.formats.yaml_text import read_mapping
-from chartroom.functions.cells import convert_cells
-from chartroom.functions.nodes import differences, json_by_pointer, pointer, steps, with_json_at, yaml_nodes
+from chartroom.formats.edits import Edit, common_line_count, edited, sensible_edits
+from chartroom.formats.json_text import canonical_json
+from chartroom.formats.trees import Verbatim
+from chartroom.functions.cells import convert_cells, expand_groups
+from chartroom.functions.nodes import json_under, pointer, read_values, steps
 from chartroom.functions.text import non_empty, or_empty
 from chartroom.keys import CHART, CHART_VERSION, RELEASE
+from chartroom.operators.differences import differences
 from chartroom.operators.releases import current_revisions
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.parallelism import rebalance, spread
 from chartroom.scaling.scratch import materialize
 
+# Many releases share their defaults, so a task keeps the trees of about this much text.
+_REMEMBERED_CHARS = 1 << 18
+
 
 def patched_json(text: Column | str, edits: Column | str) -> Column:
     """A YAML document after a list of (op, path, value_json) edits, as canonical JSON.
@@ -43,65 +48,49 @@ def with_baseline(requests: DataFrame, releases: DataFrame, chart_files: DataFra
         *RELEASE, F.lit("upgrade").alias("action"), non_empty("config").alias("deployed")
     )
     defaults = chart_files.select(*CHART_VERSION, F.col("values_yaml").alias("defaults"))
-    pairs = lookup(lookup(requests, deployed, [*RELEASE, "action"]), defaults, CHART_VERSION).select(
+    return lookup(lookup(requests, deployed, [*RELEASE, "action"]), defaults, CHART_VERSION).select(
         "op_id",
         F.when(F.col("deployed").isNotNull(), "deployed").otherwise("defaults").alias("baseline"),
         or_empty(F.coalesce("deployed", "defaults")).alias("old_text"),
         or_empty("values_yaml").alias("new_text"),
     )
-    return rebalance(pairs)
 
 
 def diff_values(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
     """The highest nodes at which ``new_text`` differs from ``old_text``, or one 'invalid' row."""
-    return (
-        spread(pairs.select(*key, "old_text", "new_text"))
-        .select(*key, differences(yaml_nodes("old_text"), yaml_nodes("new_text")).alias("changes"))
-        .withColumn("invalid", F.col("changes").isNull())
-        .select(*key, "invalid", F.inline_outer("changes"))
-        .where(F.col("invalid") | F.col("op").isNotNull())
-        .select(
-            *key,
-            or_empty(pointer(F.col("address"))).alias("path"),
-            F.coalesce("op", F.lit("invalid")).alias("op"),
-            "old_json",
-            "new_json",
-        )
-    )
+    changes = differences(materialize(pairs.select(*key, "old_text", "new_text")), key)
+    return changes.select(*key, _path(), "op", "old_json", "new_json")
 
 
 def diff_lines(pairs: DataFrame) -> DataFrame:
     """Replace ``old_text`` and ``new_text`` by the line counts of a minimal diff between them."""
     counts = "struct<lines_kept int, lines_removed int, lines_added int>"
     return (
-        pairs.withColumn("counts", convert_cells(_count_lines, counts, "old_text", "new_text")["value"])
+        rebalance(pairs)
+        .withColumn("counts", convert_cells(_count_lines, counts, "old_text", "new_text")["value"])
         .select("*", "counts.*")
         .drop("counts", "old_text", "new_text")
     )
 
 
 def rebase_values(outdated: DataFrame, chart_files: DataFrame) -> DataFrame:
-    """Add ``outcome``, ``n_changes`` and ``values_json``: each config moved onto newer defaults.
+    """Add ``outcome``, ``n_changes`` and ``values_json``: each release's config moved onto newer defaults.
 
     A three-way merge: what the user changed in the defaults of ``chart_version``, removals
     included, is replayed on the defaults of ``latest_version``, and the user wins conflicts.
     """
+    releases = _with_defaults(outdated, chart_files)
+    changes = _own_changes(releases, ["new"]).withColumn("steps", steps(F.col("address"))).drop("address")
+    # Removals go first and from the back, so that indexes stay valid.
+    in_turn = [F.when(F.col("member.op") == "remove", F.col("member.steps")).desc_nulls_last(), F.col("member.steps")]
+    merged = _on_new_defaults(releases, changes, _replay, "n_changes int, values_json string", in_turn)
     outcome = (
         F.when(F.col("new_defaults").isNull(), "no_defaults")
-        .when(F.col("edits").isNull() | F.col("merged").isNull(), "invalid")
+        .when(F.col("values_json").isNull(), "invalid")
         .otherwise("ok")
     )
-    return (
-        _by_defaults(_with_defaults(outdated, chart_files))
-        .withColumn("edits", _as_edits(differences(yaml_nodes("old_defaults"), yaml_nodes("config"))))
-        .withColumn("merged", patched_json("new_defaults", "edits"))
-        .select(
-            *outdated.columns,
-            outcome.alias("outcome"),
-            F.when(outcome == "ok", F.size("edits")).alias("n_changes"),
-            F.when(outcome == "ok", F.col("merged")).alias("values_json"),
-        )
-    )
+    rebased = releases.join(merged.hint("merge"), RELEASE, "left")
+    return rebased.select(*outdated.columns, outcome.alias("outcome"), "n_changes", "values_json")
 
 
 def rebase_conflicts(outdated: DataFrame, chart_files: DataFrame) -> DataFrame:
@@ -110,35 +99,33 @@ def rebase_conflicts(outdated: DataFrame, chart_files: DataFrame) -> DataFrame:
     :func:`rebase_values` lets the user win these, so they are what to look at before upgrading.
     A null JSON means that the setting is absent. Releases that cannot be rebased give no rows.
     """
-    own_changes = F.transform(
-        differences(yaml_nodes("old_defaults"), yaml_nodes("config")),
-        lambda change: change.withField("path", pointer(change["address"])),
-    )
-    three_ways = with_json_at(own_changes, json_by_pointer(yaml_nodes("new_defaults")), "new_default_json")
-    old_default, new_default, own = F.col("old_json"), F.col("new_default_json"), F.col("new_json")
-    return (
-        _by_defaults(_with_defaults(outdated, chart_files).where(F.col("new_defaults").isNotNull()))
-        .select(*outdated.columns, F.inline(three_ways))
-        .where(~new_default.eqNullSafe(old_default) & ~new_default.eqNullSafe(own))
-        .select(*outdated.columns, "path", old_default.alias("old_default_json"), new_default, own.alias("user_json"))
-    )
+
+    def three_ways(defaults: dict, changes: Iterator[dict]) -> Iterator[tuple]:
+        for change in changes:
+            yield change["path"], change["old_json"], json_under(defaults, change["path"]), change["new_json"]
+
+    releases = _with_defaults(outdated, chart_files)
+    changes = _own_changes(releases, ["old", "new"]).where(F.col("op") != "invalid")
+    columns = "path string, old_default_json string, new_default_json string, user_json string"
+    by_path = changes.select(*RELEASE, _path(), "old_json", "new_json")
+    settings = _on_new_defaults(releases, by_path, three_ways, columns)
+    is_new_default = F.col("new_default_json").eqNullSafe
+    conflicts = settings.where(~is_new_default(F.col("old_default_json")) & ~is_new_default(F.col("user_json")))
+    return lookup(conflicts, releases.select(outdated.columns), RELEASE)
 
 
 def customised_settings(releases: DataFrame) -> DataFrame:
     """Per chart and setting, how many deployed releases change it, and to what most often."""
     deployed = current_revisions(releases).where(F.col("status") == "DEPLOYED")
-    changes = differences(yaml_nodes("chart_values"), yaml_nodes("config"))
-    # The null element is a row without a path for each valid release; those count the releases.
-    counted = F.array_append(F.filter(changes, lambda change: change["op"] != "remove"), F.lit(None))
-    tallies = materialize(
-        spread(deployed.select("chart_name", "chart_values", "config"))
-        .select("chart_name", F.explode(counted).alias("change"))
-        .groupBy("chart_name", pointer(F.col("change.address")).alias("path"), "change.new_json")
-        .count()
-    )
-    totals = tallies.where(F.col("path").isNull()).select("chart_name", F.col("count").alias("chart_releases"))
+    key = [*RELEASE, "chart_name"]
+    pairs = materialize(deployed.select(*key, "chart_values", "config").toDF(*key, "old_text", "new_text"))
+    changes = differences(pairs, key, ["new"])
+    readable = pairs.join(changes.where(F.col("op") == "invalid"), RELEASE, "left_anti")
+    totals = readable.groupBy("chart_name").agg(F.count("*").alias("chart_releases"))
     settings = (
-        tallies.where(F.col("path").isNotNull())
+        changes.where(F.col("op").isin("add", "replace"))
+        .groupBy("chart_name", _path(), "new_json")
+        .count()
         .groupBy("chart_name", "path")
         .agg(
             F.sum("count").alias("n_releases"),
@@ -156,44 +143,55 @@ def _with_defaults(outdated: DataFrame, chart_files: DataFrame) -> DataFrame:
     for version, defaults in (("chart_version", "old_defaults"), ("latest_version", "new_defaults")):
         files = chart_files.select(*CHART, F.col("version").alias(version), F.col("values_yaml").alias(defaults))
         outdated = lookup(outdated, files, [*CHART, version])
-    return rebalance(outdated)
+    return materialize(outdated)
 
 
-def _by_defaults(rows: DataFrame) -> DataFrame:
-    """Put each task's releases of one chart version side by side, where equal defaults are parsed only once."""
-    return spread(rows).sortWithinPartitions(F.xxhash64("old_defaults", "new_defaults"))
+def _own_changes(releases: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """What the config changes in the old defaults, for the releases that have new ones."""
+    pairs = releases.dropna(subset="new_defaults").select(*RELEASE, "old_defaults", "config")
+    return differences(pairs.toDF(*RELEASE, "old_text", "new_text"), RELEASE, sides)
 
 
-def _as_edits(changes: Column) -> Column:
-    """Differences as edits: removals from the back, so that indexes stay valid, then the rest."""
+def _on_new_defaults(
+    releases: DataFrame, changes: DataFrame, work: Callable, result_columns: str, order: Sequence[Column] = ()
+) -> DataFrame:
+    """The tuples that ``work`` yields for each release's new defaults, if they are valid, and its streamed changes."""
+    parsed: dict[str, dict | None] = {}
 
-    def edit(change: Column, place: Column) -> Column:
-        is_removal = change["op"] == "remove"
-        return F.struct(
-            F.when(is_removal, -place - 1).otherwise(place).alias("turn"),
-            F.when(is_removal, "delete").otherwise("set").alias("op"),
-            change["steps"]["key"].alias("path"),
-            change["new_json"].alias("value_json"),
-        )
+    def with_parsed_defaults(text: str, own_changes: Iterator[dict]) -> Iterator[tuple]:
+        if text not in parsed:
+            if sum(map(len, parsed)) > _REMEMBERED_CHARS:
+                parsed.clear()
+            try:
+                parsed[text] = read_values(text)
+            except ValueError:
+                parsed[text] = None
+        if parsed[text] is not None:
+            yield from work(parsed[text], own_changes)
 
-    by_path = F.transform(
-        changes,
-        lambda change: F.struct(
-            steps(change["address"]).alias("steps"), change["op"].alias("op"), change["new_json"].alias("new_json")
-        ),
-    )
-    return F.sort_array(F.transform(F.sort_array(by_path), edit))
+    defaults = releases.select(*RELEASE, "new_defaults").dropna(subset="new_defaults")
+    return expand_groups(defaults, changes, RELEASE, with_parsed_defaults, result_columns, order)
+
+
+def _replay(defaults: dict, changes: Iterator[dict]) -> Iterator[tuple]:
+    ops = Counter()
+
+    def as_edit(change: dict) -> Edit:
+        ops[change["op"]] += 1
+        path, text = [step["key"] for step in change["steps"]] or [""], change["new_json"]
+        return Edit("set" if text else "delete", path, None if text in (None, "null") else Verbatim(text))
+
+    merged = edited(defaults, map(as_edit, changes))
+    if not ops["invalid"]:
+        yield ops.total(), canonical_json(merged)
+
+
+def _path() -> Column:
+    return pointer(F.col("address")).alias("path")
 
 
 def _patch(text: str | None, edits_json: str | None) -> str:
-    document = read_mapping(text)
-    check_json_form(document)
-    if "&" in (text or ""):
-        # An alias is the same object as its anchor, and an edit must change only one of them.
-        document = read_json(canonical_json(document))
-    for edit in filter(None, json.loads(edits_json or "[]")):
-        apply_edit(document, edit.get("op"), edit.get("path"), edit.get("value_json"))
-    return canonical_json(document)
+    return canonical_json(edited(read_values(text), sensible_edits(json.loads(edits_json or "[]"))))
 
 
 def _count_lines(old_text: str, new_text: str) -> tuple[int, int, int]:

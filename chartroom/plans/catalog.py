@@ -55,10 +55,19 @@ def answer_list_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return listings.answer_list_requests(charts, logged_requests(requests, "list"))
 
 
-def search_charts(spark: SparkSession, input_dir: str, *, show_duplicates: bool = False) -> DataFrame:
-    """Run every distinct logged regular-expression search over the catalog."""
-    charts, requests = read_tables(spark, input_dir, "charts", "catalog_requests")
-    return search.search_charts(charts, requests.where(F.col("action") == "search"), show_duplicates)
+def search_charts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, show_duplicates: bool = False
+) -> DataFrame:
+    """Run every distinct logged regular-expression search over the catalog.
+
+    Publishes the report as ``search_charts``, and ``failed_searches``: the patterns that are invalid, and those that
+    were abandoned because they backtrack without end. In the report, each of the latter has one row without a chart.
+    """
+    with Workspace(spark, input_dir, output_dir) as space:
+        requests = space.read_input("catalog_requests").where(F.col("action") == "search")
+        searches = search.search_charts(space.read_input("charts"), requests, show_duplicates)
+        space.write(search_charts=searches.answers, failed_searches=searches.failed)
+    return space.read("search_charts")
 
 
 def find_charts(spark: SparkSession, input_dir: str, *, show_duplicates: bool = False) -> DataFrame:

@@ -1,7 +1,7 @@
 """Chart packages: from downloaded archives to their files."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from hashlib import sha256
 from itertools import chain
 
@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.formats.archives import CHUNK_BYTES, stream_members
+from chartroom.formats.trees import CELL_BYTES
 from chartroom.functions.cells import convert_cells, expand_cells
 from chartroom.functions.text import lossy_utf8, or_empty
 from chartroom.scaling.parallelism import spread
 
+# Files of this size together are sure to fit into one row as text, where an invalid byte becomes three.
+ROW_FILE_BYTES = CELL_BYTES // 3
+
 _MEMBERS = "array<struct<path: string, content: binary>>"
 _MEMBER_ROW = """
     ordinal int, path string, size_bytes bigint, sha256 string, error boolean, chunk int, content binary, problem string
@@ -29,12 +33,19 @@ def with_members(packages: DataFrame, path_pattern: str = "") -> DataFrame:
     """Replace ``content`` by ``members``, the (path, content) of the archive's regular files.
 
     Only files whose path contains the regular expression ``path_pattern`` are held, so the others
-    may be of any size. A corrupt package has null ``members`` and says why in ``problem``.
+    may be of any size. A package that is corrupt, or whose wanted files fit into no row, has null
+    ``members`` and says why in ``problem``.
     """
     wanted = re.compile(path_pattern)
 
     def unpack(content: bytes | None) -> list[tuple[str, bytes]]:
-        return [(path, b"".join(chunks)) for path, chunks in stream_members(content) if wanted.search(path)]
+        members, total = [], 0
+        for path, size, chunks in stream_members(content):
+            if wanted.search(path):
+                total += size
+                _check_size(path, total, ROW_FILE_BYTES)
+                members.append((path, b"".join(chunks)))
+        return members
 
     return (
         spread(packages)
@@ -44,12 +55,37 @@ def with_members(packages: DataFrame, path_pattern: str = "") -> DataFrame:
     )
 
 
+def member_texts(
+    packages: DataFrame, key: Sequence[str], paths: Mapping[str, Column], max_bytes: int = ROW_FILE_BYTES
+) -> DataFrame:
+    """Per unique ``key``, a column for each of ``paths`` with the text of that file, or else the ``problem``.
+
+    The last member with the path in any letter case counts, and a missing one is ''. The files are handed to Spark
+    in chunks and put together there, so a Python worker holds none of them whole. Their headers are checked
+    first: if they have over ``max_bytes`` together, the package has a problem, and nothing of it is read.
+    """
+
+    def wanted_chunks(content: bytes | None, wanted: list[str]) -> Iterator[tuple]:
+        try:
+            yield None, None, None, None
+            yield from ((*chunk, None) for chunk in _last_matches(content, wanted, max_bytes))
+        except ValueError as error:
+            yield None, None, None, str(error)
+
+    asked = spread(packages.select(*key, "content", F.array(*paths.values()).alias("paths")))
+    columns = "file int, chunk int, bytes binary, problem string"
+    whole = "listagg(bytes) WITHIN GROUP (ORDER BY chunk) FILTER (WHERE file = {})"
+    texts = (or_empty(lossy_utf8(F.expr(whole.format(place)))).alias(name) for place, name in enumerate(paths))
+    chunks = expand_cells(asked, key, ["content", "paths"], wanted_chunks, columns)
+    return chunks.repartition(*key).groupBy(*key).agg(*texts, F.max("problem").alias("problem"))
+
+
 def package_members(packages: DataFrame) -> DataFrame:
     """The files of each package, and one ``error`` row per corrupt package.
 
     A file's ``content`` comes in rows of at most 4 MiB, numbered by ``chunk`` from 0, so it may be of any size.
     """
-    return expand_cells(spread(packages), ["url"], "content", _member_rows, _MEMBER_ROW)
+    return expand_cells(spread(packages), ["url"], ["content"], _member_rows, _MEMBER_ROW)
 
 
 def package_folder(members: Column | str) -> Column:
@@ -63,6 +99,27 @@ def member_text(members: Column | str, path: Column) -> Column:
     return or_empty(lossy_utf8(F.try_element_at(matches, F.lit(-1))["content"]))
 
 
+def _last_matches(content: bytes | None, wanted: list[str], max_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    """(place in ``wanted``, number, bytes) of each chunk. A file of more than one takes a second pass."""
+    places, last = {path.lower(): place for place, path in enumerate(wanted)}, {}
+    for ordinal, (path, size, chunks) in enumerate(stream_members(content)):
+        if path.lower() in places:
+            last[places[path.lower()]] = size, path, ordinal, b"".join(chunks) if size <= CHUNK_BYTES else None
+    if last:
+        _check_size(max(last.values())[1], sum(size for size, *_ in last.values()), max_bytes)
+
+    yield from ((place, 0, held) for place, (*_, held) in last.items() if held is not None)
+    large = {ordinal: place for place, (*_, ordinal, held) in last.items() if held is None}
+    for ordinal, member in enumerate(stream_members(content) if large else ()):
+        if ordinal in large:
+            yield from ((large[ordinal], number, chunk) for number, chunk in enumerate(member.chunks))
+
+
+def _check_size(path: str, total: int, max_bytes: int) -> None:
+    if total > max_bytes:
+        raise ValueError(f"files too large: with {path} they have {total} bytes, and a row takes {max_bytes}")
+
+
 def _member_rows(content: bytes | None) -> Iterator[tuple]:
     """No row may leave before the package has proved whole, so one too large to hold meanwhile is read twice."""
     try:
@@ -70,7 +127,7 @@ def _member_rows(content: bytes | None) -> Iterator[tuple]:
     except ValueError as error:
         yield -1, None, None, None, True, 0, None, str(error)
         return
-    contents = held if held is not None else (chunks for _, chunks in stream_members(content))
+    contents = held if held is not None else (member.chunks for member in stream_members(content))
     for ordinal, (file, chunks) in enumerate(zip(files, map(iter, contents))):
         for number, chunk in enumerate(chain([next(chunks, b"")], chunks)):
             yield ordinal, *file, False, number, chunk, None
@@ -79,7 +136,7 @@ def _member_rows(content: bytes | None) -> Iterator[tuple]:
 def _describe_members(content: bytes | None) -> tuple[list[tuple[str, int, str]], list[Iterable[bytes]] | None]:
     """The path, size and SHA-256 of each file, and their chunks if all together fit into one."""
     files, held, total = [], [], 0
-    for path, chunks in stream_members(content):
+    for path, _, chunks in stream_members(content):
         digest, before = sha256(), total
         held.append([])
         for chunk in chunks:

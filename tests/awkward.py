@@ -30,13 +30,19 @@ def package(*members: tuple[str, str | bytes | None]) -> bytes:
     return gzip.compress(plain.getvalue(), mtime=0)
 
 
-def padded_package(mebibytes: int, *members: tuple[str, str]) -> bytes:
+def padded_package(mebibytes: int, *members: tuple[str, str], path: str = "web/padding") -> bytes:
     """A package that starts with a file of that many zeros, made of joined gzip streams to save memory."""
-    padding = tarfile.TarInfo("web/padding")
+    padding = tarfile.TarInfo(path)
     padding.size = mebibytes << 20
     return gzip.compress(padding.tobuf()) + gzip.compress(bytes(1 << 20)) * mebibytes + package(*members)
 
 
+def nested_aliases(levels: int, leaf: str = "1") -> str:
+    """YAML whose key ``l<n>`` expands to 10 ** (n + 1) leaves."""
+    items = [leaf, *(f"*l{level}" for level in range(levels - 1))]
+    return "".join(f"l{level}: &l{level} [{','.join([item] * 10)}]\n" for level, item in enumerate(items))
+
+
 def png(width: int, height: int, pixel: bytes = b"\x20\x60\xc0\xff") -> bytes:
     """An image of one RGBA colour."""
 

@@ -13,12 +13,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from chartroom.formats.archives import stream_members
-from chartroom.formats.edits import apply_edit, common_line_count
+from chartroom.formats.edits import common_line_count, edited, sensible_edits
 from chartroom.formats.images import read_image_header
-from chartroom.formats.json_text import _loads_inside_out, canonical_json, read_json
-from chartroom.formats.yaml_text import read_documents, read_mapping, write_yaml
-from chartroom.functions.nodes import stream_nodes
-from tests.awkward import package, padded_package, png
+from chartroom.formats.json_text import _loads_inside_out, canonical_json, read_json, summarise
+from chartroom.formats.yaml_text import canonical_as_yaml, json_as_yaml, read_documents, read_mapping
+from chartroom.functions.nodes import stream_nodes, stream_subtrees, stream_summaries
+from tests.awkward import nested_aliases, package, padded_package, png
 from tests.bruteforce import documents, values
 
 scalars = st.none() | st.booleans() | st.text() | st.floats(allow_nan=False, allow_infinity=False)
@@ -113,7 +113,7 @@ def test_no_document_is_too_deep(depth):
 
 def test_deep_yaml_is_written_and_read():
     text = '{"a":' * 1_100 + "1" + "}" * 1_100
-    assert canonical_json(read_mapping(write_yaml(read_json(text)))) == text
+    assert canonical_json(read_mapping(json_as_yaml(text))) == text
 
 
 @given(trees)
@@ -141,7 +141,7 @@ def test_canonical_json_agrees_with_another_implementation(tree):
 
 @given(st.dictionaries(st.text(), trees, max_size=3))
 def test_written_yaml_reads_back(tree):
-    written = write_yaml(read_json(json.dumps(tree)))
+    written = json_as_yaml(json.dumps(tree))
     assert documents.canonical(documents.load_values(written)) == documents.canonical(tree)
     assert canonical_json(read_mapping(written)) == documents.canonical(tree)
 
@@ -149,9 +149,36 @@ def test_written_yaml_reads_back(tree):
 @given(st.dictionaries(few_keys, small_trees), st.lists(edits, max_size=5))
 def test_edits_agree_with_a_recursive_definition(tree, changes):
     document = read_json(json.dumps(tree))
-    for change in changes:
-        apply_edit(document, **change)
-    assert canonical_json(document) == documents.canonical(values.patched(tree, changes))
+    result = edited(document, sensible_edits(changes))
+    assert canonical_json(result) == documents.canonical(values.patched(tree, changes))
+    assert canonical_json(document) == documents.canonical(tree)
+
+
+@given(st.lists(small_trees, max_size=12), st.integers(0, 12))
+def test_summaries_are_equal_exactly_where_the_subtrees_are(subtrees, limit):
+    root = read_json(json.dumps({"all": subtrees}))
+    summaries = summarise(root, limit)
+    pairs = {(canonical_json(node), summaries[id(node)]) for node in root["all"]}
+    assert len(pairs) == len(dict(pairs)) == len({summary for _, summary in pairs})
+    assert all((text == summary) == (len(text) <= limit) for text, summary in pairs)
+
+
+def test_ten_million_aliased_nodes_are_compared_checked_and_edited_without_being_held():
+    root = read_mapping(nested_aliases(7))
+    change = {"op": "set", "path": ["l6", *"9999999"], "value_json": "2"}
+
+    def edit_one_alias():
+        text = canonical_json(edited(root, sensible_edits([change])))
+        assert text.endswith("1,2]]]]]]]}") and text.count(",2") == 1 and len(text) > 24_000_000
+
+    assert sum(1 for _ in stream_summaries(root, folds=True)) < 2000
+    assert peak_memory(lambda: all(islice(stream_subtrees(root, 1024), 50_000))) < 200_000
+    assert peak_memory(edit_one_alias) < 40_000_000
+
+
+def test_yaml_is_written_in_memory_that_follows_its_text():
+    text = json.dumps({"a": ["ab"] * 100_000}, separators=(",", ":"))
+    assert peak_memory(lambda: canonical_as_yaml(text)) < 6 * len(text)
 
 
 @given(st.lists(few_keys, max_size=80), st.lists(few_keys, max_size=80))
@@ -182,7 +209,7 @@ def test_a_large_member_is_read_in_bounded_memory():
     content = padded_package(128, ("web/README.md", "hello"))
 
     def read_everything():
-        assert [sum(map(len, chunks)) for _, chunks in stream_members(content)] == [128 << 20, 5]
+        assert [sum(map(len, member.chunks)) for member in stream_members(content)] == [128 << 20, 5]
 
     assert peak_memory(read_everything) < 32 << 20
 

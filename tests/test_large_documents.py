@@ -6,10 +6,12 @@ from hashlib import sha256
 import pytest
 
 from chartroom.jobs import JOBS
+from chartroom.operators import values
+from chartroom.operators.value_changes import diff_values
 from chartroom.sources.tables import read_table
 from tests import awkward
 from tests.expected import expected_rows
-from tests.support import assert_same_rows, column, records, write_tables
+from tests.support import assert_same_rows, column, frame, records, write_tables
 
 N_ENTRIES = 4000
 
@@ -85,6 +87,78 @@ def test_many_aliases_and_deep_nesting_are_flattened_and_compared(spark, tmp_pat
     assert_same_rows(JOBS["diff_values"](spark, folder), [(op_id, "/c", "add", None, "1") for op_id in (4, 7)])
 
 
+@pytest.fixture(scope="module")
+def aliased_dir(spark, tmp_path_factory):
+    """A few hundred bytes that expand to twelve million nodes, as the deployed config and in a request."""
+    nested = awkward.nested_aliases(7)
+    schema = json.dumps({"properties": {"size": {"form": True}, "l0": {"form": True}}})
+    tables = {
+        "chart_files": [
+            awkward.files("a/main", "web", "1.0.0", values="size: 1"),
+            awkward.files("a/main", "web", "2.0.0", values="size: 1\ntag: new", schema=schema),
+        ],
+        "releases": [awkward.revision("a/shop", 1, config=nested + "size: 2")],
+        "release_ops": [awkward.operation("upgrade", "a/shop", op_id=1, values_yaml=nested + "size: 3")],
+    }
+    return write_tables(tmp_path_factory.mktemp("aliased"), **(awkward.TABLES | tables))
+
+
+def expanded(level: int, leaf: str = "1") -> str:
+    return f"[{','.join([expanded(level - 1, leaf) if level else leaf] * 10)}]"
+
+
+def test_equal_aliased_subtrees_are_neither_expanded_nor_shown(spark, aliased_dir):
+    assert_same_rows(JOBS["diff_values"](spark, aliased_dir), [(1, "/size", "replace", "2", "3")])
+    fields = JOBS["form_params"](spark, aliased_dir).select("path", "value_json")
+    assert_same_rows(fields, [("/size", "3"), ("/l0", expanded(0))])
+
+
+def test_aliased_subtrees_are_carried_over_whole(spark, aliased_dir):
+    text = "{" + "".join(f'"l{level}":{expanded(level)},' for level in range(7)) + '"size":2,"tag":"new"}'
+    rebased = JOBS["rebase_values"](spark, aliased_dir).selectExpr("n_changes", "sha2(values_json, 256)")
+    assert_same_rows(rebased, [(8, sha256(text.encode()).hexdigest())])
+
+
+def test_a_difference_inside_an_aliased_subtree_is_found_at_every_alias(spark):
+    block = "x" * 2000
+    old, new = (f"a: &a {{text: {block}, n: {n}}}\nb: [*a, *a]" for n in (1, 2))
+    pairs = [(1, old, new), (2, old, old.replace("*a]", "5]")), (3, f"t: {block}", f"t: {block}y"), (4, old, "[")]
+    expected = [
+        *((1, f"{path}/n", "replace", "1", "2") for path in ("/a", "/b/0", "/b/1")),
+        (2, "/b/1", "replace", f'{{"n":1,"text":"{block}"}}', "5"),
+        (3, "/t", "replace", f'"{block}"', f'"{block}y"'),
+        (4, "", "invalid", None, None),
+    ]
+    assert_same_rows(diff_values(frame(spark, "id int, old_text string, new_text string", pairs), ["id"]), expected)
+
+
+@pytest.mark.parametrize("nodes_per_piece", [1, 7])
+def test_a_document_renders_alike_wherever_its_pieces_end(spark, monkeypatch, nodes_per_piece):
+    monkeypatch.setattr(values, "NODES_PER_PIECE", nodes_per_piece)
+    text = f'{{"a":{expanded(2)},"b":[[],{{}},[[{{"c":null}}]],"]"],"d":{{}}}}'
+    nodes = values.flatten_values(frame(spark, "id int, text string", [(1, text), (2, "[")]), ["id"], "text")
+    assert_same_rows(values.render_values(nodes, ["id"]).select("id", "values_json"), [(1, text), (2, None)])
+
+
+def test_a_readme_of_gibibytes_fails_only_its_own_package(spark, tmp_path):
+    packages = {
+        "huge": awkward.padded_package(2100, path="web/README.md"),
+        "replaced": awkward.padded_package(800, ("WEB/readme.md", "short"), path="web/README.md"),
+        "chunked": awkward.package(("web/README.md", "a" + "é" * (5 << 20) + "z")),
+    }
+    folder = write_tables(
+        tmp_path,
+        charts=[awkward.chart("a/main", "web", *(awkward.version(name, url=f"{name}.tgz") for name in packages))],
+        downloads=[(f"{awkward.REPO_URL}{name}.tgz", 200, None, content) for name, content in packages.items()],
+        chart_files=[],
+    )
+    imported = JOBS["sync_chart_files"](spark, folder, folder)
+    readmes = imported.selectExpr("version", "length(readme)", "replace(readme, 'é')")
+    assert_same_rows(readmes, [("replaced", 5, "short"), ("chunked", (5 << 20) + 2, "az")])
+    (failure,) = records(read_table(spark, folder, "failed_packages"))
+    assert failure["version"] == "huge" and f"web/README.md they have {2100 << 20} bytes" in failure["problem"]
+
+
 def test_a_package_of_over_a_gibibyte_gives_its_readme(spark, tmp_path):
     folder = write_tables(
         tmp_path,

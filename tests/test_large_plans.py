@@ -1,6 +1,10 @@
 """Jobs under the plans that large data gets: nothing broadcast, hot partitions split, joined rows evened out."""
 
+import re
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chartroom.jobs import JOBS
 from chartroom.scaling import parallelism
@@ -13,22 +17,35 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
-JOBS_THAT_PARSE_AFTER_A_JOIN = ["diff_values", "rebase_values", "form_params", "forbidden_actions"]
+# With the shuffle that comes between the join and the parser.
+JOBS_THAT_PARSE_AFTER_A_JOIN = {
+    **dict.fromkeys(["diff_values", "rebase_values"], r"summarise_nodes.*\n.*\n.*Exchange hashpartitioning\(text_id"),
+    **dict.fromkeys(["form_params", "forbidden_actions"], "REBALANCE"),
+}
 JOBS_WITH_HOT_JOIN_KEYS = ["get_charts", "search_charts", "release_overview", "instance_details", "upgrade_plan"]
 
 
 @pytest.fixture(scope="module")
 def runs(spark, sample_dir, in_background):
+    """Per job its rows, and the plans of all that it wrote or returned."""
+    plans, context = defaultdict(list), spark.sparkContext
+
+    def write_and_record(writer, path, write=DataFrameWriter.parquet):
+        plans[context.getLocalProperty("tested_job")].append(plan_of(writer._df))
+        write(writer, path)
+
     def run(job: str) -> tuple[list[dict], str]:
+        context.setLocalProperty("tested_job", job)
         report = JOBS[job](spark, sample_dir)
-        return records(report), plan_of(report)
+        return records(report), "\n".join([*plans[job], plan_of(report)])
 
     with settings(spark, LARGE_DATA_SETTINGS), pytest.MonkeyPatch.context() as patch:
         patch.setattr(parallelism, "AMPLE_BYTES_PER_CORE", 0)
+        patch.setattr(DataFrameWriter, "parquet", write_and_record)
         yield in_background(run)
 
 
-@pytest.mark.parametrize("job", JOBS_THAT_PARSE_AFTER_A_JOIN + JOBS_WITH_HOT_JOIN_KEYS)
+@pytest.mark.parametrize("job", [*JOBS_THAT_PARSE_AFTER_A_JOIN, *JOBS_WITH_HOT_JOIN_KEYS])
 def test_results_do_not_depend_on_broadcasting(runs, sample_dir, job):
     rows, plan = runs[job].result()
     assert "Broadcast" not in plan
@@ -37,4 +54,4 @@ def test_results_do_not_depend_on_broadcasting(runs, sample_dir, job):
 
 @pytest.mark.parametrize("job", JOBS_THAT_PARSE_AFTER_A_JOIN)
 def test_joined_rows_are_evened_out(runs, job):
-    assert "REBALANCE" in runs[job].result()[1]
+    assert re.search(JOBS_THAT_PARSE_AFTER_A_JOIN[job], runs[job].result()[1])

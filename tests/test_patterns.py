@@ -1,18 +1,41 @@
 """Regular expressions that users wrote, in searches and schemas. The texts are made up for these tests."""
 
 import json
+import random
+import time
+from contextlib import suppress
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from chartroom.functions.patterns import from_ecma, from_perl, is_found
+from chartroom.formats import matching
+from chartroom.formats.dialects import ECMASCRIPT, PERL
+from chartroom.formats.matching import ANY_LENGTH, NO_LENGTH, Matcher, read_pattern
+from chartroom.functions.patterns import as_pattern, is_found, with_matches
 from chartroom.jobs import JOBS
+from chartroom.operators.search import search_charts
+from chartroom.sources.tables import read_table, read_tables
 from tests import awkward
-from tests.support import assert_same_rows, evaluate, plan_of, records, write_tables
+from tests.support import assert_same_rows, column, frame, plan_of, records, write_tables
 
 BASE64 = "^([A-Za-z0-9+/=]|\n)*$"
 LONG_VALUE = "QUJD" * 25_000
+# Characters of one and of two UTF-16 units in turn, which makes Java recurse even in a counted repetition.
+UNEVEN_VALUE = "a😀" * 20_000
+# Only backtracking can run this pattern, and on this text it would take 2 ** 60 steps.
+ENDLESS, TRAP = r"^(a|a)+\1$", "a" * 60 + "?"
 SCHEMA = {
-    "properties": {"bundle": {"pattern": BASE64}, "name": {"pattern": "^[a-z]+$"}},
+    "properties": {
+        "bundle": {"pattern": BASE64},
+        "name": {"pattern": "^[a-z]+$"},
+        "note": {"pattern": "^.{1,65536}$"},
+        "token": {"pattern": r"^\S+$"},
+        "nested": {"pattern": "^(a+)+$"},
+        "twice": {"pattern": ENDLESS},
+        "negated": {"not": {"pattern": ENDLESS}},
+        "keyed": {"not": {"patternProperties": {ENDLESS: False}}},
+    },
     "patternProperties": {"^(Q|U|J|D)+$": {"type": "null"}},
     "additionalProperties": False,
 }
@@ -23,52 +46,122 @@ VALUES = [
     ({"name": "abc\n"}, ["/name pattern"], ["/name pattern"]),
     ({"name": "abc\r"}, ["/name pattern"], ["/name pattern"]),
     ({LONG_VALUE: 1}, [], [f"/{LONG_VALUE} type"]),
+    ({"note": UNEVEN_VALUE, "token": "a\x85b", "twice": "aaa"}, [], []),
+    ({"note": UNEVEN_VALUE * 2}, ["/note pattern"], ["/note pattern"]),
+    ({"token": "a\xa0b"}, ["/token pattern"], ["/token pattern"]),
+    ({"nested": TRAP}, ["/nested pattern"], ["/nested pattern"]),
+    ({"twice": TRAP}, ["/twice pattern"], ["/twice pattern"]),
+    ({"negated": TRAP}, [], ["/negated not", "/negated pattern"]),
+    ({"keyed": {TRAP: 1}}, [], ["/keyed not", f"/keyed/{TRAP} pattern"]),
 ]
+# Parameters come in pages of JSON, where Spark reads no key of that length.
+PARAMETERS = {n: case for n, case in enumerate(VALUES) if LONG_VALUE not in case[0]}
 SEARCHES = {
     r"(\w|\s)*!": ["loud"],
-    r"^(\w|\s)*$": ["loud", "quiet", "web"],
+    r"^(\w|\s)*$": ["loud", "quiet", "trap", "uneven", "web"],
     "[[:upper:]]eb": ["web"],
     "(?P<n>web)": ["web"],
     "{{ name": ["web"],
     "^(word )+\\z": ["quiet"],
     "(web": [],
+    "(?P<chart_name>web)": ["web"],
+    r"(e)v\g1": ["uneven"],
+    "^.{30000,65000}$": ["uneven"],
+    r"^(a+)+\?$": ["trap"],
+    "^(a|aa)+$": [],
+    ENDLESS: [None],
 }
 
 
 @pytest.mark.parametrize(
-    ("translate", "cases"),
+    ("dialect", "cases"),
     [
         (
-            from_perl,
+            PERL,
             [
                 *(("[[:upper:]]eb", "Web", True), ("[[:upper:]]eb", "peb", False), ("^[^[:^digit:]x]$", "7", True)),
                 *(("(?P<n>a)(?P=n)", "aa", True), ("a(?#note)b", "ab", True), ("a{2}", "a{2}", False)),
                 *(("a{", "a{", True), (r"\p{Lu}\x{e9}", "Aé", True), (r"\Q{[\E", "{[", True), (r"\\{", "\\{", True)),
                 *(("[a[]", "[", True), ("[]a]", "]", True), ("[a&&b]", "&", True), ("a$", "a\n", True)),
                 *(("a.b", "a\rb", True), ("(?i)(A|B)+c$", "xabC", True), ("^(a|b)+", "xa", False), ("[a-", "a", None)),
+                *((r"(a)(b)\g{-2}", "aba", True), (r"(?'n'a)\k{n}", "aa", True), (r"(a)\g2", "aa", None)),
+                *(("^(<(a|(?1))>)$", "<<a>>", True), ("^(a)?(?(1)b|c)$", "ac", False), (r"a\Kb\R", "ab\r", True)),
+                *(("a$", "a\n\n", False), ("(?m)a$", "a\nb", True), (r"a$\n", "a\n", True), (r"\h\101", "\xa0A", True)),
+                *((r"\bweb\b", "éweb", True), (r"(?i)[\W]", "k", False), ("(?i)é", "É", True), ("a{2,1}", "a", None)),
             ],
         ),
         (
-            from_ecma,
+            ECMASCRIPT,
             [
                 *(("^a$", "a", True), ("^a$", "a\n", False), (r"[$]\$", "$$", True), ("^(a|b)*$", "ab\r", False)),
                 *(("a.b", "a\rb", False), ("a.b", "a\x85b", True), ("a[^]b", "a\nb", True), ("a[]", "a", False)),
-                *(("^{{.*}}$", "{{x}}", True), ("*", "a", None)),
+                *(("^{{.*}}$", "{{x}}", True), ("*", "a", None), (r"^[\s]$", "﻿", True), (r"[^\S]", "\xa0", True)),
+                *((r"^😀$", "😀", True), (r"[^\uD800-\uDFFF]", "a", True), (r"^(a)?\1b", "b", True)),
+                *((r"\v", "\n", False), (r"[\b]\0", "\b\0", True), (r"\A", "b", False), ("[[:alpha:]]", "b", False)),
             ],
         ),
     ],
 )
-def test_a_pattern_means_what_it_does_in_its_own_dialect(spark, translate, cases):
-    patterns, texts, _ = zip(*cases)
-    found = evaluate(spark, lambda pattern, text: is_found(text, translate(pattern)), patterns, texts)
-    assert list(zip(patterns, texts, found)) == cases
+def test_a_pattern_means_what_it_does_in_its_own_dialect(spark, dialect, cases):
+    rows = frame(spark, "pattern string, text string", [case[:2] for case in cases])
+    read = rows.withColumn("read", as_pattern("pattern", dialect)["value"])
+    tested = with_matches(read, "found", F.array("text"), F.when(F.isnotnull("read"), F.array("read")))
+    assert_same_rows(tested.select("pattern", "text", F.get("found", 0)), cases)
+
+
+def test_the_jvm_gets_only_patterns_of_bounded_stack_and_only_texts_of_bounded_cost():
+    linear = ["", "cache|queue", "^[a-z0-9]([-a-z0-9]*[a-z0-9])?$", r"^\d{1,3}(Mi|Gi)$", "^.*?x"]
+    refused = ["(ab)*", "(a|b){2}", "^.{1,65536}$", "a{2,}", r"(a)\1", "(?=a)", "a?" * 30, "(a|a)" * 30, "a" * 500]
+    assert {read_pattern(text, PERL).safe_length for text in linear} == {ANY_LENGTH}
+    assert {read_pattern(text, PERL).safe_length for text in refused} == {NO_LENGTH}
+    lengths = [read_pattern("a" + ".*b" * loops, PERL).safe_length for loops in (1, 2, 4)]
+    assert ANY_LENGTH > lengths[0] > 1000 > lengths[1] > 20 > lengths[2]
+
+
+def test_the_three_engines_agree(spark):
+    pieces = [*"ab.*+?|()^$]{é😀 ", "{1,2}", "(a|b)", "[^a]", r"\s", r"\S", r"\W", r"\b", r"\n", r"[\w&&-]", r"\0"]
+    chance = random.Random(1)
+    texts = ["".join(chance.choices("aab \n\r\0é😀\xa0&", k=chance.randint(0, 4))) for _ in range(60)]
+    patterns = set()
+    for _ in range(1500):
+        with suppress(ValueError):
+            source = "".join(chance.choices(pieces, k=chance.randint(1, 4)))
+            patterns.add(read_pattern(source, chance.choice([PERL, ECMASCRIPT])))
+    rows = frame(spark, "regex string, safe_length int", sorted(patterns))
+    found = F.transform(F.lit(texts), lambda text: is_found(text, F.struct("regex", "safe_length")))
+    assert sum(pattern.safe_length >= 4 for pattern in patterns) > 500
+    for row in records(rows.withColumn("found", found)):
+        backtracked = [bool(match) for match in map(matching._backtracker(row["regex"]), texts)]
+        assert Matcher().search(row["regex"], pa.array(texts)).to_pylist() == backtracked, row["regex"]
+        assert all(own in (None, other) for own, other in zip(row["found"], backtracked)), row["regex"]
+
+
+def test_allowed_loops_need_no_stack(spark):
+    patterns = [read_pattern(text, ECMASCRIPT) for text in ("^.*$", "^[^b]+$", "^.+?$", r"^\S*$", "^(.*)?$")]
+    found = is_found(F.repeat(F.lit(UNEVEN_VALUE), 25), F.struct("regex", "safe_length"))
+    assert column(frame(spark, "regex string, safe_length int", patterns).select(found.alias("it")), "it") == [True] * 5
+
+
+def test_a_hostile_pattern_costs_its_reserve_once_and_innocent_texts_still_get_their_answer(monkeypatch):
+    monkeypatch.setattr(matching, "RESERVE_SECONDS", 0.3)
+    spelling, texts = read_pattern(ENDLESS, PERL).regex, pa.array([TRAP] * 30 + ["aa", "b"])
+    start = time.process_time()
+    assert Matcher().search(spelling, texts).to_pylist() == [None] * 30 + [True, False]
+    assert Matcher(gives_up=True).search(spelling, texts).null_count == 32
+    assert Matcher().search(read_pattern("((a{999}){999}){999}", PERL).regex, texts).null_count == 32
+    assert time.process_time() - start < 3
 
 
 @pytest.fixture(scope="module")
 def pattern_dir(spark, tmp_path_factory):
     descriptions = {"loud": "word " * 4000 + "!", "quiet": "word " * 1000, "web": "Web 2 {{ name }} server"}
+    descriptions |= {"trap": TRAP, "uneven": UNEVEN_VALUE}
     versions = awkward.version("2.0.0", None, "2"), awkward.version("1.0.0", None, "1")
     texts = [json.dumps(values) for values, _, _ in VALUES]
+    plan = {"metadata": {"name": "plan"}, "spec": {"instanceCreateParameterSchema": SCHEMA}}
+    specs = {n: {"clusterServicePlanRef": {"name": "plan"}, "parameters": case[0]} for n, case in PARAMETERS.items()}
+    instances = [{"metadata": {"name": f"i{n}", "namespace": "a"}, "spec": spec} for n, spec in specs.items()]
+    instance_pages = [(n, "ServiceInstance", json.dumps({"items": [item]})) for n, item in enumerate(instances, 1)]
     tables = {
         "charts": [
             awkward.chart("a/main", name, versions[0] | {"digest": name}, versions[1], description=text)
@@ -80,6 +173,7 @@ def pattern_dir(spark, tmp_path_factory):
             awkward.operation("install", "a/new", op_id=n, values_yaml=text) for n, text in enumerate(texts)
         ],
         "releases": [awkward.revision(f"a/r{n}", 1, config=text) for n, text in enumerate(texts)],
+        "cluster_lists": [(0, "ClusterServicePlan", json.dumps({"items": [plan]})), *instance_pages],
     }
     return write_tables(tmp_path_factory.mktemp("patterns"), **(awkward.TABLES | tables))
 
@@ -95,17 +189,36 @@ def reports(spark, pattern_dir, in_background):
         ("search_charts", ["pattern", "chart_name"], [(text, name) for text in SEARCHES for name in SEARCHES[text]]),
         ("validate_values", ["op_id", "violations"], [(n, case[1]) for n, case in enumerate(VALUES)]),
         ("validate_values_full_schema", ["op_id", "violations"], [(n, case[2]) for n, case in enumerate(VALUES)]),
-        ("admit_release_requests", ["op_id", "code"], [(0, 200), (1, 422), (2, 422), (3, 422), (4, 200)]),
-        ("upgrade_plan", ["release_name", "violations"], [("r0", 0), ("r1", 1), ("r2", 1), ("r3", 1), ("r4", 0)]),
+        ("admit_release_requests", ["op_id", "code"], [(n, 422 if case[1] else 200) for n, case in enumerate(VALUES)]),
+        ("upgrade_plan", ["release_name", "violations"], [(f"r{n}", len(case[1])) for n, case in enumerate(VALUES)]),
+        ("validate_service_parameters", ["name", "violations"], [(f"i{n}", case[1]) for n, case in PARAMETERS.items()]),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_a_repeated_group_on_a_long_text_gets_its_true_answer(reports, job, columns, expected):
+def test_long_texts_and_hostile_patterns_get_their_answers(reports, job, columns, expected):
     assert_same_rows(([row[name] for name in columns] for row in reports[job].result()), expected)
 
 
+def test_searches_that_failed_are_published_with_the_reason(spark, pattern_dir, tmp_path):
+    JOBS["search_charts"](spark, pattern_dir, str(tmp_path))
+    expected = [
+        ("(web", "", "invalid", "missing )"),
+        (ENDLESS, "", "abandoned", "ran out of time on the chart a/main/trap"),
+    ]
+    assert_same_rows(read_table(spark, str(tmp_path), "failed_searches"), expected)
+
+
+def test_a_check_that_ran_out_of_time_is_told_from_a_mismatch(spark, pattern_dir, tmp_path):
+    JOBS["validate_values"](spark, pattern_dir, str(tmp_path))
+    violations = read_table(spark, str(tmp_path), "value_violations").where("path IN ('/nested', '/twice')")
+    expected = ['must match "^(a+)+$"', f"could not be checked in time against {json.dumps(ENDLESS)}"]
+    assert_same_rows(column(violations, "message"), expected)
+
+
 def test_a_pattern_without_trigrams_is_tested_before_any_shuffle_of_its_pairs(spark, sample_dir):
-    plan = plan_of(JOBS["search_charts"](spark, sample_dir)).splitlines()
+    charts, requests = read_tables(spark, sample_dir, "charts", "catalog_requests")
+    plan = plan_of(search_charts(charts, requests.where("action = 'search'")).answers).splitlines()
+    assert not any("Python" in line for line in plan)
     union = next(place for place, line in enumerate(plan) if "Union" in line)
     by_block = next(place for place, line in enumerate(plan) if "Join" in line and "block" in line)
     on_the_way = [line for line in plan[union:by_block] if not line.lstrip().startswith(":")]
