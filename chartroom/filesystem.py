@@ -23,6 +23,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def names(self) -> set[str]:
+        return {status.getPath().getName() for status in self._files.listStatus(self._path)}
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

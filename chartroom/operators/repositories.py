@@ -237,20 +237,18 @@ def repo_changes(watch_events: DataFrame) -> DataFrame:
     )
 
 
-def with_repo_action(changes: DataFrame) -> DataFrame:
-    """Each repository change once, with the ``action`` that it calls for: 'sync', 'cleanup' or null.
+def repo_action(change: Column, previous: Column) -> Column:
+    """What a row of :func:`repo_changes` calls for after the one before it, if any: 'sync', 'cleanup' or null.
 
     A modification needs a sync only if it changes the URL or the resync counter.
     """
-    event_type = F.col("event_type")
-    state = F.struct(
-        (event_type == "DELETED").alias("deleted"), or_empty("url").alias("url"), "resync_requests"
-    )
-    action = F.when(event_type == "DELETED", "cleanup").when(
-        (event_type == "ADDED") | ~state.eqNullSafe(F.col("previous")), "sync"
-    )
-    in_order = with_preceding(changes, REPO, F.col("seq"), state, "previous")
-    return in_order.withColumn("action", action).drop("previous")
+
+    def state(event: Column) -> Column:
+        fields = event["event_type"] == "DELETED", or_empty(event["url"]), event["resync_requests"]
+        return F.struct(*(field.alias(name) for field, name in zip(fields, ["deleted", "url", "resync_requests"])))
+
+    is_news = (change["event_type"] == "ADDED") | ~state(change).eqNullSafe(state(previous))
+    return F.when(change["event_type"] == "DELETED", "cleanup").when(is_news, "sync")
 
 
 def _secret_reference(flag: str, key: str) -> Column:

@@ -9,7 +9,7 @@ from chartroom.functions.text import is_true, or_empty, trimmed
 from chartroom.keys import CHART, CHART_VERSION, REPO
 from chartroom.operators.ranking import chart_records
 from chartroom.scaling.keyed import lookup
-from chartroom.sources.indexes import answered, latest_fetches, with_content, with_listings
+from chartroom.sources.indexes import answered, latest_fetches, located, with_content, with_listings
 from chartroom.sources.schemas import METADATA_FIELDS
 
 FAILED_OUTCOMES = ("fetch_failed", "invalid_index", "no_charts")
@@ -17,15 +17,18 @@ FAILED_OUTCOMES = ("fetch_failed", "invalid_index", "no_charts")
 _FETCH_COLUMNS = [*REPO, "fetch_id", "fetched_at", "repo_url", "checksum", "outcome", "problem"]
 
 
-def inspect_fetches(fetches: DataFrame, stored_checksums: DataFrame | None = None) -> DataFrame:
-    """Judge fetches, parsing only those whose ``checksum`` is not their repository's stored one.
+def inspect_fetches(
+    chosen: DataFrame, log: DataFrame, stored_checksums: DataFrame | None = None, failed: DataFrame | None = None
+) -> DataFrame:
+    """Judge the ``chosen`` summaries of a located log, reading and parsing only the indexes that are news.
+
+    One is no news if its ``checksum`` is its repository's stored one, or that of its :func:`failed_fetches` before.
 
     Gives one row per chart of each parsed index, and at least one row per fetch, with the fetch's
     ``outcome``: 'fetch_failed', 'unchanged', 'invalid_index', 'no_charts' or 'synced'. Materialize
     it, then take :func:`fetch_outcomes` and :func:`incoming_charts` from it.
     """
-    judged = _with_skipped(fetches, stored_checksums)
-    return _inspect(judged.withColumn("content", F.when(F.col("skipped").isNull(), F.col("content"))))
+    return _inspect(with_content(_with_skipped(chosen, stored_checksums, failed), log, F.col("skipped").isNull()))
 
 
 def inspect_latest(
@@ -35,8 +38,9 @@ def inspect_latest(
 
     They are picked and compared on narrow columns. Only the indexes that changed are moved.
     """
+    log = located(log)
     latest = latest_fetches(log) if only is None else latest_fetches(log).join(only, REPO, "left_semi")
-    return _inspect(with_content(_with_skipped(latest, stored_checksums), log, F.col("skipped").isNull()))
+    return inspect_fetches(latest, log, stored_checksums)
 
 
 def fetch_outcomes(inspected: DataFrame) -> DataFrame:
@@ -84,12 +88,6 @@ def merge_charts(charts: DataFrame, incoming: DataFrame, synced: DataFrame) -> D
     return without_repos(charts, synced).unionByName(incoming)
 
 
-def pruned_charts(charts: DataFrame, incoming: DataFrame, synced: DataFrame) -> DataFrame:
-    """The keys of the stored charts that :func:`merge_charts` removes without a replacement."""
-    in_synced_repos = lookup(charts.select(*CHART), synced.select(*REPO), REPO, "left_semi")
-    return in_synced_repos.join(incoming, CHART, "left_anti")
-
-
 def sync_states(repos: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every registered or fetched repository with its ``outcome`` and its sync state afterwards."""
     fetched = outcomes.select(
@@ -148,13 +146,18 @@ def catalog_changes(charts: DataFrame, inspected: DataFrame) -> DataFrame:
     )
 
 
-def _with_skipped(fetches: DataFrame, stored_checksums: DataFrame | None) -> DataFrame:
-    """Add ``skipped``: why a fetch need not be parsed, or null if it must be."""
-    skipped = F.when(~answered(), "fetch_failed")
-    if stored_checksums is None:
-        return fetches.withColumn("skipped", skipped)
-    compared = fetches.join(stored_checksums.select(*REPO, F.col("checksum").alias("stored")), REPO, "left")
-    return compared.withColumn("skipped", skipped.when(F.col("checksum") == F.col("stored"), "unchanged"))
+def _with_skipped(fetches: DataFrame, stored_checksums: DataFrame | None, failed: DataFrame | None) -> DataFrame:
+    """Add ``skipped``: the outcome of a fetch that need not be parsed, or else null; and its ``known_problem``."""
+    skipped, known_problem = F.when(~answered(), "fetch_failed"), F.lit(None).cast("string")
+    if stored_checksums is not None:
+        fetches = lookup(fetches, stored_checksums.select(*REPO, F.col("checksum").alias("stored")), REPO)
+        skipped = skipped.when(F.col("checksum") == F.col("stored"), "unchanged")
+    if failed is not None:
+        verdict = F.struct("outcome", "problem").alias("earlier")
+        unusable = failed.where(F.col("outcome") != "fetch_failed").select(*REPO, "checksum", verdict)
+        fetches = fetches.join(unusable, [*REPO, "checksum"], "left")
+        skipped, known_problem = skipped.otherwise(F.col("earlier.outcome")), F.col("earlier.problem")
+    return fetches.withColumns({"skipped": skipped, "known_problem": F.when(answered(), known_problem)})
 
 
 def _inspect(judged: DataFrame) -> DataFrame:
@@ -168,6 +171,7 @@ def _inspect(judged: DataFrame) -> DataFrame:
         with_listings(judged)
         .withColumn("records", chart_records(F.col("listings")))
         .withColumns({"outcome": outcome, "repo_url": trimmed("repo_url")})
+        .withColumn("problem", F.coalesce("known_problem", "problem"))
         .select(*_FETCH_COLUMNS, F.posexplode_outer("records").alias("chart_pos", "record"))
         .select(*_FETCH_COLUMNS, F.coalesce("chart_pos", F.lit(0)).alias("chart_pos"), "record.*")
     )

@@ -1,7 +1,8 @@
 """Jobs that keep the stored catalog (``repos``, ``charts``, ``chart_files``) in step with its sources.
 
 They start from the tables in the output folder once those exist, so repeating a run with the same
-folders is an incremental sync: it parses, and writes, only what changed.
+folders is an incremental sync: it reads only the new files of the fetch log, parses only the indexes that
+changed, and rewrites only the partitions of their repositories.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +14,27 @@ from chartroom.operators import chart_files as files
 from chartroom.operators import icons, sync
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.scratch import materialize
+from chartroom.sources.fetch_summary import advance_summary
+from chartroom.sources.packages import ROW_FILE_BYTES
 from chartroom.sources.schemas import TABLES
 from chartroom.sources.tables import empty_table, read_tables
 from chartroom.sources.workspace import Workspace
 
 
-def sync_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sync_catalog(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, max_file_bytes: int = ROW_FILE_BYTES
+) -> DataFrame:
     """Sync all repositories: merge changed indexes, then import icons and missing chart files.
 
     Publishes ``charts``, ``chart_files`` and ``repos`` in one commit, so a checksum is never stored
-    without the charts behind it, along with ``failed_repos`` and ``failed_packages``.
+    without the charts behind it, along with ``failed_repos``, ``failed_packages`` and the summary of the fetch log.
+    For ``max_file_bytes``, see :func:`sync_chart_files`.
     """
     with Workspace(spark, input_dir, output_dir) as space:
         repos = merged_repos(space)
-        inspected = materialize(sync.inspect_latest(space.read("index_fetches"), repos))
+        inspected = materialize(_inspect_news(space, repos))
         _merge_charts(space, inspected)
-        _import_files(space)
+        _import_files(space, max_file_bytes)
         _record_outcomes(space, repos, inspected)
 
     covered = files.with_file_coverage(space.read("charts"), space.read("chart_files"))
@@ -51,22 +57,25 @@ def sync_repo_state(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     with Workspace(spark, input_dir, output_dir) as space:
         repos = space.read("repos")
-        inspected = sync.inspect_latest(space.read("index_fetches"), repos)
-        states = materialize(sync.sync_states(repos, sync.fetch_outcomes(inspected)))
+        outcomes = materialize(sync.fetch_outcomes(_inspect_news(space, repos)))
+        states, failed = sync.sync_states(repos, outcomes), outcomes.where(F.col("outcome").isin(*sync.FAILED_OUTCOMES))
         unmerged = states.where(F.col("outcome") == "synced").select(*REPO)
         if space.knows("unmerged_repos"):
             unmerged = unmerged.union(space.read("unmerged_repos")).distinct()
-        space.write(repos=sync.recorded_repos(states), unmerged_repos=unmerged)
+        space.write(repos=sync.recorded_repos(states), unmerged_repos=unmerged, failed_repos=failed)
     return states.select(*REPO, "outcome", "checksum", "last_update", "is_new")
 
 
-def sync_chart_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sync_chart_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, max_file_bytes: int = ROW_FILE_BYTES
+) -> DataFrame:
     """Import README, values and schema for the chart versions that lack current ones.
 
-    Publishes ``chart_files`` and ``failed_packages``.
+    Publishes ``chart_files`` and ``failed_packages``. A package fails if the three files together have over
+    ``max_file_bytes``. By default that is what a row can hold; lower it for small executors.
     """
     with Workspace(spark, input_dir, output_dir) as space:
-        imports = _import_files(space)
+        imports = _import_files(space, max_file_bytes)
     return files.with_change(space.read("chart_files"), imports)
 
 
@@ -139,23 +148,28 @@ def merged_repos(space: Workspace) -> DataFrame:
     return flagged.withColumn("checksum", F.when(F.col("unmerged").isNull(), F.col("checksum"))).select(repos.columns)
 
 
+def _inspect_news(space: Workspace, repos: DataFrame) -> DataFrame:
+    failed = space.read("failed_repos") if space.has("failed_repos") else None
+    return sync.inspect_fetches(*advance_summary(space), repos, failed)
+
+
 def _merge_charts(space: Workspace, inspected: DataFrame) -> None:
     stored, incoming, synced = space.read("charts"), sync.incoming_charts(inspected), sync.synced_fetches(inspected)
     checked_icons = icons.check_icons(incoming, space.read("downloads"))
     with_icons = icons.attach_icons(incoming, checked_icons).select(incoming.columns)
     if space.has("charts"):
-        space.upsert("charts", with_icons, CHART, removed=sync.pruned_charts(stored, incoming, synced))
+        space.upsert("charts", with_icons, REPO, removed=synced)
     else:
         space.write(charts=sync.merge_charts(stored, with_icons, synced))
 
 
-def _import_files(space: Workspace) -> DataFrame:
+def _import_files(space: Workspace, max_bytes: int) -> DataFrame:
     stored = space.read("chart_files")
     pending = materialize(files.pending_files(space.read("charts"), stored))
-    imports = materialize(files.import_files(pending, space.read("downloads")))
+    imports = materialize(files.import_files(pending, space.read("downloads"), max_bytes))
     imported, failed = files.imported_files(imports), files.failed_imports(imports)
     if space.has("chart_files"):
-        space.upsert("chart_files", imported, CHART_VERSION)
+        space.upsert("chart_files", imported, CHART_VERSION, by=REPO)
         space.write(failed_packages=failed)
     else:
         space.write(chart_files=sync.upsert_rows(stored, imported, CHART_VERSION), failed_packages=failed)

@@ -20,7 +20,7 @@ def spread(frame: DataFrame) -> DataFrame:
     Spark sizes tasks by bytes, so a few well-compressed megabytes would be parsed by one core.
     A frame that comes from ample input is left as it is: large data is never shuffled for this.
     """
-    cores, size = frame.sparkSession.sparkContext.defaultParallelism, _input_bytes(frame)
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
     tasks = min(cores, size // LEAST_BYTES_PER_TASK)
     return frame if tasks < 2 or size >= cores * AMPLE_BYTES_PER_CORE else frame.repartition(tasks)
 
@@ -28,7 +28,7 @@ def spread(frame: DataFrame) -> DataFrame:
 def lengthen_tasks(frame: DataFrame, bytes_per_task: int) -> DataFrame:
     """Merge input splits, without a shuffle, for a step that gets faster the longer one task runs."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.coalesce(min(max(cores, _input_bytes(frame) // bytes_per_task), _MOST_PARTITIONS))
+    return frame.coalesce(min(max(cores, input_bytes(frame) // bytes_per_task), _MOST_PARTITIONS))
 
 
 def rebalance(joined: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def side_by_side(spark: SparkSession, action: Callable, *arguments: Iterable) ->
         return [call.result() for call in calls]
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
     """The size of the files that the frame reads, which Spark knows from listing them."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))

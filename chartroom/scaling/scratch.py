@@ -11,8 +11,10 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from chartroom.filesystem import Folder
+from chartroom.session import setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without it, Spark keeps shuffle files until a garbage collection happens to find them unused.
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The scratch folders made so far in the innermost temporary_scratch block, if there is one.
@@ -59,7 +61,7 @@ def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(frame: DataFrame, *arguments, **options) -> DataFrame:
         spark = frame.sparkSession
         path = fresh_folder(spark)
-        with temporary_scratch(spark), _prompt_shuffle_cleanup(spark):
+        with temporary_scratch(spark), setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
             return _write_and_read(step(frame, *arguments, **options), path, spark)
 
     return run
@@ -81,18 +83,6 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             Folder(spark, folder).remove()
 
 
-@contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """By default Spark keeps shuffle files until a garbage collection happens to find them unused."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-
-
 def _write_and_read(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

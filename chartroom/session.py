@@ -1,9 +1,12 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 # Results are the same without these; they only affect speed, memory and how times are displayed.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -13,9 +16,7 @@ SETTINGS = {
     # A table and its quarantine are written by the same tasks; with a writer for each they need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams keep one row per key that they have ever seen, which belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # One batch of a stream generates more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,3 +34,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session a value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)

@@ -30,25 +30,50 @@ def answered() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
-def latest_fetches(fetches: DataFrame) -> DataFrame:
-    """Each repository's newest fetch, good or bad, with its ``checksum`` in place of its content.
+def file_id() -> Column:
+    """A number for the file that a row is read from, which changes if the file is replaced."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
-    Hashing at the scan keeps the indexes themselves out of the sort and the shuffle.
+
+def located(fetches: DataFrame) -> DataFrame:
+    """Add each row's ``place``: its file and its row there. Rows that come from no Parquet table are stored first."""
+    if "place" in fetches.columns:
+        return fetches
+    hidden_columns = fetches._jdf.queryExecution().analyzed().metadataOutput()
+    is_from_parquet = hidden_columns.size() == 1 and "row_index" in hidden_columns.head().dataType().sql()
+    source = fetches if is_from_parquet else materialize(fetches)
+    return source.withColumn("place", F.struct(file_id().alias("file"), F.col("_metadata.row_index").alias("row")))
+
+
+def in_files(log: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """The rows of a :func:`located` log that lie in some of its files. Spark does not open the others.
+
+    The ids are gathered, which takes less memory than the listing of the log that Spark holds anyway.
     """
-    return latest_per_key(fetches.withColumn("checksum", index_checksum()).drop("content"), REPO, "fetch_id")
+    listed = ", ".join(str(number) for (number,) in file_ids.distinct().collect())
+    return log.where(F.expr(f"place.file IN ({listed})") if listed else F.lit(False))
+
+
+def summarised(log: DataFrame) -> DataFrame:
+    """Fetches with their ``checksum`` in place of their content, which so stays out of every sort and shuffle."""
+    return log.withColumn("checksum", index_checksum()).drop("content")
+
+
+def latest_fetches(log: DataFrame) -> DataFrame:
+    """Each repository's newest fetch, good or bad, :func:`summarised`."""
+    return latest_per_key(summarised(log), REPO, "fetch_id")
 
 
-def with_content(chosen: DataFrame, fetches: DataFrame, wanted: Column) -> DataFrame:
-    """Give the rows of :func:`latest_fetches` their ``content`` back where it is ``wanted``, and null elsewhere.
+def with_content(chosen: DataFrame, log: DataFrame, wanted: Column) -> DataFrame:
+    """Give summaries of a :func:`located` log their ``content`` back where it is ``wanted``, and null elsewhere.
 
-    Once stored, the choice has a known size, so Spark can take it to the log instead of shuffling the log.
-    The part of the log before the first wanted fetch is skipped at the scan.
+    Only the files with a wanted fetch are read, and its place picks one copy of a repeated row. Once stored, the
+    choice has a known size, so Spark can take it to the log instead of shuffling the log.
     """
     chosen = materialize(chosen)
-    first_wanted = chosen.where(wanted).agg(F.min("fetch_id")).first()[0]
-    contents = fetches.where(F.col("fetch_id") >= F.lit(first_wanted)).select(*REPO, "fetch_id", "content")
-    filled = contents.join(chosen.where(wanted), [*REPO, "fetch_id"]).distinct()
-    return chosen.where(~wanted).unionByName(filled, allowMissingColumns=True)
+    contents = in_files(log, chosen.where(wanted).select("place.file")).select("fetch_id", "place", "content")
+    filled = contents.join(chosen.where(wanted), ["fetch_id", "place"])
+    return chosen.where(~wanted).unionByName(filled, allowMissingColumns=True).drop("place")
 
 
 def with_listings(fetches: DataFrame) -> DataFrame:
@@ -74,10 +99,11 @@ def with_listings(fetches: DataFrame) -> DataFrame:
 
 def latest_listings(fetches: DataFrame, repos: DataFrame | None = None) -> DataFrame:
     """(repository, repo_url, listings, problem) for those of ``repos``, or all, whose newest fetch succeeded."""
-    latest = latest_fetches(fetches).where(answered()).select(*REPO, "fetch_id", "repo_url")
+    log = located(fetches)
+    latest = latest_fetches(log).where(answered()).select(*REPO, "fetch_id", "place", "repo_url")
     if repos is not None:
         latest = latest.join(repos, REPO, "left_semi")
-    return with_listings(with_content(latest, fetches, F.lit(True)).drop("fetch_id"))
+    return with_listings(with_content(latest, log, F.lit(True)).drop("fetch_id"))
 
 
 def last_valid_listings(fetches: DataFrame) -> DataFrame:
@@ -85,9 +111,9 @@ def last_valid_listings(fetches: DataFrame) -> DataFrame:
 
     Earlier indexes are parsed only where the newest answer is invalid, and then once per distinct content.
     """
-    answers = fetches.where(answered())
+    answers = located(fetches).where(answered())
     newest, is_valid = materialize(latest_listings(answers)), F.col("problem").isNull()
-    summaries = answers.select(*REPO, "fetch_id", "repo_url", index_checksum().alias("checksum"))
+    summaries = summarised(answers).select(*REPO, "fetch_id", "place", "repo_url", "checksum")
     history = lookup(summaries, newest.where(~is_valid).select(*REPO), REPO, "left_semi")
     editions = with_content(latest_per_key(history, [*REPO, "checksum"], "fetch_id"), answers, F.lit(True))
     fallbacks = latest_per_key(with_listings(editions).where(is_valid), REPO, "fetch_id")

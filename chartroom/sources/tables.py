@@ -7,42 +7,39 @@ output folder of one job can be the input folder of the next.
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartroom.filesystem import Folder
-from chartroom.scaling.keyed import latest_per_key
 from chartroom.sources.schemas import TABLES
 
-# Marks the rows of a change set that delete their key.
-REMOVED = "_removed"
-
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a published table lies: a Parquet folder, and change sets by ``key`` on top of it."""
+    """Where a published table lies: a plain Parquet folder per partition, or None for an empty one.
+
+    With several partitions, a row's is given by the hash of its columns ``by``.
+    """
 
     schema: str
-    base: str
-    changes: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-
-    def load(self, spark: SparkSession, folder: str) -> DataFrame:
-        rows = spark.read.schema(self.schema).parquet(f"{folder}/{self.base}")
-        if not self.changes:
-            return rows
-        reader = spark.read.schema(f"{self.schema}, {REMOVED} boolean")
-        change_sets = [
-            reader.parquet(f"{folder}/{path}").withColumn("_age", F.lit(age))
-            for age, path in enumerate(self.changes)
-        ]
-        latest = latest_per_key(reduce(DataFrame.unionByName, change_sets), self.key, "_age")
-        changed = latest.where(~F.col(REMOVED)).select(rows.columns)
-        return rows.join(latest, self.key, "left_anti").select(rows.columns).unionByName(changed)
+    partitions: list[str | None]
+    by: list[str] = field(default_factory=list)
+
+    def partition(self) -> Column:
+        fields = StructType.fromDDL(self.schema)
+        return F.pmod(F.xxhash64(*(F.col(name).cast(fields[name].dataType) for name in self.by)), len(self.partitions))
+
+    def paths(self, folder: str, only: Iterable[int] | None = None) -> list[str]:
+        chosen = self.partitions if only is None else map(self.partitions.__getitem__, only)
+        return [f"{folder}/{path}" for path in chosen if path]
+
+    def load(self, spark: SparkSession, folder: str, only: Iterable[int] | None = None) -> DataFrame:
+        paths = self.paths(folder, only)
+        return spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(spark, self.schema)
 
 
 class CommitLog:
@@ -85,11 +82,19 @@ class Snapshot:
         return name in self._published
 
     def read(self, name: str) -> DataFrame:
+        return self._locate(name).load(self._spark, self._folder)
+
+    def list_files(self, name: str) -> DataFrame:
+        """A row for each file of a table, from the listing alone."""
+        paths = self._locate(name).paths(self._folder)
+        return self._spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).drop("content")
+
+    def _locate(self, name: str) -> StoredTable:
         if self.has(name):
-            return self._published[name].load(self._spark, self._folder)
+            return self._published[name]
         if name not in TABLES:
             raise KeyError(f"no table {name!r} has been published in {self._folder}")
-        return self._spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
+        return StoredTable(TABLES[name], [f"{name}.parquet"])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,21 +2,23 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.filesystem import Folder
-from chartroom.scaling.parallelism import side_by_side
-from chartroom.scaling.scratch import fresh_folder
-from chartroom.sources.tables import REMOVED, CommitLog, Snapshot, StoredTable, read_table
+from chartroom.scaling.keyed import lookup
+from chartroom.scaling.parallelism import input_bytes, side_by_side
+from chartroom.scaling.scratch import fresh_folder, materialize
+from chartroom.sources.tables import CommitLog, Snapshot, StoredTable
 
 logger = logging.getLogger(__name__)
 
-# How many change sets may pile up on a table before an upsert folds them into it.
-MAX_CHANGE_SETS = 16
+# A table that is updated in part is kept in partitions of about this size, up to a number that a commit file can list.
+PARTITION_BYTES = 64 << 20
+MAX_PARTITIONS = 1 << 15
 
 
 class Workspace:
@@ -57,8 +59,17 @@ class Workspace:
         """The newest version of a table: from the output folder if written there, else the input's."""
         if stored := self._stored(name):
             return stored.load(self.spark, self.output_dir)
-        is_logged_here = Folder(self.spark, self.output_dir).has(f"{name}.parquet")
-        return read_table(self.spark, self.output_dir, name) if is_logged_here else self.read_input(name)
+        return self.holder_of(name).read(name)
+
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """Those partitions of a written table in which rows like ``keys`` can lie. The others are not even listed."""
+        stored = self._stored(name)
+        return stored.load(self.spark, self.output_dir, _touched(stored, keys) if stored.by else None)
+
+    def holder_of(self, name: str) -> Snapshot:
+        """The folder that a table or log came from when this run began: the output folder, or else the input."""
+        is_here = name in self._log.tables or Folder(self.spark, self.output_dir).has(f"{name}.parquet")
+        return Snapshot(self.spark, self.output_dir) if is_here else self._input
 
     def read_input(self, name: str) -> DataFrame:
         """A table as the input folder has it, whatever earlier runs wrote."""
@@ -85,30 +96,44 @@ class Workspace:
         routed = rows.withColumn("table", F.when(when, aside).otherwise(name))
         routed.write.partitionBy("table").parquet(f"{self.output_dir}/{path}")
         for table, published in ((name, columns), (aside, aside_columns)):
-            self._staged[table] = StoredTable(_ddl(rows.select(*published)), f"{path}/table={table}")
+            self._staged[table] = StoredTable(_ddl(rows.select(*published)), [f"{path}/table={table}"])
             Folder(self.spark, f"{self.output_dir}/{path}/table={table}").create()
         return self.spark.read.schema(rows.schema).parquet(f"{self.output_dir}/{path}", recursiveFileLookup=True)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        removed: DataFrame | None = None,
+        by: Sequence[str] | None = None,
     ) -> None:
-        """Insert or replace ``rows`` by their unique ``key``, and delete the keys in ``removed``.
+        """Put ``rows`` in place of the stored rows with their ``key``, and of those with a key in ``removed``.
 
-        Only the changes are written, so a small batch stays cheap on a large table. No key may be
-        both in ``rows`` and in ``removed``.
+        The table is kept partitioned ``by`` some columns of the key, or by all. Only the partitions that the keys
+        fall into are read and written anew, so a small batch stays cheap on a large table.
         """
-        stored = self._stored(name)
-        if stored is None:
+        if self.has(name):
+            self.partition(name, by or key)
+            self._merge(name, rows, key, removed)
+        else:
             self._staged[name] = self._write_one(name, rows)
-            return
-        changes = rows.withColumn(REMOVED, F.lit(False))
-        if removed is not None:
-            tombstones = removed.select(*key, F.lit(True).alias(REMOVED))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        change_sets = [*stored.changes, self._write_one(name, changes).base]
-        self._staged[name] = replace(stored, changes=change_sets, key=list(key))
-        if len(change_sets) > MAX_CHANGE_SETS:
-            self._staged[name] = self._write_one(name, self.read(name))
+            self.partition(name, by or key)
+
+    def partition(self, name: str, by: Sequence[str]) -> None:
+        """Lay a written table out anew if its partitions have grown to twice their size, which is ever rarer."""
+        stored = self._stored(name)
+
+        def is_outgrown(only: list[int] | None) -> bool:
+            size = input_bytes(stored.load(self.spark, self.output_dir, only))
+            return size >= 2 * PARTITION_BYTES * len(only or stored.partitions)
+
+        # The hash fills all partitions alike, so the whole table is listed only when a few suggest it.
+        probes = list(range(min(len(stored.partitions), 8)))
+        if len(stored.partitions) < MAX_PARTITIONS and is_outgrown(probes) and is_outgrown(None):
+            rows = stored.load(self.spark, self.output_dir)
+            count = min(input_bytes(rows) // PARTITION_BYTES, MAX_PARTITIONS)
+            self._write_partitions(name, StoredTable(stored.schema, [None] * count, list(by)), rows, range(count))
 
     def append(self, log: str, rows: DataFrame) -> None:
         """Add rows to a log: a plain Parquet folder, which streams can follow. It is no part of the commit."""
@@ -127,7 +152,39 @@ class Workspace:
     def _write_one(self, name: str, rows: DataFrame) -> StoredTable:
         path = self._new_path(name)
         rows.write.parquet(f"{self.output_dir}/{path}")
-        return StoredTable(_ddl(rows), path)
+        return StoredTable(_ddl(rows), [path])
+
+    def _merge(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None) -> None:
+        stored, changes = self._stored(name), rows.withColumn("_stays", F.lit(True))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*key), allowMissingColumns=True)
+        changes = materialize(changes, self.spark)
+        touched = _touched(stored, changes)
+        if not touched:
+            return
+        before = stored.load(self.spark, self.output_dir, touched)
+        others = lookup(before, changes.select(*key), key, "left_anti")
+        after = others.unionByName(changes.where("_stays").drop("_stays")).select(before.columns)
+        if stored.by:
+            self._write_partitions(name, stored, after, touched)
+        else:
+            self._staged[name] = self._write_one(name, after.hint("rebalance"))
+
+    def _write_partitions(self, name: str, stored: StoredTable, rows: DataFrame, numbers: Iterable[int]) -> None:
+        path, partitions = self._new_path(name), list(stored.partitions)
+        routed = rows.withColumn("partition", stored.partition()).hint("rebalance", "partition")
+        routed.write.partitionBy("partition").parquet(f"{self.output_dir}/{path}")
+        written = Folder(self.spark, f"{self.output_dir}/{path}").names()
+        for number in numbers:
+            partitions[number] = f"{path}/partition={number}" if f"partition={number}" in written else None
+        self._staged[name] = replace(stored, partitions=partitions)
+
+
+def _touched(stored: StoredTable, keys: DataFrame) -> list[int]:
+    """The partitions that some keys fall into, of which there are at most :data:`MAX_PARTITIONS`."""
+    if not stored.by:
+        return [] if keys.isEmpty() else [0]
+    return sorted(number for (number,) in keys.select(stored.partition()).distinct().collect())
 
 
 def _ddl(rows: DataFrame) -> str:

@@ -7,12 +7,13 @@ from chartroom.functions.charts import latest
 from chartroom.keys import CHART, REPO
 from chartroom.operators import repositories, sync
 from chartroom.scaling.keyed import latest_per_key, lookup
+from chartroom.scaling.ordering import SLICE_BITS
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.folders import stream_index_folder
-from chartroom.sources.indexes import answered, index_checksum
+from chartroom.sources.indexes import answered, index_checksum, located
 from chartroom.sources.tables import stream_table
 from chartroom.sources.workspace import Workspace
-from chartroom.streaming.journal import journal_and_recall
+from chartroom.streaming.predecessors import with_previous
 from chartroom.streaming.runner import maintain
 
 
@@ -55,58 +56,57 @@ def stream_repo_actions(
 ) -> DataFrame:
     """Turn the stream of repository changes into sync and cleanup orders.
 
-    Maintains ``repo_orders``, and ``repo_heads`` with each repository's newest event.
+    Maintains ``repo_orders``. A late event can call for an order that was not given, or void one that was.
+    The events themselves stay in Spark's state store, where a batch reads only the neighbours of its own.
     """
     changes = repositories.repo_changes(stream_table(spark, input_dir, "watch_events", files_per_batch))
-    return maintain("repo_orders", changes, merge_repo_changes, input_dir, output_dir, interval).read("repo_orders")
+    ordered = with_previous(changes, REPO, "seq")
+    space = maintain("repo_orders", ordered, merge_repo_changes, input_dir, output_dir, interval, "append")
+    return space.read("repo_orders").drop("slice")
 
 
 def merge_fetches(space: Workspace, fetches: DataFrame) -> None:
-    """Replace each repository's charts by those of its newest usable fetch, if that is news."""
-    held = space.read("synced_indexes") if space.has("synced_indexes") else None
-    if held is not None:
+    """Replace each repository's charts by those of its newest usable fetch, if that is news.
+
+    The batch is stored as it comes. Fetches are picked on narrow columns, so no index is sorted or aggregated.
+    """
+    log = located(materialize(fetches, space.spark))
+    summaries, held = log.drop("content"), None
+    if space.has("synced_indexes"):
+        held = space.read_near("synced_indexes", log)
         held_ids = held.select(*REPO, F.col("fetch_id").alias("held_id"))
         is_newer = F.col("held_id").isNull() | (F.col("fetch_id") > F.col("held_id"))
-        fetches = lookup(fetches, held_ids, REPO).where(is_newer).drop("held_id")
+        summaries = lookup(summaries, held_ids, REPO).where(is_newer).drop("held_id")
 
-    inspected = _inspect_newest_first(fetches, held)
+    inspected = _inspect_newest_first(summaries, log, held)
     usable = sync.fetch_outcomes(inspected).where(~F.col("outcome").isin(*sync.FAILED_OUTCOMES))
     winners = materialize(latest_per_key(usable, REPO, "fetch_id"))
     changed = winners.where(F.col("outcome") == "synced")
     incoming = sync.incoming_charts(lookup(inspected, changed, [*REPO, "fetch_id"], "left_semi"))
-    pruned = sync.pruned_charts(space.read("charts"), incoming, changed) if space.has("charts") else None
-    space.upsert("charts", incoming, CHART, removed=pruned)
+    space.upsert("charts", incoming, REPO, removed=changed)
     space.upsert("synced_indexes", winners.select(*REPO, "fetch_id", "fetched_at", "checksum"), REPO)
 
 
 def merge_repo_changes(space: Workspace, changes: DataFrame) -> None:
-    """Judge new repository events, and again those that they arrived too late to precede.
+    """Give or void the order of each change that has a new ``previous`` one.
 
-    A late event can call for an order that was not given, or void one that was. Only then are a
-    repository's earlier events read from the journal; one that comes in order needs just the newest.
+    Orders are partitioned by slices of consecutive ``seq``, so a batch rewrites those of its time and no older ones.
     """
-    arrived = materialize(changes.distinct(), space.spark)
-    earliest = arrived.groupBy(*REPO).agg(F.min("seq").alias("earliest"))
-    heads = (space.read("repo_heads") if space.has("repo_heads") else arrived.limit(0)).join(earliest, REPO)
-    is_late = F.col("earliest") <= F.col("seq")
-    events = journal_and_recall(space, "repo_changes", arrived, REPO, recalled=heads.where(is_late))
-    known = materialize(lookup(events, earliest, REPO, "inner").unionByName(heads.where(~is_late)))
-    space.upsert("repo_heads", latest_per_key(known.drop("earliest"), REPO, "seq"), REPO)
-    affected = F.col("seq") >= F.col("earliest")
-    predecessors = latest_per_key(known.where(~affected), REPO, "seq")
     action = F.col("action")
-    judged = materialize(
-        repositories.with_repo_action(known.where(affected).unionByName(predecessors))
-        .where(affected)
-        .select("seq", *REPO, action, F.when(action == "sync", F.col("url")).alias("url"))
+    judged = changes.withColumn("action", repositories.repo_action(F.struct("*"), F.col("previous"))).select(
+        "seq", *REPO, action, F.when(action == "sync", F.col("url")).alias("url")
     )
-    space.upsert("repo_orders", judged.where(action.isNotNull()), ["seq"], removed=judged.where(action.isNull()))
+    orders = materialize(judged.withColumn("slice", F.shiftright("seq", SLICE_BITS)), space.spark)
+    given, voided = orders.where(action.isNotNull()), orders.where(action.isNull())
+    space.upsert("repo_orders", given, ["slice", "seq"], removed=voided, by=["slice"])
 
 
-def _inspect_newest_first(fetches: DataFrame, held: DataFrame | None) -> DataFrame:
+def _inspect_newest_first(summaries: DataFrame, log: DataFrame, held: DataFrame | None) -> DataFrame:
     """Inspect each repository's newest fetch, and its older contents only if that one is unusable."""
-    newest = materialize(sync.inspect_fetches(latest_per_key(fetches, REPO, "fetch_id"), held))
+    newest = materialize(sync.inspect_fetches(latest_per_key(summaries, REPO, "fetch_id"), log, held))
     unusable = sync.failed_fetches(newest).select(*REPO, F.col("checksum").alias("bad_checksum"))
-    older = lookup(fetches, unusable, REPO, "inner").where(F.col("checksum") != F.col("bad_checksum"))
+    if unusable.isEmpty():
+        return newest
+    older = lookup(summaries, unusable, REPO, "inner").where(F.col("checksum") != F.col("bad_checksum"))
     fallbacks = latest_per_key(older.drop("bad_checksum"), [*REPO, "checksum"], "fetch_id")
-    return newest.unionByName(materialize(sync.inspect_fetches(fallbacks, held)))
+    return newest.unionByName(materialize(sync.inspect_fetches(fallbacks, log, held)))

@@ -50,25 +50,26 @@ def stream_release_health(
 def merge_readiness(space: Workspace, changed: DataFrame) -> None:
     """Store the changed workloads, and judge the releases that own them again.
 
-    The first batch parses the manifests, once and for all, and judges every release.
+    The first batch parses the manifests, once and for all, and judges every release. It stores the declarations
+    twice, by workload and by release, so that each step of a later batch reads only the partitions of its keys.
     """
-    if space.has("declared_workloads"):
-        changed = materialize(changed, space.spark)
-        space.upsert("workload_readiness", changed, OBJECT)
-        declared, readiness = _affected_by(changed, space.read("declared_workloads"), space.read("workload_readiness"))
+    changed = materialize(changed, space.spark)
+    is_first = not space.has("declared_workloads")
+    space.upsert("workload_readiness", changed, OBJECT)
+    if is_first:
+        space.write(declared_workloads=resources.declared_workloads(space.read_input("releases")))
+        declared, readiness = space.read("declared_workloads"), changed
+        space.write(workload_owners=declared.select(*DECLARED_OBJECT, *RELEASE).dropna(subset="kind"))
+        space.partition("declared_workloads", RELEASE)
+        space.partition("workload_owners", DECLARED_OBJECT)
     else:
-        workloads = resources.declared_workloads(space.read_input("releases"))
-        space.write(declared_workloads=workloads, workload_readiness=changed)
-        declared, readiness = space.read("declared_workloads"), space.read("workload_readiness")
+        declared, readiness = _affected_by(space, changed)
     space.upsert("live_health", resources.release_health(declared, readiness), RELEASE)
 
 
-def _affected_by(changed: DataFrame, declared: DataFrame, readiness: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both tables, cut down to the releases that own a changed workload.
-
-    Each filter is written out first, so Spark knows its size and a small batch shuffles neither table.
-    """
-    owners = materialize(resources.with_observations(declared, changed, "left_semi").select(*RELEASE).distinct())
-    declared = materialize(declared.join(owners, RELEASE, "left_semi"))
-    owned = declared.select(*DECLARED_OBJECT).distinct().toDF(*OBJECT)
-    return declared, readiness.join(owned, OBJECT, "left_semi")
+def _affected_by(space: Workspace, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All workloads of the releases that own a changed one, as declared and as last observed."""
+    candidates = space.read_near("workload_owners", changed.select(*OBJECT).toDF(*DECLARED_OBJECT))
+    owners = materialize(resources.with_observations(candidates, changed, "left_semi").select(*RELEASE).distinct())
+    declared = materialize(space.read_near("declared_workloads", owners).join(owners, RELEASE, "left_semi"))
+    return declared, space.read_near("workload_readiness", declared.select(*DECLARED_OBJECT).toDF(*OBJECT))

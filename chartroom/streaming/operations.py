@@ -33,9 +33,10 @@ def stream_release_state(
     """Keep each release's current revision and status up to date from the finished operations.
 
     Maintains ``release_states``, and ``release_tails`` with what it takes to advance them.
+    The stream remembers the id of each operation, so that a repeated one costs nothing further.
     """
     release_ops = stream_table(spark, input_dir, "release_ops", files_per_batch)
-    steps = release_ops.where(replay.history_step().isNotNull()).select(_JOURNAL_COLUMNS)
+    steps = release_ops.where(replay.history_step().isNotNull()).select(_JOURNAL_COLUMNS).dropDuplicates(["op_id"])
     return maintain("release_states", steps, merge_operations, input_dir, output_dir, interval).read("release_states")
 
 
@@ -63,8 +64,8 @@ def merge_operations(space: Workspace, operations: DataFrame) -> None:
     """Advance the releases that new operations touch, from the tails of their histories.
 
     Two things need more than the tail: an operation that arrives late, since it renumbers all revisions
-    after it, and a rollback to before the tail. Only those releases are replayed from the journal. A repeated
-    operation looks late, so a batch that is run again changes nothing.
+    after it, and a rollback to before the tail. Only those releases are replayed from the journal. A batch that
+    is run again after its commit looks late, and so changes nothing.
     """
     releases = space.read_input("releases").select(*RELEASE, *history.TAIL_FIELDS)
     if not space.has("release_states"):
@@ -103,7 +104,8 @@ def merge_operations(space: Workspace, operations: DataFrame) -> None:
 
 def _touched_releases(space: Workspace, arrived: DataFrame) -> DataFrame:
     """Each release of the batch with its tail if it has one, whether that ``advances``, and its new ``last_op_id``."""
-    tails = space.read("release_tails") if space.has("release_tails") else empty_table(space.spark, _TAILS)
+    has_tails = space.has("release_tails")
+    tails = space.read_near("release_tails", arrived) if has_tails else empty_table(space.spark, _TAILS)
     news = arrived.groupBy(*RELEASE).agg(
         F.min("op_id").alias("first_new"),
         F.max("op_id").alias("last_new"),

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from chartroom.scaling.scratch import fresh_folder, temporary_scratch
+from chartroom.session import SETTINGS, STATE_STORE_SETTING, setting
 from chartroom.sources.tables import empty_table
 from chartroom.sources.workspace import Workspace
 
@@ -16,11 +17,13 @@ def maintain(
     input_dir: str,
     output_dir: str | None,
     interval: str | None = None,
+    output_mode: str = "update",
 ) -> Workspace:
     """Merge each micro-batch of ``stream`` into ``table`` in one commit, and give the result's workspace.
 
     Spark repeats a batch that was interrupted, so ``merge`` must be idempotent. With an ``interval``
     such as '1 minute' the stream runs until it is stopped; without, until it has caught up.
+    State is kept in RocksDB, whatever the session says.
     """
     spark = stream.sparkSession
     output_dir = output_dir or fresh_folder(spark)
@@ -30,13 +33,9 @@ def maintain(
             merge(space, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(commit_batch)
-        .outputMode("update")
-        .option("checkpointLocation", f"{output_dir}/_streams/{table}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode).trigger(**trigger)
+    with setting(spark, STATE_STORE_SETTING, SETTINGS[STATE_STORE_SETTING]):
+        query = writer.start(checkpointLocation=f"{output_dir}/_streams/{table}")
     try:
         query.awaitTermination()
     finally:

@@ -6,6 +6,7 @@ import hypothesis
 import pytest
 
 from chartroom.session import build_session
+from chartroom.sources import workspace
 from tests import awkward
 from tests.support import write_tables
 
@@ -49,6 +50,14 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def small_partitions(monkeypatch):
+    """Makes even a tiny table take the partitioned layout of a large one, and gives the number of partitions."""
+    monkeypatch.setattr(workspace, "PARTITION_BYTES", 1)
+    monkeypatch.setattr(workspace, "MAX_PARTITIONS", 16)
+    return 16
+
+
 @pytest.fixture(scope="module")
 def in_background(spark, request):
     """Starts ``work(job)`` for each job that a selected test of the module names, and gives the futures.

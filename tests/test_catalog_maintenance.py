@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from chartroom.keys import CHART
+from chartroom.keys import CHART, REPO
 from chartroom.operators import sync as sync_operators
 from chartroom.plans import catalog, ingest, repositories, sync
 from chartroom.sources.cluster_lists import cluster_objects
@@ -41,14 +41,21 @@ def test_a_second_sync_changes_nothing(spark, awkward_dir, synced_dir):
     assert_same_rows(snapshot(spark, synced_dir), before)
 
 
-def test_a_sync_onto_published_tables_writes_only_the_changes(spark, awkward_dir, synced_dir, tmp_path):
+def test_a_sync_onto_published_tables_writes_only_the_changed_partitions(
+    spark, awkward_dir, synced_dir, tmp_path, small_partitions
+):
     folder = str(tmp_path)
     with Workspace(spark, awkward_dir, folder) as space:
         space.write(**{name: space.read(name) for name in CATALOG})
+        for name in ("charts", "chart_files"):
+            space.partition(name, REPO)
     before = CommitLog(spark, folder).tables
-    sync.sync_catalog(spark, awkward_dir, folder)
+    synced = sync.sync_catalog(spark, awkward_dir, folder).where("synced")
     after = CommitLog(spark, folder).tables
-    assert all(after[name].base == before[name].base for name in ("charts", "chart_files"))
+    versions = zip(before["charts"].partitions, after["charts"].partitions)
+    rewritten = {number for number, (old, new) in enumerate(versions) if old != new}
+    assert rewritten == set(column(synced.select(before["charts"].partition().alias("number")), "number"))
+    assert all(len(after[name].partitions) == small_partitions > len(rewritten) for name in ("charts", "chart_files"))
     assert_same_rows(snapshot(spark, folder), snapshot(spark, synced_dir))
 
 

@@ -1,5 +1,7 @@
 """Repeated syncs and streaming batches: they lose nothing, and cost what is new rather than what has been."""
 
+import json
+import os
 import random
 import re
 
@@ -8,10 +10,12 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from chartroom.jobs import JOBS
 from chartroom.operators import history
-from chartroom.sources.tables import read_table
+from chartroom.scaling.ordering import SLICE_BITS
+from chartroom.sources.tables import CommitLog, read_table
+from chartroom.streaming import predecessors
 from tests import awkward
 from tests.expected import expected_rows
-from tests.support import arrow_table, assert_same_rows, column, deliver, plan_of, write_tables
+from tests.support import arrow_table, assert_same_rows, column, deliver, plan_of, records, write_tables
 
 
 @pytest.fixture
@@ -46,6 +50,54 @@ def test_recording_the_sync_state_hides_no_update(spark, awkward_dir, tmp_path):
     assert read_table(spark, str(tmp_path), "unmerged_repos").isEmpty()
 
 
+def test_a_second_sync_opens_no_old_file_and_a_late_fetch_still_counts(spark, tmp_path):
+    folder = write_tables(tmp_path, repos=[], charts=[], chart_files=[], downloads=[])
+    output_dir, oldest = str(tmp_path / "out"), tmp_path / "index_fetches.parquet/part-0.parquet"
+
+    def sync(*fetches: tuple[int, str, str]) -> set[tuple[str, str]]:
+        indexes = ((number, name, awkward.SMALL_INDEX.replace("db", chart)) for number, name, chart in fetches)
+        rows = [{"fetch_id": number, **awkward.fetch(f"a/{name}", index)} for number, name, index in indexes]
+        deliver(tmp_path, "index_fetches", arrow_table("index_fetches", rows))
+        return {(row.repo_name, row.chart_name) for row in JOBS["sync_catalog"](spark, folder, output_dir).collect()}
+
+    assert sync((10, "one", "db"), (10, "one", "db"), (11, "broken", "]")) == {("one", "db")}
+    # The file is spoilt without changing its size or time, so opening it would fail the sync.
+    status = oldest.stat()
+    oldest.write_bytes(bytes(status.st_size))
+    os.utime(oldest, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert sync((1, "one", "stale"), (2, "late", "web")) == {("one", "db"), ("late", "web")}
+    (failure,) = records(read_table(spark, output_dir, "failed_repos"))
+    assert failure["outcome"] == "invalid_index" and failure["problem"].startswith("invalid YAML")
+
+
+def test_a_replaced_log_is_summarised_afresh(spark, tmp_path):
+    for fetch_id, chart in ((9, "db"), (1, "other")):
+        fetch = {"fetch_id": fetch_id, **awkward.fetch("a/main", awkward.SMALL_INDEX.replace("db", chart))}
+        folder = write_tables(tmp_path / "in 100%", repos=[], index_fetches=[fetch])
+        assert column(JOBS["sync_repo_state"](spark, folder, str(tmp_path / "out")), "outcome") == ["synced"]
+
+
+def test_a_streamed_index_is_never_sorted_or_aggregated(spark, awkward_dir, written_plans):
+    JOBS["stream_catalog_sync"](spark, awkward_dir)
+    assert not re.search("(Sort|Aggregate|hashpartitioning).*content#", "\n".join(written_plans))
+
+
+def test_a_health_batch_scans_only_the_partitions_of_its_workloads(spark, tmp_path, small_partitions, written_plans):
+    names = [f"r{number}" for number in range(60)]
+    releases = [awkward.revision(f"a/{name}", 1, manifest=awkward.declare("Deployment", name)) for name in names]
+    folder, seq = write_tables(tmp_path, releases=releases), iter(range(100))
+    for touched, available in ((names, 1), (["r7"], 0)):
+        written_plans.clear()
+        body = {"status": {"replicas": 1, "availableReplicas": available}}
+        events = [awkward.event("Deployment", f"a/{name}", body, seq=next(seq)) for name in touched]
+        deliver(tmp_path, "watch_events", arrow_table("watch_events", events))
+        health = JOBS["stream_release_health"](spark, folder, str(tmp_path / "out"))
+    assert set(re.findall(r"InMemoryFileIndex\((\d+) paths", "\n".join(written_plans))) == {"1"}
+    assert {len(table.partitions) for table in CommitLog(spark, str(tmp_path / "out")).tables.values()} == {16}
+    expected = [(name, "Not Ready" if name == "r7" else "Ready", 1) for name in names]
+    assert_same_rows(health.select("release_name", "health", "n_workloads"), expected)
+
+
 def test_fetching_again_keeps_earlier_downloads_and_a_stream_can_follow_the_log(spark, tmp_path):
     web = {
         "https://own.example/index.yaml": b"entries: {web: [{version: 1.0.0, urls: [web.tgz]}]}",
@@ -114,14 +166,64 @@ def test_releases_advance_from_their_tails_and_only_a_far_rollback_reads_the_jou
     assert journal_reads
 
 
-def test_only_a_late_repository_event_reads_the_journal_and_only_its_bucket(spark, tmp_path, journal_reads):
-    batches = [[(10 * n, f"r{n}", "one") for n in range(40)], [(5, "r0", "one")], [(3, "r0", "two")]]
+def test_a_late_repository_event_gives_and_voids_orders(spark, tmp_path, small_partitions):
+    far = 5 << SLICE_BITS
+    batches = [[(0, "one"), (5, "one"), (far, "three")], [(3, "two"), (5, "one"), (6, "three")]]
     for batch in batches:
-        assert not journal_reads
-        events = [
-            awkward.event("AppRepository", f"a/{name}", {"spec": {"url": url}}, seq=seq) for seq, name, url in batch
-        ]
+        events = [awkward.event("AppRepository", "a/main", {"spec": {"url": url}}, seq=seq) for seq, url in batch]
         deliver(tmp_path, "watch_events", arrow_table("watch_events", events))
-        orders = JOBS["stream_repo_actions"](spark, str(tmp_path), str(tmp_path / "out"))
-    assert len(journal_reads) == 1
-    assert_same_rows(orders.where("repo_name = 'r0'").select("seq", "url"), [(0, "one"), (3, "two"), (5, "one")])
+    orders = JOBS["stream_repo_actions"](spark, str(tmp_path), files_per_batch=1)
+    assert_same_rows(orders.select("seq", "url"), [(0, "one"), (3, "two"), (5, "one"), (6, "three")])
+
+
+def test_predecessors_are_found_across_slices_in_any_order_of_arrival(spark, tmp_path):
+    chance, schema = random.Random(2), "key string, id bigint, value bigint"
+    events = [(chance.choice("aab"), number, number) for number in sorted(chance.sample(range(-300, 900), 500))]
+    shuffled = chance.sample(events * 2, 2 * len(events))
+    for part in range(3):
+        deliver(tmp_path, "log", arrow_table(schema, shuffled[part::3]))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "log.parquet"))
+    found = {}
+
+    def upsert(batch, _):
+        rows = batch.select("id", "previous.value").collect()
+        assert len(dict(rows)) == len(rows)
+        found.update(rows)
+
+    writer = predecessors.with_previous(stream, ["key"], "id", slice_bits=3).writeStream.foreachBatch(upsert)
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    in_order = ([number for own, number, _ in events if own == key] for key in "ab")
+    assert found == {number: before for numbers in in_order for number, before in zip(numbers, [None, *numbers])}
+
+
+class CountingState:
+    """Stands in for the state of one key, and counts the events that are read from it."""
+
+    def __init__(self):
+        self.joints, self.lists, self.events_read = None, {}, 0
+        self.getValueState = self.getMapState = lambda *_: self
+        self.updateValue = self.lists.__setitem__
+
+    def get(self):
+        return self.joints
+
+    def update(self, joints):
+        self.joints = joints
+
+    def getValue(self, name):
+        self.events_read += len(json.loads(self.lists.get(name, ["[]"])[0]))
+        return self.lists.get(name)
+
+
+def test_the_events_read_per_batch_stay_flat_over_forty_batches_with_late_and_repeated_ones():
+    state, neighbours, chance = CountingState(), predecessors._Neighbours(passes_slices=False), random.Random(3)
+    neighbours.init(state)
+    previous, reads = {}, []
+    for batch in range(40):
+        news = [*range(1000 * batch, 1000 * (batch + 1), 5), *(chance.randrange(1000 * batch + 1) for _ in range(3))]
+        repeats, state.events_read = chance.sample(list(previous or news), 2), 0
+        inserted = neighbours.insert({number: str(number) for number in news + repeats})
+        previous.update((number, before) for number, _, _, before, _ in inserted)
+        reads.append(state.events_read)
+    assert previous == dict(zip(sorted(previous), [None, *map(str, sorted(previous))]))
+    assert max(reads) <= 6 * (2 * predecessors.EVENTS_PER_LIST + 1) and sum(reads[30:]) <= 1.1 * sum(reads[10:20])

@@ -76,13 +76,13 @@ def test_a_stream_without_files_still_has_its_table(spark, awkward_dir, tmp_path
 
 
 def test_an_unchanged_index_is_not_merged_again(spark, tmp_path):
-    output_dir = str(tmp_path / "out")
+    output_dir, versions = str(tmp_path / "out"), []
     for fetch_id in (1, 2):
         fetch = {"fetch_id": fetch_id, **awkward.fetch("a/main", awkward.SMALL_INDEX)}
         deliver(tmp_path, "index_fetches", arrow_table("index_fetches", [fetch]))
         assert column(JOBS["stream_catalog_sync"](spark, str(tmp_path), output_dir), "fetch_id") == [fetch_id]
-    (change_set,) = CommitLog(spark, output_dir).tables["charts"].changes
-    assert spark.read.parquet(f"{output_dir}/{change_set}").isEmpty()
+        versions.append(CommitLog(spark, output_dir).tables["charts"])
+    assert versions[0] == versions[1]
 
 
 def test_index_snapshots_can_arrive_as_files(spark, tmp_path):
