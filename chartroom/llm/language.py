@@ -25,8 +25,8 @@ def identify_languages(docs: DataFrame, model: SubwordClassifier, *, min_score:
     ``min_score``; it keeps its best guess. Ties go to the language that sorts first.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every text if the
-    model learned no language. Null ids and repeated rows are answered like all others, and columns
-    with the names of the added ones are replaced.
+    model learned no language. Null ids and repeated rows are answered like all others, an empty table
+    stays empty, and columns with the names of the added ones are replaced.
     """
     holder = unused_name("posteriors")
     best = F.array_max(holder)

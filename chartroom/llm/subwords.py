@@ -13,15 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.llm.arrays import list_array, offsets_of, ranges, release_memory, struct_array, values_at_every_byte
+from chartroom.llm.arrays import list_array, offsets_of, release_memory, struct_array, values_at_every_byte
 from chartroom.llm.rows import balanced_sample
-from chartroom.llm.texts import CHUNK_BYTES, Texts, is_white_space, map_texts
+from chartroom.llm.texts import CHUNK_BYTES, Texts, is_white_space, map_texts, text_chunks
 
 BUCKET_BITS = 17
 DIMENSIONS = 16
 SUBWORD_BYTES = (2, 3, 4)
-# A long sampled text stands in training as this many passages, spread evenly from its start to its end.
-PASSAGES_PER_EXAMPLE, SUBWORDS_PER_PASSAGE = 8, 128
 
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 1500, 32, 0.5
@@ -51,7 +49,7 @@ class SubwordClassifier:
     def _classify(self, column: pa.Array) -> pa.Array:
         texts, in_word = _read(column, self.letters_only)
         totals, counts = np.zeros((len(column), len(self.labels))), np.zeros(len(column))
-        for buckets, places in _subwords(texts, in_word):
+        for buckets, places in _subwords(texts.data, in_word):
             offsets = np.searchsorted(places, texts.offsets)
             totals += self._sum_logits(buckets, offsets)
             counts += np.diff(offsets)
@@ -80,20 +78,21 @@ def train_classifier(
     of a label is kept from the descent and calibrates the temperature. Rows without label or words
     teach nothing; if there are no others, the classifier has no labels.
 
-    The task that gathers the sample also fits it, so only the model leaves the cluster.
+    Sampled texts are kept whole, and each step draws its excerpts from anywhere in them. The task that gathers
+    the sample also fits it, so only the model leaves the cluster.
     """
 
     def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if examples := list(filter(len, batches)):
+        chunks = (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"]))
+        if examples := list(filter(len, (_as_examples(chunk, letters_only) for chunk in chunks))):
             model = _fit(pa.concat_batches(examples), letters_only, seed)
             values = list(model.labels), model.bucket_logits.tobytes(), [model.sharpness, model.half_length]
             yield pa.record_batch([pa.array([value]) for value in values], ["labels", "logits", "temperature"])
         del examples
         release_memory()
 
-    example = map_texts(lambda column: _examples(column, letters_only), "array<int>", F.make_valid_utf8("text"))
     sample = balanced_sample(labelled.withColumn("label", F.col("label").cast("string")), sample_rows)
-    gathered = sample.select("label", example.alias("buckets")).where(F.size("buckets") > 0).coalesce(1)
+    gathered = sample.select("label", F.make_valid_utf8("text").alias("text")).coalesce(1)
     fitted = gathered.mapInArrow(fit_sample, "labels array<string>, logits binary, temperature array<double>").collect()
     if not fitted:
         return SubwordClassifier((), letters_only, np.zeros((1 << BUCKET_BITS, 0), np.float32))
@@ -104,7 +103,7 @@ def train_classifier(
 
 def _fit(sample: pa.RecordBatch, letters_only: bool, seed: int) -> SubwordClassifier:
     labels, classes = np.unique(sample["label"].to_numpy(zero_copy_only=False), return_inverse=True)
-    lists = sample["buckets"]
+    lists = sample["words"]
     examples = _Examples(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()), classes)
     members = [np.flatnonzero(classes == number) for number in range(len(labels))]
     aside = np.concatenate([rows[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE] for rows in members])
@@ -116,14 +115,22 @@ def _fit(sample: pa.RecordBatch, letters_only: bool, seed: int) -> SubwordClassi
 
 @dataclass(frozen=True)
 class _Examples:
-    buckets: np.ndarray
+    """Texts end to end, as the bytes of their words with one space after each."""
+
+    data: np.ndarray
     offsets: np.ndarray
     classes: np.ndarray
 
     def excerpts(self, rows: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
         """``size`` consecutive subwords from a random place in each of the rows, like those of a short text."""
         firsts, lengths = self.offsets[rows, None], self.offsets[rows + 1, None] - self.offsets[rows, None]
-        return self.buckets[firsts + (random.integers(lengths) + np.arange(size)) % lengths]
+        # Every byte starts a subword, which looks one byte back and a few ahead.
+        width = size + max(SUBWORD_BYTES)
+        data = self.data[firsts + (random.integers(lengths) + np.arange(width)) % lengths].ravel()
+        buckets, places = map(np.concatenate, zip(*_subwords(data, data != ord(" "))))
+        in_order = np.argsort(places, kind="stable")
+        starts = np.searchsorted(places[in_order], np.arange(len(rows)) * width + 1)
+        return buckets[in_order[starts[:, None] + np.arange(size)]]
 
 
 def _descend(examples: _Examples, members: list[np.ndarray], random: np.random.Generator) -> np.ndarray:
@@ -163,15 +170,13 @@ def _calibrate(
     return replace(model, sharpness=sharpness, half_length=half_length)
 
 
-def _examples(column: pa.Array, letters_only: bool) -> pa.Array:
-    texts, in_word = _read(column, letters_only)
-    buckets, places = map(np.concatenate, zip(*_subwords(texts, in_word)))
-    in_order = np.argsort(places, kind="stable")
-    offsets = np.searchsorted(places[in_order], texts.offsets)
-    counts = np.minimum(np.diff(offsets), PASSAGES_PER_EXAMPLE * SUBWORDS_PER_PASSAGE)
-    gaps = np.repeat((np.diff(offsets) - counts) // (PASSAGES_PER_EXAMPLE - 1), counts)
-    drawn = ranges(offsets[:-1], counts) + ranges(0, counts) // SUBWORDS_PER_PASSAGE * gaps
-    return list_array(offsets_of(counts), buckets[in_order[drawn]].astype(np.int32))
+def _as_examples(rows: pa.RecordBatch, letters_only: bool) -> pa.RecordBatch:
+    """The label and the ``words`` of each row that has any."""
+    texts, in_word = _read(rows["text"], letters_only)
+    kept = np.flatnonzero(in_word | np.roll(in_word, 1))
+    offsets = np.searchsorted(kept, texts.offsets)
+    words = list_array(offsets, np.where(in_word, texts.data, ord(" "))[kept])
+    return pa.record_batch([rows["label"], words], ["label", "words"]).filter(np.diff(offsets) > 0)
 
 
 def _read(column: pa.Array, letters_only: bool) -> tuple[Texts, np.ndarray]:
@@ -181,14 +186,14 @@ def _read(column: pa.Array, letters_only: bool) -> tuple[Texts, np.ndarray]:
     return texts, (data - ord("a") < 26) | (data >= 0x80) if letters_only else ~is_white_space(data)
 
 
-def _subwords(texts: Texts, in_word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _subwords(data: np.ndarray, in_word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each subword size: the buckets of all subwords, and their places in the bytes.
 
     A subword is a run of bytes of a word that is padded with one zero byte on either side.
     """
     size = len(in_word)
     inside = np.concatenate([[False], in_word, np.zeros(max(SUBWORD_BYTES), bool)])
-    quads = values_at_every_byte(np.concatenate([np.zeros(1, np.uint8), texts.data * in_word]), "<u4")[:size].copy()
+    quads = values_at_every_byte(np.concatenate([np.zeros(1, np.uint8), data * in_word]), "<u4")[:size].copy()
     for width in SUBWORD_BYTES:
         within = inside[:size] | in_word
         for inner in range(1, width - 1):

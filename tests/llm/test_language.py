@@ -1,10 +1,14 @@
 """Language identification, on made-up languages."""
 
 import random
+import re
 import zlib
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
+from chartroom.llm import subwords
 from chartroom.llm.language import drop_rejected, identify_languages, train_language_model
 from chartroom.llm.queries import document_languages
 from tests.llm.support import DOCS, SYLLABLES, made_up_text, table_rows, write_corpus
@@ -74,3 +78,28 @@ def test_odd_rows_all_get_an_answer(spark, model):
 def test_without_examples_every_text_is_undetermined(spark):
     model = train_language_model(frame(spark, "text string, lang string", []))
     assert_same_rows(identify_languages(frame(spark, DOCS, [(1, "kaki")]), model), [(1, "kaki", "und", 0.0, True)])
+
+
+def buckets_by_loop(text: str) -> list[int]:
+    padded = [b"\0" + word + b"\0" for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())]
+    grams = [word[at : at + size] for word in padded for size in (2, 3, 4) for at in range(len(word) - size + 1)]
+    return [(int.from_bytes(gram, "little") ^ len(gram) << 28) * 0x9E3779B1 % 2**32 >> 15 for gram in grams]
+
+
+def test_scores_agree_with_a_plain_loop_and_a_tie_goes_to_the_first_language(spark, model):
+    docs = frame(spark, DOCS, list(enumerate(["Ka", "kaki, 12 STRÖM", "zé lund ta", "x"])))
+    for row in records(identify_languages(docs, model)):
+        buckets = buckets_by_loop(row["text"])
+        odds = np.exp(model.bucket_logits[buckets].sum(axis=0) * model.sharpness / (len(buckets) + model.half_length))
+        assert row["lang_pred"] == model.labels[odds.argmax()]
+        assert row["score"] == pytest.approx(odds.max() / odds.sum(), abs=1e-5)
+    undecided = replace(model, bucket_logits=0 * model.bucket_logits)
+    assert {row["lang_pred"] for row in records(identify_languages(docs, undecided))} == {"aa"}
+
+
+def test_training_can_reach_every_subword_of_a_long_text():
+    chance = random.Random(5)
+    text = "".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=5)) + " " for _ in range(1500))
+    examples = subwords._Examples(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]), np.zeros(1))
+    drawn = examples.excerpts(np.zeros(5000, int), 128, np.random.default_rng(0))
+    assert set(drawn.ravel().tolist()) == set(buckets_by_loop(text))
