@@ -12,6 +12,7 @@ from chartroom.llm.arrays import offsets_of, ranges
 
 _LARGEST_LOGIT = 30.0
 _PRECISION = 1e-10
+_FIRST_PENALTY = 0.02
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,55 @@ def fit_chain(
     return chain
 
 
+def hidden_tag_marginals(
+    features: np.ndarray,
+    owners: np.ndarray,
+    labels: np.ndarray,
+    votes: np.ndarray,
+    *,
+    steps: int = 120,
+    penalty: float = 0.3,
+    notice: float = 0.6,
+    label_noise: float = 0.01,
+) -> np.ndarray:
+    """The probability of tag 1 for each token, learned from nothing but a label for each sequence.
+
+    ``owners`` has each token's sequence, and ``votes`` how much each sequence counts. A label is true if any token
+    with tag 1 was noticed, as each is with the chance ``notice``, and is wrong with the chance ``label_noise``.
+
+    A field without transitions is fitted to the likelihood of the labels, summed over all hidden tags. Its weights
+    are not negative and bear an L1 ``penalty``, so the features that explain many labels take over from those that
+    only occur beside them. The penalty sets in slowly, since at first every token has a tiny share of the blame.
+    Feature 0 stands for none, and takes the place of those whose weight has fallen to nothing.
+    """
+    weights, tokens, result = np.zeros(features.max(initial=0) + 1), np.arange(len(owners)), np.zeros(len(owners))
+    n_tokens, agreement = np.bincount(owners, minlength=len(labels)), np.where(labels, 1 - label_noise, label_noise)
+    bias = np.log((labels.sum() + 1) / (len(owners) + 2))
+    for step in range(steps):
+        marginals = _sigmoid(bias + weights.take(features).sum(axis=0))
+        plain, own = (np.log1p(-notice * each) for each in (_sigmoid(bias), marginals))
+        unnoticed = np.exp(plain * n_tokens + np.bincount(owners, own - plain, len(labels)))
+        surprise = votes * unnoticed / (agreement * (1 - unnoticed) + (1 - agreement) * unnoticed)
+
+        # The gradient is a gain less a loss. A step by the logarithm of their ratio suits rare and common features.
+        pulls, sides = np.expm1(-own) * (1 - marginals) * surprise[owners], labels[owners]
+        loss, gain = sum(np.bincount(2 * row + sides, pulls, 2 * len(weights)) for row in features).reshape(-1, 2).T
+        loss, rate = loss + penalty * min(1, _FIRST_PENALTY ** (1 - 4 * step / steps)), 1 / (1 + step / 8)
+        weights[1:] = np.maximum(weights + rate * np.log(np.clip(gain / loss, 1 / 8, 4)), 0)[1:]
+        loss, gain = np.bincount(labels, n_tokens * surprise, 2) + _PRECISION
+        bias += rate * np.log(np.clip(gain / loss, 1 / 2, 1))
+        if step % 5 == 4:
+            features = features * (weights.take(features) > 0)
+            remaining = features.any(axis=0)
+            features, owners, tokens = features[:, remaining], owners[remaining], tokens[remaining]
+    result[tokens] = _sigmoid(bias + weights.take(features).sum(axis=0))
+    return result
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-logits))
+
+
 def _pass_along(odds: np.ndarray, is_first: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The message that each token gets from all before it.
 

@@ -1,35 +1,35 @@
 """Toxic spans and document scores from a conditional random field.
 
 The field learns from tagged tokens. Where only whole documents are labelled, :func:`spans_from_labels`
-works out which words the labels are due to, and tags those.
+treats the tags as hidden, and infers them.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.llm import arrays
-from chartroom.llm.crf import Chain, fit_chain
+from chartroom.llm.crf import Chain, fit_chain, hidden_tag_marginals
 from chartroom.llm.rows import balanced_sample, with_fields
 from chartroom.llm.texts import Texts, hash_ranges, map_texts, text_chunks
 from chartroom.scaling.parallelism import spread
 from chartroom.scaling.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 FEATURE_BITS = 20
 WINDOW_TOKENS = 32
 STEM_BYTES = 6
 
+_MIN_HASHES = 3
 _SPANS_TYPE = "array<struct<start: long, end: long, score: double>>"
 # Letters, digits, and the bytes of all characters beyond ASCII.
 _IN_TOKEN = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-# A word must make the labels this many times likelier, as a natural logarithm, to count as their cause.
-_LEAST_EVIDENCE = 8.0
-# It must also be this many times commoner in toxic texts, and have less than this share of them in common
-# with any one stronger word.
-_LEAST_LIFT, _RIDING_SHARE = 8, 0.8
 
 
 def score_toxicity(docs: DataFrame, tagger: Chain) -> DataFrame:
@@ -39,8 +39,9 @@ def score_toxicity(docs: DataFrame, tagger: Chain) -> DataFrame:
     highest probability. Taking the highest keeps a long harmless text from adding up to a toxic one.
     Whole texts are tagged, and nothing is shuffled.
 
-    A null text, or one without tokens, scores 0. Null ids and repeated rows are answered like all others,
-    and columns with the names of the added ones are replaced.
+    A null text, or one without tokens, scores 0. A clause of a script without spaces is one token. Null ids and
+    repeated rows are answered like all others, an empty table stays empty, and columns with the names of the added
+    ones are replaced.
     """
 
     def tag(column: pa.Array) -> pa.Array:
@@ -56,7 +57,7 @@ def train_tagger(tagged: DataFrame, *, sample_windows: int = 16_000) -> Chain:
     """Fit the field to rows of ``text`` and ``toxic_spans``, which are (start, end) in code points.
 
     It learns from at most ``sample_windows`` runs of 32 tokens, half of them with a toxic token if there
-    are enough. Null spans are no spans. Without any token to learn from, it tags nothing.
+    are enough. Null spans are no spans. Without a toxic token to learn from, it warns and tags nothing.
     """
     edges = (F.col("toxic_spans")[edge].cast("array<long>").alias(edge) for edge in ("start", "end"))
     given = tagged.select("text", *edges)
@@ -67,33 +68,34 @@ def train_tagger(tagged: DataFrame, *, sample_windows: int = 16_000) -> Chain:
     sample = toxic.union(clean).toArrow()
     features, tags = (sample[name].to_pylist() for name in ("features", "tags"))
     all_tags = np.frombuffer(b"".join(tags), np.int8)
+    if not all_tags.any():
+        logger.warning("there is no toxic token to learn from, so nothing will be tagged")
     all_features = np.frombuffer(b"".join(features), np.int32).reshape(len(all_tags), _Tokens.N_FEATURES).T
     return fit_chain(all_features, all_tags, np.array([len(each) for each in tags], np.int64), 1 << FEATURE_BITS)
 
 
-def spans_from_labels(labelled: DataFrame, *, sample_rows: int = 4000, max_words: int = 4096) -> DataFrame:
-    """From (text, toxic) rows to the (text, toxic_spans) of at most ``sample_rows`` of them.
+def spans_from_labels(labelled: DataFrame, *, sample_rows: int = 4000, min_marginal: float = 0.4) -> DataFrame:
+    """From (text, toxic) rows to the (text, toxic_spans) of at most ``sample_rows`` of them, each one whole.
 
-    A word is blamed if toxic texts have it far more often than chance allows, unless stronger words
-    already account for those texts; the ``max_words`` strongest are weighed. A blamed word is tagged in
-    the toxic texts only. Rows with a null are left out, and repeated rows count once.
+    A clean text has no toxic token, and a toxic text at least one. A field over words, stems and pairs of words is
+    fitted to that, and the tokens of toxic texts that it gives ``min_marginal`` are tagged. Whatever two toxic texts
+    share can be learned, so a few labels teach a little. Rows with a null are left out, and repeated rows count once.
     """
-    rows = labelled.select("text", (F.col("toxic").cast("int") != 0).alias("label"))
-    sample = spread(materialize(balanced_sample(rows, sample_rows)))
-    blamed = _explain_away(_suspect_words(sample, max_words))
 
-    def tag(column: pa.Array) -> pa.Array:
-        tokens = _Tokens(column)
-        return tokens.spans(np.isin(tokens.hashes.view(np.int64), blamed).astype(float))
+    def tag_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if chunks := [batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])]:
+            yield from _infer_spans(chunks, min_marginal)
+        arrays.release_memory()
 
-    spans = map_texts(tag, _SPANS_TYPE, F.when(F.col("label"), F.col("text")))
-    return sample.select("text", spans.alias("toxic_spans"))
+    rows = labelled.select("text", (F.col("toxic").cast("int") != 0).alias("label"))
+    sample = balanced_sample(rows, sample_rows).coalesce(1)
+    return spread(materialize(sample.mapInArrow(tag_sample, f"text string, toxic_spans {_SPANS_TYPE}")))
 
 
 class _Tokens:
     """The runs of letters and digits in some texts, with A-Z in lower case."""
 
-    N_FEATURES = 6
+    N_FEATURES = 8
 
     def __init__(self, column: pa.Array):
         self._texts = Texts(column)
@@ -105,18 +107,23 @@ class _Tokens:
         self.is_first = arrays.changes(self.owners)
         self.hashes = arrays.mix(hash_ranges(self._lowered, self._starts, self._ends))
 
-    def features(self) -> np.ndarray:
-        """The word, its stem and its two neighbours. The word has three buckets, so one collision decides nothing."""
+    def phrases(self) -> np.ndarray:
+        """Hashes of what each token is part of: its word, its stem, and its pairs with the word before and after."""
         stems = hash_ranges(self._lowered, self._starts, np.minimum(self._ends, self._starts + STEM_BYTES))
-        before = np.roll(self.hashes, 1) * ~self.is_first
-        after = np.roll(self.hashes * ~self.is_first, -1)
-        word = (self.hashes >> part * FEATURE_BITS for part in range(3))
-        hashes = [*word, stems, arrays.mix(before + 1), arrays.mix(after + 2)]
+        before, after = self._neighbours()
+        pairs = before * arrays.GOLDEN + self.hashes, self.hashes * arrays.GOLDEN + after
+        return np.stack([self.hashes, stems, *map(arrays.mix, pairs)])
+
+    def features(self) -> np.ndarray:
+        """Buckets of the phrases and the two neighbours. The word has three, so one collision decides nothing."""
+        before, after = self._neighbours()
+        more_of_word = (self.hashes >> part * FEATURE_BITS for part in (1, 2))
+        hashes = [*self.phrases(), *more_of_word, arrays.mix(before + 1), arrays.mix(after + 2)]
         return np.stack([each.astype(np.int32) for each in hashes]) & (1 << FEATURE_BITS) - 1
 
-    def spans(self, scores: np.ndarray) -> pa.Array:
-        """For each text, its runs of tokens that score at least a half."""
-        marked = np.flatnonzero(scores >= 0.5)
+    def spans(self, scores: np.ndarray, least: float = 0.5) -> pa.Array:
+        """For each text, its runs of tokens that score at ``least`` this much."""
+        marked = np.flatnonzero(scores >= least)
         opens = np.flatnonzero(arrays.changes(marked - np.arange(len(marked))) | self.is_first[marked])
         first, last = marked[opens], np.maximum.reduceat(marked, opens)
         origins = self._characters(self._texts.offsets[self.owners[first]])
@@ -140,6 +147,9 @@ class _Tokens:
         tags[arrays.ranges(first, np.where(ends > starts, counts, 0))] = 1
         return tags
 
+    def _neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.roll(self.hashes, 1) * ~self.is_first, np.roll(self.hashes * ~self.is_first, -1)
+
     def _characters(self, places: np.ndarray) -> np.ndarray:
         """Byte positions as code point positions."""
         return places - np.searchsorted(np.flatnonzero(self._lowered >> 6 == 0b10), places)
@@ -170,50 +180,35 @@ def _cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _suspect_words(sample: DataFrame, max_words: int) -> pa.Table:
-    """The words that are most tied to toxic texts, strongest first, with those texts and a count of the others."""
-    toxic_share = sample.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
-    holders, n_clean, n_toxic = F.col("holders"), F.col("n_clean"), F.size("holders")
-
-    def log_ratio(count: Column, usual_share: float) -> Column:
-        return F.zeroifnull(count * F.log(F.try_divide(count / (n_toxic + n_clean), F.lit(usual_share))))
-
-    words = F.explode(map_texts(_distinct_words, "array<long>", "text"))
-    return (
-        sample.select(F.hash("text").alias("holder"), "label", "text")
-        .select("holder", "label", words.alias("word"))
-        .repartition("word")
-        .groupBy("word")
-        .agg(
-            F.collect_list(F.when(F.col("label"), F.col("holder"))).alias("holders"),
-            F.count_if(~F.col("label")).alias("n_clean"),
-        )
-        .withColumn("evidence", log_ratio(n_toxic, toxic_share) + log_ratio(n_clean, 1 - toxic_share))
-        .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .where(n_toxic * (1 - toxic_share) > _LEAST_LIFT * n_clean * toxic_share)
-        .orderBy(F.desc("evidence"), "word")
-        .limit(max_words)
-        .select("word", holders, n_clean)
-        .toArrow()
-    )
-
-
-def _explain_away(suspects: pa.Table) -> np.ndarray:
-    """Clear the words that only ride along with a stronger one, or that accuse more texts than they explain."""
-    blamed: dict[int, set[int]] = {}
-    explained: set[int] = set()
-    for word, listed, n_clean in zip(*suspects.columns):
-        holders = set(listed.values.to_pylist())
-        rides_along = any(len(holders & other) >= _RIDING_SHARE * len(holders) for other in blamed.values())
-        if len(holders - explained) >= n_clean.as_py() and not rides_along:
-            blamed[word.as_py()] = holders
-            explained |= holders
-    return np.array(list(blamed), np.int64)
-
-
-def _distinct_words(column: pa.Array) -> pa.Array:
-    tokens = _Tokens(column)
-    order = np.lexsort((tokens.hashes, tokens.owners))
-    hashes = tokens.hashes[order].view(np.int64)
-    distinct = np.flatnonzero(arrays.changes(hashes) | tokens.is_first)
-    return arrays.list_array(np.searchsorted(distinct, tokens.offsets), hashes[distinct])
+def _infer_spans(chunks: list[pa.RecordBatch], min_marginal: float) -> Iterator[pa.RecordBatch]:
+    tokens = [_Tokens(chunk["text"]) for chunk in chunks]
+    labels = np.concatenate([chunk["label"].to_numpy(zero_copy_only=False) for chunk in chunks])
+    owners = np.repeat(np.arange(len(labels)), np.concatenate([np.diff(each.offsets) for each in tokens]))
+    phrases = np.hstack([each.phrases() for each in tokens])
+    shared = _shared_phrases(phrases[:, labels[owners]], owners[labels[owners]])
+    features = pc.index_in(phrases.ravel(), shared).fill_null(-1).to_numpy().reshape(phrases.shape) + 1
+    is_shared = features[-1] > 0
+    votes = _votes(phrases[-1, is_shared], owners[is_shared], labels)
+    marginals = hidden_tag_marginals(features, owners, labels, votes) * labels[owners]
+    for chunk, own, start in zip(chunks, tokens, arrays.offsets_of([len(each.owners) for each in tokens])):
+        spans = own.spans(marginals[start : start + len(own.owners)], min_marginal)
+        yield pa.record_batch([chunk["text"], spans], ["text", "toxic_spans"])
+
+
+def _shared_phrases(phrases: np.ndarray, owners: np.ndarray) -> pa.Array:
+    """Those that occur in at least two texts. Any other could explain its own text's label, and teach nothing."""
+    order = np.argsort(phrases.ravel())
+    hashes, holders = phrases.ravel()[order], np.tile(owners, len(phrases))[order]
+    return pc.unique(hashes[~arrays.changes(hashes) & arrays.changes(holders)])
+
+
+def _votes(pairs: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Near copies of a toxic text share one vote. They are told by a few min-hashes of the pairs that recur."""
+    signatures = np.zeros(len(labels), np.uint64)
+    for salt in range(_MIN_HASHES):
+        least = np.full(len(labels), np.iinfo(np.uint64).max, np.uint64)
+        np.minimum.at(least, owners, arrays.mix(pairs + np.uint64(salt)))
+        signatures += least
+    is_copyable = labels & (np.bincount(owners, minlength=len(labels)) > 1)
+    _, groups, sizes = np.unique(signatures * is_copyable, return_inverse=True, return_counts=True)
+    return np.where(is_copyable, 1 / sizes[groups], 1.0)

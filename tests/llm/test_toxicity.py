@@ -6,12 +6,13 @@ from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chartroom.llm.crf import Chain
 from chartroom.llm.queries import toxic_documents
-from chartroom.llm.toxicity import score_toxicity, spans_from_labels, train_tagger
-from tests.llm.support import DOCS, made_up_text, table_rows, write_corpus
+from chartroom.llm.toxicity import FEATURE_BITS, _Tokens, score_toxicity, spans_from_labels, train_tagger
+from tests.llm.support import DOCS, made_up_text, made_up_words, table_rows, write_corpus
 from tests.support import assert_same_rows, frame, records
 
 TAGGED = "text string, toxic_spans array<struct<start: int, end: int>>"
@@ -75,6 +76,38 @@ def test_the_words_of_an_often_copied_toxic_text_are_not_blamed_with_its_insult(
     assert {word for row in tagged for word in offending(row)} == {"blorp", "snarg"}
 
 
+def test_two_harmless_words_are_learned_as_toxic_side_by_side_from_document_labels(spark):
+    chance = random.Random(5)
+
+    def text(gap: int) -> str:
+        middle = ["soggy", *made_up_words(chance, gap), "bun"]
+        return " ".join([made_up_text(chance, 20), *middle, made_up_text(chance, 9)])
+
+    labelled = frame(spark, "text string, toxic int", [(text(n % 4), int(n % 4 == 0)) for n in range(600)])
+    unseen = frame(spark, DOCS, [(n, text(n % 4)) for n in range(100)])
+    rows = records(score_toxicity(unseen, train_tagger(spans_from_labels(labelled))))
+    assert all(offending(row) == ["soggy bun"] * (row["doc_id"] % 4 == 0) for row in rows)
+
+
+def test_a_few_labels_teach_and_none_give_a_warning(spark, caplog):
+    chance = random.Random(6)
+    rows = [(made_up_text(chance, 20) + " blorp" * (n < 4), int(n < 4)) for n in range(30)]
+    labelled, unseen = frame(spark, "text string, toxic int", rows), frame(spark, DOCS, [(1, "ka blorp")])
+    for taught, expected in ((labelled, ["blorp"]), (labelled.where("toxic = 0"), [])):
+        assert "nothing will be tagged" not in caplog.text
+        assert offending(records(score_toxicity(unseen, train_tagger(spans_from_labels(taught))))[0]) == expected
+    assert "nothing will be tagged" in caplog.text
+
+
+def test_scores_are_the_highest_marginal_over_all_tag_sequences(spark):
+    chance = np.random.default_rng(7)
+    chain = Chain(chance.normal(size=1 << FEATURE_BITS), np.array(-3.0), chance.normal(size=(2, 2)))
+    docs = frame(spark, DOCS, [(n, made_up_text(random.Random(n), n)) for n in range(1, 11)])
+    for row in records(score_toxicity(docs, chain)):
+        paths, chances = path_probabilities(chain, _Tokens(pa.array([row["text"]])).features())
+        assert row["score"] == pytest.approx((chances @ paths).max())
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(sample_dir, "labels")}
     rows = records(toxic_documents(spark, sample_dir))
