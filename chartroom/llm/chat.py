@@ -39,26 +39,31 @@ def format_conversations(
     *,
     loss_roles: Sequence[str] = ("assistant",),
     max_turns: int = 512,
+    is_local: bool = False,
 ) -> DataFrame:
     """Turn (conv_id, turn, role, text) rows into training samples, with any function as the ``template``.
 
     A sample has ``conv_id``, the ``formatted`` text, the span of each of its ``turns``, the ``loss_spans``
     that hold the texts of ``loss_roles``, and whether the template ``rewrites_history``. Spans count code points.
 
-    A conversation of more than ``max_turns`` turns ``is_split`` into samples of that many, numbered by
-    ``part``. They are formatted in parallel, each after the turn before it, and concatenate to the unsplit
-    output. If a part shows that the template rewrites history or looks further back, the conversation is
-    formatted whole instead, as one sample.
+    A template ``is_local`` if what it adds for a turn depends on nothing but that turn and the one before. No
+    probing can prove that, so the caller must say it; the default template is. Only then ``is_split`` a conversation
+    of more than ``max_turns`` turns, into samples of that many, numbered by ``part``. They are formatted in parallel
+    and concatenate to the unsplit output. Any other template sees true prefixes, and so a whole conversation in one
+    task, as does one whose parts show that it is not local after all.
 
     Every row is a turn, repeated ones too. They go by ``turn``, nulls last, and then by role and text.
-    A null role or text is empty, and rows without ``conv_id`` are one conversation. Other columns are ignored.
+    A null role or text is empty, and rows without ``conv_id`` are one conversation. Other columns are ignored,
+    and an empty table gives no sample.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("is_unplaced"),
         "turn",
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
-    short, long = split_hot_keys(turns.select("conv_id", turn.alias("turn")), ["conv_id"], max_turns)
+    short, long = turns.select("conv_id", turn.alias("turn")), None
+    if is_local or template is tagged_template:
+        short, long = split_hot_keys(short, ["conv_id"], max_turns)
 
     def samples(rows: DataFrame, is_split: bool) -> DataFrame:
         formatter = F.arrow_udf(_formatter(template, set(loss_roles)), _SAMPLE_TYPE)

@@ -97,7 +97,7 @@ def opened_by_the_user(turns):
 def test_parts_concatenate_to_the_unsplit_output(spark, template, n_samples):
     turns = [("user", "a"), ("user", "b"), ("assistant", "hm</think>c"), ("assistant", "d"), ("user", "e")]
     given = frame(spark, TURNS, [(None, number, *turn) for number, turn in enumerate(turns)])
-    parts = sorted(records(format_conversations(given, template, max_turns=3)), key=lambda part: part["part"])
+    parts = records(format_conversations(given, template, max_turns=3, is_local=True).orderBy("part"))
     formatted, spans, rewrites_history = render_incrementally(template, turns)
     assert "".join(part["formatted"] for part in parts) == formatted
     assert [part["rewrites_history"] for part in parts] == [rewrites_history] * n_samples
@@ -105,5 +105,15 @@ def test_parts_concatenate_to_the_unsplit_output(spark, template, n_samples):
     assert learned == [formatted[span.text_start : span.text_end] for span in spans if span.role == "assistant"]
 
 
+def test_a_template_that_is_not_declared_local_sees_true_prefixes(spark):
+    def with_late_reminder(turns):
+        return "".join(f"{text}\n" + "Stay polite.\n" * (number == 7) for number, (_, text) in enumerate(turns))
+
+    turns = [("user", f"turn {number}") for number in range(10)]
+    given = frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(turns)])
+    (sample,) = records(format_conversations(given, with_late_reminder, max_turns=3))
+    assert sample["formatted"] == with_late_reminder(turns)
+
+
 def test_no_turns_give_no_samples(spark):
     assert records(digest_conversations(format_conversations(frame(spark, TURNS, [])))) == []
