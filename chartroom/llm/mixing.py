@@ -1,8 +1,9 @@
 """Mixing a corpus to target domain weights, where a document belongs to each domain only in part."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,37 +19,44 @@ logger = logging.getLogger(__name__)
 
 # A pass reads two narrow columns of the stored documents, so one task can take many of their files.
 _STORED_BYTES_PER_TASK = 4 << 30
+# The copies of a row are made in blocks of this many, which are dealt out if there are several.
+COPIES_PER_BLOCK = 1 << 10
 
 
-def with_domains(docs: DataFrame, classifier: SubwordClassifier) -> DataFrame:
-    """Add ``posteriors``, a map from domain to probability, and ``n_tokens``, the number of words.
+class Mixture(NamedTuple):
+    """The ``rated`` documents, and per domain the tokens that were aimed at and those that the rates give."""
 
-    A null or blank text has no tokens and is equally likely in all domains. The result is stored,
-    because fitting a mixture reads it many times.
+    rated: DataFrame
+    targets: dict[str, float]
+    achieved: dict[str, float]
+
+
+def with_domains(docs: DataFrame, classifier: SubwordClassifier, n_tokens: Column | None = None) -> DataFrame:
+    """Add ``posteriors``, a map from domain to probability, and ``n_tokens``, by default the number of words.
+
+    A text without spaces is one word, so give a tokenizer's counts for such scripts. A null or blank text has no
+    words and is equally likely in all domains. Texts of any length are read whole, an empty table stays empty, and
+    columns with the names of the added ones are replaced. The result is stored, because a fit reads it many times.
     """
     holder = unused_name("classified")
     added = {
         "posteriors": F.map_from_arrays(F.lit(list(classifier.labels)).cast("array<string>"), f"{holder}.posteriors"),
-        "n_tokens": F.col(holder)["n_words"],
+        "n_tokens": F.col(holder)["n_words"] if n_tokens is None else F.zeroifnull(n_tokens).cast("long"),
     }
     return materialize(docs.withColumn(holder, classifier.classify("text")).withColumns(added).drop(holder))
 
 
-def domain_tokens(classified: DataFrame) -> dict[str, float]:
-    """The expected number of tokens of each domain in the output of :func:`with_domains`."""
-    return {domain: tokens for domain, (tokens, _) in _supply(classified).items()}
-
-
 def fit_rates(
     classified: DataFrame,
     weights: Mapping[str, float],
     *,
+    pinned: Collection[str] = (),
     token_budget: float | None = None,
     max_rate: float = np.inf,
     tolerance: float = 1e-4,
     max_passes: int = 50,
-) -> DataFrame:
-    """Add each document's sampling ``rate``, such that the expected tokens of the domains follow ``weights``.
+) -> Mixture:
+    """Give each document a sampling ``rate``, such that the expected tokens of the domains follow ``weights``.
 
     The rates are not negative, and as high as a rare domain needs unless ``max_rate`` is given. They minimise
     the squared misses of all targets, each divided by the tokens that its domain has, and are found by
@@ -57,11 +65,13 @@ def fit_rates(
     the tokens there are.
 
     A domain of which every document holds less than its weight, and less than an even share, is absent: no
-    rates give it that weight. Its miss is reported too, but no document is repeated for its traces.
+    rates give it that weight. It has no target, and no document is repeated for its traces. Its weight is shared
+    among the present domains that are not ``pinned``, so the budget is still spent.
 
     Each step is one pass over two columns that sends back one number per domain. It stops once the
     totals move by less than ``tolerance`` of the budget. Every row counts, repeated ones too; one without
-    tokens gets the rate 0. With no weights at all, every other row gets the same rate.
+    tokens gets the rate 0. With no weight on a present domain, every other row gets the same rate. A column ``rate``
+    is replaced, and an empty table stays empty.
     """
     supply = _supply(classified)
     if min(weights.values(), default=0) < 0 or (weights and not sum(weights.values())):
@@ -74,31 +84,42 @@ def fit_rates(
     descent = _Descent(min(budget / available.sum(), max_rate) if available.any() else 1.0, max_rate)
     shares = F.array(*(F.col("posteriors")[domain] for domain in domains)).cast("array<double>")
 
-    if weights and available.any():
-        targets = budget * np.array([weights.get(domain, 0.0) for domain in domains]) / sum(weights.values())
-        is_present = peaks * budget >= (1 - tolerance) * np.minimum(targets, budget / len(domains))
+    wanted = np.array([weights.get(domain, 0.0) for domain in domains]) / (sum(weights.values()) or 1)
+    is_present = peaks >= (1 - tolerance) * np.minimum(wanted, 1 / max(len(domains), 1))
+    targets = totals = ahead = descent.start * available
+    if (wanted * is_present).any():
+        targets = budget * _shared_out(wanted, is_present, np.isin(domains, list(pinned)), available / available.sum())
         scales = is_present / np.maximum(available, 1.0)
         narrow = lengthen_tasks(classified.select(shares.alias("shares"), "n_tokens"), _STORED_BYTES_PER_TASK)
-        totals = ahead = descent.start * available
         for _ in range(max_passes):
             descent = replace(descent, steps=(*descent.steps, (ahead - targets) * scales))
             before, (totals, ahead) = totals, descent.expected_tokens(narrow, len(domains))
-            if min(np.abs(totals - targets).max(), np.abs(totals - before).max()) <= tolerance * budget:
+            if min(np.abs(totals - targets)[is_present].max(), np.abs(totals - before).max()) <= tolerance * budget:
                 break
-        if np.abs(totals - targets).max() > 100 * tolerance * budget:
-            logger.warning("the closest mixture has these tokens: %s", dict(zip(domains, totals.round().tolist())))
-    return classified.withColumn("rate", F.when(F.col("n_tokens") > 0, descent.rate(shares)).otherwise(0.0))
+    achieved = dict(zip(domains, totals.tolist()))
+    if weights and np.abs(totals - budget * wanted).max(initial=0) > 100 * tolerance * budget:
+        logger.warning("the closest mixture has these tokens: %s", achieved)
+    rated = classified.withColumn("rate", F.when(F.col("n_tokens") > 0, descent.rate(shares)).otherwise(0.0))
+    return Mixture(rated, {domains[place]: targets[place].item() for place in np.flatnonzero(is_present)}, achieved)
 
 
 def draw_copies(seed: int = 0) -> Column:
     """How often a row of :func:`fit_rates` is used: its rate, rounded at random but the same on every run."""
-    return F.floor(F.col("rate") + uniform("doc_id", "n_tokens", F.lit(seed))).cast("int")
+    return F.floor(F.col("rate") + uniform("doc_id", "n_tokens", F.lit(seed)))
 
 
 def resample(rated: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each row of :func:`fit_rates` as often as :func:`draw_copies` says."""
-    copy = unused_name("copy")
-    return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), draw_copies(seed)))).drop(copy)
+    """The mixed corpus: each rated row as often as :func:`draw_copies` says. No task makes all copies of a hot row."""
+    copies, made = unused_name("copies"), unused_name("made")
+    blocks = rated.withColumn(copies, draw_copies(seed))
+    if (blocks.agg(F.max(copies)).first()[0] or 0) > COPIES_PER_BLOCK:
+        is_hot = F.col(copies) > COPIES_PER_BLOCK
+        starts = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_BLOCK).cast("long")))
+        dealt = blocks.where(is_hot).withColumn(made, starts)
+        dealt = dealt.repartition(4 * rated.sparkSession.sparkContext.defaultParallelism, "doc_id", made)
+        sizes = F.least(F.col(copies) - F.col(made), F.lit(COPIES_PER_BLOCK))
+        blocks = blocks.where(~is_hot).union(dealt.withColumn(copies, sizes).drop(made))
+    return blocks.withColumn(made, F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))).drop(copies, made)
 
 
 @dataclass(frozen=True)
@@ -142,6 +163,13 @@ class _Descent:
         return rates, ahead
 
 
+def _shared_out(wanted: np.ndarray, is_present: np.ndarray, is_pinned: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """The shares to aim at. Absent domains keep the traces that they hold, and the free ones fill what is left."""
+    is_free = is_present & ~is_pinned if (wanted * is_present * ~is_pinned).any() else is_present
+    fixed = np.where(is_present, wanted, held) * ~is_free
+    return fixed + wanted * is_free * max(1 - fixed.sum(), 0.0) / wanted[is_free].sum()
+
+
 def _supply(classified: DataFrame) -> dict[str, tuple[float, float]]:
     """The expected tokens of each domain, and its highest share in a document that has tokens."""
     shares = classified.select("n_tokens", F.explode("posteriors").alias("domain", "share"))

@@ -1,5 +1,7 @@
 """Each operator applied, with its production settings, to the whole corpus in a folder."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +52,20 @@ def repeated_sentences(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def domain_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every document its domain posteriors, its sampling rate, and how often the balanced corpus uses it."""
-    rated = balance_domains(read_documents(spark, input_dir).select("doc_id", "text"), input_dir)
-    return rated.select("doc_id", "n_tokens", "posteriors", "rate", draw_copies().alias("copies"))
+    """Give every document its domain posteriors, its sampling rate, and how often the balanced corpus uses it.
+
+    Each row also has the likeliest ``domain``, with the tokens that were aimed at for it and those achieved.
+    """
+
+    def of_domain(tokens: dict[str, float]) -> Column:
+        return F.from_json(F.lit(json.dumps(tokens)), "map<string, double>")[F.col("domain")]
+
+    mixture = balance_domains(read_documents(spark, input_dir).select("doc_id", "text"), input_dir)
+    shares = F.map_values("posteriors")
+    domain = F.get(F.map_keys("posteriors"), F.array_position(shares, F.array_max(shares)).cast("int") - 1)
+    rated = mixture.rated.select("doc_id", "n_tokens", "posteriors", "rate", draw_copies().alias("copies"))
+    totals = {"target_tokens": of_domain(mixture.targets), "achieved_tokens": of_domain(mixture.achieved)}
+    return rated.withColumn("domain", domain).withColumns(totals)
 
 
 def repeated_bytes(spark: SparkSession, input_dir: str) -> DataFrame:

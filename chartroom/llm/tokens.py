@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from chartroom.llm.arrays import list_array, offsets_of, ranges, release_memory
 from chartroom.llm.texts import text_chunks
@@ -56,10 +55,31 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_le
     return lengthen_tasks(texts, _INPUT_BYTES_PER_TASK).mapInArrow(tokenize, schema)
 
 
+def with_token_counts(docs: DataFrame, tokenizer_file: str, name: str = "n_tokens") -> DataFrame:
+    """Add the number of ids that :func:`tokenize_pieces` gives each ``text``; 0 if the end id would be the only one."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+
+    def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = None
+        for batch in batches:
+            encoder = encoder or _Encoder(definition)
+            for chunk in text_chunks(batch, _BYTES_PER_CHUNK):
+                counts = np.diff(encoder.encode(batch[chunk])[1]).astype(np.int64)
+                yield pa.array(counts + (counts > 0))
+        del encoder
+        release_memory()
+
+    counts = F.arrow_udf(count_tokens, "long")(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+    return lengthen_tasks(docs, _INPUT_BYTES_PER_TASK).withColumn(name, counts)
+
+
 class _Encoder:
     """Token ids of many texts. If the tokenizer drops white space, it is run once per distinct word."""
 
     def __init__(self, definition: str):
+        # Imported here, so that the operators without a tokenizer do not need the package.
+        from tokenizers import Tokenizer
+
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)

@@ -13,7 +13,7 @@ from chartroom.llm.jaccard import drop_near_duplicates
 from chartroom.llm.language import drop_rejected, train_language_model
 from chartroom.llm.mixing import resample
 from chartroom.llm.packing import pack_pieces
-from chartroom.llm.recipes import SEQUENCE_LENGTH, balance_domains, training_pieces
+from chartroom.llm.recipes import SEQUENCE_LENGTH, balance_domains, training_pieces, with_training_tokens
 from chartroom.llm.sentence_dedup import remove_repeated_sentences
 from chartroom.llm.tables import read_documents
 from chartroom.scaling.scratch import materialized
@@ -33,18 +33,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that occurred before, and bring ``n_chars`` up to date.
+    """Cut the passages that occurred before, and bring ``n_chars`` up to date if there is such a column.
 
     A document goes only if the cut leaves nothing but white space. Rows without id go, and an id stays once.
     """
     cut = remove_repeated_sentences(_boxed(docs))
     remaining = cut.where((F.size("removed_spans") == 0) | F.col("text").rlike(r"\S"))
-    return _unboxed(remaining, docs).withColumn("n_chars", F.length("text").cast("long"))
+    recounted = _unboxed(remaining, docs).withColumn("n_chars", F.length("text").cast("long"))
+    return recounted.select(*map(_quoted, docs.columns))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the domains have their target weights. Texts without a word go."""
-    return _unboxed(resample(balance_domains(_boxed(docs), sf_dir)), docs)
+    """Drop and repeat documents until the domains have their weights in packed tokens. Texts without a token go."""
+    mixture = balance_domains(with_training_tokens(_boxed(docs)), sf_dir, F.col("n_tokens"))
+    return _unboxed(resample(mixture.rated), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Mixing to target weights, on made-up posteriors and texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartroom.llm.mixing import draw_copies, fit_rates, resample, with_domains
 from chartroom.llm.queries import domain_mixture
+from chartroom.llm.recipes import balance_domains, training_pieces, with_training_tokens
 from chartroom.llm.subwords import train_classifier
+from chartroom.llm.tables import read_documents, read_labelled_documents
 from tests.llm.support import DOCS, made_up_text
 from tests.support import assert_same_rows, column, frame, records
 
@@ -24,7 +28,7 @@ def test_soft_memberships_meet_their_targets(spark):
     chance = np.random.default_rng(1)
     shares, sizes = chance.dirichlet([1.2, 0.4, 0.3], 4000), chance.integers(1, 500, 4000).tolist()
     classified = frame(spark, CLASSIFIED, [(n, sizes[n], dict(zip("abc", shares[n]))) for n in range(4000)])
-    rated = fit_rates(classified, {"a": 2, "b": 2, "c": 1}, token_budget=500_000)
+    rated = fit_rates(classified, {"a": 2, "b": 2, "c": 1}, token_budget=500_000).rated
     rows = records(rated.withColumn("copies", draw_copies()))
     targets = {"a": 200_000, "b": 200_000, "c": 100_000}
     assert expected_tokens(rows) == pytest.approx(targets, rel=0.01)
@@ -37,22 +41,61 @@ def test_soft_memberships_meet_their_targets(spark):
 def test_a_rare_domain_gets_its_weight(spark, caplog, rare_tokens):
     sizes = {"a": 50_000, "b": 30_000, "c": 20_000 - rare_tokens, "d": rare_tokens}
     rows = [(n, sizes[own], {name: 0.997 if name == own else 0.001 for name in sizes}) for n, own in enumerate(sizes)]
-    rated = fit_rates(frame(spark, CLASSIFIED, rows), dict.fromkeys(sizes, 1))
+    rated = fit_rates(frame(spark, CLASSIFIED, rows), dict.fromkeys(sizes, 1)).rated
     assert expected_tokens(records(rated)) == pytest.approx(dict.fromkeys(sizes, 25_000), rel=0.01)
     assert "closest mixture" not in caplog.text
 
 
-def test_no_document_is_repeated_for_the_traces_of_an_absent_domain(spark, caplog):
-    rows = [(1, 9900, {"a": 1.0, "b": 0.0}), (2, 100, {"a": 0.99, "b": 0.01})]
-    rated = fit_rates(frame(spark, CLASSIFIED, rows), {"a": 3, "b": 1})
-    assert column(rated, "rate") == pytest.approx([0.75, 0.75], abs=0.01)
+def test_an_absent_domain_repeats_no_document_and_leaves_its_weight_to_those_not_pinned(spark, caplog):
+    shares = [(9000, [1.0, 0.0, 0.0]), (100, [0.99, 0.01, 0.0]), (900, [0.0, 0.0, 1.0])]
+    rows = [(n, n_tokens, dict(zip("abc", own))) for n, (n_tokens, own) in enumerate(shares)]
+    rated, targets, achieved = fit_rates(frame(spark, CLASSIFIED, rows), {"a": 10, "b": 9, "c": 1}, pinned="c")
+    assert column(rated, "rate") == pytest.approx([9500 / 9100, 9500 / 9100, 500 / 900], abs=0.01)
+    assert targets == pytest.approx({"a": 9499, "c": 500})
+    assert achieved == pytest.approx({"a": 9499, "b": 1, "c": 500}, abs=1)
     assert "closest mixture" in caplog.text
 
 
+def test_rates_agree_with_a_dense_least_squares_solver(spark):
+    chance = np.random.default_rng(3)
+    shares, sizes = chance.dirichlet([0.3, 0.3, 0.3], 200), chance.integers(1, 500, 200)
+    classified = frame(spark, CLASSIFIED, [(n, sizes[n], dict(zip("abc", shares[n]))) for n in range(200)])
+    rated = fit_rates(classified, {"a": 5, "b": 3, "c": 2}).rated.orderBy("doc_id")
+    # Of all rates that meet the targets, the descent reaches those nearest to 1, weighted by tokens.
+    misses = sizes.sum() * np.array([0.5, 0.3, 0.2]) - sizes @ shares
+    expected = 1 + np.linalg.lstsq(shares.T * np.sqrt(sizes), misses)[0] / np.sqrt(sizes)
+    assert column(rated, "rate") == pytest.approx(expected, abs=0.005)
+
+
+def test_a_huge_rate_is_a_long_and_its_copies_are_made_by_many_tasks(spark):
+    rows = [(1, 10**12, {"a": 1.0, "b": 0.0}), (2, 100, {"a": 0.0, "b": 1.0})]
+    rated = fit_rates(frame(spark, CLASSIFIED, rows), {"a": 1, "b": 1}).rated
+    assert max(column(rated.select(draw_copies().alias("copies")), "copies")) == pytest.approx(5e9)
+    mixed = resample(frame(spark, "doc_id long, n_tokens long, rate double", [(1, 5, 100_001.0), (2, 5, 3.0)]))
+    made = mixed.selectExpr("doc_id", "spark_partition_id()").toArrow().to_pydict().values()
+    per_document, per_task = map(Counter, made)
+    assert per_document == {1: 100_001, 2: 3} and max(per_task.values()) < 20_000
+
+
+def test_a_corpus_of_one_language_keeps_its_size(spark, sample_dir):
+    english = read_labelled_documents(spark, sample_dir).where("lang = 'en' AND quality = 1")
+    rated = balance_domains(english, sample_dir).rated
+    before, after = rated.selectExpr("sum(n_tokens)", "sum(n_tokens * rate)").first()
+    assert after == pytest.approx(before, rel=0.03)
+
+
+def test_the_sample_can_be_balanced_in_the_tokens_that_are_packed(spark, sample_dir):
+    docs = read_documents(spark, sample_dir)
+    mixture = balance_domains(with_training_tokens(docs), sample_dir, F.col("n_tokens"))
+    packed = training_pieces(docs).groupBy("doc_id").sum("length")
+    assert_same_rows(mixture.rated.select("doc_id", "n_tokens"), packed)
+    assert expected_tokens(records(mixture.rated)) == pytest.approx(mixture.targets, rel=0.01)
+
+
 def test_a_target_out_of_reach_is_approached_and_reported(spark, caplog):
     sizes = {"a": 900, "b": 10, "c": 90}
     rows = [(n, sizes[own], {name: float(name == own) for name in sizes}) for n, own in enumerate(sizes)]
-    rated = fit_rates(frame(spark, CLASSIFIED, rows), {"a": 1, "b": 1}, max_rate=3).orderBy("doc_id")
+    rated = fit_rates(frame(spark, CLASSIFIED, rows), {"a": 1, "b": 1}, max_rate=3).rated.orderBy("doc_id")
     assert column(rated, "rate") == pytest.approx([500 / 900, 3, 0])
     assert "closest mixture" in caplog.text
     for weights in ({"unknown": 1}, {"a": -1}, {"a": 0}):
@@ -66,10 +109,11 @@ def test_odd_rows_all_get_a_rate(spark):
     classifier = train_classifier(frame(spark, "text string, label string", labelled), letters_only=False)
     short, long = made_up_text(chance, 25_000, "aa"), made_up_text(chance, 150_000, "bb")
     docs = frame(spark, DOCS, [(1, None), (2, " "), (3, short), (3, short), (None, long)])
-    rated = fit_rates(with_domains(docs.selectExpr("*", "'x' AS rate", "5 AS shares"), classifier), {"aa": 1, "bb": 1})
+    classified = with_domains(docs.selectExpr("*", "'x' AS rate", "5 AS shares"), classifier)
+    rated = fit_rates(classified, {"aa": 1, "bb": 1}).rated
     expected = [(1, 0, 0.0, 5), (2, 0, 0.0, 5), *[(3, 25_000, 2.0, 5)] * 2, (None, 150_000, 0.7, 5)]
     assert_same_rows(rated.selectExpr("doc_id", "n_tokens", "round(rate, 1)", "shares"), expected)
-    assert records(fit_rates(with_domains(docs.limit(0), classifier), {"aa": 1})) == []
+    assert records(fit_rates(with_domains(docs.limit(0), classifier), {"aa": 1}).rated) == []
 
 
 def test_the_sample_is_balanced(spark, sample_dir):
