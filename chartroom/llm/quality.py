@@ -8,7 +8,9 @@ The *words* of the counts are what lies between ASCII white space. The word hist
 letters in lower case, so that "The" and "the," are the same.
 """
 
+import json
 import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +18,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.llm.arrays import release_memory, struct_array
 from chartroom.llm.rows import with_fields
 from chartroom.llm.texts import Texts, Words, hash_ranges, is_white_space, map_texts, text_chunks
 from chartroom.llm.words import covered, numbers_within_texts, owners_of, spelled, window_counts
+from chartroom.scaling.scratch import materialize, temporary_scratch
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "line break", "punctuation", "symbol", "unprintable")
 # The references of all languages travel with every task.
@@ -283,28 +286,30 @@ def _tally(labelled: DataFrame, count: Callable, common_share: float) -> dict[st
                 yield pa.concat_batches([_count_rows(lang, *each) for each in counted])
         release_memory()
 
-    kind, name, total = F.col("kind"), F.col("name"), F.col("count")
-    n_seen = F.max(F.when((kind == "total") & (name == "seen"), total)).over(Window.partitionBy("lang"))
-    maps = (F.collect_list(F.when(kind == each, F.struct(name, total))) for each in ("class", "total", "term"))
-    languages = (
-        labelled.mapInArrow(count_by_language, "lang string, kind string, name string, count long")
-        .groupBy("lang", kind, name)
-        .agg(F.sum(total).alias("count"))
-        .withColumn("is_rare", (kind == "term") & (total < common_share * n_seen))
-        .where(~F.col("is_rare"))
-        .groupBy("lang")
-        .agg(*map(F.map_from_entries, maps))
-        .orderBy("lang")
-        .take(MAX_LANGUAGES + 1)
-    )
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    counted = labelled.mapInArrow(count_by_language, "lang string, kind string, name string, count long")
+    is_term, most_sums = F.col("kind") == "term", MAX_LANGUAGES * (len(CHARACTER_CLASSES) + 2)
+    with temporary_scratch(labelled.sparkSession):
+        totals = materialize(counted.groupBy("lang", "kind", "name").agg(F.sum("count").alias("count")))
+        rows = totals.where(~is_term).take(most_sums + 1)
+        if len(rows) > most_sums:
+            raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+        sums = _by_language(rows)
+        n_seen = F.from_json(F.lit(json.dumps({lang: own["seen"] for lang, own in sums.items()})), "map<string, long>")
+        is_common = F.col("count") >= common_share * n_seen[F.col("lang")]
+        common = _by_language(totals.where(is_term & is_common).collect())
     return {
-        lang: _Tally(np.array([classes[each] for each in CHARACTER_CLASSES]), totals["counted"], common)
-        for lang, classes, totals, common in languages
+        lang: _Tally(np.array([own[name] for name in CHARACTER_CLASSES]), own["counted"], common[lang])
+        for lang, own in sums.items()
     }
 
 
+def _by_language(rows: list) -> dict[str, dict[str, int]]:
+    counts = defaultdict(dict)
+    for lang, _, name, count in rows:
+        counts[lang][name] = count
+    return counts
+
+
 def _count_rows(lang: str, kind: str, names: Sequence, counts: Sequence) -> pa.RecordBatch:
     labels = (pa.repeat(label, len(names)) for label in (lang, kind))
     columns = [*labels, pa.array(names).cast(pa.string()), pa.array(counts, pa.int64())]
