@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartroom.functions.charts import distinct_entries
 from chartroom.functions.text import or_empty
 from chartroom.functions.urls import package_url
-from chartroom.keys import CHART, CHART_VERSION
+from chartroom.keys import CHART, CHART_VERSION, RELEASE
 from chartroom.scaling.keyed import lookup
 from chartroom.sources.indexes import answered
 from chartroom.sources.packages import ROW_FILE_BYTES, member_texts
@@ -89,3 +89,22 @@ def with_file_coverage(charts: DataFrame, chart_files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("versions_with_files"))
     )
     return charts.join(coverage, CHART, "left").fillna({"versions_with_files": 0})
+
+
+def file_retention(chart_files: DataFrame, charts: DataFrame, releases: DataFrame) -> DataFrame:
+    """Each chart version with stored files, their ``size_bytes``, and the ``outcome`` 'listed', 'in_use' or 'removed'.
+
+    Files stay while the catalog lists their version, or any revision of ``n_releases`` releases was made from it:
+    an upgrade needs the old defaults. Releases name no repository, so they keep every repository's copy.
+    """
+    size = sum(F.zeroifnull(F.octet_length(name)).cast("bigint") for name in IMPORTED_FILES)
+    versions = F.explode(F.array_distinct("versions.version")).alias("version")
+    listed = charts.select(*CHART, versions, F.lit(True).alias("is_listed"))
+    users = releases.groupBy("chart_name", F.col("chart_version").alias("version")).agg(
+        F.count_distinct(*RELEASE).alias("n_releases")
+    )
+    outcome = F.when(F.col("is_listed"), "listed").when(F.col("n_releases") > 0, "in_use").otherwise("removed")
+    sized = chart_files.select(*CHART_VERSION, size.alias("size_bytes")).join(listed, CHART_VERSION, "left")
+    return lookup(sized, users, ["chart_name", "version"]).select(
+        *CHART_VERSION, outcome.alias("outcome"), F.zeroifnull("n_releases").alias("n_releases"), "size_bytes"
+    )

@@ -122,18 +122,19 @@ def resolve_downloads(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     index_urls = offers.select(*REPO, "index_url").distinct()
 
     located = lookup(requests.withColumn("asked", or_empty("version")), index_urls, REPO)
+    return lookup(located, offers.drop("index_url"), [*CHART, "asked"]).select(*requests.columns, *download_answer())
+
+
+def download_answer() -> list[Column]:
+    """``resolved_version``, ``url`` and ``error`` of a request that was joined with its index and its entry."""
     error = (
         F.when(is_blank("repo_name"), "no_repository")
         .when(F.col("index_url").isNull(), "no_index")
         .when(F.col("resolved_version").isNull(), "not_found")
         .when(F.col("listed_url").isNull(), "no_urls")
     )
-    return lookup(located, offers.drop("index_url"), [*CHART, "asked"]).select(
-        *requests.columns,
-        "resolved_version",
-        F.when(error.isNull(), resolve_url(F.col("index_url"), F.col("listed_url"))).alias("url"),
-        error.alias("error"),
-    )
+    url = F.when(error.isNull(), resolve_url(F.col("index_url"), F.col("listed_url")))
+    return [F.col("resolved_version"), url.alias("url"), error.alias("error")]
 
 
 def _package_offers(indexes: DataFrame) -> DataFrame:

@@ -27,6 +27,16 @@ NAMESPACE_LABEL = "repo-namespace"
 NAME_LABEL = "repo-name"
 
 
+def sync_job_name() -> Column:
+    return F.concat(F.lit(NAME_PREFIX), "repo_namespace", F.lit(SYNC_JOB_INFIX), "repo_name")
+
+
+def sync_secret_name(own_name: Column, system_namespace: str) -> Column:
+    """The Secret that a repository's sync job reads: its own in ``system_namespace``, and otherwise a copy there."""
+    copy_name = F.concat("repo_namespace", F.lit(f"-{NAME_PREFIX}"), "repo_name")
+    return F.when(F.col("repo_namespace") == system_namespace, own_name).otherwise(copy_name)
+
+
 def check_credentials(repos: DataFrame, secrets: DataFrame, system_namespace: str) -> DataFrame:
     """One row per ``credential`` that a repository refers to, with the ``outcome`` 'ok', 'no_secret' or 'no_key'.
 
@@ -57,43 +67,20 @@ def check_credentials(repos: DataFrame, secrets: DataFrame, system_namespace: st
         addressed = rows.withColumns({"namespace": namespace, "name": F.col(name)})
         return lookup(addressed, held, ["namespace", "name"]).select(*rows.columns, outcome.alias(verdict))
 
-    copy_name = F.concat("repo_namespace", F.lit(f"-{NAME_PREFIX}"), "repo_name")
-    read_by_job = F.when(F.col("repo_namespace") == system_namespace, F.col("secret_name")).otherwise(copy_name)
+    read_by_job = sync_secret_name(F.col("secret_name"), system_namespace)
     own = judged(wanted, F.col("repo_namespace"), "secret_name", "outcome").withColumn("sync_secret_name", read_by_job)
     return judged(own, F.lit(system_namespace), "sync_secret_name", "sync_outcome")
 
 
 def validate_repos(repos: DataFrame, fetches: DataFrame) -> DataFrame:
     """Whether each repository has a usable URL and an index that answers."""
-    # Hashing on the map side keeps the indexes themselves out of the shuffle.
-    answers = fetches.select(
-        *REPO,
-        "fetch_id",
-        "http_status",
-        index_checksum().alias("checksum"),
-        F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("size_bytes"),
-    )
-    verdict = (
-        F.when(~is_http_url("url"), "bad_url")
-        .when(F.col("fetch_id").isNull(), "not_fetched")
-        .when(F.col("http_status").isNull(), "no_answer")
-        .when(F.col("http_status") != 200, "http_error")
-        .otherwise("ok")
-    )
-    ok = F.col("verdict") == "ok"
-    return (
-        repos.select(*REPO, "url")
-        .join(latest_per_key(answers, REPO, "fetch_id"), REPO, "left")
-        .withColumn("verdict", verdict)
-        .select(
-            *REPO,
-            F.when(is_http_url("url"), index_url("url")).alias("index_url"),
-            "verdict",
-            "http_status",
-            F.when(ok, F.col("checksum")).alias("checksum"),
-            F.when(ok, F.col("size_bytes")).alias("size_bytes"),
-        )
-    )
+    return _validated(repos.select(*REPO, "url"), fetches, REPO)
+
+
+def validate_requested_repos(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+    """:func:`validate_repos` for each request to create one. It has no fetch yet, so the newest of its URL counts."""
+    requested = requests.select("request_id", *REPO, F.col("repo_url").alias("url"))
+    return _validated(requested, fetches.withColumn("index_url", index_url("repo_url")), ["index_url"])
 
 
 def judge_repo_requests(repos: DataFrame, catalog_requests: DataFrame) -> DataFrame:
@@ -189,8 +176,7 @@ def reconcile_sync_jobs(repos: DataFrame, cron_jobs: DataFrame, system_namespace
     All jobs run in ``system_namespace``. Owner references cannot cross namespaces, so the job of a
     repository that lives elsewhere is recognised by its labels.
     """
-    expected_name = F.concat(F.lit(NAME_PREFIX), "repo_namespace", F.lit(SYNC_JOB_INFIX), "repo_name")
-    expected = repos.select(expected_name.alias("job_name"), *REPO)
+    expected = repos.select(sync_job_name().alias("job_name"), *REPO)
     scheduled = cron_jobs.where(F.col("namespace") == system_namespace).select(
         F.col("name").alias("job_name"), "metadata"
     )
@@ -251,6 +237,38 @@ def repo_action(change: Column, previous: Column) -> Column:
     return F.when(change["event_type"] == "DELETED", "cleanup").when(is_news, "sync")
 
 
+def _validated(repos: DataFrame, fetches: DataFrame, key: list[str]) -> DataFrame:
+    # Hashing on the map side keeps the indexes themselves out of the shuffle.
+    answers = fetches.select(
+        *key,
+        "fetch_id",
+        "http_status",
+        index_checksum().alias("checksum"),
+        F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("size_bytes"),
+    )
+    verdict = (
+        F.when(~is_http_url("url"), "bad_url")
+        .when(F.col("fetch_id").isNull(), "not_fetched")
+        .when(F.col("http_status").isNull(), "no_answer")
+        .when(F.col("http_status") != 200, "http_error")
+        .otherwise("ok")
+    )
+    ok = F.col("verdict") == "ok"
+    addressed = repos.withColumn("index_url", F.when(is_http_url("url"), index_url("url")))
+    return (
+        lookup(addressed, latest_per_key(answers, key, "fetch_id"), key)
+        .withColumn("verdict", verdict)
+        .select(
+            *repos.drop("url").columns,
+            "index_url",
+            "verdict",
+            "http_status",
+            F.when(ok, F.col("checksum")).alias("checksum"),
+            F.when(ok, F.col("size_bytes")).alias("size_bytes"),
+        )
+    )
+
+
 def _secret_reference(flag: str, key: str) -> Column:
     secret_name = F.concat(F.lit(NAME_PREFIX), "repo_name")
     return F.when(F.col(flag), F.struct(secret_name.alias("name"), F.lit(key).alias("key")))

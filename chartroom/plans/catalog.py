@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.functions.charts import chart_id
-from chartroom.keys import CHART_VERSION, RELEASE
-from chartroom.operators import activity, chart_graphs, listings, lookups, package_audit, search
+from chartroom.keys import CHART, CHART_VERSION, RELEASE
+from chartroom.operators import activity, chart_graphs, listings, lookups, package_audit, search, version_ranges
 from chartroom.operators.chart_files import listed_packages
 from chartroom.sources.cluster_lists import cluster_objects
 from chartroom.sources.logs import DEPLOY_ACTIONS, logged_requests, pending_ops
@@ -110,6 +110,20 @@ def resolve_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
     return lookups.resolve_downloads(requests, fetches).drop(*CHART_VERSION)
 
 
+def resolve_version_ranges(spark: SparkSession, input_dir: str, *, requests_dir: str | None = None) -> DataFrame:
+    """Resolve version ranges such as ``^1.2, <1.9`` to the newest chart version in each, and to its package URL.
+
+    The ranges are the versions of the pending installs and upgrades. Or they come from the Parquet table in
+    ``requests_dir``, which has repo_namespace, repo_name, chart_name, version_range and any columns to carry along.
+    """
+    fetches = read_table(spark, input_dir, "index_fetches")
+    if requests_dir:
+        return version_ranges.resolve_version_ranges(spark.read.parquet(requests_dir), fetches)
+    pending = pending_ops(read_table(spark, input_dir, "release_ops"), *DEPLOY_ACTIONS)
+    requests = pending.select("op_id", *CHART, F.col("version").alias("version_range"))
+    return version_ranges.resolve_version_ranges(requests, fetches).drop(*CHART)
+
+
 def chart_summaries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every chart's attributes, latest version and asset links."""
     return listings.chart_summaries(read_table(spark, input_dir, "charts"))

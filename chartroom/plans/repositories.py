@@ -1,31 +1,60 @@
 """Jobs on the register of repositories."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartroom.keys import REPO
-from chartroom.operators import repositories
+from chartroom.operators import repositories, sync_jobs
 from chartroom.operators.sync import without_repos
+from chartroom.operators.sync_jobs import SyncProgram
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.cluster_lists import cluster_objects
 from chartroom.sources.folders import read_index_folder
-from chartroom.sources.tables import read_tables
+from chartroom.sources.logs import logged_requests
+from chartroom.sources.tables import empty_table, read_tables
 from chartroom.sources.workspace import Workspace
 
 # Where the platform's own jobs run, unless a job is told otherwise.
 SYSTEM_NAMESPACE = "edge-system"
+# What a sync job runs, against which database and how often, unless it is told otherwise.
+SYNC_PROGRAM = SyncProgram(
+    image="chart-sync:latest",
+    command=("/chart-sync",),
+    database_args=(
+        "--database-type=mongodb",
+        "--database-url=localhost",
+        "--database-user=root",
+        "--database-name=charts",
+    ),
+    database_secret=("mongodb", "mongodb-root-password"),
+    schedule="*/10 * * * *",
+    namespace=SYSTEM_NAMESPACE,
+)
+_TEMPLATES = "repo_namespace string, repo_name string, template string"
 
 
 def validate_repos(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, index_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    index_dir: str | None = None,
+    requested: bool = False,
 ) -> DataFrame:
     """Check each repository's URL and latest fetch, or its index in the mirror folder ``index_dir``.
 
+    With ``requested``, check instead each logged request to create one, by the latest fetch of its URL.
     Publishes the report as ``repo_validation``.
     """
     with Workspace(spark, input_dir, output_dir) as space:
         fetches = read_index_folder(spark, index_dir) if index_dir else space.read_input("index_fetches")
-        space.write(repo_validation=repositories.validate_repos(space.read_input("repos"), fetches))
+        if requested:
+            requests = logged_requests(space.read_input("catalog_requests"), "create_repo")
+            space.write(repo_validation=repositories.validate_requested_repos(requests, fetches))
+        else:
+            space.write(repo_validation=repositories.validate_repos(space.read_input("repos"), fetches))
     return space.read("repo_validation")
 
 
@@ -92,3 +121,34 @@ def reconcile_sync_jobs(
         actions = repositories.reconcile_sync_jobs(space.read_input("repos"), cron_jobs, system_namespace)
         space.write(sync_job_actions=actions)
     return space.read("sync_job_actions")
+
+
+def build_sync_jobs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    templates_dir: str | None = None,
+    image: str = SYNC_PROGRAM.image,
+    command: Sequence[str] = SYNC_PROGRAM.command,
+    database_args: str = " ".join(SYNC_PROGRAM.database_args),
+    database_secret: Sequence[str] = SYNC_PROGRAM.database_secret,
+    schedule: str = SYNC_PROGRAM.schedule,
+    system_namespace: str = SYSTEM_NAMESPACE,
+) -> DataFrame:
+    """Build every repository's scheduled sync job, around its own pod template if it has one.
+
+    ``templates_dir`` is a Parquet table of repo_namespace, repo_name and the ``template`` as JSON. Publishes the
+    definitions as ``sync_jobs``. They only refer to credentials, and nothing is applied to a cluster.
+    """
+    program = SyncProgram(image, command, database_args.split(), database_secret, schedule, system_namespace)
+    reader = spark.read.schema(_TEMPLATES)
+    templates = reader.parquet(templates_dir) if templates_dir else empty_table(spark, _TEMPLATES)
+    with Workspace(spark, input_dir, output_dir) as space:
+        return publish_sync_jobs(space, templates, program)
+
+
+def publish_sync_jobs(space: Workspace, templates: DataFrame, program: SyncProgram = SYNC_PROGRAM) -> DataFrame:
+    """:func:`build_sync_jobs` with any table of templates."""
+    space.write(sync_jobs=sync_jobs.build_sync_jobs(space.read_input("repos"), templates, program))
+    return sync_jobs.job_outlines(space.read("sync_jobs"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartroom.functions.charts import chart_id, latest
 from chartroom.keys import CHART, CHART_VERSION, REPO
+from chartroom.operators import catalog_history as history
 from chartroom.operators import chart_files as files
 from chartroom.operators import icons, sync
 from chartroom.scaling.keyed import lookup
@@ -134,6 +135,34 @@ def catalog_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     return sync.catalog_changes(space.read("charts"), inspected)
 
 
+def catalog_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell from all index fetches from when to when each chart version was published, and with which digest.
+
+    Publishes the report as ``catalog_history``. Failed fetches and invalid indexes are passed over.
+    """
+    with Workspace(spark, input_dir, output_dir) as space:
+        space.write(catalog_history=history.catalog_history(space.read_input("index_fetches")))
+    return space.read("catalog_history")
+
+
+def vacuum_chart_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove the stored files of the chart versions that left the catalog and that no release refers to.
+
+    Publishes ``chart_files`` without them, and ``vacuum_totals`` with the rows and bytes that were freed.
+    """
+    with Workspace(spark, input_dir, output_dir) as space:
+        stored = space.read("chart_files")
+        judged = materialize(files.file_retention(stored, space.read("charts"), space.read("releases")))
+        removed = judged.where(F.col("outcome") == "removed")
+        freed = F.count("*").alias("rows_freed"), F.zeroifnull(F.sum("size_bytes")).alias("bytes_freed")
+        space.write(vacuum_totals=removed.agg(*freed))
+        if space.has("chart_files"):
+            space.upsert("chart_files", stored.limit(0), CHART_VERSION, removed, by=REPO)
+        else:
+            space.write(chart_files=stored.join(removed, CHART_VERSION, "left_anti"))
+    return judged
+
+
 def pending_chart_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the chart versions whose files must be downloaded, with their package URLs."""
     return files.pending_files(*read_tables(spark, input_dir, "charts", "chart_files"))

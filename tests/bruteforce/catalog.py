@@ -3,12 +3,14 @@
 import gzip
 import hashlib
 import io
+import operator
 import posixpath
 import re
 import tarfile
 import zlib
 from datetime import datetime
 from functools import cache
+from itertools import groupby
 from types import SimpleNamespace
 from urllib.parse import urljoin, urlsplit
 
@@ -272,6 +274,57 @@ def resolve_downloads(tables):
     return [(op.op_id, *resolve(fetches, *chart_of(op), op.version)) for op in tables.pending("install", "upgrade")]
 
 
+def satisfies(version: str | None, version_range: str | None) -> bool:
+    tests = {"": operator.eq, "=": operator.eq, "<": operator.lt, "<=": operator.le, ">": operator.gt}
+    own, holds = precedence(version), []
+    for alternative in (version_range or "*").split("||"):
+        holds.append(bool(own))
+        for comparison in map(str.strip, alternative.split(",")):
+            sign = re.match("<=|>=|[=<>~^]?", comparison)[0]
+            bound, shared = precedence(comparison.removeprefix(sign).strip()), {"^": 1, "~": 2}.get(sign, 0)
+            if not bound and comparison != "*":
+                return False
+            if own and bound:
+                holds[-1] &= tests.get(sign, operator.ge)(own, bound) and own[0][:shared] == bound[0][:shared]
+            holds[-1] &= bool(own) and (own[1] or bound[1:2] == (False,))
+    return any(holds)
+
+
+def resolve_range(fetches: dict, chart: tuple, version_range: str | None) -> tuple:
+    """(number of matches, resolved version, url, error)."""
+    fetch = fetches.get(chart[:2])
+    index = (fetch and fetch.http_status == 200 and read_index(fetch.content)) or {}
+    matches = [entry.version for entry in index.get(chart[2], []) if satisfies(entry.version, version_range)]
+    return len(matches), *resolve(fetches, *chart, matches[0] if matches else object())
+
+
+def resolve_version_ranges(tables, ranges_of=lambda version: [version]):
+    fetches = last_fetches(tables)
+    for op in tables.pending("install", "upgrade"):
+        for version_range in ranges_of(op.version):
+            yield op.op_id, version_range, *resolve_range(fetches, chart_of(op), version_range)
+
+
+def catalog_history(tables):
+    usable = grouped((repo_of(fetch), fetch) for fetch in tables.index_fetches if live_charts(fetch))
+    for repo, fetches in usable.items():
+        listings = [{} for _ in fetches]
+        for listing, fetch in zip(listings, fetches):
+            for name, entries in live_charts(fetch).items():
+                for entry in sorted(entries, key=lambda entry: entry.position):
+                    listing.setdefault((name, entry.version or ""), entry.digest or "")
+        for key in set().union(*listings):
+            digests, start = [listing.get(key) for listing in listings], 0
+            for digest, run in groupby(digests):
+                end, was_listed = start + len(list(run)), [each is not None for each in digests[:start]]
+                reasons = {"initial": not start, "republished": any(was_listed[-1:]), "restored": any(was_listed)}
+                first, after = fetches[start], [(each.fetch_id, each.fetched_at) for each in fetches[end : end + 1]]
+                if digest is not None:
+                    extent = first.fetched_at, *(after[0] if after else (None, None)), end - start
+                    yield *repo, *key, first.fetch_id, digest, *extent, next(filter(reasons.get, reasons), "added")
+                start = end
+
+
 def packages(tables) -> dict:
     answered = [download for download in tables.downloads if download.http_status == 200]
     return {download.url: read_package(download.content) for download in answered if download.url.endswith(".tgz")}

@@ -65,12 +65,12 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
 
 
 @cache
-def sql_result(data_dir: str, job: str) -> list[dict]:
-    """What DuckDB makes of the job's SQL statement."""
+def sql_result(data_dir: str, job: str, statement: str | None = None) -> list[dict]:
+    """What DuckDB makes of the job's SQL statement, or of another one."""
     with duckdb.connect() as database:
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.sql(job_statements()[job]).to_arrow_table().to_pylist()
+        return database.sql(statement or job_statements()[job]).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(actual, expected) -> None:
