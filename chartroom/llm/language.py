@@ -1,28 +1,57 @@
 """Language identification with calibrated rejection."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+from operator import call
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartroom.llm.rows import unused_name
+from chartroom.llm.rows import balanced_sample, uniform, unused_name
 from chartroom.llm.subwords import SubwordClassifier, train_classifier
+from chartroom.scaling.parallelism import side_by_side
+from chartroom.scaling.scratch import materialize, temporary_scratch
 
 UNDETERMINED = "und"
 
+_TRIALS, _HELD_ASIDE = 4, 0.2
+
 
-def train_language_model(docs: DataFrame, *, sample_rows: int = 8000) -> SubwordClassifier:
+def train_language_model(
+    docs: DataFrame, *, sample_rows: int = 8000, false_accept_rate: float = 0.05, false_reject_rate: float = 0.01
+) -> SubwordClassifier:
     """Learn ``lang`` from ``text``, on at most ``sample_rows`` rows shared evenly between the languages.
 
+    The model's ``min_score`` is calibrated on trial models, each of which lacks some languages and scores whole
+    texts that it has not seen. It lets ``false_accept_rate`` of the texts in unknown languages through, unless that
+    would reject more than ``false_reject_rate`` of those in known ones. With fewer than three languages, or too few
+    texts to measure these rates, it stays at its default.
+
     Rows with a null in either column are left out, and repeated rows count once.
     """
-    labelled = docs.select("text", F.col("lang").alias("label"))
-    return train_classifier(labelled, letters_only=True, sample_rows=sample_rows)
+    train = partial(train_classifier, letters_only=True, sample_rows=sample_rows)
+    labelled = docs.select("text", F.col("lang").cast("string").alias("label"))
+    with temporary_scratch(docs.sparkSession):
+        sample = materialize(balanced_sample(labelled, sample_rows))
+        languages = sorted(label for (label,) in sample.select("label").distinct().collect())
+        left_out = [languages[trial::_TRIALS] for trial in range(min(_TRIALS, len(languages))) if len(languages) > 2]
+        trials = (partial(_trial_scores, sample, unknown, train) for unknown in left_out)
+        model, *scores = side_by_side(docs.sparkSession, call, [partial(train, sample), *trials])
 
+    known, unknown = (np.sort([row.score for rows in scores for row in rows if row.unknown == side]) for side in (0, 1))
+    n_accepted, n_rejected = int(false_accept_rate * len(unknown)), int(false_reject_rate * len(known))
+    if not n_accepted or not n_rejected:
+        return model
+    return replace(model, min_score=min(unknown[-n_accepted], known[n_rejected - 1]).item())
 
-def identify_languages(docs: DataFrame, model: SubwordClassifier, *, min_score: float = 0.65) -> DataFrame:
+
+def identify_languages(docs: DataFrame, model: SubwordClassifier, *, min_score: float | None = None) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected`` to every row.
 
     Only ``text`` is read, all of it, and nothing is shuffled. A row is rejected if its score is below
-    ``min_score``; it keeps its best guess. Ties go to the language that sorts first.
+    ``min_score``, by default the model's; it keeps its best guess. Ties go to the language that sorts first.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected, as is every text if the
     model learned no language. Null ids and repeated rows are answered like all others, an empty table
@@ -35,12 +64,19 @@ def identify_languages(docs: DataFrame, model: SubwordClassifier, *, min_score:
     verdict = {
         "lang_pred": F.when(is_readable, guess).otherwise(UNDETERMINED),
         "score": F.when(is_readable, best).otherwise(0.0),
-        "rejected": F.when(is_readable, best < min_score).otherwise(True),
+        "rejected": F.when(is_readable, best < (model.min_score if min_score is None else min_score)).otherwise(True),
     }
     return docs.withColumn(holder, model.classify("text")["posteriors"]).withColumns(verdict).drop(holder)
 
 
-def drop_rejected(docs: DataFrame, model: SubwordClassifier, *, min_score: float = 0.65) -> DataFrame:
+def drop_rejected(docs: DataFrame, model: SubwordClassifier, *, min_score: float | None = None) -> DataFrame:
     """The rows that :func:`identify_languages` accepts, with all their columns as they were."""
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model, min_score=min_score)
     return judged.where(~F.col("rejected")).select("row.*")
+
+
+def _trial_scores(sample: DataFrame, unknown: list[str], train: Callable[[DataFrame], SubwordClassifier]) -> list:
+    """The (score, unknown) of the texts that were held aside from a model without some languages."""
+    is_unknown, is_aside = F.col("label").isin(unknown), uniform("label", "text") < _HELD_ASIDE
+    judged = identify_languages(sample.where(is_aside), train(sample.where(~is_aside & ~is_unknown)))
+    return judged.where(F.col("lang_pred") != UNDETERMINED).select("score", is_unknown.alias("unknown")).collect()

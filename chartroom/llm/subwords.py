@@ -33,7 +33,8 @@ class SubwordClassifier:
 
     Averaging and that layer are both linear, so folding them changes no prediction. The averaged
     logits of a text with n subwords are multiplied by ``sharpness * n / (n + half_length)``: a
-    temperature that lets short texts be less certain than long ones.
+    temperature that lets short texts be less certain than long ones. ``min_score`` is the least
+    posterior at which the best label is to be believed.
     """
 
     labels: tuple[str, ...]
@@ -41,6 +42,7 @@ class SubwordClassifier:
     bucket_logits: np.ndarray
     sharpness: float = 1.0
     half_length: float = 1.0
+    min_score: float = 0.65
 
     def classify(self, text: Column | str) -> Column:
         """``struct<posteriors, n_words>``, in the order of ``labels``. Without words they are all equal."""

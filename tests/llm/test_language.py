@@ -11,6 +11,7 @@ import pytest
 from chartroom.llm import subwords
 from chartroom.llm.language import drop_rejected, identify_languages, train_language_model
 from chartroom.llm.queries import document_languages
+from chartroom.llm.tables import read_documents
 from tests.llm.support import DOCS, SYLLABLES, made_up_text, table_rows, write_corpus
 from tests.support import assert_same_rows, frame, plan_of, records
 
@@ -59,6 +60,14 @@ def test_scores_are_calibrated_where_languages_are_easy_to_confuse(spark):
     assert abs(sum(row["score"] - (row["lang_pred"] == row["lang"]) for row in rows)) < 0.06 * len(rows)
 
 
+def test_the_threshold_keeps_most_texts_of_an_unknown_language_out(spark, sample_dir):
+    docs = read_documents(spark, sample_dir)
+    model = train_language_model(docs.where("lang != 'de'"))
+    shares = identify_languages(docs, model).selectExpr("lang = 'de' AS unknown", "int(rejected)").groupBy("unknown")
+    rejected = dict(shares.avg("rejected").collect())
+    assert rejected[True] >= 0.93 and rejected[False] <= 0.02
+
+
 def test_the_whole_of_a_long_text_counts(spark, model):
     chance = random.Random(4)
     text = made_up_text(chance, 20_000, "aa") + made_up_text(chance, 200_000, "bb")

@@ -8,8 +8,9 @@ import pytest
 import corpus_pipeline
 from chartroom.jobs import jobs_in
 from chartroom.llm import queries
+from chartroom.llm.recipes import training_pieces
 from chartroom.scaling.scratch import materialize
-from tests.llm.support import DOCUMENTS, made_up_text, write_corpus
+from tests.llm.support import DOCS, DOCUMENTS, made_up_text, write_corpus
 from tests.support import frame, records
 
 JOBS = {"pipeline": corpus_pipeline.run, **jobs_in(queries)}
@@ -42,8 +43,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row["doc_id"]: row["text"] for row in cut} == expected
     assert all(row["text"] == expected[row["doc_id"]] and row["n_chars"] == len(row["text"]) for row in mixed)
     assert all(row[name] == "mine" for row in mixed for name in CLASHING_COLUMNS)
-    uses = Counter(row["lang"] for row in mixed)
-    assert 90 <= uses["bb"] <= 110 and 80 <= uses["aa"] <= 120
+    uses, supply = Counter(row["lang"] for row in mixed), Counter()
+    for piece in records(training_pieces(frame(spark, DOCS, list(expected.items())))):
+        supply[(languages | {601: "bb"}).get(piece["doc_id"], "aa")] += piece["length"]
+    for language, count, leeway in (("aa", 150, 20), ("bb", 50, 10)):
+        assert uses[language] == pytest.approx(count * supply.total() / 2 / supply[language], abs=leeway)
     assert Counter(row["doc_id"] for row in packed if row["start"] == 0) == Counter(row["doc_id"] for row in mixed)
     assert sum(row["length"] for row in packed) == sum(row["doc_tokens"] for row in packed if row["start"] == 0)
 
