@@ -15,13 +15,15 @@ from chartroom.formats.trees import Literal, Tree, Verbatim, children, distinct_
 # No JSON text ends in this.
 HASH_MARK = "#"
 
+# A longer text may well be expanded aliases, so it is read in the slower way that holds equal containers once.
+_SHARING_CHARS = 4 << 20
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"|[][{}]', re.DOTALL)
 
 
 def read_json(text: str) -> Tree:
     """The tree of one JSON text, with numbers as :class:`Literal`."""
     try:
-        tree = _loads(text)
+        tree = _loads(text) if len(text) < _SHARING_CHARS else _loads_inside_out(text)
     except RecursionError:
         tree = _loads_inside_out(text)
     if "\\ud" in text or "\\uD" in text:
@@ -117,10 +119,17 @@ def _loads(text: str, **options) -> Tree:
 
 
 def _loads_inside_out(text: str) -> Tree:
-    """For a text too deep for the standard parser: give it one container at a time, with ``[]`` for those inside."""
+    """Give the standard parser one container at a time, with ``[]`` for those inside. Equal ones are one object."""
+    known: dict[tuple, Tree] = {}
 
     def close(pieces: list[str], inner: list[Tree]) -> Tree:
-        parsed, waiting = _loads("".join(pieces), object_pairs_hook=tuple), iter(inner)
+        identity = "".join(pieces), *map(id, inner)
+        if identity not in known:
+            known[identity] = parse(identity[0], inner)
+        return known[identity]
+
+    def parse(outline: str, inner: list[Tree]) -> Tree:
+        parsed, waiting = _loads(outline, object_pairs_hook=tuple), iter(inner)
         if isinstance(parsed, tuple):
             return {key: next(waiting) if value == [] else value for key, value in parsed}
         return [next(waiting) if value == [] else value for value in parsed]

@@ -147,15 +147,19 @@ def json_under(root: dict, path: str) -> str | None:
         return None
 
 
-def stream_subtrees(root: dict, limit: int) -> Iterator[tuple]:
-    """(address, json, children) of each node. Where a container or a child exceeds ``limit``, its hash stands in."""
+def stream_subtrees(root: dict, limit: int, depth: int | None = None) -> Iterator[tuple]:
+    """(address, json, children) of each node, down to ``depth`` if one is given.
+
+    Where a container or a child is longer than ``limit``, its hash stands in.
+    """
     summaries, pending = summarise(root, limit), [("", root)]
     while pending:
         address, node = pending.pop()
         if type(node) is dict or type(node) is list:
             members = _members(node)
             yield address, summaries[id(node)], [(str(step), summaries[id(child)]) for step, child in members]
-            pending += [(address + _step(step), child) for step, child in reversed(members)]
+            if depth is None or address.count("/") < depth:
+                pending += [(address + _step(step), child) for step, child in reversed(members)]
         else:
             summary = summaries[id(node)]
             yield address, scalar_json(node) if summary[-1] == HASH_MARK else summary, None

@@ -61,7 +61,7 @@ def stream_repo_actions(
     """
     changes = repositories.repo_changes(stream_table(spark, input_dir, "watch_events", files_per_batch))
     ordered = with_previous(changes, REPO, "seq")
-    space = maintain("repo_orders", ordered, merge_repo_changes, input_dir, output_dir, interval, "append")
+    space = maintain("repo_orders", ordered, merge_repo_changes, input_dir, output_dir, interval, has_own_state=True)
     return space.read("repo_orders").drop("slice")
 
 

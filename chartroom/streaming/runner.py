@@ -1,6 +1,7 @@
 """Running a stream into the tables of an output folder."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -17,13 +18,13 @@ def maintain(
     input_dir: str,
     output_dir: str | None,
     interval: str | None = None,
-    output_mode: str = "update",
+    has_own_state: bool = False,
 ) -> Workspace:
     """Merge each micro-batch of ``stream`` into ``table`` in one commit, and give the result's workspace.
 
     Spark repeats a batch that was interrupted, so ``merge`` must be idempotent. With an ``interval``
     such as '1 minute' the stream runs until it is stopped; without, until it has caught up.
-    State is kept in RocksDB, whatever the session says.
+    One that ``has_own_state`` appends its rows and runs on RocksDB, whatever store the session names.
     """
     spark = stream.sparkSession
     output_dir = output_dir or fresh_folder(spark)
@@ -33,9 +34,9 @@ def maintain(
             merge(space, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode).trigger(**trigger)
-    with setting(spark, STATE_STORE_SETTING, SETTINGS[STATE_STORE_SETTING]):
-        query = writer.start(checkpointLocation=f"{output_dir}/_streams/{table}")
+    writer = stream.writeStream.foreachBatch(commit_batch).outputMode("append" if has_own_state else "update")
+    with setting(spark, STATE_STORE_SETTING, SETTINGS[STATE_STORE_SETTING]) if has_own_state else nullcontext():
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/_streams/{table}")
     try:
         query.awaitTermination()
     finally:

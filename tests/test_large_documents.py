@@ -91,7 +91,8 @@ def test_many_aliases_and_deep_nesting_are_flattened_and_compared(spark, tmp_pat
 def aliased_dir(spark, tmp_path_factory):
     """A few hundred bytes that expand to twelve million nodes, as the deployed config and in a request."""
     nested = awkward.nested_aliases(7)
-    schema = json.dumps({"properties": {"size": {"form": True}, "l0": {"form": True}}})
+    long_ones = dict.fromkeys(["l2", "l6"], {"enum": [json.loads(expanded(2))]})
+    schema = json.dumps({"properties": {"size": {"form": True, "maximum": 2}, "l0": {"form": True}, **long_ones}})
     tables = {
         "chart_files": [
             awkward.files("a/main", "web", "1.0.0", values="size: 1"),
@@ -119,6 +120,11 @@ def test_aliased_subtrees_are_carried_over_whole(spark, aliased_dir):
     assert_same_rows(rebased, [(8, sha256(text.encode()).hexdigest())])
 
 
+def test_aliased_subtrees_are_validated_only_as_deep_as_the_schema_goes(spark, aliased_dir):
+    assert_same_rows(JOBS["validate_values"](spark, aliased_dir), [(1, "invalid", ["/l6 enum", "/size maximum"])])
+    assert column(JOBS["upgrade_plan"](spark, aliased_dir), "violations") == [1]
+
+
 def test_a_difference_inside_an_aliased_subtree_is_found_at_every_alias(spark):
     block = "x" * 2000
     old, new = (f"a: &a {{text: {block}, n: {n}}}\nb: [*a, *a]" for n in (1, 2))

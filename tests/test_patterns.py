@@ -152,6 +152,12 @@ def test_a_hostile_pattern_costs_its_reserve_once_and_innocent_texts_still_get_t
     assert time.process_time() - start < 3
 
 
+@pytest.mark.parametrize("piece", ["[", "(?#", "("])
+def test_a_huge_invalid_pattern_is_refused_at_once(piece):
+    with pytest.raises(ValueError):
+        read_pattern(piece * 100_000, PERL)
+
+
 @pytest.fixture(scope="module")
 def pattern_dir(spark, tmp_path_factory):
     descriptions = {"loud": "word " * 4000 + "!", "quiet": "word " * 1000, "web": "Web 2 {{ name }} server"}
