@@ -1,16 +1,16 @@
 """Near-duplicate embeddings, from a neighbour graph that NN-descent refines.
 
 A neighbour of a neighbour is likely to be a neighbour (Dong et al., "Efficient K-Nearest Neighbor Graph
-Construction for Generic Similarity Measures", 2011). The lists start from the leaves of random projection
-trees. In each pass, all vectors that list a *hub*, or that it lists, meet in one matrix product, and each
-keeps the best that it saw. A list that is saturated with links is enlarged to take every further link.
+Construction for Generic Similarity Measures", 2011). The lists start from the leaves of a few random projection
+trees. In each pass, the vectors that list a *hub*, or that it lists, meet in one matrix product, and each
+keeps the best that it saw. A list that is *saturated* with links doubles its length for the next pass.
 
 Links rank alike and then by id. The members of a large group therefore soon share their first hub, and
 meet there once instead of at every hub.
 
-A pass reads only the head of an enlarged list, because a join at each of its links would be cubic in the size
-of a group. The whole lists are joined when the passes stall: those that share a link are merged into one
-neighbourhood, in which every pair is compared.
+No list can hold a group of thousands, and its pairs must not become rows. So when the passes stall, saturated
+lists that share a link are merged into one neighbourhood, which is multiplied tile by tile. Its saturated members are
+known to be connected, and the links among them are only counted.
 
 A graph has (node, neighbour, cosine, rank, is_new) rows, where ``is_new`` marks what the last step found.
 """
@@ -19,6 +19,7 @@ import logging
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -35,22 +36,27 @@ from chartroom.scaling.scratch import materialize, materialized
 
 logger = logging.getLogger(__name__)
 
+# At most this many vectors meet at once in a leaf or a pass. A larger hub is dealt anew for every pass.
 LEAF_ROWS = 256
-# A neighbourhood with more members than this is cut into blocks, and every two blocks meet on their own.
+# A merged neighbourhood is cut into blocks of this many, and every two blocks meet on their own.
 BLOCK_ROWS = 1024
-# The trees together may leave this share of the pairs at the threshold for the descent to find.
-SEED_MISSES = 0.01
+# How often a saturated list doubles. Links beyond that are left to the merged neighbourhoods.
+DOUBLINGS = 3
+# The audit takes more vectors until this many of them have a link.
+LINKED_AUDIT_ROWS = 50
 
 _EDGES = "node long, neighbour long, cosine double"
 _CODE_BITS = 64
+_FIRST_AUDIT_ROWS = 512
 
 
 class _Settings(NamedTuple):
     threshold: float
     list_size: int
     target_recall: float
+    trees: int
     audit_rows: int
-    max_passes: int
+    max_passes: int | None
 
 
 def near_duplicate_vectors(
@@ -59,40 +65,36 @@ def near_duplicate_vectors(
     threshold: float = 0.95,
     list_size: int = 6,
     target_recall: float = 0.99,
-    audit_rows: int = 512,
-    max_passes: int = 12,
+    trees: int = 4,
+    audit_rows: int = 1 << 15,
+    max_passes: int | None = None,
 ) -> DataFrame:
     """Link the vectors found to have a cosine of at least ``threshold``, and group them by those links.
 
     Gives ``vec_id``, ``n_links``, ``component_id`` (the least id of the group), ``kept`` (whether it is that
     one) and ``audited_recall``. Every link is checked in double precision, so none is false, but some can be
-    missed. The audit compares ``audit_rows`` vectors with all others and averages the share of their links
-    that was found. When a pass adds few links, the groups around vectors with ``list_size`` links or more are
-    compared in full, whatever their size. The descent ends if the share then reaches ``target_recall``, and
-    otherwise goes on with fresh trees. If ``max_passes`` runs out first, all pairs are compared, with a warning.
+    missed. The audit compares up to ``audit_rows`` vectors with all others and averages the share of their links
+    that was found. It is null if none of them has a link.
+
+    When a pass adds few links, the groups around vectors with ``list_size`` links or more are counted in full,
+    whatever their size. The descent ends if the audit then reaches ``target_recall``, and otherwise goes on with as
+    many fresh ``trees`` as it began with. If ``max_passes`` is given and runs out first, it ends with a warning.
 
     Exact copies take part once, and count as linked. Vectors that are null or zero, or hold null or
-    non-finite components, link with nothing, nor do vectors of different length. Rows without a
-    ``vec_id`` are left out, and rows that share one count once. Other columns are ignored.
+    non-finite components, link with nothing, nor do vectors of different length. Rows without a ``vec_id``
+    are left out, and rows that share one count once. Other columns are ignored, and an empty table stays empty.
     """
-    if not 0 < threshold < 1 or min(list_size, audit_rows, max_passes) < 1:
-        raise ValueError("threshold must lie between 0 and 1, and the sizes must be positive")
+    if not (0 < threshold < 1 and target_recall <= 1) or min(list_size, trees, audit_rows, max_passes or 1) < 1:
+        raise ValueError("threshold and target_recall must lie between 0 and 1, and the sizes must be positive")
     rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding"), "vec_id")
-    return _group(rows, _Settings(threshold, list_size, target_recall, audit_rows, max_passes))
+    return _group(rows, _Settings(threshold, list_size, target_recall, trees, audit_rows, max_passes))
 
 
 @materialized
 def _group(rows: DataFrame, settings: _Settings) -> DataFrame:
     usable = rows.where(is_usable("embedding"))
     points = materialize(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    graph, recall = _descend(points.select("node", "embedding"), settings)
-    found = graph.where(F.col("cosine") >= settings.threshold)
-    links = materialize(found.select("node", "neighbour").union(found.select("neighbour", "node")).distinct())
-    degrees = (
-        links.join(points.select(F.col("node").alias("neighbour"), "copies"), "neighbour")
-        .groupBy("node")
-        .agg(F.sum("copies").alias("degree"))
-    )
+    links, degrees, recall = _descend(points, settings)
     classes = points.join(degrees, "node", "left").join(connected_components(links), "node", "left")
     component = F.coalesce("root", "node", "vec_id")
     return lookup(rows, classes, ["embedding"]).select(
@@ -100,40 +102,28 @@ def _group(rows: DataFrame, settings: _Settings) -> DataFrame:
         F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("degree")).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def _descend(points: DataFrame, settings: _Settings) -> tuple[DataFrame, float]:
-    """The refined graph of distinct (node, embedding) rows, and its audited recall."""
-    n_trees, truth = _count_trees(points.count(), settings.threshold), _true_degrees(points, settings)
-    graph = materialize(_ranked_lists(_plant(points, range(n_trees), settings), settings))
-    is_link = F.col("cosine") >= settings.threshold
-    for number in range(1, settings.max_passes + 1):
-        graph = _refine(graph, points, settings)
-        recall, new_share = _audit(graph.where(is_link), truth)
-        has_passes_left = number < settings.max_passes
-        if has_passes_left and new_share > 1 - settings.target_recall:
+def _descend(points: DataFrame, settings: _Settings) -> tuple[DataFrame, DataFrame, float | None]:
+    """For distinct (node, embedding, copies) rows: links that span their groups, their degrees, and the recall."""
+    truth, trees = _true_degrees(points, settings), range(settings.trees)
+    graph = materialize(_ranked_lists(_plant(points, trees, settings), settings))
+    for number in count(1):
+        graph = _refine(graph, points, number, settings)
+        if number != settings.max_passes and _new_share(graph, settings) > 1 - settings.target_recall:
             continue
-        if not _saturated(graph, settings).isEmpty():
-            graph = _join_enlarged_lists(graph, points, settings)
-            recall, _ = _audit(graph.where(is_link), truth)
-        if recall >= settings.target_recall:
-            return graph, recall
-        if has_passes_left:
-            fresh = _plant(points, range(number * n_trees, (number + 1) * n_trees), settings)
-            graph = materialize(_ranked_lists(graph.drop("rank").unionByName(fresh), settings))
-    logger.warning("the neighbour graph has not settled at an audited recall of %.3f; comparing all pairs", recall)
-    everyone = points.select(F.size("embedding").alias("hub"), "node")
-    graph = materialize(_ranked_lists(_all_links(everyone, points, settings), settings))
-    return graph, _audit(graph, truth)[0]
-
-
-def _count_trees(n_points: int, threshold: float) -> int:
-    """A random plane parts two vectors with a chance of their angle over pi, and so does the cut into leaves."""
-    depth = math.log2(max(n_points / LEAF_ROWS, 1)) + 1
-    together = (1 - math.acos(threshold) / math.pi) ** depth
-    return math.ceil(math.log(SEED_MISSES) / math.log1p(-together))
+        links, degrees = _settle(graph, points, settings)
+        recall = _audit(degrees, truth)
+        if recall is None or recall >= settings.target_recall:
+            return links, degrees, recall
+        if number == settings.max_passes:
+            logger.warning("the neighbour graph has not settled, and has an audited recall of %.3f", recall)
+            return links, degrees, recall
+        trees = range(trees.stop, trees.stop + settings.trees)
+        fresh = _plant(points, trees, settings).unionByName(links.withColumn("is_new", F.lit(True)))
+        graph = materialize(_ranked_lists(graph.drop("rank").unionByName(fresh), settings))
 
 
 def _plant(points: DataFrame, trees: range, settings: _Settings) -> DataFrame:
@@ -160,9 +150,11 @@ def _plant(points: DataFrame, trees: range, settings: _Settings) -> DataFrame:
 
 
 @materialized
-def _refine(graph: DataFrame, points: DataFrame, settings: _Settings) -> DataFrame:
-    """One neighbours-of-neighbours join."""
-    lists = graph.where(F.col("rank") <= settings.list_size)
+def _refine(graph: DataFrame, points: DataFrame, number: int, settings: _Settings) -> DataFrame:
+    """The neighbours-of-neighbours join of the pass with this ``number``."""
+    enlarged_size = settings.list_size << min(number, DOUBLINGS)
+    size = F.when(F.col("cosine") >= settings.threshold, enlarged_size).otherwise(settings.list_size)
+    lists = graph.where(F.col("rank") <= size)
     ends = [("neighbour", "node"), ("node", "neighbour"), ("neighbour", "neighbour")]
     memberships = F.array(*(F.struct(F.col(hub).alias("hub"), F.col(node).alias("node")) for hub, node in ends))
     members = materialize(
@@ -170,57 +162,79 @@ def _refine(graph: DataFrame, points: DataFrame, settings: _Settings) -> DataFra
     )
     active_hubs = (
         members.groupBy("hub")
-        .agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"), F.bool_or("is_new").alias("has_news"))
+        .agg(F.ceil(F.count("*") / LEAF_ROWS).alias("n_blocks"), F.bool_or("is_new").alias("has_news"))
         .where("has_news")
     )
-    worst = F.when(F.count("*") == settings.list_size, F.min("cosine")).otherwise(-2.0)
+    worst = F.when(F.count("*") >= settings.list_size, F.min("cosine")).otherwise(-2.0)
     standing = lists.groupBy("node").agg(
         F.min_by("neighbour", "rank").alias("first_hub"), F.least(worst, F.lit(settings.threshold)).alias("floor")
     )
-    proposed = _meet(lookup(members, active_hubs, ["hub"], "inner").join(points.join(standing, "node"), "node"))
+    attending = lookup(members, active_hubs, ["hub"], "inner").join(points.join(standing, "node"), "node")
+    meeting = F.xxhash64("hub", F.pmod(F.xxhash64("node", F.lit(number)), "n_blocks")).alias("meeting")
+    proposed = _in_meetings(attending.select(meeting, "hub", "node", "embedding", "first_hub", "floor", "is_new"))
+    edges = proposed.mapInArrow(partial(_join_neighbourhoods, size=enlarged_size, settings=settings), _EDGES)
     known = graph.drop("rank").withColumn("is_new", F.lit(False))
-    return _ranked_lists(known.unionByName(proposed), settings)
+    return _ranked_lists(known.unionByName(edges.withColumn("is_new", F.lit(True))), settings)
 
 
 def _saturated(graph: DataFrame, settings: _Settings) -> DataFrame:
     return graph.where((F.col("rank") == settings.list_size) & (F.col("cosine") >= settings.threshold)).select("node")
 
 
+def _new_share(graph: DataFrame, settings: _Settings) -> float:
+    """The share of the links in lists that are not saturated which the last pass found."""
+    links = graph.where(F.col("cosine") >= settings.threshold).join(_saturated(graph, settings), "node", "left_anti")
+    return links.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0.0
+
+
+def _settle(graph: DataFrame, points: DataFrame, settings: _Settings) -> tuple[DataFrame, DataFrame]:
+    """The links that are held as rows; and for each node its ``n_found`` links, and its ``degree`` with copies."""
+    links, saturated = graph.where(F.col("cosine") >= settings.threshold), _saturated(graph, settings)
+    flagged = points.join(saturated.withColumn("is_full", F.lit(True)), "node", "left").fillna({"is_full": False})
+    found = links.select("node", "neighbour", "cosine").withColumns(dict.fromkeys(["n_found", "degree"], F.lit(0)))
+    if not saturated.isEmpty():
+        found = found.unionByName(_multiply_neighbourhoods(graph, flagged, settings))
+    links = found.dropna(subset="neighbour").select("node", "neighbour", "cosine")
+
+    both_ways = links.select("node", "neighbour").union(links.select("neighbour", "node")).distinct()
+    neighbours = flagged.select("node", "copies", "is_full").toDF("neighbour", "degree", "is_other_full")
+    listed = (
+        lookup(lookup(both_ways, neighbours, ["neighbour"]), flagged.select("node", "is_full"), ["node"])
+        .where(~(F.col("is_full") & F.col("is_other_full")))
+        .select("node", F.lit(1).alias("n_found"), "degree")
+    )
+    sums = (F.sum(name).alias(name) for name in ("n_found", "degree"))
+    return links, materialize(listed.unionByName(found.select(listed.columns)).groupBy("node").agg(*sums))
+
+
 @materialized
-def _join_enlarged_lists(graph: DataFrame, points: DataFrame, settings: _Settings) -> DataFrame:
-    """Add every link among the vectors that saturated lists connect, and those that list one of them."""
+def _multiply_neighbourhoods(graph: DataFrame, points: DataFrame, settings: _Settings) -> DataFrame:
+    """Compare the vectors that saturated lists connect, and those that list one of them, each two blocks once."""
     links = graph.where(F.col("cosine") >= settings.threshold).select("node", "neighbour")
     groups = connected_components(links.join(_saturated(graph, settings), "node", "left_semi")).select("root", "node")
     groups = groups.union(groups.select("root", "root")).distinct()
     lists = graph.where(F.col("rank") <= settings.list_size)
     around = lookup(lists, groups.withColumnRenamed("node", "neighbour"), ["neighbour"], "inner")
-    members = materialize(groups.union(around.select("root", "node")).distinct().withColumnRenamed("root", "hub"))
-    return _ranked_lists(graph.drop("rank").unionByName(_all_links(members, points, settings)), settings)
-
-
-def _all_links(members: DataFrame, points: DataFrame, settings: _Settings) -> DataFrame:
-    """Every link between two (hub, node) rows of the same hub."""
-    hubs = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
-    standing = {"first_hub": F.col("hub"), "floor": F.lit(settings.threshold), "is_new": F.lit(True)}
-    return _meet(lookup(members, hubs, ["hub"], "inner").join(points, "node").withColumns(standing))
+    members = materialize(groups.union(around.select("root", "node")).distinct())
+    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
+    own, other = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other_block")
+    meeting = F.xxhash64("root", F.least(own, other), F.greatest(own, other)).alias("meeting")
+    tiles = (
+        lookup(members, sizes, ["root"], "inner")
+        .join(points, "node")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+        .select(meeting, (own - other).alias("side"), "node", "embedding", "copies", "is_full")
+    )
+    result_columns = f"{_EDGES}, n_found long, degree long"
+    return _in_meetings(tiles).mapInArrow(partial(_count_tiles, threshold=settings.threshold), result_columns)
 
 
-def _meet(members: DataFrame) -> DataFrame:
-    """The edges that the members of each hub propose, when every two of its ``n_blocks`` blocks meet."""
-    blocks = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other_block")
-    return (
-        members.withColumn("other_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-        .withColumn("meeting", F.xxhash64("hub", F.least(*blocks), F.greatest(*blocks)))
-        .select("meeting", "hub", "node", "embedding", "first_hub", "floor", "is_new")
-        .repartition("meeting")
-        .sortWithinPartitions("meeting")
-        .mapInArrow(_join_neighbourhoods, _EDGES)
-        .withColumn("is_new", F.lit(True))
-    )
+def _in_meetings(members: DataFrame) -> DataFrame:
+    return members.repartition("meeting").sortWithinPartitions("meeting")
 
 
 def _ranked_lists(edges: DataFrame, settings: _Settings) -> DataFrame:
-    """Each node's best neighbours, and beyond them all its links."""
+    """Each node's best neighbours, and beyond them all the links that it was offered."""
     cosine = F.col("cosine")
     best_first = Window.partitionBy("node").orderBy(F.least(cosine, F.lit(settings.threshold)).desc(), "neighbour")
     return (
@@ -233,51 +247,65 @@ def _ranked_lists(edges: DataFrame, settings: _Settings) -> DataFrame:
 
 
 def _true_degrees(points: DataFrame, settings: _Settings) -> dict[int, int]:
-    """The number of links of each node of a bounded sample that has any, by comparing it with every point."""
-    sample = points.orderBy(F.xxhash64("node")).limit(settings.audit_rows).toArrow().combine_chunks()
-    probes = {units.shape[1]: (nodes, units) for _, nodes, units in _by_length(sample.to_batches())}
+    """The number of links of each node of a bounded sample that has any. The sample grows while they are few."""
+    size = min(_FIRST_AUDIT_ROWS, settings.audit_rows)
+    while True:
+        sample = points.orderBy(F.xxhash64("node")).limit(size).toArrow().combine_chunks()
+        truth = _count_links(sample, points, settings.threshold)
+        if len(truth) >= LINKED_AUDIT_ROWS or len(sample) < size or size == settings.audit_rows:
+            return truth
+        size = min(8 * size, settings.audit_rows)
+
+
+def _count_links(sample: pa.Table, points: DataFrame, threshold: float) -> dict[int, int]:
+    """A pair that only rounding puts on one side of the threshold is not asked of the descent."""
+    probes = [(nodes, units) for _, nodes, units in _by_length(sample.to_batches(_FIRST_AUDIT_ROWS))]
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, nodes, units in _by_length(batches):
-            if units.shape[1] in probes:
-                probe_nodes, probe_units = probes[units.shape[1]]
-                is_link = (probe_units @ units.T >= settings.threshold) & (probe_nodes[:, None] != nodes)
-                yield pa.record_batch([probe_nodes, is_link.sum(axis=1)], ["node", "links"])
+            for probe_nodes, probe_units in probes:
+                if probe_units.shape[1] == units.shape[1]:
+                    is_link = (probe_units @ units.T >= threshold + 1e-12) & (probe_nodes[:, None] != nodes)
+                    yield pa.record_batch([probe_nodes, is_link.sum(axis=1)], ["node", "links"])
 
     counted = points.mapInArrow(count_links, "node long, links long")
     return dict(counted.where(F.col("links") > 0).groupBy("node").agg(F.sum("links")).collect())
 
 
-def _audit(links: DataFrame, truth: dict[int, int]) -> tuple[float, float]:
-    """The recall on the sample, and the share of all links that the last pass found."""
-    nodes, degrees = (F.from_json(F.lit(str(list(side))), "array<long>") for side in (truth, truth.values()))
-    share_of_own = 1 / F.try_element_at(F.map_from_arrays(nodes, degrees), "node")
-    found, new_share = links.agg(F.sum(share_of_own), F.avg(F.col("is_new").cast("int"))).first()
-    return round((found or 0.0) / len(truth), 9) if truth else 1.0, new_share or 0.0
+def _audit(degrees: DataFrame, truth: dict[int, int]) -> float | None:
+    if not truth:
+        return None
+    found = degrees.where(F.expr(f"node IN ({', '.join(map(str, truth))})")).select("node", "n_found").collect()
+    return sum(min(n_found / truth[node], 1.0) for node, n_found in sorted(found)) / len(truth)
 
 
 def _join_leaves(batches: Iterator[pa.RecordBatch], settings: _Settings) -> Iterator[pa.RecordBatch]:
-    """The best neighbours of each member of each leaf, and all its links to members with another first hub.
-
-    Members with the same first hub are connected through it, so they meet when the enlarged lists are joined.
-    """
     for rows, all_nodes, units in _by_length(batches):
         bounds, edges = group_bounds(rows["tree"].to_numpy()), []
         for tree in map(np.arange, bounds[:-1], bounds[1:]):
             for leaf in np.array_split(tree, math.ceil(len(tree) / LEAF_ROWS)):
                 nodes, cosines = all_nodes[leaf], units[leaf] @ units[leaf].T
-                size = min(settings.list_size, len(leaf) - 1)
-                place = np.where(cosines >= settings.threshold, np.argsort(np.argsort(nodes)) - 2 * LEAF_ROWS, -cosines)
-                first_hubs = place.argmin(axis=1)
-                is_wanted = (cosines >= settings.threshold) & (first_hubs[:, None] != first_hubs)
-                np.fill_diagonal(place, np.inf)
-                np.put_along_axis(is_wanted, np.argpartition(place, size)[:, :size], True, axis=1)
-                own, other = np.nonzero(is_wanted)
+                own, other = np.nonzero(_worth_offering(nodes, cosines, settings.list_size, settings.threshold))
                 edges.append((nodes[own], nodes[other], cosines[own, other]))
         yield _edge_batch(edges)
 
 
-def _join_neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _worth_offering(nodes: np.ndarray, cosines: np.ndarray, size: int, threshold: float) -> np.ndarray:
+    """The ``size`` best neighbours of each member of a meeting, and its links to members with another first hub.
+
+    Members with the same first hub are connected through it, so they meet when saturated lists are merged.
+    """
+    if len(nodes) <= size + 1:
+        return nodes[:, None] != nodes
+    place = np.where(cosines >= threshold, np.argsort(np.argsort(nodes)) - 2 * len(nodes), -cosines)
+    first_hubs = place.argmin(axis=1)
+    is_wanted = (cosines >= threshold) & (first_hubs[:, None] != first_hubs)
+    np.fill_diagonal(place, np.inf)
+    np.put_along_axis(is_wanted, np.argpartition(place, size)[:, :size], True, axis=1)
+    return is_wanted
+
+
+def _join_neighbourhoods(batches: Iterator[pa.RecordBatch], size: int, settings: _Settings) -> Iterator[pa.RecordBatch]:
     """Within each meeting, the pairs with a new member that are links or would improve a list."""
     for rows, nodes, units in _by_length(whole_groups(batches, "meeting", BLOCK_ROWS)):
         hubs, first_hubs, floors = (rows[name].to_numpy() for name in ("hub", "first_hub", "floor"))
@@ -287,11 +315,30 @@ def _join_neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             cosines = units[met] @ units[met].T
             meet_elsewhere = (first_hubs[met, None] == first_hubs[met]) & (first_hubs[met] != hubs[met])
             is_wanted = (cosines >= floors[met, None]) & (is_new[met, None] | is_new[met]) & ~meet_elsewhere
-            own, other = np.nonzero(is_wanted & (nodes[met, None] != nodes[met]))
+            own, other = np.nonzero(is_wanted & _worth_offering(nodes[met], cosines, size, settings.threshold))
             edges.append((nodes[met][own], nodes[met][other], cosines[own, other]))
         yield _edge_batch(edges)
 
 
+def _count_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Of each tile, the links with a member that is not full as edges, and all others as a count per member."""
+    for rows, nodes, units in _by_length(whole_groups(batches, "meeting", BLOCK_ROWS)):
+        sides, copies, is_full = (rows[name].to_numpy(zero_copy_only=False) for name in ("side", "copies", "is_full"))
+        bounds, edges = group_bounds(rows["meeting"].to_numpy()), []
+        worth, sums = np.column_stack([is_full, is_full * copies]).astype(float), np.zeros((len(nodes), 2))
+        for met in map(np.arange, bounds[:-1], bounds[1:]):
+            left, right = met[sides[met] <= 0], met[sides[met] >= 0]
+            cosines = units[left] @ units[right].T
+            is_link = cosines >= threshold if sides[met[0]] else np.triu(cosines >= threshold, 1)
+            own, other = np.nonzero(is_link & ~(is_full[left, None] & is_full[right]))
+            edges.append((nodes[left[own]], nodes[right[other]], cosines[own, other]))
+            sums[left] += is_link @ worth[right]
+            sums[right] += is_link.T @ worth[left]
+        n_found, degree = sums[is_full].astype(np.int64).T
+        counts = pa.table({"node": nodes[is_full], "n_found": n_found, "degree": degree})
+        yield from pa.concat_tables([pa.table(_edge_batch(edges)), counts], promote_options="default").to_batches()
+
+
 def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """The rows of each batch that have vectors of one length, with their nodes and unit vectors."""
     for batch in batches:

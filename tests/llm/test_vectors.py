@@ -2,7 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chartroom.llm import neighbour_descent, search
 from chartroom.llm.queries import embedding_neighbours
@@ -10,6 +12,8 @@ from chartroom.llm.statements import EMBEDDING_NEIGHBOURS_SQL
 from tests.llm.support import UNUSABLE_VECTORS, VECTORS, least_reachable, sql_rows
 from tests.support import assert_same_rows, frame, records
 
+SETTINGS = neighbour_descent._Settings(0.95, 6, 0.99, trees=4, audit_rows=4096, max_passes=None)
+
 
 def test_quantised_products_bound_the_true_ones_tightly():
     chance = np.random.default_rng(1)
@@ -49,9 +53,8 @@ def test_searching_the_sample_agrees_with_sql(spark, sample_dir):
     assert_same_rows(*rounded)
 
 
-@pytest.mark.parametrize("seed_misses", [0.01, 0.9])
-def test_descent_finds_the_links_of_pairs_loose_groups_and_a_saturated_one(spark, monkeypatch, seed_misses):
-    monkeypatch.setattr(neighbour_descent, "SEED_MISSES", seed_misses)
+@pytest.mark.parametrize("trees", [4, 1])
+def test_descent_finds_the_links_of_pairs_loose_groups_and_a_saturated_one(spark, monkeypatch, trees):
     monkeypatch.setattr(neighbour_descent, "BLOCK_ROWS", 100)
     chance = np.random.default_rng(3)
     groups = [(1, 0.0)] * 600 + [(2, 0.2)] * 150 + [(20, 0.23)] * 10 + [(300, 0.1), (200, 0.0)]
@@ -64,7 +67,7 @@ def test_descent_finds_the_links_of_pairs_loose_groups_and_a_saturated_one(spark
     degrees, roots = is_link.sum(axis=1), least_reachable(range(len(units)), np.argwhere(is_link).tolist())
 
     embeddings = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
-    found = neighbour_descent.near_duplicate_vectors(embeddings, target_recall=0.97)
+    found = neighbour_descent.near_duplicate_vectors(embeddings, target_recall=0.97, trees=trees)
     rows = sorted(records(found), key=lambda row: row["vec_id"])
     n_links = np.array([row["n_links"] for row in rows])
     recall = np.mean(n_links[degrees > 0] / degrees[degrees > 0])
@@ -98,20 +101,51 @@ def assert_every_link_is_found(spark, vectors: np.ndarray, **options):
     assert all(row["component_id"] == roots[row["vec_id"]] and row["audited_recall"] == 1 for row in rows)
 
 
-def test_a_loose_group_of_thousands_gets_every_link(spark, caplog):
+def test_a_loose_group_of_thousands_gets_every_link(spark):
     assert_every_link_is_found(spark, 1 + 0.26 * np.random.default_rng(4).normal(size=(3000, 64)))
-    assert "all pairs" not in caplog.text
 
 
-def test_all_pairs_are_compared_if_the_passes_run_out_below_the_target(spark, monkeypatch, caplog):
-    monkeypatch.setattr(neighbour_descent, "SEED_MISSES", 0.9)
-    assert_every_link_is_found(spark, 1 + 0.36 * np.random.default_rng(5).normal(size=(1500, 64)), max_passes=1)
-    assert "all pairs" in caplog.text
+def test_a_large_group_is_counted_exactly_without_its_pairs_becoming_rows(spark, monkeypatch):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        sizes.append(pyarrow.dataset.dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    vectors = 1 + 0.02 * np.random.default_rng(6).normal(size=(6000, 16))
+    found = neighbour_descent.near_duplicate_vectors(frame(spark, VECTORS, list(enumerate(vectors.tolist()))))
+    assert_same_rows(found.select("n_links", "component_id"), [(5999, 0)] * 6000)
+    # A vector is offered a list by each of four trees, and a doubled list at each hub of its own doubled list.
+    assert max(sizes) <= 6000 * (4 * 6 + 12 * 12)
+
+
+def test_the_joins_find_what_the_trees_missed_and_too_few_passes_are_reported(spark, caplog):
+    chance = np.random.default_rng(5)
+    vectors = np.repeat(chance.normal(size=(2000, 32)), 2, axis=0) + 0.15 * chance.normal(size=(4000, 32))
+    embeddings = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+
+    def recall_of_one_pass() -> float:
+        return neighbour_descent.near_duplicate_vectors(embeddings, trees=2, max_passes=1).first().audited_recall
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neighbour_descent, "_refine", lambda graph, *_: graph)
+        of_the_trees = recall_of_one_pass()
+    assert "not settled" in caplog.text
+    assert 1 - recall_of_one_pass() < 0.7 * (1 - of_the_trees)
+
+
+def test_the_audit_widens_until_it_sees_a_link_and_is_null_without_one(spark):
+    points = frame(spark, "node long, embedding array<double>", list(enumerate(np.eye(600).tolist())))
+    twin = frame(spark, "node long, embedding array<double>", [(600, [1.0, 0.1] + [0.0] * 598)])
+    assert neighbour_descent._true_degrees(points.union(twin), SETTINGS) == {0: 1, 600: 1}
+    apart = frame(spark, VECTORS, [(1, [1.0, 0.0]), (2, [0.0, 1.0])])
+    assert neighbour_descent.near_duplicate_vectors(apart).first().audited_recall is None
 
 
 def test_a_leaf_keeps_the_only_link_between_two_saturated_groups():
     angles = np.array([0.0] * 8 + [0.7] * 8 + [0.2, 0.5])
     embeddings = np.column_stack([np.cos(angles), np.sin(angles)]).tolist()
     leaf = pa.record_batch({"tree": [0] * 18, "node": range(18), "embedding": embeddings})
-    (edges,) = neighbour_descent._join_leaves([leaf], neighbour_descent._Settings(0.95, 6, 0.99, 512, 12))
+    (edges,) = neighbour_descent._join_leaves([leaf], SETTINGS)
     assert {(16, 17), (17, 16)} <= set(zip(edges["node"].to_pylist(), edges["neighbour"].to_pylist()))
