@@ -43,6 +43,7 @@ def similar_documents(docs: DataFrame, *, shingle_words: int = 5, threshold: flo
     fewer than ``shingle_words`` words is one shingle. A null or blank text has none and links with nothing.
 
     Rows without ``doc_id`` are left out, and rows that share one count once. Other columns are ignored.
+    A text of any length is shingled whole, and an empty table stays empty.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
     return _components(texts, _Similarity.of(shingle_words, threshold))

@@ -23,6 +23,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 4096, length_classes: int
 
     Every row is a piece, repeated ones too. Other columns pass through, and any with the names of the added
     ones are replaced. Raises ``ValueError`` if a ``length`` is null or not between 1 and ``capacity``.
+    An empty table stays empty.
     """
     key, grain = unused_name("piece"), max(1, capacity // length_classes)
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))

@@ -32,6 +32,7 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int, *, block_v
 
     Vectors that are null or zero, or hold null or non-finite components, take no part, and only vectors of
     equal length meet. Rows without id are left out, and rows that share one count once. Other columns are ignored.
+    If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -68,6 +68,7 @@ def remove_repeated_sentences(
     "Before" is a smaller ``doc_id``, or an earlier place in the same text. A sentence goes with the white
     space that follows it, and ``removed_spans`` lists the byte ranges of the original text that went.
 
+    A text of any length is read whole, and an empty table stays empty.
     Every document stays, even if nothing is left of it; null and empty texts stay as they are. Rows without
     ``doc_id`` are left out, and rows that share one count once. Other columns pass through.
     """
