@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.formats.json_text import HASH_MARK
+from chartroom.formats.trees import expanded_bytes, nested_bytes
 from chartroom.formats.yaml_text import read_mapping
 from chartroom.functions.cells import expand_cells, expand_groups
-from chartroom.functions.nodes import json_under, pointer, stream_summaries
+from chartroom.functions.nodes import INDEX_MARK, json_under, pointer, stream_summaries
 from chartroom.functions.text import or_empty
 from chartroom.scaling.keyed import lookup
 from chartroom.scaling.parallelism import spread
@@ -24,6 +25,8 @@ SIDES = ("old", "new")
 _PAIR = ["old_id", "new_id"]
 # The parent of every root, which is no address; and the summary of an invalid text's root, which is no JSON.
 _ABOVE_ROOT, _INVALID = "^", "!"
+# A document whose subtrees have up to this much JSON together hands it all over, and is never parsed again.
+_INLINE_BYTES = 4 << 20
 
 
 def differences(pairs: DataFrame, key: Sequence[str], sides: Sequence[str] = SIDES) -> DataFrame:
@@ -49,13 +52,17 @@ def differences(pairs: DataFrame, key: Sequence[str], sides: Sequence[str] = SID
 
 
 def _compare(pairs: DataFrame, key: Sequence[str], folds: bool) -> DataFrame:
-    """The differences, with summaries for their JSON."""
+    """The differences. Where a document did not hand a long subtree over, its summary stands for its JSON."""
+
+    def by_side(value: Column) -> list[Column]:
+        return [F.max(F.when(F.col("side") == number, value)) for number in range(len(SIDES))]
+
     nodes = _nodes(_texts(pairs).distinct(), folds)
     opened = _unequal_containers(pairs.select(*key, *_PAIR), nodes)
     both_sides = F.posexplode(F.array(*_PAIR)).alias("side", "text_id")
     children = lookup(opened.select("*", both_sides), nodes, ["text_id", "parent"], "inner")
 
-    old, new = (F.max(F.when(F.col("side") == number, F.col("summary"))) for number in range(len(SIDES)))
+    old, new = by_side(F.col("summary"))
     is_invalid = F.bool_or(F.col("summary") == _INVALID)
     op = (
         F.when(is_invalid, "invalid")
@@ -65,8 +72,9 @@ def _compare(pairs: DataFrame, key: Sequence[str], folds: bool) -> DataFrame:
         .when(~F.concat(_opener(old), _opener(new)).isin("{{", "[["), "replace")
         .when(F.bool_or("is_folded"), "folded")
     )
-    summaries = F.when(~is_invalid, old).alias("old_json"), F.when(~is_invalid, new).alias("new_json")
-    return materialize(children.groupBy(*key, *_PAIR, "address").agg(op.alias("op"), *summaries).dropna(subset="op"))
+    texts = zip(SIDES, by_side(F.coalesce("long_json", "summary")))
+    shown = (F.when(~is_invalid, text).alias(f"{side}_json") for side, text in texts)
+    return materialize(children.groupBy(*key, *_PAIR, "address").agg(op.alias("op"), *shown).dropna(subset="op"))
 
 
 def _texts(pairs: DataFrame) -> DataFrame:
@@ -77,11 +85,17 @@ def _texts(pairs: DataFrame) -> DataFrame:
 def _nodes(texts: DataFrame, folds: bool) -> DataFrame:
     def summarise_nodes(text: str) -> Iterator[tuple]:
         try:
-            yield from stream_summaries(read_mapping(text), folds)
+            root, is_small = read_mapping(text), None
+            for parent, address, summary, is_folded in stream_summaries(root, folds):
+                is_long = summary[-1] == HASH_MARK
+                if is_long and is_small is None:
+                    is_small = expanded_bytes(root) <= _INLINE_BYTES and nested_bytes(root) <= _INLINE_BYTES
+                long_json = json_under(root, address.replace(INDEX_MARK, "")) if is_long and is_small else None
+                yield parent, address, summary, is_folded, long_json
         except ValueError:
-            yield None, "", _INVALID, False
+            yield None, "", _INVALID, False, None
 
-    columns = "parent string, address string, summary string, is_folded boolean"
+    columns = "parent string, address string, summary string, is_folded boolean, long_json string"
     nodes = expand_cells(spread(texts), ["text_id"], ["text"], summarise_nodes, columns)
     subtree_hash = F.when(_opener("summary").isin("{", "["), _hash("summary"))
     described = nodes.withColumns({"opener": _opener("summary"), "subtree_hash": subtree_hash})

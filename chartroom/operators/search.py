@@ -24,7 +24,7 @@ from chartroom.functions.text import is_blank, or_empty
 from chartroom.keys import CHART
 from chartroom.operators.listings import hide_mirrors
 from chartroom.scaling.keyed import lookup
-from chartroom.scaling.parallelism import spread
+from chartroom.scaling.parallelism import side_by_side, spread
 from chartroom.scaling.scratch import materialize
 
 SEARCH = ["pattern", "scope"]
@@ -65,14 +65,16 @@ def search_charts(charts: DataFrame, requests: DataFrame, show_duplicates: bool
         latest("version").alias("latest_version"),
         _searchable_texts().alias("texts"),
     )
-    postings, safe_length = _postings(described, searches), F.col("regex.safe_length")
+    postings, lengths = side_by_side(
+        charts.sparkSession, lambda step: step(described, searches), [_postings, _extreme_lengths]
+    )
 
     def shown(tested: DataFrame) -> DataFrame:
         matches = tested.where("is_match").drop("is_match")
         kept = matches.distinct() if show_duplicates else hide_mirrors(matches, within=SEARCH)
         return kept.select(*SEARCH, *CHART, "latest_version")
 
-    longest_text, least_safe_length = _extreme_lengths(described, searches)
+    (longest_text, least_safe_length), safe_length = lengths, F.col("regex.safe_length")
     cheap = _tested(_pairs(described, postings, searches.where(safe_length >= longest_text)), may_be_open=False)
     if least_safe_length >= longest_text:
         return Searches(shown(cheap), invalid)

@@ -40,7 +40,7 @@ def test_picking_the_newest_fetch_never_sorts_or_aggregates_its_content(spark, s
 def test_each_check_of_a_request_reads_only_its_own_document(spark, sample_dir, written_plans):
     JOBS["admit_release_requests"](spark, sample_dir)
     assert sum("values_yaml#" in plan for plan in written_plans if re.search(r"\bmanifest#", plan)) == 1
-    assert sum(plan.count("ArrowEvalPython") for plan in written_plans) == 4
+    assert sum(plan.count(step) for plan in written_plans for step in ("ArrowEvalPython", "MapInArrow")) == 4
 
 
 def test_recording_the_sync_state_hides_no_update(spark, awkward_dir, tmp_path):

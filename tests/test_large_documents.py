@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 
 from chartroom.jobs import JOBS
-from chartroom.operators import values
+from chartroom.operators import differences, values
 from chartroom.operators.value_changes import diff_values
 from chartroom.sources.tables import read_table
 from tests import awkward
@@ -125,7 +125,9 @@ def test_aliased_subtrees_are_validated_only_as_deep_as_the_schema_goes(spark, a
     assert column(JOBS["upgrade_plan"](spark, aliased_dir), "violations") == [1]
 
 
-def test_a_difference_inside_an_aliased_subtree_is_found_at_every_alias(spark):
+@pytest.mark.parametrize("inline_bytes", [0, 1 << 20])
+def test_a_difference_inside_an_aliased_subtree_is_found_at_every_alias(spark, monkeypatch, inline_bytes):
+    monkeypatch.setattr(differences, "_INLINE_BYTES", inline_bytes)
     block = "x" * 2000
     old, new = (f"a: &a {{text: {block}, n: {n}}}\nb: [*a, *a]" for n in (1, 2))
     pairs = [(1, old, new), (2, old, old.replace("*a]", "5]")), (3, f"t: {block}", f"t: {block}y"), (4, old, "[")]
