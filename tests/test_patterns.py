@@ -7,6 +7,8 @@ from contextlib import suppress
 
 import pyarrow as pa
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartroom.formats import matching
@@ -152,6 +154,13 @@ def test_a_hostile_pattern_costs_its_reserve_once_and_innocent_texts_still_get_t
     assert time.process_time() - start < 3
 
 
+@given(st.lists(st.sampled_from([*"()[]{}\\?*+|^$-<>=#,1ag", "(?", "(?i)", r"[^\p{L}\P{L}]"]), max_size=6))
+@example(["(?i)", r"[^\p{L}\P{L}]"])
+def test_any_text_is_a_pattern_or_is_refused_with_a_reason(pieces):
+    with suppress(ValueError):
+        assert read_pattern("".join(pieces), PERL).safe_length >= NO_LENGTH
+
+
 @pytest.mark.parametrize("piece", ["[", "(?#", "("])
 def test_a_huge_invalid_pattern_is_refused_at_once(piece):
     with pytest.raises(ValueError):
