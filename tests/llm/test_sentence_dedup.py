@@ -46,6 +46,25 @@ def test_random_texts_agree_with_a_plain_loop(spark):
     assert_same_rows(cut.select("doc_id", "text"), enumerate(expected))
 
 
+def test_clipped_spans_cut_every_repeated_passage_and_only_repeated_words(spark):
+    chance = random.Random(8)
+    texts = ["".join(chance.choices("ab", k=chance.randint(0, 30))) for _ in range(120)]
+    docs = frame(spark, DOCS, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    cut = remove_repeated_sentences(docs, min_words=99, ample_words=99, passage_words=10).orderBy("doc_id").collect()
+
+    def repeated_windows(n: int, width: int) -> list[set[int]]:
+        earlier, text = "|".join([*texts[:n], ""]), texts[n]
+        ends = (end for end in range(width, len(text) + 1) if text[end - width : end] in earlier + text[: end - 1])
+        return [set(range(end - width, end)) for end in ends]
+
+    assert sum(bool(row.removed_spans) for row in cut) > 20
+    for n, row in enumerate(cut):
+        removed = {byte // 2 for span in row.removed_spans for byte in range(*span)}
+        spans = [window for window in repeated_windows(n, 8) if window <= removed]
+        assert removed == set().union(*spans)
+        assert all(any(span <= passage for span in spans) for passage in repeated_windows(n, 10))
+
+
 def test_a_passage_stays_only_where_it_came_first_and_odd_rows_have_their_result(spark):
     chance = random.Random(2)
     passage = " ".join(made_up_text(chance, count) for count in (3, 25, 12, 9, 2))
