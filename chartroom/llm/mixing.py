@@ -1,7 +1,7 @@
 """Mixing a corpus to target domain weights, where a document belongs to each domain only in part."""
 
 import logging
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chartroom.llm.rows import uniform, unused_name
 from chartroom.llm.subwords import SubwordClassifier
 from chartroom.scaling.parallelism import lengthen_tasks
-from chartroom.scaling.scratch import materialize
+from chartroom.scaling.scratch import materialized
 
 logger = logging.getLogger(__name__)
 
@@ -31,19 +31,25 @@ class Mixture(NamedTuple):
     achieved: dict[str, float]
 
 
-def with_domains(docs: DataFrame, classifier: SubwordClassifier, n_tokens: Column | None = None) -> DataFrame:
+@materialized
+def with_domains(
+    docs: DataFrame, classifier: SubwordClassifier, count_tokens: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Add ``posteriors``, a map from domain to probability, and ``n_tokens``, by default the number of words.
 
-    A text without spaces is one word, so give a tokenizer's counts for such scripts. A null or blank text has no
-    words and is equally likely in all domains. Texts of any length are read whole, an empty table stays empty, and
-    columns with the names of the added ones are replaced. The result is stored, because a fit reads it many times.
+    A text without spaces is one word. ``count_tokens`` is a step that adds a tokenizer's ``n_tokens`` instead. What it
+    stores is removed again; only the result is kept, because a fit reads it many times.
+
+    A null or blank text has no words and is equally likely in all domains. Texts of any length are read whole, an
+    empty table stays empty, and columns with the names of the added ones are replaced.
     """
     holder = unused_name("classified")
     added = {
         "posteriors": F.map_from_arrays(F.lit(list(classifier.labels)).cast("array<string>"), f"{holder}.posteriors"),
-        "n_tokens": F.col(holder)["n_words"] if n_tokens is None else F.zeroifnull(n_tokens).cast("long"),
+        "n_tokens": F.col("n_tokens") if count_tokens else F.col(holder)["n_words"],
     }
-    return materialize(docs.withColumn(holder, classifier.classify("text")).withColumns(added).drop(holder))
+    counted = count_tokens(docs) if count_tokens else docs
+    return counted.withColumn(holder, classifier.classify("text")).withColumns(added).drop(holder)
 
 
 def fit_rates(

@@ -1,6 +1,6 @@
 """The production choices for mixing and tokenizing, which the queries and the pipeline share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartroom.llm.mixing import Mixture, fit_rates, with_domains
@@ -15,12 +15,12 @@ TOKENIZER_FILE, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 2
 SEQUENCE_LENGTH = 4096
 
 
-def balance_domains(docs: DataFrame, input_dir: str, n_tokens: Column | None = None) -> Mixture:
+def balance_domains(docs: DataFrame, input_dir: str, *, in_training_tokens: bool = False) -> Mixture:
     """Rate documents so that low-quality text makes up 5% of the tokens, and the languages share the rest evenly.
 
     The domains are learned from the labelled documents of ``input_dir``: one for those of low quality, and
     one for the others of each language. The corpus keeps its size, so the rarer a domain, the more it repeats.
-    A language that it lacks leaves its share to the others. Tokens are words, unless ``n_tokens`` counts them.
+    A language that it lacks leaves its share to the others. Tokens are words, or else ``in_training_tokens``.
     """
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
     labelled = read_labelled_documents(docs.sparkSession, input_dir).select("text", domain.alias("label"))
@@ -30,14 +30,15 @@ def balance_domains(docs: DataFrame, input_dir: str, n_tokens: Column | None = N
         label: (1 - LOW_QUALITY_WEIGHT) / len(languages) if label in languages else LOW_QUALITY_WEIGHT
         for label in classifier.labels
     }
-    return fit_rates(with_domains(docs, classifier, n_tokens), weights, pinned=[LOW_QUALITY])
-
-
-def with_training_tokens(docs: DataFrame) -> DataFrame:
-    """Add ``n_tokens``, the ids of each document in training. Stored, so that no task holds a classifier as well."""
-    return materialize(with_token_counts(docs, tokenizer_path(TOKENIZER_FILE)))
+    classified = with_domains(docs, classifier, _with_training_tokens if in_training_tokens else None)
+    return fit_rates(classified, weights, pinned=[LOW_QUALITY])
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents as token ids, in pieces that fit a sequence."""
     return tokenize_pieces(docs, tokenizer_path(TOKENIZER_FILE), end_id=END_OF_DOCUMENT_ID, max_length=SEQUENCE_LENGTH)
+
+
+def _with_training_tokens(docs: DataFrame) -> DataFrame:
+    """Add ``n_tokens``, the ids of each document in training. Stored, so that no task holds a classifier as well."""
+    return materialize(with_token_counts(docs, tokenizer_path(TOKENIZER_FILE)))

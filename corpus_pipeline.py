@@ -13,7 +13,7 @@ from chartroom.llm.jaccard import drop_near_duplicates
 from chartroom.llm.language import drop_rejected, train_language_model
 from chartroom.llm.mixing import resample
 from chartroom.llm.packing import pack_pieces
-from chartroom.llm.recipes import SEQUENCE_LENGTH, balance_domains, training_pieces, with_training_tokens
+from chartroom.llm.recipes import SEQUENCE_LENGTH, balance_domains, training_pieces
 from chartroom.llm.sentence_dedup import remove_repeated_sentences
 from chartroom.llm.tables import read_documents
 from chartroom.scaling.scratch import materialized
@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until the domains have their weights in packed tokens. Texts without a token go."""
-    mixture = balance_domains(with_training_tokens(_boxed(docs)), sf_dir, F.col("n_tokens"))
+    mixture = balance_domains(_boxed(docs), sf_dir, in_training_tokens=True)
     return _unboxed(resample(mixture.rated), docs)
 
 

@@ -5,11 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from chartroom.llm.mixing import draw_copies, fit_rates, resample, with_domains
 from chartroom.llm.queries import domain_mixture
-from chartroom.llm.recipes import balance_domains, training_pieces, with_training_tokens
+from chartroom.llm.recipes import balance_domains, training_pieces
 from chartroom.llm.subwords import train_classifier
 from chartroom.llm.tables import read_documents, read_labelled_documents
 from tests.llm.support import DOCS, made_up_text
@@ -86,7 +85,7 @@ def test_a_corpus_of_one_language_keeps_its_size(spark, sample_dir):
 
 def test_the_sample_can_be_balanced_in_the_tokens_that_are_packed(spark, sample_dir):
     docs = read_documents(spark, sample_dir)
-    mixture = balance_domains(with_training_tokens(docs), sample_dir, F.col("n_tokens"))
+    mixture = balance_domains(docs, sample_dir, in_training_tokens=True)
     packed = training_pieces(docs).groupBy("doc_id").sum("length")
     assert_same_rows(mixture.rated.select("doc_id", "n_tokens"), packed)
     assert expected_tokens(records(mixture.rated)) == pytest.approx(mixture.targets, rel=0.01)
