@@ -28,7 +28,7 @@ _STRETCHES_TYPE = "array<struct<anchor: long, start: int, end: int>>"
 _STRETCHES_PER_BLOCK = 1 << 11
 _STRETCHES_PER_BATCH = 1 << 14
 _POSITIONS_PER_SCAN = 1 << 15
-# The stretches that start in one slab of a text are listed in one row, which bounds that row.
+# The stretches that start in one slab of a text are listed in one row, which gets only that slab of the text.
 _SLAB_BITS = 18
 
 
@@ -39,10 +39,12 @@ def remove_repeated_bytes(docs: DataFrame, *, min_bytes: int = 100, bucket_stret
     that went. A cut may fall inside a character, which is why ``kept`` is binary. "Earlier" is a smaller
     ``doc_id``, or an earlier start in the same text; occurrences may overlap, but never cross documents.
 
-    ``bucket_stretches`` bounds what one task sorts at once. A larger bucket is sorted in parts, and the
-    strings that are first within their part then meet in buckets of their own, so the result is the same.
+    ``bucket_stretches`` bounds what one task sorts at once. A bucket with more, or with more than an average
+    task, is sorted in parts. The strings that are first within their part then meet in buckets of their own, so the
+    result is the same.
 
-    A null text counts as empty. Rows without ``doc_id`` are left out, and rows that share one count once.
+    A null text counts as empty, a long one travels in slabs, and an empty table stays empty.
+    Rows without ``doc_id`` are left out, and rows that share one count once.
     Other columns pass through, and any with the names of the added ones are replaced.
     """
     if min_bytes < MIN_DEPTH:
@@ -64,7 +66,7 @@ def _repeated_ranges(texts: DataFrame, depth: int, bucket_stretches: int) -> Dat
             .mapInArrow(partial(_find_repeats, depth=depth), f"{id_field}, start long, end long, bytes binary")
         )
 
-    wanted = texts.join(_shared_stretches(texts, depth, bucket_stretches), "doc_id")
+    wanted = _slabs(texts, depth).join(_shared_stretches(texts, depth, bucket_stretches), ["doc_id", "slab"])
     stretches = wanted.mapInArrow(_read_stretches, f"bucket long, {id_field}, start int, is_part boolean, bytes binary")
     found = materialize(sort(stretches))
     repeats, finalists = found.where(F.col("bytes").isNull()), found.where(F.col("bytes").isNotNull())
@@ -73,20 +75,28 @@ def _repeated_ranges(texts: DataFrame, depth: int, bucket_stretches: int) -> Dat
     return gather_ranges(repeats)
 
 
+def _slabs(texts: DataFrame, depth: int) -> DataFrame:
+    """Each text in numbered slabs, which overlap by more than the longest stretch."""
+    origins = F.sequence(F.lit(0), F.length("text"), F.lit(1 << _SLAB_BITS))
+    slabs = F.transform(origins, lambda origin: F.substring("text", origin + 1, (1 << _SLAB_BITS) + 2 * depth))
+    return texts.select("doc_id", F.posexplode(slabs).alias("slab", "text"))
+
+
 @materialized
 def _shared_stretches(texts: DataFrame, depth: int, bucket_stretches: int) -> DataFrame:
-    """Lists of the stretches that are not alone in their bucket, by document. No text is moved for this."""
+    """Lists of the stretches that are not alone in their bucket, by slab. No text is moved for this."""
     cut = map_texts(partial(_cut_stretches, depth=depth), _STRETCHES_TYPE, "text")
     stretches = materialize(texts.select("doc_id", F.inline(cut)))
     shared = materialize(stretches.groupBy("anchor").count().where(F.col("count") > 1))
-    n_parts = F.ceil(F.col("count") / bucket_stretches)
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mean_task = (shared.agg(F.sum("count")).first()[0] or 0) // n_tasks
+    n_parts = F.ceil(F.col("count") / min(max(mean_task, _STRETCHES_PER_BLOCK), bucket_stretches))
     bucket = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), n_parts))
     stretch = F.struct(bucket.alias("bucket"), "start", "end", (n_parts > 1).alias("is_part"))
     return (
         stretches.join(shared, "anchor")
-        .groupBy("doc_id", F.shiftright("start", _SLAB_BITS))
+        .groupBy("doc_id", F.shiftright("start", _SLAB_BITS).alias("slab"))
         .agg(F.collect_list(stretch).alias("stretches"))
-        .select("doc_id", "stretches")
     )
 
 
@@ -135,10 +145,12 @@ def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             rows = batch[chunk]
             owners = np.repeat(np.arange(len(rows)), rows["stretches"].value_lengths().to_numpy())
             bucket, start, end, is_part = rows["stretches"].flatten().flatten()
-            texts, places = rows["text"].to_pylist(), (owners, start.to_numpy(), end.to_numpy())
+            origins = rows["slab"].to_numpy()[owners] << _SLAB_BITS
+            texts, places = rows["text"].to_pylist(), (owners, start.to_numpy() - origins, end.to_numpy() - origins)
             pieces = [texts[owner][first:last] for owner, first, last in zip(*(each.tolist() for each in places))]
             columns = [bucket, rows["doc_id"].take(owners), start, is_part, pa.array(pieces, pa.binary())]
             yield pa.record_batch(columns, ["bucket", "doc_id", "start", "is_part", "bytes"])
+        arrays.release_memory()
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -162,6 +174,7 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.
             places = undecided[first : first + _STRETCHES_PER_BATCH]
             strings = pa.array([texts.data[place : place + depth].tobytes() for place in places.tolist()])
             yield _in_documents(block, texts, places, places + depth, strings)
+    arrays.release_memory()
 
 
 def _in_documents(
