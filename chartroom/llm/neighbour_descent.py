@@ -38,8 +38,9 @@ logger = logging.getLogger(__name__)
 
 # At most this many vectors meet at once in a leaf or a pass. A larger hub is dealt anew for every pass.
 LEAF_ROWS = 256
-# A merged neighbourhood is cut into blocks of this many, and every two blocks meet on their own.
-BLOCK_ROWS = 1024
+# A merged neighbourhood is cut into blocks of at most this many, and every two blocks meet on their own. One of
+# middle size gets smaller blocks, so that its work is shared out as well.
+BLOCK_ROWS, _SMALL_BLOCK_ROWS, _MOST_SMALL_BLOCKS = 1024, 64, 16
 # How often a saturated list doubles. Links beyond that are left to the merged neighbourhoods.
 DOUBLINGS = 3
 # The audit takes more vectors until this many of them have a link.
@@ -216,7 +217,9 @@ def _multiply_neighbourhoods(graph: DataFrame, points: DataFrame, settings: _Set
     lists = graph.where(F.col("rank") <= settings.list_size)
     around = lookup(lists, groups.withColumnRenamed("node", "neighbour"), ["neighbour"], "inner")
     members = materialize(groups.union(around.select("root", "node")).distinct())
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
+    n_large, n_small = (F.ceil(F.count("*") / rows) for rows in (BLOCK_ROWS, _SMALL_BLOCK_ROWS))
+    n_blocks = F.greatest(n_large, F.least(n_small, F.lit(_MOST_SMALL_BLOCKS)))
+    sizes = members.groupBy("root").agg(n_blocks.alias("n_blocks"))
     own, other = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other_block")
     meeting = F.xxhash64("root", F.least(own, other), F.greatest(own, other)).alias("meeting")
     tiles = (
