@@ -1,10 +1,15 @@
-"""All events that a stream has seen, for the keys that a late event makes it work through again."""
+"""All events that a stream has seen, for the keys that a late event makes it work through again.
+
+A journal is only ever appended to. It has a folder per bucket of keys, and in that one per batch, which is named by
+the highest id of the batch. So the names alone tell which folders can hold the events from some id on.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartroom.filesystem import Folder
 from chartroom.scaling.keyed import lookup
 from chartroom.sources.workspace import Workspace
 
@@ -13,20 +18,27 @@ N_BUCKETS = 16
 
 
 def journal_and_recall(
-    space: Workspace, name: str, events: DataFrame, key: Sequence[str], recalled: DataFrame
+    space: Workspace, name: str, events: DataFrame, key: Sequence[str], log_id: str, recalled: DataFrame
 ) -> DataFrame:
-    """Add a batch of distinct ``events`` to a journal. Give them back, with all earlier ones of the ``recalled`` keys.
+    """Add a batch of distinct ``events`` to a journal, and give them back together with some earlier ones.
 
-    A journal is only ever appended to, in one folder per bucket of keys. A batch reads just the buckets of
-    the keys that it recalls, so usually none. A batch that is run again adds copies, which count once.
+    ``recalled`` has one row for each key whose events are wanted from the ``log_id`` in its column ``since`` on. Only
+    the batches that reach so far are opened, and only in the buckets of those keys. A batch that is run again adds
+    copies, which count once.
     """
     path, bucket = f"{space.output_dir}/_journals/{name}", F.pmod(F.xxhash64(*key), F.lit(N_BUCKETS)).alias("bucket")
-    by_bucket = events.select("*", bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket", *key)
-    by_bucket.write.mode("append").partitionBy("bucket").parquet(path)
-
-    buckets = [row.bucket for row in recalled.select(bucket).distinct().collect()]
-    if not buckets:
+    folders = [
+        f"{path}/bucket={number}/{batch}"
+        for number, since in recalled.groupBy(bucket).agg(F.min("since")).collect()
+        for batch in Folder(space.spark, f"{path}/bucket={number}").names()
+        if batch.startswith("upto=") and int(batch.removeprefix("upto=")) >= since
+    ]
+    (highest,) = events.agg(F.max(log_id)).first()
+    filed = events.select("*", bucket, F.lit(highest).cast("bigint").alias("upto")).hint("rebalance", "bucket")
+    filed.write.mode("append").partitionBy("bucket", "upto").parquet(path)
+
+    if not folders:
         return events
-    journal = space.spark.read.schema(events.schema).parquet(*(f"{path}/bucket={number}" for number in buckets))
-    others = lookup(events, recalled, key, "left_anti")
-    return others.unionByName(lookup(journal, recalled, key, "left_semi").distinct())
+    journal = space.spark.read.schema(events.schema).parquet(*folders)
+    earlier = lookup(journal, recalled.select(*key, "since"), key, "inner").where(F.col(log_id) >= F.col("since"))
+    return events.unionByName(earlier.drop("since")).distinct()

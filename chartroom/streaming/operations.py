@@ -3,23 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartroom.functions.text import is_true
 from chartroom.keys import RELEASE
 from chartroom.operators import activity, history, replay
-from chartroom.scaling.keyed import lookup
-from chartroom.scaling.parallelism import side_by_side
 from chartroom.scaling.scratch import materialize
 from chartroom.sources.tables import empty_table, stream_table
 from chartroom.sources.workspace import Workspace
+from chartroom.streaming import snapshots
 from chartroom.streaming.journal import journal_and_recall
 from chartroom.streaming.runner import maintain
 
 _JOURNAL_COLUMNS = ["op_id", *RELEASE, "action", "succeeded", "purge", "target_revision", "chart_name", "version"]
-_TAILS = """
-    namespace string, release_name string, last_op_id bigint,
-    revisions array<struct<revision: bigint, status: string, chart_name: string, chart_version: string>>,
-    n_hidden bigint, horizon bigint
-"""
 
 
 def stream_release_state(
@@ -32,7 +25,7 @@ def stream_release_state(
 ) -> DataFrame:
     """Keep each release's current revision and status up to date from the finished operations.
 
-    Maintains ``release_states``, and ``release_tails`` with what it takes to advance them.
+    Maintains ``release_states``, and ``release_snapshots`` with what it takes to advance and to rewind them.
     The stream remembers the id of each operation, so that a repeated one costs nothing further.
     """
     release_ops = stream_table(spark, input_dir, "release_ops", files_per_batch)
@@ -61,58 +54,24 @@ def stream_failure_counts(
 
 
 def merge_operations(space: Workspace, operations: DataFrame) -> None:
-    """Advance the releases that new operations touch, from the tails of their histories.
+    """Advance the releases that new operations touch, each from the newest of its snapshots that they leave true.
 
-    Two things need more than the tail: an operation that arrives late, since it renumbers all revisions
-    after it, and a rollback to before the tail. Only those releases are replayed from the journal. A batch that
-    is run again after its commit looks late, and so changes nothing.
+    That is the current one unless an operation arrives late, which renumbers all revisions after it, or rolls
+    back to before the tail. Only then are earlier operations recalled from the journal, and only those after the
+    snapshot. A batch that is run again after its commit looks late, and so changes nothing.
     """
     releases = space.read_input("releases").select(*RELEASE, *history.TAIL_FIELDS)
     if not space.has("release_states"):
         space.write(release_states=history.release_states(releases))
     arrived = materialize(operations.distinct(), space.spark)
-    touched = materialize(_touched_releases(space, arrived))
-    advanced, replayed = touched.where("advances"), touched.where(~F.col("advances"))
-
-    tail_revisions = advanced.select(*RELEASE, F.inline("revisions"))
-    stored = lookup(releases, replayed, RELEASE, "left_semi").unionByName(tail_revisions)
-    steps = journal_and_recall(space, "release_ops", arrived, RELEASE, replayed.where(F.col("revisions").isNotNull()))
-    stored, steps = side_by_side(space.spark, materialize, [stored, steps])
-    # No state depends on the values, so they are neither journaled nor read.
-    no_values = F.lit(None).cast("string")
-    stored, steps = stored.withColumn("config", no_values), steps.withColumn("values_yaml", no_values)
-    effects = replay.replay_operations(stored, steps)
-    merged = materialize(history.merged_history(stored, steps, effects).select(releases.columns))
-
-    unpurged = advanced.join(effects.where(F.col("step") == "purge"), RELEASE, "left_anti")
-    tails = materialize(
-        touched.select(*RELEASE, "last_op_id")
-        .join(history.history_tails(merged), RELEASE, "left")
-        .join(unpurged.select(*RELEASE, F.col("n_hidden").alias("hidden_before")), RELEASE, "left")
-        .select(
-            *RELEASE,
-            "last_op_id",
-            F.coalesce("revisions", F.array()).alias("revisions"),
-            (F.zeroifnull("n_hidden") + F.zeroifnull("hidden_before")).alias("n_hidden"),
-            "horizon",
-        )
-    )
-    is_gone = F.size("revisions") == 0
-    space.upsert("release_tails", tails, RELEASE)
+    if space.has("release_snapshots"):
+        known = space.read_near("release_snapshots", arrived)
+    else:
+        known = empty_table(space.spark, snapshots.SNAPSHOTS)
+    touched = materialize(snapshots.rewound(known, arrived))
+    steps = journal_and_recall(space, "release_ops", arrived, RELEASE, "op_id", touched.dropna(subset="since"))
+    advanced = materialize(snapshots.advanced(touched, releases, steps))
+
+    tails, is_gone = snapshots.current_tails(advanced), F.size("revisions") == 0
+    space.upsert("release_snapshots", advanced, RELEASE)
     space.upsert("release_states", history.tail_states(tails.where(~is_gone)), RELEASE, removed=tails.where(is_gone))
-
-
-def _touched_releases(space: Workspace, arrived: DataFrame) -> DataFrame:
-    """Each release of the batch with its tail if it has one, whether that ``advances``, and its new ``last_op_id``."""
-    has_tails = space.has("release_tails")
-    tails = space.read_near("release_tails", arrived) if has_tails else empty_table(space.spark, _TAILS)
-    news = arrived.groupBy(*RELEASE).agg(
-        F.min("op_id").alias("first_new"),
-        F.max("op_id").alias("last_new"),
-        F.min(F.when(F.col("action") == "rollback", F.col("target_revision"))).alias("oldest_target"),
-    )
-    reaches_back = is_true((F.col("n_hidden") > 0) & (F.col("oldest_target") <= F.col("horizon")))
-    advances = is_true(F.col("first_new") > F.col("last_op_id")) & ~reaches_back
-    return news.join(tails, RELEASE, "left").withColumns(
-        {"advances": advances, "last_op_id": F.greatest("last_op_id", "last_new")}
-    )

@@ -5,14 +5,16 @@ import os
 import random
 import re
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from chartroom.jobs import JOBS
 from chartroom.operators import history
 from chartroom.scaling.ordering import SLICE_BITS
 from chartroom.sources.tables import CommitLog, read_table
-from chartroom.streaming import predecessors
+from chartroom.streaming import predecessors, snapshots
 from tests import awkward
 from tests.expected import expected_rows
 from tests.support import arrow_table, assert_same_rows, column, deliver, plan_of, records, write_tables
@@ -166,6 +168,41 @@ def test_releases_advance_from_their_tails_and_only_a_far_rollback_reads_the_jou
     assert journal_reads
 
 
+def rows_recalled_per_batch(spark, tmp_path, journal_reads: list[str], n_batches: int) -> list[int]:
+    """Merge batches of 90 operations, of which some come one or two batches late and some twice."""
+    chance, batches = random.Random(4), [[] for _ in range(n_batches)]
+    for op_id in range(90 * n_batches):
+        release = "a/busy" if op_id % 3 == 0 else f"a/r{chance.randrange(20)}"
+        action = chance.choice(["upgrade"] * 5 + ["rollback"] * (release == "a/busy"))
+        operation = awkward.operation(action, release, True, op_id=op_id, version=str(op_id), target_revision=op_id // 3)
+        for delay in {0: [1], 3: [2], 4: [2], 6: [0, 1]}.get(op_id % 45, [0]):
+            batches[min(op_id // 90 + delay, n_batches - 1)].append(operation)
+    stored = [awkward.revision(f"a/{name}", 1) for name in ["busy", *(f"r{number}" for number in range(20))]]
+    folder, recalled = write_tables(tmp_path / "stream", releases=stored), []
+    for batch in batches:
+        journal_reads.clear()
+        deliver(tmp_path / "stream", "release_ops", arrow_table("release_ops", batch))
+        states = JOBS["stream_release_state"](spark, folder, str(tmp_path / "out"))
+        recalled.append(sum(pyarrow.dataset.dataset(path).count_rows() for path in journal_reads))
+    whole = write_tables(tmp_path / "whole", releases=stored, release_ops=[row for batch in batches for row in batch])
+    assert_same_rows(states, expected_rows(whole, "stream_release_state"))
+    return recalled
+
+
+def test_late_operations_cost_their_lateness_and_not_the_history(spark, tmp_path, journal_reads):
+    recalled = rows_recalled_per_batch(spark, tmp_path, journal_reads, n_batches=6)
+    assert all(0 < rows <= 2 * 90 for rows in recalled[1:])
+
+
+def test_thinned_snapshots_are_few_and_never_far_before_any_point(spark):
+    numbers = F.transform(F.sequence(F.lit(1), "id"), lambda number: F.struct(number.alias("number")))
+    for newest, kept in spark.range(1, 600).select("id", snapshots.thinned(numbers)["number"]).collect():
+        assert kept[-1] == newest and len(kept) <= 2 * newest.bit_length()
+        for point in range(1, newest):
+            start = max(number for number in [0, *kept] if number <= point)
+            assert newest - start <= 2 * (newest - point)
+
+
 def test_a_late_repository_event_gives_and_voids_orders(spark, tmp_path, small_partitions):
     far = 5 << SLICE_BITS
     batches = [[(0, "one"), (5, "one"), (far, "three")], [(3, "two"), (5, "one"), (6, "three")]]
