@@ -26,6 +26,7 @@ def stream_release_state(
     """Keep each release's current revision and status up to date from the finished operations.
 
     Maintains ``release_states``, and ``release_snapshots`` with what it takes to advance and to rewind them.
+    ``releases`` is read once, into ``starting_revisions``, of which a batch opens only the partitions that it needs.
     The stream remembers the id of each operation, so that a repeated one costs nothing further.
     """
     release_ops = stream_table(spark, input_dir, "release_ops", files_per_batch)
@@ -60,9 +61,10 @@ def merge_operations(space: Workspace, operations: DataFrame) -> None:
     back to before the tail. Only then are earlier operations recalled from the journal, and only those after the
     snapshot. A batch that is run again after its commit looks late, and so changes nothing.
     """
-    releases = space.read_input("releases").select(*RELEASE, *history.TAIL_FIELDS)
     if not space.has("release_states"):
-        space.write(release_states=history.release_states(releases))
+        releases = space.read_input("releases").select(*RELEASE, *history.TAIL_FIELDS)
+        space.write(release_states=history.release_states(releases), starting_revisions=releases)
+        space.partition("starting_revisions", RELEASE)
     arrived = materialize(operations.distinct(), space.spark)
     if space.has("release_snapshots"):
         known = space.read_near("release_snapshots", arrived)
@@ -70,7 +72,8 @@ def merge_operations(space: Workspace, operations: DataFrame) -> None:
         known = empty_table(space.spark, snapshots.SNAPSHOTS)
     touched = materialize(snapshots.rewound(known, arrived))
     steps = journal_and_recall(space, "release_ops", arrived, RELEASE, "op_id", touched.dropna(subset="since"))
-    advanced = materialize(snapshots.advanced(touched, releases, steps))
+    starting = space.read_near("starting_revisions", touched.where(F.isnull("start")))
+    advanced = materialize(snapshots.advanced(touched, starting, steps))
 
     tails, is_gone = snapshots.current_tails(advanced), F.size("revisions") == 0
     space.upsert("release_snapshots", advanced, RELEASE)

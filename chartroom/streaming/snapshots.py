@@ -64,11 +64,11 @@ def advanced(touched: DataFrame, releases: DataFrame, steps: DataFrame) -> DataF
     spark, started = touched.sparkSession, touched.select(*RELEASE, F.inline("start.revisions"))
     stored = lookup(releases, touched.where(F.isnull("start")), RELEASE, "left_semi").unionByName(started)
     stored, steps = side_by_side(spark, materialize, [stored, steps])
-    placed, is_early = lookup(steps, touched.select(*RELEASE, "first_new"), RELEASE), F.col("op_id") < F.col("first_new")
-
     if touched.where(F.col("since") < F.col("first_new")).isEmpty():
         taken = _snapshots_after(steps, stored, touched)
     else:
+        placed = lookup(steps, touched.select(*RELEASE, "first_new"), RELEASE)
+        is_early = F.col("op_id") < F.col("first_new")
         early, final = side_by_side(
             spark, lambda part: _snapshots_after(part, stored, touched), [placed.where(is_early), steps]
         )

@@ -174,7 +174,8 @@ def rows_recalled_per_batch(spark, tmp_path, journal_reads: list[str], n_batches
     for op_id in range(90 * n_batches):
         release = "a/busy" if op_id % 3 == 0 else f"a/r{chance.randrange(20)}"
         action = chance.choice(["upgrade"] * 5 + ["rollback"] * (release == "a/busy"))
-        operation = awkward.operation(action, release, True, op_id=op_id, version=str(op_id), target_revision=op_id // 3)
+        fields = {"op_id": op_id, "version": str(op_id), "target_revision": op_id // 3}
+        operation = awkward.operation(action, release, True, **fields)
         for delay in {0: [1], 3: [2], 4: [2], 6: [0, 1]}.get(op_id % 45, [0]):
             batches[min(op_id // 90 + delay, n_batches - 1)].append(operation)
     stored = [awkward.revision(f"a/{name}", 1) for name in ["busy", *(f"r{number}" for number in range(20))]]
