@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from chartroom.llm.arrays import offsets_of
 from chartroom.llm.cutting_stock import plan_bins
 from chartroom.llm.rows import unused_name
+from chartroom.scaling.keyed import lookup
 from chartroom.scaling.ordering import numbered
 from chartroom.scaling.scratch import materialize
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int = 4096, length_classes: int = 512) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, *, capacity: int = 4096, length_classes: int = 512, number_copies: bool = False
+) -> DataFrame:
     """Add to each piece its ``sequence_id``, counting from 0, and its ``offset`` there, without gaps.
 
     Lengths are rounded up to about ``length_classes`` classes, and only that histogram leaves the cluster.
@@ -24,9 +27,13 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 4096, length_classes: int
     Every row is a piece, repeated ones too. Other columns pass through, and any with the names of the added
     ones are replaced. Raises ``ValueError`` if a ``length`` is null or not between 1 and ``capacity``.
     An empty table stays empty.
+
+    ``number_copies`` also adds ``copy``, which counts from 0 the pieces that agree in ``doc_id``, ``start`` and
+    ``length``. The pieces with one number then make up one whole use of a document that a mixture repeats.
     """
     key, grain = unused_name("piece"), max(1, capacity // length_classes)
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
+    added = ["sequence_id", "offset", "copy"] if number_copies else ["sequence_id", "offset"]
+    stored = materialize(pieces.drop(*added).withColumn(key, F.monotonically_increasing_id()))
     size = F.least(F.ceil(F.col("length") / grain), F.lit(capacity // grain))
     fits = F.col("length").between(1, capacity)
     sized = stored.select(key, "doc_id", "start", "length", F.when(fits, size).alias("size"))
@@ -36,12 +43,14 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 4096, length_classes: int
 
     sizes, demands = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
     places = _Places.of(plan_bins(sizes, demands, capacity // grain))
-    ranked, _ = numbered(sized, "size", "doc_id", "start", key)
+    ranked, _ = numbered(sized, "size", "doc_id", "start", "length", key)
+    if number_copies:
+        ranked = _with_copy_numbers(ranked)
     longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("position"))
-    placed = ranked.withColumn("sequence_id", places.sequence_of(F.col("position") - 1)).select(
-        key, "sequence_id", (F.sum("length").over(longest_first) - F.col("length")).alias("offset")
+    placed = ranked.withColumn("sequence_id", places.sequence_of(F.col("position") - 1)).withColumn(
+        "offset", F.sum("length").over(longest_first) - F.col("length")
     )
-    return stored.join(placed, key).drop(key)
+    return stored.join(placed.select(key, *added), key).drop(key)
 
 
 def assemble_sequences(packed: DataFrame, *, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -61,6 +70,14 @@ def assemble_sequences(packed: DataFrame, *, capacity: int = 4096, pad_id: int =
     )
 
 
+def _with_copy_numbers(ranked: DataFrame) -> DataFrame:
+    """Copies have consecutive positions, so the first of those numbers them all, and no task has to hold them."""
+    named = ranked.withColumn("original", F.struct("doc_id", "start", "length"))
+    firsts = named.groupBy("original").agg(F.min("position").alias("first"), F.count("*").alias("n_copies"))
+    repeated = firsts.where(F.col("n_copies") > 1)
+    return lookup(named, repeated, ["original"]).withColumn("copy", F.zeroifnull(F.col("position") - F.col("first")))
+
+
 @dataclass(frozen=True)
 class _Places:
     """A plan as runs of ranks. A run fills ``per_sequence`` places in each sequence from its first one on."""

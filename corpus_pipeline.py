@@ -50,8 +50,12 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeated ones too, and give each piece with its ``ids`` a place in a sequence."""
-    return pack_pieces(training_pieces(docs), capacity=SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenize every row, repeated ones too, and give each piece with its ``ids`` a place in a sequence.
+
+    ``copy`` tells the uses of a repeated document apart.
+    """
+    packed = pack_pieces(training_pieces(docs), capacity=SEQUENCE_LENGTH, number_copies=True)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -49,6 +49,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for language, count, leeway in (("aa", 150, 20), ("bb", 50, 10)):
         assert uses[language] == pytest.approx(count * supply.total() / 2 / supply[language], abs=leeway)
     assert Counter(row["doc_id"] for row in packed if row["start"] == 0) == Counter(row["doc_id"] for row in mixed)
+    assert len({(row["doc_id"], row["copy"], row["start"]) for row in packed}) == len(packed)
     assert sum(row["length"] for row in packed) == sum(row["doc_tokens"] for row in packed if row["start"] == 0)
 
 
