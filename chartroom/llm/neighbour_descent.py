@@ -10,7 +10,9 @@ meet there once instead of at every hub.
 
 No list can hold a group of thousands, and its pairs must not become rows. So when the passes stall, saturated
 lists that share a link are merged into one neighbourhood, which is multiplied tile by tile. Its saturated members are
-known to be connected, and the links among them are only counted.
+known to be connected, and the links among them are only counted. Those within half the threshold's angle of a large
+neighbourhood's centre are its *core*. By the triangle inequality they all link with each other, so tiles within the
+core are never formed, and a tight group costs time in proportion to its size.
 
 A graph has (node, neighbour, cosine, rank, is_new) rows, where ``is_new`` marks what the last step found.
 """
@@ -217,19 +219,71 @@ def _multiply_neighbourhoods(graph: DataFrame, points: DataFrame, settings: _Set
     lists = graph.where(F.col("rank") <= settings.list_size)
     around = lookup(lists, groups.withColumnRenamed("node", "neighbour"), ["neighbour"], "inner")
     members = materialize(groups.union(around.select("root", "node")).distinct())
-    n_large, n_small = (F.ceil(F.count("*") / rows) for rows in (BLOCK_ROWS, _SMALL_BLOCK_ROWS))
+    core = _core_members(members, points, settings.threshold)
+    members = members.join(core.select("root", "node", F.lit(True).alias("in_core")), ["root", "node"], "left")
+    result_columns = f"{_EDGES}, n_found long, degree long"
+    tiles = _in_meetings(_tiles(members, points))
+    multiplied = tiles.mapInArrow(partial(_count_tiles, threshold=settings.threshold), result_columns)
+
+    totals = core.groupBy("root").agg((F.count("*") - 1).alias("n_found"), F.sum("copies").alias("all_copies"))
+    degree = (F.col("all_copies") - F.col("copies")).alias("degree")
+    within_cores = lookup(core, totals, ["root"], "inner").select("node", "n_found", degree)
+    return multiplied.unionByName(within_cores, allowMissingColumns=True)
+
+
+def _core_members(members: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """(root, node, copies) of the saturated members of large groups that lie within half a link of their centre."""
+    large = members.groupBy("root").count().where(F.col("count") > BLOCK_ROWS)
+    full = lookup(members, large, ["root"], "left_semi").join(points.where("is_full"), "node")
+    columns = ["root", "node", "copies"]
+    if large.isEmpty():
+        return full.select(columns).limit(0)
+    # The cosine of half the threshold's angle, with a margin for rounding.
+    least_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def add_directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, units in _by_length(batches):
+            roots, owners = np.unique(rows["root"].to_numpy(), return_inverse=True)
+            sums = np.zeros((len(roots), units.shape[1]))
+            np.add.at(sums, owners, units)
+            places, dimensions = np.indices(sums.shape).reshape(2, -1)
+            yield pa.record_batch([roots[places], dimensions, sums.ravel()], ["root", "dimension", "entry"])
+
+    def keep_central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, units in _by_length(batches):
+            centres = as_matrix(rows["centre"])
+            is_central = (units * centres).sum(axis=1) > least_cosine * np.linalg.norm(centres, axis=1)
+            yield rows.select(columns).filter(is_central)
+
+    centres = (
+        full.mapInArrow(add_directions, "root long, dimension long, entry double")
+        .groupBy("root", "dimension")
+        .agg(F.sum("entry").alias("entry"))
+        .groupBy("root")
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", "entry")))["entry"].alias("centre"))
+    )
+    centred = lookup(full, centres, ["root"], "inner")
+    return materialize(centred.mapInArrow(keep_central, "root long, node long, copies long"))
+
+
+def _tiles(members: DataFrame, points: DataFrame) -> DataFrame:
+    """Each member once per meeting of its block. The blocks of a core come last, and do not meet each other."""
+    size, core_size = F.count("*"), F.count("in_core")
+    n_large, n_small = (F.ceil(size / rows) for rows in (BLOCK_ROWS, _SMALL_BLOCK_ROWS))
     n_blocks = F.greatest(n_large, F.least(n_small, F.lit(_MOST_SMALL_BLOCKS)))
-    sizes = members.groupBy("root").agg(n_blocks.alias("n_blocks"))
-    own, other = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other_block")
+    sizes = members.groupBy("root").agg(
+        F.ceil(n_blocks * (size - core_size) / size).alias("n_rim"), F.ceil(n_blocks * core_size / size).alias("n_core")
+    )
+    in_core, n_rim, n_core, draw = F.col("in_core"), F.col("n_rim"), F.col("n_core"), F.xxhash64("node")
+    own, other = F.when(in_core, n_rim + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_rim)), F.col("other_block")
+    n_met = F.when(in_core, n_rim).otherwise(n_rim + n_core)
     meeting = F.xxhash64("root", F.least(own, other), F.greatest(own, other)).alias("meeting")
-    tiles = (
-        lookup(members, sizes, ["root"], "inner")
+    return (
+        lookup(members, sizes.where(n_rim > 0), ["root"], "inner")
         .join(points, "node")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0).cast("long"), n_met - 1)))
         .select(meeting, (own - other).alias("side"), "node", "embedding", "copies", "is_full")
     )
-    result_columns = f"{_EDGES}, n_found long, degree long"
-    return _in_meetings(tiles).mapInArrow(partial(_count_tiles, threshold=settings.threshold), result_columns)
 
 
 def _in_meetings(members: DataFrame) -> DataFrame:

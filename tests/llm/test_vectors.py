@@ -105,6 +105,20 @@ def test_a_loose_group_of_thousands_gets_every_link(spark):
     assert_every_link_is_found(spark, 1 + 0.26 * np.random.default_rng(4).normal(size=(3000, 64)))
 
 
+def test_the_core_of_a_group_is_settled_without_tiles_and_its_rim_is_still_compared(spark, monkeypatch):
+    chance, core_sizes, core_members = np.random.default_rng(7), [], neighbour_descent._core_members
+
+    def find_and_count(*arguments):
+        core = core_members(*arguments)
+        core_sizes.append(core.count())
+        return core
+
+    monkeypatch.setattr(neighbour_descent, "_core_members", find_and_count)
+    tight, loose = 1 + 0.05 * chance.normal(size=(1200, 64)), 1 + 0.26 * chance.normal(size=(300, 64))
+    assert_every_link_is_found(spark, np.concatenate([tight, loose, tight[:50], loose[:50]]))
+    assert set(core_sizes) == {1200}
+
+
 def test_a_large_group_is_counted_exactly_without_its_pairs_becoming_rows(spark, monkeypatch):
     sizes, write = [], DataFrameWriter.parquet
 
