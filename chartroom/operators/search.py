@@ -8,6 +8,10 @@ scope. It goes to the charts, a block at a time, so that only its matches are sh
 
 Patterns that are proved cheap for every text of the catalog are tested in the JVM. The others get tasks of their own,
 where each runs against a clock, so that a hostile one holds up nothing but itself.
+
+Charts, postings and searches meet in merge joins. Spark would size them by their compressed files and overlook that
+they are exploded, and so broadcast millions of rows through the driver. All that it may broadcast is a bounded set of
+hash slots.
 """
 
 from collections.abc import Sequence
@@ -29,6 +33,9 @@ from chartroom.scaling.scratch import materialize
 
 SEARCH = ["pattern", "scope"]
 
+# Wanted trigrams are hashed into this many slots. As they fill up, more postings are kept, and the result is the same.
+TRIGRAM_SLOTS = 1 << 18
+
 # One element of a pattern: an escape, a character class without nested classes, or a character.
 _ESCAPE = r"\\[^A-Za-z0-9]|\\[dDsSwWbBAzZtnrf]"
 _CLASS = rf"\[\^?+(?:{_ESCAPE}|[^\\\[\]])++\]"
@@ -79,11 +86,13 @@ def search_charts(charts: DataFrame, requests: DataFrame, show_duplicates: bool
     if least_safe_length >= longest_text:
         return Searches(shown(cheap), invalid)
 
-    costly = materialize(_tested(_pairs(described, postings, searches.where(safe_length < longest_text)), True))
+    tested = _tested(_pairs(described, postings, searches.where(safe_length < longest_text)), True)
+    costly = materialize(tested.withColumn("turn", F.monotonically_increasing_id()))
     chart = F.concat_ws("/", *CHART)
-    problem = F.concat(F.lit("ran out of time on the chart "), F.min(chart)).alias("problem")
+    # A task that gives a pattern up leaves its later charts undecided as well, so the first in turn is the one to name.
+    problem = F.concat(F.lit("ran out of time on the chart "), F.min_by(chart, "turn")).alias("problem")
     abandoned = costly.where(F.isnull("is_match")).groupBy(*SEARCH).agg(F.lit("abandoned").alias("outcome"), problem)
-    answers = shown(cheap.unionByName(lookup(costly, abandoned, SEARCH, "left_anti")))
+    answers = shown(cheap.unionByName(lookup(costly.drop("turn"), abandoned.hint("merge"), SEARCH, "left_anti")))
     return Searches(answers.unionByName(abandoned.select(*SEARCH), allowMissingColumns=True), invalid.union(abandoned))
 
 
@@ -146,30 +155,32 @@ def _pairs(described: DataFrame, postings: DataFrame, searches: DataFrame) -> Da
 
 
 def _postings(described: DataFrame, searches: DataFrame) -> DataFrame:
-    """The charts that hold each trigram that any search asks for."""
+    """The charts that hold each trigram that any search asks for, or that falls into the same slot as one."""
+    slot = F.pmod(F.hash("trigram"), F.lit(TRIGRAM_SLOTS))
     postings = spread(described).select(*CHART, F.explode(_trigrams(F.array_join("texts", _GAP))).alias("trigram"))
-    wanted = searches.select(F.explode(F.flatten("trigrams")).alias("trigram")).distinct()
-    return materialize(postings.join(wanted, "trigram", "left_semi"))
+    wanted = searches.select(F.explode(F.flatten("trigrams")).alias("trigram")).select(slot.alias("slot")).distinct()
+    return materialize(postings.join(wanted, slot == F.col("slot"), "left_semi"))
 
 
 def _pairs_by_trigram(described: DataFrame, postings: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search with the charts in its scope that hold the rarest trigram of one of its alternatives."""
     options = searches.select(*SEARCH, "regex", F.posexplode("trigrams").alias("alternative", "trigram"))
+    counts = postings.groupBy("trigram").count()
     rarest = (
-        lookup(options.withColumn("trigram", F.explode("trigram")), postings.groupBy("trigram").count(), ["trigram"])
+        lookup(options.withColumn("trigram", F.explode("trigram")), counts.hint("merge"), ["trigram"])
         .groupBy(*SEARCH, "regex", "alternative")
         .agg(F.min_by("trigram", F.struct(F.zeroifnull("count"), "trigram")).alias("trigram"))
     )
-    candidates = lookup(_in_each_scope(postings), rarest, ["scope", "trigram"], "inner")
-    return lookup(candidates.select(*CHART, *SEARCH, "regex"), described, CHART, "inner")
+    candidates = lookup(_in_each_scope(postings), rarest.hint("merge"), ["scope", "trigram"], "inner")
+    return lookup(candidates.select(*CHART, *SEARCH, "regex"), described.hint("merge"), CHART, "inner")
 
 
 def _pairs_by_scope(described: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search with every chart in its scope. The whole catalog is one scope, so it is salted into blocks."""
     n_blocks = F.when(F.col("scope") == "", 4 * described.sparkSession.sparkContext.defaultParallelism).otherwise(1)
-    blocks = _in_each_scope(spread(described)).withColumn("block", F.pmod(F.hash(*CHART), n_blocks))
+    blocks = _in_each_scope(described).withColumn("block", F.pmod(F.hash(*CHART), n_blocks))
     everywhere = searches.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    return blocks.join(everywhere, ["scope", "block"]).drop("block")
+    return blocks.join(everywhere.hint("merge"), ["scope", "block"]).drop("block")
 
 
 def _in_each_scope(rows: DataFrame) -> DataFrame:

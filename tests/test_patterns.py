@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 import time
 from contextlib import suppress
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chartroom.formats import matching
@@ -238,3 +240,35 @@ def test_a_pattern_without_trigrams_is_tested_before_any_shuffle_of_its_pairs(sp
     by_block = next(place for place, line in enumerate(plan) if "Join" in line and "block" in line)
     on_the_way = [line for line in plan[union:by_block] if not line.lstrip().startswith(":")]
     assert sum("Exchange" in line for line in plan[:union]) == 1 and not any("Exchange" in line for line in on_the_way)
+
+
+@pytest.fixture(params=[("web", "^w.b$"), ("web(x|y)*", "^(w|e|b)+$")], ids=["cheap", "costly"])
+def web_searches(spark, tmp_path, request):
+    """Tables with a pattern that has a trigram and one that has none, each in two scopes, and the report for them."""
+    held = [("a/main", "web"), ("b/main", "web"), ("b/main", "queue")]
+    charts = [awkward.chart(repo, name, awkward.version("1.0.0", digest=name)) for repo, name in held]
+    scopes = [{}, {"repo_namespace": "b", "repo_name": "main"}]
+    asked = [{"action": "search", "pattern": text, **scope} for text in request.param for scope in scopes]
+    requests = [{"request_id": n, **each} for n, each in enumerate(asked)]
+    shown = [("", "a", "main", "web", "1.0.0"), ("b/main", "b", "main", "web", "1.0.0")]
+    expected = [(text, *row) for text in request.param for row in shown]
+    return write_tables(tmp_path, charts=charts, catalog_requests=requests), expected
+
+
+def test_searching_broadcasts_only_hash_slots_however_small_the_files(spark, web_searches, monkeypatch):
+    (folder, expected), plans = web_searches, []
+
+    def write_and_record(writer, path, write=DataFrameWriter.parquet):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    assert_same_rows(JOBS["search_charts"](spark, folder), expected)
+    broadcasts = re.findall(r"Broadcast\w+Join .*", "\n".join(plans))
+    assert len(broadcasts) == 1 and "[slot#" in broadcasts[0]
+
+
+def test_trigrams_that_share_a_slot_change_no_answer(spark, web_searches, monkeypatch):
+    folder, expected = web_searches
+    monkeypatch.setattr("chartroom.operators.search.TRIGRAM_SLOTS", 1)
+    assert_same_rows(JOBS["search_charts"](spark, folder), expected)
