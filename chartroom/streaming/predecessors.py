stream_repo_actions: order events as rows, not pandas frames

Symptom: stream_repo_actions took 2091 CPU seconds per input GB, 95% of them in Python workers.
Evidence: On 707,038 events the first stateful stage ran 71 s with 1 s of JVM CPU. Its 23,214 rows fall into about as many groups, and every group was turned into a pandas frame and back.
Fix: with_previous uses the row-based transformWithState, with the same groups and state lists. Spark refuses checkpoints of the pandas operator, so a running stream needs a new output folder once; it rebuilds its orders from the log.
Effect: at 1 GB of input CPU 1206 -> 588 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4818 -> 2093 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1142 -> 668 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,8 +13,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -22,7 +21,7 @@ from chartroom.scaling.ordering import SLICE_BITS
 
 EVENTS_PER_LIST = 64
 
-_COLUMNS = ["owner", "id", "value", "previous_id", "previous", "is_end"]
+_Event = Row("owner", "id", "value", "previous_id", "previous", "is_end")
 _RESULT = "owner string, id bigint, value string, previous_id bigint, previous string, is_end boolean"
 
 
@@ -55,7 +54,8 @@ def with_previous(events: DataFrame, key: Sequence[str], log_id: str, slice_bits
 
 
 def _ordered(events: DataFrame, processor: StatefulProcessor) -> DataFrame:
-    return events.groupBy("owner", "slice").transformWithStateInPandas(processor, _RESULT, "append", "none")
+    # Most groups hold a few events, and a pandas frame for each would cost far more than ordering them.
+    return events.groupBy("owner", "slice").transformWithState(processor, _RESULT, "append", "none")
 
 
 class _Neighbours(StatefulProcessor):
@@ -72,15 +72,12 @@ class _Neighbours(StatefulProcessor):
         self._joints = handle.getValueState("joints", "ids array<bigint>")
         self._lists = handle.getMapState("lists", "joint string", "events string")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         owner, group = key
         if self._passes_slices and group != "ends":
-            yield from (chunk[_COLUMNS].assign(is_end=False) for chunk in rows)
-            return
-        news = {number: value for chunk in rows for number, value in zip(chunk["id"].tolist(), chunk["value"])}
-        results = [(owner, *pair, is_end or self._passes_slices) for *pair, is_end in self.insert(news)]
-        if results:
-            yield pd.DataFrame(results, columns=_COLUMNS)
+            return (_Event(owner, row.id, row.value, row.previous_id, row.previous, False) for row in rows)
+        news = {row.id: row.value for row in rows}
+        return (_Event(owner, *pair, is_end or self._passes_slices) for *pair, is_end in self.insert(news))
 
     def insert(self, news: dict[int, str]) -> Iterator[tuple]:
         """(id, value, previous id, previous value, is_end). A *joint* is the event that two lists share."""

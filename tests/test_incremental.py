@@ -234,6 +234,40 @@ def test_predecessors_are_found_across_slices_in_any_order_of_arrival(spark, tmp
     assert found == {number: before for numbers in in_order for number, before in zip(numbers, [None, *numbers])}
 
 
+def test_predecessors_are_found_without_a_pandas_frame_per_group(spark, tmp_path):
+    stream = spark.readStream.schema("key string, id bigint, value bigint").parquet(str(tmp_path))
+    plan = plan_of(predecessors.with_previous(stream, ["key"], "id"))
+    assert re.findall(r"TransformWithState.*, (pandas|python_row),", plan) == ["python_row"] * 2
+
+
+def test_repository_orders_for_null_names_repeats_and_odd_bodies(spark, tmp_path):
+    far, one, two = 5 << SLICE_BITS, '{"spec": {"url": "one"}}', '{"spec": {"url": "two"}}'
+    # The broken bodies are made up for this test.
+    log = [
+        (1, None, "MODIFIED", one),
+        (far, None, "MODIFIED", one),
+        (2 * far, None, "MODIFIED", two),
+        (-4, "main", "MODIFIED", "{}"),
+        (2, "main", "MODIFIED", '{"spec": {"url": ""}}'),
+        (3, "main", "MODIFIED", "{broken"),
+        (4, "main", "MODIFIED", None),
+        (5, "main", "DELETED", None),
+        (6, "main", "MODIFIED", "{}"),
+    ]
+    events = [dict(zip(["seq", "name", "event_type", "body"], event), kind="AppRepository") for event in log]
+    orders = JOBS["stream_repo_actions"](spark, write_tables(tmp_path, watch_events=events * 2))
+    assert_same_rows(
+        orders.select("seq", "repo_name", "action", "url"),
+        [
+            (1, None, "sync", "one"),
+            (2 * far, None, "sync", "two"),
+            (-4, "main", "sync", None),
+            (5, "main", "cleanup", None),
+            (6, "main", "sync", None),
+        ],
+    )
+
+
 class CountingState:
     """Stands in for the state of one key, and counts the events that are read from it."""
 
