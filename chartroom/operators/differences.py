@@ -3,6 +3,8 @@
 Each distinct text is parsed once, however many pairs have it, and its nodes are streamed into a table. The containers
 of a pair meet first, with just the hash of their subtree. Only where those differ are the children fetched and paired,
 so equal subtrees are never compared, and no row or task holds an expanded document.
+
+Node rows are many and short, so they name their text by a number and not by its hash.
 """
 
 from collections.abc import Iterator, Sequence
@@ -38,26 +40,30 @@ def differences(pairs: DataFrame, key: Sequence[str], sides: Sequence[str] = SID
     """
     pairs = pairs.select(*key, *(or_empty(f"{side}_text").alias(f"{side}_text") for side in SIDES))
     pairs = pairs.withColumns({f"{side}_id": _hash(f"{side}_text") for side in SIDES})
-    changes, is_folded = _compare(pairs, key, folds=True), F.col("op") == "folded"
+    # The task that numbers a text also stores its nodes, so a retry cannot give one number to two texts.
+    ids = F.monotonically_increasing_id().alias("text_id"), F.col("text_id").alias("text_hash")
+    nodes = _nodes(_distinct_texts(pairs).select(*ids, "is_old", "is_new", "text"), folds=True)
+    pairs = _with_text_numbers(pairs, nodes)
+    changes, is_folded = _compare(pairs, key, nodes, sides), F.col("op") == "folded"
     is_long = F.exists(F.array(*(f"{side}_json" for side in sides)), _is_hash)
     has_folds, has_long = changes.agg(F.bool_or(is_folded), F.bool_or(is_long)).first()
     if has_folds:
         # A difference lies inside a long subtree with several aliases. Only such pairs are expanded in full.
         again = changes.where(is_folded).select(*_PAIR).distinct()
-        unfolded = _compare(lookup(pairs, again, _PAIR, "left_semi"), key, folds=False)
+        folded = lookup(pairs, again, _PAIR, "left_semi")
+        unfolded = _compare(folded, key, _nodes(_distinct_texts(folded), folds=False), sides)
         changes = lookup(changes, again, _PAIR, "left_anti").unionByName(unfolded)
     if has_folds or has_long:
         changes = _with_long_json(changes, pairs, sides)
     return changes.select(*key, "address", "op", *(f"{side}_json" for side in sides))
 
 
-def _compare(pairs: DataFrame, key: Sequence[str], folds: bool) -> DataFrame:
+def _compare(pairs: DataFrame, key: Sequence[str], nodes: DataFrame, sides: Sequence[str]) -> DataFrame:
     """The differences. Where a document did not hand a long subtree over, its summary stands for its JSON."""
 
     def by_side(value: Column) -> list[Column]:
         return [F.max(F.when(F.col("side") == number, value)) for number in range(len(SIDES))]
 
-    nodes = _nodes(_texts(pairs).distinct(), folds)
     opened = _unequal_containers(pairs.select(*key, *_PAIR), nodes)
     both_sides = F.posexplode(F.array(*_PAIR)).alias("side", "text_id")
     children = lookup(opened.select("*", both_sides), nodes, ["text_id", "parent"], "inner")
@@ -73,13 +79,29 @@ def _compare(pairs: DataFrame, key: Sequence[str], folds: bool) -> DataFrame:
         .when(F.bool_or("is_folded"), "folded")
     )
     texts = zip(SIDES, by_side(F.coalesce("long_json", "summary")))
-    shown = (F.when(~is_invalid, text).alias(f"{side}_json") for side, text in texts)
+    shown = (F.when(~is_invalid, text).alias(f"{side}_json") for side, text in texts if side in sides)
     return materialize(children.groupBy(*key, *_PAIR, "address").agg(op.alias("op"), *shown).dropna(subset="op"))
 
 
 def _texts(pairs: DataFrame) -> DataFrame:
     sides = (F.struct(F.col(f"{side}_id").alias("text_id"), F.col(f"{side}_text").alias("text")) for side in SIDES)
-    return pairs.select(F.inline(F.array(*sides)))
+    return pairs.select(F.posexplode(F.array(*sides)).alias("side", "held")).select("side", "held.*")
+
+
+def _distinct_texts(pairs: DataFrame) -> DataFrame:
+    """Each text once, with whether it ``is_old`` and whether it ``is_new`` in any pair."""
+    roles = (F.bool_or(F.col("side") == number).alias(f"is_{side}") for number, side in enumerate(SIDES))
+    return spread(_texts(pairs).groupBy("text_id", "text").agg(*roles))
+
+
+def _with_text_numbers(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace the hashes that are the ids of each pair by the numbers under which its nodes are stored."""
+    roots = nodes.where(F.col("parent") == _ABOVE_ROOT)
+    for side in SIDES:
+        numbers = roots.where(f"is_{side}").select("text_hash", F.col("text_id").alias(f"{side}_id"))
+        hashed = pairs.withColumnRenamed(f"{side}_id", "text_hash")
+        pairs = lookup(hashed, numbers, ["text_hash"], "inner").drop("text_hash")
+    return pairs
 
 
 def _nodes(texts: DataFrame, folds: bool) -> DataFrame:
@@ -96,19 +118,33 @@ def _nodes(texts: DataFrame, folds: bool) -> DataFrame:
             yield None, "", _INVALID, False, None
 
     columns = "parent string, address string, summary string, is_folded boolean, long_json string"
-    nodes = expand_cells(spread(texts), ["text_id"], ["text"], summarise_nodes, columns)
+    nodes = expand_cells(texts, texts.drop("text").columns, ["text"], summarise_nodes, columns)
     subtree_hash = F.when(_opener("summary").isin("{", "["), _hash("summary"))
     described = nodes.withColumns({"opener": _opener("summary"), "subtree_hash": subtree_hash})
-    return materialize(described.fillna({"parent": _ABOVE_ROOT}))
+    # A root is never shown as a difference, so its opener says enough: an object, or invalid.
+    is_root = F.isnull("parent")
+    summary = F.when(is_root, F.col("opener")).otherwise(F.col("summary"))
+    trimmed = described.withColumns({"summary": summary, "long_json": F.when(~is_root, F.col("long_json"))})
+    # Nodes grow with the input, and compress so well that the size of their files is no guide for a broadcast.
+    return materialize(trimmed.fillna({"parent": _ABOVE_ROOT})).hint("merge")
 
 
 def _unequal_containers(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each pair with every ``parent`` where both sides have a container of the same kind, but not an equal one."""
-    containers = nodes.select("text_id", "address", "opener", "subtree_hash").dropna(subset="subtree_hash")
-    old, new = (containers.toDF(f"{side}_id", "parent", "opener", f"{side}_hash") for side in SIDES)
-    both = lookup(lookup(pairs, new, ["new_id"], "inner"), old, ["old_id", "parent", "opener"], "inner")
-    unequal = both.where(F.col("old_hash") != F.col("new_hash")).select(*pairs.columns, "parent")
-    return unequal.union(pairs.withColumn("parent", F.lit(_ABOVE_ROOT)))
+    """Each pair with every ``parent`` where both sides have a container of the same kind, but not an equal one.
+
+    It also comes with the parent of its roots, under which an invalid text shows.
+    """
+    containers = nodes.where(F.isnotnull("subtree_hash") | (F.col("address") == ""))
+    old, new = (
+        containers.where(f"is_{side}")
+        .select("text_id", "address", "opener", "subtree_hash")
+        .toDF(f"{side}_id", "parent", "opener", f"{side}_hash")
+        for side in SIDES
+    )
+    both = lookup(lookup(pairs, new, ["new_id"], "inner"), old, ["old_id", "parent", "opener"])
+    parent = F.col("parent")
+    opened = F.array(F.when(F.col("old_hash") != F.col("new_hash"), parent), F.when(parent == "", _ABOVE_ROOT))
+    return both.select(*pairs.columns, F.explode(F.array_compact(opened)).alias("parent"))
 
 
 def _with_long_json(changes: DataFrame, pairs: DataFrame, sides: Sequence[str]) -> DataFrame:
@@ -126,7 +162,7 @@ def _with_long_json(changes: DataFrame, pairs: DataFrame, sides: Sequence[str])
         .agg(F.min(F.struct("text_id", "path")).alias("source"))
         .select("summary", "source.*")
     )
-    sources = lookup(_texts(pairs), wanted, ["text_id"], "left_semi").distinct()
+    sources = lookup(_texts(pairs).drop("side"), wanted, ["text_id"], "left_semi").distinct()
     written = expand_groups(sources, wanted, ["text_id"], write_subtrees, "summary string, json string")
     # Such texts compress so well that the size of their files is no guide for a broadcast.
     subtrees = materialize(written.drop("text_id")).hint("merge")
