@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartroom.keys import CHART, CHART_VERSION, RELEASE, REPO, REVISION
 from chartroom.operators.access import forbidden_actions, grants_of
 from chartroom.operators.lookups import resolve_downloads
-from chartroom.operators.releases import ALL_NAMESPACES, check_release_requests
+from chartroom.operators.releases import ALL_NAMESPACES, check_release_requests, current_revisions, filter_status
 from chartroom.operators.updates import outdated_releases
 from chartroom.operators.validation import check_values, schema_rules, verdicts, with_schema
 from chartroom.operators.value_changes import rebase_values
@@ -113,9 +113,12 @@ def upgrade_candidates(
     in for the one that the new version would render.
     """
     outdated = outdated_releases(releases, charts).select(
-        *REVISION, *CHART, "chart_version", "latest_version", "config", "manifest"
+        *REVISION, *CHART, "chart_version", "latest_version", "config"
     )
-    return rebase_values(outdated, chart_files).select(
+    # Manifests are long, so they join last, when both sides are partitioned by release anyway.
+    manifests = current_revisions(filter_status(releases)).select(*RELEASE, "manifest")
+    rebased = rebase_values(outdated, chart_files).join(manifests.hint("merge"), RELEASE, "left")
+    return rebased.select(
         *REVISION,
         *CHART,
         F.col("latest_version").alias("version"),
