@@ -30,7 +30,6 @@ ACTION_VERBS = {
 _TEST_MANIFEST = "apiVersion: v1\nkind: Pod\n"
 
 _OBJECT_TYPE = ["object_namespace", "api_version", "kind"]
-_PERMISSION = ["subject", "api_version", "resource", "granted_in"]
 
 # Sets of verbs are bit masks, so that merging them is a plain hash aggregation.
 _VERB_BITS = {verb: 1 << place for place, verb in enumerate(VERBS)}
@@ -89,20 +88,18 @@ def forbidden_actions(
     invalid or names a kind that its API version does not serve gives one ``error`` row instead.
 
     Joining on the subject alone would pair all needs of a busy subject with all its grants. So the
-    grants are spelled out per served resource, and each need makes two exact lookups: one in its own
-    namespace and one in the wildcard namespace.
+    grants are gathered per subject and namespace, and each need makes two exact lookups: one in its own
+    namespace and, if it still lacks a verb, one in the wildcard namespace.
     """
     served = first_per_key(api_resources, ["api_version", "kind"], "ordinal")
-    needs = _needs(requests, key, served)
+    needs = _needs(requests, key, served).withColumnRenamed("needed", "missing")
+    permissions, everywhere = _permissions(grants, served), F.col("object_namespace") == WILDCARD
     error, missing = F.col("error"), F.col("missing")
-    probes = needs.withColumn("granted_in", F.explode(F.array("object_namespace", F.lit(WILDCARD))))
+    unmet = _still_missing(needs, permissions.where(~everywhere), ["subject", "object_namespace"])
     lacking = (
-        lookup(probes, _permissions(grants, served), _PERMISSION)
-        # One manifest bounds each request, so one shuffle serves all the groupings that follow.
+        _still_missing(unmet, permissions.where(everywhere), ["subject"])
+        # One manifest bounds each request, so one shuffle serves the window and the groupings that follow.
         .repartition(*key)
-        .groupBy(*needs.columns)
-        .agg(F.col("needed").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("granted")))).alias("missing"))
-        .where(error | (missing != 0))
         .withColumn("error", F.bool_or(error).over(Window.partitionBy(*key)))
     )
     scope = F.when(F.col("cluster_wide"), "").otherwise(F.col("object_namespace"))
@@ -189,27 +186,51 @@ def _needs(requests: DataFrame, key: Sequence[str], served: DataFrame) -> DataFr
 
 
 def _permissions(grants: DataFrame, served: DataFrame) -> DataFrame:
-    """The verbs ``granted`` to each subject on each served resource, per namespace as written."""
-    api_version, wildcard = F.col("api_version"), F.lit(WILDCARD)
-    groups = F.when(api_version == "v1", F.array(F.lit(""), wildcard)).otherwise(
-        F.array(api_version, F.substring_index(api_version, "/", 1), wildcard)
-    )
+    """The distinct ``rules`` of each subject, per namespace as written.
+
+    Only those that name a served resource are kept, so the size of the API bounds each row.
+    """
     spellings = (
         served.select("api_version", "resource")
-        .withColumn("api_group", F.explode(groups))
-        .withColumn("named_resource", F.explode(F.array("resource", wildcard)))
+        .withColumn("api_group", F.explode(_group_names()))
+        .withColumn("named_resource", F.explode(F.array("resource", F.lit(WILDCARD))))
     )
     rules = grants.where(F.col("verb").isin(WILDCARD, *VERBS)).select(
         "subject",
         "api_group",
         F.col("resource").alias("named_resource"),
-        F.col("namespace").alias("granted_in"),
+        F.col("namespace").alias("object_namespace"),
         _verb_mask("verb", {WILDCARD: VERBS} | {verb: [verb] for verb in VERBS}).alias("granted"),
     )
     return (
         lookup(rules, spellings, ["api_group", "named_resource"], "inner")
-        .groupBy(*_PERMISSION)
-        .agg(F.bit_or("granted").alias("granted"))
+        .groupBy("subject", "object_namespace")
+        .agg(F.collect_set(F.struct("api_group", "named_resource", "granted")).alias("rules"))
+    )
+
+
+def _still_missing(needs: DataFrame, permissions: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Take the verbs that the rules grant off each need's ``missing``, and drop the needs that are met."""
+    resource, missing = F.col("resource"), F.col("missing")
+
+    def without_granted(verbs: Column, rule: Column) -> Column:
+        names_resource = resource.isNotNull() & rule["named_resource"].isin(resource, WILDCARD)
+        applies = names_resource & F.array_contains(_group_names(), rule["api_group"])
+        return F.when(applies, verbs.bitwiseAND(F.bitwise_not(rule["granted"]))).otherwise(verbs)
+
+    return (
+        lookup(needs, permissions.select(*on, "rules"), on)
+        .withColumn("missing", F.coalesce(F.aggregate("rules", missing, without_granted), missing))
+        .where(F.col("error") | (missing != 0))
+        .drop("rules")
+    )
+
+
+def _group_names() -> Column:
+    """The names by which a grant can mean the group of a row's ``api_version``."""
+    api_version, wildcard = F.col("api_version"), F.lit(WILDCARD)
+    return F.when(api_version == "v1", F.array(F.lit(""), wildcard)).otherwise(
+        F.array(api_version, F.substring_index(api_version, "/", 1), wildcard)
     )
 
 
