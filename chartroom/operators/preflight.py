admit_release_requests: look up each request's release last

Symptom: admit_release_requests wrote 84 MB of shuffle and read 83 MB, for 0.034 GB of input.
Evidence: Every request's manifest and values rode through two joins with the stored releases (17 MB), which read neither. The second join, with 2 MB more for all revisions, only serves rollbacks.
Fix: The release check follows the other checks, when the long texts are no longer needed. Installs and upgrades name no target revision, so Spark plans no second join. No broadcast is asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 585 -> 527 s, shuffle 1.18 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 1668 -> 1585 s, shuffle 6.98 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.83 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 672 -> 310 MB; with hot keys, at 1 GB of input CPU 509 -> 491 s, shuffle 1.16 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -60,11 +60,19 @@ def with_checks(
     )
 
 
-def admission_candidates(requests: DataFrame, releases: DataFrame) -> DataFrame:
-    """Pending installs and upgrades as input for :func:`with_checks`, with their release's ``outcome``."""
-    return check_release_requests(releases, requests).select(
-        "op_id", "subject", "action", *RELEASE, *CHART_VERSION, "values_yaml", "manifest", "outcome"
-    )
+def admission_candidates(requests: DataFrame) -> DataFrame:
+    """Pending installs and upgrades as input for :func:`with_checks`."""
+    return requests.select("op_id", "subject", "action", *RELEASE, *CHART_VERSION, "values_yaml", "manifest")
+
+
+def with_release_outcome(checked: DataFrame, releases: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of each install or upgrade against the stored releases.
+
+    This follows :func:`with_checks`, so that values and manifests, which are long, stay out of its shuffle.
+    """
+    # Only rollbacks aim at a stored revision. Without a target, Spark plans no join to look for one.
+    untargeted = checked.withColumn("target_revision", F.lit(None).cast(releases.schema["revision"].dataType))
+    return check_release_requests(releases, untargeted).select(*checked.columns, "outcome")
 
 
 def admission_answers(checked: DataFrame) -> DataFrame:

@@ -65,8 +65,9 @@ def admit_release_requests(spark: SparkSession, input_dir: str, output_dir: str
     """
     with Workspace(spark, input_dir, output_dir) as space:
         requests = pending_ops(space.read_input("release_ops"), *DEPLOY_ACTIONS)
-        candidates = preflight.admission_candidates(requests, space.read_input("releases"))
+        candidates = preflight.admission_candidates(requests)
         checked = preflight.with_checks(candidates, ["op_id"], *map(space.read_input, _CHECK_TABLES))
+        checked = preflight.with_release_outcome(checked, space.read_input("releases"))
         refused = F.col("verdict") != "accepted"
         answers = space.write_split(
             preflight.admission_answers(checked), "accepted_requests", "refused_requests", refused
